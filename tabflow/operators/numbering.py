@@ -1,0 +1,60 @@
+"""Numbering the rows of each group, however large one group is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabflow.runtime import materialise, materialise_counted
+from tabflow.settings import MAX_GROUP_ROWS
+
+
+def number_rows(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    *,
+    data_type: str = "int",
+    at_most: int | None = None,
+) -> DataFrame:
+    """Add ``name``: each row's place in its group, from 0 and without gaps.
+
+    A window sorts a whole group in one task, so one is used only when no group is larger than
+    ``spark.tabflow.maxGroupRows``. A caller that knows a bound on the group size passes it as
+    ``at_most`` and saves the measuring. ``keys`` must not be null, and ``order`` must have no ties.
+    """
+    limit = MAX_GROUP_ROWS.get(frame.sparkSession)
+    if at_most is None or at_most > limit:
+        frame, n_rows = materialise_counted(frame)
+        if n_rows > limit and largest_group(frame, keys) > limit:
+            return _number_by_range(frame, keys, order, name, data_type, n_rows // limit + 1)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return frame.withColumn(name, place.cast(data_type))
+
+
+def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def _number_by_range(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    data_type: str,
+    n_ranges: int,
+) -> DataFrame:
+    """Cut the sorted rows into ranges, number within each, and add the rows of earlier ranges."""
+    # Range bounds come from a sample, so they are fixed before being used twice.
+    ranged = materialise(
+        frame.repartitionByRange(n_ranges, *keys, *order).withColumn(
+            "_range", F.spark_partition_id()
+        )
+    )
+    piece = [*keys, "_range"]
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+    offsets = ranged.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("_base"))
+    place = F.col("_base") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
+    return ranged.join(offsets, piece).select(*frame.columns, place.cast(data_type).alias(name))

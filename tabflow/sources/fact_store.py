@@ -1,0 +1,99 @@
+"""Extracted facts, appended batch by batch, with a ledger of what became of every sheet.
+
+A batch writes its facts, quarantine and ledger entries into ``batch=<number>`` folders and then
+leaves a marker. Readers look no further than the last marker, so an unfinished batch is never
+counted, and the next attempt writes over it.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabflow.datasets import DATASETS, Dataset
+from tabflow.functions.counts import total
+from tabflow.operators.layout import accepted_sheets
+from tabflow.operators.sheets import POSITION, Sheets, fact_table
+from tabflow.operators.summary import union_all
+from tabflow.runtime import run_together
+from tabflow.sources.filesystem import Location
+from tabflow.sources.tables import schema_of
+
+LOADED, REJECTED = "loaded", "rejected"
+
+
+class FactStore:
+    """One Parquet fact table per dataset under ``path``, for one writer at a time.
+
+    ``keys`` are the columns that identify a sheet.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self._spark = spark
+        self._path = path
+        self.keys = list(keys)
+
+    @property
+    def next_batch(self) -> int:
+        """The lowest batch number that is still free."""
+        names = Location(self._spark, f"{self._path}/commits").child_names()
+        return max((int(name) for name in names if name.isdigit()), default=-1) + 1
+
+    def append(self, batch: int, sheets: Sheets, failures: DataFrame | None = None) -> None:
+        """Extract and store ``sheets`` as one batch.
+
+        ``failures`` are inputs that never became a sheet, with ``keys``, ``status`` and ``reason``.
+        """
+        quarantine = sheets.rejected().withColumn("status", F.lit(REJECTED))
+        if failures is not None:
+            quarantine = quarantine.unionByName(failures.select(*quarantine.columns))
+        loaded = accepted_sheets(sheets.layouts).selectExpr(*self.keys, f"'{LOADED}' AS status")
+        facts = sheets.facts()
+        outputs = {
+            **{kind.table: fact_table(facts, kind, [*self.keys, *POSITION]) for kind in DATASETS},
+            "quarantine": quarantine,
+            "ledger": loaded.unionByName(quarantine.drop("reason")),
+        }
+        run_together(
+            self._spark,
+            *(
+                partial(rows.write.parquet, f"{self._path}/{name}/batch={batch}", mode="overwrite")
+                for name, rows in outputs.items()
+            ),
+        )
+        Location(self._spark, f"{self._path}/commits/{batch}").publish_text("")
+
+    def ledger(self) -> DataFrame:
+        """The ``status`` of every finished sheet."""
+        return self._read("ledger", ["status"])
+
+    def quarantine(self) -> DataFrame:
+        """The finished sheets that were not loaded, with ``status`` and ``reason``."""
+        return self._read("quarantine", ["status", "reason"])
+
+    def facts(self, dataset: Dataset) -> DataFrame:
+        """One dataset's facts from all finished batches."""
+        return self._read(dataset.table, [*POSITION, *dataset.extracted_labels, *dataset.measures])
+
+    def report(self) -> DataFrame:
+        """The ledger with each sheet's ``fact_rows``, ``subtotal_rows`` and ``detail_value``."""
+        stored = union_all(
+            self.facts(dataset).selectExpr(
+                *self.keys, "total_flag" if dataset.flagged else "false AS total_flag", "value"
+            )
+            for dataset in DATASETS
+        )
+        counts = stored.groupBy(*self.keys).agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if("total_flag").alias("subtotal_rows"),
+            total(F.expr("IF(total_flag, 0, value)")).alias("detail_value"),
+        )
+        figures = ["fact_rows", "subtotal_rows", "detail_value"]
+        return self.ledger().join(counts, self.keys, "left").fillna(0, figures)
+
+    def _read(self, name: str, columns: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{schema_of([*self.keys, *columns])}, batch bigint")
+        end = self.next_batch
+        table = reader.parquet(f"{self._path}/{name}") if end else reader.parquet()
+        return table.where(f"batch < {end}").drop("batch")
