@@ -34,7 +34,7 @@ def parse_number(text: Column) -> Column:
 def parse_count(
     cell: Column,
     *,
-    padded_marker: Column | bool = True,
+    padded_marker: bool = True,
     marker: str = HIDDEN_MARKER,
     hidden_value: int = HIDDEN_VALUE,
 ) -> Column:
@@ -44,9 +44,10 @@ def parse_count(
     """
     cleaned = clean_cell(cell)
     return (
-        # Nearly all cells are plain digits, and skip the costly clean-up.
+        # Nearly all cells are plain digits or the bare marker, and skip the costly clean-up.
         F.when(cell.rlike(_PLAIN_DIGITS), cell.cast("bigint"))
-        .when((cell == marker) | (F.lit(padded_marker) & (cleaned == marker)), hidden_value)
+        .when(cell == marker, hidden_value)
+        .when(cleaned == marker, hidden_value if padded_marker else 0)
         .otherwise(F.coalesce(parse_number(cleaned).cast("bigint"), F.lit(0)))
     )
 

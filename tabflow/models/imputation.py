@@ -21,6 +21,7 @@ from tabflow.functions.counts import (
 )
 from tabflow.functions.labels import SUBCATEGORY_SUFFIX, drop_dash_total, strip
 from tabflow.operators.body_rules import LABELS
+from tabflow.operators.hierarchy import KEPT
 from tabflow.operators.sheets import POSITION, Sheets
 from tabflow.runtime import materialise
 
@@ -107,7 +108,8 @@ def _sum_members(sheets: Sheets, reach: int) -> DataFrame:
 
     A hidden period cell has a ``rate``; its ``mean`` and ``variance`` are those of its prior.
     """
-    lines = sheets.lines().select(
+    kept = sheets.labelled().where(f"fate = '{KEPT}'")
+    lines = kept.select(
         *sheets.keys,
         "row_idx",
         "total_flag",

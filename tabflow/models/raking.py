@@ -14,7 +14,7 @@ from tabflow.functions.counts import parse_count
 from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import KEPT
 from tabflow.operators.sheets import Sheets
-from tabflow.runtime import materialise, materialise_measured
+from tabflow.runtime import materialise, materialise_counted
 from tabflow.settings import SHEET_BLOCK_ROWS
 
 
@@ -25,10 +25,10 @@ def rake_sheets(sheets: Sheets, label: str, sweeps: int = 20) -> DataFrame:
     total row. One whose target is absent or not positive, or whose sum is 0, is left as it is.
     """
     matrix = [*sheets.keys, "year"]
-    is_tall = F.col("last_row") >= SHEET_BLOCK_ROWS.get(sheets.grid.sparkSession)
-    lines, n_tall = materialise_measured(_yearly_lines(sheets), F.count_if(is_tall))
+    is_tall = f"last_row >= {SHEET_BLOCK_ROWS.get(sheets.grid.sparkSession)}"
+    lines, n_tall = materialise_counted(_yearly_lines(sheets), is_tall)
 
-    factors = _fit_in_place(lines.where(~is_tall), matrix, sweeps)
+    factors = _fit_in_place(lines.where(f"NOT {is_tall}"), matrix, sweeps)
     if n_tall:
         factors = factors.unionByName(_fit_across_tasks(lines.where(is_tall), matrix, sweeps))
     fitted = f"zip_with({_scaled_row('start', 'target', 'before')}, after, (x, c) -> x * c)"
@@ -57,7 +57,7 @@ def _yearly_lines(sheets: Sheets) -> DataFrame:
         "months.col_idx", lambda col_idx: F.greatest(parse_count(F.get("cells", col_idx)), F.lit(0))
     )
     return (
-        sheets.classified()
+        sheets.labelled()
         .where(f"fate = '{KEPT}' OR is_grand_total")
         .selectExpr("*", "explode(array_distinct(periods.year)) AS year")
         .withColumn("months", F.expr("filter(periods, p -> p.year = year)"))

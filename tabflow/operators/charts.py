@@ -1,12 +1,8 @@
-"""What a flow chart shows for each slice: node values, levels, colours, order and captions.
-
-Charts are not trees. A node can have several parents, links can form cycles, and lost links can cut
-nodes off from the root, so nothing here assumes a depth.
-"""
+"""What a flow chart shows for each slice: node values, levels, colours, order and captions."""
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.counts import percent_of
@@ -22,10 +18,13 @@ from tabflow.functions.display import (
     short_number,
 )
 from tabflow.operators.flows import GRAPH, rank_colours
-from tabflow.operators.numbering import number_rows
+from tabflow.operators.numbering import largest_group, number_rows
+from tabflow.operators.slice_graphs import LargeSlices, SmallSlices
 from tabflow.operators.slices import NODE, SLICE, Selection, present, slice_nodes, sum_slice_edges
-from tabflow.operators.traversal import climb, spread_minimum
+from tabflow.operators.summary import union_all
+from tabflow.operators.traversal import climb
 from tabflow.runtime import materialise, materialise_counted, run_together
+from tabflow.settings import MAX_PACKED_EDGES
 
 # How many slices of one chart are compared with its nodes in one task.
 _SLICES_PER_SALT = 200
@@ -57,50 +56,45 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
 class Charts:
     """All charts of a table of links, for one ``selection`` or for every slice.
 
-    The slices' edges are summed once, on creation. Other shared steps are computed on first use.
-    Results show "all provinces" and "all years" as null.
+    Results show "all provinces" and "all years" as null. The node columns are explained in
+    :mod:`tabflow.operators.slice_graphs`.
     """
 
     def __init__(self, links: DataFrame, selection: Selection | None = None):
         self._links = links
-        self._edges, self._n_edges = materialise_counted(
-            sum_slice_edges(links, selection).drop("n_links")
-        )
+        self._selection = selection
 
     def node_values(self) -> DataFrame:
         """Each node's flows and value, its first parent, and its share of that parent's value."""
-        share = percent_of(F.col("value"), F.col("parent_value"))
+        flows = ("inflow", "outflow", "value")
         return present(
-            self._with_parent_value(self._nodes),
+            self._nodes(*flows, "first_parent", "parent_value"),
             "label",
-            "inflow",
-            "outflow",
-            "value",
+            *flows,
             F.col("first_parent").alias("parent"),
-            share.alias("share_pct"),
+            percent_of(F.col("value"), F.col("parent_value")).alias("share_pct"),
         )
 
     def node_tree(self) -> DataFrame:
         """Each node's distance from the root (null if cut off), its parents and its children."""
-        tree = slice_nodes(self._edges).join(self._reached, NODE, "left")
-        level = F.expr("IF(label = root, 0, level) AS level")
-        return present(tree, "label", level, "first_parent", "last_parent", "children")
+        columns = ("level", "first_parent", "last_parent", "children")
+        return present(self._nodes(*columns), "label", *columns)
 
     def node_colours(self) -> DataFrame:
         """Each node's ``branch``, the top-level category it descends from, and its colour."""
-        nodes = slice_nodes(self._edges).select(*NODE).join(self._reached, NODE, "left")
-        return present(self._with_colour(nodes), "label", "branch", "colour")
+        return present(self._coloured_nodes(self._nodes("branch")), "label", "branch", "colour")
 
     def node_order(self) -> DataFrame:
-        """The nodes with a positive value, with their ``position`` in the drawing."""
-        return present(self._ordered_nodes(), "label", "level", "value", "position")
+        """The live nodes with their ``position`` in the drawing."""
+        columns = ("level", "value", "position")
+        return present(self._nodes(*columns).where("value > 0"), "label", *columns)
 
     def drawn_nodes(self) -> DataFrame:
-        """The nodes with a positive value, with position, colour, caption and tooltip."""
-        nodes = self._with_colour(self._with_parent_value(self._ordered_nodes()))
+        """The live nodes with position, colour, caption and tooltip."""
+        nodes = self._nodes("value", "parent_value", "branch", "position").where("value > 0")
         figures = [F.col(name) for name in ("label", "value", "parent_value")]
         return present(
-            nodes,
+            self._coloured_nodes(nodes),
             "label",
             "value",
             "position",
@@ -110,176 +104,116 @@ class Charts:
         )
 
     def drawn_links(self) -> DataFrame:
-        """The edges between nodes with a positive value, in the colour of the branch they are on."""
-        origins = self._reached.selectExpr(*SLICE, "label AS source", "branch_link")
-        links = (
-            self._live_edges()
-            .join(origins, [*SLICE, "source"], "left")
-            .withColumn("branch_link", F.expr("IF(source = root, first_link, branch_link)"))
-            .join(self._branches(), [*GRAPH, "branch_link"], "left")
+        """The live edges in the colour of the branch they are on, with short value and tooltip."""
+        edges = self._live_edges(with_branch=True).withColumn(
+            "branch", F.expr("IF(source = root, target, branch)")
         )
         source, target, value = map(F.col, ("source", "target", "value"))
         return present(
-            links,
+            self._coloured(edges, "branch", F.lit(LOOSE_LINK_COLOUR)),
             source,
             target,
             value,
-            F.coalesce("colour", F.lit(LOOSE_LINK_COLOUR)).alias("colour"),
+            "colour",
             short_number(value).alias("value_text"),
             link_tooltip(source, target, value).alias("tooltip"),
         )
 
     def zero_flows(self) -> DataFrame:
         """Per slice, the chart's nodes that are absent from it or exactly 0, as coloured paths."""
-        colours = self._palette.selectExpr(*GRAPH, "label AS top_label", "colour")
-        entries, n_entries = materialise_counted(
-            ancestor_paths(self._links)
-            .join(colours, [*GRAPH, "top_label"], "left")
-            .selectExpr(
-                *GRAPH,
-                "label",
-                f"IF(depth = 1, path || '{PATH_SEPARATOR}', '') || path || ' (0)' AS path_text",
-                f"coalesce(colour, '{LOOSE_PATH_COLOUR}') AS colour",
-            )
+
+        def chart_entries() -> tuple[DataFrame, int]:
+            paths = self._coloured(ancestor_paths(self._pairs), "top_label", F.lit(LOOSE_PATH_COLOUR))
+            text = f"IF(depth = 1, path || '{PATH_SEPARATOR}', '') || path || ' (0)'"
+            return materialise_counted(paths.selectExpr(*GRAPH, "label", f"{text} AS path_text", "colour"))
+
+        def node_values() -> DataFrame:
+            nodes = slice_nodes(sum_slice_edges(self._links, self._selection))
+            return materialise(nodes.select(*NODE, "value"))
+
+        (entries, n_entries), nodes = run_together(self._links.sparkSession, chart_entries, node_values)
+        idle = _for_each_slice(entries, nodes.select(*SLICE).distinct()).join(
+            nodes.where("value != 0"), NODE, "left_anti"
         )
-        flowing = slice_nodes(self._edges).where("value != 0").select(*NODE)
-        idle = self._for_each_slice(entries).join(flowing, NODE, "left_anti")
         report = number_rows(idle, SLICE, ["path_text", "label"], "position", at_most=n_entries)
         return present(report, "label", "path_text", "colour", "position")
 
     def documents(self) -> DataFrame:
         """One row per slice with what a page needs to draw it: ``nodes``, ``links``, ``colours``."""
-        nodes = self._values.groupBy(*SLICE).agg(
-            F.expr("sort_array(collect_list(label) FILTER (WHERE value > 0)) AS nodes")
-        )
-        links = self._live_edges().groupBy(*SLICE).agg(
-            F.expr(
-                "sort_array(collect_list(struct(first_link, struct(source, target, value) AS link)))"
-                ".link AS links"
+        labels = self._nodes("value").selectExpr(*SLICE, "IF(value > 0, label, NULL) AS label")
+        edges = self._live_edges(with_branch=False).selectExpr(
+            *SLICE, "struct(first_link, struct(source, target, value) AS link) AS edge"
+        )
+        contents = (
+            labels.unionByName(edges, allowMissingColumns=True)
+            .groupBy(*SLICE)
+            .agg(
+                F.expr("sort_array(collect_list(label)) AS nodes"),
+                F.expr("sort_array(collect_list(edge)).link AS links"),
             )
         )
         colours = self._palette.groupBy(*GRAPH).agg(
             F.expr("map_from_entries(sort_array(collect_list(struct(label, colour)))) AS colours")
         )
-        return present(
-            nodes.join(links, SLICE, "left").join(colours, GRAPH, "left"),
-            "nodes",
-            F.expr("coalesce(links, array()) AS links"),
-            F.expr("coalesce(colours, map()) AS colours"),
+        documents = contents.join(colours, GRAPH, "left")
+        return present(documents, "nodes", "links", F.expr("coalesce(colours, map()) AS colours"))
+
+    @cached_property
+    def _pairs(self) -> DataFrame:
+        """The edges of each whole chart, with the ``link_idx`` of their last link."""
+        return materialise(
+            self._links.groupBy(*GRAPH, "source", "target").agg(
+                F.sum("value").alias("value"), F.max("link_idx").alias("link_idx")
+            )
         )
 
     @cached_property
-    def _nodes(self) -> DataFrame:
-        return materialise(slice_nodes(self._edges).drop("children"))
+    def _most_edges(self) -> int:
+        """The number of edges of the largest chart, which no slice can exceed."""
+        return largest_group(self._pairs, GRAPH)
 
     @cached_property
-    def _values(self) -> DataFrame:
-        return materialise(slice_nodes(self._edges).select(*NODE, "value"))
+    def _parts(self) -> list[SmallSlices | LargeSlices]:
+        """The slices, divided by whether their chart is small enough to be packed into a row."""
+        limit = MAX_PACKED_EDGES.get(self._links.sparkSession)
+        if self._most_edges <= limit:
+            return [SmallSlices(sum_slice_edges(self._links, self._selection))]
+        large = self._pairs.groupBy(*GRAPH).count().where(F.col("count") > limit)
+        return [
+            kind(sum_slice_edges(self._links.join(large, GRAPH, how), self._selection))
+            for kind, how in ((SmallSlices, "left_anti"), (LargeSlices, "left_semi"))
+        ]
 
     @cached_property
     def _palette(self) -> DataFrame:
         """A colour per top-level category, ranked over the whole chart whatever is selected."""
-        totals = (
-            self._links.where("source = root")
-            .groupBy(*GRAPH, F.col("target").alias("label"))
-            .agg(F.sum("value").alias("total_value"))
-        )
-        return rank_colours(totals)
+        tops = self._pairs.where("source = root")
+        totals = tops.selectExpr(*GRAPH, "target AS label", "value AS total_value")
+        return rank_colours(totals, at_most=self._most_edges)
 
-    @cached_property
-    def _reached(self) -> DataFrame:
-        """The nodes below the root, with their ``level`` and their ``branch_link``.
-
-        That is the ``first_link`` of the last of the root's edges that lead to the node.
-        """
-        below_root = self._edges.where("target != root")
-        tops = below_root.where("source = root").selectExpr(
-            *SLICE, "target AS label", "1 AS level", "-first_link AS earliness"
-        )
-        inner = below_root.where("source NOT IN (root, target)").select(*SLICE, "source", "target")
-        offers = {"level": "level + 1", "earliness": "earliness"}
-        return spread_minimum(inner, tops, SLICE, offers).selectExpr(
-            *NODE, "level", "-earliness AS branch_link"
-        )
+    def _nodes(self, *columns: str) -> DataFrame:
+        return union_all(part.nodes(columns) for part in self._parts)
 
-    def _branches(self) -> DataFrame:
-        """The category and colour that each of the root's links stands for."""
-        colours = self._palette.selectExpr(*GRAPH, "label AS branch", "colour")
-        return (
-            self._links.where("source = root")
-            .selectExpr(*GRAPH, "link_idx AS branch_link", "target AS branch")
-            .join(colours, [*GRAPH, "branch"])
-        )
+    def _live_edges(self, *, with_branch: bool) -> DataFrame:
+        return union_all(part.live_edges(with_branch=with_branch) for part in self._parts)
 
-    def _with_colour(self, nodes: DataFrame) -> DataFrame:
-        fallback = F.when(F.expr("label = root"), ROOT_COLOUR).otherwise(LOOSE_NODE_COLOUR)
-        return nodes.join(self._branches(), [*GRAPH, "branch_link"], "left").withColumn(
-            "colour", F.coalesce("colour", fallback)
-        )
+    def _coloured(self, rows: DataFrame, category: str, fallback: Column) -> DataFrame:
+        colours = self._palette.selectExpr(*GRAPH, f"label AS {category}", "colour")
+        coloured = rows.join(colours, [*GRAPH, category], "left")
+        return coloured.withColumn("colour", F.coalesce("colour", fallback))
 
-    def _with_parent_value(self, nodes: DataFrame) -> DataFrame:
-        parents = self._nodes.where("outflow IS NOT NULL").selectExpr(
-            *SLICE, "label AS first_parent", "value AS parent_value"
-        )
-        return nodes.join(parents, [*SLICE, "first_parent"], "left")
-
-    def _live_edges(self) -> DataFrame:
-        edges, live = self._edges, self._values.where("value > 0")
-        for end in ("target", "source"):
-            edges = edges.join(live.selectExpr(*SLICE, f"label AS {end}"), [*SLICE, end], "left_semi")
-        return edges
-
-    def _ordered_nodes(self) -> DataFrame:
-        """Number the live nodes by level, then in their parents' order, then largest first.
-
-        A node follows its last parent only if that stands on the level above. Siblings whose parent
-        does not are *adrift*: they open their level, as a group named after its smallest label.
-        Comparing the chains of steps down to two nodes of a level therefore gives their order, and
-        the chain that starts deeper comes first.
-        """
-        spark = self._edges.sparkSession
-        nodes, reached = run_together(spark, lambda: self._nodes, lambda: self._reached)
-        parents = reached.selectExpr(*SLICE, "label AS last_parent", "level AS parent_level")
-        placed = materialise(
-            nodes.join(reached, NODE, "left")
-            .join(parents, [*SLICE, "last_parent"], "left")
-            .selectExpr(
-                *NODE,
-                "value",
-                "first_parent",
-                "last_parent",
-                "branch_link",
-                "IF(label = root, 0, level) AS level",
-                "coalesce(level = parent_level + 1, false) AS follows",
-            )
-        )
-        siblings = [*SLICE, "level", "last_parent"]
-        adrift = (
-            placed.where("level > 1 AND NOT follows")
-            .groupBy(*siblings)
-            .agg(F.min("label").alias("group_label"))
-        )
-        steps = placed.join(adrift, siblings, "left").selectExpr(
-            *NODE,
-            "value",
-            "first_parent",
-            "branch_link",
-            "level",
-            "IF(follows, last_parent, NULL) AS parent",
-            "struct(-level AS height, group_label, -value AS smallness, label) AS step",
-        )
-        live = climb(steps, SLICE).where("value > 0")
-        order = [F.asc_nulls_last("level"), "trail"]
-        return number_rows(live, SLICE, order, "position", at_most=2 * self._n_edges).drop("trail")
-
-    def _for_each_slice(self, entries: DataFrame) -> DataFrame:
-        """Repeat each chart's ``entries`` for its slices, salting the charts that have many."""
-        slices = self._edges.select(*SLICE).distinct()
-        salts = slices.groupBy(*GRAPH).agg(F.ceil(F.count("*") / _SLICES_PER_SALT).alias("n_salts"))
-        salted_slices = slices.join(salts, GRAPH).select(
-            *SLICE, F.pmod(F.xxhash64(*SLICE), "n_salts").alias("salt")
-        )
-        salted_entries = entries.join(salts, GRAPH).selectExpr(
-            *entries.columns, "explode(sequence(0, n_salts - 1)) AS salt"
-        )
-        return salted_slices.join(salted_entries, [*GRAPH, "salt"]).drop("salt")
+    def _coloured_nodes(self, nodes: DataFrame) -> DataFrame:
+        grey = F.when(F.expr("label = root"), ROOT_COLOUR).otherwise(LOOSE_NODE_COLOUR)
+        return self._coloured(nodes, "branch", grey)
+
+
+def _for_each_slice(entries: DataFrame, slices: DataFrame) -> DataFrame:
+    """Repeat each chart's ``entries`` for its ``slices``, salting the charts that have many."""
+    salts = slices.groupBy(*GRAPH).agg(F.ceil(F.count("*") / _SLICES_PER_SALT).alias("n_salts"))
+    salted_slices = slices.join(salts, GRAPH).select(
+        *SLICE, F.pmod(F.xxhash64(*SLICE), "n_salts").alias("salt")
+    )
+    salted_entries = entries.join(salts, GRAPH).selectExpr(
+        *entries.columns, "explode(sequence(0, n_salts - 1)) AS salt"
+    )
+    return salted_slices.join(salted_entries, [*GRAPH, "salt"]).drop("salt")

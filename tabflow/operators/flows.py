@@ -150,7 +150,7 @@ class FlowGraphs:
         self._tables = tables
         paths = stack(tables, lambda facts, kind: sum_paths(facts, kind, drop_totals=drop_totals))
         # No graph has more nodes, edges or colours than there are labels on all paths together.
-        self._paths, self._n_labels = materialise_measured(paths, total(F.size("path")))
+        self._paths, (self._n_labels,) = materialise_measured(paths, "sum(size(path))")
         self._flowing = self._paths.where("flows")
 
     def edges(self) -> DataFrame:

@@ -26,17 +26,17 @@ class HeaderRule(ABC):
     def locate(self) -> Column:
         """A struct of ``year_row``, ``month_row`` and ``n_labels``, each null where not found."""
 
+    def _header(self, year_row: str | int, month_row: str | int, n_labels: str | int) -> Column:
+        return F.expr(
+            f"struct({year_row} AS year_row, {month_row} AS month_row, {n_labels} AS n_labels,"
+            f" {self.monthly} AS monthly)"
+        )
+
 
 def _first(array: str, condition: str) -> str:
     return f"get(filter({array}, {condition}), 0)"
 
 
-def _header(year_row: str | int, month_row: str | int, n_labels: str | int) -> Column:
-    return F.expr(
-        f"named_struct('year_row', {year_row}, 'month_row', {month_row}, 'n_labels', {n_labels})"
-    )
-
-
 def _first_row_with_years(min_years: int, scan_rows: int) -> str:
     return _first("head", f"r -> r.row_idx < {scan_rows} AND size(r.year_cols) >= {min_years}")
 
@@ -54,7 +54,7 @@ class FixedHeader(HeaderRule):
         return self.month_row
 
     def locate(self) -> Column:
-        return _header(self.year_row, self.month_row, self.n_labels)
+        return self._header(self.year_row, self.month_row, self.n_labels)
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class YearRunHeader(HeaderRule):
         )
         runs = f"transform(head, r -> named_struct('row_idx', r.row_idx, 'start', {start}))"
         run = _first(runs, f"r -> r.row_idx < {self.scan_rows} AND r.start IS NOT NULL")
-        return _header(f"{run}.row_idx", "CAST(NULL AS INT)", f"{run}.start")
+        return self._header(f"{run}.row_idx", "CAST(NULL AS INT)", f"{run}.start")
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ class YearCountHeader(HeaderRule):
 
     def locate(self) -> Column:
         years = _first_row_with_years(self.min_years, self.scan_rows)
-        return _header(
+        return self._header(
             f"{years}.row_idx",
             f"{years}.row_idx + {self.month_offset}",
             self.n_labels or f"{years}.year_cols[0]",
@@ -133,4 +133,4 @@ class YearMonthHeader(HeaderRule):
             f"m -> m.n_months >= {self.min_months}"
             f" AND m.row_idx > {year_row} AND m.row_idx < {self.scan_rows}",
         )
-        return _header(year_row, f"{months}.row_idx", self.n_labels)
+        return self._header(year_row, f"{months}.row_idx", self.n_labels)

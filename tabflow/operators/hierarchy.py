@@ -17,6 +17,33 @@ from tabflow.operators.sheet_scan import SheetScan
 KEPT, FOOTER, STRAY = "kept", "footer", "stray"
 
 
+def label_rows(
+    body: DataFrame, scan: SheetScan, rules: Mapping[str, BodyRule], *, trim: bool = True
+) -> DataFrame:
+    """Give each body row a ``fate``, and each kept row its final labels and ``total_flag``.
+
+    Footer and stray rows stay in the result so that they can be counted, but lend no label to the
+    rows around them and break no run.
+    """
+    depth = max((rule.max_labels for rule in rules.values() if rule.structural_subtotals), default=1)
+    rows = classify_rows(body, scan, rules, trim=trim)
+    for level in range(1, depth - 1):
+        rows = fill_level(rows, scan, level, _if_kept(LABELS[level]))
+    rows = mark_group_ends(rows, scan, depth)
+
+    line = Line(list(map(F.col, LABELS)), *map(F.col, ("n_labels", "is_grand_total", "closes_group")))
+
+    def finish(rule: BodyRule) -> Column:
+        labels, flag = rule.finish(line)
+        return F.struct(F.array(*labels).alias("labels"), flag.alias("flag"))
+
+    return rows.withColumn("_line", per_dataset(rules, finish)).selectExpr(
+        f"* EXCEPT ({', '.join(LABELS)}, closes_group, _line)",
+        *(f"_line.labels[{level}] AS {label}" for level, label in enumerate(LABELS)),
+        "_line.flag AS total_flag",
+    )
+
+
 def classify_rows(
     body: DataFrame, scan: SheetScan, rules: Mapping[str, BodyRule], *, trim: bool = True
 ) -> DataFrame:
@@ -42,32 +69,6 @@ def classify_rows(
     return rows.withColumns({"fate": fate, "is_grand_total": is_grand_total}).drop("_total_row")
 
 
-def label_lines(classified: DataFrame, scan: SheetScan, rules: Mapping[str, BodyRule]) -> DataFrame:
-    """The kept rows of :func:`classify_rows`, with their final labels and ``total_flag``."""
-    depth = max((rule.max_labels for rule in rules.values() if rule.structural_subtotals), default=1)
-    rows = classified.where(f"fate = '{KEPT}'")
-    for level in range(1, depth - 1):
-        rows = fill_level(rows, scan, level, F.col(LABELS[level]))
-    rows = mark_group_ends(rows, scan, depth)
-
-    line = Line(
-        [F.col(label) for label in LABELS],
-        F.col("n_labels"),
-        F.col("is_grand_total"),
-        F.col("closes_group"),
-    )
-
-    def finish(rule: BodyRule) -> Column:
-        labels, flag = rule.finish(line)
-        return F.struct(F.array(*labels).alias("labels"), flag.alias("flag"))
-
-    return rows.withColumn("_line", per_dataset(rules, finish)).selectExpr(
-        f"* EXCEPT ({', '.join(LABELS)}, fate, is_grand_total, closes_group, _line)",
-        *(f"_line.labels[{level}] AS {label}" for level, label in enumerate(LABELS)),
-        "_line.flag AS total_flag",
-    )
-
-
 def fill_level(rows: DataFrame, scan: SheetScan, level: int, donor: Column) -> DataFrame:
     """Give blank labels of ``level`` the next ``donor`` below that has the same ancestors.
 
@@ -90,7 +91,7 @@ def mark_group_ends(rows: DataFrame, scan: SheetScan, depth: int) -> DataFrame:
     if depth < 2:
         return rows.withColumn("closes_group", F.lit(False))
     rows = rows.withColumn("_path", F.array(*LABELS[:depth]))
-    rows = scan.nearest(rows, {"_path_above": F.col("_path")}, below=False)
+    rows = scan.nearest(rows, {"_path_above": _if_kept("_path")}, below=False)
 
     # Going down the sheet, a child switches its level's state on and the start of a new run
     # switches it off. Any other row leaves the state as the rows above have set it.
@@ -99,7 +100,7 @@ def mark_group_ends(rows: DataFrame, scan: SheetScan, depth: int) -> DataFrame:
             WHEN NOT slice(_path, 1, {k + 1}) <=> slice(_path_above, 1, {k + 1}) THEN false END"""
         for k in range(depth - 1)
     }
-    rows = scan.nearest(rows, {state: F.expr(sql) for state, sql in switches.items()}, below=False)
+    rows = scan.nearest(rows, {state: _if_kept(sql) for state, sql in switches.items()}, below=False)
 
     closes_group = F.when(F.isnotnull(LABELS[depth - 1]), False)
     for label, (state, switch) in reversed(list(zip(LABELS, switches.items()))):
@@ -107,3 +108,7 @@ def mark_group_ends(rows: DataFrame, scan: SheetScan, depth: int) -> DataFrame:
     return rows.withColumn("closes_group", closes_group.otherwise(False)).drop(
         "_path", "_path_above", *switches
     )
+
+
+def _if_kept(value: str) -> Column:
+    return F.expr(f"IF(fate = '{KEPT}', {value}, NULL)")

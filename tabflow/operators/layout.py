@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset, per_dataset
 from tabflow.errors import RejectedSheetError
+from tabflow.functions.evaluation import computed_once
 from tabflow.functions.labels import strip
 from tabflow.functions.periods import (
     is_month,
@@ -24,6 +25,7 @@ from tabflow.functions.periods import (
 from tabflow.operators.body_rules import MAX_LABELS
 
 SHEET = ("release_id", "dataset")
+HEADER = ("year_row", "month_row", "n_labels")
 
 ACCEPTED = "ok"
 REJECTION_REASONS = {
@@ -47,7 +49,7 @@ def detect_layouts(
 
     * ``status``: ``ok`` or a key of :data:`REJECTION_REASONS`;
     * ``year_row``, ``month_row`` and ``n_labels``, null for a rejected sheet;
-    * ``last_row``: the sheet's highest ``row_idx``;
+    * ``n_rows`` and ``last_row``: its rows in the grid, repeats included, and its last ``row_idx``;
     * ``periods``: its year or month columns as ``(col_idx, year, month)``, from the left;
     * ``year_totals``: its ``YYYY Total`` columns as ``(col_idx, year)``;
     * ``quarter_totals``: the indexes of its quarter total columns.
@@ -56,40 +58,38 @@ def detect_layouts(
     """
     headers = {dataset.name: dataset.header for dataset in datasets}
     heads = _sheet_heads(grid, keys, max(rule.last_row for rule in headers.values()))
-    located = heads.withColumns(
-        {
-            "header": per_dataset(headers, lambda rule: rule.locate()),
-            "monthly": per_dataset(headers, lambda rule: F.lit(rule.monthly)),
-        }
-    )
-    judged = located.selectExpr(
-        "*",
-        f"""CASE WHEN header IS NULL THEN 'unknown_dataset'
-                 WHEN header.year_row IS NULL THEN 'no_years'
-                 WHEN monthly AND header.month_row IS NULL THEN 'no_months'
-                 WHEN header.n_labels NOT BETWEEN 1 AND {MAX_LABELS} THEN 'bad_depth'
-                 ELSE '{ACCEPTED}' END AS status""",
-        *(
-            f"IF(status = '{ACCEPTED}', header.{field}, NULL) AS {field}"
-            for field in ("year_row", "month_row", "n_labels")
-        ),
-    ).selectExpr(
-        "*",
-        "get(filter(head, r -> r.row_idx = year_row), 0).cells AS year_cells",
-        "get(filter(head, r -> r.row_idx = month_row), 0).cells AS month_cells",
+    header = per_dataset(headers, lambda rule: rule.locate())
+    judged = (
+        heads.select("*", computed_once(header=header))
+        .selectExpr(
+            "*",
+            f"""CASE WHEN header IS NULL THEN 'unknown_dataset'
+                     WHEN header.year_row IS NULL THEN 'no_years'
+                     WHEN header.monthly AND header.month_row IS NULL THEN 'no_months'
+                     WHEN header.n_labels NOT BETWEEN 1 AND {MAX_LABELS} THEN 'bad_depth'
+                     ELSE '{ACCEPTED}' END AS status""",
+            *(f"IF(status = '{ACCEPTED}', header.{name}, NULL) AS {name}" for name in HEADER),
+        )
+        .selectExpr(
+            "*",
+            "get(filter(head, r -> r.row_idx = year_row), 0).cells AS year_cells",
+            "get(filter(head, r -> r.row_idx = year_row), 0).year_cols AS year_cols",
+            "get(filter(head, r -> r.row_idx = month_row), 0).cells AS month_cells",
+        )
+        .select("*", computed_once(**_header_readings()))
     )
-    periods = F.when(F.col("monthly"), _month_columns()).otherwise(_year_columns())
-    quarter_totals = cell_positions("month_cells", is_quarter_total)
+    columns = {
+        "periods": F.when(F.col("header.monthly"), _month_columns()).otherwise(_year_columns()),
+        "year_totals": _year_total_columns(),
+        "quarter_totals": cell_positions("month_cells", is_quarter_total),
+    }
     layouts = judged.select(
         *keys,
         "status",
-        "year_row",
-        "month_row",
-        "n_labels",
+        *HEADER,
+        "n_rows",
         "last_row",
-        F.coalesce(periods, F.array()).alias("periods"),
-        F.coalesce(_year_total_columns(), F.array()).alias("year_totals"),
-        F.coalesce(quarter_totals, F.array()).alias("quarter_totals"),
+        *(F.coalesce(found, F.array()).alias(name) for name, found in columns.items()),
     )
     if strict:
         RejectedSheetError.raise_for(rejected_sheets(layouts, keys), "sheets were rejected")
@@ -111,8 +111,10 @@ def rejected_sheets(layouts: DataFrame, keys: Sequence[str] = SHEET) -> DataFram
 
 def period_columns(layouts: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
     """One row per year or month column, with its ``period`` as text."""
-    return layouts.select(*keys, F.inline("periods")).withColumn(
-        "period", period_text(F.col("year"), F.col("month"))
+    return (
+        layouts.select(*keys, computed_once(periods=F.col("periods")))
+        .select(*keys, F.inline("periods"))
+        .withColumn("period", period_text(F.col("year"), F.col("month")))
     )
 
 
@@ -138,49 +140,46 @@ def _sheet_heads(grid: DataFrame, keys: Sequence[str], last_header_row: int) ->
         .agg(
             F.sort_array(F.collect_set("head")).alias("head"),
             F.max("width").alias("width"),
+            F.count("*").alias("n_rows"),
             F.max("row_idx").alias("last_row"),
         )
     )
 
 
-def _period(col_idx: Column, year_col_idx: Column, month: Column) -> Column:
-    year = leading_year(strip(F.get("year_cells", year_col_idx)))
-    return F.struct(col_idx.alias("col_idx"), year.alias("year"), month.alias("month"))
-
-
-def _right_of_labels(positions: Column) -> Column:
-    return F.filter(positions, lambda col_idx: col_idx >= F.col("n_labels"))
+def _header_readings() -> dict[str, Column]:
+    """Each cell of the two header rows read as a year or a month, and where years are written."""
+    return {
+        "years": F.transform("year_cells", lambda cell: leading_year(strip(cell))),
+        "totalled_years": F.transform("year_cells", totalled_year),
+        "written": cell_positions("year_cells", F.isnotnull),
+        "months": F.transform("month_cells", month_number),
+    }
 
 
 def _year_columns() -> Column:
     """The unbroken run of year cells that starts right of the labels."""
-    years = _right_of_labels(cell_positions("year_cells", is_year))
-    run = F.filter(years, lambda col_idx, place: col_idx == F.col("n_labels") + place)
-    return F.transform(run, lambda col_idx: _period(col_idx, col_idx, F.lit(None).cast("int")))
+    return F.expr(
+        """transform(
+            filter(filter(year_cols, c -> c >= n_labels), (c, place) -> c = n_labels + place),
+            c -> struct(c AS col_idx, years[c] AS year, int(NULL) AS month))"""
+    )
 
 
 def _month_columns() -> Column:
     """The month cells right of the labels, each under the merged year cell that covers it."""
-    written = cell_positions("year_cells", F.isnotnull)
-
-    def under(start: Column, end: Column) -> Column:
-        return F.transform(
-            F.slice("month_cells", start + 1, F.coalesce(end - start, F.size("month_cells"))),
-            lambda cell, offset: _period(start + offset, start, month_number(cell)),
-        )
-
-    columns = F.flatten(F.zip_with(written, F.slice(written, 2, F.size("year_cells")), under))
-    return F.filter(
-        columns,
-        lambda column: (column.col_idx >= F.col("n_labels"))
-        & F.isnotnull(column.year)
-        & F.isnotnull(column.month),
+    return F.expr(
+        """filter(
+            flatten(zip_with(written, slice(written, 2, size(years)), (start, stop) -> transform(
+                slice(months, start + 1, coalesce(stop - start, size(months))),
+                (month, offset) -> struct(
+                    start + offset AS col_idx, years[start] AS year, month AS month)))),
+            p -> p.col_idx >= n_labels AND p.year IS NOT NULL AND p.month IS NOT NULL)"""
     )
 
 
 def _year_total_columns() -> Column:
-    columns = F.transform(
-        "year_cells",
-        lambda cell, col_idx: F.struct(col_idx.alias("col_idx"), totalled_year(cell).alias("year")),
+    return F.expr(
+        """filter(
+            transform(totalled_years, (year, c) -> struct(c AS col_idx, year AS year)),
+            t -> t.year IS NOT NULL)"""
     )
-    return F.filter(columns, lambda column: F.isnotnull(column.year))

@@ -4,16 +4,16 @@ The hierarchy is rebuilt while a sheet row is still one row. Only then is it unp
 order-dependent work never sees one row per period.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.datasets import DATASETS, Dataset, per_dataset
+from tabflow.datasets import DATASETS, Dataset
 from tabflow.functions.counts import parse_count
 from tabflow.functions.periods import period_text
 from tabflow.operators.body_rules import LABELS
-from tabflow.operators.hierarchy import FOOTER, KEPT, STRAY, classify_rows, label_lines
+from tabflow.operators.hierarchy import FOOTER, KEPT, STRAY, label_rows
 from tabflow.operators.layout import SHEET, accepted_sheets, detect_layouts, rejected_sheets
 from tabflow.operators.sheet_scan import SheetScan, TallSheetScan
 from tabflow.runtime import materialise, materialise_measured
@@ -44,10 +44,18 @@ class Sheets:
         self.keys = list(keys)
         self._rules = {dataset.name: dataset.body for dataset in datasets}
         self._block_rows = SHEET_BLOCK_ROWS.get(grid.sparkSession)
-        self.layouts, last_row = materialise_measured(
-            detect_layouts(grid, datasets, keys), F.max("last_row")
+        self.layouts, (last_row, n_rows) = materialise_measured(
+            detect_layouts(grid, datasets, keys), "max(last_row)", "sum(n_rows)"
         )
         self._has_tall_sheet = (last_row or 0) >= self._block_rows
+        # Sized by rows, as the bytes of a shuffle say little about the facts they will become.
+        cores = grid.sparkSession.sparkContext.defaultParallelism
+        self._n_tasks = max(cores, (n_rows or 0) // self._block_rows)
+
+    def accepted_datasets(self) -> list[Dataset]:
+        """The datasets that have at least one usable sheet."""
+        names = accepted_sheets(self.layouts).agg(F.collect_set("dataset")).first()[0]
+        return [dataset for dataset in self.datasets if dataset.name in names]
 
     def rejected(self) -> DataFrame:
         """The sheets whose header is not usable, with ``status`` and ``reason``."""
@@ -56,8 +64,8 @@ class Sheets:
     def body(self, layouts: DataFrame | None = None) -> DataFrame:
         """The rows below the header of each accepted sheet, once each, beside its layout.
 
-        ``layouts`` may be a subset of :attr:`layouts`, or have more columns. A layout is repeated
-        for every block of its sheet, so that the join spreads a tall sheet over many tasks.
+        ``layouts`` may be :attr:`layouts` with fewer rows or more columns. A layout is repeated for
+        every block of its sheet, so that the join spreads a tall sheet over many tasks.
         """
         block = [*self.keys, "block"]
         blocks = accepted_sheets(self.layouts if layouts is None else layouts).selectExpr(
@@ -66,54 +74,41 @@ class Sheets:
         next_row = F.lag("row_idx").over(Window.partitionBy(*block).orderBy(F.desc("row_idx")))
         return (
             self.grid.selectExpr("*", f"row_idx DIV {self._block_rows} AS block")
+            .repartition(self._n_tasks, *block)
+            .join(blocks, block)
+            .where("row_idx > coalesce(month_row, year_row)")
             .withColumn("_next_row", next_row)
             .where("NOT row_idx <=> _next_row")
             .drop("_next_row")
-            .join(blocks, block)
-            .where("row_idx > coalesce(month_row, year_row)")
         )
 
-    def classified(self, *, trim: bool = True) -> DataFrame:
-        """The body with its first label filled and each row's ``fate``."""
-        return self._scanned(lambda rows, scan: classify_rows(rows, scan, self._rules, trim=trim))
-
-    def lines(self, *, trim: bool = True) -> DataFrame:
-        """The kept body rows with full label paths and ``total_flag``, not yet unpivoted.
+    def labelled(self, *, trim: bool = True) -> DataFrame:
+        """The body with each row's ``fate``, full label path and ``total_flag``, not yet unpivoted.
 
         With ``trim`` off, whatever stands below the grand total is kept as well.
         """
+        labels = [
+            f"IF(n_labels > {level}, get(cells, {level}), NULL) AS {label}"
+            for level, label in enumerate(LABELS)
+        ]
+        is_tall = F.col("last_row") >= self._block_rows
+        short = self.body(self.layouts.where(~is_tall)).selectExpr("*", *labels)
+        result = label_rows(short, SheetScan(self.keys), self._rules, trim=trim)
+        if not self._has_tall_sheet:
+            return result
 
-        def label(rows: DataFrame, scan: SheetScan) -> DataFrame:
-            return label_lines(classify_rows(rows, scan, self._rules, trim=trim), scan, self._rules)
-
-        return self._scanned(label)
-
-    def facts(self, *, trim: bool = True) -> DataFrame:
-        """One fact per line and period, zeros included, for all datasets together.
-
-        The lines are computed once, here, so that :func:`fact_table` can cheaply take each
-        dataset's share. They are far smaller than the facts they expand into.
-        """
-        line = [*self.keys, "row_idx", *LABELS, "total_flag", "cells"]
-        period = ("periods.col_idx", "periods.year", "periods.month")
-        lines = materialise(self.lines(trim=trim).select(*line, *period))
-        padded_marker = per_dataset(self._rules, lambda rule: F.lit(rule.padded_marker))
-        return (
-            lines.selectExpr(*line, "inline(arrays_zip(col_idx, year, month))")
-            .withColumns(
-                {
-                    "year_month": period_text(F.col("year"), F.col("month")),
-                    "value": parse_count(F.get("cells", "col_idx"), padded_marker=padded_marker),
-                }
-            )
-            .drop("cells")
-        )
+        # Crossing blocks stores intermediate results, so the figures stay out of it.
+        row = [*self.keys, "block", "row_idx", "n_labels"]
+        tall = materialise(self.body(self.layouts.where(is_tall)))
+        narrow = tall.selectExpr(*row, *labels)
+        scanned = label_rows(narrow, TallSheetScan(self.keys), self._rules, trim=trim)
+        return result.unionByName(tall.join(scanned, row))
 
-    def audit(self, *, trim: bool = True) -> DataFrame:
+    def audit(self, labelled: DataFrame | None = None) -> DataFrame:
         """Per accepted sheet: what became of its body rows, its periods and its number of facts."""
         fates = {"footer_rows": FOOTER, "stray_rows": STRAY, "kept_rows": KEPT}
         counts = (
-            self.classified(trim=trim)
+            (self.labelled() if labelled is None else labelled)
             .groupBy(*self.keys)
             .agg(*(F.expr(f"count_if(fate = '{fate}') AS {name}") for name, fate in fates.items()))
         )
@@ -133,29 +128,31 @@ class Sheets:
             )
         )
 
-    def _scanned(self, step: Callable[[DataFrame, SheetScan], DataFrame]) -> DataFrame:
-        """Apply an order-dependent step to the body, block by block where a sheet is tall."""
-        labels = [
-            f"IF(n_labels > {level}, get(cells, {level}), NULL) AS {label}"
-            for level, label in enumerate(LABELS)
-        ]
-        is_tall = F.col("last_row") >= self._block_rows
-        short = self.body(self.layouts.where(~is_tall)).selectExpr("*", *labels)
-        result = step(short, SheetScan(self.keys))
-        if not self._has_tall_sheet:
-            return result
 
-        # Crossing blocks stores intermediate results, so the figures stay out of it.
-        row = [*self.keys, "block", "row_idx", "n_labels"]
-        tall = self.body(self.layouts.where(is_tall))
-        scanned = step(tall.selectExpr(*row, *labels), TallSheetScan(self.keys))
-        return result.unionByName(tall.join(scanned, row))
+class Extraction:
+    """The facts of some sheets. Their hierarchy is rebuilt once, on creation.
 
+    What is stored is one row per sheet row, which is far smaller than the facts it expands into.
+    """
+
+    def __init__(self, sheets: Sheets, *, trim: bool = True):
+        self._sheets = sheets
+        line = [*sheets.keys, "row_idx", "fate", *LABELS, "total_flag", "cells"]
+        periods = ("periods.col_idx", "periods.year", "periods.month")
+        self._lines = materialise(sheets.labelled(trim=trim).selectExpr(*line, *periods))
+
+    def facts(self, dataset: Dataset, ids: Sequence[str] = ("release_id", *POSITION)) -> DataFrame:
+        """One fact per kept row and period of ``dataset``, zeros included, starting with ``ids``."""
+        origins = dict(zip(dataset.sheet_labels, LABELS))
+        labels = [f"{origins[name]} AS {name}" for name in dataset.extracted_labels]
+        count = parse_count(F.get("cells", "col_idx"), padded_marker=dataset.body.padded_marker)
+        return (
+            self._lines.where(f"dataset = '{dataset.name}' AND fate = '{KEPT}'")
+            .selectExpr("* EXCEPT (col_idx, year, month)", "inline(arrays_zip(col_idx, year, month))")
+            .withColumns({"year_month": period_text(F.col("year"), F.col("month")), "value": count})
+            .selectExpr(*ids, *labels, *dataset.measures)
+        )
 
-def fact_table(facts: DataFrame, dataset: Dataset, ids: Sequence[str]) -> DataFrame:
-    """One dataset's share of :meth:`Sheets.facts`, with its labels under their own names."""
-    origins = dict(zip(dataset.sheet_labels, LABELS))
-    labels = [f"{origins[name]} AS {name}" for name in dataset.extracted_labels]
-    return facts.where(F.col("dataset") == dataset.name).selectExpr(
-        *ids, *labels, *dataset.measures
-    )
+    def audit(self) -> DataFrame:
+        """:meth:`Sheets.audit` for exactly these facts."""
+        return self._sheets.audit(self._lines)

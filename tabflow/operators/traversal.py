@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators.summary import union_all
-from tabflow.runtime import materialise, materialise_counted, materialise_measured
+from tabflow.runtime import materialise, materialise_counted
 
 
 def spread_minimum(
@@ -47,7 +47,7 @@ def spread_minimum(
             .groupBy(*node)
             .agg(*(F.min(name).alias(name) for name in offers), F.expr(f"{changed} AS changed"))
         )
-        state, n_changed = materialise_measured(merged, F.count_if("changed"))
+        state, n_changed = materialise_counted(merged, "changed")
     return state.drop("changed")
 
 
@@ -63,7 +63,7 @@ def climb(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [name for name in nodes.columns if name not in ("parent", "step")]
     state = nodes.selectExpr(*others, "array(step) AS trail", "nullif(parent, label) AS next")
     while True:
-        state, n_climbing = materialise_measured(state, F.count("next"))
+        state, n_climbing = materialise_counted(state, "next IS NOT NULL")
         if not n_climbing:
             return state.selectExpr(*others, "reverse(trail) AS trail")
         above = state.selectExpr(*keys, "label AS next", "trail AS onward", "next AS beyond")

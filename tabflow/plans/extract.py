@@ -4,15 +4,15 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset
 from tabflow.errors import RejectedSheetError
 from tabflow.operators.batches import batch_ranges
 from tabflow.operators.layout import SHEET
-from tabflow.operators.sheets import POSITION, Sheets, fact_table, sheets_of
-from tabflow.runtime import materialise, run_together
+from tabflow.operators.sheets import Extraction, Sheets, sheets_of
+from tabflow.runtime import run_together
 from tabflow.sources.fact_store import FactStore
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import write_csv
@@ -59,24 +59,28 @@ def extract_grid(
     sheets = Sheets(grid, datasets)
     if strict:
         RejectedSheetError.raise_for(sheets.rejected(), "sheets were rejected")
-    facts, found, _ = run_together(
+    extraction, found, _ = run_together(
         spark,
-        partial(sheets.facts, trim=trim),
-        partial(_report_load, sheets, f"{output}/load_report.csv", trim),
+        partial(Extraction, sheets, trim=trim),
+        sheets.accepted_datasets,
         partial(quarantine, sheets.rejected(), output, "sheets"),
     )
 
-    tables = {dataset: fact_table(facts, dataset, ["release_id", *POSITION]) for dataset in datasets}
-    writes = []
-    for dataset, table in tables.items():
-        path = f"{output}/{dataset.table}.csv"
-        if dataset.name not in found:
+    def write(dataset: Dataset) -> DataFrame:
+        facts, path = extraction.facts(dataset), f"{output}/{dataset.table}.csv"
+        if dataset not in found:
             logger.warning("No usable %s sheet; skipping that dataset", dataset.name)
         # An earlier run's table must not pass for this run's, so it is replaced by an empty one.
-        if dataset.name in found or Location(spark, path).exists():
-            writes.append(partial(write_csv, table, path))
-    run_together(spark, *writes)
-    return tables
+        if dataset in found or Location(spark, path).exists():
+            write_csv(facts, path)
+        return facts
+
+    *tables, _ = run_together(
+        spark,
+        *(partial(write, dataset) for dataset in datasets),
+        partial(_report_load, extraction, f"{output}/load_report.csv"),
+    )
+    return dict(zip(datasets, tables))
 
 
 def extract_in_batches(
@@ -102,19 +106,20 @@ def extract_in_batches(
     return store
 
 
-def _report_load(sheets: Sheets, path: str, trim: bool) -> set[str]:
-    """Write the audit of every sheet, log its totals, and return the datasets that have a sheet."""
-    audit = materialise(sheets.audit(trim=trim))
-    write_csv(audit, path)
-    totals = audit.groupBy("dataset").agg(
-        F.count("*"),
-        F.min("first_period"),
-        F.max("last_period"),
-        F.sum("body_rows"),
-        F.sum("kept_rows"),
-        F.sum("fact_rows"),
+def _report_load(extraction: Extraction, path: str) -> None:
+    """Write the audit of every sheet, and log its totals."""
+    observation = Observation()
+    totals = (
+        "count(*) AS sheets",
+        "min(first_period) AS first",
+        "max(last_period) AS last",
+        "coalesce(sum(body_rows), 0) AS body",
+        "coalesce(sum(kept_rows), 0) AS kept",
+        "coalesce(sum(fact_rows), 0) AS facts",
+    )
+    write_csv(extraction.audit().observe(observation, *map(F.expr, totals)), path)
+    logger.info(
+        "%(sheets)d sheets with periods from %(first)s to %(last)s:"
+        " kept %(kept)d of %(body)d rows and reshaped them into %(facts)d facts",
+        observation.get,
     )
-    lines = sorted(totals.collect())
-    for line in lines:
-        logger.info("%s: %d sheets, periods %s to %s, %d body rows, %d kept, %d facts", *line)
-    return {line.dataset for line in lines}

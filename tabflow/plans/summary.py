@@ -43,9 +43,10 @@ def summarise_tables(spark: SparkSession, folder: str, output: str) -> DataFrame
         logger.warning("No fact tables in %s; nothing was written", folder)
         return spark.createDataFrame([], schema_of(SUMMARY_COLUMNS))
 
-    loaded = (f"sum(IF(stream = '{dataset.name}', n_loaded, 0))" for dataset in tables)
-    counts = F.expr(f"transform(array(sum(n_rows), {', '.join(loaded)}), n -> coalesce(n, 0))")
-    load, (n_kept, *n_loaded) = materialise_measured(yearly_load(unify(tables)), counts)
+    counts = ["n_rows", *(f"IF(stream = '{dataset.name}', n_loaded, 0)" for dataset in tables)]
+    load, (n_kept, *n_loaded) = materialise_measured(
+        yearly_load(unify(tables)), *(f"coalesce(sum({count}), 0)" for count in counts)
+    )
     for dataset, n_rows in zip(tables, n_loaded):
         logger.info("Loaded %d rows of %s", n_rows, dataset.table)
     logger.info("Stacked %d rows and kept %d details", sum(n_loaded), n_kept)
@@ -106,7 +107,8 @@ def _write_summary(totals: DataFrame, output: str) -> DataFrame:
 def _warn_about_gaps(files: DataFrame, path: str) -> None:
     gaps, (n_absent, n_incomplete) = materialise_measured(
         input_report(files).where("status != 'present' OR size(missing_columns) > 0"),
-        F.expr("array(count_if(status != 'present'), count_if(status = 'present'))"),
+        "count_if(status != 'present')",
+        "count_if(status = 'present')",
     )
     write_json(gaps, path)
     if n_absent or n_incomplete:

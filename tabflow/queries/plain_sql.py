@@ -9,16 +9,16 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-from tabflow.functions.labels import WHITE_SPACE
-
 _FOLDER = Path(__file__).with_name("sql")
 
+# Unicode white space at either end of a text; the statements call it $padding.
+_PADDING = r"'^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$'"
+
 
 def plain_sql() -> dict[str, str]:
     """A self-contained statement for each query that has one, by query name."""
-    white_space = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
     texts = {
-        path.stem: path.read_text("utf-8").replace("$white_space", white_space)
+        path.stem: path.read_text("utf-8").replace("$padding", _PADDING)
         for path in _FOLDER.rglob("*.sql")
     }
     return {path.stem: _with_inputs(path.stem, texts) for path in sorted(_FOLDER.glob("*.sql"))}

@@ -1,8 +1,8 @@
 WITH cells AS (
     SELECT release_id, substr(heading, 2)::INT AS year,
-           [nullif(nullif(nullif(trim(label, $white_space), ''), 'nan'), 'NaN')
+           [nullif(nullif(nullif(regexp_replace(label, $padding, '', 'g'), ''), 'nan'), 'NaN')
             FOR label IN [province_territory, category_1, category_2, category_3]] AS labels,
-           trim(replace(cell, ',', ''), $white_space) AS figure
+           regexp_replace(replace(cell, ',', ''), $padding, '', 'g') AS figure
     FROM facts_wide UNPIVOT (cell FOR heading IN (COLUMNS('^y[0-9]{4}$')))
     WHERE NOT total_flag
 ), steps AS (

@@ -1,7 +1,7 @@
 -- The charted datasets' facts under their graph's root, with cleaned labels.
 WITH cleaned AS (
     SELECT *,
-           [nullif(nullif(nullif(trim(label, $white_space), ''), 'nan'), 'NaN')
+           [nullif(nullif(nullif(regexp_replace(label, $padding, '', 'g'), ''), 'nan'), 'NaN')
             FOR label IN [province_territory, category_1, category_2, category_3]] AS labels,
            stream IN ('asylum', 'study') AS is_flat
     FROM stacked_facts

@@ -1,5 +1,5 @@
 WITH totals AS (
-    SELECT release_id, year, trim(country_citizenship, $white_space) AS country,
+    SELECT release_id, year, regexp_replace(country_citizenship, $padding, '', 'g') AS country,
            coalesce(sum(value), 0)::BIGINT AS value
     FROM facts_hc WHERE country != '' GROUP BY ALL
 )

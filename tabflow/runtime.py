@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,16 +37,18 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialise_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialise ``frame`` and evaluate one aggregate over it in the same pass."""
+def materialise_measured(frame: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
+    """Materialise ``frame`` and evaluate SQL aggregates over it in the same pass."""
     observation = Observation()
-    stored = materialise(frame.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    stored = materialise(frame.observe(observation, *(F.expr(sql).alias(sql) for sql in measures)))
+    values = observation.get
+    return stored, [values[sql] for sql in measures]
 
 
-def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``frame`` and count its rows in the same pass."""
-    return materialise_measured(frame, F.count("*"))
+def materialise_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialise ``frame`` and count the rows that meet an SQL condition in the same pass."""
+    stored, (count,) = materialise_measured(frame, f"count_if({condition})")
+    return stored, count
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -25,5 +25,8 @@ MAX_GROUP_ROWS = Setting("spark.tabflow.maxGroupRows", 500_000)
 # The height of the blocks a tall sheet is cut into. One sheet row can become hundreds of facts.
 SHEET_BLOCK_ROWS = Setting("spark.tabflow.sheetBlockRows", 20_000)
 
+# The most edges that a chart may have for each of its slices to be worked out within one row.
+MAX_PACKED_EDGES = Setting("spark.tabflow.maxPackedEdges", 1_000)
+
 # The number of buckets of a newly created stored table. An update rewrites only those it touches.
 TABLE_BUCKETS = Setting("spark.tabflow.tableBuckets", 8)

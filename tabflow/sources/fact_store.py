@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabflow.datasets import DATASETS, Dataset
 from tabflow.functions.counts import total
 from tabflow.operators.layout import accepted_sheets
-from tabflow.operators.sheets import POSITION, Sheets, fact_table
+from tabflow.operators.sheets import POSITION, Extraction, Sheets
 from tabflow.operators.summary import union_all
 from tabflow.runtime import run_together
 from tabflow.sources.filesystem import Location
@@ -49,9 +49,9 @@ class FactStore:
         if failures is not None:
             quarantine = quarantine.unionByName(failures.select(*quarantine.columns))
         loaded = accepted_sheets(sheets.layouts).selectExpr(*self.keys, f"'{LOADED}' AS status")
-        facts = sheets.facts()
+        extraction = Extraction(sheets)
         outputs = {
-            **{kind.table: fact_table(facts, kind, [*self.keys, *POSITION]) for kind in DATASETS},
+            **{kind.table: extraction.facts(kind, [*self.keys, *POSITION]) for kind in DATASETS},
             "quarantine": quarantine,
             "ledger": loaded.unionByName(quarantine.drop("reason")),
         }

@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,8 +50,7 @@ class SnapshotTable:
 
     def upsert(self, version: int, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows with the same ``keys`` (nulls equal)."""
-        touched = F.collect_set(self._bucket(self._manifest()))
-        changes, buckets = materialise_measured(changes, touched)
+        changes, (buckets,) = materialise_measured(changes, self._touched_buckets())
         same_key = F.expr(" AND ".join(f"stored.{key} <=> changes.{key}" for key in keys))
 
         def replace(stored: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ class SnapshotTable:
 
         ``update`` must pass on the rows of other values that share those buckets.
         """
-        buckets = affected.agg(F.collect_set(self._bucket(self._manifest()))).first()[0]
+        buckets = affected.selectExpr(self._touched_buckets()).first()[0]
         self._commit(version, buckets, update)
 
     def _commit(
@@ -84,7 +83,7 @@ class SnapshotTable:
             # Every attempt has its own folder, so what a stopped one left behind is never read.
             attempt = f"data/{version}-{uuid.uuid4().hex[:8]}"
             (
-                rows.select(*self._schema.names, self._bucket(manifest).alias("bucket"))
+                rows.selectExpr(*self._schema.names, f"{self._bucket(manifest)} AS bucket")
                 .hint("rebalance", "bucket")
                 .write.parquet(f"{self._path}/{attempt}", partitionBy="bucket")
             )
@@ -104,8 +103,11 @@ class SnapshotTable:
     def _manifest_file(self, version: int) -> Location:
         return Location(self._spark, f"{self._path}/manifests/{version}.json")
 
-    def _bucket(self, manifest: dict) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(manifest["n_buckets"]))
+    def _bucket(self, manifest: dict) -> str:
+        return f"pmod(xxhash64({', '.join(self._bucket_by)}), {manifest['n_buckets']})"
+
+    def _touched_buckets(self) -> str:
+        return f"collect_set({self._bucket(self._manifest())})"
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
