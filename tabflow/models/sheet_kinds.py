@@ -74,8 +74,13 @@ def train(tagged_grid: DataFrame) -> DataFrame:
 
 
 def predict(grid: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``predicted_kind`` of each sheet of a grid, which needs no ``dataset`` column."""
-    return _most_likely(_with_counts(sheet_features(grid, keys), model), keys)
+    """The ``predicted_kind`` of each sheet of a grid, which needs no ``dataset`` column.
+
+    A sheet without a year near its top is a cover or a page of notes, and gets no row.
+    """
+    is_table = F.expr("any(feature = 'first_year_col' AND value >= 0) AS is_table")
+    kinds = _most_likely(_with_counts(sheet_features(grid, keys), model), keys, is_table)
+    return kinds.where("is_table").drop("is_table")
 
 
 def cross_validate(tagged_grid: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def _with_counts(features: DataFrame, model: DataFrame) -> DataFrame:
     return features.join(F.broadcast(model), ["feature", "value"], "left").fillna(0, list(KINDS))
 
 
-def _most_likely(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _most_likely(counted: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     def score(kind: str) -> str:
         # The count of "any_sheet" is the size of the class: its prior, and the others' denominator.
         denominator = f"{len(_FEATURES) - 1} * ln({kind} + {_SMOOTHING * (_MAX_VALUE + 2)})"
@@ -112,4 +117,4 @@ def _most_likely(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         return f"(sum(CAST({term} AS DECIMAL(18, 9))) AS score, '{kind}' AS kind)"
 
     best = F.expr(f"greatest({', '.join(map(score, KINDS))}).kind AS predicted_kind")
-    return counted.groupBy(*keys).agg(best)
+    return counted.groupBy(*keys).agg(best, *others)

@@ -119,6 +119,16 @@ class Charts:
             link_tooltip(source, target, value).alias("tooltip"),
         )
 
+    def leaks(self) -> DataFrame:
+        """The inner nodes that pass on less, or more, than they receive.
+
+        A chart values such a node by its outflow, so what stops there is in no caption.
+        """
+        nodes = self._nodes("inflow", "outflow").where("inflow != outflow")
+        stopped = F.expr("inflow - outflow")
+        share = percent_of(stopped, F.col("inflow")).alias("stopped_pct")
+        return present(nodes, "label", "inflow", "outflow", stopped.alias("stopped"), share)
+
     def zero_flows(self) -> DataFrame:
         """Per slice, the chart's nodes that are absent from it or exactly 0, as coloured paths."""
 

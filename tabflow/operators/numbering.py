@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.runtime import materialise, materialise_counted
+from tabflow.runtime import materialise, materialise_counted, materialise_measured
 from tabflow.settings import MAX_GROUP_ROWS
 
 
@@ -20,17 +20,26 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: each row's place in its group, from 0 and without gaps.
 
-    A window sorts a whole group in one task, so one is used only when no group is larger than
+    A window sorts a whole group in one task, so one is used only for groups of at most
     ``spark.tabflow.maxGroupRows``. A caller that knows a bound on the group size passes it as
     ``at_most`` and saves the measuring. ``keys`` must not be null, and ``order`` must have no ties.
     """
     limit = MAX_GROUP_ROWS.get(frame.sparkSession)
+    place = (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1).cast(data_type)
     if at_most is None or at_most > limit:
-        frame, n_rows = materialise_counted(frame)
-        if n_rows > limit and largest_group(frame, keys) > limit:
-            return _number_by_range(frame, keys, order, name, data_type, n_rows // limit + 1)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return frame.withColumn(name, place.cast(data_type))
+        frame, at_most = materialise_counted(frame)
+    if at_most <= limit:
+        return frame.withColumn(name, place)
+
+    sizes = frame.groupBy(*keys).count()
+    large, (n_large_rows,) = materialise_measured(sizes.where(f"count > {limit}"), "sum(count)")
+    if not n_large_rows:
+        return frame.withColumn(name, place)
+    rest = frame.join(large, list(keys), "left_anti").withColumn(name, place)
+    split = _number_by_range(frame.join(large, list(keys), "left_semi"), keys, order, name)
+    return rest.unionByName(split.withColumn(name, F.col(name).cast(data_type))).select(
+        *frame.columns, name
+    )
 
 
 def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
@@ -39,22 +48,16 @@ def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
 
 
 def _number_by_range(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    data_type: str,
-    n_ranges: int,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Cut the sorted rows into ranges, number within each, and add the rows of earlier ranges."""
+    n_ranges = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = frame.repartitionByRange(n_ranges, *keys, *order)
     # Range bounds come from a sample, so they are fixed before being used twice.
-    ranged = materialise(
-        frame.repartitionByRange(n_ranges, *keys, *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    ranged = materialise(ranged.withColumn("_range", F.spark_partition_id()))
+
     piece = [*keys, "_range"]
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
-    offsets = ranged.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("_base"))
-    place = F.col("_base") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
-    return ranged.join(offsets, piece).select(*frame.columns, place.cast(data_type).alias(name))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(*piece).count().select(*piece, before.alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
+    return ranged.join(offsets, piece).select(*frame.columns, place.alias(name))

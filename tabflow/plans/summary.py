@@ -18,6 +18,7 @@ from tabflow.runtime import materialise, materialise_measured, run_together
 from tabflow.sources.downloads import FACT_FILES
 from tabflow.sources.fact_files import (
     FACT_COLUMNS,
+    LABEL_COLUMNS,
     input_report,
     malformed,
     scan_records,
@@ -59,10 +60,10 @@ def summarise_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     Writes ``summary.csv``, ``missing_inputs.json`` and ``quarantine/records.json`` under ``output``.
     """
     files = FACT_FILES.read(spark, folder)
-    records = scan_records(files)
+    records = materialise(scan_records(files).drop(*LABEL_COLUMNS))
     summary, *_ = run_together(
         spark,
-        lambda: _write_summary(materialise(yearly_totals(conform_records(records, DATASETS))), output),
+        lambda: _write_summary(materialise(yearly_totals(conform_records(well_formed(records), DATASETS))), output),
         partial(quarantine, malformed(records), output, "records"),
         partial(_warn_about_gaps, files, f"{output}/missing_inputs.json"),
     )
@@ -74,7 +75,7 @@ def load_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     Writes ``facts.parquet`` and ``quarantine/records.json`` under ``output``.
     """
-    records = scan_records(FACT_FILES.read(spark, folder))
+    records = materialise(scan_records(FACT_FILES.read(spark, folder)))
     facts = well_formed(records).select(*FACT_FILES.keys, *FACT_COLUMNS)
     stored, _ = run_together(
         spark,

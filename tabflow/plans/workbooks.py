@@ -47,7 +47,7 @@ def extract_folder(
     files = WORKBOOKS.read(spark, source)
     unwanted = [dataset.name for dataset in DATASETS if dataset not in datasets]
     workbooks = DecodedWorkbooks(files.where(~F.col("dataset").isin(unwanted).eqNullSafe(True)), tabs)
-    latest = workbooks.grid(latest_only=True).select("release_id", "dataset", "row_idx", "cells")
+    latest = workbooks.sheets(latest_only=True).select("release_id", "dataset", "row_idx", "cells")
     grid, _ = run_together(
         spark,
         partial(materialise, latest),

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabflow.datasets import TFW
 from tabflow.operators.charts import Charts, ancestor_paths
 from tabflow.operators.flows import GRAPH
 from tabflow.operators.slices import ALL, Selection, facet_values, select_edges
 from tabflow.operators.traversal import cycle_groups
 from tabflow.plans.charts import export_documents, open_charts, store_slice_edges
+from tabflow.plans.flows import build_flows
 from tabflow.runtime import new_run_folder
 from tabflow.sources.tables import read_table, table_path
 
@@ -27,6 +29,23 @@ def render_chart_links(
     return _charts(spark, data_dir, selection).drawn_links().drop("tooltip")
 
 
+def facts_to_chart(
+    spark: SparkSession, data_dir: str, province: str = ALL, year: str = ALL
+) -> DataFrame:
+    """The whole chain from ``tfw`` facts, through their JSON export, to one view of each chart.
+
+    By default that is the opening view. Unlike :func:`render_chart_nodes`, it includes tooltips.
+    """
+    output = new_run_folder(spark, "flows")
+    build_flows(spark, table_path(data_dir, TFW.table), TFW, output)
+    return open_charts(spark, f"{output}/links.json", Selection(province, year)).drawn_nodes()
+
+
+def flow_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per slice, the flow that stops at an inner node and so is missing from its caption."""
+    return _charts(spark, data_dir).leaks()
+
+
 def zero_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slice, the chart's categories that carry no flow, as coloured paths."""
     return _charts(spark, data_dir).zero_flows()

@@ -7,10 +7,12 @@ from tabflow.models.clustering import cluster_profiles, seasonal_profiles
 from tabflow.models.imputation import impute_hidden
 from tabflow.models.raking import rake_sheets
 from tabflow.models.seasonal import backtest_forecast, fit_trend
-from tabflow.models.sheet_kinds import cross_validate
+from tabflow.models.sheet_kinds import cross_validate, predict, train
 from tabflow.operators.sheets import Sheets, sheets_of
 from tabflow.operators.trends import monthly_sums
+from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.tables import read_table
+from tabflow.sources.workbooks import EVERY_TAB, DecodedWorkbooks
 
 SERIES = ("release_id", PROVINCE)
 
@@ -31,6 +33,16 @@ def classify_sheet_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(read_table(spark, data_dir, "sheet_rows"))
 
 
+def route_workbook_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tabs of the downloaded workbooks that hold a table, each with the kind it looks like.
+
+    This finds data behind a cover tab or on a renamed tab, which the usual choice of tab misses.
+    """
+    workbooks = DecodedWorkbooks(WORKBOOKS.named(read_table(spark, data_dir, "workbooks")), EVERY_TAB)
+    model = train(read_table(spark, data_dir, "sheet_rows"))
+    return predict(workbooks.sheets(), model, ["workbook_id", "sheet_index", "sheet_name"])
+
+
 def fit_seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's underlying growth in study permits, net of the season."""
     return fit_trend(monthly_sums(_study_permits(spark, data_dir), SERIES), SERIES)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.datasets import COUNTRY, DATASETS, HIERARCHY, Dataset
+from tabflow.functions.evaluation import computed_once
 from tabflow.sources.downloads import FACT_FILES, UNRECOGNISED_NAME
 from tabflow.sources.tables import COLUMN_TYPES
 
@@ -44,12 +45,12 @@ def scan_records(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     positions = F.expr(f"transform(array{FACT_COLUMNS}, name -> array_position(header, name))")
     records = (
-        files.select(*kept, F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0).alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
+        files.select(*kept, computed_once(records=F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0)))
+        .select("*", computed_once(header=_fields(F.get("records", 0))))
         .select(*kept, "records", F.size("header").alias("n_columns"), positions.alias("positions"))
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_number, record)")
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_number, record)")
         .where("record_number > 0")
-        .withColumn("fields", _fields(F.col("record")))
+        .select("*", computed_once(fields=_fields(F.col("record"))))
         .selectExpr(
             "*",
             *(
@@ -57,7 +58,7 @@ def scan_records(files: DataFrame) -> DataFrame:
                 for place, name in enumerate(FACT_COLUMNS)
             ),
         )
-        .withColumn("reason", _malformation())
+        .select("*", computed_once(reason=_malformation()))
     )
     return records.selectExpr(
         *kept,

@@ -21,7 +21,7 @@ from tabflow.sources.downloads import UNRECOGNISED_NAME, WORKBOOKS
 from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
 
 FILE = ("file", *WORKBOOKS.keys)
-TAB = ("workbook_id", "sheet_index")
+TAB = (*WORKBOOKS.keys, "sheet_index")
 
 _RECORDS_PER_BATCH = 2_000
 _RECORD = pa.schema(
@@ -79,29 +79,35 @@ class DecodedWorkbooks:
         """The files that gave no tab, with ``status`` and ``reason``."""
         return self.verdicts().where("status != 'ok'").select(*FILE, "status", "reason")
 
-    def grid(self, *, latest_only: bool = False) -> DataFrame:
-        """Every row from the top of a tab to its last value, padded to the tab's width.
+    def sheets(self, *, latest_only: bool = False) -> DataFrame:
+        """Every row from the top of a tab to its last value, without trailing blank cells.
 
-        With ``latest_only``, only the last readable download of each release and dataset counts.
+        An empty tab has one blank row, so that extraction still passes a verdict on it. With
+        ``latest_only``, only the last readable download of each release and dataset counts.
         """
         tabs = self.verdicts().where("status = 'ok'")
         if latest_only:
             tabs = tabs.join(self.latest_readable(), "workbook_id", "left_semi")
         return (
             self._records.where("status IS NULL")
-            .select(*WORKBOOKS.keys, "sheet_index", "row_idx", "gap_start", "cells")
+            .select(*TAB, "row_idx", "gap_start", "cells")
             .join(tabs.select(*TAB, "sheet_name", "n_cols"), list(TAB))
             .selectExpr("*", "explode(sequence(gap_start, row_idx)) AS position")
-            .withColumn("cells", F.expr("IF(position = row_idx, cells, array())"))
             .selectExpr(
-                *WORKBOOKS.keys,
-                "sheet_index",
+                *TAB,
                 "sheet_name",
+                "n_cols",
                 "position AS row_idx",
-                "concat(cells, array_repeat(CAST(NULL AS STRING), n_cols - size(cells))) AS cells",
+                "IF(position = row_idx, cells, array()) AS cells",
             )
         )
 
+    def grid(self) -> DataFrame:
+        """The rows of the tabs that hold a value, each padded with nulls to its tab's width."""
+        padding = F.expr("array_repeat(CAST(NULL AS STRING), n_cols - size(cells))")
+        rows = self.sheets().where("n_cols > 0")
+        return rows.withColumn("cells", F.concat("cells", padding)).drop("n_cols")
+
     def latest_readable(self) -> DataFrame:
         """The highest ``workbook_id`` of each release and dataset that is a workbook at all."""
         return (
@@ -136,6 +142,8 @@ def _decode_file(file: dict, tabs: TabChoice) -> Iterator[dict]:
             for row_idx, cells in workbook.rows(member):
                 yield {**tab, "row_idx": row_idx, "gap_start": n_rows, "cells": cells}
                 n_rows, n_cols = row_idx + 1, max(n_cols, len(cells))
+            if not n_rows:
+                yield {**tab, "row_idx": 0, "gap_start": 0, "cells": []}
             extent = {"sheet_name": sheet_name, "n_rows": n_rows, "n_cols": n_cols}
             verdicts.append({**tab, **extent, "status": "ok"})
     except DECODE_ERRORS as error:

@@ -27,7 +27,7 @@ def workbook_job(spark: SparkSession, inbox: str, store: str) -> StreamJob:
         known = facts.quarantine().select(*WORKBOOKS.keys)
         empty = WORKBOOKS.read_empty(spark, inbox).dropna().join(known, facts.keys, "left_anti")
         workbooks = DecodedWorkbooks(files.unionByName(empty))
-        sheets = Sheets(materialise(workbooks.grid()), keys=facts.keys)
+        sheets = Sheets(materialise(workbooks.sheets()), keys=facts.keys)
         facts.append(batch, sheets, workbooks.failures())
 
     arrivals = WORKBOOKS.watch(spark.readStream.options(**INBOX_OPTIONS), inbox)
