@@ -14,7 +14,6 @@ ROUNDING_STEP = 5
 MAX_ROUNDING_ERROR = 2
 
 _THOUSANDS_SEPARATORS = ",\u00a0\u202f"
-_PLAIN_DIGITS = r"\A[0-9]{1,15}\z"
 _NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,3})?\z"
 
 # Fifteen whole digits: anything from 10^15 up is a typing error, and casts to null.
@@ -26,6 +25,11 @@ def clean_cell(cell: Column) -> Column:
     return strip(F.translate(cell, _THOUSANDS_SEPARATORS, ""))
 
 
+def is_plain_count(cell: Column) -> Column:
+    """Whether a cell is nothing but digits, and can be cast as it stands."""
+    return cell.rlike(r"\A[0-9]{1,15}\z")
+
+
 def parse_number(text: Column) -> Column:
     """The exact value of ``-5``, ``12.5`` or ``1e2``; null for other text, ``NaN`` included."""
     return F.when(text.rlike(_NUMBER), text.try_cast(_NUMBER_TYPE))
@@ -45,7 +49,7 @@ def parse_count(
     cleaned = clean_cell(cell)
     return (
         # Nearly all cells are plain digits or the bare marker, and skip the costly clean-up.
-        F.when(cell.rlike(_PLAIN_DIGITS), cell.cast("bigint"))
+        F.when(is_plain_count(cell), cell.cast("bigint"))
         .when(cell == marker, hidden_value)
         .when(cleaned == marker, hidden_value if padded_marker else 0)
         .otherwise(F.coalesce(parse_number(cleaned).cast("bigint"), F.lit(0)))

@@ -34,18 +34,20 @@ def palette_colour(rank: Column, palette: Sequence[str] = PALETTE) -> Column:
     return F.get(F.lit(list(palette)), rank % len(palette))
 
 
-def _one_decimal(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two positive whole numbers as text with one decimal."""
-    numerator, denominator = numerator.cast("decimal(25,0)"), denominator.cast("decimal(25,0)")
-    tenths = F.call_function("div", numerator * 20 + denominator, denominator * 2)
-    return (tenths.cast("decimal(20,0)") / 10).cast("decimal(20,1)").cast("string")
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _tenths_text(tenths: Column) -> Column:
+    return F.concat_ws(".", _div(tenths, 10).cast("string"), (tenths % 10).cast("string"))
 
 
 def short_number(value: Column) -> Column:
     """``1.2M`` from a million, ``1.2k`` from a thousand, without ``.0``; else the integer."""
     millions = value >= 1_000_000
-    scaled = _one_decimal(value, F.when(millions, 1_000_000).otherwise(1_000))
-    short = F.concat(F.replace(scaled, F.lit(".0")), F.when(millions, "M").otherwise("k"))
+    twentieths = _div(value, F.when(millions, 1_000_000 // 20).otherwise(1_000 // 20))
+    scaled = F.replace(_tenths_text(_div(twentieths + 1, 2)), F.lit(".0"))
+    short = F.concat(scaled, F.when(millions, "M").otherwise("k"))
     return F.when(value >= 1_000, short).otherwise(value.cast("string"))
 
 
@@ -56,8 +58,11 @@ def grouped_number(value: Column | str) -> Column:
 
 def share_text(value: Column, parent_value: Column) -> Column:
     """A positive value's share of its parent, as ``53.3%``; null unless the parent is positive."""
-    percent = _one_decimal(value.cast("decimal(20,0)") * 100, parent_value)
-    return F.when(parent_value > 0, F.concat(percent, F.lit("%")))
+    twentieths = F.coalesce(
+        _div(F.try_multiply(value, F.lit(2000)), parent_value),
+        _div(value.cast("decimal(20,0)") * 2000, parent_value),
+    )
+    return F.when(parent_value > 0, F.concat(_tenths_text(_div(twentieths + 1, 2)), F.lit("%")))
 
 
 def node_caption(

@@ -6,8 +6,6 @@ total, and the subtotal over its sibling rows. What a sum's other members leave
 reading of the hidden count, and the fewer of them are rounded or hidden, the sharper it is.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +15,45 @@ from tabflow.functions.counts import (
     ROUNDING_STEP,
     clean_cell,
     explained_by_rounding,
+    is_plain_count,
     parse_number,
 )
+from tabflow.functions.evaluation import computed_once
 from tabflow.functions.labels import SUBCATEGORY_SUFFIX, drop_dash_total, strip
 from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import KEPT
 from tabflow.operators.sheets import POSITION, Sheets
 from tabflow.runtime import materialise
 
-_CANDIDATES = f"sequence({min(HIDDEN_RANGE)}, {max(HIDDEN_RANGE)})"
 _MIDDLE = sum(HIDDEN_RANGE) / len(HIDDEN_RANGE)
 
+# The Poisson odds of each count that can be hidden.
+_PRIOR = {k: f"pow(rate, {k}) / factorial({k})" for k in HIDDEN_RANGE}
+
 # The variances of a whole number spread evenly over the hidden range, and over a rounding step.
 _HIDDEN_VARIANCE = (len(HIDDEN_RANGE) ** 2 - 1) / 12
 _ROUNDING_VARIANCE = (ROUNDING_STEP**2 - 1) / 12
 # Keeps a single sum from ever ruling a candidate out.
 _MIN_VARIANCE = 0.25
+# A surge next door says no more about a hidden count than a neighbour of this size does.
+_LARGE_NEIGHBOUR = 15
+
+# A sheet's period columns, each with the total columns it is part of, and then the total columns.
+_COLUMNS = """concat(
+    transform(periods, p -> struct(
+        p.col_idx, p.year, p.month,
+        array_min(filter(quarter_totals, q -> q - p.col_idx IN (1, 2, 3))) AS quarter_col,
+        array_min(filter(year_totals, t -> t.year = p.year).col_idx) AS year_col)),
+    transform(concat(quarter_totals, year_totals.col_idx), c -> struct(
+        c AS col_idx, NULL AS year, NULL AS month, NULL AS quarter_col, NULL AS year_col)))"""
+
+# The published sums that a cell is a part (1) or the total (-1) of, along its row and its column.
+_MEMBERSHIPS = """stack(5,
+    IF(hides AND year IS NULL, xxhash64('row', row_idx, col_idx), NULL), -1,
+    IF(hides AND quarter_col >= 0, xxhash64('row', row_idx, quarter_col), NULL), 1,
+    IF(hides AND year_col >= 0, xxhash64('row', row_idx, year_col), NULL), 1,
+    IF(year IS NOT NULL AND total_flag, xxhash64(line_id, col_idx), NULL), -1,
+    IF(year IS NOT NULL, xxhash64(parent_id, col_idx), NULL), 1) AS (sum_id, sign)"""
 
 
 def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
@@ -40,132 +61,106 @@ def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
 
     ``neighbour_estimate`` rests on the neighbouring periods alone. ``imputed_value`` is the mean
     given all evidence, the best stand-in for sums, and ``likeliest_value`` the best whole guess.
+    A sum is used only if all its cells are readable and rounding can explain its gap.
     """
-    cell = [*sheets.keys, *POSITION]
-    members = materialise(_sum_members(sheets, reach))
+    members = materialise(_cells(sheets, reach)).selectExpr("*", _MEMBERSHIPS)
+    members = members.where("sum_id IS NOT NULL")
     sums = (
         members.groupBy(*sheets.keys, "sum_id")
         .agg(
             F.expr("sum(sign * mean) AS excess"),
             F.expr("sum(variance) AS sum_variance"),
             F.expr("count_if(sign > 0) AS n_parts"),
-            F.expr("count_if(sign < 0) = 1 AND count(mean) = count(*) AS complete"),
+            F.expr("count_if(sign < 0) = 1 AND count(mean) = count(*) AND count(rate) > 0 AS usable"),
         )
-        .where("complete AND n_parts > 0")
-        .where(explained_by_rounding(F.col("excess"), F.col("n_parts")))
+        .where("usable AND n_parts > 0")
+        .where(explained_by_rounding(F.round("excess", 6), F.col("n_parts")))
     )
     evidence = (
         members.where("rate IS NOT NULL")
         .join(sums, [*sheets.keys, "sum_id"], "left")
         .withColumn("weight", F.expr(f"1 / (sum_variance - variance + {_MIN_VARIANCE})"))
-        .groupBy(*cell, "year", "month", "rate", "mean")
+        .groupBy(*sheets.keys, *POSITION, "year", "month", "rate", "mean")
         .agg(
             F.expr("coalesce(sum(weight), 0) AS weight"),
             F.expr("coalesce(sum(weight * (mean - sign * excess)), 0) AS pull"),
             F.expr("int(count(excess)) AS n_totals_used"),
         )
     )
-    odds = f"transform({_CANDIDATES}, k -> {_poisson('k')} * exp(pull * k - weight * k * k / 2))"
-    return evidence.withColumn("odds", F.expr(odds)).selectExpr(
-        *cell,
+    odds = {k: f"{prior} * exp(pull * {k} - weight * {k * k / 2})" for k, prior in _PRIOR.items()}
+    guesses = ", ".join(f"({chance} AS chance, {k} AS k)" for k, chance in odds.items())
+    return evidence.selectExpr(
+        *sheets.keys,
+        *POSITION,
         "year",
         "month",
         "round(mean, 6) AS neighbour_estimate",
         "n_totals_used",
-        f"round({_moment('odds', 1)}, 6) AS imputed_value",
-        f"element_at({_CANDIDATES}, int(array_position(odds, array_max(odds)))) AS likeliest_value",
+        f"round({_moment(odds, 1)}, 6) AS imputed_value",
+        f"greatest({guesses}).k AS likeliest_value",
     )
 
 
-def _poisson(count: str) -> str:
-    return f"pow(rate, {count}) / factorial({count})"
+def _moment(odds: dict[int, str], power: int) -> str:
+    """SQL for the mean of a hidden count's ``power``, given the odds of each candidate."""
+    weighted = " + ".join(f"{k**power} * {chance}" for k, chance in odds.items())
+    return f"({weighted}) / ({' + '.join(odds.values())})"
 
 
-def _moment(odds: str, power: int) -> str:
-    weighted = f"zip_with({odds}, {_CANDIDATES}, (w, k) -> w * pow(k, {power}))"
-    return f"aggregate({weighted}, 0D, (a, b) -> a + b) / aggregate({odds}, 0D, (a, b) -> a + b)"
+def _reading(cell: Column) -> Column:
+    """What a cell says on its own: a ``figure`` (null if nothing), and whether it is ``hidden``."""
 
+    def reading(figure: Column, hidden: bool) -> Column:
+        return F.struct(figure.cast("double").alias("figure"), F.lit(hidden).alias("hidden"))
 
-def _reading(cell: Column) -> Column:
-    """What a cell says on its own: a ``mean`` (null if nothing), and whether it is ``hidden``."""
-    text = clean_cell(cell)
-    plain = F.struct(cell.cast("double").alias("mean"), F.lit(False).alias("hidden"))
-    hidden = F.struct(F.lit(_MIDDLE).alias("mean"), F.lit(True).alias("hidden"))
-    other = F.struct(parse_number(text).cast("double").alias("mean"), F.lit(False).alias("hidden"))
-    return F.when(cell.rlike(r"\A[0-9]{1,15}\z"), plain).when(text == HIDDEN_MARKER, hidden).otherwise(other)
-
-
-def _bare_path(labels: Sequence[str]) -> Column:
-    """A line's labels without the suffixes that set a subtotal apart from its children."""
-    return F.transform(
-        F.array_compact(F.array(*labels)),
-        lambda label: F.replace(drop_dash_total(strip(label)), F.lit(SUBCATEGORY_SUFFIX)),
+    return (
+        F.when(is_plain_count(cell), reading(cell, False))
+        .when(clean_cell(cell) == HIDDEN_MARKER, reading(F.lit(_MIDDLE), True))
+        .otherwise(reading(parse_number(clean_cell(cell)), False))
     )
 
 
-def _sum_members(sheets: Sheets, reach: int) -> DataFrame:
-    """One row per cell and published sum that it is a part (``sign`` 1) or the total (-1) of.
+def _cells(sheets: Sheets, reach: int) -> DataFrame:
+    """Every period and total cell of the kept rows, with a ``mean`` and a ``variance``.
 
-    A hidden period cell has a ``rate``; its ``mean`` and ``variance`` are those of its prior.
+    A hidden period cell also has a ``rate``, and its mean and variance are those of its prior.
     """
-    kept = sheets.labelled().where(f"fate = '{KEPT}'")
-    lines = kept.select(
-        *sheets.keys,
-        "row_idx",
-        "total_flag",
-        "periods",
-        "year_totals",
-        "quarter_totals",
-        _bare_path(LABELS).alias("path"),
-        F.transform("cells", _reading).alias("readings"),
+    # Without their suffixes, the labels of a subtotal are those of its children less the last.
+    path = F.transform(
+        F.array_compact(F.array(*LABELS)),
+        lambda label: F.replace(drop_dash_total(strip(label)), F.lit(SUBCATEGORY_SUFFIX)),
     )
-    columns = """concat(
-        periods,
-        transform(quarter_totals, q -> struct(q AS col_idx, int(NULL) AS year, int(NULL) AS month)),
-        transform(year_totals, t -> struct(t.col_idx, int(NULL) AS year, int(NULL) AS month)))"""
-    nearby = f"""array_compact(transform(
-        filter(sequence(place - {reach}, place + {reach}), other -> other != place),
-        other -> get(readings, get(periods, other).col_idx).mean))"""
-    # A cell's own range counts as one more neighbour, and a surge next door as a large count.
-    rate = f"""aggregate(nearby, {_MIDDLE}D, (so_far, x) -> so_far + least(greatest(x, 0), 15))
-        / (size(nearby) + 1)"""
-    memberships = """filter(array(
-        IF(NOT is_period, (xxhash64('row', row_idx, col_idx) AS sum_id, -1 AS sign), NULL),
-        IF(quarter_col IS NOT NULL, (xxhash64('row', row_idx, quarter_col) AS sum_id, 1 AS sign), NULL),
-        IF(year_col IS NOT NULL, (xxhash64('row', row_idx, year_col) AS sum_id, 1 AS sign), NULL),
-        IF(is_period, (xxhash64(parent_id, col_idx) AS sum_id, 1 AS sign), NULL),
-        IF(is_period AND total_flag, (xxhash64(line_id, col_idx) AS sum_id, -1 AS sign), NULL)
-    ), membership -> membership IS NOT NULL)"""
+    readings = F.transform("columns.col_idx", lambda col_idx: _reading(F.get("cells", col_idx)))
+    nearby = f"sequence(greatest(at - {reach}, 0), least(at + {reach}, size(periods) - 1))"
+    rate = f"""aggregate(
+        array_compact(transform({nearby}, other -> readings[other].figure)),
+        (0D AS total, 0 AS n),
+        (s, x) -> (s.total + least(greatest(x, 0), {_LARGE_NEIGHBOUR}) AS total, s.n + 1 AS n),
+        s -> s.total / s.n)"""
+    rates = f"transform(readings, (r, at) -> IF(r.hidden AND at < size(periods), {rate}, NULL))"
+    line = [*sheets.keys, "row_idx", "total_flag"]
     return (
-        lines.selectExpr(
-            "* EXCEPT (path)",
+        sheets.with_layouts(sheets.layouts.withColumn("columns", F.expr(_COLUMNS)))
+        .labelled()
+        .where(f"fate = '{KEPT}'")
+        .select(*line, "columns", "periods", computed_once(path=path, readings=readings))
+        .selectExpr(
+            *line,
             "xxhash64(path) AS line_id",
             "xxhash64(slice(path, 1, greatest(size(path) - 1, 0))) AS parent_id",
+            "exists(readings, r -> r.hidden) AS hides",
+            "columns",
+            "readings",
+            f"{rates} AS rate",
         )
-        .selectExpr("*", f"posexplode({columns}) AS (place, header)")
-        .selectExpr("*", "header.*", "place < size(periods) AS is_period")
-        .selectExpr(
-            "*",
-            "get(readings, col_idx) AS reading",
-            "IF(is_period, array_min(filter(quarter_totals, q -> q - col_idx IN (1, 2, 3))), NULL)"
-            " AS quarter_col",
-            "array_min(filter(year_totals, t -> t.year = year).col_idx) AS year_col",
-        )
-        .withColumn("nearby", F.expr(f"IF(reading.hidden AND is_period, {nearby}, NULL)"))
-        .withColumn("rate", F.expr(rate))
-        .withColumn("prior", F.expr(f"IF(rate > 0, transform({_CANDIDATES}, k -> {_poisson('k')}), NULL)"))
-        .withColumn("mean", F.expr(f"coalesce({_moment('prior', 1)}, reading.mean)"))
+        .selectExpr("* EXCEPT (columns, readings, rate)", "inline(arrays_zip(columns, readings, rate))")
         .selectExpr(
-            *sheets.keys,
-            *POSITION,
-            "year",
-            "month",
-            "rate",
-            "mean",
-            f"""CASE WHEN rate > 0 THEN {_moment("prior", 2)} - mean * mean
-                     WHEN reading.hidden THEN {_HIDDEN_VARIANCE}
+            "* EXCEPT (columns, readings)",
+            "columns.*",
+            f"coalesce({_moment(_PRIOR, 1)}, readings.figure) AS mean",
+            f"""CASE WHEN rate IS NOT NULL THEN {_moment(_PRIOR, 2)} - mean * mean
+                     WHEN readings.hidden THEN {_HIDDEN_VARIANCE}
                      WHEN mean >= {ROUNDING_STEP} THEN {_ROUNDING_VARIANCE}
                      ELSE 0 END AS variance""",
-            f"inline({memberships})",
         )
     )

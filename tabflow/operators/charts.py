@@ -20,15 +20,19 @@ from tabflow.functions.display import (
 from tabflow.operators.flows import GRAPH, rank_colours
 from tabflow.operators.numbering import largest_group, number_rows
 from tabflow.operators.slice_graphs import LargeSlices, SmallSlices
-from tabflow.operators.slices import NODE, SLICE, Selection, present, slice_nodes, sum_slice_edges
+from tabflow.operators.slices import (
+    NODE,
+    Selection,
+    absent_entries,
+    present,
+    slice_nodes,
+    sum_slice_edges,
+)
 from tabflow.operators.summary import union_all
 from tabflow.operators.traversal import climb
-from tabflow.runtime import materialise, materialise_counted, run_together
+from tabflow.runtime import materialise, run_together
 from tabflow.settings import MAX_PACKED_EDGES
 
-# How many slices of one chart are compared with its nodes in one task.
-_SLICES_PER_SALT = 200
-
 
 def ancestor_paths(links: DataFrame) -> DataFrame:
     """Each label's ``path`` from the top of its whole chart, with ``top_label`` and ``depth``.
@@ -105,7 +109,7 @@ class Charts:
 
     def drawn_links(self) -> DataFrame:
         """The live edges in the colour of the branch they are on, with short value and tooltip."""
-        edges = self._live_edges(with_branch=True).withColumn(
+        edges = union_all(part.live_edges() for part in self._parts).withColumn(
             "branch", F.expr("IF(source = root, target, branch)")
         )
         source, target, value = map(F.col, ("source", "target", "value"))
@@ -132,36 +136,24 @@ class Charts:
     def zero_flows(self) -> DataFrame:
         """Per slice, the chart's nodes that are absent from it or exactly 0, as coloured paths."""
 
-        def chart_entries() -> tuple[DataFrame, int]:
-            paths = self._coloured(ancestor_paths(self._pairs), "top_label", F.lit(LOOSE_PATH_COLOUR))
-            text = f"IF(depth = 1, path || '{PATH_SEPARATOR}', '') || path || ' (0)'"
-            return materialise_counted(paths.selectExpr(*GRAPH, "label", f"{text} AS path_text", "colour"))
+        def chart_entries() -> DataFrame:
+            paths = ancestor_paths(self._pairs)
+            text = f"IF(depth = 1, path || '{PATH_SEPARATOR}', '') || path || ' (0)' AS path_text"
+            entries = self._coloured(paths, "top_label", F.lit(LOOSE_PATH_COLOUR))
+            entries = entries.selectExpr(*GRAPH, "label", text, "colour")
+            order, at_most = ["path_text", "label"], 2 * self._most_edges
+            return materialise(number_rows(entries, GRAPH, order, "rank", at_most=at_most))
 
         def node_values() -> DataFrame:
             nodes = slice_nodes(sum_slice_edges(self._links, self._selection))
-            return materialise(nodes.select(*NODE, "value"))
+            return materialise(nodes.selectExpr(*NODE, "value != 0 AS present"))
 
-        (entries, n_entries), nodes = run_together(self._links.sparkSession, chart_entries, node_values)
-        idle = _for_each_slice(entries, nodes.select(*SLICE).distinct()).join(
-            nodes.where("value != 0"), NODE, "left_anti"
-        )
-        report = number_rows(idle, SLICE, ["path_text", "label"], "position", at_most=n_entries)
-        return present(report, "label", "path_text", "colour", "position")
+        entries, nodes = run_together(self._links.sparkSession, chart_entries, node_values)
+        return present(absent_entries(entries, nodes), "label", "path_text", "colour", "position")
 
     def documents(self) -> DataFrame:
-        """One row per slice with what a page needs to draw it: ``nodes``, ``links``, ``colours``."""
-        labels = self._nodes("value").selectExpr(*SLICE, "IF(value > 0, label, NULL) AS label")
-        edges = self._live_edges(with_branch=False).selectExpr(
-            *SLICE, "struct(first_link, struct(source, target, value) AS link) AS edge"
-        )
-        contents = (
-            labels.unionByName(edges, allowMissingColumns=True)
-            .groupBy(*SLICE)
-            .agg(
-                F.expr("sort_array(collect_list(label)) AS nodes"),
-                F.expr("sort_array(collect_list(edge)).link AS links"),
-            )
-        )
+        """One row per slice with all that a page needs: ``nodes``, ``links`` and ``colours``."""
+        contents = union_all(part.contents() for part in self._parts)
         colours = self._palette.groupBy(*GRAPH).agg(
             F.expr("map_from_entries(sort_array(collect_list(struct(label, colour)))) AS colours")
         )
@@ -204,9 +196,6 @@ class Charts:
     def _nodes(self, *columns: str) -> DataFrame:
         return union_all(part.nodes(columns) for part in self._parts)
 
-    def _live_edges(self, *, with_branch: bool) -> DataFrame:
-        return union_all(part.live_edges(with_branch=with_branch) for part in self._parts)
-
     def _coloured(self, rows: DataFrame, category: str, fallback: Column) -> DataFrame:
         colours = self._palette.selectExpr(*GRAPH, f"label AS {category}", "colour")
         coloured = rows.join(colours, [*GRAPH, category], "left")
@@ -215,15 +204,3 @@ class Charts:
     def _coloured_nodes(self, nodes: DataFrame) -> DataFrame:
         grey = F.when(F.expr("label = root"), ROOT_COLOUR).otherwise(LOOSE_NODE_COLOUR)
         return self._coloured(nodes, "branch", grey)
-
-
-def _for_each_slice(entries: DataFrame, slices: DataFrame) -> DataFrame:
-    """Repeat each chart's ``entries`` for its ``slices``, salting the charts that have many."""
-    salts = slices.groupBy(*GRAPH).agg(F.ceil(F.count("*") / _SLICES_PER_SALT).alias("n_salts"))
-    salted_slices = slices.join(salts, GRAPH).select(
-        *SLICE, F.pmod(F.xxhash64(*SLICE), "n_salts").alias("salt")
-    )
-    salted_entries = entries.join(salts, GRAPH).selectExpr(
-        *entries.columns, "explode(sequence(0, n_salts - 1)) AS salt"
-    )
-    return salted_slices.join(salted_entries, [*GRAPH, "salt"]).drop("salt")

@@ -1,8 +1,9 @@
 """Checks on long facts: subtotals that do not add up, repeats, holes and ambiguous labels."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.datasets import CATEGORIES, HIERARCHY
@@ -19,52 +20,59 @@ from tabflow.functions.periods import month_index, month_index_text
 from tabflow.operators.summary import SUMMARY_KEYS, details
 
 
-def compare_subtotals(
-    facts: DataFrame,
-    labels: Sequence[str] = HIERARCHY,
-    period: Sequence[str] = ("year", "month"),
-) -> DataFrame:
-    """Set each published subtotal beside the number and the sum of the details beneath it.
+def compare_subtotals(facts: DataFrame, labels: Sequence[str] = HIERARCHY) -> DataFrame:
+    """Set each subtotal of a monthly table beside the number and sum of the details beneath it.
 
     A detail is counted towards each of its ancestors and towards the grand total. Subtotals and
-    details then meet in one aggregation, so a grand total is never joined to all it covers.
+    details then meet in one aggregation, so a grand total is never joined to all it covers. The
+    months of a year travel side by side, so labels are cleaned and repeated a twelfth as often.
     """
-    cleaned = facts.where("total_flag IS NOT NULL").withColumns(
-        {name: normalise(name) for name in labels}
+    months = range(1, 13)
+    lines = (
+        facts.where("total_flag IS NOT NULL")
+        .fillna(0, ["value"])
+        .groupBy("release_id", *labels, "year", "total_flag")
+        .agg(
+            *(F.expr(f"count_if(month = {m}) AS n_{m}") for m in months),
+            *(F.expr(f"sum(IF(month = {m}, value, 0)) AS sum_{m}") for m in months),
+            *(F.expr(f"max(IF(month = {m}, value, NULL)) AS max_{m}") for m in months),
+        )
+        .withColumns({name: normalise(name) for name in labels})
+        .withColumn(labels[1], drop_dash_total(F.col(labels[1])))
+    )
+    figures = ", ".join(
+        f"""struct({m} AS month, max(IF(total_flag, max_{m}, NULL)) AS published,
+                   sum(IF(total_flag, 0, n_{m})) AS n_details,
+                   sum(IF(total_flag, 0, sum_{m})) AS detail_sum)"""
+        for m in months
     )
-    cleaned = cleaned.withColumn(labels[1], drop_dash_total(F.col(labels[1])))
-
-    def node(*path: str) -> str:
-        padded = [*path, *["CAST(NULL AS STRING)"] * (len(labels) - len(path))]
-        return f"struct({', '.join(f'{part} AS {name}' for part, name in zip(padded, labels))})"
-
-    # A detail in a province called "Total" already counts towards the grand total.
-    has_level = [f"{labels[0]} != '{GRAND_TOTAL}'", *(f"{name} IS NOT NULL" for name in labels[1:])]
-    ancestors = [node(f"'{GRAND_TOTAL}'")] + [
-        f"IF({test}, {node(*labels[:depth])}, NULL)" for depth, test in enumerate(has_level, start=1)
-    ]
-    nodes = f"IF(total_flag, array({node(*labels)}), array({', '.join(ancestors)}))"
     return (
-        cleaned.selectExpr(
-            "release_id",
-            *period,
-            "total_flag",
-            "coalesce(value, 0) AS value",
-            f"explode({nodes}) AS node",
-        )
+        lines.withColumn("node", F.explode(_nodes_concerned(labels)))
         .where("node IS NOT NULL")
-        .groupBy("release_id", *(F.col(f"node.{name}").alias(name) for name in labels), *period)
-        .agg(
-            F.expr("max(value) FILTER (WHERE total_flag) AS published"),
-            F.expr("count_if(NOT total_flag) AS n_details"),
-            F.expr("sum(IF(total_flag, 0, value)) AS detail_sum"),
-        )
+        .groupBy("release_id", *(F.col(f"node.{name}").alias(name) for name in labels), "year")
+        .agg(F.expr(f"array({figures}) AS figures"))
+        .selectExpr("* EXCEPT (figures)", "inline_outer(figures)")
         .where("published IS NOT NULL")
         .withColumn("gap", F.expr("published - detail_sum"))
         .withColumn("within_rounding", explained_by_rounding(F.col("gap"), F.col("n_details")))
     )
 
 
+def _nodes_concerned(labels: Sequence[str]) -> Column:
+    """The labels of a subtotal itself, or of each subtotal that could cover a detail (else null)."""
+
+    def node(*path: str) -> str:
+        parts = zip_longest(path, labels, fillvalue="CAST(NULL AS STRING)")
+        return f"struct({', '.join(f'{part} AS {name}' for part, name in parts)})"
+
+    # A detail in a province called "Total" already counts towards the grand total.
+    tests = [f"{labels[0]} != '{GRAND_TOTAL}'", *(f"{name} IS NOT NULL" for name in labels[1:])]
+    covering = [node(f"'{GRAND_TOTAL}'")] + [
+        f"IF({test}, {node(*labels[:depth])}, NULL)" for depth, test in enumerate(tests, start=1)
+    ]
+    return F.expr(f"IF(total_flag, array({node(*labels)}), array({', '.join(covering)}))")
+
+
 def repeated_cells(facts: DataFrame, cell: Sequence[str]) -> DataFrame:
     """The detail cells that a release has more than once; ``conflicting`` unless plain copies."""
     return (
@@ -109,7 +117,7 @@ def ambiguous_labels(unified: DataFrame) -> DataFrame:
         unified.select(*keys, *CATEGORIES)
         .distinct()
         .select(*keys, F.array(*map(normalise, CATEGORIES)).alias("path"))
-        .selectExpr("*", "posexplode(path) AS (place, label)")
+        .selectExpr("*", "posexplode_outer(path) AS (place, label)")
         .where("label IS NOT NULL")
         .groupBy(*keys, "label")
         .agg(

@@ -86,7 +86,7 @@ def sum_paths(facts: DataFrame, dataset: Dataset, *, drop_totals: bool = True) -
 def sum_edges(paths: DataFrame) -> DataFrame:
     """Sum ``value`` over each step of each path. A step needs both its ends and a province."""
     return (
-        paths.selectExpr("*", "posexplode(path) AS (level, target)")
+        paths.selectExpr("*", "posexplode_outer(path) AS (level, target)")
         .withColumn("source", F.expr("get(path, level - 1)"))
         .dropna(subset=[PROVINCE, "year", "source", "target"])
         .groupBy(*GRAPH, *EDGE)

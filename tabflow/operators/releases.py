@@ -67,26 +67,25 @@ def latest_figures(figures: DataFrame, cell: Sequence[str], *aggregates: Column)
     )
 
 
-def replace_older_releases(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per publisher and stream, all rows of the newest release on either side.
+def replace_older_releases(stored: DataFrame, offers: DataFrame, unified: DataFrame) -> DataFrame:
+    """Per publisher and stream, all rows of the newest release that is stored or on offer.
 
-    A release that is on both sides is taken from ``stored`` alone, so a replay doubles nothing.
+    ``offers`` has one row per release and stream, with its publisher; their rows are in ``unified``.
+    A release that is stored already is not taken again, so a replay doubles nothing.
     """
-    holding = ["publisher_id", "stream"]
-    sides = {True: stored, False: incoming}
+    holding, source = ["publisher_id", "stream"], ["release_id", "stream"]
     candidates = union_all(
-        rows.select(*holding, *RELEASE_ORDER).distinct().withColumn("is_stored", F.lit(is_stored))
-        for is_stored, rows in sides.items()
+        rows.selectExpr(*holding, *RELEASE_ORDER, f"{is_stored} AS is_stored")
+        for rows, is_stored in ((stored, True), (offers, False))
     )
     winners = materialise(
-        candidates.groupBy(*holding)
+        candidates.distinct()
+        .groupBy(*holding)
         .agg(F.max(F.struct(*RELEASE_ORDER, "is_stored")).alias("winner"))
-        .select("stream", "winner.release_id", "winner.is_stored")
-    )
-    return union_all(
-        rows.join(winners.where(F.col("is_stored") == is_stored), ["release_id", "stream"], "left_semi")
-        for is_stored, rows in sides.items()
+        .select(*holding, "winner.*")
     )
+    kept = stored.join(winners.where("is_stored"), source, "left_semi")
+    return kept.unionByName(unified.join(winners.where("NOT is_stored").drop("is_stored"), source))
 
 
 def figure_versions(facts: DataFrame, releases: DataFrame, cell: Sequence[str]) -> DataFrame:

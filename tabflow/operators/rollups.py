@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.datasets import PROVINCE
 from tabflow.functions.counts import percent_of, total
+from tabflow.functions.evaluation import computed_once
 from tabflow.functions.labels import NOT_STATED, is_not_stated, strip
 from tabflow.operators.summary import details
 
@@ -61,9 +62,10 @@ def leading_labels(facts: DataFrame, label: str, rank: str, top: int) -> DataFra
     """The ``top`` labels per release and year, with their ``rank`` and share of that year."""
     keys = ["release_id", "year"]
     totals = (
-        facts.groupBy(*keys, strip(label).alias(label))
-        .agg(total().alias("value"))
+        facts.select(*keys, "value", computed_once(**{label: strip(label)}))
         .where(F.col(label) != "")
+        .groupBy(*keys, label)
+        .agg(total().alias("value"))
     )
     overall = totals.groupBy(*keys).agg(total().alias("overall"))
     # Spark applies a limit on the rank before the shuffle, so a huge group never meets in one task.

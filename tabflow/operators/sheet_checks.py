@@ -64,7 +64,8 @@ def year_total_mismatches(sheets: Sheets) -> DataFrame:
         "month_cols", F.lit(0).cast("bigint"), lambda so_far, col_idx: so_far + count_in(col_idx)
     )
     return (
-        sheets.body(layouts)
+        sheets.with_layouts(layouts)
+        .body()
         .select(*sheets.keys, "row_idx", "cells", F.inline_outer("checks"))
         .select(
             *sheets.keys,

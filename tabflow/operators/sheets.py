@@ -5,6 +5,7 @@ order-dependent work never sees one row per period.
 """
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,14 +62,20 @@ class Sheets:
         """The sheets whose header is not usable, with ``status`` and ``reason``."""
         return rejected_sheets(self.layouts, self.keys)
 
-    def body(self, layouts: DataFrame | None = None) -> DataFrame:
+    def with_layouts(self, layouts: DataFrame) -> "Sheets":
+        """The same grid with fewer of the :attr:`layouts`, or with more columns on them."""
+        sheets = copy(self)
+        sheets.layouts = layouts
+        return sheets
+
+    def body(self) -> DataFrame:
         """The rows below the header of each accepted sheet, once each, beside its layout.
 
-        ``layouts`` may be :attr:`layouts` with fewer rows or more columns. A layout is repeated for
-        every block of its sheet, so that the join spreads a tall sheet over many tasks.
+        A layout is repeated for every block of its sheet, so that the join spreads a tall sheet
+        over many tasks.
         """
         block = [*self.keys, "block"]
-        blocks = accepted_sheets(self.layouts if layouts is None else layouts).selectExpr(
+        blocks = accepted_sheets(self.layouts).selectExpr(
             "*", f"explode(sequence(0, last_row DIV {self._block_rows})) AS block"
         )
         next_row = F.lag("row_idx").over(Window.partitionBy(*block).orderBy(F.desc("row_idx")))
@@ -92,14 +99,14 @@ class Sheets:
             for level, label in enumerate(LABELS)
         ]
         is_tall = F.col("last_row") >= self._block_rows
-        short = self.body(self.layouts.where(~is_tall)).selectExpr("*", *labels)
+        short = self.with_layouts(self.layouts.where(~is_tall)).body().selectExpr("*", *labels)
         result = label_rows(short, SheetScan(self.keys), self._rules, trim=trim)
         if not self._has_tall_sheet:
             return result
 
         # Crossing blocks stores intermediate results, so the figures stay out of it.
         row = [*self.keys, "block", "row_idx", "n_labels"]
-        tall = materialise(self.body(self.layouts.where(is_tall)))
+        tall = materialise(self.with_layouts(self.layouts.where(is_tall)).body())
         narrow = tall.selectExpr(*row, *labels)
         scanned = label_rows(narrow, TallSheetScan(self.keys), self._rules, trim=trim)
         return result.unionByName(tall.join(scanned, row))

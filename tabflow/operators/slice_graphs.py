@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.evaluation import computed_once
 from tabflow.operators.numbering import number_rows
 from tabflow.operators.slices import NODE, SLICE, slice_nodes
 from tabflow.operators.traversal import climb, spread_minimum
@@ -37,39 +38,31 @@ class SmallSlices:
 
     def __init__(self, edges: DataFrame):
         packed = F.sort_array(F.collect_list(F.struct(*_EDGE))).alias("edges")
-        self._slices = (
-            edges.groupBy(*SLICE)
-            .agg(packed)
-            .selectExpr("*", f"{_NODES} AS nodes")
-            .selectExpr(
-                "*",
-                "filter(nodes, n -> n.value > 0).label AS live",
-                f"{_walk('array(array(root))')} AS levels",
-                f"{_BRANCHES} AS branches",
-            )
-            .selectExpr("*", f"array_intersect({_DRAWING_ORDER}, live) AS drawn")
-        )
+        slices = edges.groupBy(*SLICE).agg(packed)
+        self._slices = slices.select("*", computed_once(nodes=F.expr(_NODES)))
 
     def nodes(self, columns: Sequence[str]) -> DataFrame:
-        """One row per slice and node, with ``columns``."""
-        found_on = "array_position(transform(levels, level -> array_contains(level, label)), true)"
-        return (
-            self._slices.selectExpr("*", "inline_outer(nodes)")
-            .selectExpr(
-                "*",
-                "get(filter(nodes, n -> n.label = first_parent), 0).value AS parent_value",
-                f"int(nullif({found_on}, 0)) - 1 AS level",
-                f"{_branch_of('label')} AS branch",
-                "int(nullif(array_position(drawn, label), 0)) - 1 AS position",
-            )
-            .select(*NODE, *columns)
+        """One row per slice and node, with ``columns``. Only the walks they need are made."""
+        arrays = (f"{_DERIVED.get(name, f'nodes.{name}')} AS {name}" for name in columns)
+        return self._slices.selectExpr(*SLICE, "nodes.label", *arrays).select(
+            *SLICE, F.inline(F.arrays_zip("label", *columns))
         )
 
-    def live_edges(self, *, with_branch: bool) -> DataFrame:
-        """One row per slice and live edge, if wanted with the ``branch`` of its source."""
-        live = "filter(edges, e -> array_contains(live, e.source) AND array_contains(live, e.target))"
-        branch = [f"{_branch_of('source')} AS branch"] if with_branch else []
-        return self._slices.selectExpr("*", f"inline({live})").selectExpr(*SLICE, *_EDGE, *branch)
+    def live_edges(self) -> DataFrame:
+        """One row per slice and live edge, with the ``branch`` of its source."""
+        edge = f"struct(e.source, e.target, e.value, {_branch_of('e.source')} AS branch)"
+        edges = _let("branches", _BRANCHES, f"transform({_LIVE_EDGES}, e -> {edge})")
+        return self._slices.selectExpr(*SLICE, f"inline({edges})")
+
+    def contents(self) -> DataFrame:
+        """One row per slice, with its live ``nodes`` by label and live ``links`` in edge order."""
+        links = f"transform({_LIVE_EDGES}, e -> struct(e.source, e.target, e.value))"
+        return self._slices.selectExpr(*SLICE, f"{_LIVE_LABELS} AS nodes", f"{links} AS links")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _flow(edges: str) -> str:
@@ -90,6 +83,7 @@ def _branch_of(label: str) -> str:
     return f"try_element_at({reaching}, -1).top"
 
 
+# A slice's nodes in label order, with what their own edges say about them.
 _NODES = f"""transform(
     transform(
         sort_array(array_union(edges.source, edges.target)),
@@ -106,21 +100,38 @@ _NODES = f"""transform(
         try_element_at(n.incoming, -1).source AS last_parent,
         sort_array(n.outgoing.target) AS children))"""
 
+_LIVE_LABELS = "filter(nodes, n -> n.value > 0).label"
+_LIVE_EDGES = _let(
+    "dead",
+    "filter(nodes, n -> n.value <= 0).label",
+    "filter(edges, e -> NOT array_contains(dead, e.source) AND NOT array_contains(dead, e.target))",
+)
+
+# The root's children in edge order, each with all that it reaches.
 _BRANCHES = f"""transform(
     filter(edges, e -> e.source = root AND e.target != root).target,
     top -> struct(top AS top, flatten({_walk("array(array(root), array(top))")}) AS reach))"""
 
-# A parent can only have been placed already if it stands on the level just above. The walk's last,
-# empty layer makes room for the nodes that it did not reach.
-_DRAWING_ORDER = """aggregate(
-    transform(levels, (level, depth) -> transform(
-        IF(size(level) > 0,
-           filter(nodes, n -> array_contains(level, n.label)),
-           filter(nodes, n -> NOT exists(levels, other -> array_contains(other, n.label)))),
-        n -> struct(
-            n.label AS label,
-            n.value AS value,
-            IF(depth > 1 AND size(level) > 0, n.last_parent, NULL) AS parent))),
+_LEVELS = _let(
+    "levels",
+    _walk("array(array(root))"),
+    """transform(nodes, n -> array_min(
+        transform(levels, (labels, level) -> IF(array_contains(labels, n.label), level, NULL))))""",
+)
+
+# The nodes level by level, and last those without a level. Parents matter only from level 2.
+_PEERS = _let(
+    "everyone",
+    f"""zip_with(nodes, {_LEVELS}, (n, level) -> struct(
+        n.label, n.value, level AS level, IF(level > 1, n.last_parent, NULL) AS parent))""",
+    """transform(
+        array_sort(array_distinct(everyone.level)),
+        level -> filter(everyone, n -> n.level <=> level))""",
+)
+
+# A parent can only have been placed already if it stands on the level just above.
+_DRAWING_ORDER = f"""aggregate(
+    {_PEERS},
     CAST(array() AS ARRAY<STRING>),
     (placed, peers) -> concat(placed, sort_array(transform(peers, n -> struct(
         array_position(placed, n.parent) AS parent_place,
@@ -128,6 +139,22 @@ _DRAWING_ORDER = """aggregate(
         -n.value AS smallness,
         n.label AS label))).label))"""
 
+# The columns that take a look at the whole slice, each as an array in the order of its nodes.
+_DERIVED = {
+    "level": _LEVELS,
+    "branch": _let("branches", _BRANCHES, f"transform(nodes, n -> {_branch_of('n.label')})"),
+    "parent_value": _let(
+        "value_of",
+        "map_from_arrays(nodes.label, nodes.value)",
+        "transform(nodes, n -> value_of[n.first_parent])",
+    ),
+    "position": _let(
+        "drawn",
+        f"array_intersect({_DRAWING_ORDER}, {_LIVE_LABELS})",
+        "transform(nodes, n -> IF(n.value > 0, int(array_position(drawn, n.label)) - 1, NULL))",
+    ),
+}
+
 
 class LargeSlices:
     """Slices of any size, with every step a join or an aggregation keyed by node."""
@@ -147,14 +174,26 @@ class LargeSlices:
             nodes = nodes.join(parents, [*SLICE, "first_parent"], "left")
         return nodes.select(*NODE, *columns)
 
-    def live_edges(self, *, with_branch: bool) -> DataFrame:
-        """One row per slice and live edge, if wanted with the ``branch`` of its source."""
-        edges, live = self._edges, self._nodes.where("value > 0")
-        for end in ("target", "source"):
-            edges = edges.join(live.selectExpr(*SLICE, f"label AS {end}"), [*SLICE, end], "left_semi")
-        if with_branch:
-            sources = self._reached.selectExpr(*SLICE, "label AS source", "branch")
-            edges = edges.join(sources, [*SLICE, "source"], "left")
+    def live_edges(self) -> DataFrame:
+        """One row per slice and live edge, with the ``branch`` of its source."""
+        sources = self._reached.selectExpr(*SLICE, "label AS source", "branch")
+        return self._live_edges().join(sources, [*SLICE, "source"], "left").drop("first_link")
+
+    def contents(self) -> DataFrame:
+        """One row per slice, with its live ``nodes`` by label and live ``links`` in edge order."""
+        labels = "sort_array(collect_list(label) FILTER (WHERE value > 0)) AS nodes"
+        edge = "struct(first_link, struct(source, target, value) AS link)"
+        nodes = self._nodes.groupBy(*SLICE).agg(F.expr(labels))
+        edges = self._live_edges().groupBy(*SLICE).agg(F.expr(f"collect_list({edge}) AS edges"))
+        return nodes.join(edges, SLICE, "left").selectExpr(
+            *SLICE, "nodes", "coalesce(sort_array(edges).link, array()) AS links"
+        )
+
+    def _live_edges(self) -> DataFrame:
+        edges, dead = self._edges, self._nodes.where("value <= 0")
+        for end in ("source", "target"):
+            dead_ends = dead.selectExpr(*SLICE, f"label AS {end}")
+            edges = edges.join(dead_ends, [*SLICE, end], "left_anti")
         return edges
 
     @cached_property

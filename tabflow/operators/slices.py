@@ -7,12 +7,13 @@ aggregations share their shuffles. :func:`present` turns "all" into null for the
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.datasets import PROVINCE
 from tabflow.operators.flows import GRAPH
 from tabflow.operators.numbering import number_rows
+from tabflow.runtime import materialise
 
 ALL = "ALL"
 FACETS = (PROVINCE, "year")
@@ -21,6 +22,10 @@ NODE = [*SLICE, "label"]
 
 _SCOPE_BITS = {PROVINCE: 2, "year": 1}
 
+# How many entries share a bit mask, and how many slices of one chart meet its entries in one task.
+_PAGE = 62
+_SLICES_PER_SALT = 500
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -104,3 +109,46 @@ def slice_nodes(edges: DataFrame) -> DataFrame:
     )
     nodes = ends.groupBy(*NODE).agg(*map(F.expr, aggregates))
     return nodes.withColumn("value", F.coalesce("outflow", "inflow"))
+
+
+def absent_entries(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each slice, the entries of its chart that it lacks, with their ``position`` among those.
+
+    Args:
+        entries: One row per chart and ``label``, with its ``rank`` in the chart from 0.
+        nodes: One row per slice and ``label``, saying whether the node counts as ``present``.
+
+    The result can be far larger than both, so it is never shuffled or sorted. Instead each slice
+    gets a bit mask of its present entries per page of ranks. An absent entry's position is its rank
+    less the bits set before it.
+    """
+    slices = nodes.select(*SLICE).distinct()
+    charts = materialise(
+        slices.groupBy(*GRAPH)
+        .agg(F.ceil(F.count("*") / _SLICES_PER_SALT).alias("n_salts"))
+        .join(entries.groupBy(*GRAPH).agg(F.max("rank").alias("last_rank")), GRAPH)
+    )
+    entries = entries.selectExpr(
+        "*", f"rank DIV {_PAGE} AS page", f"shiftleft(1L, rank % {_PAGE}) AS bit"
+    )
+
+    blank_pages = slices.join(charts, GRAPH).selectExpr(
+        *SLICE,
+        f"explode(sequence(0, last_rank DIV {_PAGE})) AS page",
+        "0L AS bit",
+        f"pmod(xxhash64({', '.join(SLICE)}), n_salts) AS salt",
+    )
+    marks = nodes.where("present").join(entries, [*GRAPH, "label"]).select(*SLICE, "page", "bit")
+    so_far = F.sum(F.bit_count("mask")).over(Window.partitionBy(*SLICE).orderBy("page"))
+    pages = (
+        blank_pages.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*SLICE, "page")
+        .agg(F.bit_or("bit").alias("mask"), F.max("salt").alias("salt"))
+        .withColumn("on_earlier_pages", so_far - F.bit_count("mask"))
+    )
+    salted = entries.join(charts, GRAPH).withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
+    return (
+        pages.join(salted, [*GRAPH, "page", "salt"])
+        .where("mask & bit = 0")
+        .withColumn("position", F.expr("int(rank - on_earlier_pages - bit_count(mask & (bit - 1)))"))
+    )

@@ -17,7 +17,7 @@ from tabflow.sources.fact_store import FactStore
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import write_csv
 from tabflow.sources.quarantine import quarantine
-from tabflow.sources.tables import read_grid
+from tabflow.sources.tables import fact_csv_path, read_grid
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def extract_grid(
     )
 
     def write(dataset: Dataset) -> DataFrame:
-        facts, path = extraction.facts(dataset), f"{output}/{dataset.table}.csv"
+        facts, path = extraction.facts(dataset), fact_csv_path(output, dataset)
         if dataset not in found:
             logger.warning("No usable %s sheet; skipping that dataset", dataset.name)
         # An earlier run's table must not pass for this run's, so it is replaced by an empty one.

@@ -19,6 +19,7 @@ from tabflow.operators.releases import (
     with_publisher,
 )
 from tabflow.operators.summary import details
+from tabflow.runtime import materialise
 from tabflow.sources.formats import store_parquet
 from tabflow.sources.snapshots import SnapshotTable
 
@@ -34,9 +35,11 @@ def refresh_current(
     """Keep, per publisher and stream, the rows of the newest release that has any; return them."""
     schema = with_publisher(unified, releases).schema
     table = SnapshotTable(unified.sparkSession, path, schema, ["publisher_id"])
+    available = materialise(unified.select("release_id", "stream").distinct())
     for version, arrived in _arrivals(releases, table, n_batches, stop_after):
-        incoming = with_publisher(unified, arrived)
-        table.rewrite(version, arrived, partial(replace_older_releases, incoming=incoming))
+        offers = with_publisher(available, arrived)
+        update = partial(replace_older_releases, offers=offers, unified=unified)
+        table.rewrite(version, offers, update)
     return table.read()
 
 

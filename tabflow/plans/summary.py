@@ -1,12 +1,12 @@
 """Jobs that load, conform, publish and total fact tables."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabflow.datasets import DATASETS
+from tabflow.datasets import DATASETS, Dataset
 from tabflow.operators.summary import (
     SUMMARY_KEYS,
     conform_records,
@@ -34,14 +34,17 @@ SUMMARY_COLUMNS = (*SUMMARY_KEYS, "value")
 
 
 def summarise_tables(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Total the details of a folder's fact tables into ``summary.csv`` under ``output``.
+    """Run :func:`summarise` on a folder's fact tables. Missing ones are skipped with a warning."""
+    return summarise(spark, read_fact_tables(spark, folder), output)
 
-    Missing tables are skipped with a warning. If all are missing, nothing is written and the result
-    is empty.
+
+def summarise(spark: SparkSession, tables: Mapping[Dataset, DataFrame], output: str) -> DataFrame:
+    """Total the details of ``tables`` into ``summary.csv`` under ``output``, and return the totals.
+
+    Without any table, nothing is written and the result is empty.
     """
-    tables = read_fact_tables(spark, folder)
     if not tables:
-        logger.warning("No fact tables in %s; nothing was written", folder)
+        logger.warning("There are no fact tables to summarise; nothing was written")
         return spark.createDataFrame([], schema_of(SUMMARY_COLUMNS))
 
     counts = ["n_rows", *(f"IF(stream = '{dataset.name}', n_loaded, 0)" for dataset in tables)]

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tabflow.datasets import CHARTED, DATASETS, Dataset
 from tabflow.plans.extract import extract_grid
 from tabflow.plans.flows import export_flows
-from tabflow.plans.summary import summarise_tables
+from tabflow.plans.summary import summarise
 from tabflow.runtime import materialise, run_together
 from tabflow.sources.downloads import WORKBOOKS
-from tabflow.sources.formats import store_parquet
+from tabflow.sources.filesystem import Location
+from tabflow.sources.formats import read_csv, store_parquet
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.tables import fact_csv_path
 from tabflow.sources.workbooks import DATA_TABS, EVERY_TAB, DecodedWorkbooks, TabChoice
 
 
@@ -61,8 +63,12 @@ def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFr
 
     The summary is read from the written tables, so it is what their readers would find.
     """
-    extract_folder(spark, source, processed)
-    return summarise_tables(spark, processed, processed)
+    written = {
+        dataset: read_csv(spark, fact_csv_path(processed, dataset), facts.schema)
+        for dataset, facts in extract_folder(spark, source, processed).items()
+        if Location(spark, fact_csv_path(processed, dataset)).exists()
+    }
+    return summarise(spark, written, processed)
 
 
 def chart_folder(spark: SparkSession, source: str, output: str) -> DataFrame:

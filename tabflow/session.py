@@ -11,6 +11,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Fact tables pack a million rows into a few megabytes, and workbooks are a few kilobytes.
     "spark.sql.files.openCostInBytes": "128k",
+    # Jobs repeat the same stages for every dataset, batch and pass; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression triples the time it takes to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -33,7 +33,8 @@ class FileKind:
 
     def named(self, downloads: DataFrame) -> DataFrame:
         """A table of downloads in the shape of :meth:`read`, without going through files."""
-        return downloads.select(self._name().alias("file"), *self.keys, "content")
+        length = F.expr("bigint(coalesce(octet_length(content), 0)) AS length")
+        return downloads.select(self._name().alias("file"), *self.keys, length, "content")
 
     def land(self, downloads: DataFrame, folder: str, subfolder: Column | None = None) -> None:
         """Save each row's ``content`` as a file, from the executors. Null makes an empty file."""
@@ -44,7 +45,7 @@ class FileKind:
         files.mapInArrow(partial(_save_files, location.uri), "name string").count()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """One row per file: its ``file`` name, ``keys`` (null if the name is odd), ``content``."""
+        """Each ``file`` with its ``keys`` (null if its name is odd), ``length`` and ``content``."""
         files = self._identified(spark.read.load(folder, "binaryFile", **self._scan_options))
         return files.unionByName(self.read_empty(spark, folder))
 
@@ -63,7 +64,7 @@ class FileKind:
             if entry.size == 0 and entry.extension == self.extension
         ]
         listing = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-        return self._identified(listing.coalesce(1).withColumn("content", F.lit(b"")))
+        return self._identified(listing.coalesce(1).selectExpr("*", "0L AS length", "X'' AS content"))
 
     @property
     def _scan_options(self) -> dict[str, str]:
@@ -87,6 +88,7 @@ class FileKind:
         return files.selectExpr(
             "substring_index(path, '/', -1) AS file",
             *(key_column(key, group) for group, key in enumerate(self.keys, start=1)),
+            "length",
             "content",
         )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.datasets import COUNTRY, DATASETS, HIERARCHY, Dataset
 from tabflow.functions.evaluation import computed_once
+from tabflow.settings import MAX_FILE_BYTES
 from tabflow.sources.downloads import FACT_FILES, UNRECOGNISED_NAME
 from tabflow.sources.tables import COLUMN_TYPES
 
@@ -19,6 +20,8 @@ LABEL_COLUMNS = (COUNTRY, *HIERARCHY, "claim_office_type", "study_level")
 FACT_COLUMNS = (*LABEL_COLUMNS, "total_flag", "year_month", "year", "month", "value")
 SUMMARY_COLUMNS = ("year", "value", "total_flag")
 
+_FILE = ("file", *FACT_FILES.keys)
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is. A quote
 # opens a quoted section only at the start of a field.
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -36,32 +39,32 @@ _FIELD_RULES = {
 
 
 def scan_records(files: DataFrame) -> DataFrame:
-    """One row per data record of ``files``, with every column of ``files`` but ``content``.
+    """One row per data record of ``files``, with its file's name, release and dataset.
 
     It adds the typed :data:`FACT_COLUMNS` (null where absent or empty), ``record_number``, and
     ``has_year`` and ``has_year_month`` for the file's header. A malformed record has a ``reason``
     and its raw ``record`` text; both are null otherwise.
     """
-    kept = [name for name in files.columns if name != "content"]
-    positions = F.expr(f"transform(array{FACT_COLUMNS}, name -> array_position(header, name))")
+    # Quoted line breaks mean that a file must be cut from its start, by one task. The far larger job
+    # of parsing and checking its records is spread out if the file is big.
+    is_big = F.col("length") > MAX_FILE_BYTES.get(files.sparkSession)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    spread = _cut_records(files.where(is_big)).repartition(cores, "file", "record_number")
     records = (
-        files.select(*kept, computed_once(records=F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0)))
-        .select("*", computed_once(header=_fields(F.get("records", 0))))
-        .select(*kept, "records", F.size("header").alias("n_columns"), positions.alias("positions"))
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_number, record)")
-        .where("record_number > 0")
+        _cut_records(files.where(~is_big))
+        .unionByName(spread)
         .select("*", computed_once(fields=_fields(F.col("record"))))
         .selectExpr(
             "*",
             *(
-                f"nullif(get(fields, int(positions[{place}]) - 1), '') AS {name}"
+                f"nullif(get(fields, positions[{place}] - 1), '') AS {name}"
                 for place, name in enumerate(FACT_COLUMNS)
             ),
         )
         .select("*", computed_once(reason=_malformation()))
     )
     return records.selectExpr(
-        *kept,
+        *_FILE,
         *map(_typed, FACT_COLUMNS),
         *(f"positions[{FACT_COLUMNS.index(n)}] > 0 AS has_{n}" for n in ("year", "year_month")),
         "record_number",
@@ -77,9 +80,7 @@ def well_formed(records: DataFrame) -> DataFrame:
 
 def malformed(records: DataFrame) -> DataFrame:
     """The other rows of :func:`scan_records`, with their file, raw text and reason."""
-    return records.where("reason IS NOT NULL").select(
-        "file", *FACT_FILES.keys, "record_number", "record", "reason"
-    )
+    return records.where("reason IS NOT NULL").select(*_FILE, "record_number", "record", "reason")
 
 
 def input_report(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -111,6 +112,21 @@ def input_report(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     )
 
 
+def _cut_records(files: DataFrame) -> DataFrame:
+    """The raw data records, each with the size of its header and where that has each column."""
+    records = F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0)
+    positions = F.transform(
+        F.lit(list(FACT_COLUMNS)), lambda name: F.array_position("header", name).cast("int")
+    )
+    return (
+        files.select(*_FILE, computed_once(records=records))
+        .select("*", computed_once(header=_fields(F.get("records", 0))))
+        .select(*_FILE, "records", F.size("header").alias("n_columns"), positions.alias("positions"))
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_number, record)")
+        .where("record_number > 0")
+    )
+
+
 def _file_text() -> Column:
     return F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
 

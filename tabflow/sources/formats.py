@@ -50,11 +50,6 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 
 def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table and return it as stored.
-
-    A partitioned table is rebalanced first: a small partition becomes one file, and a dominant one
-    is still written by many tasks.
-    """
-    balanced = frame.hint("rebalance", *partition_by) if partition_by else frame
-    balanced.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    """Write a Parquet table, without a shuffle, and return it as stored."""
+    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

@@ -50,6 +50,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def fact_csv_path(folder: str, dataset: Dataset) -> str:
+    """Where a folder keeps a dataset's facts as CSV."""
+    return f"{folder}/{dataset.table}.csv"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the :data:`SCHEMAS` tables of a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
@@ -90,7 +95,7 @@ def read_fact_tables(
         if f"{dataset.table}.parquet" in present:
             tables[dataset] = read_table(spark, folder, dataset.table)
         elif f"{dataset.table}.csv" in present:
-            tables[dataset] = read_facts(spark, f"{folder}/{dataset.table}.csv")
+            tables[dataset] = read_facts(spark, fact_csv_path(folder, dataset))
         else:
             logger.warning("No %s table in %s; skipping it", dataset.table, folder)
     return tables

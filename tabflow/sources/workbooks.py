@@ -67,7 +67,8 @@ class DecodedWorkbooks:
 
     def __init__(self, files: DataFrame, tabs: TabChoice = DATA_TABS):
         decode = partial(_decode_batches, tabs)
-        self._records = materialise(files.mapInArrow(decode, from_arrow_schema(_RECORD)))
+        records = files.select(*FILE, "content").mapInArrow(decode, from_arrow_schema(_RECORD))
+        self._records = materialise(records)
 
     def verdicts(self) -> DataFrame:
         """One ``ok`` row per decoded tab, or one ``no_sheet`` or ``unreadable`` row per file."""

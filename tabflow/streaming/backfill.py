@@ -33,7 +33,7 @@ def backfill_tables(
 
 
 def backfill_workbooks(
-    workbooks: DataFrame, job: JobFactory, folder: str, n_deliveries: int = 2
+    workbooks: DataFrame, job: JobFactory, folder: str, n_deliveries: int = 3
 ) -> DataFrame:
     """Run ``job`` over a table of downloads as .xlsx files; see :func:`backfill_tables`."""
     subfolder = F.format_string("delivery=%d", _delivery(WORKBOOKS.keys, n_deliveries))

@@ -1,7 +1,7 @@
 """What all streaming jobs share: an inbox of files, a store, and saved progress.
 
 Releases can arrive more than a year late and still count, so no job uses a watermark. Their state
-therefore grows with their result; on a cluster, keep it in RocksDB (see the README).
+therefore grows with their result, and is kept in RocksDB rather than on the heap.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +21,14 @@ INBOX_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,6 +37,7 @@ class StreamJob:
     Progress is saved under ``store``, and each run carries on from where the last one stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     store: str
     result: Callable[[], DataFrame]
@@ -42,7 +51,23 @@ class StreamJob:
         return self._start(processingTime=every)
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/progress")
+        """Start with our defaults for what the session leaves unset. The query keeps a copy."""
+        conf = self.spark.conf
+        defaults = {
+            **_STATE_SETTINGS,
+            # Otherwise every batch starts one task per file just to look up the file's size.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+                self.spark.sparkContext.defaultParallelism
+            ),
+        }
+        unset = [key for key in defaults if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, defaults[key])
+            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/progress")
+        finally:
+            for key in unset:
+                conf.unset(key)
 
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
@@ -62,4 +87,4 @@ def upsert_job(
     writer = totals.writeStream.outputMode("update").foreachBatch(
         lambda changes, batch: table.upsert(batch, changes, keys)
     )
-    return StreamJob(writer, store, table.read)
+    return StreamJob(totals.sparkSession, writer, store, table.read)

@@ -31,7 +31,7 @@ def workbook_job(spark: SparkSession, inbox: str, store: str) -> StreamJob:
         facts.append(batch, sheets, workbooks.failures())
 
     arrivals = WORKBOOKS.watch(spark.readStream.options(**INBOX_OPTIONS), inbox)
-    return StreamJob(arrivals.writeStream.foreachBatch(extract), store, facts.report)
+    return StreamJob(spark, arrivals.writeStream.foreachBatch(extract), store, facts.report)
 
 
 def assembly_job(spark: SparkSession, inbox: str, store: str) -> StreamJob:
@@ -42,7 +42,7 @@ def assembly_job(spark: SparkSession, inbox: str, store: str) -> StreamJob:
     path = f"{store}/grid"
     rows = watch_table(spark, inbox, "sheet_rows").dropDuplicates([*SHEET, "row_idx"])
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, store, lambda: sheet_coverage(read_grid(spark, path)))
+    return StreamJob(spark, writer, store, lambda: sheet_coverage(read_grid(spark, path)))
 
 
 def sheet_coverage(grid: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tabflow.session import build_session
-from tabflow.settings import MAX_GROUP_ROWS, MAX_PACKED_EDGES, SHEET_BLOCK_ROWS
+from tabflow.settings import MAX_FILE_BYTES, MAX_GROUP_ROWS, MAX_PACKED_EDGES, SHEET_BLOCK_ROWS
 from tests.support.awkward import add_awkward_rows
 from tests.support.compare import connect
 
@@ -65,7 +65,7 @@ def awkward_db(awkward_dir):
 @pytest.fixture
 def tiny_tasks(spark):
     """Lower the size limits so far that small test data takes the paths meant for huge groups."""
-    limits = {MAX_GROUP_ROWS: 7, SHEET_BLOCK_ROWS: 16, MAX_PACKED_EDGES: 9}
+    limits = {MAX_GROUP_ROWS: 7, SHEET_BLOCK_ROWS: 16, MAX_PACKED_EDGES: 9, MAX_FILE_BYTES: 99}
     for setting, value in limits.items():
         spark.conf.set(setting.key, value)
     yield
