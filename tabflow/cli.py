@@ -25,13 +25,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Extract fact tables from a folder of workbooks, or from a .parquet table of sheet rows."""
+    """Extract facts from a folder of workbooks, one .xlsx file or a .parquet table of rows."""
     datasets = [BY_NAME[name] for name in dict.fromkeys(args.dataset or [])] or DATASETS
     options = {"trim": not args.no_trim, "strict": args.strict}
+    tabs = DATA_TABS if args.tab is None else TabChoice(args.tab)
     if args.source.endswith(".parquet"):
         extract.extract_sheets(spark, args.source, args.output, datasets, **options)
+    elif args.source.endswith(".xlsx"):
+        if len(datasets) != 1:
+            raise SystemExit("A single workbook needs exactly one --dataset")
+        workbooks.extract_workbook(
+            spark, args.source, args.output, datasets[0], tabs=tabs, trim=not args.no_trim
+        )
     else:
-        tabs = DATA_TABS if args.tab is None else TabChoice(args.tab)
         workbooks.extract_folder(spark, args.source, args.output, datasets, tabs=tabs, **options)
 
 

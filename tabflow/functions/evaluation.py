@@ -1,8 +1,15 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how often a costly expression is built and evaluated."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def computed_once(**columns: Column) -> Column:
     """Select ``columns`` so that each is evaluated exactly once per row.
@@ -11,3 +18,18 @@ def computed_once(**columns: Column) -> Column:
     which multiplies the cost of nested array functions. It does not do that to generated columns.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember, per Spark application, the expressions that a function makes from its arguments.
+
+    Every node of an expression is a call into the JVM, and the rules for reading sheets have
+    thousands. A job that works in batches would otherwise build them anew for each.
+    """
+    remembered = lru_cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments):
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall

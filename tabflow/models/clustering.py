@@ -22,8 +22,9 @@ def seasonal_profiles(facts: DataFrame, series: Sequence[str]) -> DataFrame:
         .where("value > 0")
         .groupBy(*series)
         .agg(F.expr(f"array({months}) AS sums"), F.sum("value").alias("total"))
-        .selectExpr(
-            "*", "transform(array(0, 3, 6, 9), m -> sums[m] + sums[m + 1] + sums[m + 2]) AS quarters"
+        .withColumn(
+            "quarters",
+            F.expr("transform(array(0, 3, 6, 9), m -> sums[m] + sums[m + 1] + sums[m + 2])"),
         )
         .selectExpr(
             *series,
@@ -48,7 +49,9 @@ def cluster_profiles(profiles: DataFrame, tolerance: float = 0.005) -> DataFrame
         groups = (
             profiles.select("profile", current.alias("cluster"), previous.alias("previous"))
             .groupBy("cluster")
-            .agg(F.expr(f"array({means}) AS mean"), F.expr("count_if(cluster != previous) AS moved"))
+            .agg(
+                F.expr(f"array({means}) AS mean"), F.expr("count_if(cluster != previous) AS moved")
+            )
             .collect()
         )
         if sum(group.moved for group in groups) <= tolerance * n_profiles:

@@ -71,9 +71,10 @@ def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
             F.expr("sum(sign * mean) AS excess"),
             F.expr("sum(variance) AS sum_variance"),
             F.expr("count_if(sign > 0) AS n_parts"),
-            F.expr("count_if(sign < 0) = 1 AND count(mean) = count(*) AND count(rate) > 0 AS usable"),
+            F.expr("count(rate) AS n_hidden"),
+            F.expr("count_if(sign < 0) = 1 AND count(mean) = count(*) AS is_complete"),
         )
-        .where("usable AND n_parts > 0")
+        .where("is_complete AND n_parts > 0 AND n_hidden > 0")
         .where(explained_by_rounding(F.round("excess", 6), F.col("n_parts")))
     )
     evidence = (
@@ -153,7 +154,9 @@ def _cells(sheets: Sheets, reach: int) -> DataFrame:
             "readings",
             f"{rates} AS rate",
         )
-        .selectExpr("* EXCEPT (columns, readings, rate)", "inline(arrays_zip(columns, readings, rate))")
+        .selectExpr(
+            "* EXCEPT (columns, readings, rate)", "inline(arrays_zip(columns, readings, rate))"
+        )
         .selectExpr(
             "* EXCEPT (columns, readings)",
             "columns.*",

@@ -51,7 +51,7 @@ def rake_sheets(sheets: Sheets, label: str, sweeps: int = 20) -> DataFrame:
 
 
 def _yearly_lines(sheets: Sheets) -> DataFrame:
-    """Per kept line or grand total, and year: the months' ``start`` values and the row ``target``."""
+    """Per kept line or grand total, and year: its months' ``start`` values and its ``target``."""
     total_column = F.expr("array_min(filter(year_totals, t -> t.year = year).col_idx)")
     start = F.transform(
         "months.col_idx", lambda col_idx: F.greatest(parse_count(F.get("cells", col_idx)), F.lit(0))
@@ -79,7 +79,8 @@ def _scaled_row(start: str, target: str, factors: str) -> str:
     """SQL for a row's start values times the row factor that goes with the column ``factors``."""
     return f"""aggregate(
         zip_with({start}, {factors}, (a, c) -> a * c), 0D, (so_far, x) -> so_far + x,
-        row_sum -> transform({start}, a -> IF({target} > 0 AND row_sum > 0, a / row_sum * {target}, a))
+        row_sum -> transform(
+            {start}, a -> IF({target} > 0 AND row_sum > 0, a / row_sum * {target}, a))
     )"""
 
 
@@ -93,10 +94,11 @@ _ONES = "array_repeat(1D, size(targets))"
 
 
 def _fit_in_place(lines: DataFrame, matrix: Sequence[str], sweeps: int) -> DataFrame:
-    """The column factors ``before`` and ``after`` the last sweep, for matrices of bounded height."""
+    """The column factors ``before`` and ``after`` the last sweep, for sheets of bounded height."""
+    scaled = _scaled_row("r.start", "r.target", "state.after")
     sums = f"""aggregate(
         rows, array_repeat(0D, size(targets)),
-        (sums, r) -> zip_with(sums, {_scaled_row("r.start", "r.target", "state.after")}, (s, x) -> s + x)
+        (sums, r) -> zip_with(sums, {scaled}, (s, x) -> s + x)
     )"""
     fit = f"""aggregate(
         sequence(1, {sweeps}), named_struct('before', {_ONES}, 'after', {_ONES}),
@@ -118,12 +120,13 @@ def _fit_across_tasks(lines: DataFrame, matrix: Sequence[str], sweeps: int) -> D
     rows = lines.where("NOT is_grand_total")
     state = lines.groupBy(*matrix).agg(F.expr(_TARGETS).alias("targets"))
     state = state.withColumn("after", F.expr(_ONES))
+    column = "struct(place, max(targets[place]) AS t, max(after[place]) AS c, sum(x) AS s) AS col"
     for _ in range(sweeps):
         state = materialise(
             rows.join(state.drop("before"), list(matrix))
             .selectExpr("*", f"posexplode({_scaled_row('start', 'target', 'after')}) AS (place, x)")
             .groupBy(*matrix, "place")
-            .agg(F.expr("struct(place, max(targets[place]) t, max(after[place]) c, sum(x) s) AS col"))
+            .agg(F.expr(column))
             .groupBy(*matrix)
             .agg(F.expr("sort_array(collect_list(col)) AS cols"))
             .selectExpr(*matrix, "cols.t AS targets", "cols.c AS before", "cols.s AS sums")

@@ -19,7 +19,8 @@ def fit_trend(sums: DataFrame, series: Sequence[str], min_months: int = 24) -> D
     """
     same_month, whole_series = Window.partitionBy(*series, "month"), Window.partitionBy(*series)
     time, value = F.col("time"), F.col("value")
-    slope = F.try_divide(F.sum(time * value).over(whole_series), F.sum(time * time).over(whole_series))
+    covariation, spread = (F.sum(time * other).over(whole_series) for other in (value, time))
+    slope = F.try_divide(covariation, spread)
     return (
         sums.repartition(*series)
         .select(
@@ -44,17 +45,18 @@ def forecast_year(
     """Predict each calendar month of the coming year as a recent level times a seasonal index.
 
     A month's index compares its values with the means of the twelve-month spans they lie in, and is
-    drawn toward 1 by ``shrinkage`` years' worth of evidence. The level is the mean of the values net
-    of their indices, each month weighing ``decay`` times the next.
+    drawn toward 1 by ``shrinkage`` years' worth of evidence. The level is the mean of the values
+    net of their indices, each month weighing ``decay`` times the next.
 
     Returns ``series``, ``n_months`` and ``predictions``: twelve values, January first.
     """
     whole_series = Window.partitionBy(*series)
     age = F.max(month_index()).over(whole_series) - month_index()
     prior = shrinkage * F.sum("actual").over(whole_series) / F.sum("n").over(whole_series) + 1
+    same_span = Window.partitionBy(*series, F.expr("age DIV 12"))
     return (
-        sums.select(*series, "month", F.greatest("value", F.lit(0)).alias("value"), age.alias("age"))
-        .withColumn("span_mean", F.avg("value").over(Window.partitionBy(*series, F.expr("age DIV 12"))))
+        sums.withColumns({"value": F.greatest("value", F.lit(0)), "age": age})
+        .withColumn("span_mean", F.avg("value").over(same_span))
         .groupBy(*series, "month")
         .agg(
             F.expr("count(*) AS n"),
@@ -90,7 +92,9 @@ def backtest_forecast(sums: DataFrame, series: Sequence[str], min_months: int =
     return (
         marked.where("held_out")
         .join(forecasts.where(F.col("n_months") >= min_months), list(series))
-        .selectExpr(*series, "year", "month", "value AS actual", "predictions[month - 1] AS predicted")
+        .selectExpr(
+            *series, "year", "month", "value AS actual", "predictions[month - 1] AS predicted"
+        )
     )
 
 

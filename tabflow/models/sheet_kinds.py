@@ -14,7 +14,9 @@ from tabflow.functions.periods import is_month, is_year
 from tabflow.operators.layout import SHEET, cell_positions
 from tabflow.runtime import materialise
 
-KIND_OF_DATASET = {dataset.name: dataset.name if dataset.monthly else "yearly" for dataset in DATASETS}
+KIND_OF_DATASET = {
+    dataset.name: dataset.name if dataset.monthly else "yearly" for dataset in DATASETS
+}
 KINDS = tuple(sorted(set(KIND_OF_DATASET.values())))
 
 _HEADER_ROWS = 24
@@ -42,8 +44,8 @@ def sheet_features(grid: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
 
     def suffix_style(col_idx: int) -> Column:
         label = F.get("cells", col_idx)
-        style = F.when(label.rlike(r"(?i)- total\s*\z"), 2).when(label.rlike(r"(?i)\S total\s*\z"), 1)
-        return F.max(style)
+        dashed, plain = label.rlike(r"(?i)- total\s*\z"), label.rlike(r"(?i)\S total\s*\z")
+        return F.max(F.when(dashed, 2).when(plain, 1))
 
     near_top = F.when(F.col("row_idx") < _HEADER_ROWS, F.col("cells"))
     features = ", ".join(
@@ -69,7 +71,7 @@ def sheet_features(grid: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
 
 
 def train(tagged_grid: DataFrame) -> DataFrame:
-    """A model from sheets whose ``dataset`` is known: how many of each kind have each feature value."""
+    """A model from sheets of known ``dataset``: how many of each kind have each feature value."""
     return _count_kinds(_tagged_features(tagged_grid))
 
 
@@ -102,7 +104,8 @@ def _count_of(kind: str) -> Column:
 
 
 def _count_kinds(features: DataFrame) -> DataFrame:
-    return features.groupBy("feature", "value").agg(*(_count_of(kind).alias(kind) for kind in KINDS))
+    counts = (_count_of(kind).alias(kind) for kind in KINDS)
+    return features.groupBy("feature", "value").agg(*counts)
 
 
 def _with_counts(features: DataFrame, model: DataFrame) -> DataFrame:

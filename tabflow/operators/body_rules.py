@@ -41,9 +41,8 @@ class Line(NamedTuple):
 class BodyRule:
     """A province column followed by categories, each parent written below its children."""
 
-    # How many label columns the kind can have, and whether subtotals are told by position.
-    max_labels = MAX_LABELS
-    structural_subtotals = True
+    # How many label columns are searched for subtotals that only their position gives away.
+    nested_levels = MAX_LABELS
     # Whether " -- " is a hidden count like "--", rather than an unreadable cell.
     padded_marker = True
     # Whether the grand total is a fact of its own, rather than the first line of the footer.
@@ -81,8 +80,7 @@ class FlatBody(BodyRule):
 
     heading: str
 
-    max_labels = 1
-    structural_subtotals = False
+    nested_levels = 1
     keeps_grand_total = False
 
     def clean_top(self, top: Column) -> Column:
@@ -142,8 +140,7 @@ class OfficeBody(BodyRule):
 
     undivided: tuple[str, ...]
 
-    max_labels = 2
-    structural_subtotals = False
+    nested_levels = 1
 
     def clean_top(self, top: Column) -> Column:
         return top
@@ -175,7 +172,7 @@ class LevelBody(BodyRule):
     unknown_province: str
     unknown_level: str
 
-    max_labels = 2
+    nested_levels = 2
 
     def clean_top(self, top: Column) -> Column:
         unknown = reads_as(top, self.unknown_province)

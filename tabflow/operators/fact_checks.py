@@ -59,7 +59,7 @@ def compare_subtotals(facts: DataFrame, labels: Sequence[str] = HIERARCHY) -> Da
 
 
 def _nodes_concerned(labels: Sequence[str]) -> Column:
-    """The labels of a subtotal itself, or of each subtotal that could cover a detail (else null)."""
+    """A subtotal's own labels, or those of each subtotal that could cover a detail, with nulls."""
 
     def node(*path: str) -> str:
         parts = zip_longest(path, labels, fillvalue="CAST(NULL AS STRING)")

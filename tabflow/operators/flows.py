@@ -173,7 +173,7 @@ class FlowGraphs:
         return number_rows(nodes, GRAPH, ["level", "label"], "node_id", at_most=self._n_labels)
 
     def colours(self, palette: Sequence[str] = PALETTE) -> DataFrame:
-        """A colour per top-level category, ranked over the whole graph so that no slice changes it."""
+        """A colour per top-level category, ranked over the whole graph: no slice changes it."""
         totals = (
             self._paths.where("category IS NOT NULL")
             .groupBy(*GRAPH, F.col("category").alias("label"))

@@ -5,67 +5,89 @@ stop early. Rounding means that subtotals need not equal their details, so both
 subtotals have to be read from the structure alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.datasets import per_dataset
+from tabflow.datasets import Dataset, per_dataset
+from tabflow.functions.evaluation import built_once
 from tabflow.operators.body_rules import LABELS, BodyRule, Line
 from tabflow.operators.sheet_scan import SheetScan
 
 KEPT, FOOTER, STRAY = "kept", "footer", "stray"
 
 
+class RowRules(NamedTuple):
+    """The parts of :class:`BodyRule` as expressions that apply each row's own dataset's rule."""
+
+    clean_top: Column
+    lend: Column
+    is_total: Column
+    is_stray: Column
+    keeps_grand_total: Column
+    finish: Column
+
+
+@built_once
+def row_rules(*datasets: Dataset) -> RowRules:
+    """The body rules of ``datasets``, combined."""
+    rules = {dataset.name: dataset.body for dataset in datasets}
+    labels = [F.col(label) for label in LABELS]
+    line = Line(labels, F.col("n_labels"), F.col("is_grand_total"), F.col("closes_group"))
+
+    def finish(rule: BodyRule) -> Column:
+        final_labels, flag = rule.finish(line)
+        return F.struct(F.array(*final_labels).alias("labels"), flag.alias("flag"))
+
+    return RowRules(
+        clean_top=per_dataset(rules, lambda rule: rule.clean_top(labels[0])),
+        lend=per_dataset(rules, lambda rule: rule.lend(labels[0])),
+        is_total=per_dataset(rules, lambda rule: rule.is_total(labels[0])),
+        is_stray=per_dataset(rules, lambda rule: rule.is_stray(labels[0])),
+        keeps_grand_total=per_dataset(rules, lambda rule: F.lit(rule.keeps_grand_total)),
+        finish=per_dataset(rules, finish),
+    )
+
+
 def label_rows(
-    body: DataFrame, scan: SheetScan, rules: Mapping[str, BodyRule], *, trim: bool = True
+    body: DataFrame, scan: SheetScan, datasets: Sequence[Dataset], *, trim: bool = True
 ) -> DataFrame:
     """Give each body row a ``fate``, and each kept row its final labels and ``total_flag``.
 
     Footer and stray rows stay in the result so that they can be counted, but lend no label to the
     rows around them and break no run.
     """
-    depth = max((rule.max_labels for rule in rules.values() if rule.structural_subtotals), default=1)
+    rules = row_rules(*datasets)
+    depth = max(dataset.body.nested_levels for dataset in datasets)
     rows = classify_rows(body, scan, rules, trim=trim)
     for level in range(1, depth - 1):
         rows = fill_level(rows, scan, level, _if_kept(LABELS[level]))
     rows = mark_group_ends(rows, scan, depth)
-
-    line = Line(list(map(F.col, LABELS)), *map(F.col, ("n_labels", "is_grand_total", "closes_group")))
-
-    def finish(rule: BodyRule) -> Column:
-        labels, flag = rule.finish(line)
-        return F.struct(F.array(*labels).alias("labels"), flag.alias("flag"))
-
-    return rows.withColumn("_line", per_dataset(rules, finish)).selectExpr(
+    return rows.withColumn("_line", rules.finish).selectExpr(
         f"* EXCEPT ({', '.join(LABELS)}, closes_group, _line)",
         *(f"_line.labels[{level}] AS {label}" for level, label in enumerate(LABELS)),
         "_line.flag AS total_flag",
     )
 
 
-def classify_rows(
-    body: DataFrame, scan: SheetScan, rules: Mapping[str, BodyRule], *, trim: bool = True
-) -> DataFrame:
+def classify_rows(body: DataFrame, scan: SheetScan, rules: RowRules, *, trim: bool) -> DataFrame:
     """Clean and fill the first label, and give each body row a ``fate``: kept, footer or stray.
 
     The footer is what stands below the grand total; with ``trim`` off it is kept like any other
     row. ``is_grand_total`` marks the sheet's last total row.
     """
-    top = F.col(LABELS[0])
-    rows = body.withColumn(LABELS[0], per_dataset(rules, lambda rule: rule.clean_top(top)))
-    rows = fill_level(rows, scan, 0, per_dataset(rules, lambda rule: rule.lend(top)))
-
-    row_idx, total_row = F.col("row_idx"), F.col("_total_row")
-    is_total = per_dataset(rules, lambda rule: rule.is_total(top))
-    rows = scan.maximum(rows, "_total_row", F.when(is_total, row_idx))
-
-    is_grand_total = row_idx.eqNullSafe(total_row)
-    in_footer = is_grand_total & per_dataset(rules, lambda rule: F.lit(not rule.keeps_grand_total))
-    if trim:
-        in_footer |= row_idx > total_row
-    is_stray = per_dataset(rules, lambda rule: rule.is_stray(top))
-    fate = F.when(in_footer, FOOTER).when(is_stray, STRAY).otherwise(KEPT)
+    rows = fill_level(body.withColumn(LABELS[0], rules.clean_top), scan, 0, rules.lend)
+    rows = scan.maximum(rows, "_total_row", F.when(rules.is_total, F.col("row_idx")))
+
+    is_grand_total = F.expr("row_idx <=> _total_row")
+    fate = (
+        F.when(is_grand_total & ~rules.keeps_grand_total, FOOTER)
+        .when(F.expr(f"{trim} AND row_idx > _total_row"), FOOTER)
+        .when(rules.is_stray, STRAY)
+        .otherwise(KEPT)
+    )
     return rows.withColumns({"fate": fate, "is_grand_total": is_grand_total}).drop("_total_row")
 
 
@@ -100,7 +122,8 @@ def mark_group_ends(rows: DataFrame, scan: SheetScan, depth: int) -> DataFrame:
             WHEN NOT slice(_path, 1, {k + 1}) <=> slice(_path_above, 1, {k + 1}) THEN false END"""
         for k in range(depth - 1)
     }
-    rows = scan.nearest(rows, {state: _if_kept(sql) for state, sql in switches.items()}, below=False)
+    states = {state: _if_kept(switch) for state, switch in switches.items()}
+    rows = scan.nearest(rows, states, below=False)
 
     closes_group = F.when(F.isnotnull(LABELS[depth - 1]), False)
     for label, (state, switch) in reversed(list(zip(LABELS, switches.items()))):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset, per_dataset
 from tabflow.errors import RejectedSheetError
-from tabflow.functions.evaluation import computed_once
+from tabflow.functions.evaluation import built_once, computed_once
 from tabflow.functions.labels import strip
 from tabflow.functions.periods import (
     is_month,
@@ -35,6 +35,22 @@ REJECTION_REASONS = {
     "bad_depth": f"the number of label columns is not 1 to {MAX_LABELS}",
 }
 
+# The unbroken run of year cells that starts right of the labels.
+_YEAR_COLUMNS = """transform(
+    filter(filter(year_line.year_cols, c -> c >= n_labels), (c, place) -> c = n_labels + place),
+    c -> struct(c AS col_idx, years[c] AS year, int(NULL) AS month))"""
+
+# The month cells right of the labels. A written cell of the year row covers all up to the next one.
+_MONTH_COLUMNS = """filter(
+    flatten(zip_with(written, slice(written, 2, size(years)), (start, stop) -> transform(
+        slice(months, start + 1, coalesce(stop - start, size(months))),
+        (month, step) -> struct(start + step AS col_idx, years[start] AS year, month AS month)))),
+    p -> p.col_idx >= n_labels AND p.year IS NOT NULL AND p.month IS NOT NULL)"""
+
+_YEAR_TOTAL_COLUMNS = """filter(
+    transform(totalled_years, (year, c) -> struct(c AS col_idx, year AS year)),
+    t -> t.year IS NOT NULL)"""
+
 
 def detect_layouts(
     grid: DataFrame,
@@ -49,7 +65,7 @@ def detect_layouts(
 
     * ``status``: ``ok`` or a key of :data:`REJECTION_REASONS`;
     * ``year_row``, ``month_row`` and ``n_labels``, null for a rejected sheet;
-    * ``n_rows`` and ``last_row``: its rows in the grid, repeats included, and its last ``row_idx``;
+    * ``n_rows`` and ``last_row``: its size in the grid, repeats included, and its last index;
     * ``periods``: its year or month columns as ``(col_idx, year, month)``, from the left;
     * ``year_totals``: its ``YYYY Total`` columns as ``(col_idx, year)``;
     * ``quarter_totals``: the indexes of its quarter total columns.
@@ -57,39 +73,35 @@ def detect_layouts(
     With ``strict``, a rejected sheet raises :class:`RejectedSheetError`.
     """
     headers = {dataset.name: dataset.header for dataset in datasets}
-    heads = _sheet_heads(grid, keys, max(rule.last_row for rule in headers.values()))
-    header = per_dataset(headers, lambda rule: rule.locate())
-    judged = (
-        heads.select("*", computed_once(header=header))
+    status = f"""CASE WHEN header IS NULL THEN 'unknown_dataset'
+                      WHEN header.year_row IS NULL THEN 'no_years'
+                      WHEN header.monthly AND header.month_row IS NULL THEN 'no_months'
+                      WHEN header.n_labels NOT BETWEEN 1 AND {MAX_LABELS} THEN 'bad_depth'
+                      ELSE '{ACCEPTED}' END"""
+    layouts = (
+        _sheet_heads(grid, keys, max(rule.last_row for rule in headers.values()))
+        .select("*", computed_once(header=per_dataset(headers, lambda rule: rule.locate())))
         .selectExpr(
             "*",
-            f"""CASE WHEN header IS NULL THEN 'unknown_dataset'
-                     WHEN header.year_row IS NULL THEN 'no_years'
-                     WHEN header.monthly AND header.month_row IS NULL THEN 'no_months'
-                     WHEN header.n_labels NOT BETWEEN 1 AND {MAX_LABELS} THEN 'bad_depth'
-                     ELSE '{ACCEPTED}' END AS status""",
+            f"{status} AS status",
             *(f"IF(status = '{ACCEPTED}', header.{name}, NULL) AS {name}" for name in HEADER),
         )
         .selectExpr(
             "*",
-            "get(filter(head, r -> r.row_idx = year_row), 0).cells AS year_cells",
-            "get(filter(head, r -> r.row_idx = year_row), 0).year_cols AS year_cols",
-            "get(filter(head, r -> r.row_idx = month_row), 0).cells AS month_cells",
+            "get(filter(head, r -> r.row_idx = year_row), 0) AS year_line",
+            "get(filter(head, r -> r.row_idx = month_row), 0) AS month_line",
+        )
+        .select("*", _header_readings())
+        .selectExpr(
+            *keys,
+            "status",
+            *HEADER,
+            "n_rows",
+            "last_row",
+            f"coalesce(IF(header.monthly, {_MONTH_COLUMNS}, {_YEAR_COLUMNS}), array()) AS periods",
+            f"coalesce({_YEAR_TOTAL_COLUMNS}, array()) AS year_totals",
+            "coalesce(quarter_cols, array()) AS quarter_totals",
         )
-        .select("*", computed_once(**_header_readings()))
-    )
-    columns = {
-        "periods": F.when(F.col("header.monthly"), _month_columns()).otherwise(_year_columns()),
-        "year_totals": _year_total_columns(),
-        "quarter_totals": cell_positions("month_cells", is_quarter_total),
-    }
-    layouts = judged.select(
-        *keys,
-        "status",
-        *HEADER,
-        "n_rows",
-        "last_row",
-        *(F.coalesce(found, F.array()).alias(name) for name, found in columns.items()),
     )
     if strict:
         RejectedSheetError.raise_for(rejected_sheets(layouts, keys), "sheets were rejected")
@@ -103,9 +115,9 @@ def accepted_sheets(layouts: DataFrame) -> DataFrame:
 
 def rejected_sheets(layouts: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
     """The sheets that cannot be read, with their ``status`` and a ``reason`` in words."""
-    reasons = F.create_map(*(F.lit(text) for entry in REJECTION_REASONS.items() for text in entry))
-    return layouts.where(f"status != '{ACCEPTED}'").select(
-        *keys, "status", F.try_element_at(reasons, "status").alias("reason")
+    rejected = layouts.where(f"status != '{ACCEPTED}'")
+    return rejected.selectExpr(*keys, "status", "status AS reason").replace(
+        REJECTION_REASONS, subset="reason"
     )
 
 
@@ -124,62 +136,41 @@ def cell_positions(cells: Column | str, test: Callable[[Column], Column]) -> Col
 
 
 def _sheet_heads(grid: DataFrame, keys: Sequence[str], last_header_row: int) -> DataFrame:
-    """Each sheet's extent, and those of its top rows that mention a year or a month."""
-    near_top = F.when(F.col("row_idx").between(0, last_header_row), F.col("cells"))
-    rows = grid.select(
-        *keys, "row_idx", "cells", F.array_size(F.filter(near_top, is_month)).alias("n_months")
+    """Each sheet's extent, and those of its top rows that can be part of a header."""
+    n_months, head = _head_row(last_header_row)
+    aggregates = (
+        "sort_array(collect_set(head)) AS head",
+        "max(width) AS width",
+        "count(*) AS n_rows",
+        "max(row_idx) AS last_row",
     )
-    may_be_header = F.expr(
-        "n_months > 0 OR n_months = 0 AND array_join(cells, ' ') RLIKE '[0-9]{4}'"
-    )
-    year_cols = cell_positions("cells", is_year).alias("year_cols")
-    head = F.when(may_be_header, F.struct("row_idx", year_cols, "n_months", "cells"))
     return (
-        rows.select(*keys, "row_idx", F.size("cells").alias("width"), head.alias("head"))
+        grid.withColumn("n_months", n_months)
+        .withColumns({"head": head, "width": F.size("cells")})
         .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_set("head")).alias("head"),
-            F.max("width").alias("width"),
-            F.count("*").alias("n_rows"),
-            F.max("row_idx").alias("last_row"),
-        )
-    )
-
-
-def _header_readings() -> dict[str, Column]:
-    """Each cell of the two header rows read as a year or a month, and where years are written."""
-    return {
-        "years": F.transform("year_cells", lambda cell: leading_year(strip(cell))),
-        "totalled_years": F.transform("year_cells", totalled_year),
-        "written": cell_positions("year_cells", F.isnotnull),
-        "months": F.transform("month_cells", month_number),
-    }
-
-
-def _year_columns() -> Column:
-    """The unbroken run of year cells that starts right of the labels."""
-    return F.expr(
-        """transform(
-            filter(filter(year_cols, c -> c >= n_labels), (c, place) -> c = n_labels + place),
-            c -> struct(c AS col_idx, years[c] AS year, int(NULL) AS month))"""
+        .agg(*map(F.expr, aggregates))
     )
 
 
-def _month_columns() -> Column:
-    """The month cells right of the labels, each under the merged year cell that covers it."""
-    return F.expr(
-        """filter(
-            flatten(zip_with(written, slice(written, 2, size(years)), (start, stop) -> transform(
-                slice(months, start + 1, coalesce(stop - start, size(months))),
-                (month, offset) -> struct(
-                    start + offset AS col_idx, years[start] AS year, month AS month)))),
-            p -> p.col_idx >= n_labels AND p.year IS NOT NULL AND p.month IS NOT NULL)"""
+@built_once
+def _head_row(last_header_row: int) -> tuple[Column, Column]:
+    """A top row's number of month cells, and its entry in ``head`` if it names a year or month."""
+    near_top = F.expr(f"IF(row_idx BETWEEN 0 AND {last_header_row}, cells, NULL)")
+    is_dated = F.expr("IF(n_months = 0, array_join(cells, ' ') RLIKE '[0-9]{4}', n_months > 0)")
+    year_cols = cell_positions("cells", is_year).alias("year_cols")
+    return (
+        F.array_size(F.filter(near_top, is_month)),
+        F.when(is_dated, F.struct("row_idx", year_cols, "n_months", "cells")),
     )
 
 
-def _year_total_columns() -> Column:
-    return F.expr(
-        """filter(
-            transform(totalled_years, (year, c) -> struct(c AS col_idx, year AS year)),
-            t -> t.year IS NOT NULL)"""
+@built_once
+def _header_readings() -> Column:
+    """Each cell of the two header rows, read in every way that the columns are told apart by."""
+    return computed_once(
+        years=F.transform("year_line.cells", lambda cell: leading_year(strip(cell))),
+        totalled_years=F.transform("year_line.cells", totalled_year),
+        written=cell_positions("year_line.cells", F.isnotnull),
+        months=F.transform("month_line.cells", month_number),
+        quarter_cols=cell_positions("month_line.cells", is_quarter_total),
     )

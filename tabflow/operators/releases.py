@@ -70,7 +70,7 @@ def latest_figures(figures: DataFrame, cell: Sequence[str], *aggregates: Column)
 def replace_older_releases(stored: DataFrame, offers: DataFrame, unified: DataFrame) -> DataFrame:
     """Per publisher and stream, all rows of the newest release that is stored or on offer.
 
-    ``offers`` has one row per release and stream, with its publisher; their rows are in ``unified``.
+    ``offers`` has one row per release and stream, with its publisher; ``unified`` has their facts.
     A release that is stored already is not taken again, so a replay doubles nothing.
     """
     holding, source = ["publisher_id", "stream"], ["release_id", "stream"]
@@ -155,7 +155,8 @@ def layout_changes(layouts: DataFrame, releases: DataFrame) -> DataFrame:
         accepted_sheets(layouts).selectExpr(
             "release_id",
             "dataset",
-            "struct(year_row, n_labels, transform(periods, p -> (p.year, p.month)) AS periods) AS now",
+            "struct(year_row, n_labels, transform(periods, p -> (p.year, p.month)) AS periods)"
+            " AS now",
         )
     )
     earlier = shapes.withColumnsRenamed({"release_id": "previous_release_id", "now": "before"})

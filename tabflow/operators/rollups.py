@@ -92,6 +92,6 @@ def streams_by_province(unified: DataFrame, streams: Sequence[str]) -> DataFrame
         unified.groupBy("release_id", PROVINCE, "year", "stream")
         .agg(total().alias("value"))
         .groupBy("release_id", known.alias(PROVINCE), "year")
-        .agg(*(F.expr(f"sum(value) FILTER (WHERE stream = '{name}') AS {name}") for name in streams))
+        .agg(*(F.expr(f"sum(IF(stream = '{name}', value, NULL)) AS {name}") for name in streams))
         .withColumn("leading_stream", leader)
     )

@@ -38,22 +38,21 @@ def cell_quality(sheets: Sheets) -> DataFrame:
         .withColumn("number", parse_number(F.col("text")))
     )
     counts = texts.groupBy(*sheets.keys).agg(
-        *(F.expr(f"sum(count) FILTER (WHERE {test}) AS {kind}") for kind, test in _CELL_KINDS.items())
+        *(F.expr(f"sum(IF({test}, count, 0)) AS {kind}") for kind, test in _CELL_KINDS.items())
     )
     accepted = accepted_sheets(sheets.layouts).select(*sheets.keys)
     return accepted.join(counts, sheets.keys, "left").fillna(0, list(_CELL_KINDS))
 
 
 def year_total_mismatches(sheets: Sheets) -> DataFrame:
-    """The ``YYYY Total`` cells that differ from their row's months by more than rounding explains."""
+    """The ``YYYY Total`` cells that are further from their row's months than rounding explains."""
     checks = F.expr(
-        """filter(
-            transform(
-                filter(year_totals,
-                       t -> t.col_idx >= n_labels AND NOT array_contains(periods.col_idx, t.col_idx)),
-                t -> struct(t.col_idx, t.year,
-                            filter(periods, p -> p.year = t.year).col_idx AS month_cols)),
-            check -> size(check.month_cols) > 0)"""
+        """transform(
+            filter(year_totals, t -> t.col_idx >= n_labels
+                                     AND NOT array_contains(periods.col_idx, t.col_idx)
+                                     AND array_contains(periods.year, t.year)),
+            t -> struct(
+                t.col_idx, t.year, filter(periods, p -> p.year = t.year).col_idx AS month_cols))"""
     )
     layouts = sheets.layouts.where("month_row IS NOT NULL").withColumn("checks", checks)
 

@@ -7,11 +7,12 @@ order-dependent work never sees one row per period.
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset
 from tabflow.functions.counts import parse_count
+from tabflow.functions.evaluation import built_once
 from tabflow.functions.periods import period_text
 from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import FOOTER, KEPT, STRAY, label_rows
@@ -22,6 +23,8 @@ from tabflow.settings import SHEET_BLOCK_ROWS
 
 POSITION = ("row_idx", "col_idx")
 
+_PERIOD = "col_idx, year, month"
+
 
 def sheets_of(grid: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The part of a grid that belongs to ``datasets``."""
@@ -43,7 +46,6 @@ class Sheets:
         self.grid = grid
         self.datasets = tuple(datasets)
         self.keys = list(keys)
-        self._rules = {dataset.name: dataset.body for dataset in datasets}
         self._block_rows = SHEET_BLOCK_ROWS.get(grid.sparkSession)
         self.layouts, (last_row, n_rows) = materialise_measured(
             detect_layouts(grid, datasets, keys), "max(last_row)", "sum(n_rows)"
@@ -72,7 +74,7 @@ class Sheets:
         """The rows below the header of each accepted sheet, once each, beside its layout.
 
         A layout is repeated for every block of its sheet, so that the join spreads a tall sheet
-        over many tasks.
+        over many tasks. The windows that follow reuse the join's shuffle.
         """
         block = [*self.keys, "block"]
         blocks = accepted_sheets(self.layouts).selectExpr(
@@ -82,7 +84,7 @@ class Sheets:
         return (
             self.grid.selectExpr("*", f"row_idx DIV {self._block_rows} AS block")
             .repartition(self._n_tasks, *block)
-            .join(blocks, block)
+            .join(blocks.hint("shuffle_hash"), block)
             .where("row_idx > coalesce(month_row, year_row)")
             .withColumn("_next_row", next_row)
             .where("NOT row_idx <=> _next_row")
@@ -100,7 +102,7 @@ class Sheets:
         ]
         is_tall = F.col("last_row") >= self._block_rows
         short = self.with_layouts(self.layouts.where(~is_tall)).body().selectExpr("*", *labels)
-        result = label_rows(short, SheetScan(self.keys), self._rules, trim=trim)
+        result = label_rows(short, SheetScan(self.keys), self.datasets, trim=trim)
         if not self._has_tall_sheet:
             return result
 
@@ -108,7 +110,7 @@ class Sheets:
         row = [*self.keys, "block", "row_idx", "n_labels"]
         tall = materialise(self.with_layouts(self.layouts.where(is_tall)).body())
         narrow = tall.selectExpr(*row, *labels)
-        scanned = label_rows(narrow, TallSheetScan(self.keys), self._rules, trim=trim)
+        scanned = label_rows(narrow, TallSheetScan(self.keys), self.datasets, trim=trim)
         return result.unionByName(tall.join(scanned, row))
 
     def audit(self, labelled: DataFrame | None = None) -> DataFrame:
@@ -149,17 +151,24 @@ class Extraction:
         self._lines = materialise(sheets.labelled(trim=trim).selectExpr(*line, *periods))
 
     def facts(self, dataset: Dataset, ids: Sequence[str] = ("release_id", *POSITION)) -> DataFrame:
-        """One fact per kept row and period of ``dataset``, zeros included, starting with ``ids``."""
+        """One fact per kept row and period of ``dataset``, zeros included, led by ``ids``."""
         origins = dict(zip(dataset.sheet_labels, LABELS))
         labels = [f"{origins[name]} AS {name}" for name in dataset.extracted_labels]
-        count = parse_count(F.get("cells", "col_idx"), padded_marker=dataset.body.padded_marker)
         return (
             self._lines.where(f"dataset = '{dataset.name}' AND fate = '{KEPT}'")
-            .selectExpr("* EXCEPT (col_idx, year, month)", "inline(arrays_zip(col_idx, year, month))")
-            .withColumns({"year_month": period_text(F.col("year"), F.col("month")), "value": count})
+            .selectExpr(f"* EXCEPT ({_PERIOD})", f"inline(arrays_zip({_PERIOD}))")
+            .withColumns(_fact_columns(dataset))
             .selectExpr(*ids, *labels, *dataset.measures)
         )
 
     def audit(self) -> DataFrame:
         """:meth:`Sheets.audit` for exactly these facts."""
         return self._sheets.audit(self._lines)
+
+
+@built_once
+def _fact_columns(dataset: Dataset) -> dict[str, Column]:
+    return {
+        "year_month": period_text(F.col("year"), F.col("month")),
+        "value": parse_count(F.get("cells", "col_idx"), padded_marker=dataset.body.padded_marker),
+    }

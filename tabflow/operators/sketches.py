@@ -17,14 +17,12 @@ def count_series(unified: DataFrame, precision_bits: int = 14) -> DataFrame:
     """
     # The hash passes over nulls; the flags keep (null, 'a') apart from ('a', null).
     series = F.xxhash64("release_id", *UNIFIED_LABELS, *map(F.isnull, UNIFIED_LABELS))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("series", precision_bits))
     return (
         details(unified)
         .select("stream", "year", series.alias("series"))
         .groupBy("stream", "year")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("series", precision_bits)).alias("approx_series"),
-        )
+        .agg(F.count("*").alias("n_rows"), estimate.alias("approx_series"))
     )
 
 

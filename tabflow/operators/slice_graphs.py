@@ -170,7 +170,9 @@ class LargeSlices:
         if "position" in columns:
             nodes = nodes.join(self._positions(), NODE, "left")
         if "parent_value" in columns:
-            parents = self._nodes.selectExpr(*SLICE, "label AS first_parent", "value AS parent_value")
+            parents = self._nodes.selectExpr(
+                *SLICE, "label AS first_parent", "value AS parent_value"
+            )
             nodes = nodes.join(parents, [*SLICE, "first_parent"], "left")
         return nodes.select(*NODE, *columns)
 
@@ -208,7 +210,8 @@ class LargeSlices:
             *SLICE, "target AS label", "1 AS level", "-first_link AS earliness"
         )
         inner = below_root.where("source NOT IN (root, target)").select(*SLICE, "source", "target")
-        reached = spread_minimum(inner, tops, SLICE, {"level": "level + 1", "earliness": "earliness"})
+        offers = {"level": "level + 1", "earliness": "earliness"}
+        reached = spread_minimum(inner, tops, SLICE, offers)
         branches = tops.selectExpr(*SLICE, "earliness", "label AS branch")
         roots = self._nodes.where("label = root").selectExpr(*NODE, "0 AS level")
         return materialise(
@@ -249,4 +252,5 @@ class LargeSlices:
             SLICE,
         )
         order = [F.asc_nulls_last("level"), "trail"]
-        return number_rows(chains.where("value > 0"), SLICE, order, "position").select(*NODE, "position")
+        live = number_rows(chains.where("value > 0"), SLICE, order, "position")
+        return live.select(*NODE, "position")

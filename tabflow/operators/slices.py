@@ -146,9 +146,10 @@ def absent_entries(entries: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.bit_or("bit").alias("mask"), F.max("salt").alias("salt"))
         .withColumn("on_earlier_pages", so_far - F.bit_count("mask"))
     )
-    salted = entries.join(charts, GRAPH).withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
+    salts = F.expr("explode(sequence(0, n_salts - 1))")
+    position = F.expr("int(rank - on_earlier_pages - bit_count(mask & (bit - 1)))")
     return (
-        pages.join(salted, [*GRAPH, "page", "salt"])
+        pages.join(entries.join(charts, GRAPH).withColumn("salt", salts), [*GRAPH, "page", "salt"])
         .where("mask & bit = 0")
-        .withColumn("position", F.expr("int(rank - on_earlier_pages - bit_count(mask & (bit - 1)))"))
+        .withColumn("position", position)
     )

@@ -53,8 +53,8 @@ def conform(facts: DataFrame, dataset: Dataset, undated_year: int = UNDATED_YEAR
         return name if name in present else f"CAST(NULL AS {data_type})"
 
     if "year" not in present:
-        dated = "year_month" in present
-        facts = facts.withColumn("year", leading_year("year_month") if dated else F.lit(undated_year))
+        year = leading_year("year_month") if "year_month" in present else F.lit(undated_year)
+        facts = facts.withColumn("year", year)
     origins = dict(zip(CATEGORIES, dataset.levels))
     return facts.selectExpr(
         "release_id",
@@ -70,7 +70,7 @@ def conform(facts: DataFrame, dataset: Dataset, undated_year: int = UNDATED_YEAR
 def conform_records(
     records: DataFrame, datasets: Iterable[Dataset], undated_year: int = UNDATED_YEAR
 ) -> DataFrame:
-    """The defaults of :func:`conform` for scanned CSV records, where every file has its own columns."""
+    """The defaults of :func:`conform` for CSV records, of which each file has its own columns."""
     year = (
         F.when(F.col("has_year"), F.col("year"))
         .when(F.col("has_year_month"), leading_year("year_month"))

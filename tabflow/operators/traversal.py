@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tabflow.operators.summary import union_all
 from tabflow.runtime import materialise, materialise_counted
 
+_ENDS = ("source", "target")
+
 
 def spread_minimum(
     edges: DataFrame, seeds: DataFrame, keys: Sequence[str], offers: Mapping[str, str]
@@ -77,14 +79,28 @@ def climb(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
-    """Each ``label`` at an end of the undirected ``pairs``, with the smallest ``group`` member."""
-    edges = materialise(
-        pairs.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
-    )
-    seeds = edges.groupBy(F.col("source").alias("label")).agg(
-        F.expr("min(least(source, target)) AS group")
-    )
-    return spread_minimum(edges, seeds, [], {"group": "group"})
+    """Each ``label`` that ``pairs`` link to another, with the smallest member of its ``group``.
+
+    Every node hands first its larger neighbours, then its smaller ones, over to the smallest node
+    it knows, until each group is a star. Long chains collapse in a logarithmic number of passes
+    (Kiveris and others, "Connected Components in MapReduce and Beyond", 2014).
+    """
+    edges = pairs.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    while True:
+        edges = materialise(edges.where("high != low").distinct())
+        nodes, n_unsettled = materialise_counted(
+            edges.selectExpr("stack(2, high, low, low, high) AS (label, neighbour)")
+            .groupBy("label")
+            .agg(F.expr("min(least(label, neighbour)) AS group"), F.count("*").alias("degree")),
+            "group != label AND degree > 1",
+        )
+        if not n_unsettled:
+            return nodes.drop("degree")
+        edges = edges.join(nodes, F.expr("low = label")).selectExpr("high", "group AS low")
+        lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+        edges = edges.join(lowest, "high").selectExpr(
+            "IF(low = lowest, high, low) AS high", "lowest AS low"
+        )
 
 
 def cycle_groups(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,12 +120,10 @@ def cycle_groups(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         marks = materialise(_smallest_both_ways(edges, keys))
         settled, unsettled = marks.where("above = below"), marks.where("above != below")
         found.append(settled.selectExpr(*keys, "label", "above AS group", "false AS loops"))
-        edges, n_edges = _trim_loose_ends(
-            edges.join(unsettled.withColumnRenamed("label", "source"), [*keys, "source"])
-            .join(unsettled.withColumnRenamed("label", "target"), [*keys, "target", "above", "below"])
-            .select(*keys, "source", "target"),
-            keys,
-        )
+        sources, targets = (unsettled.withColumnRenamed("label", end) for end in _ENDS)
+        edges = edges.join(sources, [*keys, "source"])
+        edges = edges.join(targets, [*keys, "target", "above", "below"]).select(*keys, *_ENDS)
+        edges, n_edges = _trim_loose_ends(edges, keys)
     members = (
         union_all(found)
         .groupBy(*keys, "label")
@@ -127,9 +141,8 @@ def _trim_loose_ends(edges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """Drop the edges that nothing leads into or out of: in a tree-like graph, most of them."""
     entered = edges.selectExpr(*keys, "target AS source")
     left = edges.selectExpr(*keys, "source AS target")
-    return materialise_counted(
-        edges.join(entered, [*keys, "source"], "left_semi").join(left, [*keys, "target"], "left_semi")
-    )
+    edges = edges.join(entered, [*keys, "source"], "left_semi")
+    return materialise_counted(edges.join(left, [*keys, "target"], "left_semi"))
 
 
 def _smallest_both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,10 +151,9 @@ def _smallest_both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     both_ways = edges.selectExpr(
         *keys, "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
     )
+    first_offers = "stack(2, source, source, target, least(source, target)) AS (label, smallest)"
     seeds = (
-        both_ways.selectExpr(
-            *directed, "stack(2, source, source, target, least(source, target)) AS (label, smallest)"
-        )
+        both_ways.selectExpr(*directed, first_offers)
         .groupBy(*directed, "label")
         .agg(F.min("smallest").alias("smallest"))
     )

@@ -25,7 +25,7 @@ def open_charts(spark: SparkSession, links_path: str, selection: Selection | Non
 def render_charts(
     spark: SparkSession, links_path: str, output: str, selection: Selection | None = None
 ) -> None:
-    """Write the drawn nodes and links, the zero-flow list and the menus as JSON under ``output``."""
+    """Write the drawn nodes and links, the zero-flow list and the menus to ``output`` as JSON."""
     links = read_links(spark, links_path)
     charts = Charts(links, selection)
     parts = {

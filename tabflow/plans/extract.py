@@ -53,7 +53,7 @@ def extract_grid(
     * ``quarantine/sheets.json``: the sheets whose header is not usable, and why.
 
     A dataset without a usable sheet is skipped with a warning. With ``trim`` off, rows below the
-    grand total are kept. With ``strict``, a rejected sheet fails the job before anything is written.
+    grand total are kept. With ``strict``, a rejected sheet fails the job before any write.
     """
     spark = grid.sparkSession
     sheets = Sheets(grid, datasets)
@@ -93,8 +93,8 @@ def extract_in_batches(
 ) -> FactStore:
     """Extract the sheets that the store has not finished yet, in up to ``n_batches`` batches.
 
-    The job can be stopped at any moment, or told to stop after a number of batches. Running it again
-    picks up the rest, and changes nothing if there is none.
+    The job can be stopped at any moment, or told to stop after a number of batches. Running it
+    again picks up the rest, and changes nothing if there is none.
     """
     grid = read_grid(spark, grid_path)
     store = FactStore(spark, store_path, SHEET)

@@ -73,7 +73,9 @@ def merge_revisions(
     return table.read().select("publisher_id", *cell, "release_id", "value")
 
 
-def store_history(facts: DataFrame, releases: DataFrame, cell: Sequence[str], path: str) -> DataFrame:
+def store_history(
+    facts: DataFrame, releases: DataFrame, cell: Sequence[str], path: str
+) -> DataFrame:
     """Write every version of every detail cell as a Parquet table, and return it as stored."""
     return store_parquet(figure_versions(facts, releases, cell), path)
 

@@ -60,13 +60,14 @@ def summarise(spark: SparkSession, tables: Mapping[Dataset, DataFrame], output:
 def summarise_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Total the details of a folder of fact CSV files, whatever columns each of them has.
 
-    Writes ``summary.csv``, ``missing_inputs.json`` and ``quarantine/records.json`` under ``output``.
+    Writes ``summary.csv``, ``missing_inputs.json`` and ``quarantine/records.json`` to ``output``.
     """
     files = FACT_FILES.read(spark, folder)
     records = materialise(scan_records(files).drop(*LABEL_COLUMNS))
+    totals = yearly_totals(conform_records(well_formed(records), DATASETS))
     summary, *_ = run_together(
         spark,
-        lambda: _write_summary(materialise(yearly_totals(conform_records(well_formed(records), DATASETS))), output),
+        lambda: _write_summary(materialise(totals), output),
         partial(quarantine, malformed(records), output, "records"),
         partial(_warn_about_gaps, files, f"{output}/missing_inputs.json"),
     )

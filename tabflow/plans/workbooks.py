@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.datasets import CHARTED, DATASETS, Dataset
+from tabflow.errors import RejectedSheetError
+from tabflow.operators.layout import SHEET
 from tabflow.plans.extract import extract_grid
 from tabflow.plans.flows import export_flows
 from tabflow.plans.summary import summarise
@@ -18,7 +20,7 @@ from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import read_csv, store_parquet
 from tabflow.sources.quarantine import quarantine
-from tabflow.sources.tables import fact_csv_path
+from tabflow.sources.tables import ONLY_RELEASE, fact_csv_path
 from tabflow.sources.workbooks import DATA_TABS, EVERY_TAB, DecodedWorkbooks, TabChoice
 
 
@@ -46,18 +48,37 @@ def extract_folder(
     strict: bool = False,
 ) -> dict[Dataset, DataFrame]:
     """Extract the last readable download of each release and dataset; see :func:`extract_grid`."""
-    files = WORKBOOKS.read(spark, source)
-    unwanted = [dataset.name for dataset in DATASETS if dataset not in datasets]
-    workbooks = DecodedWorkbooks(files.where(~F.col("dataset").isin(unwanted).eqNullSafe(True)), tabs)
-    latest = workbooks.sheets(latest_only=True).select("release_id", "dataset", "row_idx", "cells")
-    grid, _ = run_together(
-        spark,
-        partial(materialise, latest),
-        partial(quarantine, workbooks.failures(), output, "workbooks"),
-    )
+    # Files of an unknown dataset stay in, so that they are reported.
+    unwanted = F.col("dataset").isin([kind.name for kind in DATASETS if kind not in datasets])
+    files = WORKBOOKS.read(spark, source).where(~unwanted.eqNullSafe(True))
+    grid = _latest_sheets(DecodedWorkbooks(files, tabs), output)
     return extract_grid(grid, output, datasets, trim=trim, strict=strict)
 
 
+def extract_workbook(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    dataset: Dataset,
+    *,
+    tabs: TabChoice = DATA_TABS,
+    trim: bool = True,
+) -> DataFrame:
+    """Extract one workbook, whatever its name, as a release of its own; fail if it is unusable."""
+    download = spark.read.load(path, "binaryFile").selectExpr(
+        f"{ONLY_RELEASE}L AS release_id",
+        f"'{dataset.name}' AS dataset",
+        "0L AS workbook_id",
+        "content",
+    )
+    workbook = DecodedWorkbooks(WORKBOOKS.named(download), tabs)
+    verdict = workbook.verdicts().first()
+    if verdict is None or verdict.status != "ok":
+        raise RejectedSheetError(f"{path}: {verdict.reason if verdict else 'the file is empty'}")
+    grid = _latest_sheets(workbook, output)
+    return extract_grid(grid, output, [dataset], trim=trim, strict=True)[dataset]
+
+
 def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFrame:
     """From workbooks to the six fact CSV tables and ``summary.csv``, all in ``processed``.
 
@@ -74,3 +95,13 @@ def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFr
 def chart_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     """From workbooks to the five charted fact tables and their graphs; see :func:`export_flows`."""
     return export_flows(extract_folder(spark, source, output, CHARTED), output)
+
+
+def _latest_sheets(workbooks: DecodedWorkbooks, output: str) -> DataFrame:
+    latest = workbooks.sheets(latest_only=True).select(*SHEET, "row_idx", "cells")
+    grid, _ = run_together(
+        latest.sparkSession,
+        partial(materialise, latest),
+        partial(quarantine, workbooks.failures(), output, "workbooks"),
+    )
+    return grid

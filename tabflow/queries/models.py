@@ -38,7 +38,8 @@ def route_workbook_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This finds data behind a cover tab or on a renamed tab, which the usual choice of tab misses.
     """
-    workbooks = DecodedWorkbooks(WORKBOOKS.named(read_table(spark, data_dir, "workbooks")), EVERY_TAB)
+    files = WORKBOOKS.named(read_table(spark, data_dir, "workbooks"))
+    workbooks = DecodedWorkbooks(files, EVERY_TAB)
     model = train(read_table(spark, data_dir, "sheet_rows"))
     return predict(workbooks.sheets(), model, ["workbook_id", "sheet_index", "sheet_name"])
 

@@ -1,8 +1,8 @@
 """What the queries compute, stated a second time as plain DuckDB SQL for the tests to compare with.
 
 ``sql/<query>.sql`` states one query over views named after the input tables. A statement may select
-from another by its file name, including the building blocks in ``sql/shared``. The SQL is written to
-be obviously right on small data, and shares no logic with the Spark code.
+from another by its file name, including the building blocks in ``sql/shared``. The SQL is written
+to be obviously right on small data, and shares no logic with the Spark code.
 """
 
 import re

@@ -55,4 +55,5 @@ def label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category label with the most used of its variant spellings."""
-    return group_spellings(unify_details(read_fact_tables(spark, data_dir, CATEGORISED)), CATEGORIES)
+    unified = unify_details(read_fact_tables(spark, data_dir, CATEGORISED))
+    return group_spellings(unified, CATEGORIES)

@@ -47,6 +47,8 @@ def stream_release_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, ["releases"], arrivals_job)
 
 
-def _backfill(spark: SparkSession, data_dir: str, names: Iterable[str], job: JobFactory) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, names: Iterable[str], job: JobFactory
+) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in names}
     return backfill_tables(tables, job, new_run_folder(spark, "stream"))

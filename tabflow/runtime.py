@@ -4,28 +4,41 @@ Everything a job sets aside goes to the folder named by ``spark.checkpoint.dir``
 executors can reach, so losing an executor never loses an intermediate result.
 """
 
+import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        # Spark applies the setting only if it was there at start-up, and adds a subfolder to it.
+        if not current or not posixpath.dirname(current).endswith(_bare_path(configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not _LOCAL_MASTER.fullmatch(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabflow-"))
     return context.getCheckpointDir()
 
 
+def _bare_path(folder: str) -> str:
+    return posixpath.normpath(urlsplit(folder).path)
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """An unused location in the shared folder, for one run of a job."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,7 @@ class Setting:
         return value
 
 
-# The most narrow rows of one group that a single task sorts or fits. Larger groups are split.
+# The most narrow rows of one group that a single task sorts. Larger groups are split.
 MAX_GROUP_ROWS = Setting("spark.tabflow.maxGroupRows", 500_000)
 
 # The height of the blocks a tall sheet is cut into. One sheet row can become hundreds of facts.

@@ -64,7 +64,8 @@ class FileKind:
             if entry.size == 0 and entry.extension == self.extension
         ]
         listing = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-        return self._identified(listing.coalesce(1).selectExpr("*", "0L AS length", "X'' AS content"))
+        empty = listing.coalesce(1).selectExpr("*", "0L AS length", "X'' AS content")
+        return self._identified(empty)
 
     @property
     def _scan_options(self) -> dict[str, str]:
@@ -98,7 +99,7 @@ FACT_FILES = FileKind(("release_id", "dataset"), "csv")
 
 
 def _save_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write under a hidden name, then rename: a retried task or a watcher never sees half a file."""
+    """Write under a hidden name, then rename, so that a lost task never leaves half a file."""
     files, folder = open_with_arrow(folder_uri)
     for batch in batches:
         paths = [f"{folder}/{name}" for name in batch["name"].to_pylist()]

@@ -45,8 +45,8 @@ def scan_records(files: DataFrame) -> DataFrame:
     ``has_year`` and ``has_year_month`` for the file's header. A malformed record has a ``reason``
     and its raw ``record`` text; both are null otherwise.
     """
-    # Quoted line breaks mean that a file must be cut from its start, by one task. The far larger job
-    # of parsing and checking its records is spread out if the file is big.
+    # Quoted line breaks mean that a file must be cut from its start, by one task. The far larger
+    # job of parsing and checking its records is spread out if the file is big.
     is_big = F.col("length") > MAX_FILE_BYTES.get(files.sparkSession)
     cores = files.sparkSession.sparkContext.defaultParallelism
     spread = _cut_records(files.where(is_big)).repartition(cores, "file", "record_number")
@@ -121,8 +121,8 @@ def _cut_records(files: DataFrame) -> DataFrame:
     return (
         files.select(*_FILE, computed_once(records=records))
         .select("*", computed_once(header=_fields(F.get("records", 0))))
-        .select(*_FILE, "records", F.size("header").alias("n_columns"), positions.alias("positions"))
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_number, record)")
+        .withColumns({"n_columns": F.size("header"), "positions": positions})
+        .selectExpr("* EXCEPT (header, records)", "posexplode(records) AS (record_number, record)")
         .where("record_number > 0")
     )
 

@@ -1,10 +1,11 @@
 """Extracted facts, appended batch by batch, with a ledger of what became of every sheet.
 
-A batch writes its facts, quarantine and ledger entries into ``batch=<number>`` folders and then
-leaves a marker. Readers look no further than the last marker, so an unfinished batch is never
-counted, and the next attempt writes over it.
+Each attempt at a batch writes its facts, quarantine and ledger entries into partitions of its own,
+and then leaves a marker. Readers see only the partitions that have a marker, so what an unfinished
+attempt left behind is never counted.
 """
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -37,8 +38,7 @@ class FactStore:
     @property
     def next_batch(self) -> int:
         """The lowest batch number that is still free."""
-        names = Location(self._spark, f"{self._path}/commits").child_names()
-        return max((int(name) for name in names if name.isdigit()), default=-1) + 1
+        return max(self._commits(), default=-1) + 1
 
     def append(self, batch: int, sheets: Sheets, failures: DataFrame | None = None) -> None:
         """Extract and store ``sheets`` as one batch.
@@ -55,14 +55,13 @@ class FactStore:
             "quarantine": quarantine,
             "ledger": loaded.unionByName(quarantine.drop("reason")),
         }
-        run_together(
-            self._spark,
-            *(
-                partial(rows.write.parquet, f"{self._path}/{name}/batch={batch}", mode="overwrite")
-                for name, rows in outputs.items()
-            ),
+        attempt = f"{batch}-{uuid.uuid4().hex[:8]}"
+        writes = (
+            partial(rows.write.parquet, f"{self._path}/{name}/attempt={attempt}")
+            for name, rows in outputs.items()
         )
-        Location(self._spark, f"{self._path}/commits/{batch}").publish_text("")
+        run_together(self._spark, *writes)
+        Location(self._spark, f"{self._path}/commits/{attempt}.done").publish_text("")
 
     def ledger(self) -> DataFrame:
         """The ``status`` of every finished sheet."""
@@ -92,8 +91,14 @@ class FactStore:
         figures = ["fact_rows", "subtotal_rows", "detail_value"]
         return self.ledger().join(counts, self.keys, "left").fillna(0, figures)
 
+    def _commits(self) -> dict[int, str]:
+        """The attempt that finished each batch."""
+        names = Location(self._spark, f"{self._path}/commits").child_names()
+        attempts = [name.removesuffix(".done") for name in names if name.endswith(".done")]
+        return {int(attempt.partition("-")[0]): attempt for attempt in attempts}
+
     def _read(self, name: str, columns: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{schema_of([*self.keys, *columns])}, batch bigint")
-        end = self.next_batch
-        table = reader.parquet(f"{self._path}/{name}") if end else reader.parquet()
-        return table.where(f"batch < {end}").drop("batch")
+        attempts = list(self._commits().values())
+        folders = [f"{self._path}/{name}"] if attempts else []
+        reader = self._spark.read.schema(schema_of([*self.keys, *columns, "attempt"]))
+        return reader.parquet(*folders).where(F.col("attempt").isin(attempts)).drop("attempt")

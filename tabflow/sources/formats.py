@@ -1,8 +1,14 @@
-"""CSV and JSON as other tools expect them. A write creates its folder, or replaces it."""
+"""CSV, JSON and Parquet as other tools expect them.
 
-from pyspark.sql import DataFrame, SparkSession
+A write creates its folder, or replaces the output of an earlier write. It refuses to replace
+anything else.
+"""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tabflow.sources.filesystem import Location
+
 # Quotes are doubled, a backslash is plain text, and white space is part of a value.
 _CSV_DIALECT = {
     "header": True,
@@ -14,7 +20,7 @@ _CSV_DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files with a header. Null and empty text are both an empty field."""
-    frame.write.csv(path, mode="overwrite", emptyValue="", lineSep="\n", **_CSV_DIALECT)
+    _replacing(frame, path).csv(path, emptyValue="", lineSep="\n", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -41,7 +47,7 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write one JSON document per line, with nulls spelt out and non-ASCII text unescaped."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(frame, path).json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -51,5 +57,15 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table, without a shuffle, and return it as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    _replacing(frame, path).parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites ``path``, provided that all it holds was written by Spark."""
+    spark = frame.sparkSession
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        for name in Location(spark, path).child_names():
+            if not name.startswith(("part-", "_", ".")) and "=" not in name:
+                raise FileExistsError(f"{path} is not earlier output: it holds {name}")
+    return frame.write.mode("overwrite")

@@ -11,7 +11,7 @@ logger = logging.getLogger(__name__)
 
 
 def quarantine(problems: DataFrame, output: str, name: str) -> int:
-    """Write ``problems`` to ``quarantine/<name>.json`` under ``output``, and return their number."""
+    """Write ``problems`` to ``quarantine/<name>.json`` under ``output``; return their number."""
     path = f"{output}/quarantine/{name}.json"
     observation = Observation()
     write_json(problems.observe(observation, F.count("*").alias("count")), path)

@@ -65,7 +65,7 @@ class SnapshotTable:
     def rewrite(
         self, version: int, affected: DataFrame, update: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the buckets of the ``affected`` values of ``bucket_by`` by ``update(their rows)``.
+        """Replace the buckets of the ``affected`` values of ``bucket_by`` by ``update(rows)``.
 
         ``update`` must pass on the rows of other values that share those buckets.
         """

@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. Nothing is ever inferred from the data."""
+"""The input tables and their declared schemas. Types are never guessed from the data."""
 
 import logging
 from collections.abc import Iterable, Sequence
@@ -11,6 +11,9 @@ from tabflow.sources.formats import csv_header, read_csv, read_json
 
 logger = logging.getLogger(__name__)
 
+# The release of input that does not name one.
+ONLY_RELEASE = 0
+
 # A column has the same type wherever it appears. Columns not listed here are text.
 COLUMN_TYPES = {
     "release_id": "bigint",
@@ -68,11 +71,16 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """A long or wide fact table: CSV if the path ends in ``.csv``, otherwise Parquet.
 
-    A CSV header says which columns there are; :data:`COLUMN_TYPES` declares their types.
+    A CSV header says which columns there are; :data:`COLUMN_TYPES` declares their types. A table
+    without a ``release_id`` is a single release.
     """
     if path.endswith(".csv"):
-        return read_csv(spark, path, schema_of(csv_header(spark, path)))
-    return spark.read.parquet(path)
+        facts = read_csv(spark, path, schema_of(csv_header(spark, path)))
+    else:
+        facts = spark.read.parquet(path)
+    if "release_id" in facts.columns:
+        return facts
+    return facts.selectExpr(f"{ONLY_RELEASE}L AS release_id", "*")
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:

@@ -118,7 +118,7 @@ class Workbook:
         return links
 
     def _merged_ranges(self, member: str) -> set[MergedRange]:
-        """Merges are listed after the cells; a quick byte scan saves holding the sheet in memory."""
+        """Merges come after the cells; a quick byte scan saves holding the sheet in memory."""
         ranges, window = set(), b""
         with self._archive.open(member) as stream:
             while chunk := stream.read(1 << 20):

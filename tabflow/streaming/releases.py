@@ -9,7 +9,9 @@ from tabflow.operators.releases import latest_figures, with_publisher
 from tabflow.streaming.jobs import StreamJob, upsert_job, watch_table
 
 
-def latest_figures_job(spark: SparkSession, inbox: str, store: str, releases: DataFrame) -> StreamJob:
+def latest_figures_job(
+    spark: SparkSession, inbox: str, store: str, releases: DataFrame
+) -> StreamJob:
     """Keep each publisher's latest humanitarian-permit figure per country and month.
 
     ``n_releases`` counts the releases that have had the cell.
@@ -26,7 +28,9 @@ def latest_figures_job(spark: SparkSession, inbox: str, store: str, releases: Da
     )
 
 
-def arrivals_job(spark: SparkSession, inbox: str, store: str, late_after_days: int = 30) -> StreamJob:
+def arrivals_job(
+    spark: SparkSession, inbox: str, store: str, late_after_days: int = 30
+) -> StreamJob:
     """Keep, per UTC month of publication, how many releases have come in and how late."""
     published = utc_date("published_at")
     month = period_text(F.year(published), F.month(published)).alias("published_month")

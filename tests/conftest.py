@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tabflow.session import build_session
-from tabflow.settings import MAX_FILE_BYTES, MAX_GROUP_ROWS, MAX_PACKED_EDGES, SHEET_BLOCK_ROWS
 from tests.support.awkward import add_awkward_rows
 from tests.support.compare import connect
+from tests.support.running import lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC, so that a result that leans on the session's zone fails.
@@ -64,10 +67,5 @@ def awkward_db(awkward_dir):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Lower the size limits so far that small test data takes the paths meant for huge groups."""
-    limits = {MAX_GROUP_ROWS: 7, SHEET_BLOCK_ROWS: 16, MAX_PACKED_EDGES: 9, MAX_FILE_BYTES: 99}
-    for setting, value in limits.items():
-        spark.conf.set(setting.key, value)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting.key)
+    with lowered_limits(spark):
+        yield

@@ -29,7 +29,8 @@ CELLS = [
 TOP_LABELS = [
     *["North Total", "North - Total", " North\u00a0TOTAL ", "South", "South -", "Total - Total"],
     *["Area not stated Total", "province/TERRITORY not stated total", " other offices", "- Total"],
-    *["Province", "TERRITORY", "country of citizenship", "  ", "nan", "None", " total ", "Subtotal"],
+    *["Province", "TERRITORY", "country of citizenship", "  ", "nan", "None"],
+    *[" total ", "Subtotal"],
 ]
 NODES = ["a", "b", "c", "a-b", "b-c", "d", "e", "Ａ", "\U0001f600" * 58, 'q"\n', "", "x > y"]
 
@@ -101,7 +102,8 @@ def _header(random: Random, dataset: str) -> tuple[list[Row], int]:
     header = build.get(dataset, quarterly_header)(n_labels, years)
     for row in header:
         for _ in range(len(row) // 25 + (len(row) > 5 and random.random() < 0.3)):
-            odd = [None, "", " 2016 ", "Total 2016", "2016 Total", "1899", "JAN", "\u00a0Jan", "Jan,Feb"]
+            odd = [None, "", " 2016 ", "Total 2016", "2016 Total", "1899"]
+            odd += ["JAN", " Jan", "Jan,Feb"]
             row[random.randrange(len(row))] = random.choice(odd)
     return [[]] * random.choice([0, 0, 0, 0, 0, 1, 6, 9]) + header, n_labels
 
@@ -113,7 +115,8 @@ def _sheet_rows(random: Random) -> Iterator[tuple]:
             width = max(map(len, sheet))
             for _ in range(random.choice([0, 8, 50, 50])):
                 labels = [None] * max(n_labels, 1)
-                for level in random.choices(range(len(labels)), k=random.choice([0, 1, 1, 1, 1, 2])):
+                n_written = random.choice([0, 1, 1, 1, 1, 2])
+                for level in random.choices(range(len(labels)), k=n_written):
                     labels[level] = random.choice(CATEGORIES if level else TOP_LABELS)
                 sheet.append(labels + random.choices(CELLS, k=random.choice([0, 3, width])))
             sheet += random.choice([[], [["Total", None, None, None, "5"], [], ["A footnote"], []]])
@@ -134,5 +137,6 @@ def _links(random: Random) -> Iterator[tuple]:
                 chain = [root, *(f"step {7 * place % 11}" for place in range(11)), "step 3"]
                 pairs = list(zip(chain, chain[1:]))
             for link_idx, pair in zip(random.sample(range(500), len(pairs)), pairs):
-                facets = random.choice(["North", "North", "", "ALL"]), random.choice(["2022", "2023"])
-                yield release_id, root, link_idx, *pair, random.choice(VALUES[1:]), *facets
+                province = random.choice(["North", "North", "", "ALL"])
+                year = random.choice(["2022", "2023"])
+                yield release_id, root, link_idx, *pair, random.choice(VALUES[1:]), province, year

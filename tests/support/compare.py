@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -27,9 +28,9 @@ def bag(*expected: tuple) -> Counter:
     return Counter(expected)
 
 
-def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    actual, expected = database.from_arrow(frame.toArrow()), database.sql(sql)
+    actual, expected = database.from_arrow(result), database.sql(sql)
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
 
     actual_rows, expected_rows = actual.order("ALL").fetchall(), expected.order("ALL").fetchall()

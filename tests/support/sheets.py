@@ -12,7 +12,8 @@ Row = list[str | None]
 
 def parse(text: str) -> list[Row]:
     """One row per line, with cells between bars; an empty cell is null."""
-    return [[cell or None for cell in line.strip().split("|")] for line in text.strip().splitlines()]
+    lines = map(str.strip, text.strip().splitlines())
+    return [[cell or None for cell in line.split("|")] for line in lines]
 
 
 def yearly_header(n_labels: int, years: Iterable[int] = range(2015, 2021)) -> list[Row]:

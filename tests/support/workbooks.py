@@ -36,13 +36,13 @@ def workbook(tabs: Mapping[str, str | Sequence[Row]], shared_strings: str = "")
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     members = [f"worksheets/sheet{len(tabs) - place}.xml" for place in range(len(tabs))]
-    names = (f'<sheet name={quoteattr(name)} r:id="rId{place}"/>' for place, name in enumerate(tabs))
+    names = "".join(f'<sheet name={quoteattr(tab)} r:id="rId{n}"/>' for n, tab in enumerate(tabs))
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", links(("officeDocument", "/xl/workbook.xml")))
         archive.writestr(
             "xl/workbook.xml",
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{"".join(names)}</sheets></workbook>',
+            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{names}</sheets></workbook>',
         )
         targets = [*(("worksheet", member) for member in members), ("sharedStrings", "strings.xml")]
         archive.writestr("xl/_rels/workbook.xml.rels", links(*targets))
@@ -60,8 +60,9 @@ def read_naively(content: bytes | None) -> dict[str, list[Row]] | None:
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def find(member: str, name: str) -> list:
-        present = f"xl/{member}" in archive.namelist()
-        return fromstring(archive.read(f"xl/{member}")).findall(f".//{{*}}{name}") if present else []
+        if f"xl/{member}" not in archive.namelist():
+            return []
+        return fromstring(archive.read(f"xl/{member}")).findall(f".//{{*}}{name}")
 
     strings = ["".join(item.itertext()) for item in find("sharedStrings.xml", "si")]
     links = find("_rels/workbook.xml.rels", "Relationship")

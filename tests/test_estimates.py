@@ -44,7 +44,8 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, tables):
         assert row.n_values == len(values)
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert estimate in values
-            assert np.mean(values < estimate) - 0.005 <= share <= np.mean(values <= estimate) + 0.005
+            assert np.mean(values < estimate) <= share + 0.005
+            assert np.mean(values <= estimate) >= share - 0.005
 
 
 def group_by_all_pairs(uses):
@@ -81,12 +82,13 @@ def test_sample_spellings_equal_all_pairs(spark, sample_dir, sample_db):
 def test_awkward_spellings_equal_all_pairs(spark):
     # Deliberately misspelt labels, made up for the test.
     labels = [
-        *("x" * length for length in range(6, 20)),
+        *("x" * length for length in range(6, 120)),
         *["Café", "CAFE\u0301", " café\t", "Cafe", "NAN", " ", None],
-        *["Seasonal", "Seasonal", "Seasonla", "easonalS", "Season\U0001f600l", "Seasonal\U0001f600"],
+        *["Seasonal", "Seasonal", "Seasonla", "easonalS"],
+        *["Season\U0001f600l", "Seasonal\U0001f600"],
         *["long " * 150 + ending for ending in ("one", "ones", "two")],
     ]
     frame = spark.createDataFrame([(label,) for label in labels], "name string")
     groups = rows(group_spellings(frame, ["name"]))
     assert groups == group_by_all_pairs(Counter(labels))
-    assert groups >= bag(("x" * 19, 1, "x" * 8, 12), ("Seasonla", 1, "Seasonla", 1))
+    assert groups >= bag(("x" * 119, 1, "x" * 8, 112), ("Seasonla", 1, "Seasonla", 1))

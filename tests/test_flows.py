@@ -124,7 +124,12 @@ def test_one_selection_is_rendered(spark, export, tmp_path):
 
 @pytest.mark.parametrize(
     ("selection", "n_edges"),
-    [(Selection(), 8), (Selection("South"), 2), (Selection(year="2020"), 6), (Selection("south"), 0)],
+    [
+        (Selection(), 8),
+        (Selection("South"), 2),
+        (Selection(year="2020"), 6),
+        (Selection("south"), 0),
+    ],
 )
 def test_either_part_of_a_selection_can_be_all(spark, export, selection, n_edges):
     assert select_edges(read_links(spark, f"{export}/links.json"), selection).count() == n_edges
@@ -149,8 +154,9 @@ def test_chain_from_facts_to_chart_equals_sql(spark, awkward_dir, awkward_db):
         JOIN ids t ON t.release_id = e.release_id AND t.label = target
         WHERE reconciled"""
     )
-    opening = f"FROM ({sql['render_chart_nodes']}) WHERE province_territory IS NULL AND year IS NULL"
-    assert_matches_sql(charts.facts_to_chart(spark, awkward_dir).drop("tooltip"), awkward_db, opening)
+    nodes = charts.facts_to_chart(spark, awkward_dir).drop("tooltip").toArrow()
+    opening_view = "province_territory IS NULL AND year IS NULL"
+    assert_matches_sql(nodes, awkward_db, f"{sql['render_chart_nodes']} WHERE {opening_view}")
 
 
 def links_of(spark, pairs):

@@ -10,7 +10,10 @@ from tabflow.functions import counts, display, labels, periods
 
 TEXT_CASES = {
     "strip": (labels.strip, {"\t\u00a0 a b\u202f\u3000": "a b", "\u200ba": "\u200ba", None: None}),
-    "normalise": (labels.normalise, {" a ": "a", " ": None, "nan": None, " NaN": None, "NAN": "NAN"}),
+    "normalise": (
+        labels.normalise,
+        {" a ": "a", " ": None, "nan": None, " NaN": None, "NAN": "NAN"},
+    ),
     "clean_province": (
         labels.clean_province,
         {
@@ -21,21 +24,30 @@ TEXT_CASES = {
             None: None,
         },
     ),
-    "drop_dash_total": (labels.drop_dash_total, {"A - Total": "A", "A-TOTAL": "A", "A Total": "A Total"}),
+    "drop_dash_total": (
+        labels.drop_dash_total,
+        {"A - Total": "A", "A-TOTAL": "A", "A Total": "A Total"},
+    ),
     "drop_exact_dash_total": (
         partial(labels.drop_dash_total, any_case=False),
         {"A - Total": "A", "A - total": "A - total", "A - Total\n": "A - Total\n"},
     ),
     "is_year": (
         periods.is_year,
-        {"1900": True, "2100": True, " 2015 ": True, "1899": False, "2101": False, "2015 Total": False},
+        {
+            **dict.fromkeys(["1900", "2100", " 2015 "], True),
+            **dict.fromkeys(["1899", "2101", "2015 Total"], False),
+        },
     ),
     "month_number": (
         periods.month_number,
         {" Jan ": 1, "Dec": 12, "JAN": None, "Sept": None, "Jan,Feb": None, "": None},
     ),
     "leading_year": (periods.leading_year, {"2016": 2016, "2016 Total": 2016, "Total 2016": None}),
-    "totalled_year": (periods.totalled_year, {" 2016 Total": 2016, "2016": None, "2016 total": None}),
+    "totalled_year": (
+        periods.totalled_year,
+        {" 2016 Total": 2016, "2016": None, "2016 total": None},
+    ),
     "parse_count": (
         counts.parse_count,
         {

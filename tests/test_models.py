@@ -1,5 +1,7 @@
 """The models against direct computations, and their accuracy on data they have not seen."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -28,18 +30,18 @@ def count_of(cell):
 
 def rake_directly(database):
     """The fitted value of every cell, by scaling whole matrices in place."""
-    grid = {
-        (release_id, row_idx): dict(enumerate(cells))
-        for release_id, _, row_idx, cells in database.sql("FROM sheet_rows WHERE dataset = 'hc'").fetchall()
-    }
-    fitted = {}
-    for (release_id, year), cells in database.sql(plain_sql()["extract_hc"]).df().groupby(["release_id", "year"]):
-        sheet = {row_idx: row for (release, row_idx), row in sorted(grid.items()) if release == release_id}
-        total_cols = [col for col, cell in sheet[2].items() if (cell or "").strip() == f"{year} Total"]
-        total_rows = [row for at, row in sheet.items() if at > 4 and (row.get(0) or "").strip().lower() == "total"]
+    grid = defaultdict(dict)
+    for release_id, dataset, row_idx, cells in database.sql("FROM sheet_rows").fetchall():
+        grid[release_id, dataset][row_idx] = dict(enumerate((cell or "").strip() for cell in cells))
+    facts, fitted = database.sql(plain_sql()["extract_hc"]).df(), {}
+    for (release_id, year), cells in facts.groupby(["release_id", "year"]):
+        sheet = grid[release_id, "hc"]
+        total_cols = [col for col, cell in sheet[2].items() if cell == f"{year} Total"]
+        total_rows = [at for at in sheet if at > 4 and sheet[at].get(0, "").lower() == "total"]
+        total_row = sheet[max(total_rows)] if total_rows else {}
         table = cells.pivot(index="row_idx", columns="col_idx", values="value").clip(lower=0)
         row_targets = [count_of(sheet[at].get(min(total_cols, default=None))) for at in table.index]
-        col_targets = [count_of([{}, *total_rows][-1].get(col)) for col in table.columns]
+        col_targets = [count_of(total_row.get(col)) for col in table.columns]
         matrix = table.to_numpy(float)
         for _ in range(20):
             for line, target in [*zip(matrix, row_targets), *zip(matrix.T, col_targets)]:
@@ -72,7 +74,8 @@ def test_trend_equals_least_squares_with_month_constants(spark):
     design = np.column_stack([months / 12, np.eye(12)[months % 12]])
     weights = np.linalg.lstsq(design, noisy, rcond=None)[0]
     rmse = np.sqrt(np.mean((noisy - design @ weights) ** 2))
-    assert sorted(map(tuple, fit_trend(spark.createDataFrame(sums, SUMS), ["series"]).collect())) == [
+    fits = fit_trend(spark.createDataFrame(sums, SUMS), ["series"])
+    assert sorted(rows(fits).elements()) == [
         (0, 30, pytest.approx(weights[0]), pytest.approx(rmse)),
         (1, 30, pytest.approx(84), pytest.approx(0, abs=1e-6)),
     ]
@@ -87,7 +90,9 @@ def test_forecast_against_repeating_last_year(spark, data_root, size, allowance)
             """WITH sums AS (
                 SELECT release_id, province_territory, year, month, year * 12 + month AS t,
                        coalesce(sum(value), 0) AS value
-                FROM facts_study WHERE NOT total_flag AND province_territory IS NOT NULL GROUP BY ALL
+                FROM facts_study
+                WHERE NOT total_flag AND province_territory IS NOT NULL
+                GROUP BY ALL
             ), marked AS (
                 SELECT *, t > max(t) OVER (PARTITION BY release_id, province_territory) - 12 AS held
                 FROM sums
@@ -95,7 +100,8 @@ def test_forecast_against_repeating_last_year(spark, data_root, size, allowance)
                 FROM marked QUALIFY held
                     AND count_if(NOT held) OVER (PARTITION BY release_id, province_territory) >= 24
             )
-            SELECT count_if(actual IS DISTINCT FROM wanted.value OR NOT predicted BETWEEN 0 AND 1e18),
+            SELECT count_if(actual IS DISTINCT FROM wanted.value
+                            OR (predicted >= 0 AND isfinite(predicted)) IS NOT TRUE),
                    sum(abs(actual - predicted)), sum(abs(actual - coalesce(before.value, 0)))
             FROM forecasts
             FULL JOIN wanted USING (release_id, province_territory, year, month)
@@ -136,7 +142,8 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir, sample_db):
     assert set(clusters.cluster) == {0, 1, 2, 3}
     assert np.mean(own == nearest) >= 0.98 and own.sum() <= by_quarter.sum()
 
-    shuffled = read_table(spark, sample_dir, STUDY.table).dropna(subset=models.SERIES).repartition(7)
+    permits = read_table(spark, sample_dir, STUDY.table)
+    shuffled = permits.dropna(subset=models.SERIES).repartition(7)
     again = cluster_profiles(seasonal_profiles(shuffled, models.SERIES)).toPandas()
     assert again.set_index(list(models.SERIES)).sort_index().cluster.equals(clusters.cluster)
 
@@ -145,7 +152,8 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir, sample_db):
 def test_sheet_kinds_are_learnt(spark, data_root, size, accuracy):
     sheets = models.classify_sheet_kind(spark, str(data_root / size)).toPandas()
     with connect(data_root / size) as database:
-        assert len(sheets) == len(database.sql("SELECT DISTINCT release_id, dataset FROM sheet_rows"))
+        tagged = database.sql("SELECT DISTINCT release_id, dataset FROM sheet_rows").fetchall()
+    assert sorted(zip(sheets.release_id, sheets.dataset)) == sorted(tagged)
     assert (sheets.kind == sheets.predicted_kind).mean() >= accuracy
 
 
@@ -170,9 +178,12 @@ def test_workbook_tabs_are_routed(spark, sample_dir, sample_db):
 
 def test_imputation_beats_constants_on_counts_that_were_really_hidden(spark):
     def published(months):
-        quarters = [[*quarter, quarter.sum()] for quarter in months.reshape(-1, 3)]
-        years = [[*np.ravel(quarters[4 * y : 4 * y + 4]), months[12 * y : 12 * y + 12].sum()] for y in range(4)]
-        return ["--" if 0 < count < 5 else str(5 * round(count / 5)) for count in np.ravel(years)]
+        counts = []
+        for year in months.reshape(-1, 4, 3):
+            for quarter in year:
+                counts += [*quarter, quarter.sum()]
+            counts.append(year.sum())
+        return ["--" if 0 < count < 5 else str(5 * round(count / 5)) for count in counts]
 
     random, sheet, truth = np.random.default_rng(5), quarterly_header(2, range(2020, 2024)), {}
     for province in range(40):
@@ -183,7 +194,8 @@ def test_imputation_beats_constants_on_counts_that_were_really_hidden(spark):
             sheet.append(line + published(months))
 
     cells = impute_hidden(Sheets(grid_of(spark, ("study", sheet)), [STUDY])).toPandas()
-    actual = np.array([truth[c.row_idx][12 * (c.year - 2020) + c.month - 1] for c in cells.itertuples()])
+    places = 12 * (cells.year - 2020) + cells.month - 1
+    actual = np.array([truth[row_idx][place] for row_idx, place in zip(cells.row_idx, places)])
     assert len(cells) == sum(((months > 0) & (months < 5)).sum() for months in truth.values())
     assert cells.imputed_value.between(1, 4).all()
 

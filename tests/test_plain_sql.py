@@ -1,47 +1,45 @@
 """Every query that SQL can state gives what its plain SQL gives, on sample and awkward rows."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import tabflow.queries
 from tabflow.queries.plain_sql import plain_sql
 from tests.support.compare import assert_matches_sql
+from tests.support.running import lowered_limits, run_queries, selected_names
 
 STATEMENTS = plain_sql()
-MODULES = [
-    importlib.import_module(f"tabflow.queries.{module.name}")
-    for module in pkgutil.iter_modules(tabflow.queries.__path__)
-]
 
+# Between them, these take every path that is reserved for a large sheet, chart or group.
+SPLIT_QUERIES = (
+    "render_chart_nodes",
+    "extract_pr",
+    "extract_imp_tfw_untrimmed",
+    "extract_asylum",
+    "render_chart_links",
+    "slice_node_tree",
+    "zero_flow_report",
+    "export_slice_documents",
+    "check_year_totals",
+    "select_slice",
+    "flow_palette",
+)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    return run_queries(spark, selected_names(request), awkward_dir)
 
-def query_named(name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    return query
+
+@pytest.fixture(scope="module")
+def split_results(request, spark, awkward_dir):
+    with lowered_limits(spark):
+        return run_queries(spark, selected_names(request), awkward_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(name, spark, awkward_dir, awkward_db):
-    assert_matches_sql(query_named(name)(spark, awkward_dir), awkward_db, STATEMENTS[name])
-
-
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "extract_pr",
-        "extract_asylum",
-        "extract_imp_tfw_untrimmed",
-        "check_year_totals",
-        "select_slice",
-        "flow_palette",
-        "render_chart_nodes",
-        "render_chart_links",
-        "slice_node_tree",
-        "zero_flow_report",
-        "export_slice_documents",
-    ],
-)
-def test_splitting_large_groups_changes_nothing(name, spark, awkward_dir, awkward_db):
-    assert_matches_sql(query_named(name)(spark, awkward_dir), awkward_db, STATEMENTS[name])
+def test_query_matches_its_sql(name, results, awkward_db):
+    assert_matches_sql(results[name].result(), awkward_db, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", SPLIT_QUERIES)
+def test_splitting_large_groups_changes_nothing(name, split_results, awkward_db):
+    assert_matches_sql(split_results[name].result(), awkward_db, STATEMENTS[name])

@@ -58,7 +58,8 @@ def test_a_record_is_cut_into_fields_once(spark, sample_dir, plan_of, part):
 
 
 def test_totals_read_no_labels(spark, sample_dir, plan_of):
-    scans = re.findall("ReadSchema: (.*)", plan_of(summaries.summary_profile(spark, sample_dir), "formatted"))
+    plan = plan_of(summaries.summary_profile(spark, sample_dir), "formatted")
+    scans = re.findall("ReadSchema: (.*)", plan)
     assert len(scans) == 6
     assert not any("string" in columns for columns in scans)
 
@@ -69,7 +70,8 @@ def test_the_detail_filter_reaches_the_scan(spark, sample_dir, plan_of):
 
 
 def test_top_labels_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(analysis.top_countries(spark, sample_dir)))
+    plan = plan_of(analysis.top_countries(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.usefixtures("tiny_tasks")

@@ -23,8 +23,11 @@ def session_on(master, settings):
 def test_a_cluster_uses_the_configured_folder_and_never_a_local_one():
     configured = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(configured) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
+    configured.conf["spark.checkpoint.dir"] = "hdfs:///moved"
+    assert shared_folder(configured) == "hdfs:///moved"
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_on(master, {}))
 
 
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
@@ -37,13 +40,15 @@ def test_commands_lead_from_a_workbook_to_a_chart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     source, out = tmp_path / "source", tmp_path / "out"
     source.mkdir()
-    (source / "1_asylum_1.xlsx").write_bytes(workbook({"Cover": [["Notes"]], "Data": OFFICE_SHEET}))
+    for path in (source / "1_asylum_1.xlsx", tmp_path / "claims.xlsx"):
+        path.write_bytes(workbook({"Cover": [["Notes"]], "Data": OFFICE_SHEET}))
 
     def run(command):
         return cli.main(command.split())
 
     assert run(f"extract {source} {out} --dataset asylum --strict") == 1
-    assert run(f"extract {source} {out} --dataset asylum --tab Data") == 0
+    assert run(f"extract {tmp_path}/claims.xlsx {out} --dataset asylum --tab 2") == 1
+    assert run(f"extract {tmp_path}/claims.xlsx {out} --dataset asylum --tab Data") == 0
     assert run(f"summarise {out} {out}") == 0
     assert run(f"flows {out}/facts_asylum.csv/ {out} --dataset asylum --strict") == 0
     assert run(f"charts {out}/links.json {out} --year 2015") == 0

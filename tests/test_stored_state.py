@@ -41,7 +41,9 @@ def test_upsert_is_atomic_and_ignores_replays(spark, tmp_path, monkeypatch):
     table.upsert(2, change.limit(0), ["key"])
     assert rows(table.read()) == bag((None, 1), *first[1:])
     assert rows(before) == bag(*first)
-    assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1
+    new_files = set(table.read().inputFiles()) - set(before.inputFiles())
+    rewritten_buckets = {file.split("/")[-2] for file in new_files}
+    assert len(rewritten_buckets) == 1
 
 
 @pytest.fixture

@@ -89,11 +89,12 @@ def test_file_summary_equals_pythons_csv_reader(spark, files_dir):
 
 
 def test_input_report_equals_pythons_csv_reader(spark, files_dir):
-    headers = {(release, dataset): header for release, dataset, header, _ in parsed_files(files_dir)}
+    headers = {(release, name): header for release, name, header, _ in parsed_files(files_dir)}
     expected = {(release, name): ("missing", None) for release, _ in headers for name in BY_NAME}
     for key in expected.keys() & headers.keys():
-        lacking = [name for name in ("year", "value", "total_flag") if name not in (headers[key] or [])]
-        expected[key] = ("present", lacking) if headers[key] else ("empty", None)
+        header = headers[key] or []
+        lacking = [name for name in ("year", "value", "total_flag") if name not in header]
+        expected[key] = ("present", lacking) if header else ("empty", None)
     report = summaries.missing_input_report(spark, files_dir).collect()
     assert len(report) == len(expected)
     assert {row[:2]: row[2:] for row in report} == expected
@@ -117,7 +118,8 @@ def test_file_summary_quarantines_and_warns(spark, tmp_path, caplog):
 
 
 def test_published_csv_loses_nothing(spark, tmp_path):
-    texts = [" a\t", "a,b", '"', '""', 'a\\"', "\\", "\r", "a\r\n\nb", "nan", "#x", "é\U0001f600", None]
+    texts = [" a\t", "a,b", '"', '""', 'a\\"', "\\", "\r", "a\r\n\nb", "nan", "#x"]
+    texts += ["é\U0001f600", None]
     facts = spark.createDataFrame(list(enumerate([*texts, ""])), "place int, label string")
     path = tmp_path / "new" / "folder"
     for _ in range(2):
@@ -126,9 +128,17 @@ def test_published_csv_loses_nothing(spark, tmp_path):
     assert [record["label"] or None for record in csv_records(path)] == [*texts, None]
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            publish_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_missing_columns_get_defaults(spark, caplog):
     def table(schema, *records):
-        return spark.createDataFrame([(1, *record) for record in records], f"release_id long, {schema}")
+        return spark.createDataFrame(records, schema).selectExpr("1L AS release_id", "*")
 
     flagged = [(2020, 10, False), (2020, 5, None), (2020, 15, True)]
     tables = {
@@ -151,7 +161,8 @@ def test_summary_job_skips_missing_tables(spark, tmp_path, caplog):
 
     facts = [(10, False, 2020, 1), (9, None, 2021, None), (9, False, 2020, 3), (9, True, 2019, 3)]
     table = [(release_id, "North", "A", None, *rest) for release_id, *rest in facts]
-    spark.createDataFrame(table, SCHEMAS["facts_tfw"]).write.parquet(f"{tmp_path}/facts_tfw.parquet")
+    path = f"{tmp_path}/facts_tfw.parquet"
+    spark.createDataFrame(table, SCHEMAS["facts_tfw"]).write.parquet(path)
     summarise_tables(spark, str(tmp_path), str(output))
     assert [",".join(line.values()) for line in csv_records(output / "summary.csv")] == [
         "9,tfw,2020,3",

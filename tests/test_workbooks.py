@@ -170,7 +170,7 @@ def test_selected_worksheets_equal_a_naive_reading(spark, sample_dir, downloads)
 def test_summary_chain_equals_sql(spark, sample_dir, sample_db, downloads):
     extract_with_sql(sample_db, latest_sheets(downloads))
     summary = workbooks.workbooks_to_summary(spark, sample_dir)
-    assert_matches_sql(summary, sample_db, SQL["summarise_datasets"])
+    assert_matches_sql(summary.toArrow(), sample_db, SQL["summarise_datasets"])
 
 
 def test_flow_chain_equals_sql(spark, sample_dir, sample_db, downloads):
@@ -180,7 +180,7 @@ def test_flow_chain_equals_sql(spark, sample_dir, sample_db, downloads):
         f" FROM ({SQL['build_flow_' + root.lower()]})"
         for root in ("PR", "IMP", "TFW", "Asylum", "Study")
     )
-    assert_matches_sql(workbooks.workbooks_to_flows(spark, sample_dir), sample_db, edges)
+    assert_matches_sql(workbooks.workbooks_to_flows(spark, sample_dir).toArrow(), sample_db, edges)
 
 
 def test_workbook_stream_equals_sql(spark, sample_dir, sample_db, downloads):
