@@ -144,6 +144,7 @@ def _cells(sheets: Sheets, reach: int) -> DataFrame:
         sheets.with_layouts(sheets.layouts.withColumn("columns", F.expr(_COLUMNS)))
         .labelled()
         .where(f"fate = '{KEPT}'")
+        .transform(sheets.evened_out)
         .select(*line, "columns", "periods", computed_once(path=path, readings=readings))
         .selectExpr(
             *line,

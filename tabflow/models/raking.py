@@ -57,7 +57,7 @@ def _yearly_lines(sheets: Sheets) -> DataFrame:
         "months.col_idx", lambda col_idx: F.greatest(parse_count(F.get("cells", col_idx)), F.lit(0))
     )
     return (
-        sheets.labelled()
+        sheets.evened_out(sheets.labelled())
         .where(f"fate = '{KEPT}' OR is_grand_total")
         .selectExpr("*", "explode(array_distinct(periods.year)) AS year")
         .withColumn("months", F.expr("filter(periods, p -> p.year = year)"))

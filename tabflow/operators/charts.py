@@ -18,10 +18,11 @@ from tabflow.functions.display import (
     short_number,
 )
 from tabflow.operators.flows import GRAPH, rank_colours
-from tabflow.operators.numbering import largest_group, number_rows
+from tabflow.operators.groups import largest_group, number_rows, split_by_size
 from tabflow.operators.slice_graphs import LargeSlices, SmallSlices
 from tabflow.operators.slices import (
     NODE,
+    SLICE,
     Selection,
     absent_entries,
     present,
@@ -30,7 +31,7 @@ from tabflow.operators.slices import (
 )
 from tabflow.operators.summary import union_all
 from tabflow.operators.traversal import climb
-from tabflow.runtime import materialise, run_together
+from tabflow.runtime import materialise, materialise_lookup, run_together
 from tabflow.settings import MAX_PACKED_EDGES
 
 
@@ -176,22 +177,20 @@ class Charts:
 
     @cached_property
     def _parts(self) -> list[SmallSlices | LargeSlices]:
-        """The slices, divided by whether their chart is small enough to be packed into a row."""
-        limit = MAX_PACKED_EDGES.get(self._links.sparkSession)
+        """The slices, divided by whether they are small enough to be packed into a row."""
+        edges = sum_slice_edges(self._links, self._selection)
+        limit = MAX_PACKED_EDGES.get(edges.sparkSession)
         if self._most_edges <= limit:
-            return [SmallSlices(sum_slice_edges(self._links, self._selection))]
-        large = self._pairs.groupBy(*GRAPH).count().where(F.col("count") > limit)
-        return [
-            kind(sum_slice_edges(self._links.join(large, GRAPH, how), self._selection))
-            for kind, how in ((SmallSlices, "left_anti"), (LargeSlices, "left_semi"))
-        ]
+            return [SmallSlices(edges)]
+        small, large = split_by_size(materialise(edges), SLICE, limit)
+        return [SmallSlices(small)] if large is None else [SmallSlices(small), LargeSlices(large)]
 
     @cached_property
     def _palette(self) -> DataFrame:
         """A colour per top-level category, ranked over the whole chart whatever is selected."""
         tops = self._pairs.where("source = root")
         totals = tops.selectExpr(*GRAPH, "target AS label", "value AS total_value")
-        return rank_colours(totals, at_most=self._most_edges)
+        return materialise_lookup(rank_colours(totals, at_most=self._most_edges))
 
     def _nodes(self, *columns: str) -> DataFrame:
         return union_all(part.nodes(columns) for part in self._parts)

@@ -15,9 +15,9 @@ from tabflow.errors import MissingYearsError, ReconciliationError
 from tabflow.functions.counts import is_close, parse_amount, total
 from tabflow.functions.display import PALETTE, palette_colour
 from tabflow.functions.labels import NOT_STATED, is_not_stated, normalise
-from tabflow.operators.numbering import number_rows
+from tabflow.operators.groups import number_rows
 from tabflow.operators.summary import details, stack
-from tabflow.runtime import materialise_measured
+from tabflow.runtime import materialise_lookup, materialise_measured
 
 GRAPH = ["release_id", "root"]
 EDGE = ["level", PROVINCE, "year", "source", "target"]
@@ -187,7 +187,7 @@ class FlowGraphs:
         The order decides which of several parents a chart calls first or last. A label that stands
         on several levels takes its highest node id.
         """
-        ids = nodes.groupBy(*GRAPH, "label").agg(F.max("node_id").alias("id"))
+        ids = materialise_lookup(nodes.groupBy(*GRAPH, "label").agg(F.max("node_id").alias("id")))
         for end in ("source", "target"):
             end_ids = ids.withColumnsRenamed({"label": end, "id": f"{end}_id"})
             edges = edges.join(end_ids, [*GRAPH, end])

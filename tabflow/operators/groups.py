@@ -1,11 +1,11 @@
-"""Numbering the rows of each group, however large one group is."""
+"""Measuring groups and numbering their rows, however large one of them is."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.runtime import materialise, materialise_counted, materialise_measured
+from tabflow.runtime import materialise, materialise_counted, materialise_lookup
 from tabflow.settings import MAX_GROUP_ROWS
 
 
@@ -31,15 +31,26 @@ def number_rows(
     if at_most <= limit:
         return frame.withColumn(name, place)
 
-    sizes = frame.groupBy(*keys).count()
-    large, (n_large_rows,) = materialise_measured(sizes.where(f"count > {limit}"), "sum(count)")
-    if not n_large_rows:
-        return frame.withColumn(name, place)
-    rest = frame.join(large, list(keys), "left_anti").withColumn(name, place)
-    split = _number_by_range(frame.join(large, list(keys), "left_semi"), keys, order, name)
-    return rest.unionByName(split.withColumn(name, F.col(name).cast(data_type))).select(
-        *frame.columns, name
-    )
+    small, large = split_by_size(frame, keys, limit)
+    numbered = small.withColumn(name, place)
+    if large is None:
+        return numbered
+    pieces = _number_by_range(large, keys, order, name)
+    return numbered.unionByName(pieces.withColumn(name, F.col(name).cast(data_type)))
+
+
+def split_by_size(
+    frame: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups of at most ``limit`` rows, and those of the others if there are any.
+
+    ``frame`` is read several times, so it should be materialised.
+    """
+    large = materialise_lookup(frame.groupBy(*keys).count().where(f"count > {limit}"))
+    if large.isEmpty():
+        return frame, None
+    parts = (frame.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
+    return tuple(part.select(*frame.columns) for part in parts)
 
 
 def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:

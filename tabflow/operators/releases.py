@@ -14,10 +14,10 @@ from tabflow.datasets import CATEGORIES
 from tabflow.functions.counts import total
 from tabflow.functions.labels import normalise
 from tabflow.functions.periods import utc_date
+from tabflow.operators.groups import number_rows
 from tabflow.operators.layout import accepted_sheets
-from tabflow.operators.numbering import number_rows
 from tabflow.operators.summary import details, union_all, yearly_load
-from tabflow.runtime import materialise
+from tabflow.runtime import materialise, materialise_lookup
 
 RELEASE_ORDER = ("published_at", "release_id")
 
@@ -51,7 +51,7 @@ def on_both_sides(rows: DataFrame, releases: DataFrame, within: Sequence[str] =
         "*", "stack(2, release_id, true, previous_release_id, false) AS (member_id, is_later)"
     )
     members = rows.withColumnRenamed("release_id", "member_id")
-    return members.join(sides, ["member_id", *within]).drop("member_id")
+    return members.join(materialise_lookup(sides), ["member_id", *within]).drop("member_id")
 
 
 def latest_figures(figures: DataFrame, cell: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -78,7 +78,7 @@ def replace_older_releases(stored: DataFrame, offers: DataFrame, unified: DataFr
         rows.selectExpr(*holding, *RELEASE_ORDER, f"{is_stored} AS is_stored")
         for rows, is_stored in ((stored, True), (offers, False))
     )
-    winners = materialise(
+    winners = materialise_lookup(
         candidates.distinct()
         .groupBy(*holding)
         .agg(F.max(F.struct(*RELEASE_ORDER, "is_stored")).alias("winner"))

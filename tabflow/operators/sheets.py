@@ -25,6 +25,9 @@ POSITION = ("row_idx", "col_idx")
 
 _PERIOD = "col_idx, year, month"
 
+# A task gets through this many sheet rows sooner than they could be shuffled to others.
+_TRIFLING_ROWS = 2_000
+
 
 def sheets_of(grid: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The part of a grid that belongs to ``datasets``."""
@@ -50,10 +53,13 @@ class Sheets:
         self.layouts, (last_row, n_rows) = materialise_measured(
             detect_layouts(grid, datasets, keys), "max(last_row)", "sum(n_rows)"
         )
-        self._has_tall_sheet = (last_row or 0) >= self._block_rows
+        last_row, n_rows = last_row or 0, n_rows or 0
+        self._has_tall_sheet = last_row >= self._block_rows
         # Sized by rows, as the bytes of a shuffle say little about the facts they will become.
         cores = grid.sparkSession.sparkContext.defaultParallelism
-        self._n_tasks = max(cores, (n_rows or 0) // self._block_rows)
+        self._n_tasks = max(cores, n_rows // self._block_rows)
+        fair_share = max(n_rows / self._n_tasks, _TRIFLING_ROWS)
+        self._is_lopsided = min(last_row, self._block_rows) > fair_share
 
     def accepted_datasets(self) -> list[Dataset]:
         """The datasets that have at least one usable sheet."""
@@ -111,7 +117,14 @@ class Sheets:
         tall = materialise(self.with_layouts(self.layouts.where(is_tall)).body())
         narrow = tall.selectExpr(*row, *labels)
         scanned = label_rows(narrow, TallSheetScan(self.keys), self.datasets, trim=trim)
-        return result.unionByName(tall.join(scanned, row))
+        figures = tall.repartition(self._n_tasks, *row)
+        return result.unionByName(figures.join(scanned.hint("shuffle_hash"), row))
+
+    def evened_out(self, rows: DataFrame) -> DataFrame:
+        """Rows of :meth:`labelled`, dealt out anew if one sheet would hold up what comes next."""
+        if not self._is_lopsided:
+            return rows
+        return rows.repartition(self._n_tasks, *self.keys, "row_idx")
 
     def audit(self, labelled: DataFrame | None = None) -> DataFrame:
         """Per accepted sheet: what became of its body rows, its periods and its number of facts."""
@@ -148,7 +161,8 @@ class Extraction:
         self._sheets = sheets
         line = [*sheets.keys, "row_idx", "fate", *LABELS, "total_flag", "cells"]
         periods = ("periods.col_idx", "periods.year", "periods.month")
-        self._lines = materialise(sheets.labelled(trim=trim).selectExpr(*line, *periods))
+        lines = sheets.labelled(trim=trim).selectExpr(*line, *periods)
+        self._lines = materialise(sheets.evened_out(lines))
 
     def facts(self, dataset: Dataset, ids: Sequence[str] = ("release_id", *POSITION)) -> DataFrame:
         """One fact per kept row and period of ``dataset``, zeros included, led by ``ids``."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import computed_once
-from tabflow.operators.numbering import number_rows
+from tabflow.operators.groups import number_rows
 from tabflow.operators.slices import NODE, SLICE, slice_nodes
 from tabflow.operators.traversal import climb, spread_minimum
 from tabflow.runtime import materialise
@@ -38,7 +38,8 @@ class SmallSlices:
 
     def __init__(self, edges: DataFrame):
         packed = F.sort_array(F.collect_list(F.struct(*_EDGE))).alias("edges")
-        slices = edges.groupBy(*SLICE).agg(packed)
+        # Packing before the shuffle would make nothing smaller.
+        slices = edges.repartition(*SLICE).groupBy(*SLICE).agg(packed)
         self._slices = slices.select("*", computed_once(nodes=F.expr(_NODES)))
 
     def nodes(self, columns: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tabflow.datasets import PROVINCE
 from tabflow.operators.flows import GRAPH
-from tabflow.operators.numbering import number_rows
-from tabflow.runtime import materialise
+from tabflow.operators.groups import number_rows
+from tabflow.runtime import materialise_lookup
 
 ALL = "ALL"
 FACETS = (PROVINCE, "year")
@@ -123,7 +123,7 @@ def absent_entries(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     less the bits set before it.
     """
     slices = nodes.select(*SLICE).distinct()
-    charts = materialise(
+    charts = materialise_lookup(
         slices.groupBy(*GRAPH)
         .agg(F.ceil(F.count("*") / _SLICES_PER_SALT).alias("n_salts"))
         .join(entries.groupBy(*GRAPH).agg(F.max("rank").alias("last_rank")), GRAPH)

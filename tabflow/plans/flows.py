@@ -3,11 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabflow.datasets import Dataset
 from tabflow.operators.flows import EDGE, GRAPH, FlowGraphs, require_reconciled
-from tabflow.runtime import materialise, run_together
+from tabflow.runtime import materialise, materialise_lookup, run_together
 from tabflow.sources.formats import read_json, write_json
 from tabflow.sources.quarantine import quarantine
 from tabflow.sources.tables import read_facts
@@ -58,7 +57,7 @@ def export_flows(
     )
     if strict:
         require_reconciled(mismatches)
-    failed = mismatches.groupBy(*GRAPH).agg(F.count("*").alias("n_mismatches"))
+    failed = materialise_lookup(mismatches.select(*GRAPH, "ok").distinct())
 
     def sound(rows: DataFrame) -> DataFrame:
         return rows.join(failed, GRAPH, "left_anti")
@@ -71,7 +70,7 @@ def export_flows(
         lambda: quarantine(mismatches, output, "mismatches"),
     )
     return edges.join(failed, GRAPH, "left").selectExpr(
-        *GRAPH, *EDGE, "CAST(value AS BIGINT) AS value", "n_mismatches IS NULL AS reconciled"
+        *GRAPH, *EDGE, "CAST(value AS BIGINT) AS value", "coalesce(ok, true) AS reconciled"
     )
 
 

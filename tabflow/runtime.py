@@ -17,6 +17,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.settings import MAX_BROADCAST_BYTES
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -64,6 +66,16 @@ def materialise_counted(frame: DataFrame, condition: str = "true") -> tuple[Data
     return stored, count
 
 
+def materialise_lookup(frame: DataFrame) -> DataFrame:
+    """Materialise one side of a join, and have it broadcast if it measures small enough.
+
+    Left to itself, Spark finds that out only after it has shuffled the other side.
+    """
+    stored, (size,) = materialise_measured(frame, "sum(octet_length(string(struct(*))))")
+    is_small = (size or 0) <= MAX_BROADCAST_BYTES.get(frame.sparkSession)
+    return F.broadcast(stored) if is_small else stored
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that a small one never waits for a large one.
 

@@ -55,9 +55,19 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
+def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a Parquet table.
+
+    A partitioned table is rebalanced first: a small partition becomes one file instead of one per
+    task, and a dominant one is still written by many tasks.
+    """
+    balanced = frame.hint("rebalance", *partition_by) if partition_by else frame
+    _replacing(balanced, path).parquet(path, partitionBy=list(partition_by))
+
+
 def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table, without a shuffle, and return it as stored."""
-    _replacing(frame, path).parquet(path, partitionBy=list(partition_by))
+    """Write a Parquet table and return it as stored."""
+    write_parquet(frame, path, *partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -16,9 +16,7 @@ from pyspark.sql.types import StructType
 from tabflow.runtime import materialise_measured
 from tabflow.settings import TABLE_BUCKETS
 from tabflow.sources.filesystem import Location
-
-# A task writes a file per bucket. Only beyond this many is a shuffle cheaper than the small files.
-_MAX_FILES_PER_TASK = 16
+from tabflow.sources.formats import write_parquet
 
 
 class SnapshotTable:
@@ -86,9 +84,7 @@ class SnapshotTable:
             # Every attempt has its own folder, so what a stopped one left behind is never read.
             attempt = f"data/{version}-{uuid.uuid4().hex[:8]}"
             rows = rows.selectExpr(*self._schema.names, f"{self._bucket(manifest)} AS bucket")
-            if len(buckets) > _MAX_FILES_PER_TASK:
-                rows = rows.hint("rebalance", "bucket")
-            rows.write.parquet(f"{self._path}/{attempt}", partitionBy="bucket")
+            write_parquet(rows, f"{self._path}/{attempt}", "bucket")
             for name in Location(self._spark, f"{self._path}/{attempt}").child_names():
                 if name in folders:
                     raise ValueError(f"The update wrote to {name}, which it did not declare")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 import tabflow.queries
-from tabflow.settings import MAX_FILE_BYTES, MAX_GROUP_ROWS, MAX_PACKED_EDGES, SHEET_BLOCK_ROWS
+from tabflow import settings
 
 _MODULES = [
     importlib.import_module(f"tabflow.queries.{module.name}")
@@ -28,7 +28,13 @@ QUERIES = {
 @contextmanager
 def lowered_limits(spark: SparkSession) -> Iterator[None]:
     """Lower the size limits so far that small test data takes the paths meant for huge groups."""
-    limits = {MAX_GROUP_ROWS: 7, SHEET_BLOCK_ROWS: 16, MAX_PACKED_EDGES: 9, MAX_FILE_BYTES: 99}
+    limits = {
+        settings.MAX_GROUP_ROWS: 7,
+        settings.SHEET_BLOCK_ROWS: 16,
+        settings.MAX_PACKED_EDGES: 5,
+        settings.MAX_FILE_BYTES: 99,
+        settings.MAX_BROADCAST_BYTES: 99,
+    }
     for setting, value in limits.items():
         spark.conf.set(setting.key, value)
     try:

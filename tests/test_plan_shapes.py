@@ -4,8 +4,8 @@ import re
 
 import pytest
 
+from tabflow.operators.groups import number_rows
 from tabflow.operators.layout import detect_layouts, period_columns
-from tabflow.operators.numbering import number_rows
 from tabflow.operators.sheets import Sheets
 from tabflow.queries import analysis, charts, models, quality, summaries
 from tabflow.sources.downloads import FACT_FILES
