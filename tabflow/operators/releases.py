@@ -16,7 +16,7 @@ from tabflow.functions.labels import normalise
 from tabflow.functions.periods import utc_date
 from tabflow.operators.groups import number_rows
 from tabflow.operators.layout import accepted_sheets
-from tabflow.operators.summary import details, union_all, yearly_load
+from tabflow.operators.summary import details, yearly_load
 from tabflow.runtime import materialise, materialise_lookup
 
 RELEASE_ORDER = ("published_at", "release_id")
@@ -67,25 +67,15 @@ def latest_figures(figures: DataFrame, cell: Sequence[str], *aggregates: Column)
     )
 
 
-def replace_older_releases(stored: DataFrame, offers: DataFrame, unified: DataFrame) -> DataFrame:
-    """Per publisher and stream, all rows of the newest release that is stored or on offer.
-
-    ``offers`` has one row per release and stream, with its publisher; ``unified`` has their facts.
-    A release that is stored already is not taken again, so a replay doubles nothing.
-    """
-    holding, source = ["publisher_id", "stream"], ["release_id", "stream"]
-    candidates = union_all(
-        rows.selectExpr(*holding, *RELEASE_ORDER, f"{is_stored} AS is_stored")
-        for rows, is_stored in ((stored, True), (offers, False))
-    )
-    winners = materialise_lookup(
-        candidates.distinct()
-        .groupBy(*holding)
-        .agg(F.max(F.struct(*RELEASE_ORDER, "is_stored")).alias("winner"))
-        .select(*holding, "winner.*")
+def newest_releases(rows: DataFrame) -> DataFrame:
+    """Per publisher and stream, all ``rows`` of the newest release among them."""
+    newest = (
+        rows.groupBy("publisher_id", "stream", "published_at")
+        .agg(F.max("release_id").alias("release_id"))
+        .groupBy("publisher_id", "stream")
+        .agg(F.max(F.struct(*RELEASE_ORDER))["release_id"].alias("release_id"))
     )
-    kept = stored.join(winners.where("is_stored"), source, "left_semi")
-    return kept.unionByName(unified.join(winners.where("NOT is_stored").drop("is_stored"), source))
+    return rows.join(materialise_lookup(newest), ["release_id", "stream"], "left_semi")
 
 
 def figure_versions(facts: DataFrame, releases: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ A table's version is the arrival time up to which it has been loaded. A run take
 received since then, so it can be stopped and started at will, and a repeated run changes nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,10 @@ from tabflow.operators.batches import batch_ranges
 from tabflow.operators.releases import (
     figure_versions,
     latest_figures,
-    replace_older_releases,
+    newest_releases,
     with_publisher,
 )
 from tabflow.operators.summary import details
-from tabflow.runtime import materialise
 from tabflow.sources.formats import store_parquet
 from tabflow.sources.snapshots import SnapshotTable
 
@@ -33,14 +32,7 @@ def refresh_current(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Keep, per publisher and stream, the rows of the newest release that has any; return them."""
-    schema = with_publisher(unified, releases).schema
-    table = SnapshotTable(unified.sparkSession, path, schema, ["publisher_id"])
-    available = materialise(unified.select("release_id", "stream").distinct())
-    for version, arrived in _arrivals(releases, table, n_batches, stop_after):
-        offers = with_publisher(available, arrived)
-        update = partial(replace_older_releases, offers=offers, unified=unified)
-        table.rewrite(version, offers, update)
-    return table.read()
+    return _fold_in(unified, releases, path, newest_releases, n_batches, stop_after)
 
 
 def current_holdings(current: DataFrame) -> DataFrame:
@@ -62,15 +54,9 @@ def merge_revisions(
 ) -> DataFrame:
     """Keep the latest published figure of every detail cell ever published; return them."""
     figures = details(facts).select("release_id", *cell, "value")
-    schema = with_publisher(figures, releases).schema
-    table = SnapshotTable(facts.sparkSession, path, schema, ["publisher_id"])
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_figures(stored.unionByName(incoming), cell)
-
-    for version, arrived in _arrivals(releases, table, n_batches, stop_after):
-        table.rewrite(version, arrived, partial(merge, incoming=with_publisher(figures, arrived)))
-    return table.read().select("publisher_id", *cell, "release_id", "value")
+    resolve = partial(latest_figures, cell=cell)
+    merged = _fold_in(figures, releases, path, resolve, n_batches, stop_after)
+    return merged.select("publisher_id", *cell, "release_id", "value")
 
 
 def store_history(
@@ -80,11 +66,18 @@ def store_history(
     return store_parquet(figure_versions(facts, releases, cell), path)
 
 
-def _arrivals(
-    releases: DataFrame, table: SnapshotTable, n_batches: int, stop_after: int | None
-) -> Iterator[tuple[int, DataFrame]]:
-    """The releases that ``table`` has not seen, in batches, each with the version it leads to."""
+def _fold_in(
+    rows: DataFrame,
+    releases: DataFrame,
+    path: str,
+    resolve: Callable[[DataFrame], DataFrame],
+    n_batches: int,
+    stop_after: int | None,
+) -> DataFrame:
+    """Merge the ``rows`` of the releases that the table at ``path`` has not seen, and read it."""
+    table = SnapshotTable(rows.sparkSession, path, with_publisher(rows, releases).schema, resolve)
     arrival, loaded_until = F.unix_micros("received_at"), table.version
     pending = releases if loaded_until is None else releases.where(arrival > loaded_until)
     for first, last in batch_ranges(pending, arrival, n_batches)[:stop_after]:
-        yield last, releases.where(arrival.between(first, last))
+        table.merge(last, with_publisher(rows, releases.where(arrival.between(first, last))))
+    return table.read()

@@ -33,6 +33,3 @@ MAX_FILE_BYTES = Setting("spark.tabflow.maxFileBytes", 8 << 20)
 
 # The largest lookup table, measured as text, that is sent to every executor.
 MAX_BROADCAST_BYTES = Setting("spark.tabflow.maxBroadcastBytes", 16 << 20)
-
-# The number of buckets of a newly created stored table. An update rewrites only those it touches.
-TABLE_BUCKETS = Setting("spark.tabflow.tableBuckets", 8)

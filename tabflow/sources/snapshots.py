@@ -1,22 +1,22 @@
 """A Parquet table that is updated all at once or not at all.
 
-Rows are hashed into buckets. An update writes new copies of only the buckets it touches, into a
-folder of its own, and then publishes a small manifest that says where each bucket now lies. Until
-the manifest appears, readers see the previous version. No file is ever changed or removed.
+An update writes one new folder, and then publishes a small manifest that lists the table's folders.
+Until the manifest appears, readers see the previous version. No file is ever changed or removed.
+
+Rewriting a huge table for every small batch would be ruinous. So changes wait in folders of their
+own, where readers merge them in, until they amount to half of an older folder and are worth folding
+into it. The number of folders, and of times a row is rewritten, grows only logarithmically.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabflow.runtime import materialise_measured
-from tabflow.settings import TABLE_BUCKETS
 from tabflow.sources.filesystem import Location
-from tabflow.sources.formats import write_parquet
 
 
 class SnapshotTable:
@@ -24,19 +24,21 @@ class SnapshotTable:
 
     Args:
         schema: Its columns.
-        bucket_by: Columns of which one update touches few values, such as the publisher.
-
-    Versions are chosen by the writer and must rise. An update whose version is not above the
-    table's is a replay, and changes nothing.
+        resolve: Reduces any mix of stored and new rows to those that prevail. Resolving some of
+            the rows beforehand must not change the outcome.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, bucket_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        resolve: Callable[[DataFrame], DataFrame],
     ):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._bucket_by = list(bucket_by)
+        self._schema = schema
+        self._resolve = resolve
 
     @property
     def version(self) -> int | None:
@@ -47,66 +49,48 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest version. The result stays valid while later versions are written."""
-        return self._scan(self._manifest()["folders"].values())
-
-    def upsert(self, version: int, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, replacing stored rows with the same ``keys`` (nulls equal)."""
-        changes, (buckets,) = materialise_measured(changes, self._touched_buckets())
-        same_key = F.expr(" AND ".join(f"stored.{key} <=> changes.{key}" for key in keys))
-
-        def replace(stored: DataFrame) -> DataFrame:
-            unchanged = stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti")
-            return unchanged.unionByName(changes)
-
-        self._commit(version, buckets, replace)
+        folders = self._row_counts(self.version)
+        rows = self._scan(folders)
+        return self._resolve(rows).select(*rows.columns) if len(folders) > 1 else rows
 
-    def rewrite(
-        self, version: int, affected: DataFrame, update: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the buckets of the ``affected`` values of ``bucket_by`` by ``update(rows)``.
+    def merge(self, version: int, changes: DataFrame) -> bool:
+        """Merge ``changes`` into the table as ``version``, and return whether that was new.
 
-        ``update`` must pass on the rows of other values that share those buckets.
+        Versions are chosen by the writer and must rise. An update whose version is not above the
+        table's is a replay, and changes nothing.
         """
-        buckets = affected.selectExpr(self._touched_buckets()).first()[0]
-        self._commit(version, buckets, update)
-
-    def _commit(
-        self, version: int, buckets: Collection[int], update: Callable[[DataFrame], DataFrame]
-    ) -> None:
         current = self.version
         if current is not None and version <= current:
-            return
-        manifest = self._manifest()
-        folders = manifest["folders"]
-        if buckets:
-            replaced = [folders.pop(f"bucket={bucket}", None) for bucket in buckets]
-            rows = update(self._scan([folder for folder in replaced if folder]))
-            # Every attempt has its own folder, so what a stopped one left behind is never read.
-            attempt = f"data/{version}-{uuid.uuid4().hex[:8]}"
-            rows = rows.selectExpr(*self._schema.names, f"{self._bucket(manifest)} AS bucket")
-            write_parquet(rows, f"{self._path}/{attempt}", "bucket")
-            for name in Location(self._spark, f"{self._path}/{attempt}").child_names():
-                if name in folders:
-                    raise ValueError(f"The update wrote to {name}, which it did not declare")
-                if name.startswith("bucket="):
-                    folders[name] = f"{attempt}/{name}"
+            return False
+        folders = self._row_counts(current)
+        folded = _worth_folding(folders)
+        rows = self._resolve(self._scan(folded).unionByName(changes))
+
+        # Every attempt has its own folder, so what a stopped one left behind is never read.
+        attempt, written = f"data/{version}-{uuid.uuid4().hex[:8]}", Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self._path}/{attempt}")
+        manifest = {name: n_rows for name, n_rows in folders.items() if name not in folded}
+        manifest[attempt] = written.get["rows"]
         self._manifest_file(version).publish_text(json.dumps(manifest))
+        return True
 
-    def _manifest(self) -> dict:
-        version = self.version
-        if version is None:
-            return {"n_buckets": TABLE_BUCKETS.get(self._spark), "folders": {}}
-        return json.loads(self._manifest_file(version).read_text())
+    def _row_counts(self, version: int | None) -> dict[str, int]:
+        """A version's folders, oldest first, each with its number of rows."""
+        return {} if version is None else json.loads(self._manifest_file(version).read_text())
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self._spark, f"{self._path}/manifests/{version}.json")
 
-    def _bucket(self, manifest: dict) -> str:
-        return f"pmod(xxhash64({', '.join(self._bucket_by)}), {manifest['n_buckets']})"
-
-    def _touched_buckets(self) -> str:
-        return f"collect_set({self._bucket(self._manifest())})"
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def _worth_folding(row_counts: dict[str, int]) -> list[str]:
+    """The oldest folder that is at most twice as large as all later ones, and those later ones."""
+    later = sum(row_counts.values())
+    for place, n_rows in enumerate(row_counts.values()):
+        later -= n_rows
+        if n_rows <= 2 * later:
+            return list(row_counts)[place:]
+    return []

@@ -15,11 +15,11 @@ def summary_job(
 ) -> StreamJob:
     """Keep the sum and number of details per release, stream and year."""
     unified = unify({dataset: watch_table(spark, inbox, dataset.table) for dataset in datasets})
-    return upsert_job(yearly_totals(unified), store, SUMMARY_KEYS, ["release_id"])
+    return upsert_job(yearly_totals(unified), store, SUMMARY_KEYS)
 
 
 def flow_edges_job(spark: SparkSession, inbox: str, store: str, dataset: Dataset = PR) -> StreamJob:
     """Keep the edges of a dataset's flow graphs, touching only those that new facts feed."""
     facts = details(watch_table(spark, inbox, dataset.table)).where("value != 0")
     edges = sum_edges(clean_paths(facts, dataset))
-    return upsert_job(edges, store, [*GRAPH, *EDGE], ["release_id"])
+    return upsert_job(edges, store, [*GRAPH, *EDGE])

@@ -6,8 +6,10 @@ therefore grows with their result, and is kept in RocksDB rather than on the hea
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabflow.sources.snapshots import SnapshotTable
@@ -76,15 +78,28 @@ def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{name}")
 
 
-def upsert_job(
-    totals: DataFrame, store: str, keys: Sequence[str], bucket_by: Sequence[str]
-) -> StreamJob:
+def upsert_job(totals: DataFrame, store: str, keys: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregation in a stored table, upserting the rows that each batch changes.
 
     The batch number is the table's version, so a batch that is run again is applied only once.
     """
-    table = SnapshotTable(totals.sparkSession, f"{store}/table", totals.schema, bucket_by)
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changes, batch: table.upsert(batch, changes, keys)
-    )
-    return StreamJob(totals.sparkSession, writer, store, table.read)
+    spark, schema = totals.sparkSession, _stamped(totals, 0).schema
+    table = SnapshotTable(spark, f"{store}/table", schema, partial(last_written, keys=keys))
+
+    def upsert(changes: DataFrame, batch: int) -> None:
+        if not table.merge(batch, _stamped(changes, batch)):
+            # The table has this batch, but the stream's own state moves on only if it is computed.
+            changes.write.save(format="noop", mode="append")
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return StreamJob(spark, writer, store, lambda: table.read().drop("batch"))
+
+
+def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows with equal ``keys`` (nulls equal), the one from the latest ``batch``."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _stamped(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.selectExpr("*", f"{batch}L AS batch")

@@ -23,9 +23,7 @@ def latest_figures_job(
     marked = figures.withColumn("is_first", F.lit(False)).unionByName(firsts)
     latest = latest_figures(marked, HC.cell, F.expr("int(count_if(is_first)) AS n_releases"))
     keys = ["publisher_id", *HC.cell]
-    return upsert_job(
-        latest.select(*keys, "release_id", "value", "n_releases"), store, keys, ["publisher_id"]
-    )
+    return upsert_job(latest.select(*keys, "release_id", "value", "n_releases"), store, keys)
 
 
 def arrivals_job(
@@ -44,4 +42,4 @@ def arrivals_job(
             F.max(whole_days(delay)).alias("max_delay_days"),
         )
     )
-    return upsert_job(arrivals, store, ["published_month"], ["published_month"])
+    return upsert_job(arrivals, store, ["published_month"])

@@ -1,6 +1,7 @@
 """Stored tables and streams under replays, crashes and restarts."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,38 +13,50 @@ from tabflow.sources.filesystem import Location
 from tabflow.sources.snapshots import SnapshotTable
 from tabflow.sources.tables import SCHEMAS
 from tabflow.streaming.facts import summary_job
+from tabflow.streaming.jobs import last_written
 from tabflow.streaming.sheets import assembly_job, workbook_job
 from tests.support.compare import bag, rows
 from tests.support.sheets import PROGRAMME_SHEET
 from tests.support.workbooks import workbook
 
-PAIRS = "key string, value int"
+PAIRS = "key string, batch int"
 
 
 def outage(*arguments):
     raise ConnectionError("made-up outage")
 
 
-def test_upsert_is_atomic_and_ignores_replays(spark, tmp_path, monkeypatch):
-    table = SnapshotTable(spark, str(tmp_path), PAIRS, ["key"])
+@pytest.fixture
+def table(spark, tmp_path):
+    return SnapshotTable(spark, str(tmp_path), PAIRS, partial(last_written, keys=["key"]))
+
+
+def test_a_merge_is_atomic_and_ignores_replays(spark, table, monkeypatch):
     assert table.version is None and table.read().isEmpty()
     first = [(None, 0), *((key, 0) for key in "abcdefgh")]
-    table.upsert(0, spark.createDataFrame(first, PAIRS), ["key"])
+    table.merge(0, spark.createDataFrame(first, PAIRS))
     before, change = table.read(), spark.createDataFrame([(None, 1)], PAIRS)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Location, "publish_text", outage)
-        table.upsert(1, change, ["key"])
+        table.merge(1, change)
     assert rows(table.read()) == bag(*first)
 
-    table.upsert(1, change, ["key"])
-    table.upsert(0, spark.createDataFrame(first, PAIRS), ["key"])
-    table.upsert(2, change.limit(0), ["key"])
+    assert table.merge(1, change)
+    assert not table.merge(1, spark.createDataFrame([("z", 1)], PAIRS))
+    assert table.merge(2, change.limit(0))
     assert rows(table.read()) == bag((None, 1), *first[1:])
     assert rows(before) == bag(*first)
-    new_files = set(table.read().inputFiles()) - set(before.inputFiles())
-    rewritten_buckets = {file.split("/")[-2] for file in new_files}
-    assert len(rewritten_buckets) == 1
+
+
+def test_a_large_table_is_rewritten_only_once_changes_add_up(spark, table):
+    table.merge(0, spark.createDataFrame([(key, 0) for key in "abcdefgh"], PAIRS))
+    bulk, untouched = set(table.read().inputFiles()), []
+    for batch, key in enumerate("abcde", start=1):
+        table.merge(batch, spark.createDataFrame([(key, batch)], PAIRS))
+        untouched.append(bulk <= set(table.read().inputFiles()))
+    assert untouched == [True, True, True, True, False]
+    assert rows(table.read()) == bag(*zip("abcdefgh", [1, 2, 3, 4, 5, 0, 0, 0]))
 
 
 @pytest.fixture
@@ -72,7 +85,7 @@ def test_a_late_release_replaces_nothing(late_release, tmp_path):
         assert rows(current, "release_id", "category_1") == bag((2, "A"), (2, "A"))
 
 
-@pytest.mark.parametrize("n_batches", [1, 3])
+@pytest.mark.parametrize("n_batches", [1, 2, 3])
 def test_a_late_release_only_adds_missing_cells(late_release, tmp_path, n_batches):
     merged = merge_revisions(*late_release, TFW.cell, str(tmp_path), n_batches=n_batches)
     assert rows(merged, "category_1", "release_id", "value") == bag(
