@@ -15,7 +15,6 @@ from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import KEPT
 from tabflow.operators.sheets import Sheets
 from tabflow.runtime import materialise, materialise_counted
-from tabflow.settings import SHEET_BLOCK_ROWS
 
 
 def rake_sheets(sheets: Sheets, label: str, sweeps: int = 20) -> DataFrame:
@@ -25,7 +24,7 @@ def rake_sheets(sheets: Sheets, label: str, sweeps: int = 20) -> DataFrame:
     total row. One whose target is absent or not positive, or whose sum is 0, is left as it is.
     """
     matrix = [*sheets.keys, "year"]
-    is_tall = f"last_row >= {SHEET_BLOCK_ROWS.get(sheets.grid.sparkSession)}"
+    is_tall = f"last_row >= {sheets.block_rows}"
     lines, n_tall = materialise_counted(_yearly_lines(sheets), is_tall)
 
     factors = _fit_in_place(lines.where(f"NOT {is_tall}"), matrix, sweeps)

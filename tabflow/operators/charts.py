@@ -29,7 +29,7 @@ from tabflow.operators.slices import (
     slice_nodes,
     sum_slice_edges,
 )
-from tabflow.operators.summary import union_all
+from tabflow.operators.stacking import union_all
 from tabflow.operators.traversal import climb
 from tabflow.runtime import materialise, materialise_lookup, run_together
 from tabflow.settings import MAX_PACKED_EDGES

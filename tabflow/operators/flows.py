@@ -16,7 +16,8 @@ from tabflow.functions.counts import is_close, parse_amount, total
 from tabflow.functions.display import PALETTE, palette_colour
 from tabflow.functions.labels import NOT_STATED, is_not_stated, normalise
 from tabflow.operators.groups import number_rows
-from tabflow.operators.summary import details, stack
+from tabflow.operators.stacking import stack
+from tabflow.operators.summary import details
 from tabflow.runtime import materialise_lookup, materialise_measured
 
 GRAPH = ["release_id", "root"]

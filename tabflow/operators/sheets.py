@@ -18,7 +18,7 @@ from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import FOOTER, KEPT, STRAY, label_rows
 from tabflow.operators.layout import SHEET, accepted_sheets, detect_layouts, rejected_sheets
 from tabflow.operators.sheet_scan import SheetScan, TallSheetScan
-from tabflow.runtime import materialise, materialise_measured
+from tabflow.runtime import materialise, materialise_lookup, materialise_measured
 from tabflow.settings import SHEET_BLOCK_ROWS
 
 POSITION = ("row_idx", "col_idx")
@@ -46,20 +46,22 @@ class Sheets:
     def __init__(
         self, grid: DataFrame, datasets: Sequence[Dataset] = DATASETS, keys: Sequence[str] = SHEET
     ):
-        self.grid = grid
         self.datasets = tuple(datasets)
         self.keys = list(keys)
-        self._block_rows = SHEET_BLOCK_ROWS.get(grid.sparkSession)
-        self.layouts, (last_row, n_rows) = materialise_measured(
-            detect_layouts(grid, datasets, keys), "max(last_row)", "sum(n_rows)"
-        )
-        last_row, n_rows = last_row or 0, n_rows or 0
-        self._has_tall_sheet = last_row >= self._block_rows
+        self.block_rows = SHEET_BLOCK_ROWS.get(grid.sparkSession)
+        sizes = ("sum(n_rows)", "max(last_row)", "max(n_rows - last_row - 1)")
+        self.layouts, measured = materialise_measured(detect_layouts(grid, datasets, keys), *sizes)
+        n_rows, last_row, most_copies = (size or 0 for size in measured)
+
+        # Copies are dropped within each block, unless there are enough of them to flood one.
+        is_flooded = most_copies > self.block_rows
+        self.grid = grid.dropDuplicates([*keys, "row_idx"]) if is_flooded else grid
+        self._has_tall_sheet = last_row >= self.block_rows
         # Sized by rows, as the bytes of a shuffle say little about the facts they will become.
         cores = grid.sparkSession.sparkContext.defaultParallelism
-        self._n_tasks = max(cores, n_rows // self._block_rows)
+        self._n_tasks = max(cores, n_rows // self.block_rows)
         fair_share = max(n_rows / self._n_tasks, _TRIFLING_ROWS)
-        self._is_lopsided = min(last_row, self._block_rows) > fair_share
+        self._is_lopsided = min(last_row, self.block_rows) > fair_share
 
     def accepted_datasets(self) -> list[Dataset]:
         """The datasets that have at least one usable sheet."""
@@ -77,18 +79,19 @@ class Sheets:
         return sheets
 
     def body(self) -> DataFrame:
-        """The rows below the header of each accepted sheet, once each, beside its layout.
+        """The rows below the header of each accepted sheet, once each, beside its layout."""
+        return self._body(self.grid, self.layouts)
 
-        A layout is repeated for every block of its sheet, so that the join spreads a tall sheet
-        over many tasks. The windows that follow reuse the join's shuffle.
-        """
+    def _body(self, grid: DataFrame, layouts: DataFrame) -> DataFrame:
+        # A layout is repeated for every block of its sheet, so that the join spreads a tall sheet
+        # over many tasks. The windows that follow reuse the join's shuffle.
         block = [*self.keys, "block"]
-        blocks = accepted_sheets(self.layouts).selectExpr(
-            "*", f"explode(sequence(0, last_row DIV {self._block_rows})) AS block"
+        blocks = accepted_sheets(layouts).selectExpr(
+            "*", f"explode(sequence(0, last_row DIV {self.block_rows})) AS block"
         )
         next_row = F.lag("row_idx").over(Window.partitionBy(*block).orderBy(F.desc("row_idx")))
         return (
-            self.grid.selectExpr("*", f"row_idx DIV {self._block_rows} AS block")
+            grid.selectExpr("*", f"row_idx DIV {self.block_rows} AS block")
             .repartition(self._n_tasks, *block)
             .join(blocks.hint("shuffle_hash"), block)
             .where("row_idx > coalesce(month_row, year_row)")
@@ -106,15 +109,17 @@ class Sheets:
             f"IF(n_labels > {level}, get(cells, {level}), NULL) AS {label}"
             for level, label in enumerate(LABELS)
         ]
-        is_tall = F.col("last_row") >= self._block_rows
-        short = self.with_layouts(self.layouts.where(~is_tall)).body().selectExpr("*", *labels)
+        is_tall = F.col("last_row") >= self.block_rows
+        short = self._body(self.grid, self.layouts.where(~is_tall)).selectExpr("*", *labels)
         result = label_rows(short, SheetScan(self.keys), self.datasets, trim=trim)
         if not self._has_tall_sheet:
             return result
 
+        layouts = self.layouts.where(is_tall)
+        grid = self.grid.join(materialise_lookup(layouts.select(*self.keys)), self.keys)
+        tall = materialise(self._body(grid, layouts))
         # Crossing blocks stores intermediate results, so the figures stay out of it.
         row = [*self.keys, "block", "row_idx", "n_labels"]
-        tall = materialise(self.with_layouts(self.layouts.where(is_tall)).body())
         narrow = tall.selectExpr(*row, *labels)
         scanned = label_rows(narrow, TallSheetScan(self.keys), self.datasets, trim=trim)
         figures = tall.repartition(self._n_tasks, *row)

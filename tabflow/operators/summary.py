@@ -1,8 +1,7 @@
 """Conforming the differently shaped fact tables, stacking them and totalling them."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tabflow.datasets import CATEGORIES, COUNTRY, HIERARCHY, Dataset
 from tabflow.functions.counts import total
 from tabflow.functions.display import grouped_number
 from tabflow.functions.periods import leading_year
+from tabflow.operators.stacking import stack
 
 logger = logging.getLogger(__name__)
 
@@ -21,18 +21,6 @@ SUMMARY_KEYS = ("release_id", "stream", "year")
 UNDATED_YEAR = 2023
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def stack(
-    tables: Mapping[Dataset, DataFrame], shape: Callable[[DataFrame, Dataset], DataFrame]
-) -> DataFrame:
-    """Bring each dataset's table into a common ``shape`` and stack the results."""
-    return union_all(shape(facts, dataset) for dataset, facts in tables.items())
-
-
 def unify(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     """All rows of all tables in the schema of :func:`conform`."""
     return stack(tables, conform)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.summary import union_all
+from tabflow.operators.stacking import union_all
 from tabflow.runtime import materialise, materialise_counted
 
 _ENDS = ("source", "target")

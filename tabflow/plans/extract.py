@@ -12,8 +12,8 @@ from tabflow.errors import RejectedSheetError
 from tabflow.operators.batches import batch_ranges
 from tabflow.operators.layout import SHEET
 from tabflow.operators.sheets import Extraction, Sheets, sheets_of
+from tabflow.plans.fact_store import FactStore
 from tabflow.runtime import run_together
-from tabflow.sources.fact_store import FactStore
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import write_csv
 from tabflow.sources.quarantine import quarantine

@@ -16,7 +16,7 @@ from tabflow.datasets import DATASETS, Dataset
 from tabflow.functions.counts import total
 from tabflow.operators.layout import accepted_sheets
 from tabflow.operators.sheets import POSITION, Extraction, Sheets
-from tabflow.operators.summary import union_all
+from tabflow.operators.stacking import union_all
 from tabflow.runtime import run_together
 from tabflow.sources.filesystem import Location
 from tabflow.sources.tables import schema_of

@@ -91,10 +91,7 @@ def load_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 def unify_tables(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Store a folder's fact tables as one table, partitioned by stream and year, and return it."""
-    tables = read_fact_tables(spark, folder)
-    if not tables:
-        raise FileNotFoundError(f"No fact tables in {folder}")
-    return store_parquet(unify(tables), path, "stream", "year")
+    return store_parquet(unify(read_fact_tables(spark, folder)), path, "stream", "year")
 
 
 def publish_csv(facts: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabflow.datasets import ASYLUM, HC, PR, STUDY, YEARLY, Dataset
 from tabflow.operators.layout import SHEET, detect_layouts, period_columns
 from tabflow.operators.sheets import Sheets
-from tabflow.operators.summary import stack
+from tabflow.operators.stacking import stack
 from tabflow.plans.extract import extract_in_batches, extract_sheets
 from tabflow.runtime import new_run_folder
 from tabflow.sources.tables import read_table, table_path

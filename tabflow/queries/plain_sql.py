@@ -11,19 +11,25 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
 
-# Unicode white space at either end of a text; the statements call it $padding.
-_PADDING = r"'^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$'"
+# Unicode white space at either end of a text.
+_PADDING = r"^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$"
 
 
 def plain_sql() -> dict[str, str]:
     """A self-contained statement for each query that has one, by query name."""
-    texts = {
-        path.stem: path.read_text("utf-8").replace("$padding", _PADDING)
-        for path in _FOLDER.rglob("*.sql")
-    }
+    texts = {path.stem: _read(path) for path in _FOLDER.rglob("*.sql")}
     return {path.stem: _with_inputs(path.stem, texts) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
+def _read(path: Path) -> str:
+    """A statement with its one shorthand, ``strip(column)``, spelt out."""
+    return re.sub(
+        r"\bstrip\((\w+)\)",
+        lambda call: f"regexp_replace({call[1]}, '{_PADDING}', '', 'g')",
+        path.read_text("utf-8"),
+    )
+
+
 def _with_inputs(name: str, texts: dict[str, str]) -> str:
     inputs, pending = {}, [name]
     while pending:

@@ -1,7 +1,7 @@
 WITH renamed AS (
     SELECT *,
            if(total_flag, l1,
-              regexp_replace(regexp_replace(l1, $padding, '', 'g'), '(?i)[\s\pZ]*-[\s\pZ]*total$', '')) AS c1,
+              regexp_replace(strip(l1), '(?i)[\s\pZ]*-[\s\pZ]*total$', '')) AS c1,
            if(l2 = c1, l2 || ' (subcategory)', l2) AS c2,
            if(l3 = c2, l3 || ' (subcategory)', l3) AS c3
     FROM hierarchy_lines

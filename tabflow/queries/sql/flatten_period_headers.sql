@@ -6,7 +6,8 @@ WITH placed AS (
 SELECT release_id, dataset, col_idx, stripped::INT AS year, NULL::INT AS month, stripped AS period
 FROM year_cells
 WHERE month_row IS NULL AND is_year AND col_idx >= n_labels
-QUALIFY col_idx - n_labels + 1 = row_number() OVER (PARTITION BY release_id, dataset ORDER BY col_idx)
+QUALIFY col_idx - n_labels + 1
+    = row_number() OVER (PARTITION BY release_id, dataset ORDER BY col_idx)
 UNION ALL
 SELECT release_id, dataset, col_idx, left(heading, 4)::INT, month,
        printf('%s-%02d', left(heading, 4), month)

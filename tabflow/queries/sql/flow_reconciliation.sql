@@ -2,7 +2,8 @@ WITH held AS (
     SELECT release_id, root, level, target AS label, sum(value)::BIGINT AS fact_value
     FROM graph_steps WHERE target IS NOT NULL GROUP BY ALL
 ), carried AS (
-    SELECT release_id, root, level, target AS label, sum(value) AS flow FROM graph_edges GROUP BY ALL
+    SELECT release_id, root, level, target AS label, sum(value) AS flow
+    FROM graph_edges GROUP BY ALL
     UNION ALL
     SELECT release_id, root, 0, root, sum(value) FROM graph_edges WHERE level = 1 GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 WITH totals AS (
     SELECT release_id, year, stream,
            if(province_territory ILIKE '%not stated%', NULL,
-              nullif(regexp_replace(province_territory, $padding, '', 'g'), '')) AS province,
+              nullif(strip(province_territory), '')) AS province,
            coalesce(sum(value), 0)::BIGINT AS value
     FROM stacked_facts WHERE NOT total_flag AND stream != 'hc' GROUP BY ALL
 )

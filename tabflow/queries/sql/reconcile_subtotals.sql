@@ -1,8 +1,9 @@
 WITH cleaned AS (
     SELECT release_id, year, month, total_flag, coalesce(value, 0) AS value,
-           [nullif(nullif(nullif(regexp_replace(label, $padding, '', 'g'), ''), 'nan'), 'NaN')
+           [nullif(nullif(nullif(strip(label), ''), 'nan'), 'NaN')
             FOR label IN [province_territory, category_1, category_2, category_3]] AS raw,
-           [raw[1], regexp_replace(raw[2], '(?i)[\s\pZ]*-[\s\pZ]*total$', ''), raw[3], raw[4]] AS labels
+           [raw[1], regexp_replace(raw[2], '(?i)[\s\pZ]*-[\s\pZ]*total$', ''), raw[3], raw[4]]
+               AS labels
     FROM facts_pr
 ), subtotals AS (
     SELECT release_id, year, month, labels,

@@ -4,7 +4,8 @@ WITH shares AS (
     FROM sliced_nodes n JOIN sliced_nodes p ON p.slice_id = n.slice_id AND p.label = n.first_parent
 ), drawn AS (
     SELECT *,
-           ' (' || value_text || coalesce(', ' || tenths // 10 || '.' || tenths % 10 || '%', '') || ')'
+           ' (' || value_text
+               || coalesce(', ' || tenths // 10 || '.' || tenths % 10 || '%', '') || ')'
                AS suffix
     FROM sliced_nodes
     JOIN node_positions USING (slice_id, label)

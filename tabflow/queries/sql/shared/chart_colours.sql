@@ -2,7 +2,8 @@
 SELECT release_id, root, branch, colour
 FROM (
     SELECT release_id, root, target AS branch,
-           row_number() OVER (PARTITION BY release_id, root ORDER BY sum(value) DESC, target) - 1 AS n
+           row_number() OVER (PARTITION BY release_id, root ORDER BY sum(value) DESC, target) - 1
+               AS n
     FROM flow_links
     WHERE source = root
     GROUP BY release_id, root, target

@@ -1,10 +1,11 @@
 -- One row per non-null cell, with each way of reading it.
 SELECT *,
-       regexp_replace(cell, $padding, '', 'g') AS stripped,
+       strip(cell) AS stripped,
        regexp_full_match(stripped, '[0-9]{4}') AND stripped BETWEEN '1900' AND '2100' AS is_year,
        list_position(['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun',
                       'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'], stripped) AS month,
-       regexp_replace(regexp_replace(cell, '[,\x{a0}\x{202f}]', '', 'g'), $padding, '', 'g') AS figure,
+       regexp_replace(cell, '[,\x{a0}\x{202f}]', '', 'g') AS ungrouped,
+       strip(ungrouped) AS figure,
        CASE WHEN regexp_full_match(figure, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  AND abs(try_cast(figure AS DOUBLE)) < 1e15
             THEN try_cast(figure AS DOUBLE) END AS number,

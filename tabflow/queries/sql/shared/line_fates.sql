@@ -1,7 +1,7 @@
 -- Each body row with its first label cleaned, and whether it is in the footer or a stray.
 WITH cleaned AS (
     SELECT *,
-           regexp_replace(raw_0, $padding, '', 'g') AS stripped,
+           strip(raw_0) AS stripped,
            if(lower(stripped) = 'total', 'Total',
               regexp_replace(stripped, '(?i)[\s\pZ]+total$', '')) AS province,
            first_value(raw_0 IGNORE NULLS) OVER (
@@ -12,7 +12,7 @@ WITH cleaned AS (
     SELECT * EXCLUDE (stripped, province, next_written),
            CASE dataset
                WHEN 'hc' THEN stripped
-               WHEN 'pr' THEN regexp_replace(regexp_replace(province, '-$', ''), $padding, '', 'g')
+               WHEN 'pr' THEN regexp_replace(province, '[\s\pZ]*-$', '')
                WHEN 'asylum'
                    THEN coalesce(raw_0, regexp_replace(next_written, '[\s\pZ]*-[\s\pZ]*Total$', ''))
                WHEN 'study' THEN if(lower(stripped) = 'province/territory not stated total',
@@ -22,7 +22,7 @@ WITH cleaned AS (
 ), cut AS (
     SELECT *,
            max(row_idx) FILTER (
-               if(dataset IN ('hc', 'asylum'), lower(regexp_replace(top, $padding, '', 'g')) = 'total', top = 'Total')
+               if(dataset IN ('hc', 'asylum'), lower(strip(top)) = 'total', top = 'Total')
            ) OVER (PARTITION BY release_id, dataset) AS total_row
     FROM labelled
 )

@@ -21,4 +21,5 @@ SELECT *, coalesce(outflow, inflow) AS value
 FROM incoming
 FULL JOIN outgoing USING (slice_id, label)
 JOIN slices USING (slice_id)
-LEFT JOIN (SELECT slice_id, label, min(steps) AS level FROM walks GROUP BY ALL) USING (slice_id, label)
+LEFT JOIN (SELECT slice_id, label, min(steps) AS level
+FROM walks GROUP BY ALL) USING (slice_id, label)

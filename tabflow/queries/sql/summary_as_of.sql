@@ -1,5 +1,6 @@
 WITH received AS (
-    SELECT *, year(make_timestamp(epoch_us(received_at)))::INT AS received_year FROM ordered_releases
+    SELECT *, year(make_timestamp(epoch_us(received_at)))::INT AS received_year
+    FROM ordered_releases
 ), chosen AS (
     SELECT as_of_year, publisher_id, stream, arg_max(release_id, recency) AS release_id
     FROM (SELECT DISTINCT release_id, stream FROM stacked_facts)

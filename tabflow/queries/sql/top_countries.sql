@@ -1,9 +1,10 @@
 WITH totals AS (
-    SELECT release_id, year, regexp_replace(country_citizenship, $padding, '', 'g') AS country,
+    SELECT release_id, year, strip(country_citizenship) AS country,
            coalesce(sum(value), 0)::BIGINT AS value
     FROM facts_hc WHERE country != '' GROUP BY ALL
 )
-SELECT release_id, year, row_number() OVER (one_year ORDER BY value DESC, country)::INT AS country_rank,
+SELECT release_id, year, row_number() OVER (one_year ORDER BY value DESC, country)::INT
+    AS country_rank,
        country AS country_citizenship, value,
        if(sum(value) OVER one_year > 0, 100 * value / sum(value) OVER one_year, NULL) AS share_pct
 FROM totals

@@ -12,5 +12,6 @@ WITH monthly AS (
     FROM monthly JOIN latest USING (release_id, stream)
     GROUP BY ALL
 )
-SELECT *, if(previous_value > 0, 100 * (value - previous_value) / previous_value, NULL) AS growth_pct
+SELECT *, if(previous_value > 0, 100 * (value - previous_value) / previous_value, NULL)
+    AS growth_pct
 FROM compared

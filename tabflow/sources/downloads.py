@@ -34,7 +34,10 @@ class FileKind:
     def named(self, downloads: DataFrame) -> DataFrame:
         """A table of downloads in the shape of :meth:`read`, without going through files."""
         length = F.expr("bigint(coalesce(octet_length(content), 0)) AS length")
-        return downloads.select(self._name().alias("file"), *self.keys, length, "content")
+        files = downloads.select(self._name().alias("file"), *self.keys, length, "content")
+        # A table that is one small split can still hold minutes of decoding.
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file")
 
     def land(self, downloads: DataFrame, folder: str, subfolder: Column | None = None) -> None:
         """Save each row's ``content`` as a file, from the executors. Null makes an empty file."""

@@ -18,7 +18,7 @@ from tabflow.sources.tables import COLUMN_TYPES
 
 LABEL_COLUMNS = (COUNTRY, *HIERARCHY, "claim_office_type", "study_level")
 FACT_COLUMNS = (*LABEL_COLUMNS, "total_flag", "year_month", "year", "month", "value")
-SUMMARY_COLUMNS = ("year", "value", "total_flag")
+NEEDED_COLUMNS = ("year", "value", "total_flag")
 
 _FILE = ("file", *FACT_FILES.keys)
 
@@ -86,10 +86,10 @@ def malformed(records: DataFrame) -> DataFrame:
 def input_report(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Per release and expected dataset: is its file ``missing``, ``empty`` or ``present``?
 
-    For a present file, ``missing_columns`` lists the :data:`SUMMARY_COLUMNS` its header lacks.
+    For a present file, ``missing_columns`` lists the :data:`NEEDED_COLUMNS` its header lacks.
     """
     header = _fields(F.regexp_substr(_file_text(), F.lit(_RECORD)))
-    lacking = F.array_except(F.lit(list(SUMMARY_COLUMNS)), header)
+    lacking = F.array_except(F.lit(list(NEEDED_COLUMNS)), header)
     expected = ", ".join(
         f"named_struct('stream', '{dataset.name}',"
         f" 'file', max(file) FILTER (WHERE dataset = '{dataset.name}'))"

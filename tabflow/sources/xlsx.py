@@ -1,8 +1,10 @@
 """Cell text from one .xlsx file, row by row. Runs inside tasks; Spark has no such reader."""
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -16,6 +18,8 @@ from xml.etree.ElementTree import Element
 DECODE_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     ArithmeticError,
     EOFError,

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.layout import SHEET
 from tabflow.operators.sheets import Sheets
+from tabflow.plans.fact_store import FactStore
 from tabflow.runtime import materialise
 from tabflow.sources.downloads import WORKBOOKS
-from tabflow.sources.fact_store import FactStore
 from tabflow.sources.tables import read_grid
 from tabflow.sources.workbooks import DecodedWorkbooks
 from tabflow.streaming.jobs import INBOX_OPTIONS, StreamJob, watch_table

@@ -9,7 +9,7 @@ from tabflow.errors import RejectedSheetError
 from tabflow.operators.layout import SHEET, detect_layouts
 from tabflow.operators.sheets import Extraction, Sheets
 from tabflow.plans.extract import extract_grid, extract_in_batches
-from tabflow.sources.fact_store import FactStore
+from tabflow.plans.fact_store import FactStore
 from tabflow.sources.filesystem import Location
 from tests.support.compare import bag, csv_records, json_records, rows
 from tests.support.sheets import (
@@ -119,6 +119,25 @@ def test_audit_accounts_for_every_row(extraction):
     )
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_flood_of_copies_counts_once(spark):
+    grid = grid_of(spark, ("hc", FLAT_SHEET))
+    copies = grid.selectExpr("*", "explode(sequence(1, IF(row_idx = 6, 5000, 1))) AS copy")
+    sheets = Sheets(copies.drop("copy"), [HC])
+    assert sheets.grid.count() == len(FLAT_SHEET)
+    assert first_period(Extraction(sheets), HC) == [("Arcadia", 1250), ("Borduria, Republic of", 2)]
+
+
+def test_one_long_sheet_is_unpivoted_by_many_tasks(spark):
+    sheet = yearly_header(2) + [[None, f"Trade {n}", "5"] for n in range(3000)] + [["North Total"]]
+    facts = Extraction(Sheets(grid_of(spark, ("tfw", sheet)), [TFW])).facts(TFW)
+    assert facts.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert rows(facts, "province_territory", "total_flag") == {
+        ("North", False): 3000 * 6,
+        ("North", True): 6,
+    }
+
+
 def test_each_unusable_header_has_its_status(spark):
     five_months = [row[:8] if place == 4 else row for place, row in enumerate(LEVEL_SHEET)]
     cases = [

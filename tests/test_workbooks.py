@@ -1,6 +1,7 @@
 """Decoding workbooks, and the jobs that start from them."""
 
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.tables import SCHEMAS
 from tabflow.sources.workbooks import DecodedWorkbooks, TabChoice
-from tabflow.sources.xlsx import Workbook
+from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
 from tests.support.compare import assert_matches_sql, bag, csv_records, json_records, rows
 from tests.support.sheets import FLAT_SHEET, OFFICE_SHEET, PROGRAMME_SHEET
 from tests.support.workbooks import read_naively, sheet_xml, workbook
@@ -45,6 +46,19 @@ def test_every_kind_of_cell():
     }
 
 
+def test_damage_anywhere_raises_only_errors_that_are_caught():
+    intact, n_noticed = workbook({"Data": PROGRAMME_SHEET}), 0
+    for place, flipped_bits in product(range(len(intact)), (1, 4, 6, 255)):
+        damaged = bytearray(intact)
+        damaged[place] ^= flipped_bits
+        try:
+            book = Workbook(bytes(damaged))
+            list(book.rows(book.tabs[0][1]))
+        except DECODE_ERRORS:
+            n_noticed += 1
+    assert n_noticed > len(intact)
+
+
 def test_bad_files_are_set_aside_and_a_rerun_replaces_the_grid(spark, tmp_path):
     # Deliberately damaged files, made up for the test.
     good = workbook({"Data": [[], ["a"], [], [None, "b"], [None]], "Empty": []})
