@@ -41,18 +41,21 @@ def parse_count(
     padded_marker: bool = True,
     marker: str = HIDDEN_MARKER,
     hidden_value: int = HIDDEN_VALUE,
+    keep_fraction: bool = False,
 ) -> Column:
-    """A sheet cell as a whole count: hidden is ``hidden_value``, blank or unreadable is 0.
+    """A sheet cell as a count: hidden is ``hidden_value``, blank or unreadable is 0.
 
-    Fractions are cut toward zero. With ``padded_marker`` off, only the bare marker is hidden.
+    With ``padded_marker`` off, only the bare marker is hidden. A fraction is cut toward zero,
+    unless ``keep_fraction`` asks for a decimal.
     """
     cleaned = clean_cell(cell)
+    number = parse_number(cleaned)
     return (
         # Nearly all cells are plain digits or the bare marker, and skip the costly clean-up.
         F.when(is_plain_count(cell), cell.cast("bigint"))
         .when(cell == marker, hidden_value)
         .when(cleaned == marker, hidden_value if padded_marker else 0)
-        .otherwise(F.coalesce(parse_number(cleaned).cast("bigint"), F.lit(0)))
+        .otherwise(F.coalesce(number if keep_fraction else number.cast("bigint"), F.lit(0)))
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -15,7 +16,7 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time it takes to build plans.
+    # Recording a Python call site for every expression makes large plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +24,10 @@ DEFAULTS = {
 def build_session(
     app_name: str = "tabflow", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session with :data:`DEFAULTS`, overridden by ``options``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. ``options`` and submitted settings override :data:`DEFAULTS`."""
+    chosen = {**(options or {}), **({"spark.master": master} if master else {})}
+    # What was given to spark-submit can be read only once the JVM is running.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = SparkConf()
+    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
+    return SparkSession.builder.appName(app_name).config(map={**defaults, **chosen}).getOrCreate()

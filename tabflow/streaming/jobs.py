@@ -54,13 +54,13 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         """Start with our defaults for what the session leaves unset. The query keeps a copy."""
-        conf = self.spark.conf
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
         defaults = {
             **_STATE_SETTINGS,
+            # Each partition of the state is a store of its own, to be committed in every batch.
+            "spark.sql.shuffle.partitions": cores,
             # Otherwise every batch starts one task per file just to look up the file's size.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-                self.spark.sparkContext.defaultParallelism
-            ),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
         unset = [key for key in defaults if conf.get(key, None) is None]
         try:

@@ -62,6 +62,10 @@ TEXT_CASES = {
         partial(counts.parse_count, padded_marker=False, hidden_value=3),
         {"--": 3, " -- ": 0},
     ),
+    "parse_count_with_fraction": (
+        partial(counts.parse_count, keep_fraction=True),
+        {"1,200.5": Decimal("1200.5"), "15": 15, "--": 2, "x": 0},
+    ),
     "parse_amount": (
         counts.parse_amount,
         {" 1,200": 1200, "12.5": Decimal("12.5"), "--": 0, "1\u00a0200": 0, None: 0},
