@@ -20,6 +20,11 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Remember, per Spark application, the expressions that a function makes from its arguments.
 

@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.evaluation import computed_once
+from tabflow.functions.evaluation import computed_once, let
 from tabflow.operators.groups import number_rows
 from tabflow.operators.slices import NODE, SLICE, slice_nodes
 from tabflow.operators.traversal import climb, spread_minimum
@@ -52,7 +52,7 @@ class SmallSlices:
     def live_edges(self) -> DataFrame:
         """One row per slice and live edge, with the ``branch`` of its source."""
         edge = f"struct(e.source, e.target, e.value, {_branch_of('e.source')} AS branch)"
-        edges = _let("branches", _BRANCHES, f"transform({_LIVE_EDGES}, e -> {edge})")
+        edges = let("branches", _BRANCHES, f"transform({_LIVE_EDGES}, e -> {edge})")
         return self._slices.selectExpr(*SLICE, f"inline({edges})")
 
     def contents(self) -> DataFrame:
@@ -61,11 +61,6 @@ class SmallSlices:
         return self._slices.selectExpr(*SLICE, f"{_LIVE_LABELS} AS nodes", f"{links} AS links")
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _flow(edges: str) -> str:
     return f"aggregate({edges}, bigint(NULL), (flow, e) -> coalesce(flow, 0) + e.value)"
 
@@ -102,7 +97,7 @@ _NODES = f"""transform(
         sort_array(n.outgoing.target) AS children))"""
 
 _LIVE_LABELS = "filter(nodes, n -> n.value > 0).label"
-_LIVE_EDGES = _let(
+_LIVE_EDGES = let(
     "dead",
     "filter(nodes, n -> n.value <= 0).label",
     "filter(edges, e -> NOT array_contains(dead, e.source) AND NOT array_contains(dead, e.target))",
@@ -113,7 +108,7 @@ _BRANCHES = f"""transform(
     filter(edges, e -> e.source = root AND e.target != root).target,
     top -> struct(top AS top, flatten({_walk("array(array(root), array(top))")}) AS reach))"""
 
-_LEVELS = _let(
+_LEVELS = let(
     "levels",
     _walk("array(array(root))"),
     """transform(nodes, n -> array_min(
@@ -121,7 +116,7 @@ _LEVELS = _let(
 )
 
 # The nodes level by level, and last those without a level. Parents matter only from level 2.
-_PEERS = _let(
+_PEERS = let(
     "everyone",
     f"""zip_with(nodes, {_LEVELS}, (n, level) -> struct(
         n.label, n.value, level AS level, IF(level > 1, n.last_parent, NULL) AS parent))""",
@@ -143,13 +138,13 @@ _DRAWING_ORDER = f"""aggregate(
 # The columns that take a look at the whole slice, each as an array in the order of its nodes.
 _DERIVED = {
     "level": _LEVELS,
-    "branch": _let("branches", _BRANCHES, f"transform(nodes, n -> {_branch_of('n.label')})"),
-    "parent_value": _let(
+    "branch": let("branches", _BRANCHES, f"transform(nodes, n -> {_branch_of('n.label')})"),
+    "parent_value": let(
         "value_of",
         "map_from_arrays(nodes.label, nodes.value)",
         "transform(nodes, n -> value_of[n.first_parent])",
     ),
-    "position": _let(
+    "position": let(
         "drawn",
         f"array_intersect({_DRAWING_ORDER}, {_LIVE_LABELS})",
         "transform(nodes, n -> IF(n.value > 0, int(array_position(drawn, n.label)) - 1, NULL))",

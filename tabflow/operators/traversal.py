@@ -10,10 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.stacking import union_all
-from tabflow.runtime import materialise, materialise_counted
-
-_ENDS = ("source", "target")
+from tabflow.runtime import materialise_as_table, materialise_counted
 
 
 def spread_minimum(
@@ -87,7 +84,7 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     """
     edges = pairs.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
     while True:
-        edges = materialise(edges.where("high != low").distinct())
+        edges = materialise_as_table(edges.where("high != low").distinct())
         nodes, n_unsettled = materialise_counted(
             edges.selectExpr("stack(2, high, low, low, high) AS (label, neighbour)")
             .groupBy("label")
@@ -101,67 +98,3 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
         edges = edges.join(lowest, "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
-
-
-def cycle_groups(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The labels that can reach themselves, with ``cycle_group`` and ``group_size``.
-
-    Labels that can all reach each other form a group, named after the smallest of them.
-
-    Members of a group agree on the smallest label that reaches them and on the smallest that they
-    reach. Where those two are the same label, the group is found. An edge whose ends disagree lies
-    on no cycle and is dropped, and the search goes on over the edges that remain.
-    """
-    edges = materialise(edges.select(*keys, "source", "target").distinct())
-    loops = edges.where("source = target")
-    found = [loops.selectExpr(*keys, "source AS label", "source AS group", "true AS loops")]
-    edges, n_edges = _trim_loose_ends(edges.where("source != target"), keys)
-    while n_edges:
-        marks = materialise(_smallest_both_ways(edges, keys))
-        settled, unsettled = marks.where("above = below"), marks.where("above != below")
-        found.append(settled.selectExpr(*keys, "label", "above AS group", "false AS loops"))
-        sources, targets = (unsettled.withColumnRenamed("label", end) for end in _ENDS)
-        edges = edges.join(sources, [*keys, "source"])
-        edges = edges.join(targets, [*keys, "target", "above", "below"]).select(*keys, *_ENDS)
-        edges, n_edges = _trim_loose_ends(edges, keys)
-    members = (
-        union_all(found)
-        .groupBy(*keys, "label")
-        .agg(F.min("group").alias("cycle_group"), F.max("loops").alias("loops"))
-    )
-    sizes = members.groupBy(*keys, "cycle_group").agg(F.expr("int(count(*)) AS group_size"))
-    return (
-        members.join(sizes, [*keys, "cycle_group"])
-        .where("loops OR group_size > 1")
-        .select(*keys, "label", "cycle_group", "group_size")
-    )
-
-
-def _trim_loose_ends(edges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Drop the edges that nothing leads into or out of: in a tree-like graph, most of them."""
-    entered = edges.selectExpr(*keys, "target AS source")
-    left = edges.selectExpr(*keys, "source AS target")
-    edges = edges.join(entered, [*keys, "source"], "left_semi")
-    return materialise_counted(edges.join(left, [*keys, "target"], "left_semi"))
-
-
-def _smallest_both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per node, the smallest label ``above`` it and the smallest ``below`` it, itself included."""
-    directed = [*keys, "forward"]
-    both_ways = edges.selectExpr(
-        *keys, "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
-    )
-    first_offers = "stack(2, source, source, target, least(source, target)) AS (label, smallest)"
-    seeds = (
-        both_ways.selectExpr(*directed, first_offers)
-        .groupBy(*directed, "label")
-        .agg(F.min("smallest").alias("smallest"))
-    )
-    return (
-        spread_minimum(both_ways, seeds, directed, {"smallest": "smallest"})
-        .groupBy(*keys, "label")
-        .agg(
-            F.expr("min(smallest) FILTER (WHERE forward) AS above"),
-            F.expr("min(smallest) FILTER (WHERE NOT forward) AS below"),
-        )
-    )

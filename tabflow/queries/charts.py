@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.datasets import TFW
 from tabflow.operators.charts import Charts, ancestor_paths
+from tabflow.operators.cycles import cycle_groups
 from tabflow.operators.flows import GRAPH
 from tabflow.operators.slices import ALL, Selection, facet_values, select_edges
-from tabflow.operators.traversal import cycle_groups
 from tabflow.plans.charts import export_documents, open_charts, store_slice_edges
 from tabflow.plans.flows import build_flows
 from tabflow.runtime import new_run_folder

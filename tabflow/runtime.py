@@ -52,6 +52,18 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialise_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialise`, for loops in which a result is joined with itself.
+
+    A checkpoint inherits its plan's size estimate, and every self-join squares that, until merely
+    computing it takes minutes. A written table starts from its real size.
+    """
+    spark = frame.sparkSession
+    path = new_run_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialise_measured(frame: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
     """Materialise ``frame`` and evaluate SQL aggregates over it in the same pass."""
     observation = Observation()

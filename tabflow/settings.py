@@ -25,7 +25,7 @@ MAX_GROUP_ROWS = Setting("spark.tabflow.maxGroupRows", 500_000)
 # The height of the blocks a tall sheet is cut into. One sheet row can become hundreds of facts.
 SHEET_BLOCK_ROWS = Setting("spark.tabflow.sheetBlockRows", 50_000)
 
-# The most edges that a chart may have for each of its slices to be worked out within one row.
+# The most edges that a graph, such as one slice of a chart, may have to be walked within one row.
 MAX_PACKED_EDGES = Setting("spark.tabflow.maxPackedEdges", 1_000)
 
 # The largest CSV file whose records are all parsed by the task that read it.

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tabflow.operators.spellings import group_spellings
+from tabflow.operators.traversal import connected_groups
 from tabflow.queries import analysis, quality
 from tabflow.queries.plain_sql import plain_sql
 from tests.support.compare import bag, connect, rows
@@ -48,6 +49,16 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, tables):
             assert np.mean(values <= estimate) >= share - 0.005
 
 
+def test_very_long_chains_are_grouped(spark):
+    labels = np.random.default_rng(2).permutation(6000).tolist()
+    chains = labels[:5000], labels[5000:]
+    pairs = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    groups = connected_groups(spark.createDataFrame(pairs, "source int, target int"))
+    assert rows(groups) == Counter(
+        (label, smallest) for chain in chains for smallest in [min(chain)] for label in chain
+    )
+
+
 def group_by_all_pairs(uses):
     def linked(one, other):
         short, long = sorted((one, other), key=len)

@@ -6,9 +6,9 @@ from tabflow.datasets import IMP
 from tabflow.errors import MissingYearsError, ReconciliationError
 from tabflow.functions.display import PALETTE, ROOT_COLOUR
 from tabflow.operators.charts import ancestor_paths
+from tabflow.operators.cycles import cycle_groups
 from tabflow.operators.flows import FlowGraphs, ensure_long
 from tabflow.operators.slices import Selection, select_edges
-from tabflow.operators.traversal import cycle_groups
 from tabflow.plans.charts import export_documents, render_charts
 from tabflow.plans.flows import export_flows
 from tabflow.queries import charts

@@ -14,6 +14,7 @@ SPLIT_QUERIES = (
     "extract_pr",
     "extract_imp_tfw_untrimmed",
     "extract_asylum",
+    "flow_cycles",
     "render_chart_links",
     "slice_node_tree",
     "zero_flow_report",
