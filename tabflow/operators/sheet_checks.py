@@ -30,7 +30,7 @@ def cell_quality(sheets: Sheets) -> DataFrame:
     """
     # Counts repeat a lot, so each distinct text of a sheet is parsed only once.
     texts = (
-        sheets.body()
+        sheets.evened_out(sheets.body())
         .selectExpr(*sheets.keys, "cells", "explode(periods.col_idx) AS col_idx")
         .groupBy(*sheets.keys, F.get("cells", "col_idx").alias("cell"))
         .count()
@@ -63,8 +63,7 @@ def year_total_mismatches(sheets: Sheets) -> DataFrame:
         "month_cols", F.lit(0).cast("bigint"), lambda so_far, col_idx: so_far + count_in(col_idx)
     )
     return (
-        sheets.with_layouts(layouts)
-        .body()
+        sheets.evened_out(sheets.with_layouts(layouts).body())
         .select(*sheets.keys, "row_idx", "cells", F.inline_outer("checks"))
         .select(
             *sheets.keys,

@@ -25,8 +25,9 @@ POSITION = ("row_idx", "col_idx")
 
 _PERIOD = "col_idx, year, month"
 
-# A task gets through this many sheet rows sooner than they could be shuffled to others.
-_TRIFLING_ROWS = 2_000
+# The fewest sheet rows that are worth a task of their own, and that are worth a second shuffle.
+_MIN_TASK_ROWS = 500
+_MIN_RESHUFFLED_ROWS = 2_000
 
 
 def sheets_of(grid: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -59,8 +60,8 @@ class Sheets:
         self._has_tall_sheet = last_row >= self.block_rows
         # Sized by rows, as the bytes of a shuffle say little about the facts they will become.
         cores = grid.sparkSession.sparkContext.defaultParallelism
-        self._n_tasks = max(cores, n_rows // self.block_rows)
-        fair_share = max(n_rows / self._n_tasks, _TRIFLING_ROWS)
+        self._n_tasks = max(min(cores, n_rows // _MIN_TASK_ROWS + 1), n_rows // self.block_rows)
+        fair_share = max(n_rows / self._n_tasks, _MIN_RESHUFFLED_ROWS)
         self._is_lopsided = min(last_row, self.block_rows) > fair_share
 
     def accepted_datasets(self) -> list[Dataset]:
@@ -126,7 +127,7 @@ class Sheets:
         return result.unionByName(figures.join(scanned.hint("shuffle_hash"), row))
 
     def evened_out(self, rows: DataFrame) -> DataFrame:
-        """Rows of :meth:`labelled`, dealt out anew if one sheet would hold up what comes next."""
+        """Body rows, dealt out anew if one sheet would hold up what comes next."""
         if not self._is_lopsided:
             return rows
         return rows.repartition(self._n_tasks, *self.keys, "row_idx")
