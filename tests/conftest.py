@@ -14,7 +14,7 @@ from tests.support.running import lowered_limits
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         # Test data is tiny, so compiling hot code at length never pays off.
         "spark.driver.extraJavaOptions": (
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("tabflow-tests", "local[4]", options)
+    session = build_session("tabflow-tests", "local[*]", options)
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
