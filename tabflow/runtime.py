@@ -6,14 +6,13 @@ executors can reach, so losing an executor never loses an intermediate result.
 
 import posixpath
 import re
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,11 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder.
+
+    A cluster must name one. A local session that names none uses its own working folder, which
+    Spark removes when the session ends.
+    """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if configured:
@@ -33,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabflow-"))
+        context.setCheckpointDir(f"file://{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -52,39 +55,52 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialise_as_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialise`, for loops in which a result is joined with itself.
+def materialise_as_table(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialise`, as a Parquet table: compressed, and pruned by its readers.
 
-    A checkpoint inherits its plan's size estimate, and every self-join squares that, until merely
-    computing it takes minutes. A written table starts from its real size.
+    It also suits loops in which a result is joined with itself. A checkpoint inherits its plan's
+    size estimate, and every self-join squares that; a written table starts from its real size.
     """
     spark = frame.sparkSession
     path = new_run_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
-def materialise_measured(frame: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
+def materialise_measured(
+    frame: DataFrame, *measures: str, store: Callable[[DataFrame], DataFrame] = materialise
+) -> tuple[DataFrame, list[Any]]:
     """Materialise ``frame`` and evaluate SQL aggregates over it in the same pass."""
     observation = Observation()
-    stored = materialise(frame.observe(observation, *(F.expr(sql).alias(sql) for sql in measures)))
+    stored = store(frame.observe(observation, *(F.expr(sql).alias(sql) for sql in measures)))
     values = observation.get
     return stored, [values[sql] for sql in measures]
 
 
+def measured_table(frame: DataFrame, *measures: str) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialise_measured` into a Parquet table."""
+    return materialise_measured(frame, *measures, store=materialise_as_table)
+
+
 def materialise_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Materialise ``frame`` and count the rows that meet an SQL condition in the same pass."""
     stored, (count,) = materialise_measured(frame, f"count_if({condition})")
     return stored, count
 
 
+def materialise_sized(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise ``frame`` and tell whether it measures small enough to be broadcast."""
+    stored, (size,) = materialise_measured(frame, "sum(octet_length(string(struct(*))))")
+    return stored, (size or 0) <= MAX_BROADCAST_BYTES.get(frame.sparkSession)
+
+
 def materialise_lookup(frame: DataFrame) -> DataFrame:
     """Materialise one side of a join, and have it broadcast if it measures small enough.
 
     Left to itself, Spark finds that out only after it has shuffled the other side.
     """
-    stored, (size,) = materialise_measured(frame, "sum(octet_length(string(struct(*))))")
-    is_small = (size or 0) <= MAX_BROADCAST_BYTES.get(frame.sparkSession)
+    stored, is_small = materialise_sized(frame)
     return F.broadcast(stored) if is_small else stored
 
 

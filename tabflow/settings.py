@@ -33,3 +33,9 @@ MAX_FILE_BYTES = Setting("spark.tabflow.maxFileBytes", 8 << 20)
 
 # The largest lookup table, measured as text, that is sent to every executor.
 MAX_BROADCAST_BYTES = Setting("spark.tabflow.maxBroadcastBytes", 16 << 20)
+
+# Over how many tasks the rows of one key are spread when a lookup table is too large for that.
+LOOKUP_SALTS = Setting("spark.tabflow.lookupSalts", 32)
+
+# Spark's own setting, which tells how finely the user wants work on this data to be split.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
