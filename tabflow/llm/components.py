@@ -1,0 +1,45 @@
+"""Connected components: within a task, and across a cluster."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.operators.joins import join_groups
+from tabflow.runtime import materialise_as_table
+
+
+def local_roots(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes from 0, the smallest that two rows of ``pairs`` connect it to."""
+    roots = np.arange(n_nodes)
+    while ((ends := roots[pairs])[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
+
+
+def connect(pairs: DataFrame) -> DataFrame:
+    """Rewire pairs ``low`` < ``high`` into stars: ``low`` is the smallest node of a component.
+
+    Large and small star steps alternate (Kiveris et al., 2014), so a chain takes a logarithmic
+    number of them. Each is an aggregate and a join, and no task sees all neighbours of a hub.
+    """
+    pairs = materialise_as_table(pairs)
+    while True:
+        upward = pairs.selectExpr("low AS node", "high AS other")
+        downward = pairs.selectExpr("high AS node", "low AS other")
+        nodes = _smallest_neighbours(upward.union(downward))
+        if not nodes.where("smallest < node AND n_rows > 1").count():
+            return pairs
+        # Each node hands its larger neighbours to the smallest one around it,
+        handed = join_groups(upward, nodes, ["node"])
+        downward = materialise_as_table(handed.selectExpr("other AS node", "smallest AS other"))
+        # and then itself and its smaller neighbours.
+        handed = join_groups(downward, _smallest_neighbours(downward), ["node"])
+        ends = ("smallest AS low", "if(other = smallest, node, other) AS high")
+        pairs = materialise_as_table(handed.selectExpr(*ends).distinct())
+
+
+def _smallest_neighbours(neighbours: DataFrame) -> DataFrame:
+    smallest = F.least(F.min("other"), F.col("node")).alias("smallest")
+    return neighbours.groupBy("node").agg(smallest, F.count("*").alias("n_rows"))
