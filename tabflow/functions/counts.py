@@ -17,7 +17,8 @@ _THOUSANDS_SEPARATORS = ",\u00a0\u202f"
 _NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,3})?\z"
 
 # Fifteen whole digits: anything from 10^15 up is a typing error, and casts to null.
-_NUMBER_TYPE = "decimal(30,15)"
+_PLACES = 15
+_NUMBER_TYPE = f"decimal({15 + _PLACES},{_PLACES})"
 
 
 def clean_cell(cell: Column) -> Column:
@@ -31,8 +32,17 @@ def is_plain_count(cell: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The exact value of ``-5``, ``12.5`` or ``1e2``; null for other text, ``NaN`` included."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(_NUMBER_TYPE))
+    """The value of ``-5``, ``12.5`` or ``1e2``; null for other text, ``NaN`` included.
+
+    Digits beyond the fifteenth place are cut off in the text. A cast would round them, and turn
+    the ``2.9999999999999996`` that a spreadsheet formula stores into 3.
+    """
+    digits = F.regexp_replace(text, "[.]|[eE].*", "")
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("int"), F.lit(0))
+    n_kept = F.length(F.regexp_extract(text, "[^.eE]*", 0)) + exponent + _PLACES
+    # The added zero leaves a number even if no digit is kept.
+    cut = F.concat(F.rpad(digits, n_kept, "0"), F.lit(f"0e-{_PLACES + 1}"))
+    return F.when(text.rlike(_NUMBER), cut.try_cast(_NUMBER_TYPE))
 
 
 def parse_count(

@@ -55,6 +55,10 @@ TEXT_CASES = {
             **dict.fromkeys(["--", " -- "], 2),
             **dict.fromkeys([None, "", "n/a", "NaN", "inf", "1 200", "1e15", "-0.9", "1e-999"], 0),
             "-5.5": -5,
+            **dict.fromkeys(["2.9999999999999996", "29999999999999996e-16", f"2.{'9' * 60}"], 2),
+            **dict.fromkeys([".0299999999999999996E+2", "+002.", "0.2e0001"], 2),
+            **dict.fromkeys(["0.99999999999999989", "-0.99999999999999989", "-1e-20", "0e99"], 0),
+            "999999999999999.9999999999999999": 999_999_999_999_999,
             "999999999999999": 999_999_999_999_999,
         },
     ),
