@@ -86,6 +86,9 @@ class FlatBody(BodyRule):
     def clean_top(self, top: Column) -> Column:
         return strip(top)
 
+    def lend(self, top: Column) -> Column:
+        return F.lit(None).cast("string")
+
     def is_total(self, top: Column) -> Column:
         return reads_as(top, GRAND_TOTAL)
 

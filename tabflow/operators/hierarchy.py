@@ -94,12 +94,12 @@ def classify_rows(body: DataFrame, scan: SheetScan, rules: RowRules, *, trim: bo
 def fill_level(rows: DataFrame, scan: SheetScan, level: int, donor: Column) -> DataFrame:
     """Give blank labels of ``level`` the next ``donor`` below that has the same ancestors.
 
-    A sheet's deepest level is never filled: a blank there marks a subtotal or a short branch.
+    A sheet's deepest category is never filled: a blank there marks a subtotal or a short branch.
     """
-    label = LABELS[level]
+    label, is_filled = LABELS[level], f"n_labels > {level + 1}" if level else "true"
     return (
         scan.nearest(rows, {"_donor": donor}, below=True, within=LABELS[:level])
-        .withColumn(label, F.expr(f"coalesce({label}, IF(n_labels > {level + 1}, _donor, NULL))"))
+        .withColumn(label, F.expr(f"coalesce({label}, IF({is_filled}, _donor, NULL))"))
         .drop("_donor")
     )
 

@@ -18,7 +18,12 @@ from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import FOOTER, KEPT, STRAY, label_rows
 from tabflow.operators.layout import SHEET, accepted_sheets, detect_layouts, rejected_sheets
 from tabflow.operators.sheet_scan import SheetScan, TallSheetScan
-from tabflow.runtime import materialise, materialise_lookup, materialise_measured
+from tabflow.runtime import (
+    materialise,
+    materialise_as_table,
+    materialise_lookup,
+    materialise_measured,
+)
 from tabflow.settings import SHEET_BLOCK_ROWS
 
 POSITION = ("row_idx", "col_idx")
@@ -161,14 +166,16 @@ class Extraction:
     """The facts of some sheets. Their hierarchy is rebuilt once, on creation.
 
     What is stored is one row per sheet row, which is far smaller than the facts it expands into.
+    Datasets are stored apart, so that each one's facts are read from its own rows only.
     """
 
     def __init__(self, sheets: Sheets, *, trim: bool = True):
         self._sheets = sheets
         line = [*sheets.keys, "row_idx", "fate", *LABELS, "total_flag", "cells"]
         periods = ("periods.col_idx", "periods.year", "periods.month")
-        lines = sheets.labelled(trim=trim).selectExpr(*line, *periods)
-        self._lines = materialise(sheets.evened_out(lines))
+        lines = sheets.evened_out(sheets.labelled(trim=trim).selectExpr(*line, *periods))
+        is_mixed = len(sheets.datasets) > 1
+        self._lines = materialise_as_table(lines, "dataset") if is_mixed else materialise(lines)
 
     def facts(self, dataset: Dataset, ids: Sequence[str] = ("release_id", *POSITION)) -> DataFrame:
         """One fact per kept row and period of ``dataset``, zeros included, led by ``ids``."""

@@ -4,7 +4,7 @@ WITH kept AS (
     UNION ALL
     SELECT *, false FROM line_fates WHERE dataset IN ('imp', 'tfw')
 ), fill_0 AS (
-    SELECT *, if(n_labels > 1, last_value(top IGNORE NULLS) OVER (
+    SELECT *, if(dataset != 'hc', last_value(top IGNORE NULLS) OVER (
         PARTITION BY release_id, dataset, trimmed ORDER BY row_idx DESC), top) AS l0
     FROM kept
 ), fill_1 AS (

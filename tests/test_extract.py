@@ -1,6 +1,7 @@
 """From sheets to facts: hand-traced sheets of each kind, and what the jobs write."""
 
 import logging
+import re
 
 import pytest
 
@@ -107,6 +108,21 @@ def test_a_broken_run_makes_no_subtotal(extraction):
     assert first_period(extraction, TFW)[-1] == ("North", None, None, False, 5)
 
 
+def test_provinces_are_filled_even_without_categories(spark):
+    sheet = quarterly_header(1, range(2015, 2020)) + parse("|5\nNorth - Total|10\n|15\nTotal|30")
+    assert first_period(Extraction(Sheets(grid_of(spark, ("pr", sheet)), [PR])), PR) == [
+        ("North", None, None, None, False, 5),
+        ("North", None, None, None, False, 10),
+        ("Total", None, None, None, False, 15),
+        ("Total", None, None, None, True, 30),
+    ]
+
+
+def test_a_dataset_reads_only_its_own_lines(extraction, capsys):
+    extraction.facts(HC).explain("formatted")
+    assert re.search(r"PartitionFilters: .*dataset#\d+ = hc", capsys.readouterr().out)
+
+
 def test_audit_accounts_for_every_row(extraction):
     columns = ("dataset", "body_rows", "footer_rows", "stray_rows", "last_period", "fact_rows")
     assert rows(extraction.audit(), *columns) == bag(
