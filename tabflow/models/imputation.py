@@ -2,8 +2,8 @@
 
 A hidden count is 1 to 4. Its prior is a Poisson count with the rate of the neighbouring periods,
 cut to that range. Then every published sum it takes part in has a say: its quarter total, its year
-total, and the subtotal over its sibling rows. What a sum's other members leave over is a noisy
-reading of the hidden count, and the fewer of them are rounded or hidden, the sharper it is.
+total, and the subtotal or grand total over its sibling rows. What a sum's other members leave over
+is a noisy reading of the hidden count, and the fewer of them are rounded or hidden, the sharper.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from tabflow.functions.counts import (
     is_plain_count,
     parse_number,
 )
-from tabflow.functions.evaluation import computed_once
+from tabflow.functions.evaluation import computed_once, let
 from tabflow.functions.labels import SUBCATEGORY_SUFFIX, drop_dash_total, strip
 from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import KEPT
@@ -35,8 +35,16 @@ _HIDDEN_VARIANCE = (len(HIDDEN_RANGE) ** 2 - 1) / 12
 _ROUNDING_VARIANCE = (ROUNDING_STEP**2 - 1) / 12
 # Keeps a single sum from ever ruling a candidate out.
 _MIN_VARIANCE = 0.25
-# A surge next door says no more about a hidden count than a neighbour of this size does.
-_LARGE_NEIGHBOUR = 15
+
+# The mean of the sorted figures ``around`` a cell. A surge among them counts as the most that
+# chance (three standard deviations) and rounding could make of their median.
+_ROBUST_MEAN = let(
+    "middle",
+    "around[size(around) DIV 2]",
+    f"""aggregate(
+        around, 0D, (total, x) -> total + least(x, middle + 3 * sqrt(middle) + {ROUNDING_STEP})
+    ) / size(around)""",
+)
 
 # A sheet's period columns, each with the total columns it is part of, and then the total columns.
 _COLUMNS = """concat(
@@ -53,7 +61,8 @@ _MEMBERSHIPS = """stack(5,
     IF(hides AND quarter_col >= 0, xxhash64('row', row_idx, quarter_col), NULL), 1,
     IF(hides AND year_col >= 0, xxhash64('row', row_idx, year_col), NULL), 1,
     IF(year IS NOT NULL AND total_flag, xxhash64(line_id, col_idx), NULL), -1,
-    IF(year IS NOT NULL, xxhash64(parent_id, col_idx), NULL), 1) AS (sum_id, sign)"""
+    IF(year IS NOT NULL AND NOT is_grand_total, xxhash64(parent_id, col_idx), NULL), 1
+) AS (sum_id, sign)"""
 
 
 def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
@@ -78,7 +87,7 @@ def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
         .where(explained_by_rounding(F.round("excess", 6), F.col("n_parts")))
     )
     evidence = (
-        members.where("rate IS NOT NULL")
+        members.where(f"rate IS NOT NULL AND fate = '{KEPT}'")
         .join(sums, [*sheets.keys, "sum_id"], "left")
         .withColumn("weight", F.expr(f"1 / (sum_variance - variance + {_MIN_VARIANCE})"))
         .groupBy(*sheets.keys, *POSITION, "year", "month", "rate", "mean")
@@ -88,7 +97,10 @@ def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
             F.expr("int(count(excess)) AS n_totals_used"),
         )
     )
-    odds = {k: f"{prior} * exp(pull * {k} - weight * {k * k / 2})" for k, prior in _PRIOR.items()}
+    # Taken relative to the best candidate, even overwhelming evidence stays within range.
+    fits = {k: f"(pull * {k} - weight * {k * k / 2})" for k in _PRIOR}
+    evidence = evidence.withColumn("best_fit", F.greatest(*map(F.expr, fits.values())))
+    odds = {k: f"{prior} * exp({fits[k]} - best_fit)" for k, prior in _PRIOR.items()}
     guesses = ", ".join(f"({chance} AS chance, {k} AS k)" for k, chance in odds.items())
     return evidence.selectExpr(
         *sheets.keys,
@@ -122,7 +134,7 @@ def _reading(cell: Column) -> Column:
 
 
 def _cells(sheets: Sheets, reach: int) -> DataFrame:
-    """Every period and total cell of the kept rows, with a ``mean`` and a ``variance``.
+    """Every period and total cell of the kept and grand total rows, with ``mean`` and ``variance``.
 
     A hidden period cell also has a ``rate``, and its mean and variance are those of its prior.
     """
@@ -131,19 +143,18 @@ def _cells(sheets: Sheets, reach: int) -> DataFrame:
         F.array_compact(F.array(*LABELS)),
         lambda label: F.replace(drop_dash_total(strip(label)), F.lit(SUBCATEGORY_SUFFIX)),
     )
+    path = F.when(F.col("is_grand_total"), F.array()).otherwise(path)
     readings = F.transform("columns.col_idx", lambda col_idx: _reading(F.get("cells", col_idx)))
     nearby = f"sequence(greatest(at - {reach}, 0), least(at + {reach}, size(periods) - 1))"
-    rate = f"""aggregate(
-        array_compact(transform({nearby}, other -> readings[other].figure)),
-        (0D AS total, 0 AS n),
-        (s, x) -> (s.total + least(greatest(x, 0), {_LARGE_NEIGHBOUR}) AS total, s.n + 1 AS n),
-        s -> s.total / s.n)"""
+    figures = f"array_compact(transform({nearby}, other -> readings[other].figure))"
+    rate = let("around", f"sort_array(transform({figures}, x -> greatest(x, 0)))", _ROBUST_MEAN)
     rates = f"transform(readings, (r, at) -> IF(r.hidden AND at < size(periods), {rate}, NULL))"
-    line = [*sheets.keys, "row_idx", "total_flag"]
+    line = [*sheets.keys, "row_idx", "fate", "total_flag", "is_grand_total"]
     return (
         sheets.with_layouts(sheets.layouts.withColumn("columns", F.expr(_COLUMNS)))
         .labelled()
-        .where(f"fate = '{KEPT}'")
+        .where(f"fate = '{KEPT}' OR is_grand_total")
+        .withColumn("total_flag", F.expr("total_flag OR is_grand_total"))
         .transform(sheets.evened_out)
         .select(*line, "columns", "periods", computed_once(path=path, readings=readings))
         .selectExpr(

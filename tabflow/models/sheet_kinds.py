@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, per_dataset
+from tabflow.functions.counts import HIDDEN_MARKER, clean_cell, is_plain_count, parse_number
+from tabflow.functions.evaluation import let
 from tabflow.functions.periods import is_month, is_year
+from tabflow.operators.joins import join_lookup
 from tabflow.operators.layout import SHEET, cell_positions
 from tabflow.runtime import materialise
 
@@ -19,11 +22,11 @@ KIND_OF_DATASET = {
 }
 KINDS = tuple(sorted(set(KIND_OF_DATASET.values())))
 
-_HEADER_ROWS = 24
-_SMOOTHING = 0.1
+# Additive smoothing, as if each feature had this many values.
+_SMOOTHING, _SMOOTHED_VALUES = 0.1, 26
+# The fewest year or month cells side by side that make a header.
+_MIN_PERIODS = 3
 
-# Feature values are clipped to this range, which bounds the size of the model.
-_MAX_VALUE = 24
 _FEATURES = {
     "any_sheet": "0",
     "first_year_col": "years.cols[0]",
@@ -37,9 +40,14 @@ _FEATURES = {
 
 def sheet_features(grid: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
     """One row per sheet and ``feature`` with its ``value``, from cells and row numbers alone."""
+    return _features(_shapes(grid, keys), keys)
 
-    def richest_row(positions: str) -> Column:
-        row = f"struct(size({positions}) AS n, -row_idx AS height, {positions} AS cols)"
+
+def _shapes(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per sheet, the rows anywhere in it that look most like its ``years`` and its ``months``."""
+
+    def best_row(positions: str, merit: str) -> Column:
+        row = f"struct({merit} AS merit, -row_idx AS height, {positions} AS cols)"
         return F.expr(f"max(IF(size({positions}) > 0, {row}, NULL))")
 
     def suffix_style(col_idx: int) -> Column:
@@ -47,42 +55,79 @@ def sheet_features(grid: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
         dashed, plain = label.rlike(r"(?i)- total\s*\z"), label.rlike(r"(?i)\S total\s*\z")
         return F.max(F.when(dashed, 2).when(plain, 1))
 
-    near_top = F.when(F.col("row_idx") < _HEADER_ROWS, F.col("cells"))
-    features = ", ".join(
-        f"'{name}', greatest(least(coalesce({value}, -1), {_MAX_VALUE}), -1)"
-        for name, value in _FEATURES.items()
+    # Figures near 2,000 look like years too, but being rounded to fives they are never successive.
+    successive = let(
+        "found",
+        "transform(year_cols, c -> int(regexp_substr(cells[c], '[0-9]+')))",
+        "size(array_intersect(found, transform(found, year -> year + 1)))",
     )
     return (
         grid.withColumns(
             {
-                "year_cols": cell_positions(near_top, is_year),
-                "month_cols": cell_positions(near_top, is_month),
+                "year_cols": cell_positions(F.col("cells"), is_year),
+                "month_cols": cell_positions(F.col("cells"), is_month),
             }
         )
         .groupBy(*keys)
         .agg(
-            richest_row("year_cols").alias("years"),
-            richest_row("month_cols").alias("months"),
+            best_row("year_cols", successive).alias("years"),
+            best_row("month_cols", "size(month_cols)").alias("months"),
             suffix_style(0).alias("total_suffix"),
             suffix_style(1).alias("inner_total_suffix"),
         )
-        .selectExpr(*keys, f"stack({len(_FEATURES)}, {features}) AS (feature, value)")
     )
 
 
+def _features(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    features = ", ".join(f"'{name}', coalesce({value}, -1)" for name, value in _FEATURES.items())
+    return shapes.selectExpr(*keys, f"stack({len(_FEATURES)}, {features}) AS (feature, value)")
+
+
 def train(tagged_grid: DataFrame) -> DataFrame:
     """A model from sheets of known ``dataset``: how many of each kind have each feature value."""
     return _count_kinds(_tagged_features(tagged_grid))
 
 
 def predict(grid: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``predicted_kind`` of each sheet of a grid, which needs no ``dataset`` column.
+    """For every sheet of a grid, which needs no ``dataset`` column: whether it ``is_table``.
 
-    A sheet without a year near its top is a cover or a page of notes, and gets no row.
+    A table has several period cells side by side with a figure beneath them, and gets a
+    ``predicted_kind``. Any other sheet, such as a cover or a page of notes, gets a ``reason``.
     """
-    is_table = F.expr("any(feature = 'first_year_col' AND value >= 0) AS is_table")
-    kinds = _most_likely(_with_counts(sheet_features(grid, keys), model), keys, is_table)
-    return kinds.where("is_table").drop("is_table")
+    shapes = materialise(_shapes(grid, keys))
+    kinds = _most_likely(_with_counts(_features(shapes, keys), model), keys)
+    return kinds.join(_objections(grid, shapes, keys), list(keys)).selectExpr(
+        *keys,
+        "reason IS NULL AS is_table",
+        "IF(reason IS NULL, predicted_kind, NULL) AS predicted_kind",
+        "reason",
+    )
+
+
+def _objections(grid: DataFrame, shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per sheet, the ``reason`` why it is no table; null if it is one."""
+    periods = f"IF(size(months.cols) >= {_MIN_PERIODS}, months, years)"
+    headers = shapes.selectExpr(*keys, f"IF(years IS NULL, NULL, {periods}) AS periods")
+
+    def is_figure(col_idx: Column) -> Column:
+        cell = F.get("cells", col_idx)
+        text = clean_cell(cell)
+        return is_plain_count(cell) | (text == HIDDEN_MARKER) | parse_number(text).isNotNull()
+
+    has_figure = F.expr("row_idx > -periods.height") & F.exists("periods.cols", is_figure)
+    reason = f"""CASE
+        WHEN n_periods IS NULL THEN 'no cell holds a year'
+        WHEN n_periods < {_MIN_PERIODS} THEN 'too few years or months stand side by side'
+        WHEN n_lines = 0 THEN 'no figure stands beneath the periods' END AS reason"""
+    return (
+        join_lookup(grid, headers, keys, spread_by=["row_idx"])
+        .groupBy(*keys)
+        .agg(
+            F.max(F.array_size("periods.cols")).alias("n_periods"),
+            F.count_if(has_figure).alias("n_lines"),
+        )
+        .selectExpr(*keys, reason)
+    )
 
 
 def cross_validate(tagged_grid: DataFrame) -> DataFrame:
@@ -109,15 +154,16 @@ def _count_kinds(features: DataFrame) -> DataFrame:
 
 
 def _with_counts(features: DataFrame, model: DataFrame) -> DataFrame:
-    return features.join(F.broadcast(model), ["feature", "value"], "left").fillna(0, list(KINDS))
+    counted = join_lookup(features, model, ["feature", "value"], features.columns, "left")
+    return counted.fillna(0, list(KINDS))
 
 
-def _most_likely(counted: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+def _most_likely(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     def score(kind: str) -> str:
         # The count of "any_sheet" is the size of the class: its prior, and the others' denominator.
-        denominator = f"{len(_FEATURES) - 1} * ln({kind} + {_SMOOTHING * (_MAX_VALUE + 2)})"
+        denominator = f"{len(_FEATURES) - 1} * ln({kind} + {_SMOOTHING * _SMOOTHED_VALUES})"
         term = f"ln({kind} + {_SMOOTHING}) - IF(feature = 'any_sheet', {denominator}, 0)"
         return f"(sum(CAST({term} AS DECIMAL(18, 9))) AS score, '{kind}' AS kind)"
 
     best = F.expr(f"greatest({', '.join(map(score, KINDS))}).kind AS predicted_kind")
-    return counted.groupBy(*keys).agg(best, *others)
+    return counted.groupBy(*keys).agg(best)

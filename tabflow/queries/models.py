@@ -34,7 +34,7 @@ def classify_sheet_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_workbook_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tabs of the downloaded workbooks that hold a table, each with the kind it looks like.
+    """Every tab of the readable workbooks: the kind of table it holds, or why it holds none.
 
     This finds data behind a cover tab or on a renamed tab, which the usual choice of tab misses.
     """

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.datasets import STUDY
+from tabflow.datasets import HC, STUDY
 from tabflow.models.clustering import cluster_profiles, seasonal_profiles
 from tabflow.models.imputation import impute_hidden
 from tabflow.models.seasonal import backtest_forecast, fit_trend
@@ -16,8 +16,9 @@ from tabflow.operators.sheets import Sheets
 from tabflow.queries import models
 from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.tables import read_table
-from tests.support.compare import connect, rows
-from tests.support.sheets import grid_of, quarterly_header
+from tests.support.compare import bag, connect, rows
+from tests.support.sheets import CATEGORY_SHEET, PROGRAMME_SHEET, grid_of, quarterly_header
+from tests.support.workbooks import read_naively
 
 SUMS = "series int, year int, month int, value bigint"
 
@@ -161,19 +162,83 @@ def test_subtracting_a_release_equals_training_without_it(spark, awkward_dir):
     grid = read_table(spark, awkward_dir, "sheet_rows")
     held_out = F.col("release_id") == grid.agg(F.max("release_id")).first()[0]
     untagged = grid.where(held_out).selectExpr("dataset AS sheet", "row_idx", "cells")
-    retrained = rows(predict(untagged, train(grid.where(~held_out)), ["sheet"]))
-    assert len(retrained) >= 6
+    routed = predict(untagged, train(grid.where(~held_out)), ["sheet"])
+    assert routed.count() == 7
+    retrained = rows(routed.where("is_table"), "sheet", "predicted_kind")
+    assert len(retrained) >= 4
     assert set(rows(cross_validate(grid).where(held_out), "dataset", "predicted_kind")) >= {
         prediction for prediction in retrained if prediction[0] in KIND_OF_DATASET
     }
 
 
-def test_workbook_tabs_are_routed(spark, sample_dir, sample_db):
-    datasets = dict(sample_db.sql("SELECT workbook_id, dataset FROM workbooks").fetchall())
+def test_every_tab_is_routed_and_only_data_tabs_are_tables(spark, sample_dir, sample_db):
+    expected = {}
+    for workbook_id, _, dataset, content in sample_db.sql("FROM workbooks").fetchall():
+        for name, sheet in (read_naively(content) or {}).items():
+            is_data = max(map(len, sheet), default=0) > 5
+            expected[workbook_id, name] = KIND_OF_DATASET[dataset] if is_data else None
     tabs = models.route_workbook_tabs(spark, sample_dir).collect()
-    right = [KIND_OF_DATASET[datasets[tab.workbook_id]] == tab.predicted_kind for tab in tabs]
-    assert len(tabs) >= 0.8 * len(datasets) and np.mean(right) >= 0.9
-    assert any(tab.sheet_index > 0 for tab in tabs)
+    assert sorted((tab.workbook_id, tab.sheet_name, tab.is_table) for tab in tabs) == sorted(
+        (*tab, kind is not None) for tab, kind in expected.items()
+    )
+    tables = [tab for tab in tabs if tab.is_table]
+    right = [expected[tab.workbook_id, tab.sheet_name] == tab.predicted_kind for tab in tables]
+    assert np.mean(right) >= 0.9 and any(tab.sheet_index > 0 for tab in tables)
+
+
+def test_a_table_is_found_anywhere_and_a_cover_is_none(spark, sample_dir):
+    year_like_figures = [None, None, None, "Trade", *["2005"] * 80]
+    low_table = [[]] * 98 + CATEGORY_SHEET[:5] + [year_like_figures] + CATEGORY_SHEET[5:]
+    others = [[["Report"], ["2024"]], [["Notes"]], PROGRAMME_SHEET[:2] + [["A footnote"]]]
+    grid = grid_of(spark, *(("pr", sheet) for sheet in [low_table, *others]))
+    known = read_table(spark, sample_dir, "sheet_rows")
+    assert rows(predict(grid, train(known), ["release_id"])) == bag(
+        (1, True, "pr", None),
+        (2, False, None, "too few years or months stand side by side"),
+        (3, False, None, "no cell holds a year"),
+        (4, False, None, "no figure stands beneath the periods"),
+    )
+    tagged = grid.where("release_id = 1").withColumn("release_id", F.lit(-1)).unionByName(known)
+    assert rows(cross_validate(tagged).where("release_id = -1"), "predicted_kind") == bag(("pr",))
+
+
+def test_overwhelming_evidence_still_gives_a_count_in_range(spark):
+    def sheet(siblings, subtotal):
+        lines = [[None, f"Level {n}", cell] for n, cell in enumerate(["--", *siblings])]
+        return "study", quarterly_header(2, range(2020, 2024)) + lines + [["North", None, subtotal]]
+
+    grid = grid_of(spark, sheet(["0"] * 250, "480"), sheet(["0"] * 1000 + ["1900"], "0"))
+    cells = impute_hidden(Sheets(grid, [STUDY]))
+    estimates = rows(cells, "release_id", "imputed_value", "likeliest_value")
+    assert estimates == bag((1, 4, 4), (2, 1, 1))
+
+
+def test_a_grand_total_moves_the_estimate_and_a_surge_hardly_does(spark):
+    def sheet(total, next_month="0"):
+        body = [["A", "--", next_month, "0", None, "0", "0"], ["B", "10"], ["Total", total, "--"]]
+        return "hc", quarterly_header(1, [2020]) + body
+
+    grid = grid_of(spark, sheet("10"), sheet(None), sheet("15"), sheet(None, "9000"))
+    cells = impute_hidden(Sheets(grid, [HC])).orderBy("release_id").collect()
+    assert [cell.n_totals_used for cell in cells] == [1, 0, 1, 0]
+    low, plain, high, surged = (cell.imputed_value for cell in cells)
+    assert low < plain < high and plain < surged < 2
+
+
+def test_every_hidden_cell_of_the_samples_gets_one_estimate(spark, sample_dir, sample_db):
+    sql = plain_sql()
+    facts = f"FROM ({sql['extract_imp_tfw']})" + "".join(
+        f" UNION ALL BY NAME SELECT *, '{name}' AS dataset FROM ({sql['extract_' + name]})"
+        for name in ("hc", "pr", "asylum", "study")
+    )
+    hidden = sample_db.sql(
+        f"""SELECT DISTINCT release_id, dataset, row_idx, col_idx
+        FROM ({facts}) JOIN sheet_rows USING (release_id, dataset, row_idx)
+        WHERE trim(cells[col_idx + 1]) = '--'"""
+    ).fetchall()
+    cells = models.impute_hidden_counts(spark, sample_dir).collect()
+    assert sorted(cell[:4] for cell in cells) == sorted(hidden) != []
+    assert all(1 <= cell.imputed_value <= 4 and 1 <= cell.likeliest_value <= 4 for cell in cells)
 
 
 def test_imputation_beats_constants_on_counts_that_were_really_hidden(spark):
