@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import let
 from tabflow.operators.groups import split_by_size
+from tabflow.operators.packed_walks import claim, last_finished_first
 from tabflow.operators.stacking import union_all
 from tabflow.operators.traversal import spread_minimum
 from tabflow.runtime import materialise, materialise_as_table, materialise_counted
@@ -27,17 +28,21 @@ def cycle_groups(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _search_within_rows(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For graphs of a checked size: a label's group is what it both reaches and is reached from."""
-    both_ways = f"array_intersect({_reach('source', 'target')}, {_reach('target', 'source')})"
-    add_group = let("group", both_ways, "IF(size(group) > 0, array_append(groups, group), groups)")
-    groups = f"""aggregate(
-        array_intersect(edges.source, edges.target),
-        CAST(array() AS ARRAY<ARRAY<STRING>>),
-        (groups, label) -> IF(array_contains(flatten(groups), label), groups, {add_group}))"""
+    """For graphs of a checked size, by Kosaraju's two walks.
+
+    In the order of :func:`last_finished_first`, each label claims along reversed edges exactly
+    the labels of its own group.
+    """
+    parents = "filter(edges, e -> array_contains(walk.frontier, e.target)).source"
+    claims = claim(last_finished_first("array_distinct(edges.source)"), parents)
+    members = "filter(claims.labels, (label, at) -> claims.owners[at] = owner)"
+    groups = let("claims", claims, f"transform(array_distinct(claims.owners), owner -> {members})")
+    loops = "filter(edges, e -> e.source = e.target).source"
+    cycles = let("loops", loops, f"filter({groups}, g -> size(g) > 1 OR arrays_overlap(g, loops))")
     return (
         edges.groupBy(*keys)
         .agg(F.collect_list(F.struct(*_ENDS)).alias("edges"))
-        .selectExpr(*keys, f"explode({groups}) AS members")
+        .selectExpr(*keys, f"explode({cycles}) AS members")
         .selectExpr(
             *keys,
             "explode(members) AS label",
@@ -47,19 +52,6 @@ def _search_within_rows(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _reach(near: str, far: str) -> str:
-    """SQL for all that lies one or more edges from ``label``, going from ``near`` to ``far``."""
-    step = let(
-        "found",
-        f"array_except(filter(edges, e -> array_contains(w.frontier, e.{near})).{far}, w.seen)",
-        "struct(found AS frontier, concat(w.seen, found) AS seen)",
-    )
-    return f"""aggregate(
-        edges,
-        struct(array(label) AS frontier, CAST(array() AS ARRAY<STRING>) AS seen),
-        (w, unused) -> IF(size(w.frontier) > 0, {step}, w)).seen"""
-
-
 def _search_with_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For graphs of any size.
 

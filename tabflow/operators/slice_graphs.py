@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import computed_once, let
 from tabflow.operators.groups import number_rows
+from tabflow.operators.packed_walks import claim
 from tabflow.operators.slices import NODE, SLICE, slice_nodes
 from tabflow.operators.traversal import climb, spread_minimum
 from tabflow.runtime import materialise
@@ -51,7 +52,7 @@ class SmallSlices:
 
     def live_edges(self) -> DataFrame:
         """One row per slice and live edge, with the ``branch`` of its source."""
-        edge = f"struct(e.source, e.target, e.value, {_branch_of('e.source')} AS branch)"
+        edge = "struct(e.source, e.target, e.value, branches[e.source] AS branch)"
         edges = let("branches", _BRANCHES, f"transform({_LIVE_EDGES}, e -> {edge})")
         return self._slices.selectExpr(*SLICE, f"inline({edges})")
 
@@ -74,11 +75,6 @@ def _walk(start: str) -> str:
         array_append(layers, array_except(flatten({frontier}.children), flatten(layers)))))"""
 
 
-def _branch_of(label: str) -> str:
-    reaching = f"filter(branches, b -> {label} != root AND array_contains(b.reach, {label}))"
-    return f"try_element_at({reaching}, -1).top"
-
-
 # A slice's nodes in label order, with what their own edges say about them.
 _NODES = f"""transform(
     transform(
@@ -103,10 +99,16 @@ _LIVE_EDGES = let(
     "filter(edges, e -> NOT array_contains(dead, e.source) AND NOT array_contains(dead, e.target))",
 )
 
-# The root's children in edge order, each with all that it reaches.
-_BRANCHES = f"""transform(
-    filter(edges, e -> e.source = root AND e.target != root).target,
-    top -> struct(top AS top, flatten({_walk("array(array(root), array(top))")}) AS reach))"""
+# A map from label to branch. The root's last child claims first, and no walk passes the root.
+_BRANCHES = let(
+    "claims",
+    claim(
+        "reverse(filter(edges, e -> e.source = root).target)",
+        "flatten(filter(nodes, n -> array_contains(walk.frontier, n.label)).children)",
+        barred="array(root)",
+    ),
+    "map_from_arrays(claims.labels, claims.owners)",
+)
 
 _LEVELS = let(
     "levels",
@@ -138,7 +140,7 @@ _DRAWING_ORDER = f"""aggregate(
 # The columns that take a look at the whole slice, each as an array in the order of its nodes.
 _DERIVED = {
     "level": _LEVELS,
-    "branch": let("branches", _BRANCHES, f"transform(nodes, n -> {_branch_of('n.label')})"),
+    "branch": let("branches", _BRANCHES, "transform(nodes, n -> branches[n.label])"),
     "parent_value": let(
         "value_of",
         "map_from_arrays(nodes.label, nodes.value)",
