@@ -2,19 +2,30 @@
 
 from pyspark.sql import DataFrame
 
-LISTED_PROBLEMS = 20
+PROBLEMS_IN_MESSAGE = 20
 
 
 class DataError(ValueError):
-    """Input that a job in strict mode refuses to work with."""
+    """Input that a job in strict mode refuses to work with.
+
+    Where the fault lies in rows of a table, ``problems`` is a DataFrame of all of them.
+    """
+
+    def __init__(self, message: str, problems: DataFrame | None = None):
+        super().__init__(message)
+        self.problems = problems
 
     @classmethod
     def raise_for(cls, problems: DataFrame, what: str) -> None:
-        """Raise if ``problems`` has rows, giving their number and spelling out the first few."""
+        """Raise if ``problems`` has rows. The message gives their number and the first few."""
         count = problems.count()
-        if count:
-            listed = problems.orderBy(*problems.columns).take(LISTED_PROBLEMS)
-            raise cls("\n  ".join([f"{count} {what}:", *(str(row.asDict()) for row in listed)]))
+        if not count:
+            return
+        first = problems.orderBy(*problems.columns).take(PROBLEMS_IN_MESSAGE)
+        lines = [f"{count} {what}:", *(str(row.asDict()) for row in first)]
+        if count > len(first):
+            lines.append(f"and {count - len(first)} more; the error's `problems` has them all")
+        raise cls("\n  ".join(lines), problems)
 
 
 class RejectedSheetError(DataError):

@@ -19,8 +19,10 @@ from tabflow.functions.display import (
 )
 from tabflow.operators.flows import GRAPH, rank_colours
 from tabflow.operators.groups import largest_group, number_rows, split_by_size
+from tabflow.operators.joins import join_lookup
 from tabflow.operators.slice_graphs import LargeSlices, SmallSlices
 from tabflow.operators.slices import (
+    FACETS,
     NODE,
     SLICE,
     Selection,
@@ -158,7 +160,7 @@ class Charts:
         colours = self._palette.groupBy(*GRAPH).agg(
             F.expr("map_from_entries(sort_array(collect_list(struct(label, colour)))) AS colours")
         )
-        documents = contents.join(colours, GRAPH, "left")
+        documents = join_lookup(contents, colours, GRAPH, FACETS, "left")
         return present(documents, "nodes", "links", F.expr("coalesce(colours, map()) AS colours"))
 
     @cached_property

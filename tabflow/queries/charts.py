@@ -29,12 +29,20 @@ def render_chart_links(
     return _charts(spark, data_dir, selection).drawn_links().drop("tooltip")
 
 
+def chart_link_tooltips(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
+    """The text shown when pointing at a drawn link, for every slice or for one ``selection``."""
+    return _charts(spark, data_dir, selection).drawn_links().drop("colour", "value_text")
+
+
 def facts_to_chart(
     spark: SparkSession, data_dir: str, province: str = ALL, year: str = ALL
 ) -> DataFrame:
     """The whole chain from ``tfw`` facts, through their JSON export, to one view of each chart.
 
     By default that is the opening view. Unlike :func:`render_chart_nodes`, it includes tooltips.
+    A release whose graph does not add up is not exported, and so has no chart.
     """
     output = new_run_folder(spark, "flows")
     build_flows(spark, table_path(data_dir, TFW.table), TFW, output)
