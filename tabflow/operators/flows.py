@@ -19,6 +19,7 @@ from tabflow.operators.groups import number_rows
 from tabflow.operators.stacking import stack
 from tabflow.operators.summary import details
 from tabflow.runtime import materialise_lookup, materialise_measured
+from tabflow.settings import MAX_GROUP_ROWS
 
 GRAPH = ["release_id", "root"]
 EDGE = ["level", PROVINCE, "year", "source", "target"]
@@ -150,8 +151,12 @@ class FlowGraphs:
     def __init__(self, tables: Mapping[Dataset, DataFrame], *, drop_totals: bool = True):
         self._tables = tables
         paths = stack(tables, lambda facts, kind: sum_paths(facts, kind, drop_totals=drop_totals))
-        # No graph has more nodes, edges or colours than there are labels on all paths together.
+        # No graph has more nodes, edges or colours than there are labels on its paths. The sum over
+        # all graphs comes for free, and is refined only if it is too large to be of use.
         self._paths, (self._n_labels,) = materialise_measured(paths, "sum(size(path))")
+        if (self._n_labels or 0) > MAX_GROUP_ROWS.get(paths.sparkSession):
+            per_graph = self._paths.groupBy(*GRAPH).agg(F.expr("sum(size(path)) AS n_labels"))
+            (self._n_labels,) = per_graph.agg(F.max("n_labels")).first()
         self._flowing = self._paths.where("flows")
 
     def edges(self) -> DataFrame:
@@ -206,4 +211,5 @@ class FlowGraphs:
             "CAST(value AS BIGINT) AS value",
             PROVINCE,
             "CAST(year AS STRING) AS year",
+            "level",
         )

@@ -30,10 +30,11 @@ def extract_sheets(
     *,
     trim: bool = True,
     strict: bool = False,
+    published: bool = False,
 ) -> dict[Dataset, DataFrame]:
     """Run :func:`extract_grid` on the sheets of ``datasets`` in a stored grid table."""
     grid = sheets_of(read_grid(spark, grid_path), datasets)
-    return extract_grid(grid, output, datasets, trim=trim, strict=strict)
+    return extract_grid(grid, output, datasets, trim=trim, strict=strict, published=published)
 
 
 def extract_grid(
@@ -43,6 +44,7 @@ def extract_grid(
     *,
     trim: bool = True,
     strict: bool = False,
+    published: bool = False,
 ) -> dict[Dataset, DataFrame]:
     """Extract every sheet of ``grid`` and return each dataset's facts.
 
@@ -54,6 +56,9 @@ def extract_grid(
 
     A dataset without a usable sheet is skipped with a warning. With ``trim`` off, rows below the
     grand total are kept. With ``strict``, a rejected sheet fails the job before any write.
+
+    With ``published``, each release has a folder ``release_id=<id>`` of its own within a table,
+    whose files hold exactly the dataset's published columns, without sheet positions.
     """
     spark = grid.sparkSession
     sheets = Sheets(grid, datasets)
@@ -68,11 +73,12 @@ def extract_grid(
 
     def write(dataset: Dataset) -> DataFrame:
         facts, path = extraction.facts(dataset), fact_csv_path(output, dataset)
+        facts = facts.select(*dataset.columns) if published else facts
         if dataset not in found:
             logger.warning("No usable %s sheet; skipping that dataset", dataset.name)
         # An earlier run's table must not pass for this run's, so it is replaced by an empty one.
         if dataset in found or Location(spark, path).exists():
-            write_csv(facts, path)
+            write_csv(facts, path, *(["release_id"] if published else []))
         return facts
 
     *tables, _ = run_together(

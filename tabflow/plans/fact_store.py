@@ -98,7 +98,11 @@ class FactStore:
         return {int(attempt.partition("-")[0]): attempt for attempt in attempts}
 
     def _read(self, name: str, columns: Sequence[str]) -> DataFrame:
-        attempts = list(self._commits().values())
-        folders = [f"{self._path}/{name}"] if attempts else []
+        finished, folder = set(self._commits().values()), f"{self._path}/{name}"
         reader = self._spark.read.schema(schema_of([*self.keys, *columns, "attempt"]))
-        return reader.parquet(*folders).where(F.col("attempt").isin(attempts)).drop("attempt")
+        rows = reader.parquet(*([folder] if finished else []))
+        # The filter names the few unfinished attempts. They are listed after the files, so that
+        # one which has only just begun is among them.
+        begun = Location(self._spark, folder).child_names()
+        unfinished = {attempt.removeprefix("attempt=") for attempt in begun} - finished
+        return rows.where(~F.col("attempt").isin(sorted(unfinished))).drop("attempt")

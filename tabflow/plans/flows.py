@@ -3,14 +3,18 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabflow.datasets import Dataset
+from tabflow.datasets import CHARTED, Dataset
 from tabflow.operators.flows import EDGE, GRAPH, FlowGraphs, require_reconciled
-from tabflow.runtime import materialise, materialise_lookup, run_together
+from tabflow.runtime import materialise, materialise_as_table, materialise_lookup, run_together
+from tabflow.sources.fact_files import FactFiles, malformed, well_formed
 from tabflow.sources.formats import read_json, write_json
 from tabflow.sources.quarantine import quarantine
 from tabflow.sources.tables import read_facts
 
+EXPORTED_NODES = "release_id bigint, root string, node_id int, level int, label string"
+EXPORTED_COLOURS = "release_id bigint, root string, label string, colour string"
 EXPORTED_LINKS = (
     "release_id bigint, root string, link_idx bigint, source_id int, target_id int, source string,"
     " target string, value bigint, province_territory string, year string"
@@ -45,33 +49,72 @@ def export_flows(
     to fit in one document. The other graphs' mismatches go to ``quarantine/mismatches.json``.
     With ``strict``, a mismatch fails the job before anything is written.
     """
-    graphs = FlowGraphs(tables, drop_totals=drop_totals)
-    spark = next(iter(tables.values())).sparkSession
-
-    def checked_edges() -> tuple[DataFrame, DataFrame]:
-        edges = materialise(graphs.edges())
-        return edges, materialise(graphs.reconcile(edges).where("NOT ok"))
-
-    (edges, mismatches), nodes = run_together(
-        spark, checked_edges, lambda: materialise(graphs.nodes())
-    )
+    flows = CheckedFlows(tables, drop_totals=drop_totals)
     if strict:
-        require_reconciled(mismatches)
-    failed = materialise_lookup(mismatches.select(*GRAPH, "ok").distinct())
+        require_reconciled(flows.mismatches)
+    flows.export(output)
+    return flows.edges()
+
 
-    def sound(rows: DataFrame) -> DataFrame:
-        return rows.join(failed, GRAPH, "left_anti")
+def chart_fact_files(
+    spark: SparkSession, folder: str, output: str, *, drop_totals: bool = True, strict: bool = False
+) -> DataFrame:
+    """Run :func:`export_flows` on a folder of fact CSV files, one per release and dataset.
 
-    run_together(
+    Files that cannot be charted go to ``quarantine/files.json`` under ``output``, and skipped
+    records of the others to ``quarantine/records.json``.
+    """
+    files = FactFiles(spark, folder)
+    records = materialise_as_table(files.chart_records(), "dataset")
+    facts = well_formed(records)
+    tables = {dataset: facts.where(F.col("dataset") == dataset.name) for dataset in CHARTED}
+    edges, *_ = run_together(
         spark,
-        lambda: write_json(graphs.links(sound(edges), nodes), f"{output}/links.json"),
-        lambda: write_json(sound(nodes), f"{output}/nodes.json"),
-        lambda: write_json(sound(graphs.colours()), f"{output}/colours.json"),
-        lambda: quarantine(mismatches, output, "mismatches"),
-    )
-    return edges.join(failed, GRAPH, "left").selectExpr(
-        *GRAPH, *EDGE, "CAST(value AS BIGINT) AS value", "coalesce(ok, true) AS reconciled"
+        lambda: export_flows(tables, output, drop_totals=drop_totals, strict=strict),
+        lambda: quarantine(files.unchartable(), output, "files"),
+        lambda: quarantine(malformed(records), output, "records"),
     )
+    return edges
+
+
+class CheckedFlows:
+    """The graphs of some fact tables, built and checked against the facts once, on creation."""
+
+    def __init__(self, tables: Mapping[Dataset, DataFrame], *, drop_totals: bool = True):
+        self._graphs = FlowGraphs(tables, drop_totals=drop_totals)
+        self._spark = next(iter(tables.values())).sparkSession
+
+        def checked_edges() -> tuple[DataFrame, DataFrame]:
+            edges = materialise(self._graphs.edges())
+            return edges, materialise(self._graphs.reconcile(edges).where("NOT ok"))
+
+        (self._edges, self.mismatches), self.nodes = run_together(
+            self._spark, checked_edges, lambda: materialise(self._graphs.nodes())
+        )
+        self._failed = materialise_lookup(self.mismatches.select(*GRAPH, "ok").distinct())
+
+    def edges(self) -> DataFrame:
+        """All edges, with whole values and their graph's ``reconciled`` flag."""
+        return self._edges.join(self._failed, GRAPH, "left").selectExpr(
+            *GRAPH, *EDGE, "CAST(value AS BIGINT) AS value", "coalesce(ok, true) AS reconciled"
+        )
+
+    def export(self, output: str, only: DataFrame | None = None) -> None:
+        """Write the sound graphs, or those of them that ``only`` lists, and every mismatch."""
+        wanted = None if only is None else materialise_lookup(only.select(*GRAPH))
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            sound = rows.join(self._failed, GRAPH, "left_anti")
+            return sound if wanted is None else sound.join(wanted, GRAPH, "left_semi")
+
+        graphs, nodes = self._graphs, self.nodes
+        run_together(
+            self._spark,
+            lambda: write_json(graphs.links(chosen(self._edges), nodes), f"{output}/links.json"),
+            lambda: write_json(chosen(nodes), f"{output}/nodes.json"),
+            lambda: write_json(chosen(graphs.colours()), f"{output}/colours.json"),
+            lambda: quarantine(self.mismatches, output, "mismatches"),
+        )
 
 
 def read_exported_links(spark: SparkSession, output: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset
 from tabflow.operators.summary import (
@@ -16,14 +17,7 @@ from tabflow.operators.summary import (
 )
 from tabflow.runtime import materialise, materialise_measured, run_together
 from tabflow.sources.downloads import FACT_FILES
-from tabflow.sources.fact_files import (
-    FACT_COLUMNS,
-    LABEL_COLUMNS,
-    input_report,
-    malformed,
-    scan_records,
-    well_formed,
-)
+from tabflow.sources.fact_files import FACT_COLUMNS, FactFiles, input_report, malformed, well_formed
 from tabflow.sources.formats import read_csv, store_parquet, write_csv, write_json
 from tabflow.sources.quarantine import quarantine
 from tabflow.sources.tables import read_fact_tables, schema_of
@@ -62,13 +56,19 @@ def summarise_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     Writes ``summary.csv``, ``missing_inputs.json`` and ``quarantine/records.json`` to ``output``.
     """
-    files = FACT_FILES.read(spark, folder)
-    records = materialise(scan_records(files).drop(*LABEL_COLUMNS))
-    totals = yearly_totals(conform_records(well_formed(records), DATASETS))
+    files = FactFiles(spark, folder)
+    # One pass sums the sound records, and keeps each malformed one as a group of its own.
+    dating = ("year", "year_month", "has_year", "has_year_month")
+    sums = materialise(
+        files.records()
+        .groupBy("file", *FACT_FILES.keys, *dating, "total_flag", "reason", "record")
+        .agg(F.sum("value").alias("value"), F.count("*").alias("n_records"))
+    )
+    totals = yearly_totals(conform_records(well_formed(sums), DATASETS))
     summary, *_ = run_together(
         spark,
         lambda: _write_summary(materialise(totals), output),
-        partial(quarantine, malformed(records), output, "records"),
+        partial(quarantine, malformed(sums, "n_records"), output, "records"),
         partial(_warn_about_gaps, files, f"{output}/missing_inputs.json"),
     )
     return summary
@@ -79,7 +79,7 @@ def load_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     Writes ``facts.parquet`` and ``quarantine/records.json`` under ``output``.
     """
-    records = materialise(scan_records(FACT_FILES.read(spark, folder)))
+    records = materialise(FactFiles(spark, folder).records())
     facts = well_formed(records).select(*FACT_FILES.keys, *FACT_COLUMNS)
     stored, _ = run_together(
         spark,
@@ -101,14 +101,14 @@ def publish_csv(facts: DataFrame, path: str) -> DataFrame:
 
 
 def _write_summary(totals: DataFrame, output: str) -> DataFrame:
-    summary = totals.select(*SUMMARY_COLUMNS)
+    summary = totals.select(*SUMMARY_KEYS, F.col("value").cast("bigint"))
     write_csv(summary.orderBy(*SUMMARY_KEYS), f"{output}/summary.csv")
     return summary
 
 
-def _warn_about_gaps(files: DataFrame, path: str) -> None:
+def _warn_about_gaps(files: FactFiles, path: str) -> None:
     gaps, (n_absent, n_incomplete) = materialise_measured(
-        input_report(files).where("status != 'present' OR size(missing_columns) > 0"),
+        input_report(files.headers()).where("status != 'present' OR size(missing_columns) > 0"),
         "count_if(status != 'present')",
         "count_if(status = 'present')",
     )

@@ -18,17 +18,20 @@ from tabflow.plans.summary import summarise
 from tabflow.runtime import materialise, run_together
 from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.filesystem import Location
+from tabflow.sources.folders import list_files
 from tabflow.sources.formats import read_csv, store_parquet
 from tabflow.sources.quarantine import quarantine
-from tabflow.sources.tables import ONLY_RELEASE, fact_csv_path
+from tabflow.sources.tables import ONLY_RELEASE, fact_csv_path, read_csv_table, schema_of
 from tabflow.sources.workbooks import DATA_TABS, EVERY_TAB, DecodedWorkbooks, TabChoice
 
+MANIFEST = ("path", *WORKBOOKS.keys)
+
 
 def ingest_folder(
     spark: SparkSession, source: str, output: str, tabs: TabChoice = EVERY_TAB
 ) -> DataFrame:
     """Decode the workbooks in ``source`` into ``grid.parquet`` under ``output``, and return it."""
-    workbooks = DecodedWorkbooks(WORKBOOKS.read(spark, source), tabs)
+    workbooks = DecodedWorkbooks(WORKBOOKS.find(spark, source), tabs)
     grid, _ = run_together(
         spark,
         partial(store_parquet, workbooks.grid(), f"{output}/grid.parquet"),
@@ -43,16 +46,46 @@ def extract_folder(
     output: str,
     datasets: Sequence[Dataset] = DATASETS,
     *,
+    manifest: DataFrame | None = None,
     tabs: TabChoice = DATA_TABS,
     trim: bool = True,
     strict: bool = False,
+    published: bool = False,
 ) -> dict[Dataset, DataFrame]:
-    """Extract the last readable download of each release and dataset; see :func:`extract_grid`."""
+    """Extract the last readable download of each release and dataset; see :func:`extract_grid`.
+
+    Files may have any name if a ``manifest`` gives, for each ``path`` below ``source``, its
+    ``release_id``, ``dataset`` and ``workbook_id``. Listed files that are missing, and files that
+    are not listed, are then skipped with a warning and named in ``quarantine/downloads.json``.
+    """
+    if manifest is None:
+        files = WORKBOOKS.find(spark, source)
+    else:
+        files = _listed_files(list_files(spark, source), manifest, output)
     # Files of an unknown dataset stay in, so that they are reported.
     unwanted = F.col("dataset").isin([kind.name for kind in DATASETS if kind not in datasets])
-    files = WORKBOOKS.read(spark, source).where(~unwanted.eqNullSafe(True))
-    grid = _latest_sheets(DecodedWorkbooks(files, tabs), output)
-    return extract_grid(grid, output, datasets, trim=trim, strict=strict)
+    workbooks = DecodedWorkbooks(files.where(~unwanted.eqNullSafe(True)), tabs, latest_only=True)
+    grid = _usable_sheets(workbooks, output)
+    return extract_grid(grid, output, datasets, trim=trim, strict=strict, published=published)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A manifest for :func:`extract_folder`: CSV if the path ends in ``.csv``, else Parquet."""
+    if path.endswith(".csv"):
+        return read_csv_table(spark, path).select(*MANIFEST)
+    return spark.read.schema(schema_of(MANIFEST)).parquet(path)
+
+
+def publish_downloads(
+    spark: SparkSession, source: str, manifest: DataFrame, output: str
+) -> dict[Dataset, DataFrame]:
+    """From workbooks under any names to each release's fact CSV files in the published layout.
+
+    Returns the tables as their readers find them.
+    """
+    tables = extract_folder(spark, source, output, manifest=manifest, published=True)
+    nothing = {dataset: facts.limit(0) for dataset, facts in tables.items()}
+    return nothing | _as_written(tables, output)
 
 
 def extract_workbook(
@@ -63,6 +96,7 @@ def extract_workbook(
     *,
     tabs: TabChoice = DATA_TABS,
     trim: bool = True,
+    published: bool = False,
 ) -> DataFrame:
     """Extract one workbook, whatever its name, as a release of its own; fail if it is unusable."""
     download = spark.read.load(path, "binaryFile").selectExpr(
@@ -75,8 +109,9 @@ def extract_workbook(
     verdict = workbook.verdicts().first()
     if verdict is None or verdict.status != "ok":
         raise RejectedSheetError(f"{path}: {verdict.reason if verdict else 'the file is empty'}")
-    grid = _latest_sheets(workbook, output)
-    return extract_grid(grid, output, [dataset], trim=trim, strict=True)[dataset]
+    grid = _usable_sheets(workbook, output)
+    options = {"trim": trim, "strict": True, "published": published}
+    return extract_grid(grid, output, [dataset], **options)[dataset]
 
 
 def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFrame:
@@ -84,11 +119,7 @@ def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFr
 
     The summary is read from the written tables, so it is what their readers would find.
     """
-    written = {
-        dataset: read_csv(spark, fact_csv_path(processed, dataset), facts.schema)
-        for dataset, facts in extract_folder(spark, source, processed).items()
-        if Location(spark, fact_csv_path(processed, dataset)).exists()
-    }
+    written = _as_written(extract_folder(spark, source, processed), processed)
     return summarise(spark, written, processed)
 
 
@@ -97,11 +128,29 @@ def chart_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     return export_flows(extract_folder(spark, source, output, CHARTED), output)
 
 
-def _latest_sheets(workbooks: DecodedWorkbooks, output: str) -> DataFrame:
-    latest = workbooks.sheets(latest_only=True).select(*SHEET, "row_idx", "cells")
+def _as_written(tables: dict[Dataset, DataFrame], output: str) -> dict[Dataset, DataFrame]:
+    return {
+        dataset: read_csv(facts.sparkSession, fact_csv_path(output, dataset), facts.schema)
+        for dataset, facts in tables.items()
+        if Location(facts.sparkSession, fact_csv_path(output, dataset)).exists()
+    }
+
+
+def _listed_files(found: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
+    listed = manifest.select(*MANIFEST).distinct().withColumn("is_listed", F.lit(True))
+    reason = f"""CASE
+        WHEN is_listed IS NULL THEN 'the file is not in the manifest'
+        WHEN uri IS NULL THEN 'the listed file is missing'
+        WHEN {" OR ".join(f"{key} IS NULL" for key in WORKBOOKS.keys)}
+            THEN 'the manifest does not say what the file is' END"""
+    files = materialise(found.join(listed, "path", "full").withColumn("reason", F.expr(reason)))
+    quarantine(files.where("reason IS NOT NULL").select(*MANIFEST, "reason"), output, "downloads")
+    return files.where("reason IS NULL").withColumnRenamed("path", "file")
+
+
+def _usable_sheets(workbooks: DecodedWorkbooks, output: str) -> DataFrame:
+    failures = workbooks.failures()
     grid, _ = run_together(
-        latest.sparkSession,
-        partial(materialise, latest),
-        partial(quarantine, workbooks.failures(), output, "workbooks"),
+        failures.sparkSession, workbooks.sheets, partial(quarantine, failures, output, "workbooks")
     )
-    return grid
+    return grid.select(*SHEET, "row_idx", "cells")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.datasets import ASYLUM, CHARTED, IMP, PR, STUDY, TFW, Dataset
 from tabflow.operators.flows import GRAPH, FlowGraphs
-from tabflow.plans.flows import build_flows, read_exported_links
+from tabflow.plans.flows import build_flows, chart_fact_files, read_exported_links
 from tabflow.runtime import new_run_folder
-from tabflow.sources.tables import read_fact_tables, table_path
+from tabflow.sources.downloads import FACT_FILES
+from tabflow.sources.tables import read_fact_tables, read_table, table_path
 
 
 def build_flow_pr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,13 @@ def build_flow_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, IMP, "facts_wide").drop("reconciled")
 
 
+def fact_files_to_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from fact CSV files, as other tools write them, to checked edges."""
+    folder = new_run_folder(spark, "fact-files")
+    FACT_FILES.land(read_table(spark, data_dir, "fact_files"), f"{folder}/source")
+    return chart_fact_files(spark, f"{folder}/source", f"{folder}/flows")
+
+
 def export_flow_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the sound ``imp`` graphs, in chart order, as read back from their export."""
     output = new_run_folder(spark, "flows")

@@ -12,6 +12,7 @@ from tabflow.plans.summary import (
     unify_tables,
 )
 from tabflow.runtime import new_run_folder
+from tabflow.sources.csv_files import header_of
 from tabflow.sources.downloads import FACT_FILES
 from tabflow.sources.fact_files import input_report
 from tabflow.sources.tables import read_fact_tables, read_table
@@ -34,7 +35,8 @@ def scan_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fact files each release lacks, and which columns of a summary its files lack."""
-    return input_report(read_table(spark, data_dir, "fact_files"))
+    files = read_table(spark, data_dir, "fact_files")
+    return input_report(files.withColumn("header", header_of(files["content"])))
 
 
 def publish_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Queries that start from the downloaded workbooks."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabflow.plans.workbooks import chart_folder, ingest_folder, summarise_folder
+from tabflow.plans.workbooks import chart_folder, ingest_folder, publish_downloads, summarise_folder
 from tabflow.runtime import new_run_folder
 from tabflow.sources.downloads import WORKBOOKS
+from tabflow.sources.fact_files import FACT_COLUMNS
+from tabflow.sources.folders import save_files, spread_over_folders
 from tabflow.sources.tables import read_table
 from tabflow.sources.workbooks import DATA_TABS, DecodedWorkbooks, TabChoice
 
@@ -32,6 +37,22 @@ def workbooks_to_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_folder(spark, *_land(spark, data_dir))
 
 
+def publish_named_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact of the workbooks, as read back from CSV files in the published layout.
+
+    The downloads are saved under names that say nothing, and a manifest tells what each is.
+    """
+    downloads, folder = read_table(spark, data_dir, "workbooks"), new_run_folder(spark, "downloads")
+    name = F.format_string("Open data (%s).xlsx", F.md5(F.col("workbook_id").cast("string")))
+    downloads = downloads.withColumn("path", spread_over_folders(downloads, name))
+    save_files(downloads, f"{folder}/source")
+    manifest = downloads.drop("content")
+    tables = publish_downloads(spark, f"{folder}/source", manifest, f"{folder}/published")
+    tagged = (facts.withColumn("dataset", F.lit(kind.name)) for kind, facts in tables.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return stacked.select("release_id", "dataset", *FACT_COLUMNS)
+
+
 def _land(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Save the downloads as files; return their folder and one for the output."""
     folder = new_run_folder(spark, "workbooks")

@@ -21,6 +21,11 @@ from tabflow.settings import MAX_BROADCAST_BYTES
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, rather than on a cluster."""
+    return bool(_LOCAL_MASTER.fullmatch(spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
@@ -34,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not current or not posixpath.dirname(current).endswith(_bare_path(configured)):
             context.setCheckpointDir(configured)
     elif not current:
-        if not _LOCAL_MASTER.fullmatch(context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(f"file://{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()

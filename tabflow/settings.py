@@ -28,7 +28,7 @@ SHEET_BLOCK_ROWS = Setting("spark.tabflow.sheetBlockRows", 50_000)
 # The most edges that a graph, such as one slice of a chart, may have to be walked within one row.
 MAX_PACKED_EDGES = Setting("spark.tabflow.maxPackedEdges", 1_000)
 
-# The largest CSV file whose records are all parsed by the task that read it.
+# The largest CSV file that is read whole by one task. Larger ones are read in splits.
 MAX_FILE_BYTES = Setting("spark.tabflow.maxFileBytes", 8 << 20)
 
 # The largest lookup table, measured as text, that is sent to every executor.
@@ -39,3 +39,6 @@ LOOKUP_SALTS = Setting("spark.tabflow.lookupSalts", 32)
 
 # Spark's own setting, which tells how finely the user wants work on this data to be split.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+# Into how many stores a stream's state is divided. Spark fixes this for good at the first start.
+STATE_PARTITIONS = Setting("spark.tabflow.statePartitions", 200)

@@ -5,19 +5,13 @@ A workbook is called ``<release_id>_<dataset>_<workbook_id>.xlsx`` and a fact fi
 URL-encoded, with ``~`` for ``%``. Files may lie in subfolders.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tabflow.sources.filesystem import Location, open_with_arrow
+from tabflow.sources.folders import list_files, save_files, spread_over_folders
 
 UNRECOGNISED_NAME = "the file name does not give a release and a dataset"
 
@@ -32,54 +26,33 @@ class FileKind:
     extension: str
 
     def named(self, downloads: DataFrame) -> DataFrame:
-        """A table of downloads in the shape of :meth:`read`, without going through files."""
-        length = F.expr("bigint(coalesce(octet_length(content), 0)) AS length")
-        files = downloads.select(self._name().alias("file"), *self.keys, length, "content")
+        """A table of downloads as if they were files: ``file``, ``keys`` and ``content``."""
+        files = downloads.select(self._name().alias("file"), *self.keys, "content")
         # A table that is one small split can still hold minutes of decoding.
         cores = files.sparkSession.sparkContext.defaultParallelism
         return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file")
 
     def land(self, downloads: DataFrame, folder: str, subfolder: Column | None = None) -> None:
         """Save each row's ``content`` as a file, from the executors. Null makes an empty file."""
-        location = Location(downloads.sparkSession, folder)
-        location.make_folder()
-        name = F.concat_ws("/", F.lit(subfolder), self._name())
-        files = downloads.select(name.alias("name"), F.col("content").cast("binary"))
-        files.mapInArrow(partial(_save_files, location.uri), "name string").count()
+        path = F.concat_ws("/", F.lit(subfolder), spread_over_folders(downloads, self._name()))
+        save_files(downloads.withColumn("path", path), folder)
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Each ``file`` with its ``keys`` (null if its name is odd), ``length`` and ``content``."""
-        files = self._identified(spark.read.load(folder, "binaryFile", **self._scan_options))
-        return files.unionByName(self.read_empty(spark, folder))
+    def find(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Each ``file`` in a folder, with its ``keys``, ``path``, ``uri`` and ``length``.
 
-    def watch(self, arrivals: DataStreamReader, folder: str) -> DataFrame:
-        """Like :meth:`read`, as a stream of the files that arrive. It leaves out empty files."""
-        return self._identified(
-            arrivals.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **self._scan_options)
-        )
+        Like Spark's readers, it passes over hidden files and folders.
+        """
+        path = F.col("path")
+        is_wanted = path.endswith(f".{self.extension}") & ~path.rlike("(^|/)[._]")
+        return self.identified(list_files(spark, folder).where(is_wanted))
 
-    def read_empty(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The files of zero bytes, which Spark's file sources pass over in silence."""
-        files, root = open_with_arrow(Location(spark, folder).uri)
-        names = [
-            entry.base_name
-            for entry in files.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-            if entry.size == 0 and entry.extension == self.extension
-        ]
-        listing = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-        empty = listing.coalesce(1).selectExpr("*", "0L AS length", "X'' AS content")
-        return self._identified(empty)
-
-    @property
-    def _scan_options(self) -> dict[str, str]:
-        return {"pathGlobFilter": f"*.{self.extension}", "recursiveFileLookup": "true"}
-
-    def _name(self) -> Column:
-        dataset = F.expr("translate(replace(url_encode(dataset), '*', '%2A'), '%', '~')")
-        stem = F.concat_ws("_", *(dataset if key == "dataset" else key for key in self.keys))
-        return F.concat(stem, F.lit(f".{self.extension}"))
+    def watch(self, arrivals: DataStreamReader, folder: str) -> DataFrame:
+        """A stream of the files that arrive, with their ``content``. It leaves out empty files."""
+        options = {"pathGlobFilter": f"*.{self.extension}", "recursiveFileLookup": "true"}
+        return self.identified(arrivals.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
 
-    def _identified(self, files: DataFrame) -> DataFrame:
+    def identified(self, files: DataFrame) -> DataFrame:
+        """Add to each ``path`` its ``file`` name and its ``keys``, null if the name is odd."""
         groups = ("(.*)" if key == "dataset" else "(-?[0-9]+)" for key in self.keys)
         pattern = f"^{'_'.join(groups)}[.]{self.extension}$"
 
@@ -92,25 +65,14 @@ class FileKind:
         return files.selectExpr(
             "substring_index(path, '/', -1) AS file",
             *(key_column(key, group) for group, key in enumerate(self.keys, start=1)),
-            "length",
-            "content",
+            "*",
         )
 
+    def _name(self) -> Column:
+        dataset = F.expr("translate(replace(url_encode(dataset), '*', '%2A'), '%', '~')")
+        stem = F.concat_ws("_", *(dataset if key == "dataset" else key for key in self.keys))
+        return F.concat(stem, F.lit(f".{self.extension}"))
+
 
 WORKBOOKS = FileKind(("release_id", "dataset", "workbook_id"), "xlsx")
 FACT_FILES = FileKind(("release_id", "dataset"), "csv")
-
-
-def _save_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write under a hidden name, then rename, so that a lost task never leaves half a file."""
-    files, folder = open_with_arrow(folder_uri)
-    for batch in batches:
-        paths = [f"{folder}/{name}" for name in batch["name"].to_pylist()]
-        for parent in set(map(posixpath.dirname, paths)):
-            files.create_dir(parent)
-        for path, content in zip(paths, batch["content"]):
-            draft = f"{folder}/.{uuid.uuid4().hex}.part"
-            with files.open_output_stream(draft) as stream:
-                stream.write(content.as_py() or b"")
-            files.move(draft, path)
-        yield batch.select(["name"])

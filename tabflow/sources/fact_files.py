@@ -1,18 +1,13 @@
-"""Reading fact CSV files that each have their own header.
+"""Folders of fact CSV files, one per release and dataset, whose columns differ."""
 
-Spark's CSV reader binds one column order to all files of a scan, and cannot tell a short record
-from one that ends in empty fields. So files are cut into records and fields with SQL expressions,
-and every field is looked up by name in its own file's header. One scan serves any mix of headers.
-"""
+from collections.abc import Callable, Sequence
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.datasets import COUNTRY, DATASETS, HIERARCHY, Dataset
+from tabflow.datasets import CHARTED, COUNTRY, DATASETS, HIERARCHY, Dataset, per_dataset
 from tabflow.functions.evaluation import computed_once
-from tabflow.settings import MAX_FILE_BYTES
+from tabflow.sources.csv_files import CsvFiles, field, has_field, miscount
 from tabflow.sources.downloads import FACT_FILES, UNRECOGNISED_NAME
 from tabflow.sources.tables import COLUMN_TYPES
 
@@ -21,13 +16,7 @@ FACT_COLUMNS = (*LABEL_COLUMNS, "total_flag", "year_month", "year", "month", "va
 NEEDED_COLUMNS = ("year", "value", "total_flag")
 
 _FILE = ("file", *FACT_FILES.keys)
-
-# Possessive quantifiers keep matching linear and off the stack, however long a field is. A quote
-# opens a quoted section only at the start of a field.
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}")?+{_BARE_TEXT}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_IS_UNRECOGNISED = "release_id IS NULL OR dataset IS NULL"
 
 _WHOLE_NUMBER = r"\A-?[0-9]{1,9}(?:\.0)?\z"
 _FIELD_RULES = {
@@ -38,65 +27,79 @@ _FIELD_RULES = {
 }
 
 
-def scan_records(files: DataFrame) -> DataFrame:
-    """One row per data record of ``files``, with its file's name, release and dataset.
+class FactFiles:
+    """The files named ``<release_id>_<dataset>.csv`` below ``folder``.
 
-    It adds the typed :data:`FACT_COLUMNS` (null where absent or empty), ``record_number``, and
-    ``has_year`` and ``has_year_month`` for the file's header. A malformed record has a ``reason``
-    and its raw ``record`` text; both are null otherwise.
+    A record comes with its file's name, release and dataset. A malformed one has a ``reason`` and
+    its raw ``record`` text; both are null otherwise.
     """
-    # Quoted line breaks mean that a file must be cut from its start, by one task. The far larger
-    # job of parsing and checking its records is spread out if the file is big.
-    is_big = F.col("length") > MAX_FILE_BYTES.get(files.sparkSession)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    spread = _cut_records(files.where(is_big)).repartition(cores, "file", "record_number")
-    records = (
-        _cut_records(files.where(~is_big))
-        .unionByName(spread)
-        .select("*", computed_once(fields=_fields(F.col("record"))))
-        .selectExpr(
-            "*",
-            *(
-                f"nullif(get(fields, positions[{place}] - 1), '') AS {name}"
-                for place, name in enumerate(FACT_COLUMNS)
-            ),
-        )
-        .select("*", computed_once(reason=_malformation()))
-    )
-    return records.selectExpr(
-        *_FILE,
-        *map(_typed, FACT_COLUMNS),
-        *(f"positions[{FACT_COLUMNS.index(n)}] > 0 AS has_{n}" for n in ("year", "year_month")),
-        "record_number",
-        "reason",
-        "IF(reason IS NULL, NULL, record) AS record",
-    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._files = CsvFiles(spark, folder)
+
+    def headers(self) -> DataFrame:
+        """Every file with its ``header``, which is null if the file holds nothing."""
+        empty = FACT_FILES.find(self._spark, self._folder).where("length = 0").select(*_FILE)
+        filled = FACT_FILES.identified(self._files.headers()).drop("path")
+        return filled.unionByName(empty, allowMissingColumns=True)
+
+    def records(self) -> DataFrame:
+        """The typed :data:`FACT_COLUMNS` of every record, null where absent or empty.
+
+        ``has_year`` and ``has_year_month`` tell whether the file has those columns.
+        """
+        dating = (_has(name).alias(f"has_{name}") for name in ("year", "year_month"))
+        return _typed(self._texts(FACT_FILES.identified), list(_FIELD_RULES), [], *dating)
+
+    def chart_records(self) -> DataFrame:
+        """The records of the files that can be charted, with ``value`` still as it was typed.
+
+        Only ``year``, which is required, and ``total_flag`` must be well-formed. In a file without
+        flags every record is a detail.
+        """
+
+        def chartable(files: DataFrame) -> DataFrame:
+            files = FACT_FILES.identified(files).where(_is_charted())
+            return files.where(_obstacle().isNull())
+
+        flag = F.when(_has("total_flag"), F.col("total_flag")).otherwise("false")
+        texts = self._texts(chartable).withColumn("total_flag", flag)
+        return _typed(texts, ["year", "total_flag"], ["year"])
+
+    def unchartable(self) -> DataFrame:
+        """The files that :meth:`chart_records` leaves out for a fault, each with its ``reason``."""
+        files = self.headers().where(_is_charted() | F.expr(_IS_UNRECOGNISED))
+        return files.select(*_FILE, _obstacle().alias("reason")).where("reason IS NOT NULL")
+
+    def _texts(self, per_file: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        texts = {name: field(number) for number, name in enumerate(FACT_COLUMNS)}
+        return self._files.records(FACT_COLUMNS, per_file).withColumns(texts)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
-    """The usable rows of :func:`scan_records`."""
+    """The usable records."""
     return records.where("reason IS NULL").drop("reason", "record")
 
 
-def malformed(records: DataFrame) -> DataFrame:
-    """The other rows of :func:`scan_records`, with their file, raw text and reason."""
-    return records.where("reason IS NOT NULL").select(*_FILE, "record_number", "record", "reason")
+def malformed(records: DataFrame, *more: str) -> DataFrame:
+    """The other records, with their file, raw text and reason."""
+    return records.where("reason IS NOT NULL").select(*_FILE, "record", "reason", *more)
 
 
-def input_report(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def input_report(headers: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Per release and expected dataset: is its file ``missing``, ``empty`` or ``present``?
 
     For a present file, ``missing_columns`` lists the :data:`NEEDED_COLUMNS` its header lacks.
     """
-    header = _fields(F.regexp_substr(_file_text(), F.lit(_RECORD)))
-    lacking = F.array_except(F.lit(list(NEEDED_COLUMNS)), header)
+    lacking = F.array_except(F.lit(list(NEEDED_COLUMNS)), "header")
     expected = ", ".join(
         f"named_struct('stream', '{dataset.name}',"
         f" 'file', max(file) FILTER (WHERE dataset = '{dataset.name}'))"
         for dataset in datasets
     )
     return (
-        files.where("release_id IS NOT NULL")
+        headers.where("release_id IS NOT NULL")
         .select("release_id", "dataset", F.struct(lacking.alias("lacking")).alias("file"))
         .groupBy("release_id")
         .agg(F.expr(f"array({expected}) AS expected"))
@@ -112,48 +115,45 @@ def input_report(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     )
 
 
-def _cut_records(files: DataFrame) -> DataFrame:
-    """The raw data records, each with the size of its header and where that has each column."""
-    records = F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0)
-    positions = F.transform(
-        F.lit(list(FACT_COLUMNS)), lambda name: F.array_position("header", name).cast("int")
-    )
-    return (
-        files.select(*_FILE, computed_once(records=records))
-        .select("*", computed_once(header=_fields(F.get("records", 0))))
-        .withColumns({"n_columns": F.size("header"), "positions": positions})
-        .selectExpr("* EXCEPT (header, records)", "posexplode(records) AS (record_number, record)")
-        .where("record_number > 0")
-    )
-
+def _has(name: str) -> Column:
+    return has_field(FACT_COLUMNS.index(name))
 
-def _file_text() -> Column:
-    return F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
 
+def _is_charted() -> Column:
+    return F.col("dataset").isin([dataset.name for dataset in CHARTED])
 
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
 
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(F.split(record, ","))
+def _obstacle() -> Column:
+    """Why a file gives no graph; null if it gives one."""
+    needed = {dataset.name: (*dataset.labels, "year", "value") for dataset in CHARTED}
+    lacking = F.array_except(per_dataset(needed, lambda names: F.lit(list(names))), "header")
+    return (
+        F.when(F.expr(_IS_UNRECOGNISED), UNRECOGNISED_NAME)
+        .when(F.isnull("header"), "the file is empty")
+        .when(F.size(lacking) > 0, F.concat(F.lit("the file lacks "), F.array_join(lacking, ", ")))
+    )
 
 
-def _malformation() -> Column:
-    reason = F.when(F.expr("release_id IS NULL OR dataset IS NULL"), UNRECOGNISED_NAME).when(
-        F.expr("size(fields) != n_columns"),
-        F.expr("format_string('%d fields, but the header has %d', size(fields), n_columns)"),
-    )
-    for name, (pattern, expectation) in _FIELD_RULES.items():
+def _typed(
+    texts: DataFrame, checked: Sequence[str], required: Sequence[str], *more: Column
+) -> DataFrame:
+    """Check and cast the ``checked`` fields, of which the ``required`` ones may not be empty."""
+    reason = F.when(F.expr(_IS_UNRECOGNISED), UNRECOGNISED_NAME)
+    reason = reason.when(miscount().isNotNull(), miscount())
+    for name in required:
+        reason = reason.when(F.isnull(name), f"{name} is empty")
+    for name in checked:
+        pattern, expectation = _FIELD_RULES[name]
         reason = reason.when(~F.col(name).rlike(pattern), f"{name} is not {expectation}")
-    return reason
 
+    def cast(name: str) -> Column:
+        text = f"IF(reason IS NULL, substring_index({name}, '.', 1), NULL)"
+        return F.expr(f"CAST({text} AS {COLUMN_TYPES[name]}) AS {name}")
 
-def _typed(name: str) -> str:
-    if name not in _FIELD_RULES:
-        return name
-    text = f"IF(reason IS NULL, substring_index({name}, '.', 1), NULL)"
-    return f"CAST({text} AS {COLUMN_TYPES[name]}) AS {name}"
+    return texts.select("*", computed_once(reason=reason)).select(
+        *_FILE,
+        *(cast(name) if name in checked else name for name in FACT_COLUMNS),
+        *more,
+        "reason",
+        F.expr("IF(reason IS NULL, NULL, record) AS record"),
+    )

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system the session is configured for."""
 
+from urllib.parse import quote
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -64,4 +69,5 @@ def open_with_arrow(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, path = uri.split(":", 1)
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{path}")
+    escaped = quote(path, safe="/:@")
+    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{escaped}")

@@ -4,11 +4,15 @@ A write creates its folder, or replaces the output of an earlier write. It refus
 anything else.
 """
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tabflow.sources.filesystem import Location
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
+
 # Quotes are doubled, a backslash is plain text, and white space is part of a value.
 _CSV_DIALECT = {
     "header": True,
@@ -18,15 +22,16 @@ _CSV_DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Write UTF-8 CSV files with a header. Null and empty text are both an empty field."""
-    _replacing(frame, path).csv(path, emptyValue="", lineSep="\n", **_CSV_DIALECT)
+    writer = _replacing(frame, path).partitionBy(*partition_by)
+    writer.csv(path, emptyValue="", lineSep="\n", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing if a header or a record does not fit ``schema``.
 
-    For files of unknown make, see :mod:`tabflow.sources.fact_files`.
+    For files of unknown make, see :mod:`tabflow.sources.csv_files`.
     """
     # Naming the line separator keeps the parser from rewriting carriage returns inside quotes.
     return spark.read.csv(
@@ -40,17 +45,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line of a CSV table."""
-    return spark.read.csv(path, **_CSV_DIALECT).columns
-
-
 def write_json(frame: DataFrame, path: str) -> None:
     """Write one JSON document per line, with nulls spelt out and non-ASCII text unescaped."""
     _replacing(frame, path).json(path, ignoreNullFields=False)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what :func:`write_json` wrote, failing on a document that does not fit ``schema``."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
@@ -73,9 +73,13 @@ def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that overwrites ``path``, provided that all it holds was written by Spark."""
-    spark = frame.sparkSession
-    if not Location(spark, f"{path}/_SUCCESS").exists():
-        for name in Location(spark, path).child_names():
-            if not name.startswith(("part-", "_", ".")) and "=" not in name:
-                raise FileExistsError(f"{path} is not earlier output: it holds {name}")
+    _require_earlier_output(frame.sparkSession, path)
     return frame.write.mode("overwrite")
+
+
+def _require_earlier_output(spark: SparkSession, path: str) -> None:
+    for name in Location(spark, path).child_names():
+        if "=" in name and Location(spark, f"{path}/{name}").is_folder():
+            _require_earlier_output(spark, f"{path}/{name}")
+        elif not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{path} is not just earlier output: it holds {name}")

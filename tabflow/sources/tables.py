@@ -3,11 +3,14 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset
+from tabflow.functions.counts import parse_amount
+from tabflow.sources.csv_files import CsvFiles, field, miscount
 from tabflow.sources.filesystem import Location
-from tabflow.sources.formats import csv_header, read_csv, read_json
+from tabflow.sources.formats import read_json
 
 logger = logging.getLogger(__name__)
 
@@ -71,18 +74,40 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """A long or wide fact table: CSV if the path ends in ``.csv``, otherwise Parquet.
 
-    A CSV header says which columns there are; :data:`COLUMN_TYPES` declares their types. A table
-    without a ``release_id`` is a single release.
+    A table without a ``release_id`` is a single release.
     """
-    if path.endswith(".csv"):
-        facts = read_csv(spark, path, schema_of(csv_header(spark, path)))
-    else:
-        facts = spark.read.parquet(path)
+    facts = read_csv_table(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     if "release_id" in facts.columns:
         return facts
     return facts.selectExpr(f"{ONLY_RELEASE}L AS release_id", "*")
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file as any tool writes it, or a folder of them, failing on a record that does not fit.
+
+    The headers say which columns there are, and :data:`COLUMN_TYPES` declares their types. A whole
+    number may end in ``.0``. A ``value`` is an amount: it keeps its fraction, and is 0 if it is no
+    number. Without a ``release_id`` column, a folder named ``release_id=<id>`` gives the release.
+    """
+    files = CsvFiles(spark, path)
+    names = files.column_names()
+    columns = {name: _typed(name, field(place)) for place, name in enumerate(names)}
+    if "release_id" not in columns:
+        in_path = F.regexp_extract("path", "/release_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
+        columns = {"release_id": F.coalesce(in_path, F.lit(ONLY_RELEASE)), **columns}
+    failure = F.raise_error(F.concat_ws(": ", "path", miscount(), "record"))
+    records = files.records(names).where(F.when(miscount().isNull(), True).otherwise(failure))
+    return records.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _typed(name: str, text: Column) -> Column:
+    if name == "value":
+        return parse_amount(text)
+    if name not in COLUMN_TYPES:
+        return text
+    return F.regexp_replace(text, r"\.0\z", "").cast(COLUMN_TYPES[name])
+
+
 def read_links(spark: SparkSession, path: str) -> DataFrame:
     """Chart links: a flow export if the path ends in ``.json``, otherwise Parquet."""
     if path.endswith(".json"):

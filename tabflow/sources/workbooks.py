@@ -3,26 +3,34 @@
 A task streams each file's non-blank rows out as it parses them, and closes the file with one
 verdict per tab, or with the error it met. Spark does the rest: it drops the rows of files that
 failed half way, picks among repeated downloads, and fills in blank rows and cells.
+
+A workbook is *readable* if all its tabs are, whichever of them is wanted.
 """
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabflow.datasets import DATASETS, Dataset
-from tabflow.runtime import materialise
+from tabflow.operators.joins import join_lookup
+from tabflow.runtime import materialise, materialise_measured
 from tabflow.sources.downloads import UNRECOGNISED_NAME, WORKBOOKS
+from tabflow.sources.folders import read_file
 from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
 
 FILE = ("file", *WORKBOOKS.keys)
 TAB = (*WORKBOOKS.keys, "sheet_index")
 
+_DOWNLOAD = ["release_id", "dataset"]
+_EMPTY_FILE = "the file is empty"
+_BYTES_PER_TASK = 16 << 20
 _RECORDS_PER_BATCH = 2_000
 _RECORD = pa.schema(
     [
@@ -63,12 +71,24 @@ DATA_TABS = TabChoice.data_tabs()
 
 
 class DecodedWorkbooks:
-    """The chosen tabs of ``files``, as given by ``WORKBOOKS.read``, decoded once, on creation."""
-
-    def __init__(self, files: DataFrame, tabs: TabChoice = DATA_TABS):
-        decode = partial(_decode_batches, tabs)
-        records = files.select(*FILE, "content").mapInArrow(decode, from_arrow_schema(_RECORD))
-        self._records = materialise(records)
+    """The chosen tabs of ``files``, decoded once, on creation.
+
+    ``files`` has the columns :data:`FILE`, and either ``content`` or a ``uri`` and ``length``. With
+    ``latest_only``, only the last readable download of each release and dataset gives sheets, and
+    earlier ones are opened only where the very last is unreadable.
+    """
+
+    def __init__(self, files: DataFrame, tabs: TabChoice = DATA_TABS, *, latest_only: bool = False):
+        self._latest_only = latest_only
+        if not latest_only:
+            self._records = _decode(files, tabs)
+            return
+        last = F.max("workbook_id").over(Window.partitionBy(*_DOWNLOAD))
+        files = files.withColumn("is_last", F.col("workbook_id").eqNullSafe(last))
+        self._records = _decode(files.where("is_last"), tabs)
+        failed = self.verdicts().where("status = 'unreadable'")
+        earlier = files.where("NOT is_last").join(failed, _DOWNLOAD, "left_semi")
+        self._records = self._records.union(_decode(earlier, tabs))
 
     def verdicts(self) -> DataFrame:
         """One ``ok`` row per decoded tab, or one ``no_sheet`` or ``unreadable`` row per file."""
@@ -80,19 +100,19 @@ class DecodedWorkbooks:
         """The files that gave no tab, with ``status`` and ``reason``."""
         return self.verdicts().where("status != 'ok'").select(*FILE, "status", "reason")
 
-    def sheets(self, *, latest_only: bool = False) -> DataFrame:
+    def sheets(self) -> DataFrame:
         """Every row from the top of a tab to its last value, without trailing blank cells.
 
-        An empty tab has one blank row, so that extraction still passes a verdict on it. With
-        ``latest_only``, only the last readable download of each release and dataset counts.
+        An empty tab has one blank row, so that extraction still passes a verdict on it.
         """
-        tabs = self.verdicts().where("status = 'ok'")
-        if latest_only:
-            tabs = tabs.join(self.latest_readable(), "workbook_id", "left_semi")
+        tabs = self.verdicts().where("status != 'unreadable'")
+        if self._latest_only:
+            last = F.max("workbook_id").over(Window.partitionBy(*_DOWNLOAD))
+            tabs = tabs.withColumn("last", last).where("workbook_id = last")
+        tabs = tabs.where("status = 'ok'").select(*TAB, "sheet_name", "n_cols")
+        rows = self._records.where("status IS NULL").select(*TAB, "row_idx", "gap_start", "cells")
         return (
-            self._records.where("status IS NULL")
-            .select(*TAB, "row_idx", "gap_start", "cells")
-            .join(tabs.select(*TAB, "sheet_name", "n_cols"), list(TAB))
+            join_lookup(rows, tabs, TAB, spread_by=["row_idx"])
             .selectExpr("*", "explode(sequence(gap_start, row_idx)) AS position")
             .selectExpr(
                 *TAB,
@@ -109,14 +129,22 @@ class DecodedWorkbooks:
         rows = self.sheets().where("n_cols > 0")
         return rows.withColumn("cells", F.concat("cells", padding)).drop("n_cols")
 
-    def latest_readable(self) -> DataFrame:
-        """The highest ``workbook_id`` of each release and dataset that is a workbook at all."""
-        return (
-            self.verdicts()
-            .where("status != 'unreadable'")
-            .groupBy("release_id", "dataset")
-            .agg(F.max("workbook_id").alias("workbook_id"))
-        )
+
+def as_empty_files(files: DataFrame) -> DataFrame:
+    """The :meth:`DecodedWorkbooks.failures` for files that are known to be empty."""
+    return files.selectExpr(*FILE, "'unreadable' AS status", f"'{_EMPTY_FILE}' AS reason")
+
+
+def _decode(files: DataFrame, tabs: TabChoice) -> DataFrame:
+    decode, schema = partial(_decode_batches, tabs), from_arrow_schema(_RECORD)
+    if "content" in files.columns:
+        return materialise(files.select(*FILE, "content").mapInArrow(decode, schema))
+    files, (n_files, n_bytes) = materialise_measured(files, "count(*)", "sum(length)")
+    if not n_files:
+        return files.mapInArrow(decode, schema).limit(0)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_files, max(cores, n_bytes // _BYTES_PER_TASK))
+    return materialise(files.select(*FILE, "uri").repartition(n_tasks).mapInArrow(decode, schema))
 
 
 def _decode_batches(tabs: TabChoice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +155,10 @@ def _decode_batches(tabs: TabChoice, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _decode_file(file: dict, tabs: TabChoice) -> Iterator[dict]:
-    content = file.pop("content")
+    # A file that cannot be fetched fails the task, which is retried, rather than being set aside.
+    content = read_file(file.pop("uri")) if "uri" in file else file.pop("content")
     if None in file.values() or not content:
-        reason = UNRECOGNISED_NAME if None in file.values() else "the file is empty"
+        reason = UNRECOGNISED_NAME if None in file.values() else _EMPTY_FILE
         yield {**file, "status": "unreadable", "reason": reason}
         return
 
@@ -138,6 +167,7 @@ def _decode_file(file: dict, tabs: TabChoice) -> Iterator[dict]:
         workbook = Workbook(content)
         for sheet_index, (sheet_name, member) in enumerate(workbook.tabs):
             if wanted not in (None, sheet_index, sheet_name):
+                deque(workbook.rows(member), maxlen=0)
                 continue
             tab, n_rows, n_cols = {**file, "sheet_index": sheet_index}, 0, 0
             for row_idx, cells in workbook.rows(member):

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabflow.runtime import is_local
+from tabflow.settings import SHUFFLE_PARTITIONS, STATE_PARTITIONS
+from tabflow.sources.filesystem import Location
 from tabflow.sources.snapshots import SnapshotTable
 from tabflow.sources.tables import SCHEMAS
 
@@ -57,19 +60,33 @@ class StreamJob:
         conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
         defaults = {
             **_STATE_SETTINGS,
-            # Each partition of the state is a store of its own, to be committed in every batch.
-            "spark.sql.shuffle.partitions": cores,
             # Otherwise every batch starts one task per file just to look up the file's size.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
-        unset = [key for key in defaults if conf.get(key, None) is None]
+        chosen = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
+        chosen[SHUFFLE_PARTITIONS.key] = state_partitions(self.spark)
+        before = {key: conf.get(key, None) for key in chosen}
         try:
-            for key in unset:
-                conf.set(key, defaults[key])
+            for key, value in chosen.items():
+                conf.set(key, value)
             return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/progress")
         finally:
-            for key in unset:
-                conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """How many stores a new stream gets: as set, else as many as the session's shuffles have.
+
+    With neither set, only a local session goes by its cores. A cluster may have few at the start.
+    """
+    for setting in (STATE_PARTITIONS, SHUFFLE_PARTITIONS):
+        if spark.conf.get(setting.key, None) is not None:
+            return setting.get(spark)
+    return spark.sparkContext.defaultParallelism if is_local(spark) else STATE_PARTITIONS.default
 
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
@@ -78,6 +95,17 @@ def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{name}")
 
 
+def files_of_batch(spark: SparkSession, store: str, batch: int) -> DataFrame:
+    """The ``path`` of every file that a stream over one folder has taken into a batch.
+
+    This is read from the saved progress, and includes the empty files that give the batch no row.
+    """
+    log = f"{store}/progress/sources/0/{batch}"
+    log = log if Location(spark, log).exists() else f"{log}.compact"
+    entries = spark.read.json(log, "path string, batchId bigint")
+    return entries.where(F.col("batchId") == batch).select("path")
+
+
 def upsert_job(totals: DataFrame, store: str, keys: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregation in a stored table, upserting the rows that each batch changes.
 

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tabflow.operators.layout import SHEET
 from tabflow.operators.sheets import Sheets
 from tabflow.plans.fact_store import FactStore
-from tabflow.runtime import materialise
 from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.tables import read_grid
-from tabflow.sources.workbooks import DecodedWorkbooks
-from tabflow.streaming.jobs import INBOX_OPTIONS, StreamJob, watch_table
+from tabflow.sources.workbooks import DecodedWorkbooks, as_empty_files
+from tabflow.streaming.jobs import INBOX_OPTIONS, StreamJob, files_of_batch, watch_table
 
 
 def workbook_job(spark: SparkSession, inbox: str, store: str) -> StreamJob:
@@ -24,11 +23,11 @@ def workbook_job(spark: SparkSession, inbox: str, store: str) -> StreamJob:
     def extract(files: DataFrame, batch: int) -> None:
         if batch < facts.next_batch:
             return
-        known = facts.quarantine().select(*WORKBOOKS.keys)
-        empty = WORKBOOKS.read_empty(spark, inbox).dropna().join(known, facts.keys, "left_anti")
-        workbooks = DecodedWorkbooks(files.unionByName(empty))
-        sheets = Sheets(materialise(workbooks.sheets()), keys=facts.keys)
-        facts.append(batch, sheets, workbooks.failures())
+        workbooks = DecodedWorkbooks(files)
+        arrived = WORKBOOKS.identified(files_of_batch(spark, store, batch)).dropna()
+        empty = as_empty_files(arrived.join(workbooks.verdicts(), facts.keys, "left_anti"))
+        sheets = Sheets(workbooks.sheets(), keys=facts.keys)
+        facts.append(batch, sheets, workbooks.failures().unionByName(empty))
 
     arrivals = WORKBOOKS.watch(spark.readStream.options(**INBOX_OPTIONS), inbox)
     return StreamJob(spark, arrivals.writeStream.foreachBatch(extract), store, facts.report)

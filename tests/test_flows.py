@@ -1,16 +1,18 @@
 """One hand-traced graph, from its facts through the export to what its chart shows."""
 
+import time
+
 import pytest
 
 from tabflow.datasets import IMP
 from tabflow.errors import MissingYearsError, ReconciliationError
 from tabflow.functions.display import PALETTE, ROOT_COLOUR
-from tabflow.operators.charts import ancestor_paths
+from tabflow.operators.charts import Charts, ancestor_paths
 from tabflow.operators.cycles import cycle_groups
 from tabflow.operators.flows import FlowGraphs, ensure_long
 from tabflow.operators.slices import Selection, select_edges
 from tabflow.plans.charts import export_documents, render_charts
-from tabflow.plans.flows import export_flows
+from tabflow.plans.flows import chart_fact_files, export_flows
 from tabflow.queries import charts
 from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.tables import SCHEMAS, read_links
@@ -81,6 +83,14 @@ def test_strict_export_lists_mismatches_and_writes_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_strict_error_holds_every_mismatch(spark):
+    lost = [(1, None, f"Trade {n}", None, None, False, 2020, 5) for n in range(24)]
+    graphs = FlowGraphs(imp_facts(spark, lost))
+    with pytest.raises(ReconciliationError, match="(?s)25 totals differ.*and 5 more") as caught:
+        graphs.reconcile(graphs.edges(), strict=True)
+    assert rows(caught.value.problems, "label") == bag(("IMP",), *((fact[2],) for fact in lost))
+
+
 def test_reconciliation_checks_the_edges_it_is_given(spark):
     graphs = FlowGraphs(imp_facts(spark, FACTS))
     graphs.reconcile(graphs.edges(), strict=True)
@@ -176,3 +186,65 @@ def test_a_bridge_between_cycles_is_on_neither(spark):
     assert rows(groups, "label", "cycle_group", "group_size") == bag(
         ("x", "x", 2), ("y", "x", 2), ("m", "m", 3), ("n", "m", 3), ("o", "m", 3), ("z", "z", 1)
     )
+
+
+def test_a_chain_that_also_hangs_from_the_root_is_walked_once(spark):
+    chain = [f"n{place}" for place in range(499)]
+    tops = [("R", label) for label in (*chain[:250], *reversed(chain[250:]), chain[400])]
+    links = links_of(spark, [*zip(chain, chain[1:]), *tops])
+    start = time.perf_counter()
+    branches = rows(Charts(links, Selection()).node_colours(), "label", "branch")
+    assert time.perf_counter() - start < 15
+    expected = [(label, chain[min(place, 250)]) for place, label in enumerate(chain)]
+    assert branches == bag(("R", None), *expected)
+
+
+@pytest.mark.parametrize(("length", "cycle"), [(1000, None), (660, 2), (990, 330)])
+def test_long_chains_of_cycles_are_searched_quickly(spark, length, cycle):
+    chain = [f"n{place:04}" for place in range(length + 1)]
+    firsts = range(0, length, cycle) if cycle else []
+    back = [(chain[first + cycle - 1], chain[first]) for first in firsts]
+    start = time.perf_counter()
+    groups = cycle_groups(links_of(spark, [*zip(chain, chain[1:]), *back]), ["release_id"])
+    found = rows(groups, "label", "cycle_group", "group_size")
+    assert time.perf_counter() - start < 15
+    assert found == bag(*((chain[a + n], chain[a], cycle) for a in firsts for n in range(cycle)))
+
+
+def test_links_have_tooltips(spark, tmp_path):
+    links_of(spark, ["Ra", "ab", "Ra"]).write.parquet(str(tmp_path / "flow_links.parquet"))
+    tooltips = charts.chart_link_tooltips(spark, str(tmp_path), Selection())
+    assert rows(tooltips, "tooltip") == bag(("R → a\nValue: 10",), ("a → b\nValue: 5",))
+
+
+def test_ordinary_fact_files_become_flows(spark, tmp_path):
+    # Made-up files, some of them deliberately malformed.
+    files = {
+        "1_study": "value,study_level,year,month,province_territory\r\n"
+        '"1,200",School,2020.0,x,North\r\n0.6,School,2020,,North\r\n0.6,School,2020,,North\r\n'
+        "--,College,2020,,North\r\n15.0,College,2020,,\r\n5,School,,,North\r\n5,School\r\n",
+        "1_tfw": "province_territory,category_1,category_2,total_flag,year,value\n"
+        "North,A,,FALSE,2020,10\n,A,,false,2020,5\nNorth,A,,,2020,99\nNorth,A,,no,2020,99\n",
+        "1_imp": "province_territory,category_1,year\nNorth,A,2020\n",
+        "1_pr": "",
+        "1_hc": "year\n",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    output = tmp_path / "out"
+    edges = chart_fact_files(spark, str(tmp_path), str(output))
+    assert rows(edges, "root", "province_territory", "target", "value", "reconciled") == bag(
+        ("Study", "North", "School", 1201, True),
+        ("Study", "Province/Territory not stated", "College", 15, True),
+        ("TFW", "North", "A", 10, False),
+    )
+    assert {link["root"] for link in json_records(output / "links.json")} == {"Study"}
+    assert in_order(output / "quarantine/files.json", "file", "file", "reason") == [
+        ("1_imp.csv", "the file lacks category_2, category_3, value"),
+        ("1_pr.csv", "the file is empty"),
+    ]
+    assert in_order(output / "quarantine/records.json", "reason", "reason") == [
+        ("2 fields, but the header has 5",),
+        ("total_flag is not true or false",),
+        ("year is empty",),
+    ]

@@ -5,6 +5,7 @@ import io
 import logging
 import re
 from collections import Counter
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +15,9 @@ from tabflow.datasets import ASYLUM, BY_NAME, HC, IMP, PR
 from tabflow.operators.summary import unify, yearly_totals
 from tabflow.plans.summary import publish_csv, summarise_files, summarise_tables, unify_tables
 from tabflow.queries import summaries
+from tabflow.sources.csv_files import CsvFiles, field
 from tabflow.sources.fact_files import LABEL_COLUMNS
+from tabflow.sources.formats import write_parquet
 from tabflow.sources.tables import SCHEMAS
 from tests.support.compare import bag, csv_records, json_records, rows
 
@@ -65,8 +68,10 @@ def parsed_files(folder):
         yield file["release_id"], file["dataset"], header, records
 
 
-@pytest.mark.usefixtures("tiny_tasks")
-def test_scan_equals_pythons_csv_reader(spark, files_dir):
+@pytest.mark.parametrize("fixtures", [[], ["tiny_tasks"]], ids=["whole", "split"])
+def test_scan_equals_pythons_csv_reader(spark, files_dir, request, fixtures):
+    for name in fixtures:
+        request.getfixturevalue(name)
     columns = (*LABEL_COLUMNS, "total_flag", "year_month", "year", "month", "value")
     assert rows(summaries.scan_fact_files(spark, files_dir)) == Counter(
         (release_id, dataset, *map(record.get, columns))
@@ -75,6 +80,26 @@ def test_scan_equals_pythons_csv_reader(spark, files_dir):
     )
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_one_large_file_with_quoted_line_breaks_is_cut_by_many_tasks(spark, tmp_path):
+    random, pieces = Random(0), ["a", ",", '"', "\n", "\r\n", '",\n"', "word\n" * 9, "é"]
+    records = [[str(n), "".join(random.choices(pieces, k=n % 7)) + "x"] for n in range(3000)]
+    records[1500][1] = "a very long field\n" * 2000
+    path = tmp_path / "one + only 100%.csv"
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([["place", "label"], *records])
+        file.write('3000,six" nail\n3001,"never closed\n3002,last')
+    records += [["3000", 'six" nail'], ["3001", '"never closed'], ["3002", "last"]]
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 8000)
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+        found = CsvFiles(spark, str(path)).records(["place", "label"]).select(field(0), field(1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows(found) == bag(*map(tuple, records))
+
+
 def test_file_summary_equals_pythons_csv_reader(spark, files_dir):
     totals = Counter()
     for release_id, dataset, header, records in parsed_files(files_dir):
@@ -136,6 +161,17 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", ".profile", "a=b", "year=2020/notes.txt"])
+def test_a_foreign_file_among_earlier_output_survives(spark, tmp_path, foreign):
+    facts = spark.range(1).selectExpr("id", "2020 AS year")
+    write_parquet(facts, str(tmp_path), "year")
+    write_parquet(facts, str(tmp_path), "year")
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_parquet(facts, str(tmp_path), "year")
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
 def test_missing_columns_get_defaults(spark, caplog):
     def table(schema, *records):
         return spark.createDataFrame(records, schema).selectExpr("1L AS release_id", "*")

@@ -7,11 +7,16 @@ import pyarrow as pa
 import pytest
 
 from tabflow.datasets import DATASETS
-from tabflow.plans.workbooks import ingest_folder, summarise_folder
+from tabflow.plans.workbooks import (
+    ingest_folder,
+    publish_downloads,
+    read_manifest,
+    summarise_folder,
+)
 from tabflow.queries import streams, workbooks
 from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.downloads import WORKBOOKS
-from tabflow.sources.tables import SCHEMAS
+from tabflow.sources.tables import SCHEMAS, read_facts
 from tabflow.sources.workbooks import DecodedWorkbooks, TabChoice
 from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
 from tests.support.compare import assert_matches_sql, bag, csv_records, json_records, rows
@@ -107,6 +112,46 @@ def test_choice_of_tab(spark, choice, verdict):
     assert rows(verdicts, "status", "sheet_name", "n_rows", "n_cols") == bag(verdict)
 
 
+@pytest.mark.parametrize("choice", [TabChoice(None), TabChoice(0), TabChoice("Absent")])
+def test_a_broken_tab_makes_a_workbook_unreadable_whichever_is_wanted(spark, choice):
+    # A deliberately damaged second tab, made up for the test.
+    content = workbook({"Fine": [["x"]], "Broken": sheet_xml([["y"]])[:-9]})
+    files = WORKBOOKS.named(spark.createDataFrame([(1, 1, "pr", content)], SCHEMAS["workbooks"]))
+    assert rows(DecodedWorkbooks(files, choice).verdicts(), "status") == bag(("unreadable",))
+
+
+def test_downloads_under_their_own_names_are_published(spark, tmp_path, caplog):
+    source, out = tmp_path / "source", tmp_path / "out"
+    files = {
+        "Données/permis de travail (1).xlsx": workbook({"Data": PROGRAMME_SHEET}),
+        "_countries [final] 100%": workbook({"TR - HC CITZ": FLAT_SHEET}),
+        "retry.xlsx": b"",
+        "unlisted.xlsx": b"",
+    }
+    for name, content in files.items():
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(content)
+    keys = ["1,tfw,1", "2,hc,2", "2,hc,3"]
+    lines = ["path,release_id,dataset,workbook_id", *map("{},{}".format, files, keys)]
+    (tmp_path / "manifest.csv").write_text("\n".join([*lines, "lost,1,pr,4"]), "utf-8")
+    manifest = read_manifest(spark, str(tmp_path / "manifest.csv"))
+    for _ in range(2):
+        tables = publish_downloads(spark, str(source), manifest, str(out))
+
+    sizes = {dataset.name: facts.count() for dataset, facts in tables.items()}
+    assert sizes == {"asylum": 0, "hc": 24, "imp": 0, "pr": 0, "study": 0, "tfw": 60}
+    header = ",".join(csv_records(out / "facts_tfw.csv/release_id=1")[0])
+    assert header == "province_territory,category_1,category_2,total_flag,year,value"
+    header = ",".join(csv_records(out / "facts_hc.csv/release_id=2")[0])
+    assert header == "country_citizenship,year_month,year,month,value"
+    assert rows(read_facts(spark, f"{out}/facts_hc.csv"), "release_id") == {(2,): 24}
+    skipped = json_records(out / "quarantine/downloads.json")
+    assert {file["path"] for file in skipped} == {"unlisted.xlsx", "lost"}
+    assert "Set aside 2 downloads" in caplog.text
+    (unreadable,) = json_records(out / "quarantine/workbooks.json")
+    assert unreadable["file"] == "retry.xlsx"
+
+
 def test_the_last_readable_download_counts(spark, tmp_path):
     files = {
         "1_imp_1": workbook({"Data": OFFICE_SHEET}),
@@ -187,6 +232,17 @@ def test_summary_chain_equals_sql(spark, sample_dir, sample_db, downloads):
     assert_matches_sql(summary.toArrow(), sample_db, SQL["summarise_datasets"])
 
 
+def test_published_downloads_equal_sql(spark, sample_dir, sample_db, downloads):
+    extract_with_sql(sample_db, latest_sheets(downloads))
+    published = workbooks.publish_named_downloads(spark, sample_dir)
+    facts = " UNION ALL BY NAME ".join(
+        f"SELECT *, '{dataset.name}' AS dataset FROM {dataset.table}" for dataset in DATASETS
+    )
+    columns = (f"nullif({c}, '') AS {c}" if kind == "string" else c for c, kind in published.dtypes)
+    sql = f"SELECT {', '.join(columns)} FROM ({facts})"
+    assert_matches_sql(published.toArrow(), sample_db, sql)
+
+
 def test_flow_chain_equals_sql(spark, sample_dir, sample_db, downloads):
     extract_with_sql(sample_db, latest_sheets(downloads))
     edges = " UNION ALL ".join(
