@@ -10,7 +10,10 @@ from tabflow.datasets import BY_NAME, CHARTED, DATASETS
 from tabflow.errors import DataError
 from tabflow.operators.slices import ALL, Selection
 from tabflow.plans import charts, extract, flows, summary, workbooks
+from tabflow.plans.published_charts import PublishedCharts
 from tabflow.session import build_session
+from tabflow.sources.quarantine import quarantine
+from tabflow.sources.tables import read_fact_tables, read_table
 from tabflow.sources.workbooks import DATA_TABS, TabChoice
 from tabflow.streaming.sheets import workbook_job
 
@@ -27,18 +30,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract facts from a folder of workbooks, one .xlsx file or a .parquet table of rows."""
     datasets = [BY_NAME[name] for name in dict.fromkeys(args.dataset or [])] or DATASETS
-    options = {"trim": not args.no_trim, "strict": args.strict}
+    options = {"trim": not args.no_trim, "published": args.published}
     tabs = DATA_TABS if args.tab is None else TabChoice(args.tab)
+    locations = (args.source, args.output)
     if args.source.endswith(".parquet"):
-        extract.extract_sheets(spark, args.source, args.output, datasets, **options)
+        extract.extract_sheets(spark, *locations, datasets, strict=args.strict, **options)
     elif args.source.endswith(".xlsx"):
         if len(datasets) != 1:
             raise SystemExit("A single workbook needs exactly one --dataset")
-        workbooks.extract_workbook(
-            spark, args.source, args.output, datasets[0], tabs=tabs, trim=not args.no_trim
-        )
+        workbooks.extract_workbook(spark, *locations, datasets[0], tabs=tabs, **options)
     else:
-        workbooks.extract_folder(spark, args.source, args.output, datasets, tabs=tabs, **options)
+        manifest = workbooks.read_manifest(spark, args.manifest) if args.manifest else None
+        workbooks.extract_folder(
+            spark, *locations, datasets, manifest=manifest, tabs=tabs, strict=args.strict, **options
+        )
 
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,9 +53,18 @@ def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _flows(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build, check and export the flow graphs of one fact table."""
+    """Build, check and export the flow graphs of one fact table, or of a folder of files."""
     options = {"drop_totals": not args.keep_totals, "strict": args.strict}
-    flows.build_flows(spark, args.source, BY_NAME[args.dataset], args.output, **options)
+    if args.files:
+        flows.chart_fact_files(spark, args.source, args.output, **options)
+    else:
+        flows.build_flows(spark, args.source, BY_NAME[args.dataset], args.output, **options)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring each publisher's exported charts up to date with a folder of tables."""
+    tables = read_fact_tables(spark, args.source, CHARTED)
+    PublishedCharts(spark, args.output).refresh(tables, read_table(spark, args.source, "releases"))
 
 
 def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,16 +112,21 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tab", type=_tab, help="name or position from 0; default: the usual")
     command.add_argument("--no-trim", action="store_true", help="keep rows below the grand total")
     command.add_argument("--strict", action="store_true", help="fail on a rejected sheet")
+    command.add_argument("--manifest", help="a table of path, release_id, dataset and workbook_id")
+    command.add_argument("--published", action="store_true", help="write the published layout")
 
-    add(_summarise).add_argument(
-        "--files", action="store_true", help="read <release_id>_<dataset>.csv files"
-    )
+    files = {"action": "store_true", "help": "read <release_id>_<dataset>.csv files"}
+    add(_summarise).add_argument("--files", **files)
 
     command = add(_flows)
-    command.add_argument("--dataset", required=True, choices=[kind.name for kind in CHARTED])
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--dataset", choices=[kind.name for kind in CHARTED])
+    source.add_argument("--files", **files)
     command.add_argument("--keep-totals", action="store_true", help="chart subtotal rows too")
     command.add_argument("--strict", action="store_true", help="fail on a mismatch")
 
+    add(_refresh)
+
     command = add(_charts)
     command.add_argument("--province", help=f"a province, or {ALL}")
     command.add_argument("--year", help=f"a year, or {ALL}")
@@ -117,7 +136,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return 1 if it refused its data."""
+    """Run one command, and return 1 if it refused its data.
+
+    All rows that a strict run refuses are then listed in ``quarantine/refusals.json``.
+    """
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabflow").setLevel(logging.INFO)
@@ -125,5 +147,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         args.run(build_session(master=args.master), args)
     except DataError as error:
         logger.error("%s", error)
+        if error.problems is not None:
+            quarantine(error.problems, args.output, "refusals")
         return 1
     return 0

@@ -1,8 +1,17 @@
 """Dividing pending work into batches."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators.joins import join_lookup
+from tabflow.runtime import materialise
+
+# The most release ids that are spelt out in a filter.
+_MAX_LISTED_IDS = 1_000
+
 
 def batch_ranges(pending: DataFrame, position: Column, n_batches: int) -> list[tuple[int, int]]:
     """At most ``n_batches`` adjoining inclusive ranges that cover every row's ``position``.
@@ -17,3 +26,36 @@ def batch_ranges(pending: DataFrame, position: Column, n_batches: int) -> list[t
         return []
     ends = sorted({cut for cut in cuts[1:] if first <= cut < last} | {last})
     return list(zip([first, *(end + 1 for end in ends)], ends))
+
+
+@dataclass
+class ReleaseBatch:
+    """Rows of the ``releases`` table that are loaded together."""
+
+    releases: DataFrame
+
+    def select(self, facts: DataFrame) -> DataFrame:
+        """The facts of these releases, by a filter that lets the scan skip the others.
+
+        A very large batch is filtered by its range of ids, and then joined.
+        """
+        release_id = F.col("release_id")
+        if len(self._some_ids) <= _MAX_LISTED_IDS:
+            return facts.where(f"release_id IN ({', '.join(map(str, self._some_ids))})")
+        ids = self.releases.select(release_id)
+        first, last = ids.agg(F.min(release_id), F.max(release_id)).first()
+        near = facts.where(release_id.between(first, last))
+        return join_lookup(near, ids, ["release_id"], facts.columns, "left_semi")
+
+    @cached_property
+    def _some_ids(self) -> list[int]:
+        ids = self.releases.select("release_id").orderBy("release_id")
+        return [row.release_id for row in ids.take(_MAX_LISTED_IDS + 1)]
+
+
+def pending_releases(releases: DataFrame, loaded: DataFrame, n_batches: int) -> list[ReleaseBatch]:
+    """The releases whose id is not in ``loaded``, in at most ``n_batches`` by their arrival."""
+    pending = materialise(releases.join(loaded, "release_id", "left_anti"))
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(0))
+    ranges = batch_ranges(pending, arrival, n_batches)
+    return [ReleaseBatch(pending.where(arrival.between(first, last))) for first, last in ranges]

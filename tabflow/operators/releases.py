@@ -15,16 +15,18 @@ from tabflow.functions.counts import total
 from tabflow.functions.labels import normalise
 from tabflow.functions.periods import utc_date
 from tabflow.operators.groups import number_rows
+from tabflow.operators.joins import join_lookup
 from tabflow.operators.layout import accepted_sheets
 from tabflow.operators.summary import details, yearly_load
 from tabflow.runtime import materialise, materialise_lookup
 
 RELEASE_ORDER = ("published_at", "release_id")
+ISSUE = ("release_id", "publisher_id", "published_at")
 
 
 def with_publisher(rows: DataFrame, releases: DataFrame) -> DataFrame:
-    """Add the ``publisher_id`` and ``published_at`` of each row's release."""
-    return rows.join(releases.select("release_id", "publisher_id", "published_at"), "release_id")
+    """Add the ``publisher_id`` and ``published_at`` of each row's release, however large it is."""
+    return join_lookup(rows, releases.select(*ISSUE), ["release_id"], spread_by=rows.columns)
 
 
 def predecessors(rows: DataFrame, releases: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that fold releases into stored tables, in the order in which they arrived.
 
-A table's version is the arrival time up to which it has been loaded. A run takes the releases
-received since then, so it can be stopped and started at will, and a repeated run changes nothing.
+Every update commits, with its rows, a ledger of the releases that it covers. A run takes the
+releases that the ledger lacks, whenever they were received. So it can be stopped and started at
+will, a release that is registered late is still loaded, and a repeated run changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.counts import total
-from tabflow.operators.batches import batch_ranges
+from tabflow.operators.batches import pending_releases
 from tabflow.operators.releases import (
+    ISSUE,
     figure_versions,
     latest_figures,
     newest_releases,
@@ -22,6 +24,8 @@ from tabflow.operators.summary import details
 from tabflow.sources.formats import store_parquet
 from tabflow.sources.snapshots import SnapshotTable
 
+LEDGER = "release_id bigint"
+
 
 def refresh_current(
     unified: DataFrame,
@@ -75,9 +79,9 @@ def _fold_in(
     stop_after: int | None,
 ) -> DataFrame:
     """Merge the ``rows`` of the releases that the table at ``path`` has not seen, and read it."""
-    table = SnapshotTable(rows.sparkSession, path, with_publisher(rows, releases).schema, resolve)
-    arrival, loaded_until = F.unix_micros("received_at"), table.version
-    pending = releases if loaded_until is None else releases.where(arrival > loaded_until)
-    for first, last in batch_ranges(pending, arrival, n_batches)[:stop_after]:
-        table.merge(last, with_publisher(rows, releases.where(arrival.between(first, last))))
+    schema = rows.join(releases.select(*ISSUE), "release_id").schema
+    table = SnapshotTable(rows.sparkSession, path, schema, resolve)
+    for batch in pending_releases(releases, table.ledger(LEDGER), n_batches)[:stop_after]:
+        changes = with_publisher(batch.select(rows), batch.releases)
+        table.merge(table.next_version, changes, batch.releases.select("release_id"))
     return table.read()

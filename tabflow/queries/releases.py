@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabflow.datasets import CATEGORISED, IMP, PR
+from tabflow.datasets import CATEGORISED, CHARTED, IMP, PR
 from tabflow.operators.layout import detect_layouts
 from tabflow.operators.releases import layout_changes, path_changes, revisions_by_year, totals_as_of
 from tabflow.operators.summary import unify, unify_details
+from tabflow.plans.published_charts import PublishedCharts
 from tabflow.plans.releases import current_holdings, merge_revisions, refresh_current, store_history
 from tabflow.runtime import new_run_folder
 from tabflow.sources.tables import read_fact_tables, read_table
@@ -22,6 +23,18 @@ def refresh_current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_holdings(refresh_current(unified, releases, path, n_batches=2))
 
 
+def refresh_published_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which release each publisher's exported charts show: the newest whose graph is sound.
+
+    The load stops after its first batch and is then resumed.
+    """
+    tables, releases = read_fact_tables(spark, data_dir, CHARTED), _releases(spark, data_dir)
+    charts = PublishedCharts(spark, new_run_folder(spark, "charts"))
+    charts.refresh(tables, releases, n_batches=3, stop_after=1)
+    charts.refresh(tables, releases, n_batches=2)
+    return charts.holdings()
+
+
 def upsert_revised_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published figure of every permanent-resident cell ever published."""
     facts, path = read_table(spark, data_dir, PR.table), new_run_folder(spark, "revised")

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tabflow.sources.filesystem import Location
 
+_LEDGER = ".ledger"
+
 
 class SnapshotTable:
     """A versioned table at ``path``, for one writer at a time.
@@ -47,17 +49,27 @@ class SnapshotTable:
         versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
         return max(versions, default=None)
 
+    @property
+    def next_version(self) -> int:
+        """The version after the latest, for a writer that has no numbering of its own."""
+        return (self.version or 0) + 1
+
     def read(self) -> DataFrame:
         """The latest version. The result stays valid while later versions are written."""
         folders = self._row_counts(self.version)
         rows = self._scan(folders)
         return self._resolve(rows).select(*rows.columns) if len(folders) > 1 else rows
 
-    def merge(self, version: int, changes: DataFrame) -> bool:
+    def ledger(self, schema: StructType | str) -> DataFrame:
+        """The ``entries`` of all committed updates, of a table whose updates all have some."""
+        return self._scan(self._row_counts(self.version), _LEDGER, schema)
+
+    def merge(self, version: int, changes: DataFrame, entries: DataFrame | None = None) -> bool:
         """Merge ``changes`` into the table as ``version``, and return whether that was new.
 
         Versions are chosen by the writer and must rise. An update whose version is not above the
-        table's is a replay, and changes nothing.
+        table's is a replay, and changes nothing. ``entries`` say what input the update covers, and
+        enter the :meth:`ledger` in the same commit.
         """
         current = self.version
         if current is not None and version <= current:
@@ -69,6 +81,9 @@ class SnapshotTable:
         # Every attempt has its own folder, so what a stopped one left behind is never read.
         attempt, written = f"data/{version}-{uuid.uuid4().hex[:8]}", Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self._path}/{attempt}")
+        if entries is not None:
+            earlier = self._scan(folded, _LEDGER, entries.schema)
+            earlier.unionByName(entries).write.parquet(f"{self._path}/{attempt}{_LEDGER}")
         manifest = {name: n_rows for name, n_rows in folders.items() if name not in folded}
         manifest[attempt] = written.get["rows"]
         self._manifest_file(version).publish_text(json.dumps(manifest))
@@ -81,9 +96,11 @@ class SnapshotTable:
     def _manifest_file(self, version: int) -> Location:
         return Location(self._spark, f"{self._path}/manifests/{version}.json")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _scan(
+        self, folders: Iterable[str], suffix: str = "", schema: StructType | str | None = None
+    ) -> DataFrame:
+        paths = [f"{self._path}/{folder}{suffix}" for folder in folders]
+        return self._spark.read.schema(schema or self._schema).parquet(*paths)
 
 
 def _worth_folding(row_counts: dict[str, int]) -> list[str]:

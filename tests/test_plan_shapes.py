@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from tabflow.operators.batches import ReleaseBatch, pending_releases
 from tabflow.operators.groups import number_rows
 from tabflow.operators.layout import detect_layouts, period_columns
+from tabflow.operators.releases import with_publisher
 from tabflow.operators.sheets import Sheets
 from tabflow.queries import analysis, charts, models, quality, summaries
-from tabflow.sources.downloads import FACT_FILES
-from tabflow.sources.fact_files import malformed, scan_records, well_formed
+from tabflow.sources.fact_files import FactFiles, malformed, well_formed
 from tabflow.sources.tables import read_table
+from tests.support.compare import bag, rows
 
 
 @pytest.fixture
@@ -52,9 +54,20 @@ def test_headers_are_searched_once(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize("part", [well_formed, malformed])
-def test_a_record_is_cut_into_fields_once(spark, sample_dir, plan_of, part):
-    records = scan_records(FACT_FILES.named(read_table(spark, sample_dir, "fact_files")))
-    assert plan_of(part(records)).count("split(record#") == 1
+def test_a_record_is_cut_into_fields_once(spark, tmp_path, plan_of, part):
+    (tmp_path / "1_pr.csv").write_text("year,value\n2020,5\n")
+    assert plan_of(part(FactFiles(spark, str(tmp_path)).records())).count("split(record#") == 1
+
+
+def test_a_batch_of_releases_reaches_the_fact_scan(spark, sample_dir, plan_of):
+    releases, facts = (read_table(spark, sample_dir, name) for name in ("releases", "facts_pr"))
+    batch = pending_releases(releases, releases.limit(0), 3)[0]
+    plan = plan_of(with_publisher(batch.select(facts), batch.releases), "formatted")
+    assert re.search(r"PushedFilters: .*In\(release_id", plan) and "BroadcastHashJoin" in plan
+
+    many = ReleaseBatch(spark.range(3, 5000, 2).toDF("release_id"))
+    assert "GreaterThanOrEqual(release_id,3)" in plan_of(many.select(facts), "formatted")
+    assert rows(many.select(spark.range(7).toDF("release_id"))) == bag((3,), (5,))
 
 
 def test_totals_read_no_labels(spark, sample_dir, plan_of):

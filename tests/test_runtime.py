@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tabflow import cli
+from tabflow.operators.joins import join_groups, join_lookup
 from tabflow.runtime import run_together, shared_folder
-from tests.support.compare import csv_records, json_records
+from tabflow.sources.folders import list_files
+from tests.support.compare import bag, csv_records, json_records, rows
 from tests.support.sheets import OFFICE_SHEET
 from tests.support.workbooks import workbook
 
@@ -47,6 +49,8 @@ def test_commands_lead_from_a_workbook_to_a_chart(spark, tmp_path, monkeypatch):
         return cli.main(command.split())
 
     assert run(f"extract {source} {out} --dataset asylum --strict") == 1
+    (refused,) = json_records(out / "quarantine/refusals.json")
+    assert refused["status"] == "no_years"
     assert run(f"extract {tmp_path}/claims.xlsx {out} --dataset asylum --tab 2") == 1
     assert run(f"extract {tmp_path}/claims.xlsx {out} --dataset asylum --tab Data") == 0
     assert run(f"summarise {out} {out}") == 0
@@ -59,3 +63,47 @@ def test_commands_lead_from_a_workbook_to_a_chart(spark, tmp_path, monkeypatch):
         "Airport (42, 89.4%)",
         "Other Offices (5, 10.6%)",
     }
+
+
+def test_commands_accept_csv_as_other_tools_write_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    lines = [
+        "\ufeffprovince_territory,study_level,total_flag,year,value",
+        'North,"Two\r\nlines",False,2020,15.0',
+        'North,School,False,2020.0,"1,200"',
+        "North,,True,2020,1215",
+    ]
+    (tmp_path / "facts_study.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    out = tmp_path / "out"
+    assert cli.main(["summarise", str(tmp_path), str(out)]) == 0
+    assert cli.main(["flows", f"{tmp_path}/facts_study.csv", str(out), "--dataset", "study"]) == 0
+    assert [line["value"] for line in csv_records(out / "summary.csv")] == ["1215"]
+    links = {link["target"]: link["value"] for link in json_records(out / "links.json")}
+    assert links == {"Two\r\nlines": 15, "School": 1200}
+
+
+def test_a_large_folder_is_listed_by_several_tasks(spark, tmp_path):
+    paths = [f"{a}/{b}/{name}" for a in "abc" for b in "de" for name in ("empty", "x y")] + ["top"]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("" if path.endswith("empty") else "12")
+    listed = list_files(spark, str(tmp_path), entries_per_task=2)
+    sizes = [(path, (tmp_path / path).stat().st_size) for path in paths]
+    assert rows(listed, "path", "length") == bag(*sizes)
+    assert listed.rdd.getNumPartitions() > 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, tiny_tasks, how):
+    facts = spark.range(900).selectExpr("IF(id % 3 = 0, 0, nullif(id % 70, 5)) AS key", "id")
+    lookup = spark.range(50).selectExpr("id AS key", "-id AS found")
+    joined = join_lookup(facts, lookup, ["key"], ["id"], how)
+    assert rows(joined) == rows(facts.join(lookup, "key", how))
+
+
+def test_hot_groups_are_joined_without_gathering_them(spark):
+    facts = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id DIV 2) AS key", "id")
+    groups = facts.groupBy("key").count().withColumnRenamed("count", "n_rows").where("key != 7")
+    joined = join_groups(facts, groups, ["key"])
+    assert rows(joined) == rows(facts.join(groups, "key"))
+    assert joined.selectExpr("key", "spark_partition_id()").distinct().where("key = -1").count() > 1

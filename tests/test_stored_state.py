@@ -2,20 +2,22 @@
 
 from datetime import datetime, timezone
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabflow.datasets import HC, TFW
 from tabflow.operators.summary import unify
+from tabflow.plans.published_charts import PublishedCharts
 from tabflow.plans.releases import merge_revisions, refresh_current
 from tabflow.sources.filesystem import Location
 from tabflow.sources.snapshots import SnapshotTable
 from tabflow.sources.tables import SCHEMAS
 from tabflow.streaming.facts import summary_job
-from tabflow.streaming.jobs import last_written
+from tabflow.streaming.jobs import last_written, state_partitions
 from tabflow.streaming.sheets import assembly_job, workbook_job
-from tests.support.compare import bag, rows
+from tests.support.compare import bag, json_records, rows
 from tests.support.sheets import PROGRAMME_SHEET
 from tests.support.workbooks import workbook
 
@@ -59,13 +61,13 @@ def test_a_large_table_is_rewritten_only_once_changes_add_up(spark, table):
     assert rows(table.read()) == bag(*zip("abcdefgh", [1, 2, 3, 4, 5, 0, 0, 0]))
 
 
+def day(number):
+    return datetime(2024, 1, number, tzinfo=timezone.utc)
+
+
 @pytest.fixture
 def late_release(spark):
     """One publisher whose oldest release arrives last, with a cell that the others lack."""
-
-    def day(number):
-        return datetime(2024, 1, number, tzinfo=timezone.utc)
-
     releases = [(1, 5, day(2), day(2)), (2, 5, day(3), day(3)), (3, 5, day(1), day(9))]
     cells = [(1, "A", 10), (1, "B", 20), (2, "A", None), (2, "A", None), (3, "A", 5), (3, "C", 7)]
     facts = [(release, "North", label, None, False, 2020, value) for release, label, value in cells]
@@ -93,6 +95,71 @@ def test_a_late_release_only_adds_missing_cells(late_release, tmp_path, n_batche
     )
 
 
+@pytest.mark.parametrize("job", ["refresh", "merge"])
+def test_releases_that_are_registered_after_a_run_are_still_loaded(spark, tmp_path, job):
+    def load(releases, name):
+        table, path = spark.createDataFrame(releases, SCHEMAS["releases"]), str(tmp_path / name)
+        if job == "refresh":
+            return rows(refresh_current(unify({TFW: facts}), table, path), "release_id", "value")
+        return rows(merge_revisions(facts, table, TFW.cell, path), "release_id", "value")
+
+    # The second is received at the same moment as the first, and the third before it.
+    releases = [(1, 5, day(1), day(7)), (2, 6, day(2), day(7)), (3, 5, day(3), day(4))]
+    cells = [(release, "North", "A", None, False, 2020, 5 * release) for release in (1, 2, 3)]
+    facts = spark.createDataFrame(cells, SCHEMAS[TFW.table])
+    assert load(releases[:1], "resumed") == bag((1, 5))
+    assert load(releases, "resumed") == load(releases, "at once") == bag((2, 10), (3, 15))
+
+
+def test_the_last_sound_chart_stays_in_place(spark, tmp_path, monkeypatch):
+    cells = [
+        (1, "North", "TFW", "a", False, 2020, 10),
+        (2, "North", "B", None, False, 2020, 20),
+        (2, None, "B", None, False, 2020, 5),
+        (3, "North", "C", None, False, 2020, 30),
+        (4, "North", "D", None, True, 2020, 40),
+        (5, "North", "E", None, False, 2020, 50),
+        (9, "North", "F", None, False, 2020, 90),
+    ]
+    tables = {TFW: spark.createDataFrame(cells, SCHEMAS[TFW.table])}
+    # Sound; newer but failed; older and late; without edges; and newer but registered last.
+    releases = [(1, 7, day(2), day(2)), (2, 7, day(5), day(5)), (3, 7, None, day(9))]
+    releases += [(4, 8, day(1), day(1)), (5, 7, day(2), day(1))]
+    charts = PublishedCharts(spark, str(tmp_path))
+
+    def refresh(n_releases, n_batches):
+        known = spark.createDataFrame(releases[:n_releases], SCHEMAS["releases"])
+        charts.refresh(tables, known, n_batches=n_batches)
+
+    assert charts.holdings().isEmpty()
+    refresh(4, n_batches=2)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "publish_text", outage)
+        refresh(5, n_batches=1)
+    edgeless = (8, "TFW", 4, None, None, None)
+    assert rows(charts.holdings()) == bag((7, "TFW", 2, 1, 2, 10), edgeless)
+    reports = tmp_path.glob("exports/*/quarantine/mismatches.json")
+    assert {line["release_id"] for report in reports for line in json_records(report)} == {2}
+
+    for _ in range(2):
+        refresh(5, n_batches=1)
+    assert rows(charts.holdings()) == bag((7, "TFW", 2, 5, 1, 50), edgeless)
+    assert rows(charts.nodes(), "publisher_id", "label") == bag((7, "TFW"), (7, "E"))
+    assert rows(charts.colours(), "label") == bag(("E",))
+
+
+def test_stream_state_is_sized_by_a_setting_and_not_by_a_clusters_first_cores():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, defaultParallelism=2)
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    shuffle = {"spark.sql.shuffle.partitions": "40"}
+    assert state_partitions(session("local[2]", {})) == 2
+    assert state_partitions(session("yarn", {})) == 200
+    assert state_partitions(session("yarn", shuffle)) == 40
+    assert state_partitions(session("yarn", {**shuffle, "spark.tabflow.statePartitions": "9"})) == 9
+
+
 def deliver(spark, inbox, name, *records):
     spark.createDataFrame(records, SCHEMAS[name]).write.parquet(f"{inbox}/{name}", mode="append")
 
