@@ -11,15 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tabflow.datasets import ASYLUM, BY_NAME, HC, IMP, PR
+from tabflow.datasets import ASYLUM, BY_NAME, CHARTED, HC, IMP, PR
 from tabflow.operators.summary import unify, yearly_totals
 from tabflow.plans.summary import publish_csv, summarise_files, summarise_tables, unify_tables
-from tabflow.queries import summaries
+from tabflow.queries import flows, summaries
+from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.csv_files import CsvFiles, field
 from tabflow.sources.fact_files import LABEL_COLUMNS
 from tabflow.sources.formats import write_parquet
 from tabflow.sources.tables import SCHEMAS
-from tests.support.compare import bag, csv_records, json_records, rows
+from tests.support.compare import assert_matches_sql, bag, csv_records, json_records, rows
 
 # Deliberately malformed files, made up for the test.
 AWKWARD_FILES = [
@@ -113,6 +114,38 @@ def test_file_summary_equals_pythons_csv_reader(spark, files_dir):
     assert rows(summaries.summarise_fact_files(spark, files_dir)) == expected
 
 
+def test_flows_from_files_equal_sql_over_pythons_csv_reader(spark, sample_dir, sample_db):
+    files = sample_db.sql("FROM fact_files").fetchall()
+    for dataset in CHARTED:
+        facts = []
+        for release_id, _, content in (file for file in files if file[1] == dataset.name):
+            text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
+            header, *lines = [line for line in csv.reader(text) if line] or [[]]
+            if not {*dataset.labels, "year", "value"} <= set(header):
+                continue
+            for record in (dict(zip(header, line)) for line in lines if len(line) == len(header)):
+                flag, value = record.get("total_flag", "false").lower(), record["value"]
+                if re.fullmatch(r"[0-9]+(\.0)?", record["year"]) and flag in ("", "true", "false"):
+                    amount = re.fullmatch(r"\s*(-?[0-9]+)(\.0)?\s*", value.replace(",", ""))
+                    facts.append(
+                        {
+                            **{label: record[label] for label in dataset.labels},
+                            "release_id": release_id,
+                            "total_flag": flag == "true" if flag else None,
+                            "year": int(float(record["year"])),
+                            "value": int(amount[1]) if amount else 0,
+                        }
+                    )
+        table = pa.Table.from_pylist(facts, pq.read_schema(f"{sample_dir}/{dataset.table}.parquet"))
+        sample_db.from_arrow(table).create_view(dataset.table)
+    edges = " UNION ALL ".join(
+        f"SELECT release_id, '{dataset.root}' AS root, * EXCLUDE (release_id)"
+        f" FROM ({plain_sql()['build_flow_' + dataset.name]})"
+        for dataset in CHARTED
+    )
+    assert_matches_sql(flows.fact_files_to_flows(spark, sample_dir).toArrow(), sample_db, edges)
+
+
 def test_input_report_equals_pythons_csv_reader(spark, files_dir):
     headers = {(release, name): header for release, name, header, _ in parsed_files(files_dir)}
     expected = {(release, name): ("missing", None) for release, _ in headers for name in BY_NAME}
