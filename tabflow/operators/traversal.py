@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.runtime import materialise_as_table, materialise_counted
+from tabflow.operators.joins import join_groups
+from tabflow.runtime import materialise_as_table, materialise_counted, measured_table
 
 
 def spread_minimum(
@@ -80,21 +81,24 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
 
     Every node hands first its larger neighbours, then its smaller ones, over to the smallest node
     it knows, until each group is a star. Long chains collapse in a logarithmic number of passes
-    (Kiveris and others, "Connected Components in MapReduce and Beyond", 2014).
+    (Kiveris and others, "Connected Components in MapReduce and Beyond", 2014), and no task sees
+    all neighbours of a hub.
     """
     edges = pairs.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    n_rows = F.count("*").alias("n_rows")
     while True:
         edges = materialise_as_table(edges.where("high != low").distinct())
-        nodes, n_unsettled = materialise_counted(
+        nodes, (n_unsettled,) = measured_table(
             edges.selectExpr("stack(2, high, low, low, high) AS (label, neighbour)")
             .groupBy("label")
-            .agg(F.expr("min(least(label, neighbour)) AS group"), F.count("*").alias("degree")),
-            "group != label AND degree > 1",
+            .agg(F.expr("min(least(label, neighbour)) AS group"), n_rows),
+            "count_if(group != label AND n_rows > 1)",
         )
         if not n_unsettled:
-            return nodes.drop("degree")
-        edges = edges.join(nodes, F.expr("low = label")).selectExpr("high", "group AS low")
-        lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges = edges.join(lowest, "high").selectExpr(
+            return nodes.drop("n_rows")
+        edges = join_groups(edges, nodes.withColumnRenamed("label", "low"), ["low"])
+        edges = materialise_as_table(edges.selectExpr("high", "group AS low"))
+        lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"), n_rows)
+        edges = join_groups(edges, lowest, ["high"]).selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
