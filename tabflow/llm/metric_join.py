@@ -19,10 +19,13 @@ from tabflow.llm.components import local_roots
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, map_groups
 from tabflow.llm.voronoi import MAX_PAIR_SHARE, N_PIVOTS, join_region, split_region
-from tabflow.operators.joins import join_groups
+from tabflow.operators.joins import join_lookup
 from tabflow.runtime import materialise_as_table, measured_table
 
-_MEMBER = ["region", "doc_key", "n_shingles", "typicality"]
+MEMBER = "region long, n_shingles long, typicality double, doc_key long, shingles array<long>"
+
+_SET = ["doc_key", "shingles"]
+_MEMBER = ["region", "n_shingles", "typicality", *_SET]
 
 
 @dataclass(frozen=True)
@@ -40,31 +43,29 @@ class MetricJoin:
     part_docs: int = 256
     part_shingles: int = 1_000_000
 
-    def run(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Pairs of keys ``low`` < ``high``, from region ``members`` and their ``shingles``."""
+    def run(self, members: DataFrame) -> DataFrame:
+        """Pairs of keys ``low`` < ``high``, from a stored table of the regions' ``members``."""
         links, tasks = [], []
         while True:
-            regions = members.groupBy("region").agg(_count(), self._n_parts().alias("n_parts"))
-            sized = join_groups(members, regions.where("n_rows > 1"), ["region"]).drop("n_rows")
-            sized, (n_crowded,) = measured_table(sized, "count_if(n_parts > 1)")
-            small = sized.where("n_parts = 1")
-            tasks.append(small.selectExpr("region AS task", "doc_key", "true AS is_active"))
+            regions = members.groupBy("region").agg(self._n_parts().alias("n_parts"))
+            crowded, (n_crowded,) = measured_table(regions.where("n_parts > 1"), "count(*)")
+            small = _with_region(members, crowded, "left_anti") if n_crowded else members
+            tasks.append(small.selectExpr("region AS task", *_SET, "true AS is_active"))
             if not n_crowded:
                 break
 
-            placed = materialise_as_table(self._place(sized.where("n_parts > 1"), sets))
+            placed = materialise_as_table(self._place(_with_region(members, crowded)))
             links.append(placed.select("doc_key", F.explode("linked").alias("other")))
-            placed, (n_split,) = measured_table(
-                join_groups(placed, self._judge(placed), ["region"]), "count_if(splits)"
-            )
+            verdicts, (n_split,) = measured_table(self._judge(placed), "count_if(splits)")
+            placed = _with_region(placed, verdicts)
             tasks.append(_tile(placed.where("NOT splits AND size(cells) > 0")))
             if not n_split:
                 break
             cells = placed.where("splits").withColumn("cell", F.explode("cells"))
             members = cells.withColumn("region", F.xxhash64("region", "cell")).select(*_MEMBER)
 
-        loaded = reduce(DataFrame.union, tasks).join(sets, "doc_key")
-        links.append(map_groups(loaded, "task", self._join_task, "doc_key long, other long"))
+        tasks = reduce(DataFrame.union, tasks)
+        links.append(map_groups(tasks, "task", self._join_task, "doc_key long, other long"))
         pairs = reduce(DataFrame.union, links).where("doc_key != other")
         ends = ("least(doc_key, other) AS low", "greatest(doc_key, other) AS high")
         return pairs.selectExpr(*ends).distinct()
@@ -75,21 +76,18 @@ class MetricJoin:
         n_docs = F.count_if(F.expr(counted))
         return F.ceil(F.greatest(n_docs / self.part_docs, n_shingles / self.part_shingles))
 
-    def _place(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _place(self, members: DataFrame) -> DataFrame:
         """Add the pivots that a member is ``linked`` to, its ``cells``, and ``in_core``."""
         # The most typical member of each of a few random lots: central, yet from all over.
-        lot = F.pmod(F.xxhash64("region", "doc_key"), F.lit(N_PIVOTS))
-        best = F.max(F.struct("typicality", "doc_key"))["doc_key"].alias("doc_key")
-        pivots = members.groupBy("region", "n_parts", lot.alias("lot")).agg(best)
-        every_part = F.expr("explode(sequence(0, n_parts - 1))")
-        pivots = pivots.join(sets, "doc_key").withColumn("part", every_part)
-        parts = members.join(sets, "doc_key").withColumn("part", _part(F.col("n_parts")))
+        lot = F.pmod(F.xxhash64("region", "doc_key"), F.lit(N_PIVOTS)).alias("lot")
+        best = F.max(F.struct("typicality", *_SET)).alias("best")
+        every_part = F.expr("explode(sequence(0, n_parts - 1)) AS part")
+        pivots = members.groupBy("region", "n_parts", lot).agg(best)
+        pivots = pivots.select("region", "lot", "best.*", every_part)
+        parts = members.withColumn("part", _part(F.col("n_parts")))
         rows = parts.unionByName(pivots, allowMissingColumns=True)
-        rows = rows.select(*_MEMBER, "lot", "shingles", F.xxhash64("region", "part").alias("task"))
-        schema = (
-            "region long, doc_key long, n_shingles long, typicality double,"
-            " linked array<long>, cells array<long>, in_core boolean"
-        )
+        rows = rows.select(*_MEMBER, "lot", F.xxhash64("region", "part").alias("task"))
+        schema = f"{MEMBER}, linked array<long>, cells array<long>, in_core boolean"
         return map_groups(rows, "task", self._place_part, schema)
 
     def _place_part(self, part: pa.RecordBatch) -> Columns:
@@ -116,7 +114,6 @@ class MetricJoin:
         in_cell = [F.count_if(F.array_contains("cells", cell)) for cell in range(N_PIVOTS + 1)]
         pair_share = sum(F.pow(size / F.count("*"), 2) for size in in_cell)
         return placed.groupBy("region").agg(
-            _count(),
             (pair_share <= MAX_PAIR_SHARE).alias("splits"),
             self._n_parts("NOT in_core").alias("n_loose"),
             self._n_parts("in_core").alias("n_core"),
@@ -132,8 +129,8 @@ class MetricJoin:
         return {"doc_key": ends[0], "other": ends[1]}
 
 
-def _count() -> Column:
-    return F.count("*").alias("n_rows")
+def _with_region(members: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
+    return join_lookup(members, regions, ["region"], ["doc_key"], how)
 
 
 def _part(n_parts: Column) -> Column:
@@ -146,6 +143,6 @@ def _tile(members: DataFrame) -> DataFrame:
     own = F.when(in_core, n_loose + _part(n_core)).otherwise(_part(n_loose))
     n_met = F.when(in_core, n_loose).otherwise(n_loose + n_core)
     met = F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
-    meetings = members.where(n_loose > 0).select("region", "doc_key", own.alias("own"), met)
+    meetings = members.where(n_loose > 0).select("region", *_SET, own.alias("own"), met)
     task = F.xxhash64("region", F.least("own", "met"), F.greatest("own", "met"))
-    return meetings.select(task.alias("task"), "doc_key", F.expr("own <= met AS is_active"))
+    return meetings.select(task.alias("task"), *_SET, F.expr("own <= met AS is_active"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.arrays import as_lists, scramble, sums
 from tabflow.llm.components import connect
 from tabflow.llm.corpus import Corpus, text
-from tabflow.llm.metric_join import MetricJoin
+from tabflow.llm.metric_join import MEMBER, MetricJoin
 from tabflow.llm.neighbourhoods import CHUNK_BYTES, SIGHTINGS, first_regions, sight_common
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, map_texts
@@ -50,7 +50,7 @@ class NearDuplicates:
     ):
         if not 0 < threshold <= 1 or min(width, part_docs) < 1:
             raise ValueError("threshold must be in (0, 1], and width and part_docs at least 1")
-        self._join = MetricJoin(Fraction(threshold).limit_denominator(), part_docs=part_docs)
+        ratio = Fraction(threshold).limit_denominator()
         self._corpus = Corpus(docs)
         texts = self._corpus.distinct(text())
 
@@ -65,11 +65,9 @@ class NearDuplicates:
         self._rows = materialise_as_table(join_groups(rows, classes, _DIGEST).drop(*_DIGEST))
 
         wanted = self._rows.where("doc_key = class_key").select("doc_key", "n_shingles")
-        members = first_regions(texts, profiles, wanted, width, self._join.threshold)
+        members = _with_sets(first_regions(texts, profiles, wanted, width, ratio), texts, width)
         self._members = materialise_as_table(members)
-        involved = materialise_lookup(self._members.select("doc_key").distinct())
-        texts, schema = texts.join(involved, "doc_key"), "doc_key long, shingles array<long>"
-        self._sets = materialise_as_table(map_texts(texts, partial(_shingle, width=width), schema))
+        self._join = MetricJoin(ratio, part_docs=part_docs)
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``class_id``.
@@ -90,14 +88,14 @@ class NearDuplicates:
 
         Unlike the components, these grow with the square of a group of near copies.
         """
-        pairs = replace(self._join, all_links=True).run(self._members, self._sets)
+        pairs = replace(self._join, all_links=True).run(self._members)
         low = self._rows.selectExpr("doc_key AS low", "class_id")
         high = self._rows.selectExpr("doc_key AS high", "class_id AS other_class_id")
         return pairs.join(low, "low").join(high, "high").select("class_id", "other_class_id")
 
     @cached_property
     def _components(self) -> DataFrame:
-        stars = connect(self._join.run(self._members, self._sets))
+        stars = connect(self._join.run(self._members))
         classes = self._rows.where("doc_key = class_key")
         roots = classes.join(stars, F.col("class_key") == F.col("high"), "left")
         roots = roots.select("class_key", F.coalesce("low", "class_key").alias("root"), "n_rows")
@@ -131,6 +129,20 @@ def _profile(chunk: pa.RecordBatch, width: int) -> Columns:
     }
 
 
-def _shingle(chunk: pa.RecordBatch, width: int) -> Columns:
-    sets = Sets.of_texts(chunk["text"], width)
-    return {"doc_key": chunk["doc_key"], "shingles": as_lists(sets.values, sets.offsets)}
+def _with_sets(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The members that have company in their region, each with its ``shingles``."""
+    members = materialise_as_table(members)
+    sizes = members.groupBy("region").agg(F.count("*").alias("n_rows"))
+    members = join_groups(members, sizes.where("n_rows > 1"), ["region"])
+    documents = members.groupBy("doc_key", "n_shingles", "typicality")
+    documents = materialise_lookup(documents.agg(F.collect_list("region").alias("regions")))
+
+    def shingle(chunk: pa.RecordBatch) -> Columns:
+        sets, rows = Sets.of_texts(chunk["text"], width), chunk["regions"].value_parent_indices()
+        return {
+            **{name: chunk[name].take(rows) for name in ("doc_key", "n_shingles", "typicality")},
+            "region": chunk["regions"].flatten(),
+            "shingles": as_lists(sets.values, sets.offsets).take(rows),
+        }
+
+    return map_texts(texts.join(documents, "doc_key"), shingle, MEMBER)

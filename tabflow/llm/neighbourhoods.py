@@ -11,20 +11,21 @@ documents meet in one. Most documents have so many shingles of their own that th
 """
 
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import as_records, owners_of, run_offsets
+from tabflow.llm.arrays import as_records, offsets_of, owners_of, run_offsets, sums
+from tabflow.llm.packing import PACKED, pack, unpack
 from tabflow.llm.shingles import Sets
-from tabflow.llm.tasks import Columns, map_groups, map_texts
+from tabflow.llm.tasks import Columns, in_turn, map_groups, map_texts
 from tabflow.settings import SHUFFLE_PARTITIONS
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SIGHTINGS = "array<struct<shingle: long, n_docs: long>>"
 
 # Shingles that this many documents of one chunk hold are common, and are kept out of the buckets.
@@ -33,7 +34,8 @@ _COMMON_IN_CHUNK = 4
 MAX_COMMON_SHINGLES = 1_000_000
 
 _BUCKET_SHINGLES = 1_000_000
-_BUCKETS_PER_TASK = 4
+# Taking keys modulo a large prime first spreads even round ones evenly over the buckets.
+_PRIME = 999_983
 
 
 def sight_common(sets: Sets) -> pa.ListArray:
@@ -56,31 +58,15 @@ def first_regions(
 
     ``profiles`` has ``n_shingles`` and the ``sightings`` of all documents. Typicality is the mean
     log frequency of a document's shingles, and is highest at the heart of a group of near copies.
-    """
-    shared = _shared_shingles(texts, profiles, width).join(wanted, "doc_key")
-    document = Window.partitionBy("doc_key")
-    from_here_on = F.sum("n").over(document.orderBy(F.desc("n_docs"), F.desc("founder")))
-    is_early = from_here_on * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    typicality = F.sum(F.col("n") * F.floor(F.log2("n_docs"))).over(document) / F.col("n_shingles")
-    return (
-        shared.withColumns({"is_early": is_early, "typicality": typicality})
-        .where("is_early")
-        .select(F.col("founder").alias("region"), "doc_key", "n_shingles", "typicality")
-        .distinct()
-    )
 
-
-def _shared_shingles(texts: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_key``, how many (``n``) of its shared shingles have each frequency and founder.
-
-    This is the one shuffle that grows with all words, so it is packed to under five bytes per
-    shingle: the high half of the hash picks a bucket, and only the low half is sent. Shingles that
-    then look alike are counted as one, which can only add members to a region.
+    Shingles go to buckets by the high half of their hash, and only the low half is sent. Those
+    that then look alike are counted as one, which can only add members to a region. What is known
+    about the shared ones then goes back to buckets of documents.
     """
     spark = texts.sparkSession
     n_docs, n_shingles = profiles.agg(F.count("*"), F.sum("n_shingles")).first()
-    at_least = _BUCKETS_PER_TASK * SHUFFLE_PARTITIONS.get(spark)
-    n_buckets = max((n_shingles or 0) // _BUCKET_SHINGLES, at_least)
+    n_tasks = SHUFFLE_PARTITIONS.get(spark)
+    n_buckets = n_tasks * ((n_shingles or 0) // (n_tasks * _BUCKET_SHINGLES) + 1)
     common = spark.sparkContext.broadcast(_common_shingles(profiles, n_docs))
 
     def scatter(chunk: pa.RecordBatch) -> Columns:
@@ -90,25 +76,65 @@ def _shared_shingles(texts: DataFrame, profiles: DataFrame, width: int) -> DataF
         # A common shingle goes by its number, to a negative bucket that its document picks.
         number = common.value.index.get_indexer(sets.values)
         listed = np.flatnonzero(number >= 0)
-        tokens[listed] = number[listed]
-        buckets[listed] = -1 - (pd.util.hash_array(keys[listed]) % n_buckets).view(np.int64)
-        return _pack(buckets, tokens, keys)
+        tokens[listed], buckets[listed] = number[listed], -1 - keys[listed] % _PRIME % n_buckets
+        return pack(buckets, keys, tokens)
 
     def count(bucket: pa.RecordBatch) -> Columns:
-        tokens, keys = _unpack(bucket)
-        if bucket["bucket"][0].as_py() < 0:
-            listed = common.value.iloc[tokens]
-            return _tally(keys, listed["n_docs"].to_numpy(), listed["founder"].to_numpy())
-        ordered = np.sort(tokens.astype(np.int64) << 31 | np.arange(len(tokens)))
-        offsets, keys = run_offsets(ordered >> 31), keys[ordered & (1 << 31) - 1]
-        n_holders, founders = np.diff(offsets), np.minimum.reduceat(keys, offsets[:-1])
-        repeats = np.where(n_holders > 1, n_holders, 0)
-        shared = keys[np.repeat(n_holders > 1, n_holders)]
-        return _tally(shared, np.repeat(n_holders, repeats), np.repeat(founders, repeats))
-
-    packed = map_texts(texts, scatter, "bucket long, tokens binary, keys binary", CHUNK_BYTES)
-    counts = map_groups(packed, "bucket", count, "doc_key long, n_docs long, founder long, n long")
-    return counts.groupBy("doc_key", "n_docs", "founder").agg(F.sum("n").alias("n"))
+        keys, tokens = unpack(bucket, np.uint32)
+        if bucket["bucket"][0].as_py() >= 0:
+            shared = _shared_shingles(keys, tokens)
+        else:
+            shared = keys, *common.value[["n_docs", "founder"]].to_numpy()[tokens].T
+        keys, *tallies = _tally(*shared, np.ones_like(shared[0]))
+        return pack(keys % _PRIME % n_buckets, keys, *tallies)
+
+    scattered = map_texts(texts, scatter, PACKED, CHUNK_BYTES)
+    counted = map_groups(scattered, "bucket", count, PACKED, in_turn)
+    wanted = wanted.withColumn("bucket", F.pmod("doc_key", F.lit(_PRIME)) % n_buckets)
+    return map_groups(
+        counted.unionByName(wanted, allowMissingColumns=True),
+        "bucket",
+        partial(_choose_regions, threshold=threshold),
+        "region long, doc_key long, n_shingles long, typicality double",
+        in_turn,
+    )
+
+
+def _shared_shingles(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The holder, frequency and founder of each token that occurs more than once."""
+    ordered = np.sort(tokens.astype(np.int64) << 31 | np.arange(len(tokens)))
+    offsets, keys = run_offsets(ordered >> 31), keys[ordered & (1 << 31) - 1]
+    n_docs, founders = np.diff(offsets), np.minimum.reduceat(keys, offsets[:-1])
+    repeats = np.where(n_docs > 1, n_docs, 0)
+    return keys[np.repeat(n_docs > 1, n_docs)], n_docs.repeat(repeats), founders.repeat(repeats)
+
+
+def _tally(*columns: np.ndarray) -> list[np.ndarray]:
+    """Sort by all columns but the last, and sum that one where the others are equal."""
+    order = np.lexsort(columns[-2::-1])
+    *keys, counts = (column[order] for column in columns)
+    offsets = run_offsets(*keys)
+    return [*(key[offsets[:-1]] for key in keys), sums(counts, offsets)]
+
+
+def _choose_regions(bucket: pa.RecordBatch, threshold: Fraction) -> Columns:
+    wanted = bucket.filter(bucket["records"].is_null())
+    tallies = unpack(bucket.filter(bucket["records"].is_valid()), np.int64, np.int64, np.int64)
+    rows = pd.Index(wanted["doc_key"].to_numpy()).get_indexer(tallies[0])
+    rows, n_docs, founders, counts = _tally(*(column[rows >= 0] for column in (rows, *tallies[1:])))
+
+    sizes, before = wanted["n_shingles"].to_numpy(), offsets_of(counts)
+    offsets = np.searchsorted(rows, np.arange(len(wanted) + 1))
+    from_here_on = before[offsets[rows + 1]] - before[:-1]
+    is_early = from_here_on * threshold.denominator >= sizes[rows] * threshold.numerator
+    typicality = sums(counts * np.log2(n_docs), offsets) / np.maximum(sizes, 1)
+    rows, regions, _ = _tally(rows[is_early], founders[is_early], counts[is_early])
+    return {
+        "region": regions,
+        "doc_key": wanted["doc_key"].take(rows),
+        "n_shingles": sizes[rows],
+        "typicality": typicality[rows],
+    }
 
 
 def _common_shingles(profiles: DataFrame, n_all_docs: int) -> pd.DataFrame:
@@ -123,32 +149,3 @@ def _common_shingles(profiles: DataFrame, n_all_docs: int) -> pd.DataFrame:
         .to_pandas()
         .set_index("shingle")
     )
-
-
-def _pack(buckets: np.ndarray, tokens: np.ndarray, keys: np.ndarray) -> Columns:
-    """One row per bucket. Keys stay in document order, so their differences compress well."""
-    order = np.sort(buckets << 31 | np.arange(len(buckets))) & (1 << 31) - 1
-    buckets, tokens, keys = buckets[order], tokens[order], keys[order]
-    offsets, codec = run_offsets(buckets), pa.Codec("zstd")
-    parts = [slice(*part) for part in pairwise(offsets.tolist())]
-    return {
-        "bucket": buckets[offsets[:-1]],
-        "tokens": [tokens[part].tobytes() for part in parts],
-        "keys": [codec.compress(np.diff(keys[part], prepend=0), asbytes=True) for part in parts],
-    }
-
-
-def _unpack(bucket: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    codec = pa.Codec("zstd")
-    tokens = [np.frombuffer(part, np.uint32) for part in bucket["tokens"].to_pylist()]
-    keys = [
-        np.frombuffer(codec.decompress(part, 8 * len(own)), np.int64).cumsum()
-        for part, own in zip(bucket["keys"].to_pylist(), tokens)
-    ]
-    return np.concatenate(tokens), np.concatenate(keys)
-
-
-def _tally(keys: np.ndarray, n_docs: np.ndarray, founders: np.ndarray) -> Columns:
-    rows = pa.table({"doc_key": keys, "n_docs": n_docs, "founder": founders})
-    counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    return {**{name: counted[name] for name in rows.column_names}, "n": counted["count_all"]}

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabflow.llm.arrays import run_offsets
+from tabflow.settings import SHUFFLE_PARTITIONS
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -60,11 +61,23 @@ def text_column(function: Callable[[pa.Array], np.ndarray], kind: str) -> Column
     return F.arrow_udf(run, kind)(F.col("text").cast("string"))
 
 
+def by_hash(frame: DataFrame, key: str) -> DataFrame:
+    """Deal many small groups to the tasks at random."""
+    return frame.repartition(key)
+
+
+def in_turn(frame: DataFrame, key: str) -> DataFrame:
+    """Deal consecutively numbered groups of one size so that all tasks get equally many."""
+    n_tasks = SHUFFLE_PARTITIONS.get(frame.sparkSession)
+    return frame.repartitionById(n_tasks, F.pmod(key, F.lit(n_tasks)).cast("int"))
+
+
 def map_groups(
     frame: DataFrame,
     key: str,
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
+    deal: Callable[[DataFrame, str], DataFrame] = by_hash,
     together: bool = False,
 ) -> DataFrame:
     """Apply ``function`` to each group of an integer ``key``. The caller bounds their size.
@@ -80,7 +93,7 @@ def map_groups(
             results = [pa.table(function(batch[a:b]), arrow_schema) for a, b in pairwise(cuts)]
             yield from pa.concat_tables(results).combine_chunks().to_batches(1 << 16)
 
-    return frame.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return deal(frame, key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
