@@ -65,7 +65,12 @@ def weigh_events(counts: DataFrame, depth: int) -> DataFrame:
         return {**{name: batch[name] for name in batch.column_names}, "log10_p": log10_p}
 
     schema = "event long, n_all long, n_train long, log10_p double"
-    return map_groups(events, "branch", predict, schema, together=True)
+    return map_groups(events, "branch", predict, schema, _by_size, together=True)
+
+
+def _by_size(events: DataFrame, branch: str) -> DataFrame:
+    """Branches differ greatly in size, so each task gets a range with about as many events."""
+    return events.repartitionByRange(branch)
 
 
 class _Level:
@@ -120,7 +125,7 @@ def _grow_trunk(events: DataFrame, depth: int) -> list[_Level]:
         return dict(zip(names, map(np.concatenate, zip(*parts))))
 
     schema = "node long, zeros double, ones double, log_children double"
-    partial = map_groups(events, "branch", summarise, schema, together=True)
+    partial = map_groups(events, "branch", summarise, schema, _by_size, together=True)
     nodes = partial.groupBy("node").sum(*names[1:]).toArrow().sort_by("node")
     level = _Level(*(column.to_numpy() for column in nodes.columns))
     return [level, _Level(*level.sums_by_parent())]
