@@ -38,14 +38,28 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataFr
     """Give each row the columns of its group, as a window would, but without gathering the group.
 
     ``groups`` has one narrow row per key, whose ``n_rows`` says how many rows have that key; rows
-    without a group are dropped. Hot groups are broadcast, so their rows never move. By their
-    definition there are at most ten per shuffle partition. ``rows`` is read twice.
+    without a group are dropped. ``rows`` is read twice.
     """
-    groups, (total, largest) = measured_table(groups, "sum(n_rows)", "max(n_rows)")
-    most_hot_keys = _HOT_KEYS_PER_TASK * SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    limit = max((total or 0) // most_hot_keys, _NEVER_HOT_ROWS)
-    keys = list(on)
-    if (largest or 0) <= limit:
-        return rows.join(groups, keys)
-    hot = F.broadcast(groups.where(F.col("n_rows") > limit))
-    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(groups, keys))
+    return Groups(groups).join(rows, on)
+
+
+class Groups:
+    """The stored ``table`` of groups for :func:`join_groups`, and any SQL aggregates ``measured``.
+
+    Hot groups are broadcast, so their rows never move. By their definition there are at most ten
+    per shuffle partition.
+    """
+
+    def __init__(self, groups: DataFrame, *measures: str):
+        sizes = ("coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)")
+        self.table, (total, largest, *self.measured) = measured_table(groups, *sizes, *measures)
+        most_hot_keys = _HOT_KEYS_PER_TASK * SHUFFLE_PARTITIONS.get(groups.sparkSession)
+        limit = max(total // most_hot_keys, _NEVER_HOT_ROWS)
+        self._hot = F.broadcast(self.table.where(f"n_rows > {limit}")) if largest > limit else None
+
+    def join(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        keys = list(on)
+        if self._hot is None:
+            return rows.join(self.table, keys)
+        others = rows.join(self._hot, keys, "left_anti")
+        return rows.join(self._hot, keys).unionByName(others.join(self.table, keys))

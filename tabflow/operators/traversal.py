@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.joins import join_groups
-from tabflow.runtime import materialise_as_table, materialise_counted, measured_table
+from tabflow.operators.joins import Groups, join_groups
+from tabflow.runtime import materialise_as_table, materialise_counted
 
 
 def spread_minimum(
@@ -88,15 +88,16 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     n_rows = F.count("*").alias("n_rows")
     while True:
         edges = materialise_as_table(edges.where("high != low").distinct())
-        nodes, (n_unsettled,) = measured_table(
+        nodes = Groups(
             edges.selectExpr("stack(2, high, low, low, high) AS (label, neighbour)")
             .groupBy("label")
             .agg(F.expr("min(least(label, neighbour)) AS group"), n_rows),
             "count_if(group != label AND n_rows > 1)",
         )
+        (n_unsettled,) = nodes.measured
         if not n_unsettled:
-            return nodes.drop("n_rows")
-        edges = join_groups(edges, nodes.withColumnRenamed("label", "low"), ["low"])
+            return nodes.table.drop("n_rows")
+        edges = nodes.join(edges.withColumnRenamed("low", "label"), ["label"])
         edges = materialise_as_table(edges.selectExpr("high", "group AS low"))
         lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"), n_rows)
         edges = join_groups(edges, lowest, ["high"]).selectExpr(

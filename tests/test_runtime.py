@@ -1,11 +1,14 @@
-"""Where intermediate results go, and the command line."""
+"""Where intermediate results go, the shared joins and listings, and the command line."""
 
+from itertools import pairwise
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 
 from tabflow import cli
 from tabflow.operators.joins import join_groups, join_lookup
+from tabflow.operators.traversal import connected_groups
 from tabflow.runtime import run_together, shared_folder
 from tabflow.sources.folders import list_files
 from tests.support.compare import bag, csv_records, json_records, rows
@@ -107,3 +110,11 @@ def test_hot_groups_are_joined_without_gathering_them(spark):
     joined = join_groups(facts, groups, ["key"])
     assert rows(joined) == rows(facts.join(groups, "key"))
     assert joined.selectExpr("key", "spark_partition_id()").distinct().where("key = -1").count() > 1
+
+
+def test_a_chain_and_a_hub_are_each_one_group(spark):
+    chain = Random(0).sample(range(60), 60)
+    pairs = [*pairwise(chain), *((label, 999) for label in range(100, 400))]
+    groups = connected_groups(spark.createDataFrame(pairs, "source long, target long"))
+    hub = [(label, 100) for label in (*range(100, 400), 999)]
+    assert rows(groups) == bag(*((label, 0) for label in chain), *hub)
