@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import as_lists, offsets_of
-from tabflow.llm.components import local_roots
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, map_groups
 from tabflow.llm.voronoi import MAX_PAIR_SHARE, N_PIVOTS, join_region, split_region
@@ -44,7 +43,7 @@ class MetricJoin:
     part_shingles: int = 1_000_000
 
     def run(self, members: DataFrame) -> DataFrame:
-        """Pairs of keys ``low`` < ``high``, from a stored table of the regions' ``members``."""
+        """Pairs of keys ``source`` < ``target``, some repeated, from the regions' ``members``."""
         links, tasks = [], []
         while True:
             regions = members.groupBy("region").agg(self._n_parts().alias("n_parts"))
@@ -67,8 +66,8 @@ class MetricJoin:
         tasks = reduce(DataFrame.union, tasks)
         links.append(map_groups(tasks, "task", self._join_task, "doc_key long, other long"))
         pairs = reduce(DataFrame.union, links).where("doc_key != other")
-        ends = ("least(doc_key, other) AS low", "greatest(doc_key, other) AS high")
-        return pairs.selectExpr(*ends).distinct()
+        ends = ("least(doc_key, other) AS source", "greatest(doc_key, other) AS target")
+        return pairs.selectExpr(*ends)
 
     def _n_parts(self, counted: str = "true") -> Column:
         """The aggregate that says how many parts the members meeting a condition need."""
@@ -97,7 +96,7 @@ class MetricJoin:
         sets, rows = Sets.of_lists(part["shingles"]), np.arange(len(part))
         split = split_region(sets, rows, rows[:n_pivots], self.threshold)
         # The core is whatever links to the largest connected group of pivots.
-        groups = local_roots(np.argwhere(split.links[:n_pivots]).T, n_pivots)
+        groups = _local_roots(np.argwhere(split.links[:n_pivots]).T, n_pivots)
         core_pivots = groups == np.bincount(groups).argmax()
 
         links, cells = split.links[n_pivots:], split.cells[n_pivots:]
@@ -124,11 +123,21 @@ class MetricJoin:
         sets, rows = Sets.of_lists(task["shingles"]), np.arange(len(task))
         pairs = join_region(sets, rows, np.asarray(task["is_active"]), self.threshold)
         if not self.all_links:
-            pairs = np.stack([rows, local_roots(pairs, len(task))])
+            pairs = np.stack([rows, _local_roots(pairs, len(task))])
         ends = task["doc_key"].to_numpy()[pairs[:, pairs[0] != pairs[1]]]
         return {"doc_key": ends[0], "other": ends[1]}
 
 
+def _local_roots(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes from 0, the smallest that two rows of ``pairs`` connect it to."""
+    roots = np.arange(n_nodes)
+    while ((ends := roots[pairs])[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
+
+
 def _with_region(members: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     return join_lookup(members, regions, ["region"], ["doc_key"], how)
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import as_lists, scramble, sums
-from tabflow.llm.components import connect
 from tabflow.llm.corpus import Corpus, text
 from tabflow.llm.metric_join import MEMBER, MetricJoin
 from tabflow.llm.neighbourhoods import CHUNK_BYTES, SIGHTINGS, first_regions, sight_common
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, map_texts
 from tabflow.operators.joins import join_groups
+from tabflow.operators.traversal import connected_groups
 from tabflow.runtime import materialise_as_table, materialise_lookup
 
 # A 128-bit digest of a set.
@@ -88,17 +88,17 @@ class NearDuplicates:
 
         Unlike the components, these grow with the square of a group of near copies.
         """
-        pairs = replace(self._join, all_links=True).run(self._members)
-        low = self._rows.selectExpr("doc_key AS low", "class_id")
-        high = self._rows.selectExpr("doc_key AS high", "class_id AS other_class_id")
-        return pairs.join(low, "low").join(high, "high").select("class_id", "other_class_id")
+        pairs = replace(self._join, all_links=True).run(self._members).distinct()
+        for end, name in (("source", "class_id"), ("target", "other_class_id")):
+            pairs = pairs.join(self._rows.select("doc_key", "class_id").toDF(end, name), end)
+        return pairs.select("class_id", "other_class_id")
 
     @cached_property
     def _components(self) -> DataFrame:
-        stars = connect(self._join.run(self._members))
+        linked = connected_groups(self._join.run(self._members))
         classes = self._rows.where("doc_key = class_key")
-        roots = classes.join(stars, F.col("class_key") == F.col("high"), "left")
-        roots = roots.select("class_key", F.coalesce("low", "class_key").alias("root"), "n_rows")
+        roots = classes.join(linked, F.col("class_key") == F.col("label"), "left")
+        roots = roots.select("class_key", F.coalesce("group", "class_key").alias("root"), "n_rows")
         rows = join_groups(self._rows.drop("n_rows"), roots, ["class_key"]).drop("n_rows")
         rows = materialise_as_table(rows)
         named = join_groups(rows, _firsts(rows, ["root"], "component"), ["root"])
