@@ -22,10 +22,12 @@ from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, map_texts
 from tabflow.operators.joins import join_groups
 from tabflow.operators.traversal import connected_groups
-from tabflow.runtime import materialise_as_table, materialise_lookup
+from tabflow.runtime import materialise_as_table, materialise_lookup, measured_table
+from tabflow.settings import SHUFFLE_PARTITIONS
 
 # A 128-bit digest of a set.
 _DIGEST = ["sum", "scrambled_sum"]
+_SMALLEST_SHARE = 64
 
 
 class NearDuplicates:
@@ -66,8 +68,10 @@ class NearDuplicates:
 
         wanted = self._rows.where("doc_key = class_key").select("doc_key", "n_shingles")
         members = _with_sets(first_regions(texts, profiles, wanted, width, ratio), texts, width)
-        self._members = materialise_as_table(members)
-        self._join = MetricJoin(ratio, part_docs=part_docs)
+        self._members, (n_members,) = measured_table(members, "count(*)")
+        # A region is also split if it would hold up its task, although it would fit in memory.
+        fair_share = max(n_members // SHUFFLE_PARTITIONS.get(docs.sparkSession), _SMALLEST_SHARE)
+        self._join = MetricJoin(ratio, part_docs=min(part_docs, fair_share))
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``class_id``.
