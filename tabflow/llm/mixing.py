@@ -189,4 +189,6 @@ def _draw_blocks(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> Dat
             yield pa.record_batch({"shard": shards, **filled})
 
     tasks = spark.range(n_tasks, numPartitions=n_tasks)
-    return tasks.mapInArrow(draw, "shard int, slot long, source_index long, block long")
+    drawn = tasks.mapInArrow(draw, "shard int, slot long, source_index long, block long")
+    # Spark would take this table to be as small as the list of tasks, and broadcast it.
+    return drawn.hint("merge")
