@@ -1,7 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of input
-tables. All but the last return the documents' own columns.
+tables. All but the last return the documents' own columns. Every stage reads texts of any length in
+full and never cuts one, carries other columns along whatever their names and nulls, and turns an
+empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,47 @@ from tabflow.sources.formats import store_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality ranking rejects."""
+    """Drop the documents that the quality ranking rejects.
+
+    Only the text decides, null counting as empty, so repeated rows share their fate. A score right
+    at the threshold stays, and without both kinds of labels everything does.
+    """
     return QualityRanking(docs, presets.training_labels(spark, sf_dir)).kept()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A missing id counts as the largest, and a repeated row stays once. A null or empty text is a
+    copy of nothing.
+    """
     return NearDuplicates(docs).kept()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, also if it is repeated or has no id. A null or empty text
+    holds nothing and stays.
+    """
     return Contamination(docs, presets.read_benchmark(spark, sf_dir)).clean()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target, by leaving documents out or taking them up to thrice."""
+    """Bring each source to its target, by leaving documents out or taking them up to thrice.
+
+    Null is the last source. A null or empty text has no words to take and is left out. Repeated
+    rows and rows without an id are documents of their own, and a fixed seed breaks ties.
+    """
     return Mixture(docs, presets.cyclic_recipe(docs)).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` and a ``slot``, so that all shards have the same mixture."""
+    """Give every row a ``shard`` and a ``slot``, so that all shards have the same mixture.
+
+    No row is lost for a null or an empty text. Repeats are shuffled apart by a fixed seed, and
+    columns already named ``shard`` or ``slot`` are replaced.
+    """
     return assign_shards(docs, presets.N_SHARDS)
 
 
@@ -51,13 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read.
-
-    A row without text is judged for quality like an empty one, and then has no words for the mix
-    to take. A row without an id or a source goes through like any other, a repeated row is a copy,
-    and ties go to the smallest id. Texts are never cut. Other columns are carried along, but
-    ``shard`` and ``slot`` are replaced. An empty table gives an empty result.
-    """
+    """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
     folder = new_run_folder(spark, "corpus")
     docs = presets.read_documents(spark, sf_dir)
     for name, stage in STAGES:
