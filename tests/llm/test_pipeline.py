@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support.compare import rows
@@ -42,5 +44,18 @@ def test_odd_rows_go_through(spark, tmp_path, odd_docs):
     assert {doc_id for (doc_id,) in rows(result, "doc_id")} == {-3, 4, *range(6, 13)}
 
 
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [("quality", 18), ("near_duplicates", 13), ("decontamination", 16), ("sharding", 18)],
+)
+def test_a_stage_carries_columns_of_any_name_and_type(spark, tmp_path, odd_docs, name, n_rows):
+    folder = write_tables(spark, tmp_path, odd_docs, items=[(1, "one")])
+    docs = odd_docs.selectExpr("*", "map(1, array('x')) AS `a.b c`", "date(NULL) AS `text `")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert sorted(result.columns) == sorted(docs.columns)
+    carried = [(row["a.b c"], row["text "]) for row in result.collect()]
+    assert carried == [({1: ["x"]}, None)] * n_rows
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path, no_docs):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, no_docs)).collect() == []
