@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import as_lists, sums
+from tabflow.llm.arrays import as_lists, run_offsets, sums
 from tabflow.llm.corpus import text
 from tabflow.llm.tasks import chunks
 from tabflow.runtime import materialise_as_table
@@ -33,28 +33,30 @@ def count_events(docs: DataFrame, training: Column, events_of: Events) -> DataFr
     """Per distinct ``event``: ``n_all`` in all rows, and ``n_train`` where ``training`` is true."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
+        held: list[np.ndarray] = []
         for chunk in chunks(batches):
             for trains in (True, False):
                 texts = chunk["text"].filter(np.asarray(chunk["trains"]) == trains)
                 events, counts = np.unique(events_of(texts)[0], return_counts=True)
-                held.append(pa.table([events, counts, counts * trains], _COUNT_COLUMNS))
-            if sum(map(len, held)) > _HELD_COUNTS:
+                held.append(np.stack([events, counts, counts * trains]))
+            if sum(part.shape[1] for part in held) > _HELD_COUNTS:
                 held = [_merge_counts(held)]
-                if len(held[0]) > _HELD_COUNTS // 2:
-                    yield from held.pop().to_batches()
+                if held[0].shape[1] > _HELD_COUNTS // 2:
+                    yield pa.record_batch(list(held.pop()), _COUNT_COLUMNS)
         if held:
-            yield from _merge_counts(held).to_batches()
+            yield pa.record_batch(list(_merge_counts(held)), _COUNT_COLUMNS)
 
     rows = docs.select(text(), F.coalesce(training, F.lit(False)).alias("trains"))
     partial = rows.mapInArrow(count, "event long, n_all long, n_train long")
     return partial.groupBy("event").agg(*(F.sum(name).alias(name) for name in _COUNT_COLUMNS[1:]))
 
 
-def _merge_counts(tables: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tables).group_by("event", use_threads=False)
-    merged = grouped.aggregate([("n_all", "sum"), ("n_train", "sum")])
-    return merged.select(["event", "n_all_sum", "n_train_sum"]).rename_columns(_COUNT_COLUMNS)
+def _merge_counts(parts: list[np.ndarray]) -> np.ndarray:
+    """Merge sorted rows of events, each with two rows of counts below it."""
+    events, *counts = np.hstack(parts)
+    order = np.argsort(events, kind="stable")
+    offsets = run_offsets(events[order])
+    return np.stack([events[order[offsets[:-1]]], *(sums(row[order], offsets) for row in counts)])
 
 
 def sum_scores(
