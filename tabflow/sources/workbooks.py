@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabflow.datasets import DATASETS, Dataset
 from tabflow.operators.joins import join_lookup
-from tabflow.runtime import materialise, materialise_measured
+from tabflow.runtime import materialise_as_table, materialise_measured
 from tabflow.sources.downloads import UNRECOGNISED_NAME, WORKBOOKS
 from tabflow.sources.folders import read_file
 from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
@@ -84,7 +84,7 @@ class DecodedWorkbooks:
             self._records = _decode(files, tabs)
             return
         last = F.max("workbook_id").over(Window.partitionBy(*_DOWNLOAD))
-        files = files.withColumn("is_last", F.col("workbook_id").eqNullSafe(last))
+        files = files.withColumn("is_last", F.coalesce(F.col("workbook_id") == last, F.lit(True)))
         self._records = _decode(files.where("is_last"), tabs)
         failed = self.verdicts().where("status = 'unreadable'")
         earlier = files.where("NOT is_last").join(failed, _DOWNLOAD, "left_semi")
@@ -92,7 +92,7 @@ class DecodedWorkbooks:
 
     def verdicts(self) -> DataFrame:
         """One ``ok`` row per decoded tab, or one ``no_sheet`` or ``unreadable`` row per file."""
-        return self._records.where("status IS NOT NULL").select(
+        return self._records.where("part = 'verdicts'").select(
             *FILE, "status", "reason", "sheet_index", "sheet_name", "n_rows", "n_cols"
         )
 
@@ -110,7 +110,7 @@ class DecodedWorkbooks:
             last = F.max("workbook_id").over(Window.partitionBy(*_DOWNLOAD))
             tabs = tabs.withColumn("last", last).where("workbook_id = last")
         tabs = tabs.where("status = 'ok'").select(*TAB, "sheet_name", "n_cols")
-        rows = self._records.where("status IS NULL").select(*TAB, "row_idx", "gap_start", "cells")
+        rows = self._records.where("part = 'rows'").select(*TAB, "row_idx", "gap_start", "cells")
         return (
             join_lookup(rows, tabs, TAB, spread_by=["row_idx"])
             .selectExpr("*", "explode(sequence(gap_start, row_idx)) AS position")
@@ -136,15 +136,17 @@ def as_empty_files(files: DataFrame) -> DataFrame:
 
 
 def _decode(files: DataFrame, tabs: TabChoice) -> DataFrame:
-    decode, schema = partial(_decode_batches, tabs), from_arrow_schema(_RECORD)
+    """The rows and the verdicts of ``files``, stored apart in a table of known size."""
     if "content" in files.columns:
-        return materialise(files.select(*FILE, "content").mapInArrow(decode, schema))
-    files, (n_files, n_bytes) = materialise_measured(files, "count(*)", "sum(length)")
-    if not n_files:
-        return files.mapInArrow(decode, schema).limit(0)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_files, max(cores, n_bytes // _BYTES_PER_TASK))
-    return materialise(files.select(*FILE, "uri").repartition(n_tasks).mapInArrow(decode, schema))
+        files, n_files = files.select(*FILE, "content"), None
+    else:
+        files, (n_files, n_bytes) = materialise_measured(files, "count(*)", "sum(length)")
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(n_files, max(cores, (n_bytes or 0) // _BYTES_PER_TASK))
+        files = files.select(*FILE, "uri").repartition(n_tasks or 1)
+    records = files.mapInArrow(partial(_decode_batches, tabs), from_arrow_schema(_RECORD))
+    records = records.withColumn("part", F.expr("IF(status IS NULL, 'rows', 'verdicts')"))
+    return records.limit(0) if n_files == 0 else materialise_as_table(records, "part")
 
 
 def _decode_batches(tabs: TabChoice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
