@@ -13,7 +13,7 @@ from tabflow.plans import charts, extract, flows, summary, workbooks
 from tabflow.plans.published_charts import PublishedCharts
 from tabflow.session import build_session
 from tabflow.sources.quarantine import quarantine
-from tabflow.sources.tables import read_fact_tables, read_table
+from tabflow.sources.tables import TABLE_NAMES, read_fact_tables, read_table
 from tabflow.sources.workbooks import DATA_TABS, TabChoice
 from tabflow.streaming.sheets import workbook_job
 
@@ -48,8 +48,10 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Total a folder of fact tables, or of fact CSV files, per release, dataset and year."""
-    job = summary.summarise_files if args.files else summary.summarise_tables
-    job(spark, args.source, args.output)
+    if args.files:
+        summary.summarise_files(spark, args.source, args.output)
+    else:
+        summary.summarise_tables(spark, args.source, args.output, args.names)
 
 
 def _flows(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--published", action="store_true", help="write the published layout")
 
     files = {"action": "store_true", "help": "read <release_id>_<dataset>.csv files"}
-    add(_summarise).add_argument("--files", **files)
+    source = add(_summarise).add_mutually_exclusive_group()
+    source.add_argument("--files", **files)
+    source.add_argument("--names", default=TABLE_NAMES, help="table names, {} being the dataset")
 
     command = add(_flows)
     source = command.add_mutually_exclusive_group(required=True)

@@ -20,16 +20,18 @@ from tabflow.sources.downloads import FACT_FILES
 from tabflow.sources.fact_files import FACT_COLUMNS, FactFiles, input_report, malformed, well_formed
 from tabflow.sources.formats import read_csv, store_parquet, write_csv, write_json
 from tabflow.sources.quarantine import quarantine
-from tabflow.sources.tables import read_fact_tables, schema_of
+from tabflow.sources.tables import TABLE_NAMES, read_fact_tables, schema_of
 
 logger = logging.getLogger(__name__)
 
 SUMMARY_COLUMNS = (*SUMMARY_KEYS, "value")
 
 
-def summarise_tables(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def summarise_tables(
+    spark: SparkSession, folder: str, output: str, names: str = TABLE_NAMES
+) -> DataFrame:
     """Run :func:`summarise` on a folder's fact tables. Missing ones are skipped with a warning."""
-    return summarise(spark, read_fact_tables(spark, folder), output)
+    return summarise(spark, read_fact_tables(spark, folder, names=names), output)
 
 
 def summarise(spark: SparkSession, tables: Mapping[Dataset, DataFrame], output: str) -> DataFrame:

@@ -17,6 +17,8 @@ logger = logging.getLogger(__name__)
 # The release of input that does not name one.
 ONLY_RELEASE = 0
 
+TABLE_NAMES = "facts_{}"
+
 # A column has the same type wherever it appears. Columns not listed here are text.
 COLUMN_TYPES = {
     "release_id": "bigint",
@@ -116,19 +118,25 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fact_tables(
-    spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS
+    spark: SparkSession,
+    folder: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    names: str = TABLE_NAMES,
 ) -> dict[Dataset, DataFrame]:
-    """The ``facts_<dataset>`` tables of a folder, each in Parquet or CSV.
+    """The fact tables of a folder, each in Parquet or CSV.
 
-    A dataset without a table is skipped with a warning.
+    ``names`` says what they are called, with ``{}`` for the dataset and without the extension. A
+    dataset without a table is skipped with a warning.
     """
     present = set(Location(spark, folder).child_names())
     tables = {}
     for dataset in datasets:
-        if f"{dataset.table}.parquet" in present:
-            tables[dataset] = read_table(spark, folder, dataset.table)
-        elif f"{dataset.table}.csv" in present:
-            tables[dataset] = read_facts(spark, fact_csv_path(folder, dataset))
+        name = names.format(dataset.name)
+        if f"{name}.parquet" in present:
+            reader = spark.read.schema(SCHEMAS[dataset.table])
+            tables[dataset] = reader.parquet(table_path(folder, name))
+        elif f"{name}.csv" in present:
+            tables[dataset] = read_facts(spark, f"{folder}/{name}.csv")
         else:
-            logger.warning("No %s table in %s; skipping it", dataset.table, folder)
+            logger.warning("No %s table in %s; skipping it", name, folder)
     return tables

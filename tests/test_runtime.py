@@ -76,10 +76,10 @@ def test_commands_accept_csv_as_other_tools_write_it(spark, tmp_path, monkeypatc
         'North,School,False,2020.0,"1,200"',
         "North,,True,2020,1215",
     ]
-    (tmp_path / "facts_study.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    (tmp_path / "own_study.csv").write_bytes("\r\n".join([*lines, ""]).encode())
     out = tmp_path / "out"
-    assert cli.main(["summarise", str(tmp_path), str(out)]) == 0
-    assert cli.main(["flows", f"{tmp_path}/facts_study.csv", str(out), "--dataset", "study"]) == 0
+    assert cli.main(["summarise", str(tmp_path), str(out), "--names", "own_{}"]) == 0
+    assert cli.main(["flows", f"{tmp_path}/own_study.csv", str(out), "--dataset", "study"]) == 0
     assert [line["value"] for line in csv_records(out / "summary.csv")] == ["1215"]
     links = {link["target"]: link["value"] for link in json_records(out / "links.json")}
     assert links == {"Two\r\nlines": 15, "School": 1200}
