@@ -15,6 +15,10 @@ DEFAULTS = {
     # Jobs repeat the same stages for every dataset, batch and pass; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Without a class loader per session, that code is also shared with streams and loads faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after each of its stages, by default with every expression.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes large plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

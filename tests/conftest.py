@@ -20,9 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC, so that a result that leans on the session's zone fails.
