@@ -32,8 +32,8 @@ class MetricJoin:
     """Finds links of at least ``threshold`` between documents that share a region.
 
     With ``all_links`` it returns every one. Otherwise it returns just enough pairs to connect the
-    same documents, and does not compare those that a pivot already connects. That keeps a huge
-    group of near copies from costing the square of its size.
+    same documents, and does not compare those that a pivot already connects. In a huge group
+    of near copies, only the members that link to no pivot are then compared with the rest.
     """
 
     threshold: Fraction

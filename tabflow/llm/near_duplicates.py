@@ -134,10 +134,7 @@ def _profile(chunk: pa.RecordBatch, width: int) -> Columns:
 
 
 def _with_sets(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The members that have company in their region, each with its ``shingles``."""
-    members = materialise_as_table(members)
-    sizes = members.groupBy("region").agg(F.count("*").alias("n_rows"))
-    members = join_groups(members, sizes.where("n_rows > 1"), ["region"])
+    """Give each member its ``shingles``."""
     documents = members.groupBy("doc_key", "n_shingles", "typicality")
     documents = materialise_lookup(documents.agg(F.collect_list("region").alias("regions")))
 

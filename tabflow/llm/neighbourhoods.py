@@ -23,6 +23,8 @@ from tabflow.llm.arrays import as_records, offsets_of, owners_of, run_offsets, s
 from tabflow.llm.packing import PACKED, pack, unpack
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, in_turn, map_groups, map_texts
+from tabflow.operators.joins import join_groups
+from tabflow.runtime import materialise_as_table
 from tabflow.settings import SHUFFLE_PARTITIONS
 
 CHUNK_BYTES = 2 << 20
@@ -36,6 +38,8 @@ MAX_COMMON_SHINGLES = 1_000_000
 _BUCKET_SHINGLES = 1_000_000
 # Taking keys modulo a large prime first spreads even round ones evenly over the buckets.
 _PRIME = 999_983
+# Bands of sizes are a little wider than they need be, so that rounding cannot matter.
+_BAND_MARGIN = 1.001
 
 
 def sight_common(sets: Sets) -> pa.ListArray:
@@ -91,13 +95,32 @@ def first_regions(
     scattered = map_texts(texts, scatter, PACKED, CHUNK_BYTES)
     counted = map_groups(scattered, "bucket", count, PACKED, in_turn)
     wanted = wanted.withColumn("bucket", F.pmod("doc_key", F.lit(_PRIME)) % n_buckets)
-    return map_groups(
+    members = map_groups(
         counted.unionByName(wanted, allowMissingColumns=True),
         "bucket",
         partial(_choose_regions, threshold=threshold),
-        "region long, doc_key long, n_shingles long, typicality double",
+        "region long, doc_key long, n_shingles long, typicality double, most_shared long",
         in_turn,
     )
+    return _with_company(materialise_as_table(members), threshold)
+
+
+def _with_company(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members whose region has another of a size that they could link to.
+
+    Linked sizes lie in the same or adjacent bands. Also, a pair that meets in this region first
+    shares at most ``most_shared`` shingles, which is too few if the other set is large.
+    """
+    band = F.floor(F.log(_BAND_MARGIN / threshold, "n_shingles"))
+    near = members.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
+    company = near.groupBy("region", "band").agg(
+        F.count("*").alias("n_rows"), F.min("n_shingles").alias("smallest")
+    )
+    members = members.withColumn("band", band)
+    members = join_groups(members, company.where("n_rows > 1"), ["region", "band"])
+    shared, union = F.col("most_shared"), F.expr("n_shingles + smallest - most_shared")
+    could_link = shared * threshold.denominator >= union * threshold.numerator
+    return members.where(could_link).select("region", "doc_key", "n_shingles", "typicality")
 
 
 def _shared_shingles(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -128,9 +151,13 @@ def _choose_regions(bucket: pa.RecordBatch, threshold: Fraction) -> Columns:
     from_here_on = before[offsets[rows + 1]] - before[:-1]
     is_early = from_here_on * threshold.denominator >= sizes[rows] * threshold.numerator
     typicality = sums(counts * np.log2(n_docs), offsets) / np.maximum(sizes, 1)
-    rows, regions, _ = _tally(rows[is_early], founders[is_early], counts[is_early])
+    early = np.flatnonzero(is_early)
+    early = early[np.lexsort((founders[early], rows[early]))]
+    firsts = early[run_offsets(rows[early], founders[early])[:-1]]
+    rows = rows[firsts]
     return {
-        "region": regions,
+        "region": founders[firsts],
+        "most_shared": from_here_on[firsts],
         "doc_key": wanted["doc_key"].take(rows),
         "n_shingles": sizes[rows],
         "typicality": typicality[rows],
