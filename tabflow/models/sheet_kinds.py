@@ -89,7 +89,12 @@ def train(tagged_grid: DataFrame) -> DataFrame:
 
 
 def predict(grid: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For every sheet of a grid, which needs no ``dataset`` column: whether it ``is_table``.
+    """The ``predicted_kind`` of every sheet of a grid, which needs no ``dataset`` column."""
+    return _most_likely(_with_counts(sheet_features(grid, keys), model), keys)
+
+
+def route(grid: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`predict`, for sheets of which it is not known whether each ``is_table``.
 
     A table has several period cells side by side with a figure beneath them, and gets a
     ``predicted_kind``. Any other sheet, such as a cover or a page of notes, gets a ``reason``.

@@ -7,7 +7,7 @@ from tabflow.models.clustering import cluster_profiles, seasonal_profiles
 from tabflow.models.imputation import impute_hidden
 from tabflow.models.raking import rake_sheets
 from tabflow.models.seasonal import backtest_forecast, fit_trend
-from tabflow.models.sheet_kinds import cross_validate, predict, train
+from tabflow.models.sheet_kinds import cross_validate, route, train
 from tabflow.operators.sheets import Sheets, sheets_of
 from tabflow.operators.trends import monthly_sums
 from tabflow.sources.downloads import WORKBOOKS
@@ -41,7 +41,7 @@ def route_workbook_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     files = WORKBOOKS.named(read_table(spark, data_dir, "workbooks"))
     workbooks = DecodedWorkbooks(files, EVERY_TAB)
     model = train(read_table(spark, data_dir, "sheet_rows"))
-    return predict(workbooks.sheets(), model, ["workbook_id", "sheet_index", "sheet_name"])
+    return route(workbooks.sheets(), model, ["workbook_id", "sheet_index", "sheet_name"])
 
 
 def fit_seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:

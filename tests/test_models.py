@@ -11,7 +11,7 @@ from tabflow.datasets import HC, STUDY
 from tabflow.models.clustering import cluster_profiles, seasonal_profiles
 from tabflow.models.imputation import impute_hidden
 from tabflow.models.seasonal import backtest_forecast, fit_trend
-from tabflow.models.sheet_kinds import KIND_OF_DATASET, cross_validate, predict, train
+from tabflow.models.sheet_kinds import KIND_OF_DATASET, cross_validate, predict, route, train
 from tabflow.operators.sheets import Sheets
 from tabflow.queries import models
 from tabflow.queries.plain_sql import plain_sql
@@ -162,10 +162,8 @@ def test_subtracting_a_release_equals_training_without_it(spark, awkward_dir):
     grid = read_table(spark, awkward_dir, "sheet_rows")
     held_out = F.col("release_id") == grid.agg(F.max("release_id")).first()[0]
     untagged = grid.where(held_out).selectExpr("dataset AS sheet", "row_idx", "cells")
-    routed = predict(untagged, train(grid.where(~held_out)), ["sheet"])
-    assert routed.count() == 7
-    retrained = rows(routed.where("is_table"), "sheet", "predicted_kind")
-    assert len(retrained) >= 4
+    retrained = rows(predict(untagged, train(grid.where(~held_out)), ["sheet"]))
+    assert len(retrained) >= 6
     assert set(rows(cross_validate(grid).where(held_out), "dataset", "predicted_kind")) >= {
         prediction for prediction in retrained if prediction[0] in KIND_OF_DATASET
     }
@@ -192,7 +190,7 @@ def test_a_table_is_found_anywhere_and_a_cover_is_none(spark, sample_dir):
     others = [[["Report"], ["2024"]], [["Notes"]], PROGRAMME_SHEET[:2] + [["A footnote"]]]
     grid = grid_of(spark, *(("pr", sheet) for sheet in [low_table, *others]))
     known = read_table(spark, sample_dir, "sheet_rows")
-    assert rows(predict(grid, train(known), ["release_id"])) == bag(
+    assert rows(route(grid, train(known), ["release_id"])) == bag(
         (1, True, "pr", None),
         (2, False, None, "too few years or months stand side by side"),
         (3, False, None, "no cell holds a year"),
