@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import as_lists, run_offsets, sums
 from tabflow.llm.corpus import text
+from tabflow.llm.frequencies import most_frequent
 from tabflow.llm.tasks import chunks
 from tabflow.runtime import materialise_as_table
 
@@ -107,13 +108,5 @@ def sum_scores(
 
 
 def _frequent_events(model: DataFrame, most: int) -> tuple[np.ndarray, ...]:
-    """The events above the lowest power of two in frequency that leaves at most ``most``."""
-    magnitude = F.floor(F.log2("n_all")).alias("magnitude")
-    taken, too_rare = 0, -1
-    for row in sorted(model.groupBy(magnitude).count().collect(), reverse=True):
-        taken += row["count"]
-        if taken > most:
-            too_rare = row["magnitude"]
-            break
-    listed = model.where(magnitude > too_rare).select("event", "log10_p", F.col("n_train") > 0)
+    listed = most_frequent(model, "n_all", most).select("event", "log10_p", F.col("n_train") > 0)
     return tuple(column.to_numpy() for column in listed.toArrow().columns)
