@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.corpus import doc_id, text
+from tabflow.llm.frequencies import most_frequent
 from tabflow.operators.joins import join_groups
 from tabflow.runtime import materialise_as_table, measured_table
 
-# The most digests that are salted. Any other is held by less than one row in this many.
+# The most digests that are salted. Any other is held by less than two rows in this many.
 MAX_SALTED_DIGESTS = 10_000
 
 
@@ -82,7 +83,7 @@ def _decide(texts: DataFrame, digest: Callable[[Column], Column], salts: int) ->
 def _combine(texts: DataFrame, digests: DataFrame, salts: int) -> DataFrame:
     """One row per distinct text: ``digest``, ``keep_id`` and ``group_size``."""
     repeated = digests.where("n_rows > 1").select("digest", "n_rows")
-    most_copied = repeated.orderBy(F.desc("n_rows"), "digest").limit(MAX_SALTED_DIGESTS)
+    most_copied = most_frequent(repeated, "n_rows", MAX_SALTED_DIGESTS)
     # All copies that one task reads share a salt, so its partial aggregate sends on only one.
     salt = F.when(F.col("n_rows").isNotNull(), F.spark_partition_id() % salts)
     winners = (

@@ -3,9 +3,10 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from tabflow.llm import plain_sql, queries
+from tabflow.llm import exact_dedup, plain_sql, queries
 from tabflow.llm.exact_dedup import find_copies
 from tests.llm.corpora import documents, lower, odd_rows
 from tests.support.compare import assert_matches_sql, rows
@@ -29,7 +30,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert find_copies(no_docs).collect() == []
 
 
-def test_a_flood_of_copies_is_combined_across_salts(spark):
+@pytest.mark.parametrize("most_salted", [exact_dedup.MAX_SALTED_DIGESTS, 5])
+def test_a_flood_of_copies_is_combined_across_salts(spark, monkeypatch, most_salted):
+    monkeypatch.setattr(exact_dedup, "MAX_SALTED_DIGESTS", most_salted)
     given = [(i, "Flood" if i % 3 else f"text {i % 200}") for i in range(1500)]
     assert rows(find_copies(documents(spark, given), salts=2)) == expected_copies(given)
 
