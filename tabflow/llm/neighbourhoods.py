@@ -16,15 +16,17 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import as_records, offsets_of, owners_of, run_offsets, sums
-from tabflow.llm.packing import PACKED, pack, unpack
+from tabflow.llm.frequencies import most_frequent
+from tabflow.llm.packing import PACKED, Route
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, in_turn, map_groups, map_texts
 from tabflow.operators.joins import join_groups
-from tabflow.runtime import materialise_as_table
+from tabflow.runtime import materialise_as_table, measured_table
 from tabflow.settings import SHUFFLE_PARTITIONS
 
 CHUNK_BYTES = 2 << 20
@@ -72,6 +74,8 @@ def first_regions(
     n_tasks = SHUFFLE_PARTITIONS.get(spark)
     n_buckets = n_tasks * ((n_shingles or 0) // (n_tasks * _BUCKET_SHINGLES) + 1)
     common = spark.sparkContext.broadcast(_common_shingles(profiles, n_docs))
+    outward = Route(spark, n_buckets, np.uint32)
+    homeward = Route(spark, n_buckets, np.int64, np.int64, np.int64)
 
     def scatter(chunk: pa.RecordBatch) -> Columns:
         sets = Sets.of_texts(chunk["text"], width)
@@ -81,24 +85,24 @@ def first_regions(
         number = common.value.index.get_indexer(sets.values)
         listed = np.flatnonzero(number >= 0)
         tokens[listed], buckets[listed] = number[listed], -1 - keys[listed] % _PRIME % n_buckets
-        return pack(buckets, keys, tokens)
+        return outward.send(TaskContext.get().partitionId(), buckets, keys, tokens)
 
     def count(bucket: pa.RecordBatch) -> Columns:
-        keys, tokens = unpack(bucket, np.uint32)
-        if bucket["bucket"][0].as_py() >= 0:
+        number, (keys, tokens) = bucket["bucket"][0].as_py(), outward.receive(bucket)
+        if number >= 0:
             shared = _shared_shingles(keys, tokens)
         else:
             shared = keys, *common.value[["n_docs", "founder"]].to_numpy()[tokens].T
         keys, *tallies = _tally(*shared, np.ones_like(shared[0]))
-        return pack(keys % _PRIME % n_buckets, keys, *tallies)
+        return homeward.send(number, keys % _PRIME % n_buckets, keys, *tallies)
 
-    scattered = map_texts(texts, scatter, PACKED, CHUNK_BYTES)
-    counted = map_groups(scattered, "bucket", count, PACKED, in_turn)
+    scattered = outward.deliver(map_texts(texts, scatter, PACKED, CHUNK_BYTES))
+    counted = homeward.deliver(map_groups(scattered, "bucket", count, PACKED, in_turn))
     wanted = wanted.withColumn("bucket", F.pmod("doc_key", F.lit(_PRIME)) % n_buckets)
     members = map_groups(
         counted.unionByName(wanted, allowMissingColumns=True),
         "bucket",
-        partial(_choose_regions, threshold=threshold),
+        partial(_choose_regions, route=homeward, threshold=threshold),
         "region long, doc_key long, n_shingles long, typicality double, most_shared long",
         in_turn,
     )
@@ -140,9 +144,9 @@ def _tally(*columns: np.ndarray) -> list[np.ndarray]:
     return [*(key[offsets[:-1]] for key in keys), sums(counts, offsets)]
 
 
-def _choose_regions(bucket: pa.RecordBatch, threshold: Fraction) -> Columns:
+def _choose_regions(bucket: pa.RecordBatch, route: Route, threshold: Fraction) -> Columns:
     wanted = bucket.filter(bucket["records"].is_null())
-    tallies = unpack(bucket.filter(bucket["records"].is_valid()), np.int64, np.int64, np.int64)
+    tallies = route.receive(bucket.filter(bucket["records"].is_valid()))
     rows = pd.Index(wanted["doc_key"].to_numpy()).get_indexer(tallies[0])
     rows, n_docs, founders, counts = _tally(*(column[rows >= 0] for column in (rows, *tallies[1:])))
 
@@ -166,13 +170,11 @@ def _choose_regions(bucket: pa.RecordBatch, threshold: Fraction) -> Columns:
 
 def _common_shingles(profiles: DataFrame, n_all_docs: int) -> pd.DataFrame:
     """``n_docs`` and ``founder`` by shingle. Sightings undercount, so these rank above all else."""
-    return (
-        profiles.select("doc_key", F.inline("sightings"))
-        .groupBy("shingle")
-        .agg((F.sum("n_docs") + n_all_docs).alias("n_docs"), F.min("doc_key").alias("founder"))
-        .orderBy(F.desc("n_docs"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
-        .toArrow()
-        .to_pandas()
-        .set_index("shingle")
+    sighted = profiles.select("doc_key", F.inline("sightings")).groupBy("shingle")
+    common, (n_common,) = measured_table(
+        sighted.agg(F.sum("n_docs").alias("n_docs"), F.min("doc_key").alias("founder")), "count(*)"
     )
+    if n_common > MAX_COMMON_SHINGLES:
+        common = most_frequent(common, "n_docs", MAX_COMMON_SHINGLES)
+    common = common.withColumn("n_docs", F.col("n_docs") + n_all_docs)
+    return common.toArrow().to_pandas().set_index("shingle")

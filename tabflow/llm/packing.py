@@ -2,20 +2,74 @@
 
 A Spark row costs tens of bytes and a trip through the JVM. That is too much for a record that is
 sent for every word of a corpus.
+
+With millions of buckets, a chunk would have a single record for each and nothing to pack. Records
+then travel in hops: first to a stop within their range of buckets, where they meet those of many
+other chunks, and from there to a narrower range, until that is the bucket itself.
 """
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.llm.arrays import run_offsets
-from tabflow.llm.tasks import Columns
+from tabflow.llm.tasks import Columns, in_turn, map_groups
+from tabflow.settings import Setting
 
 PACKED = "bucket long, n_records long, records binary"
 
+# Into how many ranges one hop divides the buckets. Two hops reach 16 million.
+MAX_FAN_OUT = Setting("spark.tabflow.maxFanOut", 4096)
+
+
+class Route:
+    """Takes records of a key and columns of these ``kinds`` to one of ``n_buckets`` buckets."""
+
+    def __init__(self, spark: SparkSession, n_buckets: int, *kinds: type):
+        fan_out = max(MAX_FAN_OUT.get(spark), 2)
+        self._kinds = kinds
+        # For each hop, how many consecutive buckets form a range.
+        self._spans = [-(-n_buckets // fan_out)]
+        while self._spans[-1] > 1:
+            self._spans.append(-(-self._spans[-1] // fan_out))
+
+    def send(self, sender: int, buckets: np.ndarray, *records: np.ndarray) -> Columns:
+        """The rows for the first hop. ``sender`` picks the stop within each range.
+
+        Senders should be numbered consecutively. A task that is run again must send each record
+        under the same number, or a stop that has already been served would miss it.
+        """
+        return _hop(self._spans[0], sender, buckets, *records)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Relay sent rows until each names the ``bucket`` of its records."""
+        for span, next_span in pairwise(self._spans):
+            relay = partial(self._relay, span=span, next_span=next_span)
+            sent = map_groups(sent, "bucket", relay, PACKED, in_turn)
+        return sent
+
+    def receive(self, rows: pa.RecordBatch) -> list[np.ndarray]:
+        """The keys and then the other columns of the records in delivered rows."""
+        return _unpack(rows, *self._kinds)
+
+    def _relay(self, rows: pa.RecordBatch, span: int, next_span: int) -> Columns:
+        stop = rows["bucket"][0].as_py()
+        *records, places = _unpack(rows, *self._kinds, np.uint32)
+        return _hop(next_span, stop, stop - stop % span + places.astype(np.int64), *records)
+
+
+def _hop(span: int, sender: int, buckets: np.ndarray, *records: np.ndarray) -> Columns:
+    """One row per range of ``span`` buckets. A record carries its bucket's place in the range."""
+    if span == 1:
+        return _pack(buckets, *records)
+    places = buckets % span
+    return _pack(buckets - places + sender % span, *records, places.astype(np.uint32))
+
 
-def pack(buckets: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> Columns:
+def _pack(buckets: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> Columns:
     """One row per bucket. Records keep their order, and their ``keys`` are sent as differences."""
     order = np.sort(buckets << 31 | np.arange(len(buckets))) & (1 << 31) - 1
     buckets, keys, *columns = (column[order] for column in (buckets, keys, *columns))
@@ -29,7 +83,7 @@ def pack(buckets: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> Columns
     return {"bucket": buckets[offsets[:-1]], "n_records": np.diff(offsets), "records": records}
 
 
-def unpack(rows: pa.RecordBatch, *kinds: type) -> list[np.ndarray]:
+def _unpack(rows: pa.RecordBatch, *kinds: type) -> list[np.ndarray]:
     """The keys of all packed records, and then their other columns, which have these types."""
     codec, sizes = pa.Codec("zstd"), rows["n_records"].to_pylist()
     columns = [np.empty(sum(sizes), kind) for kind in (np.int64, *kinds)]

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tabflow.llm.packing import MAX_FAN_OUT
 from tests.llm.corpora import documents, odd_rows
 
 
@@ -16,6 +17,14 @@ def no_docs(spark):
     return documents(spark, [])
 
 
+@pytest.fixture
+def short_hops(spark):
+    """Make packed records take several hops to even a few buckets."""
+    spark.conf.set(MAX_FAN_OUT.key, 3)
+    yield
+    spark.conf.unset(MAX_FAN_OUT.key)
+
+
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir) -> list[tuple]:
     """The id, text and source of every sample document."""

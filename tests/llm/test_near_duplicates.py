@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabflow.llm import queries
+from tabflow.llm import neighbourhoods, queries
 from tabflow.llm.near_duplicates import NearDuplicates
 from tabflow.llm.shingles import Sets
 from tabflow.llm.voronoi import join_region
@@ -84,6 +84,13 @@ def test_links_and_components_do_not_depend_on_how_regions_are_split(spark, tiny
     assert rows(duplicates.links()) == Counter(between_classes)
 
 
+def test_relayed_shingles_and_few_common_ones_lose_no_link(spark, short_hops, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "MAX_COMMON_SHINGLES", 200)
+    given = list(enumerate(tangled_texts()))
+    duplicates = NearDuplicates(documents(spark, given))
+    assert found_components(duplicates.components()) == expected_components(given)
+
+
 def test_odd_rows(odd_docs, no_docs):
     duplicates = NearDuplicates(odd_docs)
     assert found_components(duplicates.components()) == expected_components(odd_rows())
