@@ -16,12 +16,14 @@ from tabflow.llm.arrays import as_lists
 from tabflow.llm.corpus import doc_id, text
 from tabflow.llm.quality_features import text_features
 from tabflow.llm.tasks import Columns, map_texts, text_column
-from tabflow.runtime import materialise_as_table
+from tabflow.runtime import materialise_as_table, measured_table
 
 _N_FEATURES = text_features(pa.array([""])).shape[1]
 _NEWTON_STEPS = 50
 # The quantile is read from a histogram of all documents with at most twice this many bins.
 _BINS = 20_000
+# A draw is made from about twice as many rows as it needs and these, so it never falls short.
+_SPARE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,12 @@ class QualityRanking:
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, training: Training = Training()):
-        labels = materialise_as_table(_usable_labels(docs, labels))
-        features, is_good = _labelled_sample(docs, labels, training)
+        labels, (n_good, n_bad) = measured_table(
+            _usable_labels(docs, labels), "count_if(is_good)", "count_if(NOT is_good)"
+        )
+        good = _draw(labels.where("is_good"), n_good, training)
+        bad = _draw(labels.where("NOT is_good"), n_bad, training)
+        features, is_good = _examples(docs, good.union(bad))
         self.weights = fit_preferences(features, *_pair_up(is_good, training), training.ridge)
         self._docs = docs
         self._strengths = materialise_as_table(docs.select(doc_id(), self._strength()))
@@ -138,22 +144,25 @@ def _usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return agreed.join(docs.select(doc_id()).distinct(), "doc_id")
 
 
-def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of at most ``max_labelled`` documents, chosen by the seed."""
+def _draw(labels: DataFrame, n_rows: int, training: Training) -> DataFrame:
+    """Up to half of ``max_labelled`` of these ``n_rows`` labels: those with the lowest hashes.
+
+    High hashes go first, as the limit alone would send that many rows per partition to one task.
+    """
+    wanted, order = training.max_labelled // 2, F.xxhash64(F.lit(training.seed), "doc_id")
+    share = (2 * wanted + _SPARE_ROWS) / max(n_rows, 1)
+    return labels.where(order / 2.0**64 + 0.5 <= share).orderBy(order, "doc_id").limit(wanted)
+
+
+def _examples(docs: DataFrame, drawn: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of the ``drawn`` documents, at most ``max_labelled``."""
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         offsets = np.arange(len(chunk) + 1) * _N_FEATURES
         features = as_lists(text_features(chunk["text"]).ravel(), offsets)
         return {"doc_id": chunk["doc_id"], "is_good": chunk["is_good"], "features": features}
 
-    order = (F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-    good, bad = (
-        labels.where(F.col("is_good") == is_good).orderBy(*order).limit(training.max_labelled // 2)
-        for is_good in (True, False)
-    )
-    chosen = docs.select(doc_id(), text()).join(F.broadcast(good.union(bad)), "doc_id")
+    chosen = docs.select(doc_id(), text()).join(F.broadcast(drawn), "doc_id")
     described = map_texts(chosen, describe, "doc_id long, is_good boolean, features array<double>")
     # An id that several rows hold is still one example.
     sample = described.groupBy("doc_id", "is_good").agg(F.min("features").alias("features"))
