@@ -29,7 +29,8 @@ class Corpus:
     def __init__(self, docs: DataFrame):
         self.docs = docs
         ids = docs.select(doc_id()).groupBy("doc_id").count()
-        self._ids_are_keys = not ids.where("count > 1 OR doc_id IS NULL").count()
+        most_rows = ids.where("count > 1 OR doc_id IS NULL").agg(F.max("count")).first()[0] or 0
+        self._ids_are_keys, self._may_flood = not most_rows, most_rows > _COPIES_PER_TASK
         exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
         row_hash = F.xxhash64(F.to_json(F.struct("*"), exact_times))
         self._key = (doc_id() if self._ids_are_keys else row_hash).alias("doc_key")
@@ -61,15 +62,17 @@ class Corpus:
         return rows.join(listed, "doc_key", "left_anti").select("row.*")
 
     def fetch(self, plan: DataFrame, *added: str) -> DataFrame:
-        """A whole document for each ``doc_key`` and ``doc_id`` of ``plan``, in one shuffle.
+        """A whole document for each row of ``plan``, identified as by :meth:`numbered`.
 
-        The plan's columns ``added`` follow, and replace the table's columns of the same name.
+        The plan's columns ``added`` follow, and replace the table's columns of the same name. The
+        texts are shuffled once; only a row with a flood of copies goes on to further tasks.
         """
         identity = F.struct("doc_key", "doc_id").alias("identity")
         rows = self._select(F.struct("*").alias("row")).select(identity, "row")
         if not self._ids_are_keys:
             rows = rows.dropDuplicates(["identity"])
-        joined = rows.join(plan.select(identity, *added), "identity")
+        wanted = plan.select(identity, F.expr(f"copy DIV {_COPIES_PER_TASK} AS part"), *added)
+        joined = _join_in_parts(rows, wanted) if self._may_flood else rows.join(wanted, "identity")
         if added:
             joined = joined.withColumn("row", F.col("row").dropFields(*added))
         return joined.select("row.*", *added)
@@ -78,6 +81,14 @@ class Corpus:
         return self.docs.select(self._key, doc_id(), *columns)
 
 
+def _join_in_parts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join on ``identity``, serving each ``part`` of a row's copies in a task of its own."""
+    later = wanted.where("part > 0")
+    sent_on = rows.join(later.select("identity", "part").distinct(), "identity")
+    first = rows.join(wanted.where("part = 0"), "identity")
+    return first.unionByName(sent_on.join(later, ["identity", "part"]))
+
+
 def _repeat(frame: DataFrame) -> DataFrame:
     """Each row ``n_copies`` times, numbered in ``copy``. Several tasks share a flood of copies."""
     last = F.col("n_copies") - 1

@@ -4,8 +4,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tabflow.llm import queries
+from tabflow.llm import corpus, queries
 from tabflow.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows
 from tests.support.compare import rows
@@ -50,6 +51,19 @@ def test_odd_rows_each_get_a_slot_and_come_back_from_their_files(odd_docs, tmp_p
     assert stored == [row.text for shard in shards for row in shard]
 
 
+def test_a_flood_of_one_row_is_shared_among_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = documents(session, [(None, "flood")] * 600 + [(i, "text") for i in range(100)])
+    in_one_task = rows(assign_shards(docs, 4))
+
+    monkeypatch.setattr(corpus, "_COPIES_PER_TASK", 10)
+    assigned = assign_shards(docs, 4).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in assigned) == in_one_task
+    assert max(Counter(row[-1] for row in assigned).values()) < 200
+
+
 def test_fewer_rows_than_shards(spark, no_docs):
     shards_of(assign_shards(documents(spark, [(1, "a"), (2, "b")]), 8).collect(), 8)
     assert assign_shards(no_docs, 8).collect() == []
