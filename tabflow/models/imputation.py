@@ -73,7 +73,8 @@ def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
     A sum is used only if all its cells are readable and rounding can explain its gap.
     """
     members = materialise(_cells(sheets, reach)).selectExpr("*", _MEMBERSHIPS)
-    members = members.where("sum_id IS NOT NULL")
+    block = F.expr(f"row_idx DIV {sheets.block_rows}")
+    members = members.where("sum_id IS NOT NULL").withColumn("block", block)
     sums = (
         members.groupBy(*sheets.keys, "sum_id")
         .agg(
@@ -82,13 +83,16 @@ def impute_hidden(sheets: Sheets, reach: int = 4) -> DataFrame:
             F.expr("count_if(sign > 0) AS n_parts"),
             F.expr("count(rate) AS n_hidden"),
             F.expr("count_if(sign < 0) = 1 AND count(mean) = count(*) AS is_complete"),
+            F.expr("sequence(min(block), max(block)) AS block"),
         )
         .where("is_complete AND n_parts > 0 AND n_hidden > 0")
         .where(explained_by_rounding(F.round("excess", 6), F.col("n_parts")))
+        # A sum down a tall sheet goes to each block of its members, which so stay in many tasks.
+        .withColumn("block", F.explode("block"))
     )
     evidence = (
         members.where(f"rate IS NOT NULL AND fate = '{KEPT}'")
-        .join(sums, [*sheets.keys, "sum_id"], "left")
+        .join(sums, [*sheets.keys, "sum_id", "block"], "left")
         .withColumn("weight", F.expr(f"1 / (sum_variance - variance + {_MIN_VARIANCE})"))
         .groupBy(*sheets.keys, *POSITION, "year", "month", "rate", "mean")
         .agg(

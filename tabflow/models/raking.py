@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.counts import parse_count
 from tabflow.operators.body_rules import LABELS
 from tabflow.operators.hierarchy import KEPT
+from tabflow.operators.joins import join_lookup
 from tabflow.operators.sheets import Sheets
 from tabflow.runtime import materialise, materialise_counted
 
@@ -27,14 +28,15 @@ def rake_sheets(sheets: Sheets, label: str, sweeps: int = 20) -> DataFrame:
     is_tall = f"last_row >= {sheets.block_rows}"
     lines, n_tall = materialise_counted(_yearly_lines(sheets), is_tall)
 
-    factors = _fit_in_place(lines.where(f"NOT {is_tall}"), matrix, sweeps)
+    short = lines.where(f"NOT {is_tall}")
+    rows = short.where("NOT is_grand_total").join(_fit_in_place(short, matrix, sweeps), matrix)
     if n_tall:
-        factors = factors.unionByName(_fit_across_tasks(lines.where(is_tall), matrix, sweeps))
+        tall = lines.where(is_tall)
+        factors = _fit_across_tasks(tall, matrix, sweeps)
+        rows = rows.unionByName(_with_factors(tall.where("NOT is_grand_total"), factors, matrix))
     fitted = f"zip_with({_scaled_row('start', 'target', 'before')}, after, (x, c) -> x * c)"
     return (
-        lines.where("NOT is_grand_total")
-        .join(factors, matrix)
-        .withColumn("fitted", F.expr(fitted))
+        rows.withColumn("fitted", F.expr(fitted))
         .selectExpr("*", "posexplode(months) AS (place, period)")
         .selectExpr(
             *sheets.keys,
@@ -115,14 +117,14 @@ def _fit_in_place(lines: DataFrame, matrix: Sequence[str], sweeps: int) -> DataF
 
 def _fit_across_tasks(lines: DataFrame, matrix: Sequence[str], sweeps: int) -> DataFrame:
     """The same factors for matrices of any height, with one join and one aggregation per sweep."""
-    lines = materialise(lines.select(*matrix, "is_grand_total", "start", "target"))
+    lines = materialise(lines.select(*matrix, "row_idx", "is_grand_total", "start", "target"))
     rows = lines.where("NOT is_grand_total")
     state = lines.groupBy(*matrix).agg(F.expr(_TARGETS).alias("targets"))
     state = state.withColumn("after", F.expr(_ONES))
     column = "struct(place, max(targets[place]) AS t, max(after[place]) AS c, sum(x) AS s) AS col"
     for _ in range(sweeps):
-        state = materialise(
-            rows.join(state.drop("before"), list(matrix))
+        state = (
+            _with_factors(rows, state.drop("before"), matrix)
             .selectExpr("*", f"posexplode({_scaled_row('start', 'target', 'after')}) AS (place, x)")
             .groupBy(*matrix, "place")
             .agg(F.expr(column))
@@ -132,3 +134,8 @@ def _fit_across_tasks(lines: DataFrame, matrix: Sequence[str], sweeps: int) -> D
             .selectExpr(*matrix, "targets", "before", f"{_column_factors('sums')} AS after")
         )
     return state.drop("targets")
+
+
+def _with_factors(rows: DataFrame, factors: DataFrame, matrix: Sequence[str]) -> DataFrame:
+    """Store the factors and give them to the rows, without gathering a matrix in one task."""
+    return join_lookup(rows, factors, matrix, ["row_idx"])
