@@ -17,6 +17,7 @@ from tabflow.queries import models
 from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.tables import read_table
 from tests.support.compare import bag, connect, rows
+from tests.support.running import lowered_limits
 from tests.support.sheets import CATEGORY_SHEET, PROGRAMME_SHEET, grid_of, quarterly_header
 from tests.support.workbooks import read_naively
 
@@ -223,6 +224,16 @@ def test_a_grand_total_moves_the_estimate_and_a_surge_hardly_does(spark):
     assert low < plain < high and plain < surged < 2
 
 
+def test_a_total_reaches_hidden_cells_in_every_block_of_a_tall_sheet(spark):
+    body = [[f"Country {n}", "0" if n % 20 else "--"] for n in range(50)] + [["Total", "10"]]
+    grid = grid_of(spark, ("hc", quarterly_header(1, [2020]) + body))
+    shown = ("row_idx", "n_totals_used", "imputed_value")
+    in_one_block = rows(impute_hidden(Sheets(grid, [HC])), *shown)
+    assert [n_used for _, n_used, _ in in_one_block] == [1, 1, 1]
+    with lowered_limits(spark):
+        assert rows(impute_hidden(Sheets(grid, [HC])), *shown) == in_one_block
+
+
 def test_every_hidden_cell_of_the_samples_gets_one_estimate(spark, sample_dir, sample_db):
     sql = plain_sql()
     facts = f"FROM ({sql['extract_imp_tfw']})" + "".join(
