@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import from_records, offsets_of, ranges, run_offsets, slide, sums
+from tabflow.llm.arrays import from_records, ranges, run_offsets, slide, sums
 from tabflow.llm.corpus import Corpus, text
 from tabflow.llm.recompression import MAX_WINDOW, window_symbols
 from tabflow.llm.spans import SPANS, merge_spans
 from tabflow.llm.tasks import Columns, map_texts
-from tabflow.llm.words import Words, as_strings
+from tabflow.llm.words import Words
 from tabflow.operators.joins import join_groups
 from tabflow.runtime import materialise_as_table, materialise_lookup
 
@@ -130,16 +130,5 @@ def _cut_out(chunk: pa.RecordBatch, keep_layout: bool) -> Columns:
         **{name: chunk[name] for name in ("doc_key", "doc_id", "spans")},
         "n_words": words.counts,
         "n_removed": sums(~keep, words.offsets),
-        "text": _without_words(words, np.flatnonzero(~keep)) if keep_layout else words.joined(keep),
+        "text": words.in_layout(keep) if keep_layout else words.joined(keep),
     }
-
-
-def _without_words(words: Words, removed: np.ndarray) -> pa.Array:
-    """The texts without these words and the white space after each."""
-    text_ends = words.byte_offsets[1:] - 1
-    next_starts = np.append(words.starts, len(words.data))[removed + 1]
-    starts, ends = words.starts[removed], np.minimum(next_starts, text_ends[words.text_of(removed)])
-    keep = np.ones(len(words.data), bool)
-    keep[ranges(starts, ends - starts)] = keep[text_ends] = False
-    data = np.frombuffer(words.data, np.uint8)[keep]
-    return as_strings(data, offsets_of(sums(keep, words.byte_offsets)))

@@ -90,8 +90,22 @@ class Words:
         words_and_gaps = as_strings(self.data, np.append(self._edges, len(self.data)))
         return words_and_gaps.take(2 * words).cast(pa.string())
 
+    def encoded(self) -> pa.DictionaryArray:
+        """All words, as numbers into the list of the distinct ones."""
+        return self.strings(np.arange(len(self))).dictionary_encode()
+
     def joined(self, keep: np.ndarray | None = None) -> pa.Array:
         """Per text, its words (or those that ``keep`` marks) with one space between them."""
         kept = np.arange(len(self)) if keep is None else np.flatnonzero(keep)
         lists = as_lists(self.strings(kept), np.searchsorted(kept, self.offsets))
         return pc.binary_join(lists, " ")
+
+    def in_layout(self, keep: np.ndarray) -> pa.Array:
+        """The texts as they are, less the words that ``keep`` leaves out and the gap after each."""
+        removed, text_ends = np.flatnonzero(~keep), self.byte_offsets[1:] - 1
+        starts, next_starts = self.starts[removed], np.append(self.starts, len(self.data))[1:]
+        ends = np.minimum(next_starts[removed], text_ends[self.text_of(removed)])
+        stays = np.ones(len(self.data), bool)
+        stays[ranges(starts, ends - starts)] = stays[text_ends] = False
+        data = np.frombuffer(self.data, np.uint8)[stays]
+        return as_strings(data, offsets_of(sums(stays, self.byte_offsets)))
