@@ -25,6 +25,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels that may be learnt from."""
     return spark.read.parquet(table_path(data_dir, "labels")).where(~held_out_of_quality_model())
@@ -35,6 +40,11 @@ def held_out_of_quality_model() -> Column:
     return _in_fold(1, n_folds=3)
 
 
+def held_out_of_language_profiles() -> Column:
+    """True for a third of the ids."""
+    return _in_fold(1, n_folds=3)
+
+
 def held_out_of_language_model() -> Column:
     """True for a seventh of the ids."""
     return _in_fold(2, n_folds=7)

@@ -8,6 +8,7 @@ from tabflow.llm import presets
 from tabflow.llm.corpus import doc_id, text
 from tabflow.llm.decontamination import Contamination
 from tabflow.llm.exact_dedup import find_copies, sha256
+from tabflow.llm.language_id import LanguageProfiles
 from tabflow.llm.licence_templates import BASE_TEMPLATES, TEMPLATES
 from tabflow.llm.licences import scan_licences
 from tabflow.llm.lm_scoring import score_documents
@@ -120,6 +121,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mixture(docs, presets.cyclic_recipe(docs)).usage()
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language, by prototypes learnt from the documents that are not ``held_out``."""
+    docs = presets.read_documents(spark, data_dir)
+    held_out = presets.held_out_of_language_profiles()
+    languages = LanguageProfiles(docs.where(~held_out)).identify(docs)
+    return languages.select("doc_id", held_out, "lang_pred", "score")
+
+
 def _listed(values: Column) -> Column:
     """The distinct values, sorted as strings and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
