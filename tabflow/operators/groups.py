@@ -24,6 +24,10 @@ def number_rows(
     ``spark.tabflow.maxGroupRows``. A caller that knows a bound on the group size passes it as
     ``at_most`` and saves the measuring. ``keys`` must not be null, and ``order`` must have no ties.
     """
+    if not keys:
+        options = {"data_type": data_type, "at_most": at_most}
+        one_group = frame.withColumn("_all", F.lit(0))
+        return number_rows(one_group, ["_all"], order, name, **options).drop("_all")
     limit = MAX_GROUP_ROWS.get(frame.sparkSession)
     place = (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1).cast(data_type)
     if at_most is None or at_most > limit:

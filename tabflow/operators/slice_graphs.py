@@ -25,7 +25,7 @@ from tabflow.functions.evaluation import computed_once, let
 from tabflow.operators.groups import number_rows
 from tabflow.operators.packed_walks import claim
 from tabflow.operators.slices import NODE, SLICE, slice_nodes
-from tabflow.operators.traversal import climb, spread_minimum
+from tabflow.operators.traversal import rank_by_descent, spread_minimum
 from tabflow.runtime import materialise
 
 _EDGE = ("first_link", "source", "target", "value")
@@ -208,7 +208,7 @@ class LargeSlices:
             *SLICE, "target AS label", "1 AS level", "-first_link AS earliness"
         )
         inner = below_root.where("source NOT IN (root, target)").select(*SLICE, "source", "target")
-        offers = {"level": "level + 1", "earliness": "earliness"}
+        offers = {"level": "level + hops", "earliness": "earliness"}
         reached = spread_minimum(inner, tops, SLICE, offers)
         branches = tops.selectExpr(*SLICE, "earliness", "label AS branch")
         roots = self._nodes.where("label = root").selectExpr(*NODE, "0 AS level")
@@ -239,16 +239,10 @@ class LargeSlices:
         siblings = [*SLICE, "level", "last_parent"]
         adrift = placed.where("level > 1 AND NOT follows").groupBy(*siblings)
         steps = placed.join(adrift.agg(F.min("label").alias("first_sibling")), siblings, "left")
-        chains = climb(
-            steps.selectExpr(
-                *NODE,
-                "value",
-                "level",
-                "IF(follows, last_parent, NULL) AS parent",
-                "struct(-level AS height, first_sibling, -value AS smallness, label) AS step",
-            ),
-            SLICE,
+        steps = steps.selectExpr(
+            *NODE, "value", "level", "first_sibling", "IF(follows, last_parent, NULL) AS parent"
         )
-        order = [F.asc_nulls_last("level"), "trail"]
-        live = number_rows(chains.where("value > 0"), SLICE, order, "position")
+        order = ["first_sibling", F.desc("value"), "label"]
+        ranked = rank_by_descent(steps, SLICE, F.asc_nulls_last("level"), order)
+        live = number_rows(ranked.where("value > 0"), SLICE, ["rank"], "position")
         return live.select(*NODE, "position")

@@ -5,13 +5,18 @@ graph has to fit in a task. Each pass ends in a checkpoint, which keeps plans sh
 lost executor costs one pass at most.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators.groups import number_rows
 from tabflow.operators.joins import Groups, join_groups
-from tabflow.runtime import materialise_as_table, materialise_counted
+from tabflow.runtime import materialise_as_table, materialise_counted, measured_table
+
+# Nearly all charts are done within this many passes, and are spared the building of shortcuts.
+_PLAIN_PASSES = 4
 
 
 def spread_minimum(
@@ -22,35 +27,87 @@ def spread_minimum(
     Args:
         edges: ``keys``, ``source`` and ``target``. It is read once per pass.
         seeds: ``keys``, ``label`` and a non-null starting value for each name in ``offers``.
-        offers: For each value, the SQL expression a node offers its targets, such as ``level + 1``.
+        offers: For each value, the SQL expression that a node offers to one that is a number of
+            ``hops`` further on, such as ``level + hops``.
 
-    Returns the seeds and the nodes they reach. Only nodes that have just changed make offers.
+    Returns the seeds and the nodes they reach. Along edges, only nodes that have just changed make
+    offers. A graph that is not done after a few passes also gets :func:`_shortcuts`, so that a
+    chain or tree of depth n takes about log2(n) passes.
     """
-    node = [*keys, "label"]
-    changed = " OR ".join(f"NOT min({name}) <=> min(IF(held, {name}, NULL))" for name in offers)
+    steps = edges.selectExpr(*keys, "source", "target", "1 AS hops")
+    shortcuts = chain(repeat(None, _PLAIN_PASSES), _shortcuts(edges, keys))
     state, n_changed = seeds.withColumn("changed", F.lit(True)), None
     while n_changed != 0:
-        offered = (
-            state.where("changed")
-            .withColumnRenamed("label", "source")
-            .join(edges, [*keys, "source"])
-            .selectExpr(
-                *keys,
-                "target AS label",
-                *(f"{offer} AS {name}" for name, offer in offers.items()),
-                "false AS held",
-            )
-        )
-        merged = (
-            state.selectExpr(*node, *offers, "true AS held")
-            .unionByName(offered)
-            .groupBy(*node)
-            .agg(*(F.min(name).alias(name) for name in offers), F.expr(f"{changed} AS changed"))
-        )
-        state, n_changed = materialise_counted(merged, "changed")
+        sources = state.withColumnRenamed("label", "source")
+        offered = sources.where("changed").join(steps, [*keys, "source"])
+        if (paths := next(shortcuts)) is not None:
+            offered = offered.unionByName(sources.join(paths, [*keys, "source"]))
+        state, n_changed = materialise_counted(_accept(state, offered, keys, offers), "changed")
     return state.drop("changed")
 
 
+def _accept(
+    state: DataFrame, offered: DataFrame, keys: Sequence[str], offers: Mapping[str, str]
+) -> DataFrame:
+    values = (f"{offer} AS {name}" for name, offer in offers.items())
+    changed = " OR ".join(f"NOT min({name}) <=> min(IF(held, {name}, NULL))" for name in offers)
+    return (
+        state.selectExpr(*keys, "label", *offers, "true AS held")
+        .unionByName(offered.selectExpr(*keys, "target AS label", *values, "false AS held"))
+        .groupBy(*keys, "label")
+        .agg(*(F.min(name).alias(name) for name in offers), F.expr(f"{changed} AS changed"))
+    )
+
+
+def _shortcuts(edges: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """For each pass, one path into every node, twice as long as in the pass before.
+
+    Paths follow one chosen parent per node, so there are never more of them than nodes. Being real
+    paths, they bring a value sooner but never a wrong one. When they run out they start again, for
+    the values that have meanwhile come in over other edges.
+    """
+    parents = edges.groupBy(*keys, "target").agg(F.min("source").alias("source"))
+    parents, (n_nodes,) = measured_table(parents, "count(*)")
+    while True:
+        paths = parents
+        for doubling in range(1, max(n_nodes.bit_length(), 2)):
+            upper = paths.selectExpr(*keys, "target AS source", "source AS beyond")
+            longer = paths.join(upper, [*keys, "source"])
+            longer = longer.selectExpr(*keys, "target", "beyond AS source")
+            paths, (n_paths,) = measured_table(longer, "count(*)")
+            yield paths.withColumn("hops", F.lit(1 << doubling))
+            if not n_paths:
+                break
+
+
+def rank_by_descent(
+    nodes: DataFrame, keys: Sequence[str], tier: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``rank``: a node's place in its graph by ``tier``, then by its chain of parents.
+
+    ``nodes`` has ``keys``, ``label`` and ``parent``, which is null or on the tier just above. Of
+    two nodes on a tier, the one with the shorter chain comes first. Equally long chains are
+    compared from the top down, by the ``order`` of their nodes, which must have no ties.
+
+    A rank stands for a chain's last 1, 2, 4, ... nodes, and two ranks side by side give the next.
+    So keys keep their size at any depth, and chains of n nodes take log2(n) passes.
+    """
+    ranked = number_rows(nodes, keys, [tier, *order], "rank")
+    while True:
+        ranked, (n_nodes, n_climbing) = measured_table(ranked, "count(*)", "count(parent)")
+        if not n_climbing:
+            return ranked.drop("parent")
+        above = ranked.selectExpr(*keys, "label AS parent", "rank AS upper", "parent AS beyond")
+        halves = (
+            ranked.join(above, [*keys, "parent"])
+            .unionByName(ranked.where("parent IS NULL"), allowMissingColumns=True)
+            .drop("parent")
+            .withColumnsRenamed({"beyond": "parent", "rank": "lower"})
+        )
+        ranked = number_rows(halves, keys, [tier, "upper", "lower"], "rank", at_most=n_nodes)
+        ranked = ranked.drop("upper", "lower")
+
+
 def climb(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow parent pointers upwards from every node.
 

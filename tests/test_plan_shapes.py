@@ -94,3 +94,4 @@ def test_a_large_group_is_numbered_in_pieces(spark, plan_of):
     assert re.search(r"windowspecdefinition\(key#\d+L?, _range", plan_of(numbered))
     places = [row.place for row in numbered.orderBy("id").collect()]
     assert places == [*range(289, -1, -1), 4, 3, 2, 1, 0, 4, 3, 2, 1, 0]
+    assert number_rows(frame, [], ["id"], "place").where("place = id").count() == 300
