@@ -13,8 +13,10 @@ HIDDEN_VALUE = 2
 ROUNDING_STEP = 5
 MAX_ROUNDING_ERROR = 2
 
+MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+
 _THOUSANDS_SEPARATORS = ",\u00a0\u202f"
-_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,3})?\z"
+_NUMBER = rf"\A{MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?\z"
 
 # Fifteen whole digits: anything from 10^15 up is a typing error, and casts to null.
 _PLACES = 15
@@ -69,9 +71,19 @@ def parse_count(
     )
 
 
+def clean_amount(cell: Column) -> Column:
+    """A typed-in amount without commas and padding."""
+    return strip(F.replace(cell, F.lit(",")))
+
+
 def parse_amount(cell: Column) -> Column:
-    """A typed-in amount with its fraction. Commas are ignored and all else is 0, ``--`` too."""
-    return F.coalesce(parse_number(strip(F.replace(cell, F.lit(",")))), F.lit(0))
+    """A typed-in amount as the nearest double. Commas are ignored and all else is 0, ``--`` too.
+
+    To add amounts up exactly, see :mod:`tabflow.operators.amounts`.
+    """
+    text = clean_amount(cell)
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(parse_number(text).isNotNull(), text.try_cast("double") + 0).otherwise(0)
 
 
 def total(value: Column | str = "value") -> Column:

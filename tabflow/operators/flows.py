@@ -2,6 +2,7 @@
 
 A *graph* is one release of one dataset. Its nodes are bare labels, so equal labels under different
 parents are one node. Only :func:`sum_paths` sees every fact; all later steps work on its sums.
+Values given as text or with fractions stay in limbs until their last sum; see :mod:`.amounts`.
 """
 
 import re
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tabflow.datasets import PROVINCE, Dataset
 from tabflow.errors import MissingYearsError, ReconciliationError
-from tabflow.functions.counts import is_close, parse_amount, total
+from tabflow.functions.counts import is_close, total
 from tabflow.functions.display import PALETTE, palette_colour
 from tabflow.functions.labels import NOT_STATED, is_not_stated, normalise
+from tabflow.operators.amounts import limb_key, split_amounts, stack_amounts, sum_amounts
 from tabflow.operators.groups import number_rows
 from tabflow.operators.stacking import stack
 from tabflow.operators.summary import details
@@ -28,26 +30,24 @@ _YEAR_COLUMN = re.compile(r"y?([0-9]{4})")
 
 
 def ensure_long(facts: DataFrame) -> DataFrame:
-    """A table with ``year`` and a numeric ``value``, from that or from one column per year.
+    """A table with ``year`` and ``value``, from that or from one column per year.
 
-    Year columns are named ``2015`` or ``y2015``. Text is read as an amount and keeps its fraction.
+    Year columns are named ``2015`` or ``y2015``. Their cells become text.
     """
-    types = dict(facts.dtypes)
-    if not {"year", "value"} <= types.keys():
-        years = [match for match in map(_YEAR_COLUMN.fullmatch, types) if match]
-        if not years:
-            raise MissingYearsError(
-                f"Expected 'year' and 'value', or columns such as 'y2015'; found {list(types)}"
-            )
-        cells = ", ".join(f"{int(year[1])}, CAST(`{year[0]}` AS STRING)" for year in years)
-        others = types.keys() - {"year", "value", *(year[0] for year in years)}
-        facts = facts.selectExpr(
-            *(f"`{name}`" for name in types if name in others),
-            f"stack({len(years)}, {cells}) AS (year, value)",
-        )
-    elif types["value"] != "string":
+    names = facts.columns
+    if {"year", "value"} <= set(names):
         return facts
-    return facts.withColumn("value", parse_amount(F.col("value")))
+    years = [match for match in map(_YEAR_COLUMN.fullmatch, names) if match]
+    if not years:
+        raise MissingYearsError(
+            f"Expected 'year' and 'value', or columns such as 'y2015'; found {names}"
+        )
+    cells = ", ".join(f"{int(year[1])}, CAST(`{year[0]}` AS STRING)" for year in years)
+    replaced = {"year", "value", *(year[0] for year in years)}
+    return facts.selectExpr(
+        *(f"`{name}`" for name in names if name not in replaced),
+        f"stack({len(years)}, {cells}) AS (year, value)",
+    )
 
 
 def clean_paths(facts: DataFrame, dataset: Dataset) -> DataFrame:
@@ -79,7 +79,9 @@ def sum_paths(facts: DataFrame, dataset: Dataset, *, drop_totals: bool = True) -
     facts = ensure_long(facts)
     if drop_totals and "total_flag" in facts.columns:
         facts = details(facts)
-    sums = facts.groupBy("release_id", *dataset.labels, "year").agg(
+    keys = ["release_id", *dataset.labels, "year"]
+    amounts = split_amounts(facts.select(*keys, "value"))
+    sums = amounts.groupBy(*keys, *limb_key(amounts)).agg(
         total().alias("value"), F.expr("count_if(value != 0) > 0 AS flows")
     )
     return clean_paths(sums, dataset)
@@ -87,13 +89,12 @@ def sum_paths(facts: DataFrame, dataset: Dataset, *, drop_totals: bool = True) -
 
 def sum_edges(paths: DataFrame) -> DataFrame:
     """Sum ``value`` over each step of each path. A step needs both its ends and a province."""
-    return (
+    steps = (
         paths.selectExpr("*", "posexplode_outer(path) AS (level, target)")
         .withColumn("source", F.expr("get(path, level - 1)"))
         .dropna(subset=[PROVINCE, "year", "source", "target"])
-        .groupBy(*GRAPH, *EDGE)
-        .agg(F.sum("value").alias("value"))
     )
+    return sum_amounts(steps, [*GRAPH, *EDGE])
 
 
 def reconcile(paths: DataFrame, edges: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -102,9 +103,10 @@ def reconcile(paths: DataFrame, edges: DataFrame, *, strict: bool = False) -> Da
     Level 0 compares all paths with all edges out of the root. A gap means that facts were lost to
     a missing province or label. With ``strict``, any mismatch raises :class:`ReconciliationError`.
     """
-    held = paths.selectExpr(
-        *GRAPH, "posexplode(path) AS (level, label)", "value AS fact_value", "0 AS edge_value"
-    )
+    node = [*GRAPH, "level", "label"]
+    held = paths.selectExpr("*", "posexplode(path) AS (level, label)")
+    held = sum_amounts(held, node) if limb_key(held) else held
+    held = held.selectExpr(*node, "value AS fact_value", "0 AS edge_value")
     carried = edges.selectExpr(
         *GRAPH,
         "stack(2, level, target, 0, IF(level = 1, source, NULL)) AS (level, label)",
@@ -114,7 +116,7 @@ def reconcile(paths: DataFrame, edges: DataFrame, *, strict: bool = False) -> Da
     report = (
         held.unionByName(carried)
         .where("label IS NOT NULL")
-        .groupBy(*GRAPH, "level", "label")
+        .groupBy(*node)
         .agg(total("fact_value").alias("fact_value"), total("edge_value").alias("edge_value"))
         .withColumns(
             {
@@ -150,7 +152,9 @@ class FlowGraphs:
 
     def __init__(self, tables: Mapping[Dataset, DataFrame], *, drop_totals: bool = True):
         self._tables = tables
-        paths = stack(tables, lambda facts, kind: sum_paths(facts, kind, drop_totals=drop_totals))
+        paths = stack_amounts(
+            sum_paths(facts, dataset, drop_totals=drop_totals) for dataset, facts in tables.items()
+        )
         # No graph has more nodes, edges or colours than there are labels on its paths. The sum over
         # all graphs comes for free, and is refined only if it is too large to be of use.
         self._paths, (self._n_labels,) = materialise_measured(paths, "sum(size(path))")
@@ -180,11 +184,8 @@ class FlowGraphs:
 
     def colours(self, palette: Sequence[str] = PALETTE) -> DataFrame:
         """A colour per top-level category, ranked over the whole graph: no slice changes it."""
-        totals = (
-            self._paths.where("category IS NOT NULL")
-            .groupBy(*GRAPH, F.col("category").alias("label"))
-            .agg(total().cast("bigint").alias("total_value"))
-        )
+        totals = sum_amounts(self._paths.where("category IS NOT NULL"), [*GRAPH, "category"])
+        totals = totals.selectExpr(*GRAPH, "category AS label", "bigint(value) AS total_value")
         return rank_colours(totals, palette, self._n_labels)
 
     def links(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:

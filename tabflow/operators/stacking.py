@@ -1,22 +1,23 @@
 """Putting tables on top of each other."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tabflow.datasets import Dataset
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeats. ``fill_missing`` allows absent columns."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("There are no tables to work on")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
 
 def stack(
     tables: Mapping[Dataset, DataFrame], shape: Callable[[DataFrame, Dataset], DataFrame]
 ) -> DataFrame:
     """Bring each dataset's table into a common ``shape`` and stack the results."""
-    if not tables:
-        raise ValueError("There are no fact tables to work on")
     return union_all(shape(facts, dataset) for dataset, facts in tables.items())

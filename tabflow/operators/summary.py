@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.datasets import CATEGORIES, COUNTRY, HIERARCHY, Dataset
-from tabflow.functions.counts import total
+from tabflow.functions.counts import parse_amount, total
 from tabflow.functions.display import grouped_number
 from tabflow.functions.periods import leading_year
+from tabflow.operators.amounts import LIMB, limb_key, split_amounts, stack_amounts, sum_amounts
 from tabflow.operators.stacking import stack
 
 logger = logging.getLogger(__name__)
@@ -23,14 +24,22 @@ UNDATED_YEAR = 2023
 
 def unify(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     """All rows of all tables in the schema of :func:`conform`."""
-    return stack(tables, conform)
+    return stack(tables, lambda facts, dataset: conform(facts.drop(LIMB), dataset))
+
+
+def unify_exactly(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """:func:`unify` for :func:`yearly_load`, with text values split into exact limbs."""
+    return stack_amounts(
+        conform(split_amounts(facts.drop(LIMB)), dataset) for dataset, facts in tables.items()
+    )
 
 
 def conform(facts: DataFrame, dataset: Dataset, undated_year: int = UNDATED_YEAR) -> DataFrame:
     """Give a fact table the schema that all datasets share, with ``stream`` naming its dataset.
 
     Its levels become ``category_1`` onwards. A missing or null flag is false, a missing or null
-    value is 0, and a missing year comes from ``year_month``, or else is ``undated_year``.
+    value is 0, and a missing year comes from ``year_month``, or else is ``undated_year``. A value
+    given as text is read as an amount.
     """
     present = set(facts.columns)
     missing = [name for name in dataset.columns if name not in present]
@@ -43,6 +52,8 @@ def conform(facts: DataFrame, dataset: Dataset, undated_year: int = UNDATED_YEAR
     if "year" not in present:
         year = leading_year("year_month") if "year_month" in present else F.lit(undated_year)
         facts = facts.withColumn("year", year)
+    if ("value", "string") in facts.dtypes:
+        facts = facts.withColumn("value", parse_amount(F.col("value")))
     origins = dict(zip(CATEGORIES, dataset.levels))
     return facts.selectExpr(
         "release_id",
@@ -52,6 +63,7 @@ def conform(facts: DataFrame, dataset: Dataset, undated_year: int = UNDATED_YEAR
         "year",
         f"{column('month', 'INT')} AS month",
         f"coalesce({column('value', 'BIGINT')}, 0) AS value",
+        *limb_key(facts),
     )
 
 
@@ -93,11 +105,8 @@ def unify_details(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 def yearly_load(unified: DataFrame) -> DataFrame:
     """Per release, stream and year: the rows loaded, the details among them, and their sum."""
-    return unified.groupBy(*SUMMARY_KEYS).agg(
-        F.count("*").alias("n_loaded"),
-        F.count_if(is_detail()).alias("n_rows"),
-        total(F.when(is_detail(), F.col("value"))).alias("value"),
-    )
+    counted = unified.withColumn("value", F.when(is_detail(), F.col("value")))
+    return sum_amounts(counted, SUMMARY_KEYS, n_loaded=F.lit(True), n_rows=is_detail())
 
 
 def yearly_totals(unified: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from tabflow.datasets import IMP
 from tabflow.errors import MissingYearsError, ReconciliationError
 from tabflow.functions.display import PALETTE, ROOT_COLOUR
+from tabflow.operators.amounts import split_amounts
 from tabflow.operators.charts import Charts, ancestor_paths
 from tabflow.operators.cycles import cycle_groups
 from tabflow.operators.flows import FlowGraphs, ensure_long
@@ -105,9 +106,9 @@ def test_subtotals_can_be_kept(spark):
 
 def test_long_and_wide_tables(spark):
     wide = spark.createDataFrame([("A", "1,200", 7)], "label string, `2015` string, y2016 int")
-    assert rows(ensure_long(wide)) == bag(("A", 2015, 1200), ("A", 2016, 7))
+    assert rows(split_amounts(ensure_long(wide))) == bag(("A", 2015, 0, 1200), ("A", 2016, 0, 7))
     long = spark.createDataFrame([(2015, "1,200"), (2016, "--")], "year int, value string")
-    assert rows(ensure_long(long)) == bag((2015, 1200), (2016, 0))
+    assert rows(split_amounts(ensure_long(long))) == bag((2015, 0, 1200), (2016, 0, 0))
     with pytest.raises(MissingYearsError, match="found .'label'."):
         ensure_long(wide.select("label"))
 
@@ -211,6 +212,15 @@ def test_long_chains_of_cycles_are_searched_quickly(spark, length, cycle):
     assert found == bag(*((chain[a + n], chain[a], cycle) for a in firsts for n in range(cycle)))
 
 
+def test_inner_nodes_that_keep_or_gain_flow_are_leaks(spark, tmp_path):
+    pairs = ["Ra", "Ra", "Ra", "Ra", "ab", "bc", "Rd", "de", "de", "xy"]
+    links_of(spark, pairs).write.parquet(str(tmp_path / "flow_links.parquet"))
+    slices = [(province, year) for province in ("North", None) for year in ("2020", None)]
+    leaks = [("a", 20, 5, 15, 75.0), ("d", 5, 10, -5, -100.0)]
+    expected = [(1, "R", *view, *leak) for view in slices for leak in leaks]
+    assert rows(charts.flow_leaks(spark, str(tmp_path))) == bag(*expected)
+
+
 def test_links_have_tooltips(spark, tmp_path):
     links_of(spark, ["Ra", "ab", "Ra"]).write.parquet(str(tmp_path / "flow_links.parquet"))
     tooltips = charts.chart_link_tooltips(spark, str(tmp_path), Selection())
