@@ -28,9 +28,13 @@ SHEET_BLOCK_ROWS = Setting("spark.tabflow.sheetBlockRows", 50_000)
 # The most edges that a graph, such as one slice of a chart, may have to be walked within one row.
 MAX_PACKED_EDGES = Setting("spark.tabflow.maxPackedEdges", 1_000)
 
-# The largest CSV file that is read whole by one task. Larger ones are read in splits.
+# The largest CSV file that is read whole by one task. Larger ones are read in splits of this size.
 MAX_FILE_BYTES = Setting("spark.tabflow.maxFileBytes", 8 << 20)
 
+# The most unpacked bytes of a workbook that are decoded together, and of shared strings that a task
+# holds in memory. Beyond it, each tab gets a task of its own and the strings are joined.
+MAX_MEMBER_BYTES = Setting("spark.tabflow.maxMemberBytes", 16 << 20)
+
 # The largest lookup table, measured as text, that is sent to every executor.
 MAX_BROADCAST_BYTES = Setting("spark.tabflow.maxBroadcastBytes", 16 << 20)
 

@@ -1,62 +1,52 @@
 """Reading CSV files of any size that each have their own header.
 
 Spark's CSV reader binds one column order to all files of a scan, cannot tell a short record from
-one that ends in empty fields, and gives a file with quoted line breaks to a single task. So files
-are cut into records and fields with SQL expressions, and a field is looked up by name in its own
-file's header. Lines may end in LF or CRLF; blank lines and a byte-order mark mean nothing.
-
-A file of up to ``spark.tabflow.maxFileBytes`` is cut within one row. A larger one is read as lines,
-split by split, and the lines that lie inside quotes are then joined up.
+one that ends in empty fields, and gives a file with quoted line breaks to a single task. So tasks
+read ranges of whole records (see :mod:`.csv_ranges`), SQL cuts those into fields, and a field is
+looked up by name in its own file's header. A file of up to ``spark.tabflow.maxFileBytes`` is simply
+one range. Lines may end in LF or CRLF; blank lines and a byte-order mark mean nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import computed_once
-from tabflow.operators.joins import join_lookup
-from tabflow.runtime import materialise, materialise_as_table
+from tabflow.runtime import materialise, materialise_measured
 from tabflow.settings import MAX_FILE_BYTES
+from tabflow.sources.csv_ranges import read_first_record, read_records, record_ranges
+from tabflow.sources.folders import find_files, tasks_for
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is. A quote
-# opens a quoted section only at the start of a field.
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}")?+{_BARE_TEXT}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_UNFINISHED_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT},)*+"{_QUOTED_TEXT}\z'
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?>{_QUOTED}(?=,|\r?\n|\z)|[^,\n]*+)"
 
-_SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-_SPLIT = ["path", "split"]
+_WHOLE_FILE = ("0L AS start", "length AS end")
 
 
 class CsvFiles:
-    """The file at ``location``, or the ``.csv`` files below it. Empty files are not seen."""
+    """The file at ``location``, or the ``.csv`` files below it. Headers are read on creation."""
 
     def __init__(self, spark: SparkSession, location: str):
         limit = MAX_FILE_BYTES.get(spark)
-        files = spark.read.load(location, "binaryFile", **_SCAN_OPTIONS)
-        self._small = files.where(F.col("length") <= limit).select("path", "content")
-        self._large_records = self._large_headers = None
-
-        large = files.where(F.col("length") > limit).select("path")
-        if large.count():
-            lines = spark.read.text(location, lineSep="\n", **_SCAN_OPTIONS)
-            records = _join_lines(lines.where(F.col("_metadata.file_size") > limit))
-            self._large_records = materialise_as_table(records)
-            firsts = self._large_records.groupBy("path").agg(
-                F.min("place").alias("header_place"),
-                _fields(F.min_by("record", "place")).alias("header"),
-            )
-            self._large_headers = materialise(large.join(firsts, "path", "left"))
+        files, (n_splits, n_bytes, n_large) = materialise_measured(
+            find_files(spark, location, "csv").selectExpr("uri AS path", "length"),
+            *(f"sum(length DIV {limit} + 1)", "sum(length)", f"count_if(length > {limit})"),
+        )
+        n_tasks, is_large = tasks_for(spark, n_splits, n_bytes), F.col("length") > limit
+        ranges = files.where(~is_large).selectExpr("path", *_WHOLE_FILE, "0L AS n_before")
+        ranges = ranges.withColumn("head", F.struct("start", "end"))
+        if n_large:
+            ranges = ranges.unionByName(record_ranges(files.where(is_large), limit, n_tasks))
+        ranges = _with_column(ranges.repartition(n_tasks), "header", "binary", _add_headers)
+        header = _fields(F.col("header").cast("string"))
+        self._ranges = materialise(ranges.withColumn("header", header).drop("head"))
 
     def headers(self) -> DataFrame:
         """Each file's ``path`` and its ``header``, which is null if it has no record at all."""
-        headers = self._small.select("path", header_of(F.col("content")).alias("header"))
-        if self._large_headers is None:
-            return headers
-        return headers.unionByName(self._large_headers.drop("header_place"))
+        return self._ranges.where("n_before = 0").select("path", "header")
 
     def column_names(self) -> list[str]:
         """The names that any header has, by their first position."""
@@ -66,34 +56,31 @@ class CsvFiles:
     def records(
         self, names: Sequence[str], per_file: Callable[[DataFrame], DataFrame] = lambda files: files
     ) -> DataFrame:
-        """Every data ``record`` with its ``path``, for :func:`field` to read ``names`` from.
+        """Every data ``record``, for :func:`field` to read ``names`` from.
 
-        ``per_file`` can filter files, or add columns from their ``path`` and ``header``, before
-        those are repeated for each record.
+        It comes with its ``path`` and its ``record_no`` in that file, from 1 after the header.
+        ``per_file`` can filter files before they are read, or add columns from their ``path`` and
+        ``header`` before those are repeated for each record.
         """
-
-        def described(files: DataFrame) -> DataFrame:
-            wanted = F.lit(list(names)).cast("array<string>")
-            places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
-            sized = per_file(files).withColumns({"n_columns": F.size("header"), "places": places})
-            return sized.drop("header")
-
-        cut = F.regexp_extract_all(_text(F.col("content")), F.lit(_RECORD), 0)
-        files = self._small.select("path", computed_once(records=cut))
-        files = described(files.select("*", computed_once(header=_fields(F.get("records", 0)))))
-        records = files.selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
-        records = records.where("place > 0").drop("place")
-        if self._large_records is not None:
-            headers = described(self._large_headers)
-            large = join_lookup(self._large_records, headers, ["path"], spread_by=["place"])
-            large = large.where("place > header_place").drop("place", "header_place")
-            records = records.unionByName(large)
-        return records.select("*", computed_once(fields=_fields(F.col("record"))))
+        wanted = F.lit(list(names)).cast("array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
+        ranges = per_file(self._ranges.where("header IS NOT NULL"))
+        ranges = ranges.withColumns({"n_columns": F.size("header"), "places": places})
+        return (
+            _with_column(ranges.drop("header"), "records", "array<binary>", _add_records)
+            .selectExpr("* EXCEPT (records, start, end)", "posexplode(records) AS (place, bytes)")
+            .selectExpr("*", "n_before + place AS record_no", "string(bytes) AS record")
+            .where("record_no > 0")
+            .drop("n_before", "place", "bytes")
+            .select("*", computed_once(fields=_fields(F.col("record"))))
+        )
 
 
 def header_of(content: Column) -> Column:
     """The column names of a whole file's ``content``; null if it has no record."""
-    return _fields(F.regexp_substr(_text(content), F.lit(_RECORD)))
+    text = F.concat(F.regexp_replace(content, r"\A\x{FEFF}", ""), F.lit("\n"))
+    first = F.regexp_substr(text, F.lit(rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"))
+    return _fields(F.regexp_replace(first, r"\r\z", ""))
 
 
 def has_field(number: int) -> Column:
@@ -102,88 +89,44 @@ def has_field(number: int) -> Column:
 
 
 def field(number: int) -> Column:
-    """A record's text in that column; null if it is empty or the file lacks the column."""
+    """A record's text in that column; null if it is empty, or the record or its file lacks it."""
     return F.expr(f"nullif(get(fields, places[{number}] - 1), '')")
 
 
-def miscount() -> Column:
-    """What is wrong with a record's number of fields; null if nothing is."""
-    complaint = "format_string('%d fields, but the header has %d', size(fields), n_columns)"
-    return F.expr(f"IF(size(fields) != n_columns, {complaint}, NULL)")
+def surplus() -> Column:
+    """How many more fields a record has than its header; negative if it is short."""
+    return F.expr("size(fields) - n_columns")
 
 
-def _text(content: Column) -> Column:
-    return F.regexp_replace(content.cast("string"), r"\A\x{FEFF}", "")
+def miscount() -> Column:
+    """What is wrong with a record's number of fields; null if nothing is."""
+    complaint = F.expr("format_string('%d fields, but the header has %d', size(fields), n_columns)")
+    return F.when(surplus() != 0, complaint)
 
 
 def _fields(record: Column) -> Column:
     def unquote(text: Column) -> Column:
-        inside = F.regexp_replace(text, rf'\A"({_QUOTED_TEXT})"', "$1")
-        unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), unquoted).otherwise(text)
+        inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"') & text.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(text)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(F.split(record, ","))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each ``record`` of a text scan, with its ``path`` and its ``place`` in that file."""
-    lines = _mark_quoted_breaks(lines).withColumn("place", F.struct("split", "line"))
-    whole = lines.where("NOT (starts_inside OR ends_inside)").select("path", "place", "value")
-
-    # A broken record is known by the line that ends it, which may lie in a later split. If a quote
-    # is never closed it is plain text, and its lines stay apart.
-    parts, end = lines.where("starts_inside OR ends_inside"), F.expr("IF(ends_inside, NULL, place)")
-    backwards = Window.partitionBy("path").orderBy(F.desc("split"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    ends = parts.groupBy(*_SPLIT).agg(F.min(end).alias("end"))
-    ends = ends.withColumn("end", F.min("end").over(later))
-    own_end = F.min(end).over(Window.partitionBy(*_SPLIT).orderBy(F.desc("line")))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    joined = (
-        parts.join(ends, _SPLIT)
-        .withColumn("place", F.coalesce(own_end, "end", "place"))
-        .groupBy("path", "place")
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
-    )
-    record = F.regexp_replace("value", r"\r\z", "").alias("record")
-    return whole.unionByName(joined).select("path", "place", record).where("record != ''")
-
-
-def _mark_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Tell for each line whether it ``starts_inside`` and ``ends_inside`` a quoted section.
-
-    Whatever came before it, a line either keeps that state, flips it, or sets it. So does a run of
-    lines, which lets every split be summed up on its own before the splits are chained.
-    """
-    text, has_quote = F.col("value"), F.col("value").contains('"')
-    from_outside = has_quote & text.rlike(_UNFINISHED_LINE)
-    from_inside = ~has_quote | F.concat(F.lit('"'), text).rlike(_UNFINISHED_LINE)
-    lines = lines.select(
-        # Undo the escaping of this path, which the one of a binary file does not have.
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-        (from_outside & ~from_inside).cast("int").alias("flips"),
-        F.when(from_outside == from_inside, from_outside.cast("int")).alias("sets"),
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    lines = materialise_as_table(_accumulate(lines, in_split))
-
-    in_file = Window.partitionBy("path").orderBy("split")
-    effects = lines.groupBy(*_SPLIT).agg(*(F.max_by(n, "line").alias(n) for n in ("flips", "sets")))
-    entry = F.lag(F.coalesce("sets", "flips"), default=0).over(in_file).alias("entry")
-    state = F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2)
-    return lines.join(_accumulate(effects, in_file).select(*_SPLIT, entry), _SPLIT).select(
-        *(*_SPLIT, "line", "value"),
-        (F.coalesce(F.lag(state).over(in_split), "entry") == 1).alias("starts_inside"),
-        (state == 1).alias("ends_inside"),
-    )
-
-
-def _accumulate(effects: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each row's ``flips`` and ``sets`` by the joint effect of all rows up to it."""
-    last_set = F.last(F.col("sets") + F.col("flips"), ignorenulls=True).over(order)
-    flipped = effects.withColumn("flips", F.sum("flips").over(order) % 2)
-    return flipped.withColumn("sets", (last_set + F.col("flips")) % 2)
+def _with_column(ranges: DataFrame, name: str, kind: str, add: Callable) -> DataFrame:
+    return ranges.mapInArrow(add, ranges.withColumn(name, F.lit(None).cast(kind)).schema)
+
+
+def _add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        headers = [read_first_record(part["path"], **part["head"]) for part in batch.to_pylist()]
+        yield batch.append_column("header", pa.array(headers, pa.binary()))
+
+
+def _add_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand the ranges on one at a time, so that a task never holds more."""
+    for batch in batches:
+        for row, part in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
+            records = read_records(**part)
+            listed = pa.ListArray.from_arrays([0, len(records)], records)
+            yield batch.slice(row, 1).append_column("records", listed)

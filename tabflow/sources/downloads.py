@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tabflow.sources.folders import list_files, save_files, spread_over_folders
+from tabflow.sources.folders import find_files, save_files, spread_over_folders
 
 UNRECOGNISED_NAME = "the file name does not give a release and a dataset"
 
@@ -38,13 +38,8 @@ class FileKind:
         save_files(downloads.withColumn("path", path), folder)
 
     def find(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Each ``file`` in a folder, with its ``keys``, ``path``, ``uri`` and ``length``.
-
-        Like Spark's readers, it passes over hidden files and folders.
-        """
-        path = F.col("path")
-        is_wanted = path.endswith(f".{self.extension}") & ~path.rlike("(^|/)[._]")
-        return self.identified(list_files(spark, folder).where(is_wanted))
+        """Each visible ``file`` in a folder, with ``keys``, ``path``, ``uri`` and ``length``."""
+        return self.identified(find_files(spark, folder, self.extension))
 
     def watch(self, arrivals: DataStreamReader, folder: str) -> DataFrame:
         """A stream of the files that arrive, with their ``content``. It leaves out empty files."""

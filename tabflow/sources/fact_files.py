@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.datasets import CHARTED, COUNTRY, DATASETS, HIERARCHY, Dataset, per_dataset
+from tabflow.functions.counts import parse_amount
 from tabflow.functions.evaluation import computed_once
-from tabflow.sources.csv_files import CsvFiles, field, has_field, miscount
+from tabflow.sources.csv_files import CsvFiles, field, has_field, miscount, surplus
 from tabflow.sources.downloads import FACT_FILES, UNRECOGNISED_NAME
 from tabflow.sources.tables import COLUMN_TYPES
 
 LABEL_COLUMNS = (COUNTRY, *HIERARCHY, "claim_office_type", "study_level")
 FACT_COLUMNS = (*LABEL_COLUMNS, "total_flag", "year_month", "year", "month", "value")
 NEEDED_COLUMNS = ("year", "value", "total_flag")
+PROBLEM = ("record_no", "record", "reason")
 
 _FILE = ("file", *FACT_FILES.keys)
 _IS_UNRECOGNISED = "release_id IS NULL OR dataset IS NULL"
@@ -22,27 +24,24 @@ _WHOLE_NUMBER = r"\A-?[0-9]{1,9}(?:\.0)?\z"
 _FIELD_RULES = {
     "year": (_WHOLE_NUMBER, "a whole number"),
     "month": (_WHOLE_NUMBER, "a whole number"),
-    "value": (_WHOLE_NUMBER, "a whole number"),
     "total_flag": (r"(?i)\A(?:true|false)\z", "true or false"),
+    "value": (_WHOLE_NUMBER, "a whole number"),
 }
 
 
 class FactFiles:
     """The files named ``<release_id>_<dataset>.csv`` below ``folder``.
 
-    A record comes with its file's name, release and dataset. A malformed one has a ``reason`` and
-    its raw ``record`` text; both are null otherwise.
+    A record comes with its file's name, release and dataset. A malformed one has a ``reason``, its
+    raw ``record`` text and its ``record_no`` in the file; all three are null otherwise.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
         self._files = CsvFiles(spark, folder)
 
     def headers(self) -> DataFrame:
         """Every file with its ``header``, which is null if the file holds nothing."""
-        empty = FACT_FILES.find(self._spark, self._folder).where("length = 0").select(*_FILE)
-        filled = FACT_FILES.identified(self._files.headers()).drop("path")
-        return filled.unionByName(empty, allowMissingColumns=True)
+        return FACT_FILES.identified(self._files.headers()).drop("path")
 
     def records(self) -> DataFrame:
         """The typed :data:`FACT_COLUMNS` of every record, null where absent or empty.
@@ -52,6 +51,26 @@ class FactFiles:
         dating = (_has(name).alias(f"has_{name}") for name in ("year", "year_month"))
         return _typed(self._texts(FACT_FILES.identified), list(_FIELD_RULES), [], *dating)
 
+    def recoveries(self) -> DataFrame:
+        """The malformed :meth:`records`, each with whether it can be ``recovered`` safely.
+
+        Here ``reason`` is one word for the first fault: ``long``, ``short``, or the column that
+        breaks its rule. A short record is taken to end in empty fields, and ``value`` is read as an
+        amount, so ``1,200`` and ``12.5`` are saved and other text is 0. Nothing is guessed about
+        a long record, a period, a flag or a file's ``name``: there, all fact columns are null.
+        """
+        texts = self._texts(FACT_FILES.identified)
+        faults = {"name": F.expr(_IS_UNRECOGNISED), "long": surplus() > 0, "short": surplus() < 0}
+        faults |= {name: ~F.col(name).rlike(rule) for name, (rule, _) in _FIELD_RULES.items()}
+        found = [F.when(fault, word) for word, fault in faults.items()]
+        lasting = [fault for word, fault in zip(faults, found) if word not in ("short", "value")]
+        verdict = computed_once(reason=F.coalesce(*found), recovered=F.isnull(F.coalesce(*lasting)))
+
+        facts = {name: _cast(name, "recovered") for name in FACT_COLUMNS}
+        facts["value"] = F.when(F.col("recovered"), parse_amount(F.col("value"))).alias("value")
+        records = texts.select("*", verdict).where("reason IS NOT NULL")
+        return records.select(*_FILE, "record_no", "reason", "recovered", *facts.values(), "record")
+
     def chart_records(self) -> DataFrame:
         """The records of the files that can be charted, with ``value`` still as it was typed.
 
@@ -79,12 +98,12 @@ class FactFiles:
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The usable records."""
-    return records.where("reason IS NULL").drop("reason", "record")
+    return records.where("reason IS NULL").drop(*PROBLEM)
 
 
-def malformed(records: DataFrame, *more: str) -> DataFrame:
-    """The other records, with their file, raw text and reason."""
-    return records.where("reason IS NOT NULL").select(*_FILE, "record", "reason", *more)
+def malformed(records: DataFrame) -> DataFrame:
+    """The other records, with their file, number, raw text and reason."""
+    return records.where("reason IS NOT NULL").select(*_FILE, *PROBLEM)
 
 
 def input_report(headers: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -145,15 +164,15 @@ def _typed(
     for name in checked:
         pattern, expectation = _FIELD_RULES[name]
         reason = reason.when(~F.col(name).rlike(pattern), f"{name} is not {expectation}")
-
-    def cast(name: str) -> Column:
-        text = f"IF(reason IS NULL, substring_index({name}, '.', 1), NULL)"
-        return F.expr(f"CAST({text} AS {COLUMN_TYPES[name]}) AS {name}")
-
     return texts.select("*", computed_once(reason=reason)).select(
         *_FILE,
-        *(cast(name) if name in checked else name for name in FACT_COLUMNS),
+        *(_cast(name, "reason IS NULL") if name in checked else name for name in FACT_COLUMNS),
         *more,
-        "reason",
-        F.expr("IF(reason IS NULL, NULL, record) AS record"),
+        *(F.expr(f"IF(reason IS NULL, NULL, {name}) AS {name}") for name in PROBLEM),
     )
+
+
+def _cast(name: str, is_sound: str) -> Column:
+    """A field in its declared type where an SQL condition holds, and null elsewhere."""
+    typed = f"CAST(substring_index({name}, '.', 1) AS {COLUMN_TYPES.get(name)})"
+    return F.expr(f"IF({is_sound}, {typed if name in COLUMN_TYPES else name}, NULL) AS {name}")

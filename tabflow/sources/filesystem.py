@@ -27,9 +27,16 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def length(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete a file or folder. Only for one that this very run has made."""
+        self._files.delete(self._path, True)
+
     def child_names(self) -> list[str]:
         """The names in a folder; none if it does not exist."""
         if not self.exists():

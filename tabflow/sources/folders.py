@@ -1,13 +1,15 @@
-"""Listing, saving and fetching whole files on the executors.
+"""Listing, saving and reading files on the executors.
 
 Spark's own file sources list a folder in the application's process, and pass over empty files in
 silence. Here a listing is a DataFrame like any other.
 """
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,9 +23,14 @@ from tabflow.sources.filesystem import Location, open_with_arrow
 # After this many entries, a task leaves the subfolders that it has not entered to other tasks.
 ENTRIES_PER_TASK = 10_000
 
+_BYTES_PER_TASK = 16 << 20
 _ENTRY = pa.schema([("path", pa.string()), ("length", pa.int64())])
 
 
+class FetchError(Exception):
+    """The store failed to deliver part of a file. That is worth a retry, unlike a damaged file."""
+
+
 def list_files(
     spark: SparkSession, folder: str, entries_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
@@ -41,6 +48,28 @@ def list_files(
         pending = entries.where("length IS NULL").repartition(n_tasks)
 
 
+def find_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """:func:`list_files` for one extension, or for just the file at ``path``.
+
+    Like Spark's readers, it passes over hidden files and folders.
+    """
+    location = Location(spark, path)
+    if location.is_folder():
+        is_wanted = F.col("path").endswith(f".{extension}") & ~F.col("path").rlike("(^|/)[._]")
+        return list_files(spark, path).where(is_wanted)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(posixpath.basename(path)).alias("path"),
+        F.lit(location.length()).cast("bigint").alias("length"),
+        F.lit(location.uri).alias("uri"),
+    )
+
+
+def tasks_for(spark: SparkSession, n_pieces: int | None, n_bytes: int | None) -> int:
+    """Over how many tasks to deal files, or pieces of files, of this number and total size."""
+    wanted = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // _BYTES_PER_TASK)
+    return min(n_pieces or 1, wanted)
+
+
 def spread_over_folders(files: DataFrame, name: Column) -> Column:
     """A path for each file ``name``, in as many subfolders as the table has splits."""
     n_folders = max(files.rdd.getNumPartitions(), 1)
@@ -55,11 +84,26 @@ def save_files(files: DataFrame, folder: str) -> None:
     contents.mapInArrow(partial(_save, location.uri), "path string").count()
 
 
-def read_file(uri: str) -> bytes:
-    """The content of a listed file, for use inside a task."""
+def open_file(uri: str, buffer_bytes: int = 4096) -> BinaryIO:
+    """A listed file for use inside a task. Only the parts that are read are fetched."""
     files, path = open_with_arrow(uri)
-    with files.open_input_stream(path, compression=None) as stream:
-        return stream.read()
+    return io.BufferedReader(_StoredFile(files.open_input_file(path)), buffer_bytes)
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.readable, self.seekable, self.seek = file.readable, file.seekable, file.seek
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise FetchError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
 
 
 def _walk(

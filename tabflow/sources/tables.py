@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset
-from tabflow.functions.counts import parse_amount
-from tabflow.sources.csv_files import CsvFiles, field, miscount
+from tabflow.runtime import materialise_as_table
+from tabflow.sources.csv_files import CsvFiles, field, miscount, surplus
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import read_json
+from tabflow.sources.quarantine import quarantine
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +33,7 @@ COLUMN_TYPES = {
     "month": "int",
     "value": "bigint",
 }
+_CHECKED_TYPES = set(COLUMN_TYPES) - {"value"}
 
 
 def schema_of(columns: Iterable[str]) -> str:
@@ -73,41 +76,57 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["sheet_rows"]).parquet(path)
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """A long or wide fact table: CSV if the path ends in ``.csv``, otherwise Parquet.
+def read_facts(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """A long or wide fact table: :func:`read_csv_table` if the path ends in ``.csv``, or Parquet.
 
     A table without a ``release_id`` is a single release.
     """
-    facts = read_csv_table(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    if path.endswith(".csv"):
+        return read_csv_table(spark, path, output)
+    facts = spark.read.parquet(path)
     if "release_id" in facts.columns:
         return facts
     return facts.selectExpr(f"{ONLY_RELEASE}L AS release_id", "*")
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file as any tool writes it, or a folder of them, failing on a record that does not fit.
+def read_csv_table(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """A CSV file as any tool writes it, or a folder of them.
 
     The headers say which columns there are, and :data:`COLUMN_TYPES` declares their types. A whole
-    number may end in ``.0``. A ``value`` is an amount: it keeps its fraction, and is 0 if it is no
-    number. Without a ``release_id`` column, a folder named ``release_id=<id>`` gives the release.
+    number may end in ``.0``, and ``value`` stays as it was typed, so that no digit is lost. Without
+    a ``release_id`` column, a folder named ``release_id=<id>`` gives the release.
+
+    A short record ends in empty fields. One that is too long, or has a field of the wrong type, is
+    set aside in the quarantine of a job's ``output``. If none is given, it fails the job.
     """
     files = CsvFiles(spark, path)
     names = files.column_names()
     columns = {name: _typed(name, field(place)) for place, name in enumerate(names)}
+    reason = F.when(surplus() > 0, miscount())
+    for place, (name, column) in enumerate(columns.items()):
+        if name in _CHECKED_TYPES:
+            reason = reason.when(field(place).isNotNull() & column.isNull(), f"{name} is malformed")
     if "release_id" not in columns:
         in_path = F.regexp_extract("path", "/release_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
         columns = {"release_id": F.coalesce(in_path, F.lit(ONLY_RELEASE)), **columns}
-    failure = F.raise_error(F.concat_ws(": ", "path", miscount(), "record"))
-    records = files.records(names).where(F.when(miscount().isNull(), True).otherwise(failure))
-    return records.select(*(column.alias(name) for name, column in columns.items()))
+
+    row = F.struct(*(column.alias(name) for name, column in columns.items())).alias("row")
+    problem = F.when(F.isnotnull("reason"), F.struct("path", "record_no", "reason", "record"))
+    records = files.records(names).withColumn("reason", reason)
+    records = records.select(row, problem.alias("problem"))
+    if output is None:
+        is_sound = "IF(problem IS NULL, true, raise_error(to_json(problem)))"
+        return records.where(is_sound).select("row.*")
+    records = materialise_as_table(records)
+    problems = records.where("problem IS NOT NULL").select("problem.*")
+    quarantine(problems, output, f"{PurePosixPath(path).stem}_records")
+    return records.where("problem IS NULL").select("row.*")
 
 
 def _typed(name: str, text: Column) -> Column:
-    if name == "value":
-        return parse_amount(text)
-    if name not in COLUMN_TYPES:
+    if name not in _CHECKED_TYPES:
         return text
-    return F.regexp_replace(text, r"\.0\z", "").cast(COLUMN_TYPES[name])
+    return F.regexp_replace(text, r"\.0\z", "").try_cast(COLUMN_TYPES[name])
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:
@@ -122,11 +141,12 @@ def read_fact_tables(
     folder: str,
     datasets: Sequence[Dataset] = DATASETS,
     names: str = TABLE_NAMES,
+    output: str | None = None,
 ) -> dict[Dataset, DataFrame]:
     """The fact tables of a folder, each in Parquet or CSV.
 
     ``names`` says what they are called, with ``{}`` for the dataset and without the extension. A
-    dataset without a table is skipped with a warning.
+    dataset without a table is skipped with a warning. For ``output``, see :func:`read_csv_table`.
     """
     present = set(Location(spark, folder).child_names())
     tables = {}
@@ -136,7 +156,7 @@ def read_fact_tables(
             reader = spark.read.schema(SCHEMAS[dataset.table])
             tables[dataset] = reader.parquet(table_path(folder, name))
         elif f"{name}.csv" in present:
-            tables[dataset] = read_facts(spark, f"{folder}/{name}.csv")
+            tables[dataset] = read_facts(spark, f"{folder}/{name}.csv", output)
         else:
             logger.warning("No %s table in %s; skipping it", name, folder)
     return tables

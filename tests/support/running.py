@@ -3,9 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,22 +26,28 @@ QUERIES = {
 
 
 @contextmanager
-def lowered_limits(spark: SparkSession) -> Iterator[None]:
+def configured(spark: SparkSession, values: Mapping[settings.Setting, int]) -> Iterator[None]:
+    """Give some settings other values for a while."""
+    for setting, value in values.items():
+        spark.conf.set(setting.key, value)
+    try:
+        yield
+    finally:
+        for setting in values:
+            spark.conf.unset(setting.key)
+
+
+def lowered_limits(spark: SparkSession) -> AbstractContextManager:
     """Lower the size limits so far that small test data takes the paths meant for huge groups."""
     limits = {
         settings.MAX_GROUP_ROWS: 7,
         settings.SHEET_BLOCK_ROWS: 16,
         settings.MAX_PACKED_EDGES: 5,
         settings.MAX_FILE_BYTES: 99,
+        settings.MAX_MEMBER_BYTES: 99,
         settings.MAX_BROADCAST_BYTES: 99,
     }
-    for setting, value in limits.items():
-        spark.conf.set(setting.key, value)
-    try:
-        yield
-    finally:
-        for setting in limits:
-            spark.conf.unset(setting.key)
+    return configured(spark, limits)
 
 
 def selected_names(request: pytest.FixtureRequest) -> list[str]:
