@@ -8,6 +8,7 @@ from tabflow.operators.charts import Charts
 from tabflow.operators.slices import Selection, facet_values, present, sum_slice_edges
 from tabflow.runtime import run_together
 from tabflow.sources.formats import read_json, store_parquet, write_json
+from tabflow.sources.replacement import replacing
 from tabflow.sources.tables import read_links
 
 SLICE_DOCUMENT = (
@@ -34,8 +35,9 @@ def render_charts(
         "zero_flows": charts.zero_flows(),
         "facets": facet_values(links),
     }
-    writes = (partial(write_json, rows, f"{output}/{name}.json") for name, rows in parts.items())
-    run_together(spark, *writes)
+    with replacing(spark, output) as draft:
+        writes = (partial(write_json, rows, f"{draft}/{name}.json") for name, rows in parts.items())
+        run_together(spark, *writes)
 
 
 def store_slice_edges(spark: SparkSession, links_path: str, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tabflow.runtime import run_together
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import write_csv
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.replacement import published_path, replacing
 from tabflow.sources.tables import fact_csv_path, read_grid
 
 logger = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def extract_grid(
 ) -> dict[Dataset, DataFrame]:
     """Extract every sheet of ``grid`` and return each dataset's facts.
 
-    Writes to ``output``, replacing what an earlier run wrote:
+    Writes to ``output``, replacing what an earlier run wrote once all of it is complete:
 
     * ``facts_<dataset>.csv``: the facts, with the row and column each came from;
     * ``load_report.csv``: per sheet, the periods found and the rows before and after reshaping;
@@ -64,28 +65,29 @@ def extract_grid(
     sheets = Sheets(grid, datasets)
     if strict:
         RejectedSheetError.raise_for(sheets.rejected(), "sheets were rejected")
-    extraction, found, _ = run_together(
-        spark,
-        partial(Extraction, sheets, trim=trim),
-        sheets.accepted_datasets,
-        partial(quarantine, sheets.rejected(), output, "sheets"),
-    )
 
     def write(dataset: Dataset) -> DataFrame:
-        facts, path = extraction.facts(dataset), fact_csv_path(output, dataset)
+        facts, path = extraction.facts(dataset), fact_csv_path(draft, dataset)
         facts = facts.select(*dataset.columns) if published else facts
         if dataset not in found:
             logger.warning("No usable %s sheet; skipping that dataset", dataset.name)
         # An earlier run's table must not pass for this run's, so it is replaced by an empty one.
-        if dataset in found or Location(spark, path).exists():
+        if dataset in found or Location(spark, published_path(path)).exists():
             write_csv(facts, path, *(["release_id"] if published else []))
         return facts
 
-    *tables, _ = run_together(
-        spark,
-        *(partial(write, dataset) for dataset in datasets),
-        partial(_report_load, extraction, f"{output}/load_report.csv"),
-    )
+    with replacing(spark, output) as draft:
+        extraction, found, _ = run_together(
+            spark,
+            partial(Extraction, sheets, trim=trim),
+            sheets.accepted_datasets,
+            partial(quarantine, sheets.rejected(), draft, "sheets"),
+        )
+        *tables, _ = run_together(
+            spark,
+            *(partial(write, dataset) for dataset in datasets),
+            partial(_report_load, extraction, f"{draft}/load_report.csv"),
+        )
     return dict(zip(datasets, tables))
 
 

@@ -11,6 +11,7 @@ from tabflow.runtime import materialise, materialise_as_table, materialise_looku
 from tabflow.sources.fact_files import FactFiles, malformed, well_formed
 from tabflow.sources.formats import read_json, write_json
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.replacement import replacing
 from tabflow.sources.tables import read_facts
 
 EXPORTED_NODES = "release_id bigint, root string, node_id int, level int, label string"
@@ -31,8 +32,9 @@ def build_flows(
     strict: bool = False,
 ) -> DataFrame:
     """Run :func:`export_flows` on one stored fact table, long or with a column per year."""
-    tables = {dataset: read_facts(spark, facts_path)}
-    return export_flows(tables, output, drop_totals=drop_totals, strict=strict)
+    with replacing(spark, output) as draft:
+        tables = {dataset: read_facts(spark, facts_path, draft)}
+        return export_flows(tables, draft, drop_totals=drop_totals, strict=strict)
 
 
 def export_flows(
@@ -47,7 +49,8 @@ def export_flows(
     The graphs whose edges carry what their facts hold are written under ``output`` as
     ``nodes.json``, ``links.json`` and ``colours.json``, one record per line, so that no graph has
     to fit in one document. The other graphs' mismatches go to ``quarantine/mismatches.json``.
-    With ``strict``, a mismatch fails the job before anything is written.
+    All four replace earlier output together, once they are complete. With ``strict``, a mismatch
+    fails the job before anything is written.
     """
     flows = CheckedFlows(tables, drop_totals=drop_totals)
     if strict:
@@ -68,12 +71,13 @@ def chart_fact_files(
     records = materialise_as_table(files.chart_records(), "dataset")
     facts = well_formed(records)
     tables = {dataset: facts.where(F.col("dataset") == dataset.name) for dataset in CHARTED}
-    edges, *_ = run_together(
-        spark,
-        lambda: export_flows(tables, output, drop_totals=drop_totals, strict=strict),
-        lambda: quarantine(files.unchartable(), output, "files"),
-        lambda: quarantine(malformed(records), output, "records"),
-    )
+    with replacing(spark, output) as draft:
+        edges, *_ = run_together(
+            spark,
+            lambda: export_flows(tables, draft, drop_totals=drop_totals, strict=strict),
+            lambda: quarantine(files.unchartable(), draft, "files"),
+            lambda: quarantine(malformed(records), draft, "records"),
+        )
     return edges
 
 
@@ -107,14 +111,15 @@ class CheckedFlows:
             sound = rows.join(self._failed, GRAPH, "left_anti")
             return sound if wanted is None else sound.join(wanted, GRAPH, "left_semi")
 
-        graphs, nodes = self._graphs, self.nodes
-        run_together(
-            self._spark,
-            lambda: write_json(graphs.links(chosen(self._edges), nodes), f"{output}/links.json"),
-            lambda: write_json(chosen(nodes), f"{output}/nodes.json"),
-            lambda: write_json(chosen(graphs.colours()), f"{output}/colours.json"),
-            lambda: quarantine(self.mismatches, output, "mismatches"),
-        )
+        graphs, edges, nodes = self._graphs, self._edges, self.nodes
+        with replacing(self._spark, output) as draft:
+            run_together(
+                self._spark,
+                lambda: write_json(graphs.links(chosen(edges), nodes), f"{draft}/links.json"),
+                lambda: write_json(chosen(nodes), f"{draft}/nodes.json"),
+                lambda: write_json(chosen(graphs.colours()), f"{draft}/colours.json"),
+                lambda: quarantine(self.mismatches, draft, "mismatches"),
+            )
 
 
 def read_exported_links(spark: SparkSession, output: str) -> DataFrame:

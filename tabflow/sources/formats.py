@@ -1,17 +1,18 @@
 """CSV, JSON and Parquet as other tools expect them.
 
-A write creates its folder, or replaces the output of an earlier write. It refuses to replace
-anything else.
+A write creates its folder, or replaces the output of an earlier write once it has succeeded; see
+:mod:`.replacement`. It refuses to replace anything else.
 """
 
-import re
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabflow.sources.filesystem import Location
-
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
+from tabflow.sources.replacement import replacing, undo_interrupted_swap
 
 # Quotes are doubled, a backslash is plain text, and white space is part of a value.
 _CSV_DIALECT = {
@@ -24,8 +25,9 @@ _CSV_DIALECT = {
 
 def write_csv(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Write UTF-8 CSV files with a header. Null and empty text are both an empty field."""
-    writer = _replacing(frame, path).partitionBy(*partition_by)
-    writer.csv(path, emptyValue="", lineSep="\n", **_CSV_DIALECT)
+    with _unused(frame.sparkSession, path) as target:
+        writer = frame.write.partitionBy(*partition_by)
+        writer.csv(target, emptyValue="", lineSep="\n", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -47,7 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write one JSON document per line, with nulls spelt out and non-ASCII text unescaped."""
-    _replacing(frame, path).json(path, ignoreNullFields=False)
+    with _unused(frame.sparkSession, path) as target:
+        frame.write.json(target, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
@@ -62,24 +65,29 @@ def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> None:
     task, and a dominant one is still written by many tasks.
     """
     balanced = frame.hint("rebalance", *partition_by) if partition_by else frame
-    _replacing(balanced, path).parquet(path, partitionBy=list(partition_by))
+    with _unused(frame.sparkSession, path) as target:
+        balanced.write.parquet(target, partitionBy=list(partition_by))
 
 
 def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     write_parquet(frame, path, *partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return as_stored(frame, path)
 
 
-def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that overwrites ``path``, provided that all it holds was written by Spark."""
-    _require_earlier_output(frame.sparkSession, path)
-    return frame.write.mode("overwrite")
+def as_stored(frame: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at ``path`` that ``frame`` was written to."""
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def _require_earlier_output(spark: SparkSession, path: str) -> None:
-    for name in Location(spark, path).child_names():
-        if "=" in name and Location(spark, f"{path}/{name}").is_folder():
-            _require_earlier_output(spark, f"{path}/{name}")
-        elif not _WRITTEN_BY_SPARK.fullmatch(name):
-            raise FileExistsError(f"{path} is not just earlier output: it holds {name}")
+@contextmanager
+def _unused(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write the table ``path``: there if it is new, and otherwise in a draft."""
+    location = Location(spark, path)
+    folder, name = posixpath.split(location.uri)
+    undo_interrupted_swap(spark, folder)
+    if not location.exists():
+        yield path
+        return
+    with replacing(spark, folder) as draft:
+        yield f"{draft}/{name}"

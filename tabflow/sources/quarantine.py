@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabflow.sources.formats import write_json
+from tabflow.sources.replacement import QUARANTINE, published_path
 
 logger = logging.getLogger(__name__)
 
 
+def quarantine_path(output: str, name: str) -> str:
+    """Where a job's output keeps one kind of problem."""
+    return f"{output}/{QUARANTINE}/{name}.json"
+
+
 def quarantine(problems: DataFrame, output: str, name: str) -> int:
     """Write ``problems`` to ``quarantine/<name>.json`` under ``output``; return their number."""
-    path = f"{output}/quarantine/{name}.json"
+    path = quarantine_path(output, name)
     observation = Observation()
     write_json(problems.observe(observation, F.count("*").alias("count")), path)
     count = observation.get["count"]
     if count:
-        logger.warning("Set aside %d %s in %s", count, name, path)
+        logger.warning("Set aside %d %s in %s", count, name, published_path(path))
     return count
