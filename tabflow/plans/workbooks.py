@@ -16,13 +16,15 @@ from tabflow.plans.extract import extract_grid
 from tabflow.plans.flows import export_flows
 from tabflow.plans.summary import summarise
 from tabflow.runtime import materialise, run_together
+from tabflow.sources.decoding import TabChoice
 from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.filesystem import Location
-from tabflow.sources.folders import list_files
-from tabflow.sources.formats import read_csv, store_parquet
+from tabflow.sources.folders import find_files, list_files
+from tabflow.sources.formats import as_stored, read_csv, write_parquet
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.replacement import replacing
 from tabflow.sources.tables import ONLY_RELEASE, fact_csv_path, read_csv_table, schema_of
-from tabflow.sources.workbooks import DATA_TABS, EVERY_TAB, DecodedWorkbooks, TabChoice
+from tabflow.sources.workbooks import DATA_TABS, EVERY_TAB, DecodedWorkbooks
 
 MANIFEST = ("path", *WORKBOOKS.keys)
 
@@ -32,12 +34,14 @@ def ingest_folder(
 ) -> DataFrame:
     """Decode the workbooks in ``source`` into ``grid.parquet`` under ``output``, and return it."""
     workbooks = DecodedWorkbooks(WORKBOOKS.find(spark, source), tabs)
-    grid, _ = run_together(
-        spark,
-        partial(store_parquet, workbooks.grid(), f"{output}/grid.parquet"),
-        partial(quarantine, workbooks.failures(), output, "workbooks"),
-    )
-    return grid
+    grid = workbooks.grid()
+    with replacing(spark, output) as draft:
+        run_together(
+            spark,
+            partial(write_parquet, grid, f"{draft}/grid.parquet"),
+            partial(quarantine, workbooks.failures(), draft, "workbooks"),
+        )
+    return as_stored(grid, f"{output}/grid.parquet")
 
 
 def extract_folder(
@@ -58,15 +62,38 @@ def extract_folder(
     ``release_id``, ``dataset`` and ``workbook_id``. Listed files that are missing, and files that
     are not listed, are then skipped with a warning and named in ``quarantine/downloads.json``.
     """
+    with replacing(spark, output) as draft:
+        workbooks = decode_latest(spark, source, draft, datasets, manifest=manifest, tabs=tabs)
+        grid = usable_sheets(workbooks, draft)
+        return extract_grid(grid, draft, datasets, trim=trim, strict=strict, published=published)
+
+
+def decode_latest(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    *,
+    manifest: DataFrame | None = None,
+    tabs: TabChoice = DATA_TABS,
+) -> DecodedWorkbooks:
+    """The first step of :func:`extract_folder`: find the downloads and decode those that count."""
     if manifest is None:
         files = WORKBOOKS.find(spark, source)
     else:
         files = _listed_files(list_files(spark, source), manifest, output)
     # Files of an unknown dataset stay in, so that they are reported.
     unwanted = F.col("dataset").isin([kind.name for kind in DATASETS if kind not in datasets])
-    workbooks = DecodedWorkbooks(files.where(~unwanted.eqNullSafe(True)), tabs, latest_only=True)
-    grid = _usable_sheets(workbooks, output)
-    return extract_grid(grid, output, datasets, trim=trim, strict=strict, published=published)
+    return DecodedWorkbooks(files.where(~unwanted.eqNullSafe(True)), tabs, latest_only=True)
+
+
+def usable_sheets(workbooks: DecodedWorkbooks, output: str) -> DataFrame:
+    """The grid of the readable tabs. The other files are set aside under ``output``."""
+    failures = workbooks.failures()
+    grid, _ = run_together(
+        failures.sparkSession, workbooks.sheets, partial(quarantine, failures, output, "workbooks")
+    )
+    return grid.select(*SHEET, "row_idx", "cells")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -99,19 +126,21 @@ def extract_workbook(
     published: bool = False,
 ) -> DataFrame:
     """Extract one workbook, whatever its name, as a release of its own; fail if it is unusable."""
-    download = spark.read.load(path, "binaryFile").selectExpr(
+    download = find_files(spark, path, WORKBOOKS.extension).selectExpr(
+        "path AS file",
         f"{ONLY_RELEASE}L AS release_id",
         f"'{dataset.name}' AS dataset",
         "0L AS workbook_id",
-        "content",
+        "uri",
+        "length",
     )
-    workbook = DecodedWorkbooks(WORKBOOKS.named(download), tabs)
+    workbook = DecodedWorkbooks(download, tabs)
     verdict = workbook.verdicts().first()
     if verdict is None or verdict.status != "ok":
-        raise RejectedSheetError(f"{path}: {verdict.reason if verdict else 'the file is empty'}")
-    grid = _usable_sheets(workbook, output)
+        raise RejectedSheetError(f"{path}: {verdict.reason if verdict else 'there is no file'}")
     options = {"trim": trim, "strict": True, "published": published}
-    return extract_grid(grid, output, [dataset], **options)[dataset]
+    with replacing(spark, output) as draft:
+        return extract_grid(usable_sheets(workbook, draft), draft, [dataset], **options)[dataset]
 
 
 def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFrame:
@@ -119,13 +148,14 @@ def summarise_folder(spark: SparkSession, source: str, processed: str) -> DataFr
 
     The summary is read from the written tables, so it is what their readers would find.
     """
-    written = _as_written(extract_folder(spark, source, processed), processed)
-    return summarise(spark, written, processed)
+    with replacing(spark, processed) as draft:
+        return summarise(spark, _as_written(extract_folder(spark, source, draft), draft), draft)
 
 
 def chart_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     """From workbooks to the five charted fact tables and their graphs; see :func:`export_flows`."""
-    return export_flows(extract_folder(spark, source, output, CHARTED), output)
+    with replacing(spark, output) as draft:
+        return export_flows(extract_folder(spark, source, draft, CHARTED), draft)
 
 
 def _as_written(tables: dict[Dataset, DataFrame], output: str) -> dict[Dataset, DataFrame]:
@@ -146,11 +176,3 @@ def _listed_files(found: DataFrame, manifest: DataFrame, output: str) -> DataFra
     files = materialise(found.join(listed, "path", "full").withColumn("reason", F.expr(reason)))
     quarantine(files.where("reason IS NOT NULL").select(*MANIFEST, "reason"), output, "downloads")
     return files.where("reason IS NULL").withColumnRenamed("path", "file")
-
-
-def _usable_sheets(workbooks: DecodedWorkbooks, output: str) -> DataFrame:
-    failures = workbooks.failures()
-    grid, _ = run_together(
-        failures.sparkSession, workbooks.sheets, partial(quarantine, failures, output, "workbooks")
-    )
-    return grid.select(*SHEET, "row_idx", "cells")

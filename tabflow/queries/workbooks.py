@@ -1,21 +1,21 @@
 """Queries that start from the downloaded workbooks."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.operators.stacking import union_all
 from tabflow.plans.workbooks import chart_folder, ingest_folder, publish_downloads, summarise_folder
 from tabflow.runtime import new_run_folder
+from tabflow.sources.decoding import TabChoice
 from tabflow.sources.downloads import WORKBOOKS
 from tabflow.sources.fact_files import FACT_COLUMNS
 from tabflow.sources.folders import save_files, spread_over_folders
 from tabflow.sources.tables import read_table
-from tabflow.sources.workbooks import DATA_TABS, DecodedWorkbooks, TabChoice
+from tabflow.sources.workbooks import DATA_TABS, DecodedWorkbooks
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every tab of every readable workbook, as a headerless grid."""
+    """Every row of every readable tab of every workbook, as a headerless grid."""
     grid = ingest_folder(spark, *_land(spark, data_dir))
     return grid.select("workbook_id", "sheet_index", "sheet_name", "row_idx", "cells")
 
@@ -49,8 +49,7 @@ def publish_named_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = downloads.drop("content")
     tables = publish_downloads(spark, f"{folder}/source", manifest, f"{folder}/published")
     tagged = (facts.withColumn("dataset", F.lit(kind.name)) for kind, facts in tables.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    return stacked.select("release_id", "dataset", *FACT_COLUMNS)
+    return union_all(tagged, fill_missing=True).select("release_id", "dataset", *FACT_COLUMNS)
 
 
 def _land(spark: SparkSession, data_dir: str) -> tuple[str, str]:

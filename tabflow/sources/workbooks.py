@@ -1,119 +1,54 @@
-"""Decoding many workbooks into one grid table.
+"""Many workbooks as one grid table.
 
-A task streams each file's non-blank rows out as it parses them, and closes the file with one
-verdict per tab, or with the error it met. Spark does the rest: it drops the rows of files that
-failed half way, picks among repeated downloads, and fills in blank rows and cells.
-
-A workbook is *readable* if all its tabs are, whichever of them is wanted.
+Tasks stream out the non-blank rows of each wanted tab, and close it with a verdict; see
+:mod:`.decoding`. Spark does the rest: it drops the rows of tabs that failed half way, and fills in
+blank rows and cells.
 """
 
-from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from itertools import islice
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabflow.datasets import DATASETS, Dataset
 from tabflow.operators.joins import join_lookup
-from tabflow.runtime import materialise_as_table, materialise_measured
-from tabflow.sources.downloads import UNRECOGNISED_NAME, WORKBOOKS
-from tabflow.sources.folders import read_file
-from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
-
-FILE = ("file", *WORKBOOKS.keys)
-TAB = (*WORKBOOKS.keys, "sheet_index")
-
-_DOWNLOAD = ["release_id", "dataset"]
-_EMPTY_FILE = "the file is empty"
-_BYTES_PER_TASK = 16 << 20
-_RECORDS_PER_BATCH = 2_000
-_RECORD = pa.schema(
-    [
-        ("file", pa.string()),
-        ("release_id", pa.int64()),
-        ("dataset", pa.string()),
-        ("workbook_id", pa.int64()),
-        ("sheet_index", pa.int32()),
-        # A row, and the first of the blank rows that lead up to it.
-        ("row_idx", pa.int32()),
-        ("gap_start", pa.int32()),
-        ("cells", pa.list_(pa.string())),
-        # A verdict.
-        ("status", pa.string()),
-        ("reason", pa.string()),
-        ("sheet_name", pa.string()),
-        ("n_rows", pa.int32()),
-        ("n_cols", pa.int32()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class TabChoice:
-    """Which tab of a workbook to decode: a name, a position from 0, or ``None`` for every tab."""
-
-    default: str | int | None = 0
-    by_dataset: Mapping[str, str | int] = field(default_factory=dict)
-
-    @classmethod
-    def data_tabs(cls, datasets: Sequence[Dataset] = DATASETS) -> "TabChoice":
-        """The tab on which each dataset is published, and the first tab of any other workbook."""
-        return cls(by_dataset={dataset.name: dataset.tab for dataset in datasets})
-
+from tabflow.sources.decoding import EMPTY_FILE, FILE, TAB, TabChoice, decode
 
 EVERY_TAB = TabChoice(default=None)
 DATA_TABS = TabChoice.data_tabs()
 
 
 class DecodedWorkbooks:
-    """The chosen tabs of ``files``, decoded once, on creation.
+    """The chosen tabs of ``files``, decoded once, on creation. No other tab is opened.
 
     ``files`` has the columns :data:`FILE`, and either ``content`` or a ``uri`` and ``length``. With
-    ``latest_only``, only the last readable download of each release and dataset gives sheets, and
-    earlier ones are opened only where the very last is unreadable.
+    ``latest_only``, only the last readable download of each release and dataset gives a sheet, and
+    the ones before it are not opened.
     """
 
     def __init__(self, files: DataFrame, tabs: TabChoice = DATA_TABS, *, latest_only: bool = False):
-        self._latest_only = latest_only
-        if not latest_only:
-            self._records = _decode(files, tabs)
-            return
-        last = F.max("workbook_id").over(Window.partitionBy(*_DOWNLOAD))
-        files = files.withColumn("is_last", F.coalesce(F.col("workbook_id") == last, F.lit(True)))
-        self._records = _decode(files.where("is_last"), tabs)
-        failed = self.verdicts().where("status = 'unreadable'")
-        earlier = files.where("NOT is_last").join(failed, _DOWNLOAD, "left_semi")
-        self._records = self._records.union(_decode(earlier, tabs))
+        if latest_only and tabs.default is None:
+            raise ValueError("To choose among downloads, one tab of each must be wanted")
+        self._rows, self._verdicts = decode(files, tabs, latest_only)
 
     def verdicts(self) -> DataFrame:
-        """One ``ok`` row per decoded tab, or one ``no_sheet`` or ``unreadable`` row per file."""
-        return self._records.where("part = 'verdicts'").select(
-            *FILE, "status", "reason", "sheet_index", "sheet_name", "n_rows", "n_cols"
-        )
+        """One row per wanted tab, ``ok`` or ``unreadable``, and one for each file without any.
+
+        Such a file is ``unreadable`` too, or has ``no_sheet`` of the wanted name or position.
+        """
+        return self._verdicts
 
     def failures(self) -> DataFrame:
-        """The files that gave no tab, with ``status`` and ``reason``."""
-        return self.verdicts().where("status != 'ok'").select(*FILE, "status", "reason")
+        """The tabs and files that gave no rows, with ``status`` and ``reason``."""
+        return self._verdicts.where("status != 'ok'").select(*FILE, "status", "reason")
 
     def sheets(self) -> DataFrame:
         """Every row from the top of a tab to its last value, without trailing blank cells.
 
         An empty tab has one blank row, so that extraction still passes a verdict on it.
         """
-        tabs = self.verdicts().where("status != 'unreadable'")
-        if self._latest_only:
-            last = F.max("workbook_id").over(Window.partitionBy(*_DOWNLOAD))
-            tabs = tabs.withColumn("last", last).where("workbook_id = last")
-        tabs = tabs.where("status = 'ok'").select(*TAB, "sheet_name", "n_cols")
-        rows = self._records.where("part = 'rows'").select(*TAB, "row_idx", "gap_start", "cells")
+        tabs = self._verdicts.where("status = 'ok'").select(*TAB, "sheet_name", "n_rows", "n_cols")
         return (
-            join_lookup(rows, tabs, TAB, spread_by=["row_idx"])
+            join_lookup(self._rows, tabs, TAB, spread_by=["row_idx"])
             .selectExpr("*", "explode(sequence(gap_start, row_idx)) AS position")
+            .where("position < greatest(n_rows, 1)")
             .selectExpr(
                 *TAB,
                 "sheet_name",
@@ -132,53 +67,4 @@ class DecodedWorkbooks:
 
 def as_empty_files(files: DataFrame) -> DataFrame:
     """The :meth:`DecodedWorkbooks.failures` for files that are known to be empty."""
-    return files.selectExpr(*FILE, "'unreadable' AS status", f"'{_EMPTY_FILE}' AS reason")
-
-
-def _decode(files: DataFrame, tabs: TabChoice) -> DataFrame:
-    """The rows and the verdicts of ``files``, stored apart in a table of known size."""
-    if "content" in files.columns:
-        files, n_files = files.select(*FILE, "content"), None
-    else:
-        files, (n_files, n_bytes) = materialise_measured(files, "count(*)", "sum(length)")
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(n_files, max(cores, (n_bytes or 0) // _BYTES_PER_TASK))
-        files = files.select(*FILE, "uri").repartition(n_tasks or 1)
-    records = files.mapInArrow(partial(_decode_batches, tabs), from_arrow_schema(_RECORD))
-    records = records.withColumn("part", F.expr("IF(status IS NULL, 'rows', 'verdicts')"))
-    return records.limit(0) if n_files == 0 else materialise_as_table(records, "part")
-
-
-def _decode_batches(tabs: TabChoice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in batch.to_pylist())
-    records = (record for file in files for record in _decode_file(file, tabs))
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema=_RECORD)
-
-
-def _decode_file(file: dict, tabs: TabChoice) -> Iterator[dict]:
-    # A file that cannot be fetched fails the task, which is retried, rather than being set aside.
-    content = read_file(file.pop("uri")) if "uri" in file else file.pop("content")
-    if None in file.values() or not content:
-        reason = UNRECOGNISED_NAME if None in file.values() else _EMPTY_FILE
-        yield {**file, "status": "unreadable", "reason": reason}
-        return
-
-    wanted, verdicts = tabs.by_dataset.get(file["dataset"], tabs.default), []
-    try:
-        workbook = Workbook(content)
-        for sheet_index, (sheet_name, member) in enumerate(workbook.tabs):
-            if wanted not in (None, sheet_index, sheet_name):
-                deque(workbook.rows(member), maxlen=0)
-                continue
-            tab, n_rows, n_cols = {**file, "sheet_index": sheet_index}, 0, 0
-            for row_idx, cells in workbook.rows(member):
-                yield {**tab, "row_idx": row_idx, "gap_start": n_rows, "cells": cells}
-                n_rows, n_cols = row_idx + 1, max(n_cols, len(cells))
-            if not n_rows:
-                yield {**tab, "row_idx": 0, "gap_start": 0, "cells": []}
-            extent = {"sheet_name": sheet_name, "n_rows": n_rows, "n_cols": n_cols}
-            verdicts.append({**tab, **extent, "status": "ok"})
-    except DECODE_ERRORS as error:
-        verdicts = [{**file, "status": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
-    yield from verdicts or [{**file, "status": "no_sheet", "reason": f"there is no tab {wanted!r}"}]
+    return files.selectExpr(*FILE, "'unreadable' AS status", f"'{EMPTY_FILE}' AS reason")

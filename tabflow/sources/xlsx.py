@@ -1,16 +1,16 @@
 """Cell text from one .xlsx file, row by row. Runs inside tasks; Spark has no such reader."""
 
-import io
 import lzma
 import posixpath
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
-from functools import reduce
-from typing import NamedTuple
+from functools import cached_property, reduce
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -30,7 +30,7 @@ DECODE_ERRORS = (
 )
 
 # The format's own limits.
-MAX_ROWS, MAX_COLUMNS, MAX_EXPONENT = 1_048_576, 16_384, 324
+MAX_ROWS, MAX_COLUMNS, MAX_STRINGS, MAX_EXPONENT = 1_048_576, 16_384, 2**31 - 1, 324
 
 _MERGED_RANGE = re.compile(rb"""<(?:\w+:)?mergeCell\s+ref=["']([A-Z]+)(\d+):([A-Z]+)(\d+)["']""")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
@@ -46,27 +46,35 @@ class MergedRange(NamedTuple):
 class Workbook:
     """An opened workbook. ``tabs`` lists each tab's name and archive member, in tab order."""
 
-    def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, file: BinaryIO):
+        self._archive = zipfile.ZipFile(file)
+        self.sizes = Counter({info.filename: info.file_size for info in self._archive.infolist()})
         book = dict(self._links("").values())["officeDocument"]
         links = self._links(book)
         self.tabs = [
             (tab.attrib["name"], links[_local_attributes(tab)["id"]][1])
             for tab in self._elements(book, "sheet")
         ]
-        strings = dict(links.values()).get("sharedStrings")
-        self._strings = [_text(item) for item in self._elements(strings, "si")] if strings else []
+        self.string_table = dict(links.values()).get("sharedStrings")
         self._columns: dict[str, int] = {}
 
-    def rows(self, member: str) -> Iterator[tuple[int, list[str | None]]]:
-        """The index and cells of each row that holds a value, without trailing blanks."""
+    def strings(self) -> Iterator[str]:
+        """The shared strings, in the order of their numbers."""
+        return map(_text, self._elements(self.string_table, "si") if self.string_table else ())
+
+    def rows(self, member: str, look_up: bool = True) -> Iterator[tuple[int, list]]:
+        """The index and cells of each row that holds a value, without trailing blanks.
+
+        Without ``look_up``, a shared string is given as its number.
+        """
+        strings = self._strings if look_up else range(MAX_STRINGS)
         ahead, covering = sorted(self._merged_ranges(member), reverse=True), []
         row_idx = -1
         for row in self._elements(member, "row"):
             previous, row_idx = row_idx, int(row.get("r", row_idx + 2)) - 1
             if not previous < row_idx < MAX_ROWS:
                 raise ValueError(f"row {row_idx + 1} is out of order or out of range")
-            values = self._values(row)
+            values = self._values(row, strings)
 
             while ahead and ahead[-1].top <= row_idx:
                 covering.append(ahead.pop())
@@ -77,7 +85,11 @@ class Workbook:
             if values:
                 yield row_idx, [values.get(col_idx) for col_idx in range(max(values) + 1)]
 
-    def _values(self, row: Element) -> dict[int, str]:
+    @cached_property
+    def _strings(self) -> list[str]:
+        return list(self.strings())
+
+    def _values(self, row: Element, strings: Sequence[str | int]) -> dict[int, str | int]:
         namespace = row.tag.removesuffix("row")
         value_tag, values, col_idx = f"{namespace}v", {}, -1
         for cell in row.findall(f"{namespace}c"):
@@ -94,23 +106,25 @@ class Workbook:
             elif kind == "n":
                 value = _plain_decimal(stored)
             elif kind == "s":
-                value = self._strings[int(stored)]
+                value = strings[int(stored) if int(stored) >= 0 else MAX_STRINGS]
             elif kind == "b":
                 value = "TRUE" if stored == "1" else "FALSE"
             else:
                 value = _unescape(stored)
-            if value:
+            if value != "":
                 values[col_idx] = value
         return values
 
     def _elements(self, member: str, name: str) -> Iterator[Element]:
         """The elements called ``name`` in any namespace, each freed once it has been used."""
-        tags = f"}}{name}"
+        tags, builder = f"}}{name}", ElementTree.TreeBuilder()
+        document, parser = builder.start("", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
+            for _, element in ElementTree.iterparse(stream, parser=parser):
                 if element.tag.endswith(tags) or element.tag == name:
                     yield element
                     element.clear()
+                    document[0].clear()
 
     def _links(self, member: str) -> dict[str, tuple[str, str]]:
         """The kind and archive member of everything that ``member`` refers to, by link id."""

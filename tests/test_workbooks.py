@@ -1,12 +1,14 @@
 """Decoding workbooks, and the jobs that start from them."""
 
 from collections import Counter
+from io import BytesIO
 from itertools import product
 
 import pyarrow as pa
 import pytest
 
 from tabflow.datasets import DATASETS
+from tabflow.plans.editions import publish_edition
 from tabflow.plans.workbooks import (
     ingest_folder,
     publish_downloads,
@@ -15,11 +17,14 @@ from tabflow.plans.workbooks import (
 )
 from tabflow.queries import streams, workbooks
 from tabflow.queries.plain_sql import plain_sql
+from tabflow.settings import MAX_MEMBER_BYTES
+from tabflow.sources.decoding import TabChoice
 from tabflow.sources.downloads import WORKBOOKS
-from tabflow.sources.tables import SCHEMAS, read_facts
-from tabflow.sources.workbooks import DecodedWorkbooks, TabChoice
+from tabflow.sources.tables import SCHEMAS, read_facts, read_table
+from tabflow.sources.workbooks import EVERY_TAB, DecodedWorkbooks
 from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
 from tests.support.compare import assert_matches_sql, bag, csv_records, json_records, rows
+from tests.support.running import configured
 from tests.support.sheets import FLAT_SHEET, OFFICE_SHEET, PROGRAMME_SHEET
 from tests.support.workbooks import read_naively, sheet_xml, workbook
 
@@ -40,7 +45,7 @@ def test_every_kind_of_cell():
         <row r="7"><c><v>4</v></c><c><v>5</v></c></row>
         <row r="9"><c r="AA9"><v>6</v></c></row>
     </sheetData><mergeCells><mergeCell ref="A6:B7"/></mergeCells>"""
-    book = Workbook(workbook({"Counts & totals": sheet, "Notes": []}, strings))
+    book = Workbook(BytesIO(workbook({"Counts & totals": sheet, "Notes": []}, strings)))
     assert [name for name, _ in book.tabs] == ["Counts & totals", "Notes"]
     assert dict(book.rows(book.tabs[0][1])) == {
         1: [" NA ", None, "rich text"],
@@ -57,7 +62,7 @@ def test_damage_anywhere_raises_only_errors_that_are_caught():
         damaged = bytearray(intact)
         damaged[place] ^= flipped_bits
         try:
-            book = Workbook(bytes(damaged))
+            book = Workbook(BytesIO(damaged))
             list(book.rows(book.tabs[0][1]))
         except DECODE_ERRORS:
             n_noticed += 1
@@ -67,7 +72,7 @@ def test_damage_anywhere_raises_only_errors_that_are_caught():
 def test_bad_files_are_set_aside_and_a_rerun_replaces_the_grid(spark, tmp_path):
     # Deliberately damaged files, made up for the test.
     good = workbook({"Data": [[], ["a"], [], [None, "b"], [None]], "Empty": []})
-    fails_late = workbook({"Fine": [["x"]], "Broken": sheet_xml([["y"]] * 3000)[:-30]})
+    fails_late = workbook({"Broken": sheet_xml([["y"]] * 3000)[:-30]})
     downloads = [
         (1, 7, "a/b_c *%~é", good),
         (2, 7, "pr", None),
@@ -112,12 +117,84 @@ def test_choice_of_tab(spark, choice, verdict):
     assert rows(verdicts, "status", "sheet_name", "n_rows", "n_cols") == bag(verdict)
 
 
-@pytest.mark.parametrize("choice", [TabChoice(None), TabChoice(0), TabChoice("Absent")])
-def test_a_broken_tab_makes_a_workbook_unreadable_whichever_is_wanted(spark, choice):
+def files_of(spark, *contents):
+    downloads = [(number, 1, "pr", content) for number, content in enumerate(contents)]
+    return WORKBOOKS.named(spark.createDataFrame(downloads, SCHEMAS["workbooks"]))
+
+
+@pytest.mark.parametrize(
+    ("choice", "statuses"),
+    [
+        (TabChoice(None), ["ok", "unreadable"]),
+        (TabChoice(0), ["ok"]),
+        (TabChoice("Broken"), ["unreadable"]),
+        (TabChoice("Absent"), ["no_sheet"]),
+    ],
+)
+def test_the_verdict_on_a_tab_is_the_same_whichever_tabs_are_wanted(spark, choice, statuses):
     # A deliberately damaged second tab, made up for the test.
-    content = workbook({"Fine": [["x"]], "Broken": sheet_xml([["y"]])[:-9]})
-    files = WORKBOOKS.named(spark.createDataFrame([(1, 1, "pr", content)], SCHEMAS["workbooks"]))
-    assert rows(DecodedWorkbooks(files, choice).verdicts(), "status") == bag(("unreadable",))
+    content = workbook({"Fine": [["x"]], "Broken": sheet_xml([["y"]] * 3000)[:-30]})
+    decoded = DecodedWorkbooks(files_of(spark, content), choice)
+    assert sorted(verdict.status for verdict in decoded.verdicts().collect()) == statuses
+    assert [row.cells for row in decoded.grid().collect()] == [["x"]] * statuses.count("ok")
+
+
+def test_an_unwanted_tab_is_not_even_fetched():
+    class Metered(BytesIO):
+        n_read = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.n_read += len(data)
+            return data
+
+    huge = [[str(n**9)] for n in range(30_000)]
+    file = Metered(workbook({"Huge": huge, "Wanted": [["x"]]}))
+    book = Workbook(file)
+    assert list(book.rows(book.tabs[1][1])) == [(0, ["x"])]
+    assert file.n_read < len(file.getvalue()) / 100
+
+
+def referring(*sheet):
+    """Rows whose numbers refer to shared strings."""
+    cell = {int: '<c t="s"><v>{}</v></c>', str: '<c t="str"><v>{}</v></c>', type(None): "<c/>"}
+    body = ("".join(cell[type(value)].format(value) for value in row) for row in sheet)
+    return f"<sheetData><row>{'</row><row>'.join(body)}</row></sheetData>"
+
+
+def test_tabs_as_tasks_and_joined_strings_decode_alike(spark, tmp_path):
+    strings = "".join(f"<si><t>{text}</t></si>" for text in ["--", "", *range(2, 500)])
+    merged = '<mergeCells><mergeCell ref="A1:B1"/></mergeCells>'
+    tabs = {
+        "Tall": referring(*([n, 0, None, "own", 0] for n in range(500))),
+        "Blank ends": referring([1, 1], [], [2, 1, 1], [1], [], [None, 1]),
+        "All blank": referring([], [1]),
+        "Merged": referring([2, 3, 4]) + merged,
+        "Inline": [["a"]],
+        "Empty": [],
+    }
+    # Deliberately damaged workbooks, made up for the test.
+    damaged = [workbook({"Data": referring([2], [ref])}, strings) for ref in (500, -1, 2**40)]
+    damaged += [workbook({"Data": [["a"]]}, strings[:-5])]
+    WORKBOOKS.land(files_of(spark, workbook(tabs, strings), *damaged), str(tmp_path))
+
+    def decoded(limit, choice=EVERY_TAB, **options):
+        with configured(spark, {MAX_MEMBER_BYTES: limit}):
+            books = DecodedWorkbooks(WORKBOOKS.find(spark, str(tmp_path)), choice, **options)
+        return rows(books.verdicts().drop("reason")), sorted(books.sheets().collect())
+
+    verdicts, sheets = decoded(10**6)
+    assert Counter(verdict[4] for verdict in verdicts) == {"ok": 6, "unreadable": 4}
+    assert [row.cells for row in sheets if row.sheet_name == "Blank ends"] == [[], [], ["2"]]
+    assert decoded(len(strings) + 200) == decoded(99) == (verdicts, sheets)
+
+    (tmp_path / "last").mkdir()
+    for number, content in ((8, workbook({"Data": referring([7])}, strings)), (9, damaged[0])):
+        (tmp_path / f"last/1_pr_{number}.xlsx").write_bytes(content)
+    for limit in (10**6, 99):
+        verdicts, (row,) = decoded(limit, TabChoice(), latest_only=True)
+        assert {verdict[3:5] for verdict in verdicts} == {(9, "unreadable"), (8, "ok")}
+        assert row.cells == ["7"]
 
 
 def test_downloads_under_their_own_names_are_published(spark, tmp_path, caplog):
@@ -253,6 +330,39 @@ def test_flow_chain_equals_sql(spark, sample_dir, sample_db, downloads):
     assert_matches_sql(workbooks.workbooks_to_flows(spark, sample_dir).toArrow(), sample_db, edges)
 
 
+def test_an_edition_equals_sql(spark, sample_dir, sample_db, downloads, tmp_path):
+    extract_with_sql(sample_db, {key: tab or [[]] for key, tab in latest_sheets(downloads).items()})
+
+    def per_release(table, *figures):
+        found = sample_db.sql(f"SELECT release_id, {', '.join(figures)} FROM {table} GROUP BY ALL")
+        return {release_id: values for release_id, *values in found.fetchall()}
+
+    expected = {}
+    for dataset in DATASETS:
+        own = f"WHERE stream = '{dataset.name}'", f"WHERE root = '{dataset.root}'"
+        loads = f"({SQL['resume_batch_extract']}) WHERE dataset = '{dataset.name}'"
+        statuses, sizes = per_release(loads, "max(status)"), per_release(dataset.table, "count(*)")
+        totals = per_release(f"({SQL['summarise_datasets']}) {own[0]}", "sum(value)")
+        nodes = per_release(f"({SQL['flow_nodes']}) {own[1]}", "count(*)")
+        colours = per_release(f"({SQL['flow_palette']}) {own[1]}", "count(*)")
+        edges = f"({SQL.get(f'build_flow_{dataset.name}')}) WHERE reconciled"
+        links = dataset.root and per_release(edges, "count(*)", "sum(if(level = 1, value, 0))")
+        for workbook_id, release, _, tabs, tab in (d for d in downloads if d[2] == dataset.name):
+            chart = [None] * 4
+            if release in (links or {}):
+                n_links, root_value = links[release]
+                chart = [*nodes[release], n_links, *colours.get(release, [0]), root_value]
+            held = (*sizes.get(release, [0]), *totals.get(release, [0]), *chart)
+            expected.setdefault((release, dataset.name), (None, "unreadable", *held))
+            if tabs:
+                status = statuses[release][0] if tab in tabs else "no_sheet"
+                expected[release, dataset.name] = (workbook_id, status, *held)
+
+    WORKBOOKS.land(read_table(spark, sample_dir, "workbooks"), f"{tmp_path}/source")
+    edition = publish_edition(spark, f"{tmp_path}/source", f"{tmp_path}/site")
+    assert rows(edition.contents()) == bag(*((*key, *rest) for key, rest in expected.items()))
+
+
 def test_workbook_stream_equals_sql(spark, sample_dir, sample_db, downloads):
     expected, sheets = {}, {}
     for workbook_id, _, dataset, tabs, tab in downloads:
