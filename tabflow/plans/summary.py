@@ -12,14 +12,30 @@ from tabflow.operators.summary import (
     SUMMARY_KEYS,
     conform_records,
     unify,
+    unify_exactly,
     yearly_load,
     yearly_totals,
 )
 from tabflow.runtime import materialise, materialise_measured, run_together
 from tabflow.sources.downloads import FACT_FILES
-from tabflow.sources.fact_files import FACT_COLUMNS, FactFiles, input_report, malformed, well_formed
-from tabflow.sources.formats import read_csv, store_parquet, write_csv, write_json
+from tabflow.sources.fact_files import (
+    FACT_COLUMNS,
+    PROBLEM,
+    FactFiles,
+    input_report,
+    malformed,
+    well_formed,
+)
+from tabflow.sources.formats import (
+    as_stored,
+    read_csv,
+    store_parquet,
+    write_csv,
+    write_json,
+    write_parquet,
+)
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.replacement import published_path, replacing
 from tabflow.sources.tables import TABLE_NAMES, read_fact_tables, schema_of
 
 logger = logging.getLogger(__name__)
@@ -30,8 +46,12 @@ SUMMARY_COLUMNS = (*SUMMARY_KEYS, "value")
 def summarise_tables(
     spark: SparkSession, folder: str, output: str, names: str = TABLE_NAMES
 ) -> DataFrame:
-    """Run :func:`summarise` on a folder's fact tables. Missing ones are skipped with a warning."""
-    return summarise(spark, read_fact_tables(spark, folder, names=names), output)
+    """Run :func:`summarise` on a folder's fact tables.
+
+    Missing tables are skipped with a warning, and unusable CSV records go to the quarantine.
+    """
+    with replacing(spark, output) as draft:
+        return summarise(spark, read_fact_tables(spark, folder, names=names, output=draft), draft)
 
 
 def summarise(spark: SparkSession, tables: Mapping[Dataset, DataFrame], output: str) -> DataFrame:
@@ -45,7 +65,7 @@ def summarise(spark: SparkSession, tables: Mapping[Dataset, DataFrame], output:
 
     counts = ["n_rows", *(f"IF(stream = '{dataset.name}', n_loaded, 0)" for dataset in tables)]
     load, (n_kept, *n_loaded) = materialise_measured(
-        yearly_load(unify(tables)), *(f"coalesce(sum({count}), 0)" for count in counts)
+        yearly_load(unify_exactly(tables)), *(f"coalesce(sum({count}), 0)" for count in counts)
     )
     for dataset, n_rows in zip(tables, n_loaded):
         logger.info("Loaded %d rows of %s", n_rows, dataset.table)
@@ -63,16 +83,17 @@ def summarise_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     dating = ("year", "year_month", "has_year", "has_year_month")
     sums = materialise(
         files.records()
-        .groupBy("file", *FACT_FILES.keys, *dating, "total_flag", "reason", "record")
-        .agg(F.sum("value").alias("value"), F.count("*").alias("n_records"))
+        .groupBy("file", *FACT_FILES.keys, *dating, "total_flag", *PROBLEM)
+        .agg(F.sum("value").alias("value"))
     )
     totals = yearly_totals(conform_records(well_formed(sums), DATASETS))
-    summary, *_ = run_together(
-        spark,
-        lambda: _write_summary(materialise(totals), output),
-        partial(quarantine, malformed(sums, "n_records"), output, "records"),
-        partial(_warn_about_gaps, files, f"{output}/missing_inputs.json"),
-    )
+    with replacing(spark, output) as draft:
+        summary, *_ = run_together(
+            spark,
+            lambda: _write_summary(materialise(totals), draft),
+            partial(quarantine, malformed(sums), draft, "records"),
+            partial(_warn_about_gaps, files, f"{draft}/missing_inputs.json"),
+        )
     return summary
 
 
@@ -83,12 +104,33 @@ def load_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """
     records = materialise(FactFiles(spark, folder).records())
     facts = well_formed(records).select(*FACT_FILES.keys, *FACT_COLUMNS)
-    stored, _ = run_together(
-        spark,
-        partial(store_parquet, facts, f"{output}/facts.parquet"),
-        partial(quarantine, malformed(records), output, "records"),
+    with replacing(spark, output) as draft:
+        run_together(
+            spark,
+            partial(write_parquet, facts, f"{draft}/facts.parquet"),
+            partial(quarantine, malformed(records), draft, "records"),
+        )
+    return as_stored(facts, f"{output}/facts.parquet")
+
+
+def recover_records(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Work off the records that :func:`load_files` sets aside, and return the verdict on each.
+
+    Those that :meth:`FactFiles.recoveries` can save are written as ``recovered.parquet`` under
+    ``output``. The others make up the new ``quarantine/records.json``.
+    """
+    verdicts, (n_records, n_recovered) = materialise_measured(
+        FactFiles(spark, folder).recoveries(), "count(*)", "count_if(recovered)"
     )
-    return stored
+    saved = verdicts.where("recovered").drop("file", "recovered", "record")
+    with replacing(spark, output) as draft:
+        run_together(
+            spark,
+            partial(write_parquet, saved, f"{draft}/recovered.parquet"),
+            partial(quarantine, malformed(verdicts.where("NOT recovered")), draft, "records"),
+        )
+    logger.info("Recovered %d of %d malformed records", n_recovered, n_records)
+    return verdicts.drop("file", "record")
 
 
 def unify_tables(spark: SparkSession, folder: str, path: str) -> DataFrame:
@@ -120,5 +162,5 @@ def _warn_about_gaps(files: FactFiles, path: str) -> None:
             "%d expected files are missing or empty and %d lack columns; see %s",
             n_absent,
             n_incomplete,
-            path,
+            published_path(path),
         )

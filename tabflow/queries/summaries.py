@@ -7,6 +7,7 @@ from tabflow.operators.summary import rank_streams, release_profiles, unify, yea
 from tabflow.plans.summary import (
     load_files,
     publish_csv,
+    recover_records,
     summarise_files,
     summarise_tables,
     unify_tables,
@@ -33,6 +34,11 @@ def scan_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_files(spark, *_land(spark, data_dir))
 
 
+def recover_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed record of those files with its fault, and its facts if they can be saved."""
+    return recover_records(spark, *_land(spark, data_dir))
+
+
 def missing_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fact files each release lacks, and which columns of a summary its files lack."""
     files = read_table(spark, data_dir, "fact_files")

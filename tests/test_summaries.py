@@ -13,13 +13,20 @@ import pytest
 
 from tabflow.datasets import ASYLUM, BY_NAME, CHARTED, HC, IMP, PR
 from tabflow.operators.summary import unify, yearly_totals
-from tabflow.plans.summary import publish_csv, summarise_files, summarise_tables, unify_tables
+from tabflow.plans.summary import (
+    load_files,
+    publish_csv,
+    recover_records,
+    summarise_files,
+    summarise_tables,
+    unify_tables,
+)
 from tabflow.queries import flows, summaries
 from tabflow.queries.plain_sql import plain_sql
 from tabflow.sources.csv_files import CsvFiles, field
 from tabflow.sources.fact_files import LABEL_COLUMNS
 from tabflow.sources.formats import write_parquet
-from tabflow.sources.tables import SCHEMAS
+from tabflow.sources.tables import SCHEMAS, read_facts
 from tests.support.compare import assert_matches_sql, bag, csv_records, json_records, rows
 
 # Deliberately malformed files, made up for the test.
@@ -33,6 +40,7 @@ AWKWARD_FILES = [
     "year_month,total_flag,value\n2021-01,TRUE,1\n2021-02,false,2\n21-02,,3\n2021-03,no,4\n,,5\n",
     "year,month,value\n2020,1,1.5\n2020, 1,5\n2020,1,1234567890\n-0.0,1,-7\n2020,1,+5\n",
     'Year, value,"a,b"\n1,2,3\n',
+    'value,total_flag,year\n" 1,200 ",,1\n--,True\n1e15\n-.5e1,no,1\nx,,y\n7,maybe\n1d,,\n',
     'study_level,value\n"' + 'long ""text"",\n' * 5000 + '",7\n',
 ]
 
@@ -92,12 +100,9 @@ def test_one_large_file_with_quoted_line_breaks_is_cut_by_many_tasks(spark, tmp_
         file.write('3000,six" nail\n3001,"never closed\n3002,last')
     records += [["3000", 'six" nail'], ["3001", '"never closed'], ["3002", "last"]]
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 8000)
-    try:
-        assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
-        found = CsvFiles(spark, str(path)).records(["place", "label"]).select(field(0), field(1))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = CsvFiles(spark, str(path)).records(["place", "label"]).select(field(0), field(1))
+    tasks = rows(found.selectExpr("spark_partition_id()"))
+    assert len(tasks) == spark.sparkContext.defaultParallelism
     assert rows(found) == bag(*map(tuple, records))
 
 
@@ -175,6 +180,68 @@ def test_file_summary_quarantines_and_warns(spark, tmp_path, caplog):
     assert "5 expected files are missing or empty and 1 lack columns" in caplog.text
 
 
+@pytest.mark.parametrize("fixtures", [[], ["tiny_tasks"]], ids=["whole", "split"])
+def test_recovery_equals_pythons_csv_reader(spark, files_dir, request, fixtures):
+    for name in fixtures:
+        request.getfixturevalue(name)
+    whole, number = r"-?[0-9]{1,9}(\.0)?", r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    rules = {"year": whole, "month": whole, "total_flag": "(?i)true|false", "value": whole}
+    expected = Counter()
+    for file in pq.read_table(f"{files_dir}/fact_files.parquet").to_pylist():
+        text = io.StringIO((file["content"] or "").removeprefix("\ufeff"), newline="")
+        header, *lines = [line for line in csv.reader(text) if line] or [None]
+        for record_no, line in enumerate(lines, 1):
+            fields = {name: text for name, text in zip(header, line) if text}
+            faults = ["long"] * (len(line) > len(header)) + ["short"] * (len(line) < len(header))
+            faults += [n for n in rules if n in fields and not re.fullmatch(rules[n], fields[n])]
+            is_saved, facts = set(faults) <= {"short", "value"}, [None] * 12
+            if is_saved:
+                amount = fields.get("value", "").replace(",", "").strip()
+                amount = float(amount) if re.fullmatch(number, amount) else 0
+                flag = {"true": True, "false": False}.get(fields.get("total_flag", "").lower())
+                period = (n in fields and int(float(fields[n])) for n in ("year", "month"))
+                facts = [*map(fields.get, LABEL_COLUMNS), flag, fields.get("year_month")]
+                facts += [None if part is False else part for part in period]
+                facts += [amount if abs(amount) < 1e15 else 0]
+            if faults:
+                key = file["release_id"], file["dataset"], record_no
+                expected[*key, faults[0], is_saved, *facts] += 1
+    assert len({row[3:5] for row in expected}) == 7
+    assert rows(summaries.recover_quarantined_records(spark, files_dir)) == expected
+
+
+def test_recovery_leaves_only_the_hopeless_in_quarantine(spark, tmp_path):
+    # Deliberately malformed records, made up for the test.
+    lines = ["category_1,year,value", '"A\nB",2020,5', "", "C,2020", 'D,2020,"1,200.5"', "E,x,5"]
+    (tmp_path / "1_pr.csv").write_text("\n".join(lines))
+    output = tmp_path / "output"
+    load_files(spark, str(tmp_path), str(output))
+    assert len(json_records(output / "quarantine/records.json")) == 3
+
+    for _ in range(2):
+        recover_records(spark, str(tmp_path), str(output))
+    saved = spark.read.parquet(f"{output}/recovered.parquet")
+    assert rows(saved, "record_no", "category_1", "value") == bag((2, "C", 0), (3, "D", 1200.5))
+    (left,) = json_records(output / "quarantine/records.json")
+    assert (left["file"], left["record_no"], left["reason"]) == ("1_pr.csv", 4, "year")
+    assert spark.read.parquet(f"{output}/facts.parquet").count() == 1
+
+
+def test_a_table_with_short_and_broken_records_is_still_summarised(spark, tmp_path):
+    # Deliberately malformed records, made up for the test.
+    lines = ["year,value,total_flag", "2020,5,false", "2020,7", "2020,1,false,x", "MMXX,1,false"]
+    (tmp_path / "facts_imp.csv").write_text("\n".join(lines))
+    summary = summarise_tables(spark, str(tmp_path), str(tmp_path))
+    assert rows(summary) == bag((0, "imp", 2020, 12))
+    set_aside = json_records(tmp_path / "quarantine/facts_imp_records.json")
+    assert {record["record_no"]: record["reason"] for record in set_aside} == {
+        3: "4 fields, but the header has 3",
+        4: "year is malformed",
+    }
+    with pytest.raises(Exception, match="4 fields, but the header has 3"):
+        read_facts(spark, f"{tmp_path}/facts_imp.csv").collect()
+
+
 def test_published_csv_loses_nothing(spark, tmp_path):
     texts = [" a\t", "a,b", '"', '""', 'a\\"', "\\", "\r", "a\r\n\nb", "nan", "#x"]
     texts += ["é\U0001f600", None]
