@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 from tabflow.datasets import BY_NAME, CHARTED, DATASETS
 from tabflow.errors import DataError
 from tabflow.operators.slices import ALL, Selection
-from tabflow.plans import charts, extract, flows, summary, workbooks
+from tabflow.plans import charts, editions, extract, flows, summary, workbooks
 from tabflow.plans.published_charts import PublishedCharts
 from tabflow.session import build_session
+from tabflow.sources.decoding import TabChoice
 from tabflow.sources.quarantine import quarantine
 from tabflow.sources.tables import TABLE_NAMES, read_fact_tables, read_table
-from tabflow.sources.workbooks import DATA_TABS, TabChoice
+from tabflow.sources.workbooks import DATA_TABS
 from tabflow.streaming.sheets import workbook_job
 
 logger = logging.getLogger(__name__)
@@ -54,6 +55,17 @@ def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
         summary.summarise_tables(spark, args.source, args.output, args.names)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save what can be saved of the malformed records in a folder of fact CSV files."""
+    summary.recover_records(spark, args.source, args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild facts, summary and charts from a folder of workbooks, as one edition."""
+    manifest = workbooks.read_manifest(spark, args.manifest) if args.manifest else None
+    editions.publish_edition(spark, args.source, args.output, manifest=manifest, strict=args.strict)
+
+
 def _flows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, check and export the flow graphs of one fact table, or of a folder of files."""
     options = {"drop_totals": not args.keep_totals, "strict": args.strict}
@@ -114,7 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tab", type=_tab, help="name or position from 0; default: the usual")
     command.add_argument("--no-trim", action="store_true", help="keep rows below the grand total")
     command.add_argument("--strict", action="store_true", help="fail on a rejected sheet")
-    command.add_argument("--manifest", help="a table of path, release_id, dataset and workbook_id")
+    manifest = {"help": "a table of path, release_id, dataset and workbook_id"}
+    command.add_argument("--manifest", **manifest)
     command.add_argument("--published", action="store_true", help="write the published layout")
 
     files = {"action": "store_true", "help": "read <release_id>_<dataset>.csv files"}
@@ -122,6 +135,12 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--files", **files)
     source.add_argument("--names", default=TABLE_NAMES, help="table names, {} being the dataset")
 
+    add(_recover)
+
+    command = add(_publish)
+    command.add_argument("--manifest", **manifest)
+    command.add_argument("--strict", action="store_true", help="fail on a bad sheet or graph")
+
     command = add(_flows)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--dataset", choices=[kind.name for kind in CHARTED])
