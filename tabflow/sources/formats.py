@@ -77,7 +77,8 @@ def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def as_stored(frame: DataFrame, path: str) -> DataFrame:
     """The Parquet table at ``path`` that ``frame`` was written to."""
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    names = ("`" + name.replace("`", "``") + "`" for name in frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*names)
 
 
 @contextmanager
