@@ -8,7 +8,8 @@ shuffled than there are words. Repeats are then narrowed down and verified in th
 2. A stretch whose windows all equal those of an earlier stretch is a repeat as a whole.
 3. Where different stretches share a symbol, the earliest of each is compared window by window.
 
-Two windows count as equal when they have the same symbol and the same 64-bit hash of all words.
+Symbols only reveal candidates. Stretches and windows count as equal when 128 bits of the SHA-256 of
+their text are, which is as good as comparing the text at a twentieth of its size.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import from_records, ranges, run_offsets, slide, sums
+from tabflow.llm.arrays import from_records, ranges, run_offsets, sums
 from tabflow.llm.corpus import Corpus, text
 from tabflow.llm.recompression import MAX_WINDOW, window_symbols
 from tabflow.llm.spans import SPANS, merge_spans
@@ -29,6 +30,8 @@ from tabflow.operators.joins import join_groups
 from tabflow.runtime import materialise_as_table, materialise_lookup
 
 _AFTER_ALL_IDS = (1 << 63) - 1
+_DIGEST = ["digest_high", "digest_low"]
+_PASSAGE = "doc_key long, holder long, digest_high long, digest_low long, start long"
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, keep_layout: bool = True) -> DataFrame:
@@ -56,18 +59,17 @@ def remove_repeats(docs: DataFrame, width: int = 50, keep_layout: bool = True) -
 
 def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """The spans of words to remove. Until the last step, a span is a range of window starts."""
-    schema = "doc_key long, holder long, symbol long, content long, start long, end long"
+    schema = f"{_PASSAGE}, end long, symbol long"
     stretches = materialise_as_table(map_texts(texts, partial(_stretches, width=width), schema))
-    varies = (F.min("content") < F.max("content")).alias("varies")
-    shared = materialise_as_table(_with_first(stretches, ["symbol"], varies).drop("is_first"))
+    varies = F.expr(" OR ".join(f"min({half}) < max({half})" for half in _DIGEST)).alias("varies")
+    shared = _with_first(stretches, ["symbol"], varies).drop("is_first", "symbol")
 
-    judged = _with_first(shared, ["symbol", "content"], keep_unshared=True)
+    judged = _with_first(materialise_as_table(shared), _DIGEST, keep_unshared=True)
     judged = materialise_as_table(judged.select("doc_key", "start", "end", "is_first", "varies"))
     doubtful = materialise_lookup(merge_spans(judged.where("is_first AND varies")))
 
-    schema = "doc_key long, holder long, symbol long, content long, start long"
-    windows = map_texts(texts.join(doubtful, "doc_key"), partial(_windows, width=width), schema)
-    windows = _with_first(materialise_as_table(windows), ["symbol", "content"])
+    windows = map_texts(texts.join(doubtful, "doc_key"), partial(_windows, width=width), _PASSAGE)
+    windows = _with_first(materialise_as_table(windows), _DIGEST)
     windows = windows.withColumn("end", F.col("start") + 1)
     repeats = judged.unionByName(windows, allowMissingColumns=True).where("NOT is_first")
     return merge_spans(repeats.select("doc_key", "start", (F.col("end") + width - 1).alias("end")))
@@ -90,29 +92,25 @@ def _with_first(
 
 def _stretches(chunk: pa.RecordBatch, width: int) -> Columns:
     words = Words(chunk["text"])
-    hashes, starts = words.hashes(), words.window_starts(width)
-    symbols = window_symbols(hashes, width)[starts]
+    starts = words.window_starts(width)
+    symbols = window_symbols(words.hashes(), width)[starts]
     offsets = run_offsets(symbols, words.text_of(starts))
-    first = offsets[:-1]
-    content = sums(slide(hashes, width)[starts], offsets)
-    rows = _describe(chunk, words, starts[first], symbols[first], content)
-    return {**rows, "end": rows["start"] + np.diff(offsets)}
+    first, n_windows = offsets[:-1], np.diff(offsets)
+    rows = _describe(chunk, words, starts[first], n_windows + width - 1)
+    return {**rows, "end": rows["start"] + n_windows, "symbol": symbols[first].view(np.int64)}
 
 
 def _windows(chunk: pa.RecordBatch, width: int) -> Columns:
     words = Words(chunk["text"])
-    hashes, starts = words.hashes(), _marked_words(chunk, words)
-    symbols, content = window_symbols(hashes, width), slide(hashes, width)
-    return _describe(chunk, words, starts, symbols[starts], content[starts])
+    return _describe(chunk, words, _marked_words(chunk, words), width)
 
 
-def _describe(chunk: pa.RecordBatch, words: Words, starts, symbols, content) -> Columns:
+def _describe(chunk: pa.RecordBatch, words: Words, starts: np.ndarray, n_words) -> Columns:
     rows = words.text_of(starts)
     return {
         "doc_key": chunk["doc_key"].take(rows),
         "holder": chunk["doc_id"].fill_null(_AFTER_ALL_IDS).take(rows),
-        "symbol": symbols.view(np.int64),
-        "content": content.view(np.int64),
+        **dict(zip(_DIGEST, words.digests(starts, n_words))),
         "start": starts - words.offsets[rows],
     }
 

@@ -1,5 +1,7 @@
 """Cut a column of texts into words and hash them, without a Python object per word."""
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,7 +69,10 @@ class Words:
         return np.searchsorted(self.offsets, words, side="right") - 1
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all bytes of each word, the same in every task."""
+        """A fast 64-bit hash of each word, the same in every task.
+
+        Words can be made up that collide, so it finds candidates but must not decide equality.
+        """
         blocks, lengths = eight_bytes(self.data), self.ends - self.starts
         heads = blocks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = combine(scramble(heads), lengths.view(np.uint64))
@@ -81,6 +86,15 @@ class Words:
         hashes[long] = combine(hashes[long], tails)
         return hashes
 
+    def digests(self, firsts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        """For stretches of words, 128 bits of the SHA-256 of their text, as two rows."""
+        everything = as_lists(self.strings(np.arange(len(self))), np.array([0, len(self)]))
+        spaced = pc.binary_join(everything, " ")[0].as_buffer().to_pybytes() + b" "
+        starts = offsets_of(self.ends - self.starts + 1)
+        spans = zip(starts[firsts].tolist(), starts[firsts + counts].tolist())
+        digests = b"".join([sha256(spaced[start:end]).digest() for start, end in spans])
+        return np.frombuffer(digests, np.int64).reshape(-1, 4)[:, :2].T.copy()
+
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every ``width`` consecutive words that lie in one text."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))

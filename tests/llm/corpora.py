@@ -15,6 +15,9 @@ CLASHING_NAMES = (
     " shard slot band before total"
 ).split()
 
+# Two words, made up for the tests, that have the same fast hash.
+COLLIDING = ("37061", "!b3xeew[")
+
 
 def lower(text: str | None) -> str:
     return (text or "").translate(_LOWER)

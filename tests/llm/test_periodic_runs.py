@@ -8,7 +8,7 @@ import pytest
 
 from tabflow.llm.periodic_runs import collapse_runs
 from tabflow.llm.periods import find_runs, name_grams, seeds
-from tests.llm.corpora import documents, odd_rows, prose, spaced_words
+from tests.llm.corpora import COLLIDING, documents, odd_rows, prose, spaced_words
 from tests.llm.plain_runs import kept_words, plain_runs
 
 
@@ -80,7 +80,7 @@ def test_odd_rows_equal_the_plain_search(spark):
         (23, f"start {loop} {loop}\n{loop} end"),
         (24, loop),
         (25, loop),
-        (None, "37061 !b3xeew[ " * 30),
+        (None, " ".join(COLLIDING * 30)),
     ]
     expected = Counter()
     for doc_id, text, *_ in rows:

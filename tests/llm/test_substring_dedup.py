@@ -4,13 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabflow.llm import plain_sql, queries
 from tabflow.llm.arrays import scramble
 from tabflow.llm.recompression import window_symbols
 from tabflow.llm.substring_dedup import remove_repeats
-from tests.llm.corpora import documents, edited, odd_rows, prose, spaced_words
+from tabflow.llm.words import Words
+from tests.llm.corpora import COLLIDING, documents, edited, odd_rows, prose, spaced_words
 from tests.support.compare import assert_matches_sql, rows
 
 
@@ -86,3 +88,11 @@ def test_the_rest_keeps_its_layout(spark):
 def test_sample_matches_plain_sql(spark, sample_dir, sample_db):
     result = queries.repeated_passages(spark, sample_dir).toArrow()
     assert_matches_sql(result, sample_db, plain_sql.REPEATED_PASSAGES)
+
+
+def test_words_with_equal_hashes_stay_apart(spark):
+    assert len(set(Words(pa.array(COLLIDING)).hashes())) == 1
+    texts = [f"{word} " * 50 for word in (*COLLIDING, COLLIDING[1])]
+    texts += [f"{prose(1, 60)} {word} {prose(2, 40)}" for word in COLLIDING]
+    rest = remove_repeats(documents(spark, list(enumerate(texts))))
+    assert rows(rest, "doc_id", "n_removed") == Counter(enumerate([0, 0, 50, 0, 60]))
