@@ -34,13 +34,13 @@ MAX_DEPTH = 6
 _START, _END = b"\xfe", b"\xff"
 
 
-def byte_events(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The events of each text's lower-cased words, joined by single spaces, and of its end."""
-    data, offsets = text_bytes(Words(texts, lower=True).joined(), _START * depth, _END)
+def byte_events(words: Words, depth: int) -> tuple[pa.Array, np.ndarray]:
+    """The events of each text's words, joined by single spaces, and of its end."""
+    data, offsets = text_bytes(words.joined(), _START * depth, _END)
     is_event = np.ones(len(data), bool)
-    is_event[ranges(offsets[1:] - depth, np.full(len(texts), depth))] = False
+    is_event[ranges(offsets[1:] - depth, np.full(len(words.counts), depth))] = False
     events = (eight_bytes(data) & np.uint64((1 << 8 * (depth + 1)) - 1))[is_event]
-    return events.view(np.int64), offsets_of(np.diff(offsets) - depth)
+    return pa.array(events.view(np.int64)), offsets_of(np.diff(offsets) - depth)
 
 
 def weigh_events(counts: DataFrame, depth: int) -> DataFrame:

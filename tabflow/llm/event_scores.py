@@ -1,11 +1,12 @@
-"""The two corpus passes of a count-based language model.
+"""The two corpus passes of count-based language models, shared by all models that are wanted.
 
-A model sees a text as a list of events, each a 64-bit integer: a word, or a byte in its context.
+A model sees a text as a list of events: words, or bytes in their context packed into integers.
 The first pass counts all events of the corpus, the model gives each distinct one a probability,
-and the second pass sums those per document. No event is pruned, however rare.
+and the second pass sums those per document. No event is pruned, however rare, and none is hashed.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -13,100 +14,135 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import as_lists, run_offsets, sums
+from tabflow.llm.arrays import as_lists, sums
 from tabflow.llm.corpus import text
 from tabflow.llm.frequencies import most_frequent
 from tabflow.llm.tasks import chunks
+from tabflow.llm.words import Words
+from tabflow.operators.stacking import union_all
 from tabflow.runtime import materialise_as_table
 
-# Turns texts into their events and the offsets of each text's events.
-Events = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
-# The most events whose probabilities are sent to every executor, at 17 bytes each.
+# The most events of a model whose probabilities are sent to every executor, and their largest size.
 MAX_FREQUENT_EVENTS = 1_000_000
+_MAX_LISTED_BYTES = 32
 
 # A task merges the counts it holds at this many rows, and hands them on if half remain.
-_HELD_COUNTS = 1_000_000
-_COUNT_COLUMNS = ["event", "n_all", "n_train"]
+_HELD_COUNTS = 600_000
+_COUNTS = ("n_all", "n_train")
+_TOTALS = ("n_events", "n_known", "score")
+
+
+@dataclass(frozen=True)
+class EventKind:
+    """What one model counts: values of the SQL type ``data_type``."""
 
+    name: str
+    data_type: str
+    # Turns the lower-cased words of some texts into events, and the offsets of each text's events.
+    find: Callable[[Words], tuple[pa.Array, np.ndarray]]
 
-def count_events(docs: DataFrame, training: Column, events_of: Events) -> DataFrame:
-    """Per distinct ``event``: ``n_all`` in all rows, and ``n_train`` where ``training`` is true."""
+
+def count_events(docs: DataFrame, training: Column, kinds: Sequence[EventKind]) -> list[DataFrame]:
+    """Per kind and distinct ``event``: ``n_all``, and ``n_train`` where ``training`` is true."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: dict[str, list[pa.Table]] = {kind.name: [] for kind in kinds}
         for chunk in chunks(batches):
-            for trains in (True, False):
-                texts = chunk["text"].filter(np.asarray(chunk["trains"]) == trains)
-                events, counts = np.unique(events_of(texts)[0], return_counts=True)
-                held.append(np.stack([events, counts, counts * trains]))
-            if sum(part.shape[1] for part in held) > _HELD_COUNTS:
-                held = [_merge_counts(held)]
-                if held[0].shape[1] > _HELD_COUNTS // 2:
-                    yield pa.record_batch(list(held.pop()), _COUNT_COLUMNS)
-        if held:
-            yield pa.record_batch(list(_merge_counts(held)), _COUNT_COLUMNS)
+            words = Words(chunk["text"], lower=True)
+            for kind in kinds:
+                held[kind.name].append(_count_chunk(*kind.find(words), np.asarray(chunk["trains"])))
+            for name, tables in held.items():
+                if sum(map(len, tables)) > _HELD_COUNTS:
+                    yield from _merge_counts(held, name, keep=_HELD_COUNTS // 2)
+        for name in filter(held.get, held):
+            yield from _merge_counts(held, name, keep=0)
 
     rows = docs.select(text(), F.coalesce(training, F.lit(False)).alias("trains"))
-    partial = rows.mapInArrow(count, "event long, n_all long, n_train long")
-    return partial.groupBy("event").agg(*(F.sum(name).alias(name) for name in _COUNT_COLUMNS[1:]))
-
-
-def _merge_counts(parts: list[np.ndarray]) -> np.ndarray:
-    """Merge sorted rows of events, each with two rows of counts below it."""
-    events, *counts = np.hstack(parts)
-    order = np.argsort(events, kind="stable")
-    offsets = run_offsets(events[order])
-    return np.stack([events[order[offsets[:-1]]], *(sums(row[order], offsets) for row in counts)])
+    events = ", ".join(f"{kind.name} {kind.data_type}" for kind in kinds)
+    counts = rows.mapInArrow(count, f"{events}, n_all long, n_train long")
+    counts = counts.groupBy(*(kind.name for kind in kinds))
+    counts = materialise_as_table(counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    return [counts.select(F.col(kind.name).alias("event"), *_COUNTS).dropna() for kind in kinds]
+
+
+def _count_chunk(events: pa.Array, offsets: np.ndarray, trains: np.ndarray) -> pa.Table:
+    encoded = events.dictionary_encode()
+    cases = 2 * encoded.indices.to_numpy() + np.repeat(trains, np.diff(offsets))
+    n_other, n_train = np.bincount(cases, minlength=2 * len(encoded.dictionary)).reshape(-1, 2).T
+    return pa.table([encoded.dictionary, n_other + n_train, n_train], ["event", *_COUNTS])
+
+
+def _merge_counts(held: dict[str, list[pa.Table]], name: str, keep: int) -> list[pa.RecordBatch]:
+    """Merge one kind's counts. If more than ``keep`` remain, hand them on in its column."""
+    groups = pa.concat_tables(held[name]).group_by("event", use_threads=False)
+    merged = groups.aggregate([(count, "sum") for count in _COUNTS])
+    merged = merged.rename_columns({f"{count}_sum": count for count in _COUNTS})
+    if len(merged) <= keep:
+        held[name][:] = [merged]
+        return []
+    held[name][:] = [merged.schema.empty_table()]
+    events = {kind: pa.nulls(len(merged), tables[0]["event"].type) for kind, tables in held.items()}
+    columns = events | {name: merged["event"]} | {count: merged[count] for count in _COUNTS}
+    return pa.table(columns).to_batches(1 << 16)
 
 
 def sum_scores(
-    texts: DataFrame, model: DataFrame, events_of: Events, max_frequent: int
+    texts: DataFrame, models: Mapping[EventKind, DataFrame], max_frequent: int
 ) -> DataFrame:
-    """Per document: ``doc_key``, ``doc_id``, ``n_events``, ``n_known`` and ``score``.
+    """Per document: ``doc_key``, ``doc_id``, and a struct of totals under each kind's name.
 
-    ``model`` is a stored result of :func:`count_events` with a column ``log10_p``. Its most
-    frequent events, ``max_frequent`` at most, are broadcast and summed where the text is read.
-    The others are joined, and being the rare ones they cannot overload a task.
+    The totals are ``n_events``, ``n_known`` and ``score``. A model is a stored result of
+    :func:`count_events` with a column ``log10_p``. Its most frequent events, ``max_frequent`` at
+    most, are broadcast and summed where the text is read. The others, which are rare or very long,
+    are joined.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_events(model, max_frequent))
+    frequent = {kind.name: _frequent_events(model, max_frequent) for kind, model in models.items()}
+    kinds, frequent = list(models), texts.sparkSession.sparkContext.broadcast(frequent)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, log10_p, is_known = frequent.value
-        index = pd.Index(listed)
-        # An event that is not listed gets position -1, and so the appended neutral values.
-        log10_p, is_known = np.append(log10_p, 0), np.append(is_known, False)
+        lists = {kind: _FrequentEvents(frequent.value[kind.name]) for kind in kinds}
         for chunk in chunks(batches):
-            events, offsets = events_of(chunk["text"])
-            found = index.get_indexer(events)
-            rare = np.flatnonzero(found < 0)
-            yield pa.record_batch(
-                {
-                    "doc_key": chunk["doc_key"],
-                    "doc_id": chunk["doc_id"],
-                    "n_events": np.diff(offsets),
-                    "n_known": sums(is_known[found], offsets),
-                    "score": sums(log10_p[found], offsets),
-                    "rare": as_lists(events[rare], np.searchsorted(rare, offsets)),
-                }
-            )
-
-    totals = "doc_key long, doc_id long, n_events long, n_known long, score double"
-    partial = materialise_as_table(texts.mapInArrow(score, f"{totals}, rare array<long>"))
-    rare = partial.select("doc_key", F.explode("rare").alias("event")).join(model, "event")
-    known = (F.col("n_train") > 0).cast("long").alias("n_known")
-    rare = rare.select("doc_key", known, F.col("log10_p").alias("score"))
-    return (
-        partial.drop("rare")
-        .unionByName(rare, allowMissingColumns=True)
-        .groupBy("doc_key")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            *(F.sum(name).alias(name) for name in ("n_events", "n_known", "score")),
-        )
+            words = Words(chunk["text"], lower=True)
+            totals = {kind.name: lists[kind].score(*kind.find(words)) for kind in kinds}
+            yield pa.record_batch({name: chunk[name] for name in ("doc_key", "doc_id")} | totals)
+
+    fields = "n_events: long, n_known: long, score: double"
+    structs = (f"{kind.name} struct<{fields}, rare: array<{kind.data_type}>>" for kind in kinds)
+    scored = texts.mapInArrow(score, ", ".join(["doc_key long, doc_id long", *structs]))
+    scored = materialise_as_table(scored)
+
+    parts = [scored.withColumns({kind.name: F.col(kind.name).dropFields("rare") for kind in kinds})]
+    own = F.expr("struct(0L AS n_events, bigint(n_train > 0) AS n_known, log10_p AS score)")
+    for kind, model in models.items():
+        rare = scored.select("doc_key", F.explode(f"{kind.name}.rare").alias("event"))
+        parts.append(rare.join(model, "event").select("doc_key", own.alias(kind.name)))
+    totals = (
+        F.struct(*(F.sum(f"{kind.name}.{name}").alias(name) for name in _TOTALS)).alias(kind.name)
+        for kind in kinds
     )
+    documents = union_all(parts, fill_missing=True).groupBy("doc_key")
+    return documents.agg(F.max("doc_id").alias("doc_id"), *totals)
+
 
+def _frequent_events(model: DataFrame, most: int) -> pa.Table:
+    short = model.where(F.octet_length(F.col("event").cast("string")) <= _MAX_LISTED_BYTES)
+    listed = most_frequent(short, "n_all", most)
+    return listed.selectExpr("event", "log10_p", "n_train > 0 AS is_known").toArrow()
 
-def _frequent_events(model: DataFrame, most: int) -> tuple[np.ndarray, ...]:
-    listed = most_frequent(model, "n_all", most).select("event", "log10_p", F.col("n_train") > 0)
-    return tuple(column.to_numpy() for column in listed.toArrow().columns)
+
+class _FrequentEvents:
+    def __init__(self, listed: pa.Table):
+        self._index = pd.Index(listed["event"].to_numpy())
+        # An event that is not listed gets position -1, and so the appended neutral values.
+        self._log10_p = np.append(listed["log10_p"], 0)
+        self._is_known = np.append(listed["is_known"].to_numpy(), False)
+
+    def score(self, events: pa.Array, offsets: np.ndarray) -> pa.StructArray:
+        """Each text's totals over the listed events, and its ``rare`` ones."""
+        encoded = events.dictionary_encode()
+        found = self._index.get_indexer(np.asarray(encoded.dictionary))[encoded.indices]
+        rare = np.flatnonzero(found < 0)
+        summed = (sums(values[found], offsets) for values in (self._is_known, self._log10_p))
+        rare_events = as_lists(events.take(rare), np.searchsorted(rare, offsets))
+        fields = [np.diff(offsets), *summed, rare_events]
+        return pa.StructArray.from_arrays(fields, [*_TOTALS, "rare"])

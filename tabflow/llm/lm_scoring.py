@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.context_tree import BRANCH_DEPTH, MAX_DEPTH, byte_events, weigh_events
 from tabflow.llm.corpus import Corpus, text
-from tabflow.llm.event_scores import MAX_FREQUENT_EVENTS, count_events, sum_scores
+from tabflow.llm.event_scores import MAX_FREQUENT_EVENTS, EventKind, count_events, sum_scores
 from tabflow.llm.words import Words
-from tabflow.runtime import materialise_as_table, measured_table
+from tabflow.runtime import materialise_as_table
 
-_END_TOKEN = 0
+# No word is empty.
+_END_TOKEN = ""
 
 
 def score_documents(
@@ -24,8 +25,9 @@ def score_documents(
 
     A text's tokens are its words between ASCII white space, with A to Z lower-cased, and one end.
     The model is context-tree weighting over their bytes, with contexts of up to ``depth`` bytes.
-    An add-one unigram model of the tokens, which are told apart by a 64-bit hash, is the baseline
-    to read it against. ``max_frequent`` bounds what is broadcast and changes no result.
+    An add-one unigram model of the tokens, which are compared as text, is the baseline to read it
+    against. The texts are read twice. ``max_frequent`` bounds what is broadcast and changes no
+    result.
 
     Returns ``doc_id`` and
 
@@ -41,40 +43,31 @@ def score_documents(
     """
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}, not {depth}")
-    corpus = Corpus(docs)
-    texts = corpus.distinct(text())
-
-    events_of = partial(byte_events, depth=depth)
-    counts = materialise_as_table(count_events(docs, training, events_of))
-    model = materialise_as_table(weigh_events(counts, depth))
-    scores = sum_scores(texts, model, events_of, max_frequent).select(
-        "doc_key",
-        "doc_id",
-        "score",
-        F.col("n_events").alias("n_bytes"),
-        (-F.col("score") * math.log2(10) / F.col("n_events")).alias("bits_per_byte"),
+    kinds = (
+        EventKind("bytes", "long", partial(byte_events, depth=depth)),
+        EventKind("tokens", "string", _tokens),
     )
-    baseline = _unigram_scores(texts, count_events(docs, training, _tokens), max_frequent)
-    return corpus.per_row(scores.join(baseline, "doc_key"))
-
+    byte_counts, token_counts = count_events(docs, training, kinds)
+    n_all, n_distinct = token_counts.selectExpr("sum(n_train)", "count_if(n_train > 0)").first()
+    # One more word than the vocabulary has stands for all unseen ones.
+    chance = (F.col("n_train") + 1) / float((n_all or 0) + n_distinct + 1)
+    tree = materialise_as_table(weigh_events(byte_counts, depth))
+    models = dict(zip(kinds, (tree, token_counts.withColumn("log10_p", F.log10(chance)))))
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts, lower=True)
-    tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_TOKEN)
-    return tokens, words.offsets + np.arange(len(texts) + 1)
+    corpus = Corpus(docs)
+    scores = sum_scores(corpus.distinct(text()), models, max_frequent).select(
+        *("doc_key", "doc_id", "bytes.score", F.col("bytes.n_events").alias("n_bytes")),
+        (-F.col("bytes.score") * math.log2(10) / F.col("bytes.n_events")).alias("bits_per_byte"),
+        F.col("tokens.score").alias("base_score"),
+        F.col("tokens.n_events").alias("n_tokens"),
+        "tokens.n_known",
+        F.lit(n_all or 0).cast("long").alias("train_tokens"),
+    )
+    return corpus.per_row(scores)
 
 
-def _unigram_scores(texts: DataFrame, counts: DataFrame, max_frequent: int) -> DataFrame:
-    counts, (n_all, n_distinct) = measured_table(
-        counts, "coalesce(sum(n_train), 0)", "count_if(n_train > 0)"
-    )
-    # One more word than the vocabulary has stands for all unseen ones.
-    chance = (F.col("n_train") + 1) / float(n_all + n_distinct + 1)
-    model = counts.withColumn("log10_p", F.log10(chance))
-    return sum_scores(texts, model, _tokens, max_frequent).select(
-        "doc_key",
-        F.col("score").alias("base_score"),
-        F.col("n_events").alias("n_tokens"),
-        "n_known",
-        F.lit(n_all).cast("long").alias("train_tokens"),
-    )
+def _tokens(words: Words) -> tuple[pa.Array, np.ndarray]:
+    numbers = np.arange(len(words))
+    tokens = pa.concat_arrays([words.strings(numbers), pa.array([_END_TOKEN])])
+    with_ends = np.insert(numbers, words.offsets[1:], len(words))
+    return tokens.take(with_ends), words.offsets + np.arange(len(words.offsets))

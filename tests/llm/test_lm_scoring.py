@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm import queries
 from tabflow.llm.lm_scoring import score_documents
-from tests.llm.corpora import documents, lower, odd_rows, spaced_words
+from tests.llm.corpora import COLLIDING, documents, lower, odd_rows, spaced_words
 
 
 def decisions(text, depth):
@@ -86,6 +86,12 @@ def test_odd_rows_are_all_scored(odd_docs):
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+def test_words_with_equal_hashes_stay_apart(spark):
+    given = [*enumerate(f"{word} " * 50 for word in COLLIDING)]
+    scores = score_documents(documents(spark, given), F.col("doc_id") == 0).collect()
+    assert {row.doc_id: row.n_known for row in scores} == {0: 51, 1: 1}
+
+
 def test_without_training_a_byte_costs_eight_bits(spark, no_docs):
     (row,) = score_documents(documents(spark, [(1, "ab  c")]), F.lit(False)).collect()
     assert (row.n_bytes, row.bits_per_byte, row.base_score) == (5, pytest.approx(8), 0)
