@@ -21,9 +21,9 @@ from tabflow.llm.voronoi import MAX_PAIR_SHARE, N_PIVOTS, join_region, split_reg
 from tabflow.operators.joins import join_lookup
 from tabflow.runtime import materialise_as_table, measured_table
 
-MEMBER = "region long, n_shingles long, typicality double, doc_key long, shingles array<long>"
+MEMBER = "region long, n_shingles long, typicality double, doc_key long, text string"
 
-_SET = ["doc_key", "shingles"]
+_SET = ["doc_key", "text"]
 _MEMBER = ["region", "n_shingles", "typicality", *_SET]
 
 
@@ -31,12 +31,14 @@ _MEMBER = ["region", "n_shingles", "typicality", *_SET]
 class MetricJoin:
     """Finds links of at least ``threshold`` between documents that share a region.
 
+    Members carry their text, which is smaller than its shingles, and those are compared exactly.
     With ``all_links`` it returns every one. Otherwise it returns just enough pairs to connect the
     same documents, and does not compare those that a pivot already connects. In a huge group
     of near copies, only the members that link to no pivot are then compared with the rest.
     """
 
     threshold: Fraction
+    width: int
     all_links: bool = False
     # A part of a region has about this many documents or shingles at most, and a task two parts.
     part_docs: int = 256
@@ -93,7 +95,7 @@ class MetricJoin:
         # Pivots come first, in an order on which all parts of the region agree.
         part = part.sort_by("lot")
         n_pivots, keys = len(part) - part["lot"].null_count, part["doc_key"].to_numpy()
-        sets, rows = Sets.of_lists(part["shingles"]), np.arange(len(part))
+        sets, rows = Sets.of_texts(part["text"], self.width), np.arange(len(part))
         split = split_region(sets, rows, rows[:n_pivots], self.threshold)
         # The core is whatever links to the largest connected group of pivots.
         groups = _local_roots(np.argwhere(split.links[:n_pivots]).T, n_pivots)
@@ -120,7 +122,7 @@ class MetricJoin:
 
     def _join_task(self, task: pa.RecordBatch) -> Columns:
         task = task.sort_by("doc_key")
-        sets, rows = Sets.of_lists(task["shingles"]), np.arange(len(task))
+        sets, rows = Sets.of_texts(task["text"], self.width), np.arange(len(task))
         pairs = join_region(sets, rows, np.asarray(task["is_active"]), self.threshold)
         if not self.all_links:
             pairs = np.stack([rows, _local_roots(pairs, len(task))])

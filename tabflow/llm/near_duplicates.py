@@ -1,8 +1,9 @@
 """Group near-duplicate documents by an exact Jaccard join of their word shingles.
 
-Documents with equal sets are joined once, through a representative. The others meet in regions
+Documents with equal words are joined once, through a representative. The others meet in regions
 around pivots, first those of :mod:`.neighbourhoods` and then the Voronoi cells of
-:mod:`.metric_join`. Nothing is sampled or capped, so no link is lost.
+:mod:`.metric_join`. Hashes only choose the regions: links are decided on the words themselves, and
+nothing is sampled or capped.
 """
 
 from dataclasses import replace
@@ -14,19 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import as_lists, scramble, sums
 from tabflow.llm.corpus import Corpus, text
-from tabflow.llm.metric_join import MEMBER, MetricJoin
+from tabflow.llm.metric_join import MetricJoin
 from tabflow.llm.neighbourhoods import CHUNK_BYTES, SIGHTINGS, first_regions, sight_common
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, map_texts
+from tabflow.llm.words import Words
 from tabflow.operators.joins import join_groups
 from tabflow.operators.traversal import connected_groups
 from tabflow.runtime import materialise_as_table, materialise_lookup, measured_table
 from tabflow.settings import SHUFFLE_PARTITIONS
 
-# A 128-bit digest of a set.
-_DIGEST = ["sum", "scrambled_sum"]
+# 128 bits of the SHA-256 of a text's words.
+_DIGEST = ["digest_high", "digest_low"]
 _SMALLEST_SHARE = 64
 
 
@@ -34,8 +35,8 @@ class NearDuplicates:
     """Links documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words lie between ASCII white space, with A to Z lower-cased. A shingle is ``width`` consecutive
-    words, or all words of a shorter text, and is compared by a 64-bit hash. ``part_docs`` bounds
-    what one task joins and changes no result.
+    words, or all words of a shorter text. ``part_docs`` bounds what one task joins and changes no
+    result.
 
     A null or empty text has an empty set and links with nothing. Long texts count in full, and a
     pair exactly at the threshold links. Repeats of a row are one document with one result each.
@@ -57,7 +58,7 @@ class NearDuplicates:
         texts = self._corpus.distinct(text())
 
         schema = (
-            "doc_key long, doc_id long, n_shingles long, sum long, scrambled_sum long,"
+            "doc_key long, doc_id long, n_shingles long, digest_high long, digest_low long,"
             f" sightings {SIGHTINGS}"
         )
         profiles = map_texts(texts, partial(_profile, width=width), schema, CHUNK_BYTES)
@@ -67,17 +68,17 @@ class NearDuplicates:
         self._rows = materialise_as_table(join_groups(rows, classes, _DIGEST).drop(*_DIGEST))
 
         wanted = self._rows.where("doc_key = class_key").select("doc_key", "n_shingles")
-        members = _with_sets(first_regions(texts, profiles, wanted, width, ratio), texts, width)
-        self._members, (n_members,) = measured_table(members, "count(*)")
+        members = first_regions(texts, profiles, wanted, width, ratio, crowd=part_docs)
+        self._members, (n_members,) = measured_table(_with_texts(members, texts), "count(*)")
         # A region is also split if it would hold up its task, although it would fit in memory.
         fair_share = max(n_members // SHUFFLE_PARTITIONS.get(docs.sparkSession), _SMALLEST_SHARE)
-        self._join = MetricJoin(ratio, part_docs=min(part_docs, fair_share))
+        self._join = MetricJoin(ratio, width, part_docs=min(part_docs, fair_share))
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``class_id``.
 
-        A component is all that links reach, a class is all documents with one set, and each is
-        named by its smallest id.
+        A component is all that links reach, a class is all documents with the same words, and each
+        is named by its smallest id.
         """
         shown = ["doc_id", "n_shingles", "component_id", "component_size", "class_id"]
         return self._corpus.per_row(self._components.select("doc_key", *shown))
@@ -120,30 +121,21 @@ def _firsts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def _profile(chunk: pa.RecordBatch, width: int) -> Columns:
-    sets = Sets.of_texts(chunk["text"], width)
-    scrambled = scramble(sets.values.view(np.uint64)).view(np.int64)
+    words = Words(chunk["text"], lower=True)
+    sets, (high, low) = Sets.hashed(words, width), words.digests(words.offsets[:-1], words.counts)
     return {
         "doc_key": chunk["doc_key"],
         "doc_id": chunk["doc_id"],
         "n_shingles": sets.sizes,
-        # An empty set equals no other, so its key stands in for its digest.
-        "sum": np.where(sets.sizes, sums(sets.values, sets.offsets), chunk["doc_key"].to_numpy()),
-        "scrambled_sum": sums(scrambled, sets.offsets),
+        # An empty set equals no other, so its key stands in for half of its digest.
+        "digest_high": np.where(sets.sizes, high, chunk["doc_key"].to_numpy()),
+        "digest_low": low,
         "sightings": sight_common(sets),
     }
 
 
-def _with_sets(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Give each member its ``shingles``."""
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     documents = members.groupBy("doc_key", "n_shingles", "typicality")
     documents = materialise_lookup(documents.agg(F.collect_list("region").alias("regions")))
-
-    def shingle(chunk: pa.RecordBatch) -> Columns:
-        sets, rows = Sets.of_texts(chunk["text"], width), chunk["regions"].value_parent_indices()
-        return {
-            **{name: chunk[name].take(rows) for name in ("doc_key", "n_shingles", "typicality")},
-            "region": chunk["regions"].flatten(),
-            "shingles": as_lists(sets.values, sets.offsets).take(rows),
-        }
-
-    return map_texts(texts.join(documents, "doc_key"), shingle, MEMBER)
+    columns = ("explode(regions) AS region", "n_shingles", "typicality", "doc_key", "text")
+    return texts.join(documents, "doc_key").selectExpr(*columns)

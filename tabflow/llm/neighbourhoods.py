@@ -25,6 +25,8 @@ from tabflow.llm.frequencies import most_frequent
 from tabflow.llm.packing import PACKED, Route
 from tabflow.llm.shingles import Sets
 from tabflow.llm.tasks import Columns, in_turn, map_groups, map_texts
+from tabflow.llm.thinning import REST, could_link, thin_regions
+from tabflow.llm.words import Words
 from tabflow.operators.joins import join_groups
 from tabflow.runtime import materialise_as_table, measured_table
 from tabflow.settings import SHUFFLE_PARTITIONS
@@ -58,7 +60,12 @@ def sight_common(sets: Sets) -> pa.ListArray:
 
 
 def first_regions(
-    texts: DataFrame, profiles: DataFrame, wanted: DataFrame, width: int, threshold: Fraction
+    texts: DataFrame,
+    profiles: DataFrame,
+    wanted: DataFrame,
+    width: int,
+    threshold: Fraction,
+    crowd: int,
 ) -> DataFrame:
     """``region``, ``doc_key``, ``n_shingles`` and ``typicality`` for the ``wanted`` documents.
 
@@ -67,7 +74,8 @@ def first_regions(
 
     Shingles go to buckets by the high half of their hash, and only the low half is sent. Those
     that then look alike are counted as one, which can only add members to a region. What is known
-    about the shared ones then goes back to buckets of documents.
+    about the shared ones then goes back to buckets of documents. Regions with more than ``crowd``
+    members are thinned out; see :mod:`.thinning`.
     """
     spark = texts.sparkSession
     n_docs, n_shingles = profiles.agg(F.count("*"), F.sum("n_shingles")).first()
@@ -78,7 +86,7 @@ def first_regions(
     homeward = Route(spark, n_buckets, np.int64, np.int64, np.int64)
 
     def scatter(chunk: pa.RecordBatch) -> Columns:
-        sets = Sets.of_texts(chunk["text"], width)
+        sets = Sets.hashed(Words(chunk["text"], lower=True), width)
         keys = chunk["doc_key"].to_numpy()[owners_of(sets.offsets)]
         buckets, tokens = (sets.values >> 32) % n_buckets, sets.values.astype(np.uint32)
         # A common shingle goes by its number, to a negative bucket that its document picks.
@@ -99,14 +107,17 @@ def first_regions(
     scattered = outward.deliver(map_texts(texts, scatter, PACKED, CHUNK_BYTES))
     counted = homeward.deliver(map_groups(scattered, "bucket", count, PACKED, in_turn))
     wanted = wanted.withColumn("bucket", F.pmod("doc_key", F.lit(_PRIME)) % n_buckets)
-    members = map_groups(
+    regions = "array<struct<region: long, most_shared: long, place: int>>"
+    choices = map_groups(
         counted.unionByName(wanted, allowMissingColumns=True),
         "bucket",
         partial(_choose_regions, route=homeward, threshold=threshold),
-        "region long, doc_key long, n_shingles long, typicality double, most_shared long",
+        f"doc_key long, n_shingles long, typicality double, runs {REST}, regions {regions}",
         in_turn,
     )
-    return _with_company(materialise_as_table(members), threshold)
+    members = materialise_as_table(choices).selectExpr("* EXCEPT (regions)", "inline(regions)")
+    members = members.withColumn("rest", F.expr("slice(runs, place + 1, size(runs))"))
+    return _with_company(thin_regions(members.drop("runs", "place"), threshold, crowd), threshold)
 
 
 def _with_company(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -122,9 +133,8 @@ def _with_company(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     members = members.withColumn("band", band)
     members = join_groups(members, company.where("n_rows > 1"), ["region", "band"])
-    shared, union = F.col("most_shared"), F.expr("n_shingles + smallest - most_shared")
-    could_link = shared * threshold.denominator >= union * threshold.numerator
-    return members.where(could_link).select("region", "doc_key", "n_shingles", "typicality")
+    has_chance = could_link(*map(F.col, ("most_shared", "n_shingles", "smallest")), threshold)
+    return members.where(has_chance).select("region", "doc_key", "n_shingles", "typicality")
 
 
 def _shared_shingles(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -158,14 +168,26 @@ def _choose_regions(bucket: pa.RecordBatch, route: Route, threshold: Fraction) -
     early = np.flatnonzero(is_early)
     early = early[np.lexsort((founders[early], rows[early]))]
     firsts = early[run_offsets(rows[early], founders[early])[:-1]]
-    rows = rows[firsts]
-    return {
-        "region": founders[firsts],
-        "most_shared": from_here_on[firsts],
-        "doc_key": wanted["doc_key"].take(rows),
-        "n_shingles": sizes[rows],
-        "typicality": typicality[rows],
+
+    runs, everyone = run_offsets(rows, founders), np.arange(len(wanted))
+    first_runs = np.searchsorted(runs, offsets[rows[firsts]])
+    places = np.searchsorted(runs, firsts, side="right") - 1 - first_runs
+    regions = {"region": founders[firsts], "most_shared": from_here_on[firsts], "place": places}
+    ends = np.zeros_like(everyone)
+    documents = {
+        "doc_key": wanted["doc_key"],
+        "n_shingles": sizes,
+        "typicality": typicality,
+        "runs": as_records(
+            np.append(rows[runs[:-1]], everyone),
+            len(wanted),
+            founder=np.append(founders[runs[:-1]], ends + np.iinfo(np.int64).min),
+            count=np.append(sums(counts, runs), ends),
+        ),
+        "regions": as_records(rows[firsts], len(wanted), **regions),
     }
+    joining = np.unique(rows[firsts])
+    return {name: column.take(joining) for name, column in documents.items()}
 
 
 def _common_shingles(profiles: DataFrame, n_all_docs: int) -> pd.DataFrame:

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from tabflow.llm.arrays import offsets_of, owners_of, ranges, run_offsets, slide
+from tabflow.llm.arrays import offsets_of, owners_of, ranges, run_offsets, slide, sums
 from tabflow.llm.words import Words
 
 _MATRIX_CELLS = 1 << 22
@@ -15,29 +15,33 @@ _MATRIX_CELLS = 1 << 22
 
 @dataclass(frozen=True)
 class Sets:
-    """Several sets of shingles. A shingle is the 64-bit hash of its words."""
+    """Several sets of shingles: ``width`` lower-cased words, or all words of a shorter text."""
 
     values: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of_texts(cls, texts: pa.Array, width: int) -> "Sets":
-        """Each text's shingles of ``width`` lower-cased words; a shorter text is one shingle."""
-        words = Words(texts, lower=True)
-        # Zeros after each text complete the only shingle of a short one.
-        padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width - 1), 0)
-        firsts = words.offsets[:-1] + np.arange(len(texts)) * (width - 1)
-        counts = np.maximum(words.counts - width + 1, words.counts > 0)
-        values = slide(padded, width)[ranges(firsts, counts)].view(np.int64)
-        offsets = offsets_of(counts)
-        for start, end in pairwise(offsets.tolist()):
-            values[start:end].sort()
-        distinct = run_offsets(values, owners_of(offsets))[:-1]
-        return cls(values[distinct], np.searchsorted(distinct, offsets))
+        """Shingles as numbers that, among these sets, are equal exactly if their words are."""
+        return cls._distinct(Words(texts, lower=True), width)[0]
+
+    @classmethod
+    def hashed(cls, words: Words, width: int) -> "Sets":
+        """Shingles as hashes that all tasks agree on. Two that collide are still two members."""
+        sets, places = cls._distinct(words, width)
+        hashes = slide(_padded(words, words.hashes(), width), width)
+        return cls(hashes[places].view(np.int64), sets.offsets)
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray) -> "Sets":
-        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+    def _distinct(cls, words: Words, width: int) -> tuple["Sets", np.ndarray]:
+        numbers = words.encoded().indices.to_numpy().astype(np.int64) + 1
+        names = slide(_padded(words, numbers, width), width, _name_pairs)
+        firsts = words.offsets[:-1] + np.arange(len(words.counts)) * (width - 1)
+        counts = np.maximum(words.counts - width + 1, words.counts > 0)
+        places, offsets = ranges(firsts, counts), offsets_of(counts)
+        is_repeat = pd.Index(_name_pairs(owners_of(offsets), names[places])).duplicated()
+        places, offsets = places[~is_repeat], offsets_of(sums(~is_repeat, offsets))
+        return cls(names[places], offsets), places
 
     @property
     def sizes(self) -> np.ndarray:
@@ -72,3 +76,17 @@ class Sets:
             common += (holds @ holds[probes].T).astype(np.int64)
         common[probes, np.arange(len(probes))] = sizes[probes]
         return common
+
+
+def _padded(words: Words, values: np.ndarray, width: int) -> np.ndarray:
+    """A value per word, with zeros after each text that complete the shingle of a short one."""
+    return np.insert(values, np.repeat(words.offsets[1:], width - 1), 0)
+
+
+def _name_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number per distinct pair. Numbers that are too large to combine are first made dense."""
+    if int(first.max(initial=0) + 1) * int(second.max(initial=0) + 1) >= 1 << 63:
+        first, second = (
+            pd.factorize(part)[0] if part.max() >= 1 << 31 else part for part in (first, second)
+        )
+    return first * (second.max(initial=0) + 1) + second

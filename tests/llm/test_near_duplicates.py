@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabflow.llm import neighbourhoods, queries
+from tabflow.llm import near_duplicates, neighbourhoods, queries, thinning
 from tabflow.llm.near_duplicates import NearDuplicates
 from tabflow.llm.shingles import Sets
 from tabflow.llm.voronoi import join_region
-from tests.llm.corpora import documents, edited, lower, odd_rows, prose, spaced_words
+from tests.llm.corpora import COLLIDING, documents, edited, lower, odd_rows, prose, spaced_words
 from tests.support.compare import rows
 
 
@@ -78,7 +78,8 @@ def test_links_and_components_do_not_depend_on_how_regions_are_split(spark, tiny
     assert found_components(duplicates.components()) == expected_components(given)
 
     sets = [shingles(text) for _, text in given]
-    classes = [sets.index(own) for own in sets]
+    wordings = [spaced_words(lower(text)) for _, text in given]
+    classes = [wordings.index(own) for own in wordings]
     assert rows(duplicates.components(), "doc_id", "class_id") == Counter(enumerate(classes))
     between_classes = {(i, j) for i, j in all_links(sets) if (classes[i], classes[j]) == (i, j)}
     assert rows(duplicates.links()) == Counter(between_classes)
@@ -91,6 +92,45 @@ def test_relayed_shingles_and_few_common_ones_lose_no_link(spark, short_hops, mo
     assert found_components(duplicates.components()) == expected_components(given)
 
 
+def test_words_with_equal_hashes_stay_apart(spark):
+    texts = [f"{word} " * 50 for word in COLLIDING]
+    texts += [" ".join(random.Random(seed).choices(COLLIDING, k=60)) for seed in range(20)]
+    given = list(enumerate(texts))
+    found = found_components(NearDuplicates(documents(spark, given)).components())
+    assert found == expected_components(given) and found[1, 1, 1]
+
+
+def templated(n_pages: int, n_values: int) -> list[str]:
+    """Pages of one template with eleven slots. Two link if they agree in seven."""
+    chance, parts = random.Random(n_values), [prose(slot, 15) for slot in range(12)]
+    return [
+        "".join(f"{part} v{chance.randrange(n_values)} " for part in parts[:-1]) + parts[-1]
+        for _ in range(n_pages)
+    ]
+
+
+@pytest.mark.parametrize("max_entries", [thinning.MAX_ENTRIES, 1200], ids=["in tasks", "by Spark"])
+def test_thinning_pages_of_one_template_loses_no_link(spark, monkeypatch, max_entries):
+    monkeypatch.setattr(thinning, "MAX_ENTRIES", max_entries)
+    pages = templated(500, 16)
+    pages += [edited(page, seed, 2 + seed % 5) for seed, page in enumerate(pages[::4])]
+    links = NearDuplicates(documents(spark, list(enumerate(pages))), part_docs=40).links()
+    expected = all_links(list(map(shingles, pages)))
+    assert len(expected) > 80 and rows(links) == Counter(expected)
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    with_texts, n_fetched = near_duplicates._with_texts, []
+
+    def counted(members, texts):
+        n_fetched.append(members.count())
+        return with_texts(members, texts)
+
+    monkeypatch.setattr(near_duplicates, "_with_texts", counted)
+    NearDuplicates(documents(spark, list(enumerate(templated(4000, 40)))), part_docs=8)
+    assert n_fetched[0] < 2000
+
+
 def test_odd_rows(odd_docs, no_docs):
     duplicates = NearDuplicates(odd_docs)
     assert found_components(duplicates.components()) == expected_components(odd_rows())
