@@ -57,16 +57,15 @@ class Contamination:
         place, key = ["doc_key", "start"], ["fingerprint", "width"]
         candidates = self._scanned.select("doc_key", F.inline("choices"))
         hits = join_lookup(candidates, items.select(*key).distinct(), key, place, "left_semi")
-        windows = _extend(items).groupBy("window").agg(F.collect_set("item_id").alias("items"))
-        found = join_lookup(_extend(hits), windows, ["window"], place)
+        self._windows = _extend(items).select("window", "item_id")
+        windows = self._windows.select("window").distinct()
+        found = join_lookup(_extend(hits), windows, ["window"], place, "left_semi")
         end = (F.col("start") + F.col("width")).alias("end")
-        self._found = materialise_as_table(found.select(*place, end, "items"))
+        self._found = materialise_as_table(found.select(*place, end, "window"))
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` and sorted ``items``."""
-        listed = self._found.select("doc_key", F.explode("items").alias("item_id"))
-        items = listed.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-        hit = merge_spans(self._found.drop("items")).join(items, "doc_key", "left")
+        hit = merge_spans(self._found.drop("window")).join(self._items(), "doc_key", "left")
         spans = F.coalesce("spans", F.array().cast(SPANS))
         n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
         report = self._scanned.join(hit, "doc_key", "left").select(
@@ -83,6 +82,23 @@ class Contamination:
         """The rows of the table in which no word is hit."""
         return self._corpus.without(self._found.select("doc_key").distinct())
 
+    def _items(self) -> DataFrame:
+        """The sorted ``items`` of each document that has any.
+
+        All windows of an instruction that many items share have the same holders. So a set of
+        holders is known by a 128-bit checksum, and is spelt out only once per document.
+        """
+        holdings = self._windows.where("item_id IS NOT NULL").distinct()
+        checksums = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in "ab")
+        sets = holdings.groupBy("window").agg(F.struct(*checksums).alias("set"))
+        sets = materialise_as_table(sets)
+        examples = sets.groupBy("set").agg(F.min("window").alias("window"))
+        holders = join_lookup(holdings, examples, ["window"], ["item_id"]).drop("window")
+
+        met = join_lookup(self._found, sets, ["window"], ["doc_key"]).select("doc_key", "set")
+        listed = join_lookup(met.distinct(), holders, ["set"], ["doc_key"])
+        return listed.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+
 
 def winnow(
     words: Words,

@@ -56,6 +56,15 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     assert rows(clean, "doc_id") == Counter((i,) for i in (1, 2, 3, 9, 11, 12, None, 2**62))
 
 
+def test_items_that_share_an_instruction(spark):
+    instruction = prose(0, 30)
+    items = [(i, f"{instruction} {prose(i, 12)}") for i in range(1, 400)]
+    given = [(i, f"x{i} {instruction if i % 2 else items[i][1][-70:]}") for i in range(60)]
+    contamination = Contamination(documents(spark, given), benchmark_of(spark, items))
+    assert found_hits(contamination) == expected_hits(given, items)
+    assert "array" not in contamination._found.schema.simpleString()
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     unopposed = Contamination(odd_docs, benchmark_of(spark, []))
     assert found_hits(unopposed) == expected_hits(odd_rows(), [])
