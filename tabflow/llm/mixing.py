@@ -1,25 +1,21 @@
 """Mix sources to target weights, in blocks of words that a splitting tree deals to shards."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.corpus import Corpus, text
 from tabflow.llm.ordering import running_total, uniform
-from tabflow.llm.splitting_tree import fill_slots
+from tabflow.llm.splitting_tree import deal_quotas, permuted, shard_size
 from tabflow.llm.tasks import text_column
 from tabflow.llm.words import Words
-from tabflow.runtime import materialise_as_table
+from tabflow.operators.joins import Groups
+from tabflow.runtime import materialise_as_table, measured_table
 
-# Sources are configuration: each has a weight, and a few numbers per source go to every task.
-MAX_SOURCES = 100_000
-
-_SLOTS_PER_TASK = 250_000
+_DRAWS_PER_TASK = 250_000
 _IDENTITY = ["doc_key", "doc_id", "copy"]
 
 
@@ -27,7 +23,8 @@ _IDENTITY = ["doc_key", "doc_id", "copy"]
 class Recipe:
     """What to mix. A source that has no weight gives nothing."""
 
-    weights: Mapping[str | None, float]
+    # By source, or for any number of sources as a table of ``source`` and ``weight``.
+    weights: Mapping[str | None, float] | DataFrame
     # The size of the mix, as a share of all words of the corpus.
     share: float = 1.0
     # How often a word may be taken.
@@ -39,51 +36,27 @@ class Recipe:
     def __post_init__(self):
         if min(self.max_epochs, self.block_words, self.n_shards) < 1:
             raise ValueError("max_epochs, block_words and n_shards must be at least 1")
-        if not all(0 <= x < math.inf for x in (self.share, self.seed, *self.weights.values())):
-            raise ValueError("weights, share and seed must be finite and not negative")
-
-
-def list_sources(docs: DataFrame) -> list[str | None]:
-    """The distinct sources in code point order, null last."""
-    return [row.source for row in _collect_sources(docs.select("source").distinct())]
-
-
-def _collect_sources(per_source: DataFrame) -> list[Row]:
-    rows = per_source.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"More than {MAX_SOURCES} sources; group them before mixing")
-    return rows
-
-
-def capped_targets(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share ``budget`` by weight, and reshare what exceeds a cap until nothing does."""
-    targets, is_open = np.zeros(len(weights)), weights > 0
-    while is_open.any():
-        rest = budget - targets[~is_open].sum()
-        targets[is_open] = rest * weights[is_open] / weights[is_open].sum()
-        is_over = targets > caps
-        if not is_over.any():
-            break
-        targets[is_over] = caps[is_over]
-        is_open &= ~is_over
-    return targets
+        if not 0 <= self.share < math.inf or self.seed < 0:
+            raise ValueError("share and seed must be finite and not negative")
 
 
 class Mixture:
     """The words that a recipe takes from a corpus, and where each goes.
 
     A document's size is its number of words between ASCII white space. Each source's documents
-    are laid end to end in a seeded order, epoch after epoch, up to the source's target rounded to
-    a word. That stream is cut into blocks, whose number is the source's exact quota. The splitting
-    tree divides the quotas among the shards; each shard draws its blocks from a permutation of
-    the source's, so none is drawn twice, and shuffles them.
-
-    The same rows and recipe always give the same mix. Null is a source like any other. A null or
-    empty text has no words to take, and a long one spans several blocks. Repeated rows and rows
-    without an id are documents of their own. Other columns are only carried along, and an empty
-    table gives an empty mix.
-
-    ``pieces`` has a row for each part of a document in a block: ``doc_id``, ``epoch``,
+    are laid end to end in a seeded order, once for every epoch that its target reaches into, and
+    cut into blocks. All blocks of an epoch are permuted, but for the one in which it ends. The
+    source's quota is the number of draws that reach its target, and the splitting tree divides the
+    quotas among the shards. Each shard makes its own draws from the permutations, so none is made
+    twice, and shuffles what it gets. A source's last draw stops at the target, rounded to a word.
+    Sources stay in tables throughout, so there may be any number of them.
+
+    The same rows and recipe always give the same mix: where the seeded order ties, the smaller key
+    comes first. Null is a source like any other. A null or empty text has no words to take, and a
+    long one spans several blocks. Repeated rows and rows without an id are documents of their own.
+    Other columns are only carried along, and an empty table gives an empty mix.
+
+    ``pieces`` has a row for each part of a document in a drawn block: ``doc_id``, ``epoch``,
     ``first_word``, ``n_words``, ``shard``, the block's ``slot`` and the ``offset`` in the block.
     """
 
@@ -91,28 +64,42 @@ class Mixture:
         self._corpus = Corpus(docs)
         size = text_column(lambda texts: Words(texts).counts, "long").alias("size")
         rows = self._corpus.numbered(F.col("source").cast("string").alias("source"), size)
-        rows = materialise_as_table(rows)
+        rows = materialise_as_table(rows).withColumn("origin", _origin()).drop("source")
 
-        sources = _plan_sources(rows, recipe)
-        planned = F.broadcast(docs.sparkSession.createDataFrame(sources))
-        self._rows = rows.join(planned, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        drawn = _draw_blocks(docs.sparkSession, sources["quota"].to_numpy(), recipe)
-        self.pieces = _cut_streams(self._rows, recipe).join(drawn, ["source_index", "block"])
+        sources = Groups(_plan_sources(rows, recipe), "count(*)", "coalesce(sum(quota), 0)")
+        self._rows = materialise_as_table(sources.join(rows, ["origin"]))
+        drawn = _draw_blocks(sources.table, *sources.measured, recipe)
+        self._offered = _cut_blocks(self._rows, recipe).join(drawn, ["origin", "block"])
+        taken = F.expr(f"least(n_words, target_words - draw * {recipe.block_words} - offset)")
+        self.pieces = self._offered.withColumn("n_words", taken).where("n_words > 0")
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
+
+        ``shards`` lists those that have drawn any of its words.
+        """
         identity = F.struct(*_IDENTITY).alias("identity")
-        taken = self.pieces.groupBy(identity).agg(F.sum("n_words").alias("taken"))
-        rows = self._rows.select("*", identity).join(taken, "identity", "left").fillna(0, "taken")
-        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
+        taken = self.pieces.groupBy(identity).agg(
+            F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")
+        )
+        rows = self._rows.select("*", identity).join(taken, "identity", "left")
+        return rows.selectExpr(
+            *("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"),
+            "coalesce(shards, array()) AS shards",
+        )
 
     def documents(self) -> DataFrame:
-        """The mix in whole documents: a row of the table each time its middle word is taken.
+        """The mix in whole documents, in the order in which their middle words are drawn.
 
-        A source then misses its target by at most half of one document.
+        Those stick out of their blocks, so drawing ends a little before or after the quota: where
+        the source misses its target by at most half of one document.
         """
         middle = F.expr("size DIV 2") - F.col("first_word")
-        return self._corpus.fetch(self.pieces.where((middle >= 0) & (middle < F.col("n_words"))))
+        offers = self._offered.where((middle >= 0) & (middle < F.col("n_words")))
+        narrow = [*_IDENTITY, "source", "size", "target_words", "offset"]
+        offers = materialise_as_table(offers.selectExpr(*narrow, "draw / n_blocks AS place"))
+        laid = running_total(offers, F.col("source"), "place", ["offset"], F.col("size"))
+        return self._corpus.fetch(laid.where("before + size DIV 2 < target_words"))
 
     def blocks(self) -> DataFrame:
         """The mix as training text: ``shard``, ``slot``, ``source`` and ``text``.
@@ -134,40 +121,74 @@ class Mixture:
         )
 
 
-def _plan_sources(rows: DataFrame, recipe: Recipe) -> pa.Table:
-    sources = _collect_sources(rows.groupBy("source").agg(F.sum("size").alias("size")))
-    sizes = np.array([row.size for row in sources], np.int64)
-    weights = np.array([recipe.weights.get(row.source, 0) for row in sources], float)
-    targets = capped_targets(recipe.share * sizes.sum(), weights, recipe.max_epochs * sizes)
-    stream_words = np.rint(targets).astype(np.int64)
-    return pa.table(
-        {
-            "name": pa.array([row.source for row in sources], pa.string()),
-            "source_index": np.arange(len(sources)),
-            "source_size": sizes,
-            "target": targets,
-            "stream_words": stream_words,
-            "quota": -(-stream_words // recipe.block_words),
-        }
+def capped_targets(sources: DataFrame, budget: float) -> DataFrame:
+    """Add a ``target``: ``budget`` shared by ``weight``, reshared until none is above its ``cap``.
+
+    Each resharing is one aggregate over the stored ``sources``. It at least halves either the
+    excess or the weight that is still open, so there are few.
+    """
+    is_capped, n_before = F.lit(False), -1
+    while True:
+        n_capped, used, open_weight = sources.agg(
+            F.count_if(is_capped),
+            F.sum(F.when(is_capped, F.col("cap"))),
+            F.sum(F.when(~is_capped, F.col("weight"))),
+        ).first()
+        share = F.col("weight") * float(budget - (used or 0)) / (open_weight or 1)
+        if n_capped == n_before or not open_weight:
+            return sources.withColumn("target", F.when(is_capped, F.col("cap")).otherwise(share))
+        is_capped, n_before = is_capped | (share > F.col("cap")), n_capped
+
+
+def _origin() -> Column:
+    """The source as a join key; inside a struct, null equals itself."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+
+
+def _plan_sources(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's size and target, the ``n_blocks`` that it offers and its ``quota`` of them."""
+    weights, width = recipe.weights, recipe.block_words
+    if isinstance(weights, Mapping):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = rows.sparkSession.createDataFrame(listed, "source string, weight double")
+    weights = weights.groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
+    sizes = F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
+    sources, (n_words, n_faulty) = measured_table(
+        rows.groupBy("origin").agg(*sizes).join(weights, "origin", "left").fillna(0, "weight"),
+        *("coalesce(sum(source_size), 0)", "count_if(weight < 0 OR weight >= double('inf'))"),
+    )
+    if n_faulty:
+        raise ValueError("weights must be finite and not negative")
+
+    sources = sources.withColumn("cap", F.col("source_size") * recipe.max_epochs)
+    sources = capped_targets(sources, recipe.share * n_words).selectExpr(
+        *("origin", "origin.source", "source_size", "n_rows", "target"),
+        "bigint(rint(target)) AS target_words",
+        f"{_parts('target_words', 'greatest(source_size, 1)')} AS n_epochs",
     )
+    n_blocks, quota = _parts("n_epochs * source_size", width), _parts("target_words", width)
+    return sources.selectExpr("*", f"{n_blocks} AS n_blocks", f"{quota} AS quota")
 
 
-def _cut_streams(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row for each part of a document that lies in a block of its source's stream."""
-    draw = uniform(recipe.seed, F.lit("stream"), *_IDENTITY)
-    rows = rows.where("size > 0").withColumn("draw", draw)
-    laid = running_total(rows, F.col("source_index"), "draw", _IDENTITY, F.col("size"))
-    width = recipe.block_words
+def _parts(amount: str, size: str | int) -> str:
+    """SQL for how many parts of a size it takes to hold an amount."""
+    return f"(({amount} + {size} - 1) DIV {size})"
+
+
+def _cut_blocks(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row for each part of a document that lies in a block of its source."""
+    place, width = uniform(recipe.seed, F.lit("stream"), *_IDENTITY), recipe.block_words
+    rows = rows.where("size > 0 AND n_epochs > 0").withColumn("place", place)
     block_start = F.col("block") * width
     start, end = F.greatest("start", block_start), F.least("end", block_start + width)
     return (
-        laid.where("before < stream_words")
-        .withColumn("epoch", F.expr("explode(sequence(0, (stream_words - 1 - before) DIV total))"))
+        running_total(rows, F.col("source"), "place", _IDENTITY, F.col("size"))
+        .withColumn("epoch", F.expr("explode(sequence(0, n_epochs - 1))"))
         .withColumn("start", F.expr("epoch * total + before"))
-        .withColumn("end", F.expr("least(start + size, stream_words)"))
+        .withColumn("end", F.expr("start + size"))
         .withColumn("block", F.expr(f"explode(sequence(start DIV {width}, (end - 1) DIV {width}))"))
         .select(
-            *(*_IDENTITY, "source", "source_index", "size", "epoch", "block"),
+            *(*_IDENTITY, "source", "origin", "target_words", "n_blocks", "size", "epoch", "block"),
             (start - F.col("start")).alias("first_word"),
             (end - start).alias("n_words"),
             (start - block_start).alias("offset"),
@@ -175,20 +196,33 @@ def _cut_streams(rows: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _draw_blocks(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame:
-    """The block in every slot of every shard. Each task works out a range of one shard's slots."""
-    n_shards, seed = recipe.n_shards, recipe.seed
-    n_tasks = n_shards * (int(quotas.sum()) // (n_shards * _SLOTS_PER_TASK) + 1)
+def _draw_blocks(sources: DataFrame, n_sources: int, n_drawn: int, recipe: Recipe) -> DataFrame:
+    """The ``block`` of every ``draw``, with its ``shard`` and ``slot``.
 
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            part, shard = divmod(task, n_shards)
-            slots = range(part * _SLOTS_PER_TASK, (part + 1) * _SLOTS_PER_TASK)
-            filled = fill_slots(quotas, shard, n_shards, seed, slots)
-            shards = np.full(len(filled["slot"]), shard, np.int32)
-            yield pa.record_batch({"shard": shards, **filled})
+    The draws beyond a source's quota are there too, in shard -1.
+    """
+    sources = sources.where("quota > 0").select("source", "source_size", "n_blocks", "quota")
+    runs = deal_quotas(sources, n_sources, n_drawn, recipe.n_shards, recipe.seed)
+    reserve = sources.where("quota < n_blocks").selectExpr(
+        "*", "-1 AS shard", "0 AS first_place", "quota AS first_draw", "n_blocks - quota AS n_draws"
+    )
+    parts = F.expr(f"explode(sequence(0, n_draws - 1, {_DRAWS_PER_TASK}))")
+    numbers = F.expr(f"explode(sequence(part, least(part + {_DRAWS_PER_TASK}, n_draws) - 1))")
+    draws = (
+        runs.unionByName(reserve)
+        .withColumn("part", parts)
+        .repartition(n_drawn // _DRAWS_PER_TASK + 1)
+        .withColumn("number", numbers)
+        .withColumn("draw", F.expr("first_draw + number"))
+        .withColumn("epoch", F.expr(f"draw * {recipe.block_words} DIV source_size"))
+    )
 
-    tasks = spark.range(n_tasks, numPartitions=n_tasks)
-    drawn = tasks.mapInArrow(draw, "shard int, slot long, source_index long, block long")
-    # Spark would take this table to be as small as the list of tasks, and broadcast it.
+    seed, first = F.lit(recipe.seed), F.expr(_parts("epoch * source_size", recipe.block_words))
+    last = F.expr(_parts("(epoch + 1) * source_size", recipe.block_words)) - 1
+    key = F.xxhash64(seed, "source", "epoch")
+    block = first + permuted(F.col("draw") - first, last - first, key)
+    place, n_slots = F.expr("first_place + number"), shard_size(n_drawn, recipe.n_shards)
+    slot = permuted(place, n_slots, F.xxhash64(seed, "shard")).alias("slot")
+    drawn = draws.select(_origin(), "draw", block.alias("block"), F.col("shard").cast("int"), slot)
+    # Spark would take this table to be as small as the list of sources, and broadcast it.
     return drawn.hint("merge")

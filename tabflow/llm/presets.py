@@ -1,12 +1,12 @@
 """The tables, folds and settings that the ready-made queries and the corpus pipeline share."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm.mixing import Recipe, list_sources
+from tabflow.llm.mixing import Recipe
+from tabflow.operators.groups import number_rows
 from tabflow.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -66,4 +66,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def cyclic_recipe(docs: DataFrame) -> Recipe:
     """A mix as large as the corpus, whose sources in code point order weigh 1, 2, 3, 1, ..."""
-    return Recipe(dict(zip(list_sources(docs), cycle(SOURCE_WEIGHTS))), n_shards=N_SHARDS)
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    sources = number_rows(sources, [], [F.asc_nulls_last("source")], "place", data_type="long")
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("place") % len(SOURCE_WEIGHTS)).cast("int")]
+    return Recipe(sources.select("source", weight.alias("weight")), n_shards=N_SHARDS)

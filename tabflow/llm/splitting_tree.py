@@ -1,34 +1,84 @@
-"""Deal the blocks of several sources to shards as one uniform shuffle would, without sorting.
+"""Deal the blocks of many sources to shards as one uniform shuffle would, without sorting.
 
-The shards are the leaves of a binary tree. Each node divides its blocks between its halves with a
-multivariate hypergeometric draw, seeded by the node. So any task can find what one shard gets by
-walking down from the root, and all tasks agree without talking to each other.
+The shards are the leaves of a binary tree. Each node divides the blocks that reach it between its
+halves with a multivariate hypergeometric draw, seeded by the node, so every quota is met exactly.
+
+No task holds all sources. They are hashed into about as many lots as a lot has sources. One tree
+deals the lots' totals, and then a tree per lot deals its sources into the room that the lot has got
+in each shard. Together these follow the same law as one tree over all sources.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import combine, offsets_of
 
 _FEISTEL_STEPS = 6
-# Keep the random streams of the three kinds of choices apart.
-_SPLIT, _DRAW, _SHUFFLE = range(3)
-
-
-def shard_quotas(
-    quotas: np.ndarray, shard: int, n_shards: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, the first draw that belongs to ``shard`` and how many do."""
-    total = int(quotas.sum())
-    firsts, counts, low, high = np.zeros_like(quotas), quotas, 0, n_shards
-    while high - low > 1:
-        middle = (low + high) // 2
-        n_left = total * middle // n_shards - total * low // n_shards
-        left = hypergeometric(counts, n_left, np.random.default_rng([seed, _SPLIT, low, high]))
-        if shard < middle:
-            counts, high = left, middle
-        else:
-            firsts, counts, low = firsts + left, counts - left, middle
-    return firsts, counts
+_RUN = ("shard", "first_place", "first_draw", "n_draws")
+
+
+def deal_quotas(
+    sources: DataFrame, n_sources: int, n_blocks: int, n_shards: int, seed: int
+) -> DataFrame:
+    """Repeat each ``source`` for every shard that gets some of its ``quota`` of all ``n_blocks``.
+
+    The ``shard`` makes ``n_draws`` of the source's draws, from ``first_draw`` on. Before it is
+    shuffled, it holds them from ``first_place`` on.
+    """
+    lot = F.pmod(F.xxhash64("source"), F.lit(math.isqrt(n_sources) + 1))
+    sources = sources.withColumn("lot", lot)
+    lots = sources.groupBy("lot").agg(F.sum("quota").alias("quota"))
+    shards = sources.sparkSession.range(n_shards, numPartitions=1).toDF("shard")
+    room = {"first_place": F.lit(0), "n_draws": shard_size(n_blocks, n_shards)}
+    top = (frame.withColumn("top", F.lit(-1)) for frame in (lots, shards.withColumns(room)))
+    rooms = _deal(*top, "top", "lot", seed)
+    return _deal(sources, rooms, "lot", "source", seed).drop("lot")
+
+
+def shard_size(n_blocks: int, n_shards: int) -> Column:
+    """The number of blocks in a ``shard``. Any two differ by one at most."""
+    return F.expr(f"{n_blocks}L * (shard + 1) DIV {n_shards} - {n_blocks}L * shard DIV {n_shards}")
+
+
+def _deal(kinds: DataFrame, rooms: DataFrame, tree: str, name: str, seed: int) -> DataFrame:
+    def split(key: tuple[pa.Scalar], kinds: pa.Table, rooms: pa.Table) -> pa.Table:
+        kinds, rooms = kinds.sort_by(name), rooms.sort_by("shard").to_pydict()
+        quotas, runs = kinds["quota"].to_numpy(), [np.zeros((5, 0), np.int64)]
+        drawn = np.zeros_like(quotas)
+        for leaf, own, counts in split_quotas(quotas, rooms["n_draws"], seed, key[0].as_py() + 1):
+            places = rooms["first_place"][leaf] + offsets_of(counts)[:-1]
+            runs.append(np.broadcast_arrays(own, rooms["shard"][leaf], places, drawn[own], counts))
+            drawn[own] += counts
+        own, *columns = np.hstack(runs)
+        return pa.table([*kinds.take(own).columns, *columns], [*kinds.column_names, *_RUN])
+
+    schema = kinds.withColumns(dict.fromkeys(_RUN, F.lit(0).cast("long"))).schema.toNullable()
+    return kinds.groupBy(tree).cogroup(rooms.groupBy(tree)).applyInArrow(split, schema)
+
+
+def split_quotas(
+    quotas: np.ndarray, sizes: list[int], *seed: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each leaf in turn: its number, the kinds that it gets, and how many of each.
+
+    ``sizes`` says how much each leaf holds, and has the same sum as ``quotas``.
+    """
+    before = offsets_of(sizes)
+    nodes = [(0, len(sizes), np.arange(len(quotas)), quotas)]
+    while nodes:
+        low, high, kinds, counts = nodes.pop()
+        kinds, counts, middle = kinds[counts > 0], counts[counts > 0], (low + high) // 2
+        if high - low == 1:
+            yield low, kinds, counts
+        elif len(kinds):
+            random = np.random.default_rng([*seed, low, high])
+            left = hypergeometric(counts, int(before[middle] - before[low]), random)
+            nodes += [(middle, high, kinds, counts - left), (low, middle, kinds, left)]
 
 
 def hypergeometric(counts: np.ndarray, n_drawn: int, random: np.random.Generator) -> np.ndarray:
@@ -45,37 +95,28 @@ def hypergeometric(counts: np.ndarray, n_drawn: int, random: np.random.Generator
     return drawn - np.sign(surplus) * np.bincount(kinds, minlength=len(counts))
 
 
-def permute(numbers: np.ndarray, size: int, *seed: int) -> np.ndarray:
-    """Where a seeded permutation of ``range(size)`` sends these numbers, without building it.
+def permuted(number: Column, size: Column, key: Column) -> Column:
+    """Where the permutation of ``range(size)`` that ``key`` picks sends a ``number`` below it."""
+
+    def run(numbers: pa.Array, sizes: pa.Array, keys: pa.Array) -> pa.Array:
+        return pa.array(permute(numbers.to_numpy(), sizes.to_numpy(), keys.to_numpy()))
+
+    return F.arrow_udf(run, "long")(number, size, key)
+
+
+def permute(numbers: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """:func:`permuted` for arrays. A number that is out of its range stays as it is.
 
     A Feistel network permutes the next power of four; it is reapplied until a number is in range.
     """
-    half = ((size - 1).bit_length() + 1) // 2
-    mask = np.uint64((1 << half) - 1)
-    keys = np.random.SeedSequence(seed).generate_state(_FEISTEL_STEPS, np.uint64)
-    result, pending = numbers.astype(np.uint64), np.arange(len(numbers))
+    halves = ((np.frexp(sizes - 1)[1] + 1) // 2).astype(np.uint64)
+    result, pending = numbers.astype(np.uint64), np.flatnonzero(numbers < sizes)
     while len(pending):
+        half, key = halves[pending], keys[pending].astype(np.uint64)
+        mask = (1 << half) - 1
         left, right = result[pending] >> half, result[pending] & mask
-        for key in keys.reshape(-1, 1):
-            left, right = right, left ^ (combine(key, right) & mask)
+        for step in range(_FEISTEL_STEPS):
+            left, right = right, left ^ (combine(key + step, right) & mask)
         result[pending] = left << half | right
-        pending = pending[result[pending] >= size]
+        pending = pending[result[pending] >= sizes[pending]]
     return result.astype(np.int64)
-
-
-def fill_slots(
-    quotas: np.ndarray, shard: int, n_shards: int, seed: int, slots: range
-) -> dict[str, np.ndarray]:
-    """For those of these slots that a shard has: ``slot``, ``source_index`` and ``block``."""
-    firsts, counts = shard_quotas(quotas, shard, n_shards, seed)
-    offsets = offsets_of(counts)
-    size = int(offsets[-1])
-    slot = np.arange(slots.start, min(slots.stop, size))
-    # Unshuffled, the shard would hold its draws source by source.
-    unshuffled = permute(slot, size, seed, _SHUFFLE, shard)
-    source = np.searchsorted(offsets, unshuffled, side="right") - 1
-    block = firsts[source] + unshuffled - offsets[source]
-    for index in np.unique(source).tolist():
-        own = source == index
-        block[own] = permute(block[own], int(quotas[index]), seed, _DRAW, index)
-    return {"slot": slot, "source_index": source, "block": block}

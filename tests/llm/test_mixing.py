@@ -2,14 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import batched
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabflow.llm import presets, queries
+from tabflow.llm import mixing, presets, queries, splitting_tree
 from tabflow.llm.mixing import Mixture, Recipe, capped_targets
-from tabflow.llm.splitting_tree import fill_slots, hypergeometric, permute, shard_quotas
+from tabflow.llm.splitting_tree import hypergeometric, permute, split_quotas
 from tests.llm.corpora import documents, odd_rows, spaced_words
+from tests.llm.plain_draws import spark_hash, uniform
 from tests.support.compare import rows
 
 
@@ -28,10 +31,10 @@ def assert_targets_are_met(usage, given):
     return targets
 
 
-def test_excess_is_reshared_until_no_target_is_above_its_cap():
-    weights, caps = np.array([1.0, 2, 3, 0]), np.array([900, 36, 30, 900])
-    assert capped_targets(100, weights, caps).tolist() == [34, 36, 30, 0]
-    assert capped_targets(5000, weights, caps).tolist() == [900, 36, 30, 0]
+def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
+    sources = spark.createDataFrame(zip([1, 2, 3, 0], [900, 36, 30, 900]), "weight int, cap int")
+    assert [row.target for row in capped_targets(sources, 100).collect()] == [34, 36, 30, 0]
+    assert [row.target for row in capped_targets(sources, 5000).collect()] == [900, 36, 30, 0]
 
 
 def test_draws_follow_the_multivariate_hypergeometric_law():
@@ -43,22 +46,102 @@ def test_draws_follow_the_multivariate_hypergeometric_law():
 
 
 def test_the_tree_splits_billions_of_blocks_exactly():
-    quotas = np.array([9_000_000_000, 0, 3, 2_000_000_001])
-    dealt = np.zeros_like(quotas)
-    for shard in range(5):
-        firsts, counts = shard_quotas(quotas, shard, 5, seed=0)
-        assert (firsts == dealt).all() and abs(counts.sum() - quotas.sum() / 5) < 1
-        dealt += counts
-    assert (dealt == quotas).all()
+    quotas, sizes = np.array([9_000_000_000, 0, 3, 2_000_000_001]), [2_200_000_001] * 4
+    dealt = np.zeros((5, 4), np.int64)
+    for shard, sources, counts in split_quotas(quotas, [*sizes, 2_200_000_000], 0):
+        dealt[shard, sources] = counts
+    assert (dealt.sum(axis=0) == quotas).all() and dealt.sum(axis=1)[:4].tolist() == sizes
+
+
+def permutation(size: int, key: int) -> list[int]:
+    return permute(np.arange(size), np.full(size, size), np.full(size, key)).tolist()
+
+
+def test_a_permutation_has_every_number_once():
+    for size in (0, 1, 2, 5, 64, 1000):
+        assert sorted(permutation(size, 7)) == list(range(size))
+    assert permutation(64, 7) != permutation(64, 8)
+
+
+def plain_draws(given, source, target: int, width: int) -> list[tuple]:
+    """A source's drawn blocks, each as the document of every one of its words."""
+    own = [(doc_id, len(text.split())) for doc_id, text, origin in given if origin == source]
+    own.sort(key=lambda doc: uniform(0, "stream", doc[0], doc[0], 0))
+    words = [doc_id for doc_id, size in own for _ in range(size)]
+    by_epoch, draws = defaultdict(list), []
+    for number, block in enumerate(batched(words * math.ceil(target / len(words)), width)):
+        by_epoch[number * width // len(words)].append(block)
+    for epoch, (*blocks, last) in by_epoch.items():
+        order = permutation(len(blocks), spark_hash(0, source, epoch))
+        draws += [*(blocks[number] for number in order), last]
+    return [block[:left] for block, left in zip(draws, range(target, 0, -width))]
+
+
+def plain_usage(given, targets, width: int, n_shards: int) -> Counter:
+    draws = {name: plain_draws(given, name, round(size), width) for name, size in targets.items()}
+    lots = defaultdict(list)
+    for source in sorted(filter(draws.get, draws)):
+        lots[spark_hash(None, source) % (math.isqrt(len(targets)) + 1)].append(source)
+    lots = dict(sorted(lots.items()))
+    totals = np.array([sum(len(draws[source]) for source in lot) for lot in lots.values()])
+    rooms = defaultdict(dict)
+    sizes = np.diff(totals.sum() * np.arange(n_shards + 1) // n_shards)
+    for shard, kinds, counts in split_quotas(totals, sizes, 0, 0):
+        for kind, count in zip(kinds, counts):
+            rooms[list(lots)[kind]][shard] = count
+
+    shards = defaultdict(list)
+    for lot, sources in lots.items():
+        quotas = np.array([len(draws[source]) for source in sources])
+        for leaf, kinds, counts in split_quotas(quotas, list(rooms[lot].values()), 0, lot + 1):
+            for kind in np.repeat(kinds, counts):
+                for doc_id in draws[sources[kind]].pop(0):
+                    shards[doc_id].append(list(rooms[lot])[leaf])
+    return Counter((i, len(shards[i]), *sorted(set(shards[i]))) for i, _, _ in given)
+
+
+def test_the_tree_and_the_draws_decide_what_is_taken(spark, monkeypatch):
+    given = [(i, "word " * (i * 7 % 45), "aaabbcdeefg"[i % 11]) for i in range(300)]
+    weights = dict(zip("abcdef", [1, 2, 9, 1.5, 0.3, 2]))
+    docs, recipe = documents(spark, given), Recipe(weights, block_words=32, n_shards=5)
+
+    def outcome(mixture):
+        usage = mixture.usage().collect()
+        targets = {row.source: row.target for row in usage}
+        return Counter((row.doc_id, row.taken, *row.shards) for row in usage), targets
 
+    mixture = Mixture(docs, recipe)
+    found, targets = outcome(mixture)
+    assert found == plain_usage(given, targets, 32, 5)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(mixing, "permuted", lambda number, size, key: number)
+        in_order = Mixture(docs, recipe)
+    assert {row[:2] for row in outcome(in_order)[0]} != {row[:2] for row in found}
+    assert rows(in_order.documents(), "doc_id") != rows(mixture.documents(), "doc_id")
+
+    def first_come(counts, n_drawn, random):
+        return np.diff(np.minimum(np.cumsum(counts), n_drawn), prepend=0)
+
+    monkeypatch.setattr(splitting_tree, "hypergeometric", first_come)
+    assert outcome(Mixture(docs, recipe))[0] != found
+
+
+def test_very_many_sources_are_mixed_without_being_collected(spark, monkeypatch):
+    source = "IF(id % 3 = 0, 'hot', format_string('%07d.example', id)) AS source"
+    docs = spark.range(300_003).selectExpr("id AS doc_id", "'a b c' AS text", source)
+    collect = type(docs).collect
+
+    def one_row(frame):
+        found = collect(frame)
+        assert len(found) <= 1
+        return found
 
-def test_every_block_is_drawn_once_however_the_slots_are_divided():
-    for size in (1, 2, 5, 64, 1000):
-        assert sorted(permute(np.arange(size), size, 7)) == list(range(size))
-    quotas, parts = np.array([50, 0, 1, 22]), (range(10), range(10, 99))
-    filled = [fill_slots(quotas, shard, 3, 0, slots) for shard in range(3) for slots in parts]
-    drawn = sorted(pair for part in filled for pair in zip(part["source_index"], part["block"]))
-    assert drawn == [(i, block) for i, quota in enumerate(quotas) for block in range(quota)]
+    monkeypatch.setattr(type(docs), "collect", one_row)
+    usage = Mixture(docs, presets.cyclic_recipe(docs)).usage()
+    sources = usage.groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    figures = sources.selectExpr("count(*)", "sum(target)", "max(abs(taken - target)) <= 0.5")
+    assert figures.first() == (200_003, pytest.approx(900_009), True)
 
 
 def test_blocks_hold_exactly_the_taken_words(spark):
@@ -87,7 +170,7 @@ def test_blocks_hold_exactly_the_taken_words(spark):
 
 def test_odd_rows(odd_docs, no_docs):
     recipe = presets.cyclic_recipe(odd_docs)
-    assert recipe.weights == {"": 1, "books": 2, "web": 3, "Ünï": 1, None: 2}
+    assert dict(recipe.weights.collect()) == {"": 1, "books": 2, "web": 3, "Ünï": 1, None: 2}
     mixture = Mixture(odd_docs, recipe)
     assert assert_targets_are_met(mixture.usage().collect(), odd_rows())[None] == 3
     assert mixture.documents().columns == odd_docs.columns
