@@ -17,7 +17,6 @@ from tabflow.llm.near_duplicates import NearDuplicates
 from tabflow.llm.quality import QualityRanking
 from tabflow.llm.sharding import assign_shards
 from tabflow.llm.substring_dedup import remove_repeats
-from tabflow.llm.token_counts import count_tokens
 
 
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +32,9 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's bytes and tokens, and whether it is ``over_limit`` for one training context."""
+    # Imported here, because no other query needs the tokenizers package.
+    from tabflow.llm.token_counts import count_tokens
+
     counts = count_tokens(presets.read_documents(spark, data_dir), presets.tokenizer_file())
     over_limit = (F.col("n_tokens") > presets.CONTEXT_TOKENS).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole")
@@ -47,8 +49,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of eight shards with equal row counts and the same mixture of sources.
 
-    ``size`` counts a text's bytes and one separator. The ``law`` says that shards are balanced by
-    rows; as they are cut anew when their number changes, there is no ``grown_shard``.
+    ``size`` counts a text's bytes and one separator, and a null text is measured as an empty one.
+    The ``law`` says that shards are balanced by rows; as they are cut anew when their number
+    changes, there is no ``grown_shard``.
     """
     size = (F.octet_length(text()).cast("long") + 1).alias("size")
     checksum = F.crc32(text().cast("binary")).alias("text_crc32")

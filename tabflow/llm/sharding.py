@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.corpus import Corpus
 from tabflow.llm.ordering import running_total, uniform
 from tabflow.runtime import materialise_as_table
+from tabflow.sources.formats import as_stored
 
 
 def assign_shards(
@@ -18,10 +19,10 @@ def assign_shards(
     by at most one row, and every stretch of a shard holds the sources in nearly their overall
     proportions. Only ids and ranks are sorted; the other columns move once.
 
-    The result depends on the rows and the seed, not on partitioning. Null is a source like any
-    other. Every row gets a slot whatever its text or id, and repeats of a row are shuffled
-    independently. Columns already named ``shard`` or ``slot`` are replaced, and an empty table
-    gives an empty result.
+    The result depends on the rows and the seed, not on partitioning: where draws or fractions tie,
+    the smaller key comes first. Null is a source like any other. Every row gets a slot whatever
+    its text or id, and repeats of a row are shuffled independently. Columns already named
+    ``shard`` or ``slot`` are replaced, and an empty table gives an empty result.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
@@ -41,13 +42,16 @@ def assign_shards(
     return corpus.fetch(plan, "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write a result of :func:`assign_shards` as Parquet, to a location that does not exist yet.
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Write a result of :func:`assign_shards` to a new location, and return it as stored.
 
-    Each folder ``shard=<n>/slots_from=<slot>`` has one file of consecutive slots in order, so a
-    shard is written by many tasks.
+    Each folder ``shard=<n>/slots_from=<slot>`` has one Parquet file of consecutive slots in order,
+    so a shard is written by many tasks. If a column has that name, the folders' gains underscores.
     """
-    files = sharded.withColumn("slots_from", F.col("slot") - F.col("slot") % rows_per_file)
-    folders = ["shard", "slots_from"]
-    in_order = files.repartition(*folders).sortWithinPartitions(*folders, "slot")
-    in_order.write.partitionBy(*folders).parquet(path)
+    part = "slots_from"
+    while part in map(str.lower, sharded.columns):
+        part += "_"
+    files = sharded.withColumn(part, F.col("slot") - F.col("slot") % rows_per_file)
+    in_order = files.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.partitionBy("shard", part).parquet(path)
+    return as_stored(sharded, path)

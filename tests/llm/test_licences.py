@@ -1,6 +1,8 @@
 """Licence templates are found by their key phrases, and only by them."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from tabflow.llm import queries
 from tabflow.llm.licence_templates import TEMPLATES, Template
 from tabflow.llm.licences import scan_licences
-from tests.llm.corpora import documents, odd_rows, plain_words, prose
+from tests.llm.corpora import documents, edited, odd_rows, plain_words, prose
 
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -64,6 +66,46 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
     assert found[1][0].start == 3 and 0.8 < found[1][0].score < 1
 
 
+def plain_scores(words: list[str], template: Template, idf, slack: int = 6) -> list[float]:
+    """The template's score at every place of a text where all its key phrases stand."""
+    parts = [plain_words(part) for part in re.split("[{}]", template.text)]
+    wording = [word for part in parts for word in part]
+    phrases = [(sum(map(len, parts[:n])), parts[n]) for n in range(1, len(parts), 2)]
+    lead_at, lead = max(phrases, key=lambda phrase: max(map(idf, phrase[1])))
+
+    def stands(phrase: list[str], place: int, slack: int) -> bool:
+        near = range(max(place - slack, 0), place + slack + 1)
+        return any(words[start : start + len(phrase)] == phrase for start in near)
+
+    scores = []
+    for origin in range(-lead_at, len(words)):
+        others = (stands(phrase, origin + at, slack) for at, phrase in phrases)
+        if stands(lead, origin + lead_at, 0) and all(others):
+            found = (word for at, word in enumerate(wording) if stands([word], origin + at, slack))
+            scores.append(sum(map(idf, found)) / sum(map(idf, wording)))
+    return scores
+
+
+def test_labels_and_scores_equal_trying_every_template_at_every_place(spark):
+    chance, texts = random.Random(1), []
+    for seed in range(200):
+        notices = " ".join(template.text for template in chance.sample(TEMPLATES, 1 + seed % 2))
+        texts.append(f"{prose(seed, seed % 9)} {edited(notices, seed, notices.count(' ') // 9)}")
+    n_holders = Counter(word for text in texts for word in set(plain_words(text)))
+
+    def idf(word: str) -> float:
+        return 1 + math.log((len(texts) + 1) / (n_holders[word] + 1))
+
+    found = scan_licences(documents(spark, list(enumerate(texts)))).collect()
+    assert len(found) == len(texts) and sum(0 < row.score < 1 for row in found) > 10
+    for row in found:
+        words = plain_words(texts[row.doc_id])
+        scored = ((t.label, score) for t in TEMPLATES for score in plain_scores(words, t, idf))
+        matches = [(label, score) for label, score in scored if score >= 0.7]
+        assert row.labels == sorted({label for label, _ in matches})
+        assert row.score == pytest.approx(max((score for _, score in matches), default=0))
+
+
 def test_base_phrases_in_odd_rows(spark, tmp_path):
     chance = random.Random(0)
     parts = [*BASE_PHRASES, "CC-BY-NC", "cc by", "nc", "under the", "MIT", "license", "é", "2.0"]

@@ -1,10 +1,12 @@
 """The Bradley-Terry ranking: its fit, its threshold and its held-out accuracy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabflow.llm import queries
 from tabflow.llm.quality import QualityRanking, Training, fit_preferences
+from tabflow.llm.quality_features import text_features
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import rows
 
@@ -27,6 +29,24 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     assert fit_preferences(features, winners, losers, 1e-6) == pytest.approx(weights, abs=0.06)
 
 
+def test_scores_equal_gradient_descent_on_all_pairs_and_the_best_cut(spark):
+    given = LABELLED + [(i, f"{prose(i, 40)} {'BUY!! ' * i}") for i in range(0, 100, 4)]
+    features = {doc_id: text_features(pa.array([text]))[0] for doc_id, text in given}
+    # With one bad document, every good one is paired with it.
+    good, weights = range(100, 160, 2), 0 * features[101]
+    differences = np.array([features[doc_id] - features[101] for doc_id in good])
+    for _ in range(20_000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += 0.1 * (upsets @ differences / len(good) - 0.01 * weights)
+    strengths = {doc_id: own @ weights for doc_id, own in features.items()}
+    cut = (strengths[101] + min(strengths[doc_id] for doc_id in good)) / 2
+
+    labels = labels_of(spark, [(101, 0), *((doc_id, 1) for doc_id in good)])
+    scores = QualityRanking(documents(spark, given), labels, Training(ridge=0.01)).scores()
+    expected = {doc_id: 1 / (1 + np.exp(cut - own)) for doc_id, own in strengths.items()}
+    assert dict(scores.select("doc_id", "score").collect()) == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_rows_and_odd_labels(spark):
     docs = documents(spark, LABELLED + odd_rows())
     sound = [(i, 1 - i % 2) for i in range(100, 140)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabflow.llm import corpus, queries
 from tabflow.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows
+from tests.llm.plain_draws import uniform
 from tests.support.compare import rows
 
 
@@ -39,6 +40,21 @@ def test_every_shard_and_every_stretch_has_the_mixture(spark):
     assert rows(assign_shards(docs, 7, seed=1)) != Counter(map(tuple, assigned))
 
 
+def test_slots_equal_one_plain_sort_by_fractional_rank(spark):
+    given = [(i * i, "", ["hot", "hot", "warm", None, f"rare{i % 9}"][i % 5]) for i in range(703)]
+    fractions = {}
+    for source in {row[2] for row in given}:
+        ids = [doc_id for doc_id, _, own in given if own == source]
+        ids.sort(key=lambda doc_id: uniform(3, "rank", doc_id, doc_id, 0))
+        phase = uniform(3, "phase", source)
+        fractions |= {doc_id: (rank + phase) / len(ids) for rank, doc_id in enumerate(ids)}
+    expected = [[] for _ in range(6)]
+    for place, doc_id in enumerate(sorted(fractions, key=fractions.get)):
+        expected[place * 6 // len(given)].append(doc_id)
+    shards = shards_of(assign_shards(documents(spark, given), 6, seed=3).collect(), 6)
+    assert [[row.doc_id for row in shard] for shard in shards] == expected
+
+
 def test_odd_rows_each_get_a_slot_and_come_back_from_their_files(odd_docs, tmp_path):
     assigned = assign_shards(odd_docs, 4)
     shards = shards_of(assigned.collect(), 4)
