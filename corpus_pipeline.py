@@ -13,7 +13,7 @@ from tabflow.llm.decontamination import Contamination
 from tabflow.llm.mixing import Mixture
 from tabflow.llm.near_duplicates import NearDuplicates
 from tabflow.llm.quality import QualityRanking
-from tabflow.llm.sharding import assign_shards
+from tabflow.llm.sharding import assign_shards, write_shards
 from tabflow.runtime import new_run_folder
 from tabflow.sources.formats import store_parquet
 
@@ -73,9 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
+    """Apply the stages to ``documents``, and return what the last one has stored.
+
+    Each result is stored as Parquet for the next to read, and the last as ordered shard files.
+    """
     folder = new_run_folder(spark, "corpus")
     docs = presets.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        store = write_shards if stage is shard else store_parquet
+        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
