@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -35,6 +36,10 @@ def test_junk_copies_and_leaks_go_and_the_rest_is_mixed_and_sharded(spark, tmp_p
     assert set(clean[1::2]) < taken.keys() < set(clean) and max(taken.values()) == 2
     assert rows(result, "source") == {("a",): 20, ("b",): 40}
     assert Counter(rows(result, "shard").values()) == {7: 4, 8: 4}
+    assert len(result.inputFiles()) == 8
+    for file in result.inputFiles():
+        slots = pq.ParquetFile(file.removeprefix("file:")).read()["slot"].to_pylist()
+        assert "/shard=" in file and slots == list(range(len(slots)))
 
 
 def test_odd_rows_go_through(spark, tmp_path, odd_docs):
@@ -46,7 +51,14 @@ def test_odd_rows_go_through(spark, tmp_path, odd_docs):
 
 @pytest.mark.parametrize(
     ("name", "n_rows"),
-    [("quality", 18), ("near_duplicates", 13), ("decontamination", 16), ("sharding", 18)],
+    [
+        ("quality", 18),
+        ("near_duplicates", 13),
+        ("decontamination", 16),
+        # The eleven texts of the small sources thrice, and two of the three books.
+        ("mixing", 35),
+        ("sharding", 18),
+    ],
 )
 def test_a_stage_carries_columns_of_any_name_and_type(spark, tmp_path, odd_docs, name, n_rows):
     folder = write_tables(spark, tmp_path, odd_docs, items=[(1, "one")])
