@@ -128,11 +128,11 @@ class _Run:
 
 
 def _require_own_output(spark: SparkSession, path: str) -> None:
-    """Raise if a table holds a foreign file. Partition folders are listed on the executors."""
+    """Raise if a table holds a foreign file. Its subfolders are listed on the executors."""
     names = Location(spark, path).child_names()
     foreign = [name for name in names if not re.fullmatch(_SPARK_NAME, name)]
-    if foreign and all("=" in name for name in foreign) and Location(spark, path).is_folder():
-        is_own = F.col("path").rlike(rf"\A([^/=]+=[^/]*/)*{_SPARK_NAME}\z")
+    if foreign and Location(spark, path).is_folder():
+        is_own = F.col("path").rlike(rf"(\A|/){_SPARK_NAME}\z")
         foreign = [file.path for file in list_files(spark, path).where(~is_own).take(1)]
     if foreign:
         raise FileExistsError(f"{path} is not just earlier output: it holds {foreign[0]}")
