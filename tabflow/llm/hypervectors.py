@@ -9,17 +9,24 @@ that share many point the same way. Vectors are derived from code points, and no
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
-from tabflow.llm.arrays import combine, ranges
+from tabflow.llm.arrays import combine, ranges, run_offsets
 
 # Texts are taken in passages, and those in groups, so that working memory is bounded.
 PASSAGE_LENGTH = 1 << 16
 _GROUP_PASSAGES = 64
 _GROUP_LENGTH = 1 << 18
-_GRAMS_AT_ONCE = 256
+# So many unpacked vectors still fit in the cache of a core.
+_GRAMS_AT_ONCE = 128
+
+# A float holds two whole numbers below this side by side, and so one product sums two dimensions.
+_LANE = 1 << 12
+_MAX_WEIGHT = _LANE // 4
+_BIT_PAIRS = np.unpackbits(np.uint8(range(256))).reshape(256, 4, 2) @ np.float32([_LANE, 1])
 
 _SPACE = ord(" ")
 # A prime above all code points.
@@ -62,9 +69,9 @@ class Space:
         """The vectors of n-grams, packed likewise. On such bits, to multiply is to XOR."""
         letters, numbers = np.unique(grams, return_inverse=True)
         vectors = self.letter_bits(letters)
-        bound = vectors[numbers[:, 0]]
-        for place in range(1, self.width):
-            bound = np.roll(bound, 1, axis=1) ^ vectors[numbers[:, place]]
+        bound = vectors[numbers[:, -1]]
+        for turns in range(1, self.width):
+            bound ^= np.roll(vectors, turns, axis=1)[numbers[:, -1 - turns]]
         return bound
 
     def bundle(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -74,19 +81,12 @@ class Space:
         that sums are exact and do not depend on their order.
         """
         weights = np.rint(4 * np.sqrt(counts))
-        totals = weights.sum(axis=1, keepdims=True)
-        weights = weights.astype(np.float32 if totals.max() < 1 << 24 else np.float64)
-        negative = np.zeros((len(counts), self.dimensions), weights.dtype)
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            part = slice(first, first + _GRAMS_AT_ONCE)
-            bits = np.unpackbits(self.bind(grams[part]), axis=1)
-            negative += weights[:, part] @ bits.astype(weights.dtype)
-        return totals - 2 * negative
+        return weights.sum(axis=1, keepdims=True) - 2 * _sum_bits(weights, self.bind(grams))
 
     def count_grams(self, texts: Iterable[str]) -> Iterator[GramCounts]:
         """The n-grams of all texts, a group of passages at a time. None is lost at a cut."""
         owners, passages, length = [], [], 0
-        for number, text in enumerate(texts):
+        for number, text in sorted(enumerate(texts), key=lambda numbered: len(numbered[1])):
             framed = f" {text} ".ljust(self.width)
             for start in range(0, len(framed) - self.width + 1, PASSAGE_LENGTH):
                 if len(passages) == _GROUP_PASSAGES or length >= _GROUP_LENGTH:
@@ -128,6 +128,29 @@ class Space:
         return GramCounts(np.array(owners), grams[wanted], counts)
 
 
+def _sum_bits(weights: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The exact product of whole ``weights`` with a matrix of packed bits."""
+    if weights.max(initial=0) > _MAX_WEIGHT:
+        high, low = np.divmod(weights, _MAX_WEIGHT)
+        return _MAX_WEIGHT * _sum_bits(high, bits) + _sum_bits(low, bits)
+    weights = weights.astype(np.float32)
+    high, low = np.zeros((2, len(weights), 4 * bits.shape[1]), np.int32)
+    unpacked = np.empty((_GRAMS_AT_ONCE, bits.shape[1], 4), np.float32)
+    # Grams come in order of appearance, and short texts first, so later ones concern fewer rows.
+    first_rows = (weights > 0).argmax(axis=0)
+    within_lane = run_offsets(np.cumsum(weights.max(axis=0), dtype=int) // (_LANE - _MAX_WEIGHT))
+    for first, last in pairwise(within_lane):
+        both = np.zeros(high.shape, np.float32)
+        for start, end in pairwise([*range(first, last, _GRAMS_AT_ONCE), last]):
+            top, pairs = first_rows[start:end].min(), unpacked[: end - start]
+            _BIT_PAIRS.take(bits[start:end], axis=0, out=pairs, mode="clip")
+            both[top:] += weights[top:, start:end] @ pairs.reshape(len(pairs), -1)
+        both = both.astype(np.int32)
+        high += both // _LANE
+        low += both & _LANE - 1
+    return np.stack([high, low], axis=2, dtype=np.float64).reshape(len(weights), -1)
+
+
 def _symbols(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The code point that each character counts as, and a table of which of those are letters."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)

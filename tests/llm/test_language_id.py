@@ -59,10 +59,16 @@ def profile(text: str | None, space: Space = SPACE) -> np.ndarray:
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_profiles_equal_binding_and_bundling_by_hand(width):
     space = Space(dimensions=128, width=width, seed=width)
-    texts = ["", "a", "42 ́!", "École İx ǅ", prose(1, 70_000), *(["ab ba"] * 70)]
+    texts = ["", "a", "42 \u0301!", "École İx ǅ", prose(1, 70_000), *(["ab ba"] * 70)]
     assert np.array_equal(space.profiles(texts), [profile(text, space) for text in texts])
 
 
+def test_huge_counts_are_bundled_exactly():
+    grams, counts = np.array([[97, 98, 99], [99, 98, 97]]), np.array([[10**14, 9]])
+    expected = 10**7 * bundle(["abc"]) + 3 * bundle(["cba"])
+    assert np.array_equal(SPACE.bundle(grams, counts), [expected])
+
+
 def test_the_order_of_letters_matters():
     forward, backward = bundle(["abc"]), bundle(["cba"])
     assert abs(forward @ backward) < 0.15 * forward @ forward
