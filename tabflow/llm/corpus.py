@@ -35,14 +35,18 @@ class Corpus:
         row_hash = F.xxhash64(F.to_json(F.struct("*"), exact_times))
         self._key = (doc_id() if self._ids_are_keys else row_hash).alias("doc_key")
 
+    def select(self, *columns: Column | str) -> DataFrame:
+        """``doc_key``, ``doc_id`` and the columns of every row."""
+        return self.docs.select(self._key, doc_id(), *columns)
+
     def distinct(self, *columns: Column | str) -> DataFrame:
         """``doc_key``, ``doc_id`` and the columns, with one row per key."""
-        rows = self._select(*columns)
+        rows = self.select(*columns)
         return rows if self._ids_are_keys else rows.dropDuplicates(["doc_key"])
 
     def numbered(self, *columns: Column | str) -> DataFrame:
         """``doc_key``, ``doc_id`` and the columns of every row; ``copy`` tells repeats apart."""
-        rows = self._select(*columns)
+        rows = self.select(*columns)
         if self._ids_are_keys:
             return rows.withColumn("copy", F.lit(0).cast("long"))
         return _repeat(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")))
@@ -50,14 +54,14 @@ class Corpus:
     def per_row(self, results: DataFrame) -> DataFrame:
         """Turn one result per key into one per row of the table, without the key."""
         if not self._ids_are_keys:
-            copies = self._select().groupBy("doc_key").agg(F.count("*").alias("n_copies"))
+            copies = self.select().groupBy("doc_key").agg(F.count("*").alias("n_copies"))
             results = _repeat(results.join(copies, "doc_key")).drop("copy")
         return results.drop("doc_key")
 
     def without(self, keys: DataFrame, keep_repeats: bool = True) -> DataFrame:
         """The table without the documents whose ``doc_key`` is listed."""
         whole = F.struct("*").alias("row")
-        rows = self._select(whole) if keep_repeats else self.distinct(whole)
+        rows = self.select(whole) if keep_repeats else self.distinct(whole)
         listed = materialise_lookup(keys.select("doc_key"))
         return rows.join(listed, "doc_key", "left_anti").select("row.*")
 
@@ -68,7 +72,7 @@ class Corpus:
         texts are shuffled once; only a row with a flood of copies goes on to further tasks.
         """
         identity = F.struct("doc_key", "doc_id").alias("identity")
-        rows = self._select(F.struct("*").alias("row")).select(identity, "row")
+        rows = self.select(F.struct("*").alias("row")).select(identity, "row")
         if not self._ids_are_keys:
             rows = rows.dropDuplicates(["identity"])
         wanted = plan.select(identity, F.expr(f"copy DIV {_COPIES_PER_TASK} AS part"), *added)
@@ -77,9 +81,6 @@ class Corpus:
             joined = joined.withColumn("row", F.col("row").dropFields(*added))
         return joined.select("row.*", *added)
 
-    def _select(self, *columns: Column | str) -> DataFrame:
-        return self.docs.select(self._key, doc_id(), *columns)
-
 
 def _join_in_parts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join on ``identity``, serving each ``part`` of a row's copies in a task of its own."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import as_lists
-from tabflow.llm.corpus import doc_id, text
+from tabflow.llm.corpus import Corpus, doc_id, text
 from tabflow.llm.quality_features import text_features
 from tabflow.llm.tasks import Columns, map_texts, text_column
 from tabflow.runtime import materialise_as_table, measured_table
@@ -58,8 +58,8 @@ class QualityRanking:
         bad = _draw(labels.where("NOT is_good"), n_bad, training)
         features, is_good = _examples(docs, good.union(bad))
         self.weights = fit_preferences(features, *_pair_up(is_good, training), training.ridge)
-        self._docs = docs
-        self._strengths = materialise_as_table(docs.select(doc_id(), self._strength()))
+        self._corpus = Corpus(docs)
+        self._strengths = materialise_as_table(self._corpus.select(self._strength()))
         self.threshold = self._find_threshold(labels, training.reject_share)
 
     def scores(self) -> DataFrame:
@@ -69,11 +69,12 @@ class QualityRanking:
         are kept from 0.5 up.
         """
         score = _score(F.col("strength"), self.threshold)
-        return self._strengths.withColumns({"score": score, "kept": score >= 0.5})
+        return self._strengths.drop("doc_key").withColumns({"score": score, "kept": score >= 0.5})
 
     def kept(self) -> DataFrame:
-        """The rows that are not rejected. Scoring them again spares a shuffle of the texts."""
-        return self._docs.where(_score(self._strength(), self.threshold) >= 0.5)
+        """The rows that are not rejected."""
+        rejected = self._strengths.where(_score(F.col("strength"), self.threshold) < 0.5)
+        return self._corpus.without(rejected.select("doc_key").distinct())
 
     def _strength(self) -> Column:
         weights = self.weights
