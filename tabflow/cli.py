@@ -14,6 +14,7 @@ from tabflow.plans.published_charts import PublishedCharts
 from tabflow.session import build_session
 from tabflow.sources.decoding import TabChoice
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.replacement import roll_back
 from tabflow.sources.tables import TABLE_NAMES, read_fact_tables, read_table
 from tabflow.sources.workbooks import DATA_TABS
 from tabflow.streaming.sheets import workbook_job
@@ -97,6 +98,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw the last run that replaced tables in an output folder, and bring those back."""
+    try:
+        logger.info("Brought back %s", ", ".join(roll_back(spark, args.output)))
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
+
+
 def _tab(text: str) -> str | int:
     return int(text) if text.isdecimal() else text
 
@@ -106,15 +115,16 @@ def _location(text: str) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The command line's grammar. Every command takes a source and an output location."""
+    """The command line's grammar. Every job takes a source and an output location."""
     parser = argparse.ArgumentParser(prog="tabflow")
     parser.add_argument("--master", help="Spark master URL; by default the configured one")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Command) -> argparse.ArgumentParser:
+    def add(run: Command, has_source: bool = True) -> argparse.ArgumentParser:
         name = run.__name__.lstrip("_")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("source", type=_location)
+        if has_source:
+            command.add_argument("source", type=_location)
         command.add_argument("output", type=_location)
         command.set_defaults(run=run)
         return command
@@ -149,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="fail on a mismatch")
 
     add(_refresh)
+    add(_rollback, has_source=False)
 
     command = add(_charts)
     command.add_argument("--province", help=f"a province, or {ALL}")

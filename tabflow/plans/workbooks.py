@@ -79,12 +79,13 @@ def decode_latest(
 ) -> DecodedWorkbooks:
     """The first step of :func:`extract_folder`: find the downloads and decode those that count."""
     if manifest is None:
-        files = WORKBOOKS.find(spark, source)
+        found = WORKBOOKS.find(spark, source)
     else:
-        files = _listed_files(list_files(spark, source), manifest, output)
+        found = list_files(spark, source).narrowed(partial(_listed_files, manifest, output))
     # Files of an unknown dataset stay in, so that they are reported.
     unwanted = F.col("dataset").isin([kind.name for kind in DATASETS if kind not in datasets])
-    return DecodedWorkbooks(files.where(~unwanted.eqNullSafe(True)), tabs, latest_only=True)
+    wanted = found.narrowed(lambda files: files.where(~unwanted.eqNullSafe(True)))
+    return DecodedWorkbooks(wanted, tabs, latest_only=True)
 
 
 def usable_sheets(workbooks: DecodedWorkbooks, output: str) -> DataFrame:
@@ -126,14 +127,9 @@ def extract_workbook(
     published: bool = False,
 ) -> DataFrame:
     """Extract one workbook, whatever its name, as a release of its own; fail if it is unusable."""
-    download = find_files(spark, path, WORKBOOKS.extension).selectExpr(
-        "path AS file",
-        f"{ONLY_RELEASE}L AS release_id",
-        f"'{dataset.name}' AS dataset",
-        "0L AS workbook_id",
-        "uri",
-        "length",
-    )
+    keys = f"{ONLY_RELEASE}L AS release_id", f"'{dataset.name}' AS dataset", "0L AS workbook_id"
+    found = find_files(spark, path, WORKBOOKS.extension)
+    download = found.narrowed(lambda files: files.selectExpr("path AS file", *keys, "*"))
     workbook = DecodedWorkbooks(download, tabs)
     verdict = workbook.verdicts().first()
     if verdict is None or verdict.status != "ok":
@@ -166,7 +162,7 @@ def _as_written(tables: dict[Dataset, DataFrame], output: str) -> dict[Dataset,
     }
 
 
-def _listed_files(found: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
+def _listed_files(manifest: DataFrame, output: str, found: DataFrame) -> DataFrame:
     listed = manifest.select(*MANIFEST).distinct().withColumn("is_listed", F.lit(True))
     reason = f"""CASE
         WHEN is_listed IS NULL THEN 'the file is not in the manifest'

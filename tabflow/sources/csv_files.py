@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import computed_once
-from tabflow.runtime import materialise, materialise_measured
+from tabflow.runtime import materialise
 from tabflow.settings import MAX_FILE_BYTES
 from tabflow.sources.csv_ranges import read_first_record, read_records, record_ranges
-from tabflow.sources.folders import find_files, tasks_for
+from tabflow.sources.folders import find_files
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -30,15 +30,12 @@ class CsvFiles:
     """The file at ``location``, or the ``.csv`` files below it. Headers are read on creation."""
 
     def __init__(self, spark: SparkSession, location: str):
-        limit = MAX_FILE_BYTES.get(spark)
-        files, (n_splits, n_bytes, n_large) = materialise_measured(
-            find_files(spark, location, "csv").selectExpr("uri AS path", "length"),
-            *(f"sum(length DIV {limit} + 1)", "sum(length)", f"count_if(length > {limit})"),
-        )
-        n_tasks, is_large = tasks_for(spark, n_splits, n_bytes), F.col("length") > limit
+        limit, listing = MAX_FILE_BYTES.get(spark), find_files(spark, location, "csv")
+        files = listing.files.selectExpr("uri AS path", "length")
+        n_tasks, is_large = listing.n_tasks(limit), F.col("length") > limit
         ranges = files.where(~is_large).selectExpr("path", *_WHOLE_FILE, "0L AS n_before")
         ranges = ranges.withColumn("head", F.struct("start", "end"))
-        if n_large:
+        if listing.longest > limit:
             ranges = ranges.unionByName(record_ranges(files.where(is_large), limit, n_tasks))
         ranges = _with_column(ranges.repartition(n_tasks), "header", "binary", _add_headers)
         header = _fields(F.col("header").cast("string"))

@@ -28,7 +28,7 @@ from tabflow.operators.joins import join_groups
 from tabflow.runtime import materialise, materialise_as_table, materialise_measured
 from tabflow.settings import MAX_MEMBER_BYTES
 from tabflow.sources.downloads import UNRECOGNISED_NAME, WORKBOOKS
-from tabflow.sources.folders import open_file, tasks_for
+from tabflow.sources.folders import open_file
 from tabflow.sources.xlsx import DECODE_ERRORS, Workbook
 
 FILE = ("file", *WORKBOOKS.keys)
@@ -84,15 +84,18 @@ class TabChoice:
         return cls(by_dataset={dataset.name: dataset.tab for dataset in datasets})
 
 
-def decode(files: DataFrame, tabs: TabChoice, latest_only: bool) -> tuple[DataFrame, DataFrame]:
+def decode(
+    files: DataFrame, tabs: TabChoice, latest_only: bool, n_tasks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The stored rows of the wanted tabs, and a verdict on each, or on a file that gives none.
 
     Rows of a tab that failed half way are still there. With ``latest_only``, the downloads of a
-    release and dataset are tried from the last one back, until one is not unreadable.
+    release and dataset are tried from the last one back, until one is not unreadable. Files that
+    come without their ``content`` are dealt over ``n_tasks``.
     """
     limit = MAX_MEMBER_BYTES.get(files.sparkSession)
     records, n_members, n_joined = _store(
-        _deal(files, latest_only), partial(_decode_files, tabs, limit, latest_only)
+        _deal(files, latest_only, n_tasks), partial(_decode_files, tabs, limit, latest_only)
     )
     rows, verdicts = _part(records, "rows", *_ROW), _part(records, "verdicts", *_VERDICT)
     if not n_members:
@@ -110,18 +113,16 @@ def decode(files: DataFrame, tabs: TabChoice, latest_only: bool) -> tuple[DataFr
         return rows, verdicts
     failed = failed.selectExpr(*DOWNLOAD, "workbook_id AS failed_id")
     earlier = files.join(failed, DOWNLOAD).where("workbook_id < failed_id").drop("failed_id")
-    earlier_rows, earlier_verdicts = decode(earlier, tabs, latest_only)
+    earlier_rows, earlier_verdicts = decode(earlier, tabs, latest_only, n_tasks)
     return rows.union(earlier_rows), verdicts.union(earlier_verdicts)
 
 
-def _deal(files: DataFrame, latest_first: bool) -> DataFrame:
+def _deal(files: DataFrame, latest_first: bool, n_tasks: int | None) -> DataFrame:
     together = DOWNLOAD if latest_first else []
     if "content" in files.columns:
         files = files.select(*FILE, "content")
         files = files.repartition(*together) if together else files
     else:
-        files, sizes = materialise_measured(files, "count(*)", "sum(length)")
-        n_tasks = tasks_for(files.sparkSession, *sizes)
         files = files.select(*FILE, "uri", "length").repartition(n_tasks, *together)
     return files.sortWithinPartitions(*together, F.desc("workbook_id")) if together else files
 

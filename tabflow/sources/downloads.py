@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tabflow.sources.folders import find_files, save_files, spread_over_folders
+from tabflow.sources.folders import Listing, find_files, save_files, spread_over_folders
 
 UNRECOGNISED_NAME = "the file name does not give a release and a dataset"
 
@@ -37,9 +37,9 @@ class FileKind:
         path = F.concat_ws("/", F.lit(subfolder), spread_over_folders(downloads, self._name()))
         save_files(downloads.withColumn("path", path), folder)
 
-    def find(self, spark: SparkSession, folder: str) -> DataFrame:
+    def find(self, spark: SparkSession, folder: str) -> Listing:
         """Each visible ``file`` in a folder, with ``keys``, ``path``, ``uri`` and ``length``."""
-        return self.identified(find_files(spark, folder, self.extension))
+        return find_files(spark, folder, self.extension).narrowed(self.identified)
 
     def watch(self, arrivals: DataStreamReader, folder: str) -> DataFrame:
         """A stream of the files that arrive, with their ``content``. It leaves out empty files."""

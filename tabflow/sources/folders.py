@@ -1,14 +1,17 @@
 """Listing, saving and reading files on the executors.
 
 Spark's own file sources list a folder in the application's process, and pass over empty files in
-silence. Here a listing is a DataFrame like any other.
+silence. Here a listing is a DataFrame like any other, and is measured by the pass that makes it.
 """
 
 import io
+import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.stacking import union_all
-from tabflow.runtime import materialise_counted
+from tabflow.runtime import materialise_measured
 from tabflow.sources.filesystem import Location, open_with_arrow
 
 # After this many entries, a task leaves the subfolders that it has not entered to other tasks.
 ENTRIES_PER_TASK = 10_000
 
 _BYTES_PER_TASK = 16 << 20
+_ENTRIES_PER_BATCH = 2_000
 _ENTRY = pa.schema([("path", pa.string()), ("length", pa.int64())])
 
 
@@ -31,43 +35,67 @@ class FetchError(Exception):
     """The store failed to deliver part of a file. That is worth a retry, unlike a damaged file."""
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The relative ``path``, ``uri`` and ``length`` of some ``files``, and bounds on their size."""
+
+    files: DataFrame
+    n_files: int
+    n_bytes: int
+    longest: int
+
+    def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "Listing":
+        """The listing after a step that leaves files out or adds columns."""
+        return replace(self, files=step(self.files))
+
+    def n_tasks(self, split_bytes: int | None = None) -> int:
+        """Over how many tasks to deal the files, whole or in splits of the given size."""
+        n_cores = self.files.sparkSession.sparkContext.defaultParallelism
+        n_pieces = self.n_files + (self.n_bytes // split_bytes if split_bytes else 0)
+        return min(max(n_pieces, 1), max(n_cores, self.n_bytes // _BYTES_PER_TASK))
+
+
 def list_files(
-    spark: SparkSession, folder: str, entries_per_task: int = ENTRIES_PER_TASK
-) -> DataFrame:
-    """The relative ``path``, ``uri`` and ``length`` of every file below ``folder``."""
+    spark: SparkSession,
+    folder: str,
+    extension: str | None = None,
+    entries_per_task: int = ENTRIES_PER_TASK,
+) -> Listing:
+    """Every file below ``folder``, or the visible ones with an ``extension``.
+
+    In the second case hidden folders, such as those of earlier output, are not even entered.
+    """
     root = Location(spark, folder).uri.rstrip("/")
-    walk = partial(_walk, root, entries_per_task)
-    pending, found = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
+    walk = partial(_walk, root, extension, entries_per_task)
+    pending, passes = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
     while True:
-        entries = pending.mapInArrow(walk, "path string, length bigint")
-        entries, n_pending = materialise_counted(entries, "length IS NULL")
-        found.append(entries.where("length IS NOT NULL"))
+        entries, (n_pending, *sizes) = materialise_measured(
+            pending.mapInArrow(walk, "path string, length bigint"),
+            "count_if(length IS NULL)",
+            *(f"coalesce({measure}(length), 0)" for measure in ("count", "sum", "max")),
+        )
+        passes.append((entries.where("length IS NOT NULL"), *sizes))
         if not n_pending:
-            return union_all(found).withColumn("uri", F.concat(F.lit(f"{root}/"), "path"))
+            break
         n_tasks = min(n_pending, spark.sparkContext.defaultParallelism)
         pending = entries.where("length IS NULL").repartition(n_tasks)
+    found, counts, totals, longest = zip(*passes)
+    files = union_all(found).withColumn("uri", F.concat(F.lit(f"{root}/"), "path"))
+    return Listing(files, sum(counts), sum(totals), max(longest))
 
 
-def find_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """:func:`list_files` for one extension, or for just the file at ``path``.
-
-    Like Spark's readers, it passes over hidden files and folders.
-    """
+def find_files(spark: SparkSession, path: str, extension: str) -> Listing:
+    """:func:`list_files` for one extension, or just the file at ``path``."""
     location = Location(spark, path)
     if location.is_folder():
-        is_wanted = F.col("path").endswith(f".{extension}") & ~F.col("path").rlike("(^|/)[._]")
-        return list_files(spark, path).where(is_wanted)
-    return spark.range(1, numPartitions=1).select(
+        return list_files(spark, path, extension)
+    length = location.length()
+    file = spark.range(1, numPartitions=1).select(
         F.lit(posixpath.basename(path)).alias("path"),
-        F.lit(location.length()).cast("bigint").alias("length"),
+        F.lit(length).cast("bigint").alias("length"),
         F.lit(location.uri).alias("uri"),
     )
-
-
-def tasks_for(spark: SparkSession, n_pieces: int | None, n_bytes: int | None) -> int:
-    """Over how many tasks to deal files, or pieces of files, of this number and total size."""
-    wanted = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // _BYTES_PER_TASK)
-    return min(n_pieces or 1, wanted)
+    return Listing(file, 1, length, length)
 
 
 def spread_over_folders(files: DataFrame, name: Column) -> Column:
@@ -107,22 +135,49 @@ class _StoredFile(io.RawIOBase):
 
 
 def _walk(
-    root_uri: str, entries_per_task: int, batches: Iterator[pa.RecordBatch]
+    root_uri: str, extension: str | None, entries_per_task: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The files below some folders, and without a length the subfolders that are left to do."""
     files, root = open_with_arrow(root_uri)
-    for start in (path for batch in batches for path in batch["path"].to_pylist()):
+
+    def below(start: str) -> Iterator[dict]:
         pending, n_seen = [start], 0
         while pending and n_seen < entries_per_task:
-            found, folder = [], pending.pop()
-            for entry in files.get_file_info(arrow_fs.FileSelector(posixpath.join(root, folder))):
-                path, n_seen = posixpath.join(folder, entry.base_name), n_seen + 1
-                if entry.type == arrow_fs.FileType.Directory:
+            folder = pending.pop()
+            for name, length in _children(files, posixpath.join(root, folder)):
+                path, n_seen = posixpath.join(folder, name), n_seen + 1
+                if extension and _is_passed_over(name, length, extension):
+                    continue
+                if length is None and n_seen < entries_per_task:
                     pending.append(path)
-                elif entry.is_file:
-                    found.append({"path": path, "length": entry.size})
-            yield pa.RecordBatch.from_pylist(found, _ENTRY)
-        yield pa.RecordBatch.from_pylist([{"path": path} for path in pending], _ENTRY)
+                else:
+                    yield {"path": path, "length": length}
+        yield from ({"path": path} for path in pending)
+
+    starts = (path for batch in batches for path in batch["path"].to_pylist())
+    for some in batched((entry for start in starts for entry in below(start)), _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+
+
+def _children(files: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name of each file in a folder with its length, and of each subfolder without.
+
+    Arrow fetches a folder's whole index at once, so a mounted one is streamed instead.
+    """
+    if isinstance(files, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+        return
+    for info in files.get_file_info(arrow_fs.FileSelector(folder)):
+        if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory):
+            yield info.base_name, info.size if info.is_file else None
+
+
+def _is_passed_over(name: str, length: int | None, extension: str) -> bool:
+    is_other_file = length is not None and not name.endswith(f".{extension}")
+    return is_other_file or name.startswith((".", "_"))
 
 
 def _save(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ by renames: first every earlier table leaves, then every new one enters. The out
 folders that any tool can read, and never shows tables of two runs side by side. A journal lies
 beside them during the swap, so one that is interrupted is undone, at once or by the next run.
 
-Nothing is deleted but a run's own draft and journal. Earlier tables are kept in ``_replaced``.
+Nothing is deleted but a run's own draft and journal. Earlier tables are kept in ``_replaced``
+together with the journal, so that :func:`roll_back` can undo a finished swap in the same way.
 """
 
 import json
@@ -26,8 +27,9 @@ from tabflow.sources.folders import list_files
 # A folder of tables that several jobs may share, and that is therefore replaced table by table.
 QUARANTINE = "quarantine"
 
-_DRAFT = re.compile(r"/_draft-[^/]+")
+_DRAFT = re.compile(r"/_draft-\d{8}T\d{12}-[0-9a-f]{8}(?=/|$)")
 _JOURNAL = "_swap.json"
+_REPLACED = "_replaced"
 _SPARK_NAME = r"\.?(part-[^/]*|_SUCCESS(\.crc)?|(_temporary|spark-staging-[^/]*)(/.*)?)"
 
 # Jobs that run side by side in one application may write to the same folder.
@@ -46,7 +48,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
         yield folder
         return
     undo_interrupted_swap(spark, folder)
-    run = _Run(spark, folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    run = _Run(spark, folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
     try:
         yield run.draft
     except BaseException:
@@ -56,13 +58,31 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     run.discard_draft()
 
 
-def undo_interrupted_swap(spark: SparkSession, folder: str) -> None:
-    """Bring back the earlier output of ``folder``, if a run was stopped while replacing it."""
+def undo_interrupted_swap(spark: SparkSession, folder: str) -> list[str]:
+    """If a run was stopped while replacing tables in ``folder``, bring those back and name them."""
     journal = Location(spark, f"{folder}/{_JOURNAL}")
     with _SWAPPING:
-        if journal.exists():
-            entry = json.loads(journal.read_text())
-            _Run(spark, folder, entry["run"]).undo(entry["written"], entry["earlier"])
+        if not journal.exists():
+            return []
+        entry = json.loads(journal.read_text())
+        _Run(spark, folder, entry["run"]).undo(entry["written"], entry["earlier"])
+        return entry["earlier"]
+
+
+def roll_back(spark: SparkSession, folder: str) -> list[str]:
+    """Withdraw the last run that replaced tables in ``folder``; name the tables that come back.
+
+    All that the run wrote leaves together, and is kept in its hidden draft folder. Each further
+    call goes one run further back, except that after an interrupted swap or roll-back it only
+    settles that. If the earlier tables are not kept, :class:`FileNotFoundError` is raised.
+    """
+    with _SWAPPING:
+        if tables := undo_interrupted_swap(spark, folder):
+            return tables
+        for name in sorted(Location(spark, f"{folder}/{_REPLACED}").child_names(), reverse=True):
+            if _Run(spark, folder, name).reopen():
+                return undo_interrupted_swap(spark, folder)
+    raise FileNotFoundError(f"{folder} keeps no earlier output")
 
 
 def published_path(path: str) -> str:
@@ -105,7 +125,21 @@ class _Run:
             except Exception:
                 self.undo(written, earlier)
                 raise
-            journal.remove()
+            if earlier:
+                journal.move_to(self._replaced(_JOURNAL))
+            else:
+                journal.remove()
+
+    def reopen(self) -> bool:
+        """Make a finished swap count as interrupted. False if it has been undone already."""
+        journal = self._replaced(_JOURNAL)
+        if not journal.exists():
+            return False
+        for table in map(self._replaced, json.loads(journal.read_text())["earlier"]):
+            if not table.exists():
+                raise FileNotFoundError(f"The earlier table {table.uri} is no longer there")
+        journal.move_to(self._published(_JOURNAL))
+        return True
 
     def undo(self, written: list[str], earlier: list[str]) -> None:
         """Reverse as much of the swap as has happened. This, too, can be stopped and repeated."""
@@ -124,7 +158,7 @@ class _Run:
         return Location(self.spark, f"{self.draft}/{table}")
 
     def _replaced(self, table: str) -> Location:
-        return Location(self.spark, f"{self.folder}/_replaced/{self.name}/{table}")
+        return Location(self.spark, f"{self.folder}/{_REPLACED}/{self.name}/{table}")
 
 
 def _require_own_output(spark: SparkSession, path: str) -> None:
@@ -133,6 +167,6 @@ def _require_own_output(spark: SparkSession, path: str) -> None:
     foreign = [name for name in names if not re.fullmatch(_SPARK_NAME, name)]
     if foreign and Location(spark, path).is_folder():
         is_own = F.col("path").rlike(rf"(\A|/){_SPARK_NAME}\z")
-        foreign = [file.path for file in list_files(spark, path).where(~is_own).take(1)]
+        foreign = [file.path for file in list_files(spark, path).files.where(~is_own).take(1)]
     if foreign:
         raise FileExistsError(f"{path} is not just earlier output: it holds {foreign[0]}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.joins import join_lookup
 from tabflow.sources.decoding import EMPTY_FILE, FILE, TAB, TabChoice, decode
+from tabflow.sources.folders import Listing
 
 EVERY_TAB = TabChoice(default=None)
 DATA_TABS = TabChoice.data_tabs()
@@ -18,15 +19,20 @@ DATA_TABS = TabChoice.data_tabs()
 class DecodedWorkbooks:
     """The chosen tabs of ``files``, decoded once, on creation. No other tab is opened.
 
-    ``files`` has the columns :data:`FILE`, and either ``content`` or a ``uri`` and ``length``. With
-    ``latest_only``, only the last readable download of each release and dataset gives a sheet, and
-    the ones before it are not opened.
+    ``files`` is a table with their ``content``, or a listing; either has the columns :data:`FILE`.
+    With ``latest_only``, only the last readable download of each release and dataset gives a sheet,
+    and the ones before it are not opened.
     """
 
-    def __init__(self, files: DataFrame, tabs: TabChoice = DATA_TABS, *, latest_only: bool = False):
+    def __init__(
+        self, files: DataFrame | Listing, tabs: TabChoice = DATA_TABS, *, latest_only: bool = False
+    ):
         if latest_only and tabs.default is None:
             raise ValueError("To choose among downloads, one tab of each must be wanted")
-        self._rows, self._verdicts = decode(files, tabs, latest_only)
+        if isinstance(files, Listing):
+            self._rows, self._verdicts = decode(files.files, tabs, latest_only, files.n_tasks())
+        else:
+            self._rows, self._verdicts = decode(files, tabs, latest_only)
 
     def verdicts(self) -> DataFrame:
         """One row per wanted tab, ``ok`` or ``unreadable``, and one for each file without any.

@@ -13,7 +13,7 @@ from tabflow.plans.editions import publish_edition
 from tabflow.plans.flows import export_flows
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import write_csv, write_json, write_parquet
-from tabflow.sources.replacement import replacing
+from tabflow.sources.replacement import replacing, roll_back
 from tabflow.sources.tables import SCHEMAS
 from tests.support.compare import bag, csv_records, json_records, rows
 from tests.support.sheets import FLAT_SHEET, OFFICE_SHEET
@@ -31,6 +31,17 @@ def visible(folder: Path) -> dict[str, bytes]:
     return {str(path): (folder / path).read_bytes() for path in shown}
 
 
+@pytest.fixture
+def publish(spark):
+    def write_tables(folder, text, *tables):
+        with replacing(spark, str(folder)) as draft:
+            for table in tables:
+                Path(draft, table).mkdir(parents=True)
+                Path(draft, table, "part-0").write_text(text)
+
+    return write_tables
+
+
 @pytest.mark.parametrize("write", [write_csv, write_json, write_parquet])
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path, write):
     write(spark.range(5), f"{tmp_path}/table")
@@ -60,13 +71,7 @@ def test_a_graph_is_replaced_with_all_its_parts_or_not_at_all(spark, tmp_path, m
 
 
 @pytest.mark.parametrize("failure", [OSError, Killed])
-def test_a_swap_can_stop_at_any_rename(spark, tmp_path, monkeypatch, failure):
-    def publish(folder, text, *tables):
-        with replacing(spark, str(folder)) as draft:
-            for table in tables:
-                Path(draft, table).mkdir(parents=True)
-                Path(draft, table, "part-0").write_text(text)
-
+def test_a_swap_can_stop_at_any_rename(publish, tmp_path, monkeypatch, failure):
     move_to = Location.move_to
 
     def stopped(n_moves, folder, *tables):
@@ -96,6 +101,54 @@ def test_a_swap_can_stop_at_any_rename(spark, tmp_path, monkeypatch, failure):
         assert visible(folder) == before | {"links/part-0": b"next"}
 
 
+def test_a_folder_that_is_merely_named_like_a_draft_is_replaced_as_any_other(publish, tmp_path):
+    for text in ("old", "new"):
+        publish(tmp_path / "_draft-charts", text, "links")
+    assert visible(tmp_path / "_draft-charts") == {"links/part-0": b"new"}
+
+
+def test_runs_are_rolled_back_one_by_one_and_nothing_is_lost(spark, publish, tmp_path):
+    states = []
+    for text, *tables in (("1", "links", "nodes"), ("2", "links"), ("3", "links", "colours")):
+        publish(tmp_path, text, *tables)
+        states.append(visible(tmp_path))
+    for state in states[-2::-1]:
+        assert roll_back(spark, str(tmp_path)) == ["links"] and visible(tmp_path) == state
+    with pytest.raises(FileNotFoundError, match="keeps no earlier output"):
+        roll_back(spark, str(tmp_path))
+    assert sorted(path.read_text() for path in tmp_path.rglob("part-0")) == list("11233")
+
+
+def test_nothing_is_rolled_back_once_an_earlier_table_has_expired(spark, publish, tmp_path):
+    for text in ("old", "new"):
+        publish(tmp_path / "site", text, "links", "nodes")
+    before = visible(tmp_path / "site")
+    next(tmp_path.glob("site/_replaced/*/nodes")).rename(tmp_path / "archived")
+    with pytest.raises(FileNotFoundError, match="no longer there"):
+        roll_back(spark, str(tmp_path / "site"))
+    assert visible(tmp_path / "site") == before
+
+
+@pytest.mark.parametrize("n_moves", range(7))
+def test_a_roll_back_can_stop_at_any_rename(spark, publish, tmp_path, monkeypatch, n_moves):
+    publish(tmp_path, "oldest", "links", "nodes")
+    publish(tmp_path, "old", "links", "nodes")
+    before, moves, move_to = visible(tmp_path), count(), Location.move_to
+    publish(tmp_path, "new", "colours", "links", "nodes")
+
+    def move_or_fail(source, target):
+        if next(moves) == n_moves:
+            raise Killed
+        move_to(source, target)
+        assert len(set(visible(tmp_path).values())) <= 1
+
+    monkeypatch.setattr(Location, "move_to", move_or_fail)
+    with pytest.raises(Killed):
+        roll_back(spark, str(tmp_path))
+    roll_back(spark, str(tmp_path))
+    assert visible(tmp_path) == before
+
+
 def test_an_edition_replaces_the_earlier_one_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     downloads = {
         "first/1_asylum_1": workbook({"Data": OFFICE_SHEET}),
@@ -134,3 +187,4 @@ def test_an_edition_replaces_the_earlier_one_whole_or_not_at_all(spark, tmp_path
     assert rows(edition.contents()) == bag((2, "hc", 6, "loaded", 24, 1252, *no_chart))
     assert len(csv_records(site / "current/facts_hc.csv/release_id=2")) == 24
     assert visible(site).keys().isdisjoint(before)
+    assert cli.main(["rollback", str(site)]) == 0 and visible(site) == before

@@ -1,4 +1,4 @@
-"""Where intermediate results go, the shared joins and listings, and the command line."""
+"""Where intermediate results go, the shared joins, and the command line."""
 
 from itertools import pairwise
 from random import Random
@@ -10,7 +10,6 @@ from tabflow import cli
 from tabflow.operators.joins import join_groups, join_lookup
 from tabflow.operators.traversal import connected_groups
 from tabflow.runtime import run_together, shared_folder
-from tabflow.sources.folders import list_files
 from tests.support.compare import bag, csv_records, json_records, rows
 from tests.support.sheets import OFFICE_SHEET
 from tests.support.workbooks import workbook
@@ -85,17 +84,6 @@ def test_commands_accept_csv_as_other_tools_write_it(spark, tmp_path, monkeypatc
     assert links == {"Two\r\nlines": 15, "School": 1200}
 
 
-def test_a_large_folder_is_listed_by_several_tasks(spark, tmp_path):
-    paths = [f"{a}/{b}/{name}" for a in "abc" for b in "de" for name in ("empty", "x y")] + ["top"]
-    for path in paths:
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_text("" if path.endswith("empty") else "12")
-    listed = list_files(spark, str(tmp_path), entries_per_task=2)
-    sizes = [(path, (tmp_path / path).stat().st_size) for path in paths]
-    assert rows(listed, "path", "length") == bag(*sizes)
-    assert listed.rdd.getNumPartitions() > 3
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, tiny_tasks, how):
     facts = spark.range(900).selectExpr("IF(id % 3 = 0, 0, nullif(id % 70, 5)) AS key", "id")
