@@ -32,7 +32,7 @@ def spread_minimum(
 
     Returns the seeds and the nodes they reach. Along edges, only nodes that have just changed make
     offers. A graph that is not done after a few passes also gets :func:`_shortcuts`, so that a
-    chain or tree of depth n takes about log2(n) passes.
+    tree of depth n takes about log2(n) passes, as does a chain whose links lead both ways.
     """
     steps = edges.selectExpr(*keys, "source", "target", "1 AS hops")
     shortcuts = chain(repeat(None, _PLAIN_PASSES), _shortcuts(edges, keys))
@@ -60,26 +60,37 @@ def _accept(
 
 
 def _shortcuts(edges: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """For each pass, one path into every node, twice as long as in the pass before.
+    """For each pass, one path that ends in every edge, about twice as long as in the pass before.
 
-    Paths follow one chosen parent per node, so there are never more of them than nodes. Being real
-    paths, they bring a value sooner but never a wrong one. When they run out they start again, for
-    the values that have meanwhile come in over other edges.
+    A path starts with the edge from ``source`` to ``second``, and ends with that from ``via`` to
+    ``target``. Being real paths, they bring a value sooner but never a wrong one. When they run out
+    they start again, for the values that have meanwhile come in over other edges.
     """
-    parents = edges.groupBy(*keys, "target").agg(F.min("source").alias("source"))
-    parents, (n_nodes,) = measured_table(parents, "count(*)")
+    shortest, (n_edges,) = measured_table(_with_edge_before(edges, keys), "count(*)")
     while True:
-        paths = parents
-        for doubling in range(1, max(n_nodes.bit_length(), 2)):
-            upper = paths.selectExpr(*keys, "target AS source", "source AS beyond")
-            longer = paths.join(upper, [*keys, "source"])
-            longer = longer.selectExpr(*keys, "target", "beyond AS source")
+        paths = shortest
+        for doubling in range(1, max(n_edges.bit_length(), 2)):
+            lower = paths.selectExpr(*keys, "source AS tail", "second AS head", "via", "target")
+            upper = paths.selectExpr(*keys, "source", "second", "via AS tail", "target AS head")
+            longer = lower.join(upper, [*keys, "tail", "head"]).drop("tail", "head")
             paths, (n_paths,) = measured_table(longer, "count(*)")
-            yield paths.withColumn("hops", F.lit(1 << doubling))
+            yield paths.selectExpr(*keys, "source", "target", f"{(1 << doubling) + 1} AS hops")
             if not n_paths:
                 break
 
 
+def _with_edge_before(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each edge as the end of one path of two edges, which never goes there and straight back."""
+    parents = edges.groupBy(*keys, F.col("target").alias("via")).agg(
+        F.min("source").alias("lowest"), F.max("source").alias("highest")
+    )
+    last = edges.selectExpr(*keys, "source AS via", "target").distinct()
+    source = "IF(lowest = target, highest, lowest) AS source"
+    paths = last.join(parents, [*keys, "via"])
+    paths = paths.selectExpr(*keys, source, "via AS second", "via", "target")
+    return paths.where("source != target")
+
+
 def rank_by_descent(
     nodes: DataFrame, keys: Sequence[str], tier: Column, order: Sequence[Column | str]
 ) -> DataFrame:

@@ -29,9 +29,11 @@ def calls(monkeypatch):
     return watch
 
 
-def test_the_levels_of_a_chain_take_a_logarithmic_number_of_passes(spark, calls):
+@pytest.mark.parametrize("n_back", [0, 700, 1999], ids=["one way", "some back", "both ways"])
+def test_the_levels_of_a_chain_take_a_logarithmic_number_of_passes(spark, calls, n_back):
     chain, passes = Random(0).sample(range(2000), 2000), calls("materialise_counted")
-    edges = materialise(spark.createDataFrame(pairwise(chain), "source int, target int"))
+    links = [*pairwise(chain), *Random(1).sample(list(pairwise(chain[::-1])), n_back)]
+    edges = materialise(spark.createDataFrame(links, "source int, target int"))
     top = spark.createDataFrame([(chain[0], 0)], "label int, level int")
     levels = traversal.spread_minimum(edges, top, [], {"level": "level + hops"})
     assert rows(levels, "level", "label") == bag(*enumerate(chain))
