@@ -16,9 +16,11 @@ and so on. A node is numbered alike, with a 1 and the leading bits in place of t
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ from tabflow.llm.words import Words, eight_bytes, text_bytes
 # The trees are split among tasks at this depth. Above it they have at most 255 * 257 nodes.
 BRANCH_DEPTH = 2
 MAX_DEPTH = 6
+# A branch with more events is split again. Each split adds at most 255 nodes to the trunk.
+MAX_BRANCH_EVENTS = 1 << 18
+_SPLITS_PER_DEPTH = 1024
+
+_NODE_SUMS = ("node", "zeros", "ones", "log_children")
 
 # Two bytes that UTF-8 never uses: the context before a text, and the symbol that ends it.
 _START, _END = b"\xfe", b"\xff"
@@ -43,31 +50,57 @@ def byte_events(words: Words, depth: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(events.view(np.int64)), offsets_of(np.diff(offsets) - depth)
 
 
-def weigh_events(counts: DataFrame, depth: int) -> DataFrame:
+def weigh_events(counts: DataFrame, depth: int, max_events: int = MAX_BRANCH_EVENTS) -> DataFrame:
     """Add ``log10_p``, the chance of an event's byte in its context, to stored event counts.
 
-    Events with the same two nearest context bytes form a branch, which holds all their deeper
-    nodes, so Spark deals whole branches to tasks. A branch has distinct events only, at most
-    ``256 ** (depth - 1)`` however large the corpus. The first pass sums the branches into the
-    trunk above them, and the second mixes branch and trunk.
+    Events with the same nearest context bytes form a branch, which holds all their deeper nodes,
+    so Spark deals whole branches to tasks. The first pass sums the branches into the trunk above
+    them, and the second mixes branch and trunk. ``max_events`` changes no result.
     """
-    branch = F.shiftright("event", 8 * (depth - BRANCH_DEPTH)).bitwiseAND(256**BRANCH_DEPTH - 1)
-    events = counts.withColumn("branch", branch)
+    events = with_branches(counts, depth, max_events)
     trunk = _grow_trunk(events, depth)
 
     def predict(batch: pa.RecordBatch) -> Columns:
         log10_p = np.zeros(len(batch))
-        for leaves, bits, levels in _grow_branches(batch, depth):
-            chance = 0.0
-            for height, level in enumerate(levels + trunk):
-                chance = level.mix(leaves >> 8 * height, bits, chance)
-            log10_p += np.log10(chance)
+        for rows, reach in _by_reach(batch):
+            for leaves, bits, levels in _grow_branches(batch[rows], depth, reach):
+                chance = 0.0
+                for height, level in enumerate(levels + trunk[-reach:]):
+                    chance = level.mix(leaves >> 8 * height, bits, chance)
+                log10_p[rows] += np.log10(chance)
         return {**{name: batch[name] for name in batch.column_names}, "log10_p": log10_p}
 
     schema = "event long, n_all long, n_train long, log10_p double"
     return map_groups(events, "branch", predict, schema, _by_size, together=True)
 
 
+def with_branches(counts: DataFrame, depth: int, max_events: int) -> DataFrame:
+    """Add each event's ``branch``: a 1, followed by as many context bytes as are its *reach*.
+
+    The reach starts at two. At each depth, up to 1,024 of the largest branches with more than
+    ``max_events`` are split by one more byte. So the trunk has a fixed bound, and a branch that
+    stays above that size holds under a thousandth of the events, or just one whole context.
+    """
+    context = F.col("event").bitwiseAND(256**depth - 1) + 256**depth
+    events = counts.withColumn("branch", F.shiftright(context, 8 * (depth - BRANCH_DEPTH)))
+    for reach in range(BRANCH_DEPTH, depth):
+        sizes = events.where(f"branch >= {256**reach}").groupBy("branch").count()
+        largest = sizes.where(f"count > {max_events}").orderBy(F.desc("count"), "branch")
+        crowded = [row.branch for row in largest.take(_SPLITS_PER_DEPTH)]
+        if not crowded:
+            break
+        longer = F.shiftright(context, 8 * (depth - reach - 1))
+        branch = F.when(F.col("branch").isin(crowded), longer).otherwise(F.col("branch"))
+        events = events.withColumn("branch", branch)
+    return events
+
+
+def _by_reach(batch: pa.RecordBatch) -> Iterator[tuple[slice, int]]:
+    """The rows of each reach, in a batch that is sorted by branch."""
+    firsts = np.searchsorted(batch["branch"].to_numpy(), 256 ** np.arange(MAX_DEPTH + 2))
+    return ((slice(a, b), reach) for reach, (a, b) in enumerate(pairwise(firsts)) if a < b)
+
+
 def _by_size(events: DataFrame, branch: str) -> DataFrame:
     """Branches differ greatly in size, so each task gets a range with about as many events."""
     return events.repartitionByRange(branch)
@@ -100,7 +133,7 @@ class _Level:
 
 
 def _grow_branches(
-    batch: pa.RecordBatch, depth: int
+    batch: pa.RecordBatch, depth: int, reach: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
     """For each of the eight decisions: the events' leaves and bits, and the levels upwards."""
     events, n_train = batch["event"].to_numpy(), batch["n_train"].to_numpy()
@@ -111,24 +144,33 @@ def _grow_branches(
         nodes, node_of = np.unique(leaves, return_inverse=True)
         zeros, ones = (np.bincount(node_of, n_train * (bits == bit)) for bit in (0, 1))
         levels = [_Level(nodes, zeros, ones)]
-        for _ in range(depth - BRANCH_DEPTH):
+        for _ in range(depth - reach):
             levels.append(_Level(*levels[-1].sums_by_parent()))
         yield leaves, bits, levels
 
 
 def _grow_trunk(events: DataFrame, depth: int) -> list[_Level]:
-    """The levels of depth 1 and 0."""
-    names = ("node", "zeros", "ones", "log_children")
+    """The nodes that lie above the branches, in levels from just above the leaves to the roots."""
 
     def summarise(batch: pa.RecordBatch) -> Columns:
-        parts = [levels[-1].sums_by_parent() for _, _, levels in _grow_branches(batch, depth)]
-        return dict(zip(names, map(np.concatenate, zip(*parts))))
-
-    schema = "node long, zeros double, ones double, log_children double"
+        parts = []
+        for rows, reach in _by_reach(batch):
+            for _, _, levels in _grow_branches(batch[rows], depth, reach):
+                parents = levels[-1].sums_by_parent()
+                parts.append([np.full(len(parents[0]), reach - 1), *parents])
+        return dict(zip(("depth", *_NODE_SUMS), map(np.concatenate, zip(*parts))))
+
+    schema = "depth long, node long, zeros double, ones double, log_children double"
     partial = map_groups(events, "branch", summarise, schema, _by_size, together=True)
-    nodes = partial.groupBy("node").sum(*names[1:]).toArrow().sort_by("node")
-    level = _Level(*(column.to_numpy() for column in nodes.columns))
-    return [level, _Level(*level.sums_by_parent())]
+    totals = partial.groupBy("depth", "node").sum(*_NODE_SUMS[1:]).toArrow()
+    trunk: list[_Level] = []
+    for level in reversed(range(depth)):
+        found = [part.to_numpy() for part in totals.filter(pc.field("depth") == level).columns[1:]]
+        if trunk:
+            found = list(map(np.append, found, trunk[-1].sums_by_parent()))
+        nodes, node_of = np.unique(found[0], return_inverse=True)
+        trunk.append(_Level(nodes, *(np.bincount(node_of, part) for part in found[1:])))
+    return trunk
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

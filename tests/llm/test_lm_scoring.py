@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow.llm import queries
+from tabflow.llm.context_tree import byte_events, weigh_events, with_branches
 from tabflow.llm.lm_scoring import score_documents
+from tabflow.llm.words import Words
 from tests.llm.corpora import COLLIDING, documents, lower, odd_rows, spaced_words
 
 
@@ -80,6 +83,22 @@ def test_scores_are_the_exact_mixture_over_all_depths(spark, depth, max_frequent
     assert found_baseline(scores) == baseline(list(enumerate(texts)), lambda i: i < 4)
 
 
+@pytest.mark.parametrize(("depth", "max_events"), [(3, 1), (4, 3), (6, 2)])
+def test_crowded_contexts_are_split_and_give_the_same_mixture(spark, depth, max_events):
+    texts = [" ".join(f"{a}{b}{c}ing" for a in "ab" for b in "cd" for c in "ef"), "king acein zing"]
+    seen, unseen = (byte_events(Words(pa.array([text])), depth)[0].to_pylist() for text in texts)
+    given = [(event, n, seen.count(event)) for event, n in Counter(seen + unseen).items()]
+    counts = spark.createDataFrame(given, "event long, n_all long, n_train long")
+
+    branches = with_branches(counts, depth, max_events).groupBy("branch").count().collect()
+    assert len({branch.bit_length() for branch, _ in branches}) == depth - 1
+    assert all(n <= max_events or branch >= 256**depth for branch, n in branches)
+    chances = dict(weigh_events(counts, depth, max_events).select("event", "log10_p").collect())
+    assert [sum(map(chances.get, events)) for events in (seen, unseen)] == pytest.approx(
+        [tree_score(text, texts[:1], depth) for text in texts], rel=1e-7
+    )
+
+
 def test_odd_rows_are_all_scored(odd_docs):
     scores = score_documents(odd_docs, F.col("doc_id") % 2 == 0).collect()
     assert found_baseline(scores) == baseline(odd_rows(), lambda i: i is not None and i % 2 == 0)
