@@ -11,8 +11,8 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,14 +88,15 @@ class _Vocabulary:
         if not templates:
             raise ValueError("There are no templates to look for")
         wordings = pa.array([template.text for template in templates])
-        self._hashes = pd.Index(np.unique(_words(wordings).hashes()))
+        self._known = _words(wordings).encoded().dictionary
 
     def __len__(self) -> int:
-        return len(self._hashes)
+        return len(self._known)
 
     def tokens(self, words: Words) -> np.ndarray:
-        """The number of each word; -1 if no template has it."""
-        return self._hashes.get_indexer(words.hashes())
+        """The number of each word, compared as text; -1 if no template has it."""
+        numbers = pc.index_in(words.strings(np.arange(len(words))), self._known)
+        return numbers.fill_null(-1).to_numpy()
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:

@@ -127,3 +127,10 @@ def test_sample_notices(spark, sample_dir, sample_rows):
     assert {row.doc_id for row in notices if "gpl-3" in row.labels} == {
         doc_id for doc_id, text, _ in sample_rows if "GNU General Public License, version 3" in text
     }
+
+
+def test_a_word_with_the_hash_of_a_key_word_is_no_match(spark):
+    # Two words, made up for the test, that have the same fast hash.
+    docs = documents(spark, [(1, "the qgpo3al licence"), (2, "the moaqskra licence")])
+    found = scan_licences(docs, [Template(label="own", text="the {qgpo3al licence}")]).collect()
+    assert {row.doc_id: row.labels for row in found} == {1: ["own"], 2: []}
