@@ -6,12 +6,13 @@ they are read, so no text is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import asdict
 from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import run_offsets
@@ -21,6 +22,7 @@ from tabflow.llm.tasks import Columns, chunks, map_texts
 from tabflow.operators.groups import number_rows
 from tabflow.runtime import materialise_as_table, measured_table
 from tabflow.settings import MAX_BROADCAST_BYTES
+from tabflow.sources.formats import write_parquet
 
 # The ISO 639 code for an undetermined language.
 UNDETERMINED = "und"
@@ -30,29 +32,27 @@ _TRAINING_CHUNK_BYTES = 4 << 20
 _VERDICT = ("lang", "cosine")
 
 
-class LanguageProfiles:
-    """A prototype for each ``lang`` of the ``examples``, learnt from all of their ``text``.
+class LanguagePrototypes:
+    """A model: ``prototypes`` with one ``lang`` and its ``vector`` in ``space`` per row."""
 
-    Examples without a language or a letter teach nothing, and repeated ones count each time.
-    ``prototypes`` is the stored model, with a ``lang`` and a ``vector`` per row.
-    """
-
-    def __init__(self, examples: DataFrame, space: Space = Space()):
+    def __init__(self, prototypes: DataFrame, space: Space):
         self._space = space
-        labelled = examples.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
-        counts = labelled.mapInArrow(partial(_count, space), "lang string, gram binary, n long")
-        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        entries = (
-            counts.sortWithinPartitions("lang")
-            .mapInArrow(partial(_bundle, space), "lang string, vector array<double>")
-            .select("lang", F.posexplode("vector").alias("dimension", "entry"))
-            .groupBy("lang", "dimension")
-            .agg(F.sum("entry").alias("entry"))
-        )
-        vector = F.sort_array(F.collect_list(F.struct("dimension", "entry")))["entry"]
-        prototypes = entries.groupBy("lang").agg(vector.alias("vector"))
         self.prototypes, (self._n_languages,) = measured_table(prototypes, "count(*)")
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "LanguagePrototypes":
+        """The model that :meth:`save` wrote, to label other corpora without learning again."""
+        stored = spark.read.parquet(path)
+        spaces = [Space(**row.asDict()) for row in stored.select("space.*").distinct().take(2)]
+        if len(spaces) > 1:
+            raise ValueError(f"{path} mixes prototypes of {spaces[0]} and {spaces[1]}")
+        return LanguagePrototypes(stored.drop("space"), next(iter(spaces), Space()))
+
+    def save(self, path: str) -> None:
+        """Write the prototypes as a Parquet table, each with the ``space`` that it lies in."""
+        space = F.struct(*(F.lit(value).alias(name) for name, value in asdict(self._space).items()))
+        write_parquet(self.prototypes.withColumn("space", space), path)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the nearest language ``lang_pred``, and their cosine as ``score``.
 
@@ -108,6 +108,27 @@ class LanguageProfiles:
         return map_texts(texts, compare, schema)
 
 
+class LanguageProfiles(LanguagePrototypes):
+    """A prototype for each ``lang`` of the ``examples``, learnt from all of their ``text``.
+
+    Examples without a language or a letter teach nothing, and repeated ones count each time.
+    """
+
+    def __init__(self, examples: DataFrame, space: Space = Space()):
+        labelled = examples.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
+        counts = labelled.mapInArrow(partial(_count, space), "lang string, gram binary, n long")
+        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        entries = (
+            counts.sortWithinPartitions("lang")
+            .mapInArrow(partial(_bundle, space), "lang string, vector array<double>")
+            .select("lang", F.posexplode("vector").alias("dimension", "entry"))
+            .groupBy("lang", "dimension")
+            .agg(F.sum("entry").alias("entry"))
+        )
+        vector = F.sort_array(F.collect_list(F.struct("dimension", "entry")))["entry"]
+        super().__init__(entries.groupBy("lang").agg(vector.alias("vector")), space)
+
+
 def _closest(profiles: np.ndarray, prototypes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per profile: the number of the nearest prototype, their cosine, and whether it is zero."""
     lengths = np.linalg.norm(profiles, axis=1)

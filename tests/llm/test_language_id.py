@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm import presets, queries
 from tabflow.llm.hypervectors import PASSAGE_LENGTH, Space
-from tabflow.llm.language_id import LanguageProfiles
+from tabflow.llm.language_id import LanguageProfiles, LanguagePrototypes
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import rows
 
@@ -105,6 +105,23 @@ def test_of_equally_near_languages_the_first_wins(spark):
     assert (row.lang_pred, row.score) == ("a", pytest.approx(1))
 
 
+@pytest.mark.parametrize("labelled", [EXAMPLES, []], ids=["trained", "untrained"])
+def test_a_saved_model_gives_the_same_verdicts(spark, tmp_path, labelled):
+    learnt = LanguageProfiles(examples(spark, labelled), Space(dimensions=256, width=2, seed=9))
+    learnt.save(f"{tmp_path}/model")
+    docs = documents(spark, list(enumerate(["die Kinder", "the rain", "дети", None])))
+    loaded = LanguagePrototypes.load(spark, f"{tmp_path}/model")
+    assert rows(loaded.identify(docs)) == rows(learnt.identify(docs))
+
+
+def test_prototypes_of_different_spaces_are_not_loaded_together(spark, tmp_path):
+    prototypes = spark.createDataFrame([("en", [1.0] * 64)], "lang string, vector array<double>")
+    for seed in (1, 2):
+        LanguagePrototypes(prototypes, Space(64, seed=seed)).save(f"{tmp_path}/model{seed}")
+    with pytest.raises(ValueError, match="mixes prototypes"):
+        LanguagePrototypes.load(spark, f"{tmp_path}/model*")
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     untrained = LanguageProfiles(examples(spark, []))
     assert rows(untrained.identify(odd_docs), "lang_pred", "score") == {("und", 0): len(odd_rows())}
