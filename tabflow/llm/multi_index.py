@@ -76,6 +76,9 @@ class Shortlists:
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Let each scored row compete in the windows of its query."""
         fits = (self.needed(queries) <= scores[:, None]) & (scores[:, None] <= self.highs[queries])
+        # Equal vectors tie in their thousands, and only those with smaller ids can still enter.
+        last_scores, last_ids = self.scores[queries, :, -1], self.ids[queries, :, -1]
+        fits &= (scores[:, None] > last_scores) | (ids[:, None] < last_ids)
         offers, windows = np.nonzero(fits)
         n_windows, n_best = self.scores.shape[1:]
         held_scores, held_ids = self.scores.reshape(-1, n_best), self.ids.reshape(-1, n_best)

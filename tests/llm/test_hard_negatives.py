@@ -75,6 +75,13 @@ def test_an_empty_table_gives_no_triples(spark):
     assert NegativeMiner(embeddings(spark, [])).triples(F.lit(True)).collect() == []
 
 
+def test_a_tie_enters_a_full_shortlist_only_with_a_smaller_id():
+    found = Shortlists(np.array([[0]]), np.array([[9]]), n_best=2)
+    for ids, scores in (([7, 5], [3, 3]), ([8, 6, -1], [3, 3, 2]), ([9], [3])):
+        found.offer(np.zeros(len(ids), int), np.array(scores), np.array(ids))
+    assert found.ids.tolist() == [[[5, 6]]] and found.scores.tolist() == [[[3, 3]]]
+
+
 def test_cells_come_once_each_by_falling_bound():
     first, second = np.random.default_rng(1).integers(0, 9, (2, 6)).astype(float)
     bounds, cells = zip(*cells_by_bound(first, second))
