@@ -17,20 +17,33 @@ from tabflow.llm.arrays import ranges, run_offsets, scramble, slide
 # Minimizers start with grams of 2 ** 3 symbols; lag scans cover the periods below twice that.
 _FIRST_LEVEL = 3
 _UNIQUE = -1
+_SEEDS_AT_ONCE = 1 << 14
 
 
 def find_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """Three rows: the start, end and smallest period of each run, by start and then period."""
+    runs = _distinct(
+        np.hstack([_distinct(_long_enough(found, min_length)) for found in _stretches(symbols)])
+    )
+    return runs[:, np.lexsort((runs[2], runs[0]))]
+
+
+def _stretches(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """Periodic stretches that cannot grow, a few at a time. Most are too short, or repeated."""
+    for lag in range(1, 2 << _FIRST_LEVEL):
+        yield _scan_lag(symbols, lag)
     levels = name_grams(symbols)
-    stretches = [_scan_lag(symbols, lag) for lag in range(1, 2 << _FIRST_LEVEL)]
     for level in range(_FIRST_LEVEL, len(levels)):
-        stretches += [_extend(levels, *pairs) for pairs in seeds(levels[level], 1 << level)]
-    runs = np.hstack([_long_enough(found, min_length) for found in stretches])
+        for earlier, later in seeds(levels[level], 1 << level):
+            for first in range(0, len(earlier), _SEEDS_AT_ONCE):
+                some = slice(first, first + _SEEDS_AT_ONCE)
+                yield _extend(levels, earlier[some], later[some])
 
-    # A run is also found under multiples of its period, with the same ends.
+
+def _distinct(runs: np.ndarray) -> np.ndarray:
+    """A run is found by many seeds, and also under multiples of its period, with the same ends."""
     runs = runs[:, np.lexsort(runs[::-1])]
-    runs = runs[:, run_offsets(runs[0], runs[1])[:-1]]
-    return runs[:, np.lexsort((runs[2], runs[0]))]
+    return runs[:, run_offsets(runs[0], runs[1])[:-1]]
 
 
 def name_grams(symbols: np.ndarray) -> list[np.ndarray]:

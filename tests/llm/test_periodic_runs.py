@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tabflow.llm import periods
 from tabflow.llm.periodic_runs import collapse_runs
 from tabflow.llm.periods import find_runs, name_grams, seeds
 from tests.llm.corpora import COLLIDING, documents, odd_rows, prose, spaced_words
@@ -64,6 +65,11 @@ def test_highly_repetitive_sequences_are_exact_with_few_seeds(name):
         assert sum(len(earlier) for earlier, _ in seeds(names, 1 << level)) <= 4 * len(symbols)
 
 
+def test_runs_do_not_depend_on_how_many_seeds_are_extended_at_once(monkeypatch):
+    monkeypatch.setattr(periods, "_SEEDS_AT_ONCE", 7)
+    assert runs_of(fibonacci(2000)) == plain_runs(fibonacci(2000))
+
+
 def test_a_bare_square_is_found_at_every_period_and_one_word_less_is_not():
     for period in (*range(6, 140), 255, 256, 257, 5000):
         symbols = [-1, *range(period), *range(period)]
