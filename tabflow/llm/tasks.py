@@ -21,7 +21,11 @@ CHUNK_BYTES = 1 << 19
 
 
 def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``chunk_bytes`` of text. A text is never split, however long."""
+    """Row ranges of about ``chunk_bytes`` of text.
+
+    A text is never split, however long. One of 10 MB takes a worker to between 170 and 530 MB,
+    depending on the operator.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     return pairwise(run_offsets(np.cumsum(sizes, dtype=np.int64) // chunk_bytes))
 
