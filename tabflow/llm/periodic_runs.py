@@ -1,18 +1,36 @@
 """Find and collapse text that goes round in circles: stuck generators, spam and repeated lines."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabflow.llm.arrays import as_records, owners_of, sums
+from tabflow.llm.arrays import as_records, owners_of, run_offsets, sums
 from tabflow.llm.corpus import doc_id, text
+from tabflow.llm.long_texts import LongText
+from tabflow.llm.period_blocks import find_runs_in_blocks
 from tabflow.llm.periods import find_runs
-from tabflow.llm.tasks import Columns, map_texts
+from tabflow.llm.tasks import Columns, chunks
 from tabflow.llm.words import Words
 
-RUNS = "array<struct<start: long, length: long, period: long>>"
+# A longer text is searched in blocks. That changes the memory needed, never a result.
+LONG_TEXT_BYTES = 1 << 20
+
+_RUN = pa.struct(dict.fromkeys(("start", "length", "period"), pa.int64()))
+_RESULT = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_words": pa.int64(),
+        "runs": pa.list_(_RUN),
+        "n_removed": pa.int64(),
+        "text": pa.string(),
+    }
+)
 
 
 def collapse_runs(docs: DataFrame, min_words: int = 12, keep_layout: bool = True) -> DataFrame:
@@ -27,32 +45,54 @@ def collapse_runs(docs: DataFrame, min_words: int = 12, keep_layout: bool = True
     ``period``) by start and then period, ``n_removed`` and the remaining ``text``. That keeps its
     white space, or without ``keep_layout`` has one space between words. Nothing is shuffled.
 
-    A null or empty text has no words and no runs. A long one is searched in full by one task,
-    which needs about 200 bytes per word. Repeated rows and rows without an id each get their own
-    result, other columns are ignored, and an empty table gives an empty result.
+    A null or empty text has no words and no runs. A long one is searched in full, block by block,
+    in a few times its own size. Repeated rows and rows without an id each get their own result,
+    other columns are ignored, and an empty table gives an empty result.
     """
     if min_words < 2:
         raise ValueError(f"min_words must be at least 2, not {min_words}")
-    collapse = partial(_collapse, min_words=min_words, keep_layout=keep_layout)
-    schema = f"doc_id long, n_words long, runs {RUNS}, n_removed long, text string"
-    return map_texts(docs.select(doc_id(), text()), collapse, schema)
+    collapse = partial(_collapse, min_words, keep_layout)
+    return docs.select(doc_id(), text()).mapInArrow(collapse, from_arrow_schema(_RESULT))
+
 
+def _collapse(
+    min_words: int, keep_layout: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        is_long = pc.binary_length(chunk["text"]).to_numpy() > LONG_TEXT_BYTES
+        for first, last in pairwise(run_offsets(is_long, np.cumsum(is_long))):
+            docs, search = chunk[first:last], _search_long if is_long[first] else _search_together
+            report = _report(*search(docs["text"], min_words), keep_layout)
+            yield from pa.table({"doc_id": docs["doc_id"], **report}, _RESULT).to_batches()
 
-def _collapse(chunk: pa.RecordBatch, min_words: int, keep_layout: bool) -> Columns:
-    words = Words(chunk["text"])
+
+def _search_together(texts: pa.Array, min_words: int) -> tuple[Words, np.ndarray]:
+    words = Words(texts)
     # No two texts share a symbol, so no run can reach from one into the next.
     symbols = owners_of(words.offsets) * len(words) + words.encoded().indices.to_numpy()
-    starts, ends, periods = find_runs(symbols, min_words)
+    return words, find_runs(symbols, min_words)
+
 
-    covered_until = np.zeros(len(words), np.int64)
-    np.maximum.at(covered_until, starts + periods, ends)
-    keep = np.maximum.accumulate(covered_until) <= np.arange(len(words))
-    rows = words.text_of(starts)
-    runs = {"start": starts - words.offsets[rows], "length": ends - starts, "period": periods}
+def _search_long(texts: pa.Array, min_words: int) -> tuple[LongText, np.ndarray]:
+    words = LongText(texts)
+    return words, find_runs_in_blocks(words.symbols, min_words)
+
+
+def _report(words: Words | LongText, runs: np.ndarray, keep_layout: bool) -> Columns:
+    (starts, ends, periods), offsets = runs, words.offsets
+    keep = _outside(starts + periods, ends, offsets[-1])
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    fields = {"start": starts - offsets[rows], "length": ends - starts, "period": periods}
     return {
-        "doc_id": chunk["doc_id"],
-        "n_words": words.counts,
-        "runs": as_records(rows, len(chunk), **runs),
-        "n_removed": sums(~keep, words.offsets),
+        "n_words": np.diff(offsets),
+        "runs": as_records(rows, len(offsets) - 1, **fields),
+        "n_removed": sums(~keep, offsets),
         "text": words.in_layout(keep) if keep_layout else words.joined(keep),
     }
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    """Which words lie in none of some stretches, which may overlap."""
+    stretches = np.stack([starts, ends], axis=1)[np.argsort(starts)]
+    lengths = np.diff(np.maximum.accumulate(stretches.ravel()), prepend=0, append=n_words)
+    return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)

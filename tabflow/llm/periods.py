@@ -7,7 +7,7 @@ symbols and, one period later, its copy. Both choose the same smallest k-gram, t
 each pair of equal minimizers at such a distance is a seed, which is extended both ways.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,12 @@ _SEEDS_AT_ONCE = 1 << 14
 
 def find_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """Three rows: the start, end and smallest period of each run, by start and then period."""
-    runs = _distinct(
-        np.hstack([_distinct(_long_enough(found, min_length)) for found in _stretches(symbols)])
-    )
+    return runs_among(_stretches(symbols), min_length)
+
+
+def runs_among(stretches: Iterable[np.ndarray], min_length: int) -> np.ndarray:
+    """The same, from lots of periodic stretches that cannot grow and that include every run."""
+    runs = _distinct(np.hstack([_distinct(_long_enough(lot, min_length)) for lot in stretches]))
     return runs[:, np.lexsort((runs[2], runs[0]))]
 
 

@@ -4,11 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tabflow.llm import periods
+from tabflow.llm import period_blocks, periods
+from tabflow.llm.long_texts import LongText
+from tabflow.llm.period_blocks import find_runs_in_blocks
 from tabflow.llm.periodic_runs import collapse_runs
 from tabflow.llm.periods import find_runs, name_grams, seeds
+from tabflow.llm.words import Words
 from tests.llm.corpora import COLLIDING, documents, odd_rows, prose, spaced_words
 from tests.llm.plain_runs import kept_words, plain_runs
 
@@ -77,6 +81,54 @@ def test_a_bare_square_is_found_at_every_period_and_one_word_less_is_not():
         assert runs_of(symbols[:-1]) == []
 
 
+def runs_in_blocks(symbols, gram, min_length=12) -> list[tuple]:
+    found = find_runs_in_blocks(np.array(symbols, np.int32), min_length, gram)
+    return [(start, end - start, period) for start, end, period in found.T.tolist()]
+
+
+def slipping(chance: random.Random) -> list[int]:
+    """Loops of one short root that go on out of step, and perhaps all of that once more."""
+    loop = chance.choices(range(3), k=chance.randint(2, 4)) * 40
+    parts = (loop[chance.randrange(4) :][: chance.choice([9, 30, 31, 60])] for _ in range(4))
+    return [symbol for part in parts for symbol in part] * chance.randint(1, 2)
+
+
+@pytest.mark.parametrize(("gram", "min_length"), [(2, 12), (5, 2), (8, 12), (16, 50)])
+def test_a_search_in_blocks_equals_a_search_of_every_period(gram, min_length):
+    chance = random.Random(gram)
+    cases = [[], [0], *(build(500) for build in HARD_CASES.values())]
+    cases += [case for _ in range(25) for case in (nested(chance, 3)[:500], slipping(chance))]
+    for symbols in cases:
+        assert runs_in_blocks(symbols, gram, min_length) == plain_runs(symbols, min_length)
+
+
+def test_colliding_grams_change_no_run(monkeypatch):
+    hashes = period_blocks._hashes
+    monkeypatch.setattr(period_blocks, "_hashes", lambda *grams: hashes(*grams) % 2)
+    for symbols in (fibonacci(200), *(slipping(random.Random(seed))[:200] for seed in range(3))):
+        assert runs_in_blocks(symbols, gram=8) == plain_runs(symbols)
+
+
+@pytest.mark.parametrize("passage_bytes", [1, 7, 10**6])
+def test_passages_give_the_words_of_the_whole_text(passage_bytes):
+    for text in ("  \n", "one", f" \tÉcole\u00a0x  {prose(1, 40, 5)}\r\n\n{prose(2, 9)} "):
+        column = pa.array(["before", text, "after"])[1:2]
+        whole, passages = Words(column), LongText(column, passage_bytes)
+        assert passages.symbols.tolist() == whole.encoded().indices.to_pylist()
+        keep = np.arange(len(whole)) % 9 > 4
+        assert passages.joined(keep).to_pylist() == whole.joined(keep).to_pylist()
+        assert passages.in_layout(keep).to_pylist() == whole.in_layout(keep).to_pylist()
+
+
+def test_periods_longer_than_a_block_are_found_among_short_texts(spark):
+    page, short = prose(7, 600_000), "ha " * 12
+    table = [(1, short), (2, f"{page} {page} {'ho ' * 700_000}"), (3, short), (4, None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string").coalesce(1)
+    found = collapse_runs(docs, keep_layout=False).collect()
+    assert [row.text for row in found] == ["ha", f"{page} ho", "ha", ""]
+    assert list(map(tuple, found[1].runs)) == [(0, 1_200_000, 600_000), (1_200_000, 700_000, 1)]
+
+
 def test_odd_rows_equal_the_plain_search(spark):
     loop = prose(5, 700)
     rows = [row for row in odd_rows() if row[0] != 10] + [
