@@ -1,14 +1,19 @@
 """Mine training triples for embedding models: an anchor, a positive, and a near miss.
 
-Rows are dealt at random to shards of one multi-index, and anchors to blocks. A task searches one
-shard for one block, and Spark merges the few best of each shard. So no label, cell or group of
-equal vectors has to fit in a task, and only the codebooks are sent to all of them.
+The cells of one multi-index are cut into shards. An anchor first searches the shard that holds it.
+What it finds there narrows its windows of scores, and it goes on only to the shards with a cell
+that could still reach one. A task searches one shard for one block of anchors, and Spark merges the
+few best of each. So no label, cell or group of equal vectors has to fit in a task, and only the
+codebooks and the directory of cells are sent to all of them.
 """
 
-from collections.abc import Iterable, Iterator
+import logging
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import from_records, ranges
+from tabflow.llm.cell_directory import DISTANCES, CellDirectory
 from tabflow.llm.multi_index import NO_SCORE, Codebooks, MultiIndex, Points, Shortlists
 from tabflow.llm.ordering import uniform
 from tabflow.llm.tasks import Columns, in_turn, map_groups
+from tabflow.operators.joins import join_lookup
 from tabflow.runtime import materialise_as_table, measured_table
 
+logger = logging.getLogger(__name__)
+
+_CELL_ROWS = 128
+_FEWEST_WORDS, _MOST_WORDS = 12, 256
+_VISITS_AT_ONCE = 1 << 21
 _QUERIES_AT_ONCE = 2048
 _FOUND = ("anchor_id", "window", "found_id", "score")
 
@@ -30,16 +42,24 @@ _FOUND = ("anchor_id", "window", "found_id", "score")
 class Layout:
     """How the index is built and divided. It changes the work, never a result."""
 
-    # Words per codebook; the index has the square of this in cells.
-    n_words: int = 12
+    # Words per codebook, 256 at most; the index has the square of this in cells. By default they
+    # grow with the table.
+    n_words: int | None = None
     # The most rows on which the codebooks are fitted. All rows are indexed.
     sample_rows: int = 4096
     # About how many rows, and how many anchors, one task holds.
     shard_rows: int = 16_384
 
     def __post_init__(self):
-        if min(self.n_words, self.sample_rows, self.shard_rows) < 1:
+        if min(self.words_for(0), self.sample_rows, self.shard_rows) < 1:
             raise ValueError(f"All of {self} must be at least 1")
+        if self.words_for(0) > _MOST_WORDS:
+            raise ValueError(f"A codebook has at most {_MOST_WORDS} words, not {self.n_words}")
+
+    def words_for(self, n_rows: int) -> int:
+        """The number of words per codebook in an index of so many rows."""
+        fitting = min(max(math.isqrt(n_rows // _CELL_ROWS), _FEWEST_WORDS), _MOST_WORDS)
+        return fitting if self.n_words is None else self.n_words
 
 
 class NegativeMiner:
@@ -62,11 +82,12 @@ class NegativeMiner:
             firsts = rows.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("first"))
             rows = materialise_as_table(firsts.select("vec_id", "first.*"))
         self._layout, self._width = layout, width
-        self._n_shards = n_rows // layout.shard_rows + 1
         self._codebooks = _fit_codebooks(rows, n_rows, width, layout)
-        schema = rows.withColumn("cell", F.lit(0).cast("long")).schema
+        schema = rows.selectExpr("*", "0L AS cell", *(f"0D AS {name}" for name in DISTANCES)).schema
         encode = partial(_encode, self._codebooks, width)
-        self._rows = materialise_as_table(rows.mapInArrow(encode, schema))
+        rows = materialise_as_table(rows.mapInArrow(encode, schema))
+        self._directory = CellDirectory(rows, self._codebooks, layout.shard_rows)
+        self._rows = self._directory.with_shards(rows.drop(*DISTANCES))
 
     def positives(self, is_anchor: Column, n_positives: int = 5) -> DataFrame:
         """For the rows whose ``vec_id`` and ``label`` meet a condition, the best of the same label.
@@ -120,18 +141,48 @@ class NegativeMiner:
         """The best rows in each of the anchors' ``windows``, with their ``rank``."""
         if n_best < 1:
             raise ValueError(f"At least one row must be asked for, not {n_best}")
-        anchors, (n_anchors,) = measured_table(anchors, "count(*)")
-        n_shards, n_blocks = self._n_shards, n_anchors // self._layout.shard_rows + 1
-        rows = self._rows.withColumns({"shard": _one_of(n_shards), "block": _each_of(n_blocks)})
-        anchors = anchors.withColumns({"shard": _each_of(n_shards), "block": _one_of(n_blocks)})
-        tasks = rows.unionByName(anchors, allowMissingColumns=True)
-        tasks = tasks.withColumn("task", F.col("block") * n_shards + F.col("shard"))
-
         search = partial(_search_shard, self._codebooks, self._width, n_best, same_label)
+        anchors = materialise_as_table(anchors)
+        at_home = _ranked(self._visit(anchors, search), n_best)
+        if self._directory.n_shards == 1:
+            return at_home
+        at_home = materialise_as_table(at_home)
+        visits = self._further_visits(anchors, at_home.where(F.col("rank") == n_best))
+        return _ranked(at_home.drop("rank").union(self._visit(visits, search)), n_best)
+
+    def _further_visits(self, anchors: DataFrame, last_places: DataFrame) -> DataFrame:
+        """Each anchor once per other ``shard`` that could match the last places in its windows."""
+        bars = last_places.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+            F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("bars")
+        )
+        narrowed = "transform(windows, (w, n) -> struct(greatest(w.low, bars[n]) AS low, w.high))"
+        anchors = anchors.join(bars, "vec_id", "left").withColumn("windows", F.expr(narrowed))
+        anchors = anchors.drop("bars")
+        schema = anchors.withColumn("further", F.lit(None).cast("array<long>")).schema
+        routes, counts = measured_table(
+            anchors.mapInArrow(partial(_route, self._directory, self._width), schema),
+            "coalesce(sum(size(further)), 0)",
+            f"count(*) * {self._directory.n_shards - 1}",
+        )
+        logger.info("Anchors make %d of %d possible visits to other shards", *counts)
+        return routes.withColumn("shard", F.explode("further")).drop("further")
+
+    def _visit(self, visits: DataFrame, search: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+        """What anchors find in their ``shard``. One that many visit is copied for each block."""
+        n_blocks = F.expr(f"count(*) DIV {self._layout.shard_rows} + 1 AS n_blocks")
+        members = self._rows.unionByName(visits, allowMissingColumns=True)
+        members = join_lookup(members, visits.groupBy("shard").agg(n_blocks), ["shard"], ["vec_id"])
+        every, one = "sequence(0, n_blocks - 1)", "array(pmod(hash(vec_id), n_blocks))"
+        members = members.selectExpr("*", f"explode(IF(windows IS NULL, {every}, {one})) AS block")
+        task = (F.col("block") * self._directory.n_shards + F.col("shard")).alias("task")
+        tasks = members.select(task, "vec_id", "label", "vector", "cell", "windows")
         schema = ", ".join(f"{name} long" for name in _FOUND)
-        found = map_groups(tasks.drop("shard", "block"), "task", search, schema, in_turn)
-        best_first = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "found_id")
-        return found.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {n_best}")
+        return map_groups(tasks, "task", search, schema, in_turn)
+
+
+def _ranked(found: DataFrame, n_best: int) -> DataFrame:
+    best_first = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "found_id")
+    return found.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {n_best}")
 
 
 def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -147,8 +198,8 @@ def _fit_codebooks(rows: DataFrame, n_rows: int, width: int, layout: Layout) ->
     draw = uniform(0, "vec_id")
     thinned = rows.where(draw * n_rows < 2 * layout.sample_rows)
     sample = thinned.orderBy(draw).limit(layout.sample_rows).select("vector").toArrow()
-    vectors = _matrix(sample["vector"].combine_chunks(), width)
-    return Codebooks.fit(vectors if len(vectors) else np.zeros((1, width)), layout.n_words)
+    vectors, n_words = _matrix(sample["vector"].combine_chunks(), width), layout.words_for(n_rows)
+    return Codebooks.fit(vectors if len(vectors) else np.zeros((1, width)), n_words)
 
 
 def _floor_of_share(score: Column, share: float) -> Column:
@@ -157,14 +208,6 @@ def _floor_of_share(score: Column, share: float) -> Column:
     return F.floor(product / ratio.denominator).cast("long")
 
 
-def _one_of(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
-
-
-def _each_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1)))
-
-
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
@@ -175,8 +218,24 @@ def _encode(
     codebooks: Codebooks, width: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = codebooks.cells(_matrix(batch["vector"], width))
-        yield batch.append_column("cell", pa.array(cells))
+        vectors = _matrix(batch["vector"], width)
+        cells = codebooks.cells(vectors)
+        columns = [*batch.columns, cells, *codebooks.distances(vectors, cells)]
+        yield pa.record_batch(columns, [*batch.column_names, "cell", *DISTANCES])
+
+
+def _route(
+    directory: CellDirectory, width: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add to each anchor the ``further`` shards that it has to search."""
+    step = _VISITS_AT_ONCE // directory.n_shards + 1
+    for batch in filter(len, batches):
+        needed = _shortlists(batch["windows"], 1).needed(np.arange(len(batch))).min(axis=1)
+        promising = directory.promising(_matrix(batch["vector"], width), needed)
+        routes = (own[own != home] for own, home in zip(promising, batch["shard"].to_numpy()))
+        for start in range(0, len(batch), step):
+            further = pa.array(list(islice(routes, step)), pa.list_(pa.int64()))
+            yield batch.slice(start, step).append_column("further", further)
 
 
 def _search_shard(

@@ -7,7 +7,7 @@ none that is left can hold a better row. Poor codebooks therefore cost time, but
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -44,6 +44,19 @@ class Codebooks:
         first, second = map(_nearest, _halves(vectors), self.words)
         return first * self.n_words + second
 
+    def distances(self, vectors: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
+        """For each half in turn, how far the vectors lie from the words of their cells."""
+        for half, words, codes in zip(_halves(vectors), self.words, np.divmod(cells, self.n_words)):
+            yield np.linalg.norm(half - words[codes], axis=1)
+
+    def half_bounds(
+        self, queries: np.ndarray, codes: Sequence[np.ndarray], radii: Sequence[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """For each half in turn, the most that a query can score within the radii of some words."""
+        for half, words, chosen, reach in zip(_halves(queries), self.words, codes, radii):
+            widened = reach + _SLACK * (reach + np.linalg.norm(words, axis=1)[chosen])
+            yield (half @ words.T)[:, chosen] + np.outer(np.linalg.norm(half, axis=1), widened)
+
 
 @dataclass(frozen=True)
 class Points:
@@ -94,17 +107,19 @@ class Shortlists:
 
 
 class MultiIndex:
-    """The inverted lists of some rows, with the radius of each word among just these rows."""
+    """The inverted lists of some rows, under just the words that they use and with their radii."""
 
     def __init__(self, codebooks: Codebooks, rows: Points, cells: np.ndarray):
-        self._codebooks, n_words = codebooks, codebooks.n_words
+        self._codebooks = codebooks
         self._rows = rows[np.lexsort((rows.ids, cells))]
-        self._offsets = offsets_of(np.bincount(cells, minlength=n_words**2))
         self._longest = np.linalg.norm(rows.vectors, axis=1).max()
-        self._radii = np.zeros((2, n_words))
-        halves = zip(_halves(rows.vectors), codebooks.words, np.divmod(cells, n_words))
-        for radii, (half, words, codes) in zip(self._radii, halves):
-            np.maximum.at(radii, codes, np.linalg.norm(half - words[codes], axis=1))
+        self._codes, places = zip(*map(np.unique_inverse, np.divmod(cells, codebooks.n_words)))
+        n_first, n_second = map(len, self._codes)
+        own_cells = places[0] * n_second + places[1]
+        self._offsets = offsets_of(np.bincount(own_cells, minlength=n_first * n_second))
+        self._radii = np.zeros(n_first), np.zeros(n_second)
+        for half in zip(self._radii, places, codebooks.distances(rows.vectors, cells)):
+            np.maximum.at(*half)
 
     def search(self, queries: Points, found: Shortlists, same_label: bool) -> int:
         """Fill ``found`` with other rows of the query's label, or else of the other labels.
@@ -112,7 +127,8 @@ class MultiIndex:
         All queries advance together, by ever more cells at a time, so that those that meet in a
         cell are scored in one matrix product. Returns how many scores had to be computed.
         """
-        walks = dict(enumerate(map(cells_by_bound, *self._half_bounds(queries.vectors))))
+        bounds = self._codebooks.half_bounds(queries.vectors, self._codes, self._radii)
+        walks = dict(enumerate(map(cells_by_bound, *bounds)))
         n_scored, stride = 0, 1
         while walks:
             needed = found.needed(np.array(list(walks))).min(axis=1).tolist()
@@ -132,11 +148,6 @@ class MultiIndex:
             stride *= 4
         return n_scored
 
-    def _half_bounds(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        for half, words, radii in zip(_halves(vectors), self._codebooks.words, self._radii):
-            reach = np.outer(np.linalg.norm(half, axis=1), radii + _SLACK * self._longest)
-            yield half @ words.T + reach * (1 + _SLACK)
-
     def _score(
         self, queries: Points, numbers: np.ndarray, rows: Points, found: Shortlists, same: bool
     ) -> None:
@@ -165,7 +176,7 @@ def cells_by_bound(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[floa
         yield -cost, row_cells[row] + columns[column]
         if column < last:
             heapq.heappush(heap, (row_costs[row] + column_costs[column + 1], row, column + 1))
-        if column == 0 and row < last:
+        if column == 0 and row + 1 < len(row_costs):
             heapq.heappush(heap, (row_costs[row + 1] + column_costs[0], row + 1, 0))
 
 

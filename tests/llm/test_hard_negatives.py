@@ -63,6 +63,19 @@ def test_odd_rows_equal_scoring_everything(spark, layout):
     assert rows(miner.triples(F.col("vec_id") % 5 == 0)) == expected
 
 
+def test_anchors_pass_by_the_shards_of_other_clusters(spark, caplog):
+    chance = np.random.default_rng(3)
+    centres = np.tile(np.eye(8), 2)[chance.integers(8, size=1200)]
+    vectors = centres * chance.uniform(0.8, 1, (1200, 1)) + chance.normal(0, 0.02, (1200, 16))
+    table = [(n, vector.tolist(), int(chance.integers(3))) for n, vector in enumerate(vectors)]
+    with caplog.at_level("INFO", "tabflow.llm.hard_negatives"):
+        miner = NegativeMiner(embeddings(spark, table), layout=Layout(n_words=8, shard_rows=60))
+        found = rows(miner.triples(F.col("vec_id") % 2 == 0))
+    assert found == plain_triples(table, every=2) and found.total() > 8000
+    visits = [record.args for record in caplog.records if "visits" in record.msg]
+    assert len(visits) == 2 and all(0 < made < 0.2 * possible for made, possible in visits)
+
+
 def test_both_ends_of_the_margin_count(spark):
     dogs = [(vec_id, [score], "dog") for vec_id, score in enumerate([96.0, 95.0, 50.0, 49.0], 2)]
     table = [(0, [1.0], "cat"), (1, [100.0], "cat"), *dogs]
@@ -89,6 +102,13 @@ def test_cells_come_once_each_by_falling_bound():
     assert list(bounds) == np.add.outer(first, second).ravel()[list(cells)].tolist()
 
 
+@pytest.mark.parametrize("sizes", [(1, 5), (5, 1), (2, 7), (7, 2)])
+def test_a_shard_may_use_more_words_of_one_half(sizes):
+    first, second = (np.random.default_rng(size).random(size) for size in sizes)
+    cells = [cell for _, cell in cells_by_bound(first, second)]
+    assert cells == np.argsort(-np.add.outer(first, second).ravel()).tolist()
+
+
 def test_clustered_rows_are_searched_exactly_from_a_few_cells():
     chance = np.random.default_rng(2)
     halves = [chance.normal(0, 60, (12, 16))[chance.integers(12, size=8000)] for _ in range(2)]
