@@ -20,6 +20,8 @@ from tabflow.llm.arrays import combine, ranges, run_offsets
 PASSAGE_LENGTH = 1 << 16
 _GROUP_PASSAGES = 64
 _GROUP_LENGTH = 1 << 18
+# In a script with thousands of letters few grams recur, so a group's counts are tabled in parts.
+_COUNTS_AT_ONCE = 1 << 21
 # So many unpacked vectors still fit in the cache of a core.
 _GRAMS_AT_ONCE = 128
 
@@ -90,13 +92,13 @@ class Space:
             framed = f" {text} ".ljust(self.width)
             for start in range(0, len(framed) - self.width + 1, PASSAGE_LENGTH):
                 if len(passages) == _GROUP_PASSAGES or length >= _GROUP_LENGTH:
-                    yield self._count(owners, passages)
+                    yield from self._count(owners, passages)
                     owners, passages, length = [], [], 0
                 owners.append(number)
                 passages.append(framed[start : start + PASSAGE_LENGTH + self.width - 1])
                 length += len(passages[-1])
         if passages:
-            yield self._count(owners, passages)
+            yield from self._count(owners, passages)
 
     def profiles(self, texts: Sequence[str]) -> np.ndarray:
         """The vector of each text: the sum of its passages' bundles, zero if it has no letter."""
@@ -106,7 +108,7 @@ class Space:
                 vectors[owner] += vector
         return vectors
 
-    def _count(self, owners: list[int], passages: list[str]) -> GramCounts:
+    def _count(self, owners: list[int], passages: list[str]) -> Iterator[GramCounts]:
         symbols, is_letter = _symbols("".join(passages))
         windows = np.lib.stride_tricks.sliding_window_view(symbols, self.width)
         keys = windows[:, 0].astype(np.uint64)
@@ -117,6 +119,12 @@ class Space:
         n_grams = lengths - self.width + 1
         starts = ranges(np.cumsum(lengths) - lengths, n_grams)
         numbers, distinct = pd.factorize(keys[starts], size_hint=1 << 12)
+        step = max(_COUNTS_AT_ONCE // len(distinct), 1)
+        if step < len(passages):
+            for first in range(0, len(passages), step):
+                yield from self._count(owners[first:][:step], passages[first:][:step])
+            return
+
         examples = np.empty(len(distinct), np.int64)
         examples[numbers] = starts
         numbers += np.repeat(np.arange(len(passages)) * len(distinct), n_grams)
@@ -125,7 +133,7 @@ class Space:
         grams = windows[examples]
         wanted = is_letter[grams].any(axis=1)
         counts = counts.reshape(len(passages), -1)[:, wanted]
-        return GramCounts(np.array(owners), grams[wanted], counts)
+        yield GramCounts(np.array(owners), grams[wanted], counts)
 
 
 def _sum_bits(weights: np.ndarray, bits: np.ndarray) -> np.ndarray:

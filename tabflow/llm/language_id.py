@@ -12,7 +12,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import run_offsets
@@ -60,14 +60,14 @@ class LanguagePrototypes:
         is reported as 0, and of equally near languages the first by name wins. A text that is null
         or has no letter is ``und`` with score 0, as is every text if nothing was learnt. Repeated
         rows and rows without an id each get their result, other columns are ignored, and an empty
-        table gives an empty result.
+        table gives an empty result. Bytes that are not valid UTF-8 are no letters.
 
         Prototypes are broadcast up to ``spark.tabflow.maxBroadcastBytes``, by default some 500
         languages. Each further lot of that size takes another pass over the texts.
         """
         per_pass = max(MAX_BROADCAST_BYTES.get(docs.sparkSession) // 8 // self._space.dimensions, 1)
         if self._n_languages <= per_pass:
-            nearest = self._nearest(docs.select(doc_id(), text()), self.prototypes)
+            nearest = self._nearest(docs.select(doc_id(), _valid_text()), self.prototypes)
         else:
             nearest = self._nearest_in_passes(Corpus(docs), per_pass)
         return nearest.select(
@@ -82,7 +82,7 @@ class LanguagePrototypes:
         best = None
         for first in range(0, self._n_languages, per_pass):
             lot = numbered.where(F.col("number").between(first, first + per_pass - 1))
-            found = self._nearest(corpus.distinct(text()), lot)
+            found = self._nearest(corpus.distinct(_valid_text()), lot)
             rivals = (found if best is None else found.union(best)).groupBy("doc_key", "doc_id")
             best = materialise_as_table(rivals.agg(*(winner[n].alias(n) for n in _VERDICT)))
         return corpus.per_row(best)
@@ -115,7 +115,8 @@ class LanguageProfiles(LanguagePrototypes):
     """
 
     def __init__(self, examples: DataFrame, space: Space = Space()):
-        labelled = examples.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
+        labelled = examples.select(F.col("lang").cast("string"), _valid_text())
+        labelled = labelled.where("lang IS NOT NULL")
         counts = labelled.mapInArrow(partial(_count, space), "lang string, gram binary, n long")
         counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         entries = (
@@ -129,6 +130,10 @@ class LanguageProfiles(LanguagePrototypes):
         super().__init__(entries.groupBy("lang").agg(vector.alias("vector")), space)
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def _closest(profiles: np.ndarray, prototypes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per profile: the number of the nearest prototype, their cosine, and whether it is zero."""
     lengths = np.linalg.norm(profiles, axis=1)

@@ -63,6 +63,15 @@ def test_profiles_equal_binding_and_bundling_by_hand(width):
     assert np.array_equal(space.profiles(texts), [profile(text, space) for text in texts])
 
 
+def test_a_script_of_many_letters_is_counted_in_small_tables():
+    letters = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (70, 4000))
+    space, texts = Space(dimensions=64), ["".join(map(chr, row)) for row in letters]
+    assert max(group.counts.size for group in space.count_grams(texts)) <= 1 << 21
+    profiles = space.profiles(texts)
+    assert np.array_equal(profiles, [space.profiles([text])[0] for text in texts])
+    assert np.array_equal(profiles[33], profile(texts[33], space))
+
+
 def test_huge_counts_are_bundled_exactly():
     grams, counts = np.array([[97, 98, 99], [99, 98, 97]]), np.array([[10**14, 9]])
     expected = 10**7 * bundle(["abc"]) + 3 * bundle(["cba"])
@@ -99,6 +108,15 @@ def test_odd_rows_get_the_nearest_prototype(spark, request, fixtures):
     )
 
 
+def test_invalid_bytes_are_no_letters(spark):
+    # Deliberately corrupt texts, made up for the test.
+    table = [(1, "en", b"the\xffrain"), (2, None, b"the rain"), (3, "de", b"\xc3")]
+    docs = spark.createDataFrame(table, "doc_id long, lang string, text binary")
+    docs = docs.withColumn("text", docs.text.cast("string"))
+    found = LanguageProfiles(docs, SPACE).identify(docs).withColumn("score", F.round("score", 9))
+    assert rows(found) == Counter([(1, "en", 1), (2, "en", 1), (3, "und", 0)])
+
+
 def test_of_equally_near_languages_the_first_wins(spark):
     profiles = LanguageProfiles(examples(spark, [(lang, "same words") for lang in "cab"]))
     (row,) = profiles.identify(documents(spark, [(1, "Same words")])).collect()
