@@ -4,9 +4,11 @@ Spark's CSV reader binds one column order to all files of a scan, cannot tell a
 one that ends in empty fields, and gives a file with quoted line breaks to a single task. So tasks
 read ranges of whole records (see :mod:`.csv_ranges`), SQL cuts those into fields, and a field is
 looked up by name in its own file's header. A file of up to ``spark.tabflow.maxFileBytes`` is simply
-one range. Lines may end in LF or CRLF; blank lines and a byte-order mark mean nothing.
+one range. Lines may end in LF or CRLF; blank lines and a byte-order mark mean nothing. A file may
+be compressed, as ``.csv.gz``, ``.csv.bz2`` or ``.csv.zst``; see :mod:`.unpacking`.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -17,33 +19,47 @@ from tabflow.functions.evaluation import computed_once
 from tabflow.runtime import materialise
 from tabflow.settings import MAX_FILE_BYTES
 from tabflow.sources.csv_ranges import read_first_record, read_records, record_ranges
-from tabflow.sources.folders import find_files
+from tabflow.sources.folders import PACKED, find_files
+from tabflow.sources.unpacking import unpack
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?>{_QUOTED}(?=,|\r?\n|\z)|[^,\n]*+)"
 
 _WHOLE_FILE = ("0L AS start", "length AS end")
+_EXTENSION = f"csv{PACKED}?"
+
+
+def csv_stem(path: str) -> str | None:
+    """The name of a CSV file or table without its extensions; None if ``path`` is not one."""
+    match = re.search(rf"([^/]*)[.]{_EXTENSION}\Z", path)
+    return match and match[1]
 
 
 class CsvFiles:
-    """The file at ``location``, or the ``.csv`` files below it. Headers are read on creation."""
+    """The file at ``location``, or the CSV files below it. Headers are read on creation."""
 
     def __init__(self, spark: SparkSession, location: str):
-        limit, listing = MAX_FILE_BYTES.get(spark), find_files(spark, location, "csv")
-        files = listing.files.selectExpr("uri AS path", "length")
-        n_tasks, is_large = listing.n_tasks(limit), F.col("length") > limit
-        ranges = files.where(~is_large).selectExpr("path", *_WHOLE_FILE, "0L AS n_before")
+        limit, found = MAX_FILE_BYTES.get(spark), find_files(spark, location, _EXTENSION)
+        listing = unpack(found.narrowed(lambda files: files.withColumn("path", F.col("uri"))))
+        files, n_tasks, is_large = listing.files, listing.n_tasks(limit), F.col("length") > limit
+        ranges = files.where(~is_large).selectExpr("*", *_WHOLE_FILE, "0L AS n_before")
         ranges = ranges.withColumn("head", F.struct("start", "end"))
         if listing.longest > limit:
-            ranges = ranges.unionByName(record_ranges(files.where(is_large), limit, n_tasks))
+            large = files.where(is_large)
+            splits = record_ranges(large.selectExpr("uri AS path", "length"), limit, n_tasks)
+            ranges = ranges.unionByName(splits.withColumnRenamed("path", "uri").join(large, "uri"))
         ranges = _with_column(ranges.repartition(n_tasks), "header", "binary", _add_headers)
         header = _fields(F.col("header").cast("string"))
-        self._ranges = materialise(ranges.withColumn("header", header).drop("head"))
+        self._ranges = materialise(ranges.withColumn("header", header).drop("head", "length"))
+
+    def files(self) -> DataFrame:
+        """The :meth:`headers`, with the ``damage`` that kept a file from being unpacked, if any."""
+        return self._ranges.where("n_before = 0").select("path", "header", "damage")
 
     def headers(self) -> DataFrame:
         """Each file's ``path`` and its ``header``, which is null if it has no record at all."""
-        return self._ranges.where("n_before = 0").select("path", "header")
+        return self.files().drop("damage")
 
     def column_names(self) -> list[str]:
         """The names that any header has, by their first position."""
@@ -57,17 +73,19 @@ class CsvFiles:
 
         It comes with its ``path`` and its ``record_no`` in that file, from 1 after the header.
         ``per_file`` can filter files before they are read, or add columns from their ``path`` and
-        ``header`` before those are repeated for each record.
+        ``header`` before those are repeated for each record. A file with ``damage`` gives one row
+        without a record, so that it is set aside like a malformed one.
         """
         wanted = F.lit(list(names)).cast("array<string>")
         places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
-        ranges = per_file(self._ranges.where("header IS NOT NULL"))
+        ranges = per_file(self._ranges.where("header IS NOT NULL OR damage IS NOT NULL"))
         ranges = ranges.withColumns({"n_columns": F.size("header"), "places": places})
         return (
             _with_column(ranges.drop("header"), "records", "array<binary>", _add_records)
-            .selectExpr("* EXCEPT (records, start, end)", "posexplode(records) AS (place, bytes)")
+            .drop("uri", "start", "end")
+            .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, bytes)")
             .selectExpr("*", "n_before + place AS record_no", "string(bytes) AS record")
-            .where("record_no > 0")
+            .where("record_no > 0 OR damage IS NOT NULL")
             .drop("n_before", "place", "bytes")
             .select("*", computed_once(fields=_fields(F.col("record"))))
         )
@@ -116,14 +134,14 @@ def _with_column(ranges: DataFrame, name: str, kind: str, add: Callable) -> Data
 
 def _add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        headers = [read_first_record(part["path"], **part["head"]) for part in batch.to_pylist()]
+        headers = [read_first_record(part["uri"], **part["head"]) for part in batch.to_pylist()]
         yield batch.append_column("header", pa.array(headers, pa.binary()))
 
 
 def _add_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand the ranges on one at a time, so that a task never holds more."""
     for batch in batches:
-        for row, part in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
-            records = read_records(**part)
+        for row, part in enumerate(batch.select(["uri", "start", "end"]).to_pylist()):
+            records = read_records(*part.values())
             listed = pa.ListArray.from_arrays([0, len(records)], records)
             yield batch.slice(row, 1).append_column("records", listed)

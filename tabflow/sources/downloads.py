@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tabflow.sources.folders import Listing, find_files, save_files, spread_over_folders
+from tabflow.sources.folders import PACKED, Listing, find_files, save_files, spread_over_folders
 
 UNRECOGNISED_NAME = "the file name does not give a release and a dataset"
 
@@ -49,7 +49,7 @@ class FileKind:
     def identified(self, files: DataFrame) -> DataFrame:
         """Add to each ``path`` its ``file`` name and its ``keys``, null if the name is odd."""
         groups = ("(.*)" if key == "dataset" else "(-?[0-9]+)" for key in self.keys)
-        pattern = f"^{'_'.join(groups)}[.]{self.extension}$"
+        pattern = f"^{'_'.join(groups)}[.]{self.extension}{PACKED}?$"
 
         def key_column(key: str, group: int) -> str:
             text = f"regexp_extract(file, '{pattern}', {group})"

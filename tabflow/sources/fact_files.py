@@ -30,7 +30,7 @@ _FIELD_RULES = {
 
 
 class FactFiles:
-    """The files named ``<release_id>_<dataset>.csv`` below ``folder``.
+    """The files named ``<release_id>_<dataset>.csv`` below ``folder``, compressed or not.
 
     A record comes with its file's name, release and dataset. A malformed one has a ``reason``, its
     raw ``record`` text and its ``record_no`` in the file; all three are null otherwise.
@@ -41,7 +41,7 @@ class FactFiles:
 
     def headers(self) -> DataFrame:
         """Every file with its ``header``, which is null if the file holds nothing."""
-        return FACT_FILES.identified(self._files.headers()).drop("path")
+        return FACT_FILES.identified(self._files.files()).drop("path")
 
     def records(self) -> DataFrame:
         """The typed :data:`FACT_COLUMNS` of every record, null where absent or empty.
@@ -57,10 +57,12 @@ class FactFiles:
         Here ``reason`` is one word for the first fault: ``long``, ``short``, or the column that
         breaks its rule. A short record is taken to end in empty fields, and ``value`` is read as an
         amount, so ``1,200`` and ``12.5`` are saved and other text is 0. Nothing is guessed about
-        a long record, a period, a flag or a file's ``name``: there, all fact columns are null.
+        a long record, a period, a flag, a file's ``name`` or a ``damaged`` compressed file: there,
+        all fact columns are null.
         """
         texts = self._texts(FACT_FILES.identified)
-        faults = {"name": F.expr(_IS_UNRECOGNISED), "long": surplus() > 0, "short": surplus() < 0}
+        faults = {"name": F.expr(_IS_UNRECOGNISED), "damaged": F.isnotnull("damage")}
+        faults |= {"long": surplus() > 0, "short": surplus() < 0}
         faults |= {name: ~F.col(name).rlike(rule) for name, (rule, _) in _FIELD_RULES.items()}
         found = [F.when(fault, word) for word, fault in faults.items()]
         lasting = [fault for word, fault in zip(faults, found) if word not in ("short", "value")]
@@ -148,7 +150,7 @@ def _obstacle() -> Column:
     lacking = F.array_except(per_dataset(needed, lambda names: F.lit(list(names))), "header")
     return (
         F.when(F.expr(_IS_UNRECOGNISED), UNRECOGNISED_NAME)
-        .when(F.isnull("header"), "the file is empty")
+        .when(F.isnull("header"), F.coalesce("damage", F.lit("the file is empty")))
         .when(F.size(lacking) > 0, F.concat(F.lit("the file lacks "), F.array_join(lacking, ", ")))
     )
 
@@ -158,6 +160,7 @@ def _typed(
 ) -> DataFrame:
     """Check and cast the ``checked`` fields, of which the ``required`` ones may not be empty."""
     reason = F.when(F.expr(_IS_UNRECOGNISED), UNRECOGNISED_NAME)
+    reason = reason.when(F.isnotnull("damage"), F.col("damage"))
     reason = reason.when(miscount().isNotNull(), miscount())
     for name in required:
         reason = reason.when(F.isnull(name), f"{name} is empty")

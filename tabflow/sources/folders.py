@@ -7,6 +7,7 @@ silence. Here a listing is a DataFrame like any other, and is measured by the pa
 import io
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -26,6 +27,13 @@ from tabflow.sources.filesystem import Location, open_with_arrow
 # After this many entries, a task leaves the subfolders that it has not entered to other tasks.
 ENTRIES_PER_TASK = 10_000
 
+# The extensions of compressed files with their codecs, and a pattern for any of them.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+PACKED = f"(?:[.](?:{'|'.join(CODECS)}))"
+
+# SQL for how many files there are, how long they are together, and how long the longest is.
+SIZES = tuple(f"coalesce({measure}(length), 0)" for measure in ("count", "sum", "max"))
+
 _BYTES_PER_TASK = 16 << 20
 _ENTRIES_PER_BATCH = 2_000
 _ENTRY = pa.schema([("path", pa.string()), ("length", pa.int64())])
@@ -43,6 +51,7 @@ class Listing:
     n_files: int
     n_bytes: int
     longest: int
+    n_packed: int = 0
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "Listing":
         """The listing after a step that leaves files out or adds columns."""
@@ -61,7 +70,7 @@ def list_files(
     extension: str | None = None,
     entries_per_task: int = ENTRIES_PER_TASK,
 ) -> Listing:
-    """Every file below ``folder``, or the visible ones with an ``extension``.
+    """Every file below ``folder``, or the visible ones with an ``extension``, which is a pattern.
 
     In the second case hidden folders, such as those of earlier output, are not even entered.
     """
@@ -72,16 +81,17 @@ def list_files(
         entries, (n_pending, *sizes) = materialise_measured(
             pending.mapInArrow(walk, "path string, length bigint"),
             "count_if(length IS NULL)",
-            *(f"coalesce({measure}(length), 0)" for measure in ("count", "sum", "max")),
+            *SIZES,
+            f"count_if(length IS NOT NULL AND path RLIKE '{PACKED}$')",
         )
         passes.append((entries.where("length IS NOT NULL"), *sizes))
         if not n_pending:
             break
         n_tasks = min(n_pending, spark.sparkContext.defaultParallelism)
         pending = entries.where("length IS NULL").repartition(n_tasks)
-    found, counts, totals, longest = zip(*passes)
+    found, counts, totals, longest, n_packed = zip(*passes)
     files = union_all(found).withColumn("uri", F.concat(F.lit(f"{root}/"), "path"))
-    return Listing(files, sum(counts), sum(totals), max(longest))
+    return Listing(files, sum(counts), sum(totals), max(longest), sum(n_packed))
 
 
 def find_files(spark: SparkSession, path: str, extension: str) -> Listing:
@@ -95,7 +105,7 @@ def find_files(spark: SparkSession, path: str, extension: str) -> Listing:
         F.lit(length).cast("bigint").alias("length"),
         F.lit(location.uri).alias("uri"),
     )
-    return Listing(file, 1, length, length)
+    return Listing(file, 1, length, length, int(path.rpartition(".")[2] in CODECS))
 
 
 def spread_over_folders(files: DataFrame, name: Column) -> Column:
@@ -176,7 +186,7 @@ def _children(files: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, in
 
 
 def _is_passed_over(name: str, length: int | None, extension: str) -> bool:
-    is_other_file = length is not None and not name.endswith(f".{extension}")
+    is_other_file = length is not None and not re.search(rf"[.]{extension}\Z", name)
     return is_other_file or name.startswith((".", "_"))
 
 

@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.datasets import DATASETS, Dataset
 from tabflow.runtime import materialise_as_table
-from tabflow.sources.csv_files import CsvFiles, field, miscount, surplus
+from tabflow.sources.csv_files import CsvFiles, csv_stem, field, miscount, surplus
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import read_json
 from tabflow.sources.quarantine import quarantine
@@ -77,11 +76,11 @@ def read_grid(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_facts(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """A long or wide fact table: :func:`read_csv_table` if the path ends in ``.csv``, or Parquet.
+    """A long or wide fact table: :func:`read_csv_table` if it is named like CSV, or Parquet.
 
     A table without a ``release_id`` is a single release.
     """
-    if path.endswith(".csv"):
+    if csv_stem(path):
         return read_csv_table(spark, path, output)
     facts = spark.read.parquet(path)
     if "release_id" in facts.columns:
@@ -90,19 +89,20 @@ def read_facts(spark: SparkSession, path: str, output: str | None = None) -> Dat
 
 
 def read_csv_table(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """A CSV file as any tool writes it, or a folder of them.
+    """A CSV file as any tool writes it, compressed or not, or a folder of them.
 
     The headers say which columns there are, and :data:`COLUMN_TYPES` declares their types. A whole
     number may end in ``.0``, and ``value`` stays as it was typed, so that no digit is lost. Without
     a ``release_id`` column, a folder named ``release_id=<id>`` gives the release.
 
     A short record ends in empty fields. One that is too long, or has a field of the wrong type, is
-    set aside in the quarantine of a job's ``output``. If none is given, it fails the job.
+    set aside in the quarantine of a job's ``output``, as is a file that cannot be unpacked. If no
+    output is given, they fail the job.
     """
     files = CsvFiles(spark, path)
     names = files.column_names()
     columns = {name: _typed(name, field(place)) for place, name in enumerate(names)}
-    reason = F.when(surplus() > 0, miscount())
+    reason = F.when(F.isnotnull("damage"), F.col("damage")).when(surplus() > 0, miscount())
     for place, (name, column) in enumerate(columns.items()):
         if name in _CHECKED_TYPES:
             reason = reason.when(field(place).isNotNull() & column.isNull(), f"{name} is malformed")
@@ -119,7 +119,7 @@ def read_csv_table(spark: SparkSession, path: str, output: str | None = None) ->
         return records.where(is_sound).select("row.*")
     records = materialise_as_table(records)
     problems = records.where("problem IS NOT NULL").select("problem.*")
-    quarantine(problems, output, f"{PurePosixPath(path).stem}_records")
+    quarantine(problems, output, f"{csv_stem(path)}_records")
     return records.where("problem IS NULL").select("row.*")
 
 
@@ -152,11 +152,12 @@ def read_fact_tables(
     tables = {}
     for dataset in datasets:
         name = names.format(dataset.name)
+        as_csv = min((entry for entry in present if csv_stem(entry) == name), default=None)
         if f"{name}.parquet" in present:
             reader = spark.read.schema(SCHEMAS[dataset.table])
             tables[dataset] = reader.parquet(table_path(folder, name))
-        elif f"{name}.csv" in present:
-            tables[dataset] = read_facts(spark, f"{folder}/{name}.csv", output)
+        elif as_csv:
+            tables[dataset] = read_facts(spark, f"{folder}/{as_csv}", output)
         else:
             logger.warning("No %s table in %s; skipping it", name, folder)
     return tables
