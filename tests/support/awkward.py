@@ -26,6 +26,15 @@ CELLS = [
     *[None, "", "--", " -- ", "--\u00a0", "0", "5", "15", "15", "40", "007", "1,200", "1\u202f200"],
     *["1 200", "-5", "+5", "12.5", "-0.5", "1e2", "1E-2", "1e15", "n/a", "NaN", "inf", "1d", "٥"],
 ]
+# Mostly sound fields of a fact file, by column. Any other column holds categories.
+FIELDS = {
+    "province_territory": PROVINCES,
+    "total_flag": [*["False", "false", "FALSE"] * 4, "True", None, "no"],
+    "year_month": ["2020-01", "2021-12", "20x1-01", None],
+    "year": [*["2020"] * 9, "2020.0", "2021", "-7", None, "2020.5", " 2020"],
+    "month": [*["1"] * 9, "12.0", None, "Jan"],
+    "value": [*CELLS, *["5", "15.0", "0.3333333333333333", "0.6666666666666667"] * 8],
+}
 TOP_LABELS = [
     *["North Total", "North - Total", " North\u00a0TOTAL ", "South", "South -", "Total - Total"],
     *["Area not stated Total", "province/TERRITORY not stated total", " other offices", "- Total"],
@@ -41,7 +50,7 @@ def add_awkward_rows(source: Path, target: Path, seed: int = 1) -> None:
     added = {
         "releases": _releases(random),
         "workbooks": [],
-        "fact_files": [],
+        "fact_files": _fact_files(Random(seed)),
         "sheet_rows": _sheet_rows(random),
         "facts_wide": _wide_rows(random),
         "flow_links": _links(random),
@@ -87,6 +96,27 @@ def _facts(random: Random, dataset: Dataset) -> Iterator[tuple]:
             yield from [row] * random.choice([1, 1, 1, 2])
 
 
+def _fact_files(random: Random) -> Iterator[tuple]:
+    """Files with columns lost or out of order, records of the wrong length, and stray quotes."""
+
+    def written(text: str | None) -> str:
+        needs_quotes = set(text or "") & set('",\n') or random.random() < 0.1
+        return '"%s"' % (text or "").replace('"', '""') if needs_quotes else text or ""
+
+    for release_id in RELEASES[:6]:
+        for dataset in random.sample(DATASETS, 5):
+            names = [*dataset.columns[1:], "stream"]
+            names = random.sample(names, len(names) - random.choice([0, 0, 0, 1, 3]))
+            lines = [random.choice(["", "\ufeff", "\n"]) + ",".join(map(written, names))]
+            for _ in range(random.choice([0, 60, 60, 60])):
+                fields = [written(random.choice(FIELDS.get(name, CATEGORIES))) for name in names]
+                spoilt = [fields[:-1], [*fields, "5"], [], ['"open', *fields[1:]], ['5" x', *fields]]
+                lines.append(",".join(random.choice([fields] * 20 + spoilt)))
+            yield release_id, dataset.name, random.choice(["\n", "\r\n"]).join(lines)
+    contents = {"pr": None, "imp": "\ufeff\r\n", "hc": "value\n5", "visitors": "year,value\n2020,5"}
+    yield from ((RELEASES[6], *file) for file in contents.items())
+
+
 def _wide_rows(random: Random) -> Iterator[tuple]:
     for _ in range(150):
         labels = random.choice(PROVINCES), *random.choices(CATEGORIES, k=len(HIERARCHY) - 1)

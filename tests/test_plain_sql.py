@@ -8,7 +8,7 @@ from tests.support.running import lowered_limits, run_queries, selected_names
 
 STATEMENTS = plain_sql()
 
-# Between them, these take every path that is reserved for a large sheet, chart or group.
+# Between them, these take every path that is reserved for a large sheet, chart, file or group.
 SPLIT_QUERIES = (
     "render_chart_nodes",
     "extract_pr",
@@ -22,6 +22,8 @@ SPLIT_QUERIES = (
     "check_year_totals",
     "select_slice",
     "flow_palette",
+    "scan_fact_files",
+    "recover_quarantined_records",
 )
 
 
