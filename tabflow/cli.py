@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tabflow.datasets import BY_NAME, CHARTED, DATASETS
-from tabflow.errors import DataError
+from tabflow.errors import BrokenExportError, DataError
 from tabflow.operators.slices import ALL, Selection
 from tabflow.plans import charts, editions, extract, flows, summary, workbooks
 from tabflow.plans.published_charts import PublishedCharts
+from tabflow.runtime import materialise
 from tabflow.session import build_session
 from tabflow.sources.decoding import TabChoice
 from tabflow.sources.quarantine import quarantine
@@ -106,6 +107,13 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(str(error)) from error
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that the nodes, links and colours in an export of flow graphs belong together."""
+    audit = materialise(flows.audit_export(spark, args.output))
+    BrokenExportError.raise_for(audit.where("NOT is_whole"), "graphs are not whole")
+    logger.info("All %d graphs are whole", audit.count())
+
+
 def _tab(text: str) -> str | int:
     return int(text) if text.isdecimal() else text
 
@@ -160,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(_refresh)
     add(_rollback, has_source=False)
+    add(_verify, has_source=False)
 
     command = add(_charts)
     command.add_argument("--province", help=f"a province, or {ALL}")

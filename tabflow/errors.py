@@ -36,5 +36,9 @@ class ReconciliationError(DataError):
     """A flow graph's edges do not carry what its facts hold."""
 
 
+class BrokenExportError(DataError):
+    """The nodes, links and colours of an exported graph do not belong together."""
+
+
 class MissingYearsError(DataError):
     """A table has neither ``year`` and ``value`` columns nor one column per year."""

@@ -89,12 +89,15 @@ def sum_paths(facts: DataFrame, dataset: Dataset, *, drop_totals: bool = True) -
 
 def sum_edges(paths: DataFrame) -> DataFrame:
     """Sum ``value`` over each step of each path. A step needs both its ends and a province."""
-    steps = (
+    return sum_amounts(_steps(paths), [*GRAPH, *EDGE])
+
+
+def _steps(paths: DataFrame) -> DataFrame:
+    return (
         paths.selectExpr("*", "posexplode_outer(path) AS (level, target)")
         .withColumn("source", F.expr("get(path, level - 1)"))
         .dropna(subset=[PROVINCE, "year", "source", "target"])
     )
-    return sum_amounts(steps, [*GRAPH, *EDGE])
 
 
 def reconcile(paths: DataFrame, edges: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -171,6 +174,25 @@ class FlowGraphs:
         """Check ``edges`` against the facts; see :func:`reconcile`."""
         return reconcile(self._flowing, edges, strict=strict)
 
+    def truncation_loss(self) -> DataFrame:
+        """Per graph and level, what a chart loses because its links have whole values.
+
+        Graphs are checked before their fractions are cut off, so even a sound one can show less
+        than its facts hold. Of the level's ``n_edges``, ``n_cut`` have a fraction within fifteen
+        places. ``lost`` is their ``exact_value`` less their ``shown_value``. The exact one is
+        summed from the amounts themselves, and only then turned into a double.
+        """
+        level = [*GRAPH, "level"]
+        edges = self.edges().withColumn("whole", F.col("value").cast("bigint"))
+        shown = edges.groupBy(*level).agg(
+            F.count("*").alias("n_edges"),
+            F.expr("count_if(value != whole) AS n_cut"),
+            F.sum("whole").alias("shown_value"),
+        )
+        return shown.join(sum_amounts(_steps(self._flowing), level), level).selectExpr(
+            *shown.columns, "double(value) AS exact_value", "double(value - shown_value) AS lost"
+        )
+
     def nodes(self) -> DataFrame:
         """The root and each level's labels, numbered from 0 by level and then label."""
         roots = stack(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.datasets import CHARTED, Dataset
+from tabflow.operators.export_checks import audit_graphs
 from tabflow.operators.flows import EDGE, GRAPH, FlowGraphs, require_reconciled
 from tabflow.runtime import materialise, materialise_as_table, materialise_lookup, run_together
 from tabflow.sources.fact_files import FactFiles, malformed, well_formed
@@ -125,3 +126,10 @@ class CheckedFlows:
 def read_exported_links(spark: SparkSession, output: str) -> DataFrame:
     """The links that :func:`export_flows` wrote under ``output``."""
     return read_json(spark, f"{output}/links.json", EXPORTED_LINKS)
+
+
+def audit_export(spark: SparkSession, output: str) -> DataFrame:
+    """Run :func:`audit_graphs` on what :func:`export_flows` wrote, or on a copy of it."""
+    nodes = read_json(spark, f"{output}/nodes.json", EXPORTED_NODES)
+    colours = read_json(spark, f"{output}/colours.json", EXPORTED_COLOURS)
+    return audit_graphs(nodes, read_exported_links(spark, output), colours)

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.datasets import ASYLUM, CHARTED, IMP, PR, STUDY, TFW, Dataset
 from tabflow.operators.flows import GRAPH, FlowGraphs
-from tabflow.plans.flows import build_flows, chart_fact_files, read_exported_links
+from tabflow.plans.flows import (
+    audit_export,
+    build_flows,
+    chart_fact_files,
+    export_flows,
+    read_exported_links,
+)
 from tabflow.runtime import new_run_folder
 from tabflow.sources.downloads import FACT_FILES
-from tabflow.sources.tables import read_fact_tables, read_table, table_path
+from tabflow.sources.tables import read_fact_tables, read_facts, read_table, table_path
 
 
 def build_flow_pr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,12 @@ def build_flow_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, IMP, "facts_wide").drop("reconciled")
 
 
+def flow_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level of those graphs, how much a chart loses by cutting fractions off its links."""
+    facts = read_facts(spark, table_path(data_dir, "facts_wide"))
+    return FlowGraphs({IMP: facts}).truncation_loss().drop("root")
+
+
 def fact_files_to_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from fact CSV files, as other tools write them, to checked edges."""
     folder = new_run_folder(spark, "fact-files")
@@ -54,6 +66,13 @@ def export_flow_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_links(spark, output).drop("root")
 
 
+def audit_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound graph as read back from its export: its sizes, and whether its parts agree."""
+    output = new_run_folder(spark, "flows")
+    export_flows(read_fact_tables(spark, data_dir, CHARTED), output)
+    return audit_export(spark, output)
+
+
 def flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered nodes of every graph."""
     return _graphs(spark, data_dir).nodes().select(*GRAPH, "node_id", "level", "label")

@@ -92,6 +92,18 @@ def test_edges_equal_exact_fractions(spark, tmp_path, query):
     assert rows(query(spark, str(tmp_path)), "source", "target", "value") == expected
 
 
+def test_fractions_cut_from_separate_links_add_up_to_their_loss(spark, tmp_path):
+    cells = [("A", "X", THIRDS[0]), ("A", "Y", THIRDS[1]), ("B", None, "-2.25"), ("C", None, "7")]
+    labels = ", ".join(f"category_{level} string" for level in (3, 1, 2))
+    wide = spark.createDataFrame(
+        [(1, "North", None, *cell) for cell in cells],
+        f"release_id long, province_territory string, {labels}, y2020 string",
+    )
+    wide.write.parquet(f"{tmp_path}/facts_wide.parquet")
+    found = flows.flow_truncation_loss(spark, str(tmp_path))
+    assert rows(found) == bag((1, 1, 3, 1, 6, 5.75, -0.25), (1, 2, 2, 2, 0, 1, 1))
+
+
 def test_a_summary_of_text_and_whole_values_is_exact(spark, tmp_path):
     (tmp_path / "facts_imp.csv").write_text("value,year\n" + ",2020\n".join([*THIRDS, ""]))
     whole = spark.createDataFrame([(0, "Here", "2020-01", 2020, 1, 10**17)], SCHEMAS["facts_hc"])
