@@ -10,12 +10,11 @@ _NO_LABELS = "CAST(array() AS ARRAY<STRING>)"
 _ALL_LABELS = "array_union(edges.source, edges.target)"
 
 
-def claim(starts: str, neighbours: str, barred: str = "array()") -> str:
+def claim(starts: str, neighbours: str) -> str:
     """Let each of ``starts`` in turn claim itself and all that it reaches over unclaimed labels.
 
     ``neighbours`` is SQL for the labels one step from those in ``walk.frontier``. The result has
-    the claimed ``labels`` and, in the same order, their ``owners``. ``barred`` labels are claimed
-    by null from the outset.
+    the claimed ``labels`` and, in the same order, their ``owners``.
     """
     advance = """struct(
         found AS frontier,
@@ -27,8 +26,8 @@ def claim(starts: str, neighbours: str, barred: str = "array()") -> str:
     step = let("near", f"array_except({neighbours}, walk.labels)", let("found", found, advance))
     outset = f"""struct(
         {_NO_LABELS} AS frontier,
-        CAST({barred} AS ARRAY<STRING>) AS labels,
-        array_repeat(string(NULL), size({barred})) AS owners,
+        {_NO_LABELS} AS labels,
+        {_NO_LABELS} AS owners,
         false AS is_over)"""
     walk = f"aggregate({_ALL_LABELS}, {outset}, (walk, unused) -> IF(walk.is_over, walk, {step}))"
     return let("starts", starts, walk)

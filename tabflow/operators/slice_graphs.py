@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.evaluation import computed_once, let
 from tabflow.operators.groups import number_rows
-from tabflow.operators.packed_walks import claim
 from tabflow.operators.slices import NODE, SLICE, slice_nodes
 from tabflow.operators.traversal import rank_by_descent, spread_minimum
 from tabflow.runtime import materialise
@@ -41,6 +40,7 @@ class SmallSlices:
         packed = F.sort_array(F.collect_list(F.struct(*_EDGE))).alias("edges")
         # Packing before the shuffle would make nothing smaller.
         slices = edges.repartition(*SLICE).groupBy(*SLICE).agg(packed)
+        slices = slices.select("*", computed_once(labels=F.expr(_LABELS)))
         self._slices = slices.select("*", computed_once(nodes=F.expr(_NODES)))
 
     def nodes(self, columns: Sequence[str]) -> DataFrame:
@@ -53,7 +53,8 @@ class SmallSlices:
     def live_edges(self) -> DataFrame:
         """One row per slice and live edge, with the ``branch`` of its source."""
         edge = "struct(e.source, e.target, e.value, branches[e.source] AS branch)"
-        edges = let("branches", _BRANCHES, f"transform({_LIVE_EDGES}, e -> {edge})")
+        by_label = f"map_from_arrays(labels, {_BRANCHES})"
+        edges = let("branches", by_label, f"transform({_LIVE_EDGES}, e -> {edge})")
         return self._slices.selectExpr(*SLICE, f"inline({edges})")
 
     def contents(self) -> DataFrame:
@@ -66,31 +67,42 @@ def _flow(edges: str) -> str:
     return f"aggregate({edges}, bigint(NULL), (flow, e) -> coalesce(flow, 0) + e.value)"
 
 
-def _walk(start: str) -> str:
-    """SQL that extends an array of layers of labels breadth first, until a layer is empty."""
-    frontier = "filter(nodes, n -> array_contains(element_at(layers, -1), n.label))"
-    return f"""aggregate(nodes, CAST({start} AS ARRAY<ARRAY<STRING>>), (layers, unused) -> IF(
-        size(element_at(layers, -1)) = 0,
-        layers,
-        array_append(layers, array_except(flatten({frontier}.children), flatten(layers)))))"""
+def _handed_down(start: str, step: str) -> str:
+    """SQL for a number per node that passes from parents to children until none changes.
+
+    ``start`` is SQL for that of a node ``n`` at first. ``step`` gives its next one, from its
+    ``own`` and from those that are ``known`` of all nodes. A pass costs one look at each edge.
+    """
+    outset = f"struct(transform(nodes, n -> int({start})) AS known, false AS is_settled)"
+    advance = let(
+        "next",
+        f"zip_with(nodes, walk.known, (n, own) -> {step})",
+        "struct(next AS known, next = walk.known AS is_settled)",
+    )
+    passes = f"(walk, unused) -> IF(walk.is_settled, walk, {advance})"
+    return f"aggregate(labels, {outset}, {passes}).known"
 
 
-# A slice's nodes in label order, with what their own edges say about them.
+_LABELS = "sort_array(array_union(edges.source, edges.target))"
+
+# A slice's nodes in label order, with what their own edges say about them. A node's `parents` are
+# places in that order, one per incoming edge.
 _NODES = f"""transform(
     transform(
-        sort_array(array_union(edges.source, edges.target)),
+        labels,
         label -> struct(
             label AS label,
-            filter(edges, e -> e.target = label) AS incoming,
-            filter(edges, e -> e.source = label) AS outgoing)),
+            transform(
+                filter(edges, e -> e.target = label),
+                e -> struct(int(array_position(labels, e.source)) - 1 AS parent, e.value)
+            ) AS incoming,
+            {_flow("filter(edges, e -> e.source = label)")} AS outflow)),
     n -> struct(
         n.label AS label,
         {_flow("n.incoming")} AS inflow,
-        {_flow("n.outgoing")} AS outflow,
-        {_flow("IF(size(n.outgoing) > 0, n.outgoing, n.incoming)")} AS value,
-        try_element_at(n.incoming, 1).source AS first_parent,
-        try_element_at(n.incoming, -1).source AS last_parent,
-        sort_array(n.outgoing.target) AS children))"""
+        n.outflow AS outflow,
+        coalesce(n.outflow, {_flow("n.incoming")}) AS value,
+        n.incoming.parent AS parents))"""
 
 _LIVE_LABELS = "filter(nodes, n -> n.value > 0).label"
 _LIVE_EDGES = let(
@@ -99,53 +111,52 @@ _LIVE_EDGES = let(
     "filter(edges, e -> NOT array_contains(dead, e.source) AND NOT array_contains(dead, e.target))",
 )
 
-# A map from label to branch. The root's last child claims first, and no walk passes the root.
+_LAST_PARENT = "labels[try_element_at(n.parents, -1)]"
+_OF_PARENTS = "transform(n.parents, parent -> walk.known[parent])"
+
+# A node takes the latest place among the root's children that reaches it. None passes the root.
+_LATEST_TOP = _handed_down(
+    "IF(n.label = root, 0, array_position(tops, n.label))",
+    f"IF(n.label = root, 0, greatest(own, array_max({_OF_PARENTS})))",
+)
 _BRANCHES = let(
-    "claims",
-    claim(
-        "reverse(filter(edges, e -> e.source = root).target)",
-        "flatten(filter(nodes, n -> array_contains(walk.frontier, n.label)).children)",
-        barred="array(root)",
-    ),
-    "map_from_arrays(claims.labels, claims.owners)",
+    "tops",
+    "filter(edges, e -> e.source = root).target",
+    f"transform({_LATEST_TOP}, place -> get(tops, place - 1))",
 )
 
-_LEVELS = let(
-    "levels",
-    _walk("array(array(root))"),
-    """transform(nodes, n -> array_min(
-        transform(levels, (labels, level) -> IF(array_contains(labels, n.label), level, NULL))))""",
-)
+_LEVELS = _handed_down("IF(n.label = root, 0, NULL)", f"least(own, array_min({_OF_PARENTS}) + 1)")
 
 # The nodes level by level, and last those without a level. Parents matter only from level 2.
 _PEERS = let(
     "everyone",
     f"""zip_with(nodes, {_LEVELS}, (n, level) -> struct(
-        n.label, n.value, level AS level, IF(level > 1, n.last_parent, NULL) AS parent))""",
+        n.label, n.value, level AS level, IF(level > 1, {_LAST_PARENT}, NULL) AS parent))""",
     """transform(
         array_sort(array_distinct(everyone.level)),
         level -> filter(everyone, n -> n.level <=> level))""",
 )
 
-# A parent can only have been placed already if it stands on the level just above.
+# A parent can only have been placed already if it stands on the level just above. Siblings then
+# stay together without a look at each other.
 _DRAWING_ORDER = f"""aggregate(
     {_PEERS},
     CAST(array() AS ARRAY<STRING>),
     (placed, peers) -> concat(placed, sort_array(transform(peers, n -> struct(
         array_position(placed, n.parent) AS parent_place,
-        get(filter(peers, peer -> peer.parent = n.parent), 0).label AS first_sibling,
+        IF(NOT array_contains(placed, n.parent),
+            filter(peers, peer -> peer.parent = n.parent)[0].label, NULL) AS first_sibling,
         -n.value AS smallness,
         n.label AS label))).label))"""
 
 # The columns that take a look at the whole slice, each as an array in the order of its nodes.
 _DERIVED = {
     "level": _LEVELS,
-    "branch": let("branches", _BRANCHES, "transform(nodes, n -> branches[n.label])"),
-    "parent_value": let(
-        "value_of",
-        "map_from_arrays(nodes.label, nodes.value)",
-        "transform(nodes, n -> value_of[n.first_parent])",
-    ),
+    "branch": _BRANCHES,
+    "first_parent": "transform(nodes, n -> labels[get(n.parents, 0)])",
+    "last_parent": f"transform(nodes, n -> {_LAST_PARENT})",
+    "parent_value": "transform(nodes, n -> nodes[get(n.parents, 0)].value)",
+    "children": "transform(labels, own -> sort_array(filter(edges, e -> e.source = own).target))",
     "position": let(
         "drawn",
         f"array_intersect({_DRAWING_ORDER}, {_LIVE_LABELS})",
