@@ -110,7 +110,8 @@ def _fact_files(random: Random) -> Iterator[tuple]:
             lines = [random.choice(["", "\ufeff", "\n"]) + ",".join(map(written, names))]
             for _ in range(random.choice([0, 60, 60, 60])):
                 fields = [written(random.choice(FIELDS.get(name, CATEGORIES))) for name in names]
-                spoilt = [fields[:-1], [*fields, "5"], [], ['"open', *fields[1:]], ['5" x', *fields]]
+                spoilt = [fields[:-1], [*fields, "5"], []]
+                spoilt += [['"open', *fields[1:]], ['5" x', *fields]]
                 lines.append(",".join(random.choice([fields] * 20 + spoilt)))
             yield release_id, dataset.name, random.choice(["\n", "\r\n"]).join(lines)
     contents = {"pr": None, "imp": "\ufeff\r\n", "hc": "value\n5", "visitors": "year,value\n2020,5"}
