@@ -17,6 +17,7 @@ from tabflow.sources.decoding import DOWNLOAD
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import read_csv, read_json, write_csv
 from tabflow.sources.quarantine import quarantine_path
+from tabflow.sources.release_files import read_release_files
 from tabflow.sources.replacement import replacing
 from tabflow.sources.tables import fact_csv_path, schema_of
 from tabflow.sources.workbooks import DecodedWorkbooks
@@ -44,7 +45,7 @@ class Edition:
         """The fact table of each dataset that has one, by name."""
         paths = {dataset: fact_csv_path(self.folder, dataset) for dataset in DATASETS}
         return {
-            dataset.name: read_csv(self._spark, path, schema_of(dataset.columns))
+            dataset.name: read_release_files(self._spark, path, schema_of(dataset.columns))
             for dataset, path in paths.items()
             if Location(self._spark, path).exists()
         }

@@ -17,6 +17,7 @@ from tabflow.runtime import run_together
 from tabflow.sources.filesystem import Location
 from tabflow.sources.formats import write_csv
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.release_files import write_release_files
 from tabflow.sources.replacement import published_path, replacing
 from tabflow.sources.tables import fact_csv_path, read_grid
 
@@ -73,7 +74,7 @@ def extract_grid(
             logger.warning("No usable %s sheet; skipping that dataset", dataset.name)
         # An earlier run's table must not pass for this run's, so it is replaced by an empty one.
         if dataset in found or Location(spark, published_path(path)).exists():
-            write_csv(facts, path, *(["release_id"] if published else []))
+            (write_release_files if published else write_csv)(facts, path)
         return facts
 
     with replacing(spark, output) as draft:

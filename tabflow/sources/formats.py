@@ -5,10 +5,11 @@ A write creates its folder, or replaces the output of an earlier write once it h
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabflow.sources.filesystem import Location
@@ -25,11 +26,17 @@ _CSV_DIALECT = {
 
 def write_csv(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Write UTF-8 CSV files with a header. Null and empty text are both an empty field."""
-    with _unused(frame.sparkSession, path) as target:
+    with unused_path(frame.sparkSession, path) as target:
         writer = frame.write.partitionBy(*partition_by)
         writer.csv(target, emptyValue="", lineSep="\n", **_CSV_DIALECT)
 
 
+def csv_record(names: Sequence[str]) -> Column:
+    """Some columns as the record that :func:`write_csv` makes of them, without its line end."""
+    dialect = {key: str(value) for key, value in _CSV_DIALECT.items() if key != "header"}
+    return F.to_csv(F.struct(*names), {"emptyValue": "", "lineSep": "\n", **dialect})
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing if a header or a record does not fit ``schema``.
 
@@ -49,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write one JSON document per line, with nulls spelt out and non-ASCII text unescaped."""
-    with _unused(frame.sparkSession, path) as target:
+    with unused_path(frame.sparkSession, path) as target:
         frame.write.json(target, ignoreNullFields=False)
 
 
@@ -65,7 +72,7 @@ def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> None:
     task, and a dominant one is still written by many tasks.
     """
     balanced = frame.hint("rebalance", *partition_by) if partition_by else frame
-    with _unused(frame.sparkSession, path) as target:
+    with unused_path(frame.sparkSession, path) as target:
         balanced.write.parquet(target, partitionBy=list(partition_by))
 
 
@@ -82,7 +89,7 @@ def as_stored(frame: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def _unused(spark: SparkSession, path: str) -> Iterator[str]:
+def unused_path(spark: SparkSession, path: str) -> Iterator[str]:
     """Where to write the table ``path``: there if it is new, and otherwise in a draft."""
     location = Location(spark, path)
     folder, name = posixpath.split(location.uri)
