@@ -5,6 +5,7 @@ The job stops after each and restarts from its saved progress, as it would betwe
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +25,15 @@ def backfill_tables(
     """Run ``job`` over ``tables`` as Parquet files, working in ``folder``; return its result."""
     spark = next(iter(tables.values())).sparkSession
 
-    def stage(name: str, rows: DataFrame) -> None:
-        dealt = rows.withColumn("delivery", _delivery(rows.columns, n_deliveries))
-        dealt.write.parquet(f"{folder}/staged/{name}", partitionBy="delivery")
+    def stage(name: str, rows: DataFrame) -> int:
+        # One partitioned write would sort each split, and a small split holds millions of rows.
+        for delivery in range(n_deliveries):
+            dealt = rows.where(_delivery(rows.columns, n_deliveries) == delivery)
+            dealt.write.parquet(f"{folder}/staged/{name}/delivery={delivery}")
+        return rows.count()
 
-    run_together(spark, *(partial(stage, name, rows) for name, rows in tables.items()))
-    return _deliver(spark, list(tables), job, folder, n_deliveries)
+    sizes = run_together(spark, *(partial(stage, name, rows) for name, rows in tables.items()))
+    return _deliver(spark, list(tables), job, folder, n_deliveries, sum(sizes))
 
 
 def backfill_workbooks(
@@ -46,11 +50,16 @@ def _delivery(columns: Sequence[str], n_deliveries: int) -> Column:
 
 
 def _deliver(
-    spark: SparkSession, names: Sequence[str], job: JobFactory, folder: str, n_deliveries: int
+    spark: SparkSession,
+    names: Sequence[str],
+    job: JobFactory,
+    folder: str,
+    n_deliveries: int,
+    n_rows: int = 0,
 ) -> DataFrame:
     for name in names:
         Location(spark, f"{folder}/inbox/{name}").make_folder()
-    stream = job(spark, f"{folder}/inbox", f"{folder}/store")
+    stream = replace(job(spark, f"{folder}/inbox", f"{folder}/store"), expected_rows=n_rows)
     for delivery in range(n_deliveries):
         for name in names:
             staged = Location(spark, f"{folder}/staged/{name}/delivery={delivery}")

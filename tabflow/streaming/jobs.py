@@ -4,6 +4,7 @@ Releases can arrive more than a year late and still count, so no job uses a wate
 therefore grows with their result, and is kept in RocksDB rather than on the heap.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,9 @@ INBOX_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+# The most input rows that one store is planned for. Each store has its own write buffers.
+_ROWS_PER_STORE = 8_000_000
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,12 +44,14 @@ class StreamJob:
     """A stream that is ready to run, and a way to read what it has stored so far.
 
     Progress is saved under ``store``, and each run carries on from where the last one stopped.
+    ``expected_rows`` is how much input is known to come; see :func:`state_partitions`.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     store: str
     result: Callable[[], DataFrame]
+    expected_rows: int = 0
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -64,7 +70,7 @@ class StreamJob:
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }
         chosen = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
-        chosen[SHUFFLE_PARTITIONS.key] = state_partitions(self.spark)
+        chosen[SHUFFLE_PARTITIONS.key] = state_partitions(self.spark, self.expected_rows)
         before = {key: conf.get(key, None) for key in chosen}
         try:
             for key, value in chosen.items():
@@ -78,15 +84,18 @@ class StreamJob:
                     conf.set(key, value)
 
 
-def state_partitions(spark: SparkSession) -> int:
+def state_partitions(spark: SparkSession, expected_rows: int = 0) -> int:
     """How many stores a new stream gets: as set, else as many as the session's shuffles have.
 
     With neither set, only a local session goes by its cores. A cluster may have few at the start.
+    Unless the number of stores itself is set, it is raised to what ``expected_rows`` need.
     """
-    for setting in (STATE_PARTITIONS, SHUFFLE_PARTITIONS):
-        if spark.conf.get(setting.key, None) is not None:
-            return setting.get(spark)
-    return spark.sparkContext.defaultParallelism if is_local(spark) else STATE_PARTITIONS.default
+    if spark.conf.get(STATE_PARTITIONS.key, None) is not None:
+        return STATE_PARTITIONS.get(spark)
+    usual = spark.sparkContext.defaultParallelism if is_local(spark) else STATE_PARTITIONS.default
+    if spark.conf.get(SHUFFLE_PARTITIONS.key, None) is not None:
+        usual = SHUFFLE_PARTITIONS.get(spark)
+    return max(usual, math.ceil(expected_rows / _ROWS_PER_STORE))
 
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
