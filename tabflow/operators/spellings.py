@@ -8,12 +8,13 @@ deletions, and only forms filed together are linked, each to the first of them.
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.labels import strip
+from tabflow.operators.dealing import deal_by
 from tabflow.operators.traversal import connected_groups
-from tabflow.runtime import materialise
+from tabflow.runtime import measured_table
 
 
 def group_spellings(facts: DataFrame, labels: Sequence[str], min_length: int = 8) -> DataFrame:
@@ -24,7 +25,7 @@ def group_spellings(facts: DataFrame, labels: Sequence[str], min_length: int = 8
     differ by one edit too easily. A group is whatever a chain of links joins.
     """
     to_form = F.pandas_udf(_composed_lower_case, "string")
-    uses = materialise(
+    uses, (n_characters,) = measured_table(
         facts.groupBy(*labels)
         .count()
         .select(F.explode(F.array(*labels)).alias("label"), "count")
@@ -32,11 +33,14 @@ def group_spellings(facts: DataFrame, labels: Sequence[str], min_length: int = 8
         .groupBy("label")
         .agg(F.sum("count").alias("n_uses"))
         .withColumn("form", to_form(strip("label")))
-        .withColumn("form_id", F.expr(_digest("form")))
-    ).where("form NOT IN ('', 'nan')")
+        .withColumn("form_id", F.expr(_digest("form"))),
+        "coalesce(sum(length(form)), 0)",
+    )
+    uses = uses.where("form NOT IN ('', 'nan')")
 
-    forms = uses.where(F.length("form") >= min_length).select("form", "form_id").distinct()
-    groups = connected_groups(_one_edit_links(forms)).withColumnRenamed("label", "form_id")
+    forms = uses.where(F.length("form") >= min_length).select("form", "form_id")
+    links = _one_edit_links(forms, n_characters)
+    groups = connected_groups(links).withColumnRenamed("label", "form_id")
     members = uses.join(groups, "form_id", "left").selectExpr(
         "label", "n_uses", "coalesce(group, form_id) AS group"
     )
@@ -57,20 +61,24 @@ def _digest(text: str) -> str:
     return f"unhex(sha2({text}, 256))"
 
 
-def _one_edit_links(forms: DataFrame) -> DataFrame:
-    """Enough links between form ids to connect all forms that are one edit apart."""
-    deletions = materialise(
-        forms.selectExpr("*", "explode(sequence(1, length(form))) AS position").selectExpr(
-            "form_id AS source",
-            "position",
-            f"{_digest('left(form, position - 1) || substr(form, position + 1)')} AS rest",
-        )
+def _one_edit_links(forms: DataFrame, n_characters: int) -> DataFrame:
+    """Enough links between form ids to connect all forms that are one edit apart.
+
+    Every character becomes a row, so the tasks are sized by ``n_characters``. At position 0 nothing
+    is deleted, which files a form under itself. A file holds at most one form for each position
+    and letter of the alphabet, however many forms there are.
+    """
+    rest = _digest("left(form, position - 1) || substr(form, position + 1)")
+    filed = (
+        deal_by(forms, ["form_id"], n_characters)
+        .distinct()
+        .selectExpr("*", "explode(sequence(0, length(form))) AS position")
+        .selectExpr("form_id AS source", "position", f"{rest} AS rest")
     )
-    firsts = (
-        deletions.groupBy("position", "rest")
-        .agg(F.min("source").alias("target"), F.count("*").alias("n_forms"))
-        .where("n_forms > 1")
+    is_a_form = F.min("position").over(Window.partitionBy("rest")) == 0
+    first = F.min("source").over(Window.partitionBy("rest", "position"))
+    return (
+        deal_by(filed, ["rest"], n_characters)
+        .select("source", F.when(is_a_form, F.col("rest")).otherwise(first).alias("target"))
+        .where("source != target")
     )
-    replaced = deletions.join(firsts, ["position", "rest"]).where("source != target")
-    shortened = deletions.join(forms.selectExpr("form_id AS rest", "form_id AS target"), "rest")
-    return replaced.select("source", "target").unionByName(shortened.select("source", "target"))

@@ -22,6 +22,9 @@ class Setting:
 # The most narrow rows of one group that a single task sorts. Larger groups are split.
 MAX_GROUP_ROWS = Setting("spark.tabflow.maxGroupRows", 500_000)
 
+# How many rows a task is given in a grouping that keeps nearly as many groups as it has rows.
+TASK_ROWS = Setting("spark.tabflow.taskRows", 500_000)
+
 # The height of the blocks a tall sheet is cut into. One sheet row can become hundreds of facts.
 SHEET_BLOCK_ROWS = Setting("spark.tabflow.sheetBlockRows", 50_000)
 
@@ -44,5 +47,8 @@ LOOKUP_SALTS = Setting("spark.tabflow.lookupSalts", 32)
 # Spark's own setting, which tells how finely the user wants work on this data to be split.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
+# Spark's own setting. In a shuffle to more partitions, each task buffers all its rows in memory.
+UNBUFFERED_PARTITIONS = Setting("spark.shuffle.sort.bypassMergeThreshold", 200)
+
 # Into how many stores a stream's state is divided. Spark fixes this for good at the first start.
 STATE_PARTITIONS = Setting("spark.tabflow.statePartitions", 200)
