@@ -33,8 +33,8 @@ def audit_graphs(nodes: DataFrame, links: DataFrame, colours: DataFrame) -> Data
     branches = nodes.where((F.col("level") == 1) & (F.col("label") != NOT_STATED))
     uncoloured = branches.join(colours, [*GRAPH, "label"], "left_anti")
     tallies = [
-        _tally(nodes, "count(*) AS n_nodes", _repeated("node_id"), _skipped("node_id")),
-        _tally(links, "count(*) AS n_links", _repeated("link_idx"), _skipped("link_idx")),
+        _tally_numbers(nodes, "node_id", "n_nodes"),
+        _tally_numbers(links, "link_idx", "n_links"),
         _tally(colours, "count(*) AS n_colours", _repeated("label")),
         _tally(unknown, "count(*) AS n_unknown_ends"),
         _tally(uncoloured, "count(*) AS n_uncoloured"),
@@ -55,5 +55,16 @@ def _repeated(key: str) -> str:
     return f"count(*) - count(DISTINCT {key}) AS n_repeated"
 
 
-def _skipped(number: str) -> str:
-    return f"max({number}) + 1 - count(DISTINCT {number}) AS n_skipped"
+def _tally_numbers(rows: DataFrame, number: str, size: str) -> DataFrame:
+    """Count the rows as ``size``, and their repeated and skipped numbers, each sent as one bit."""
+    words = rows.groupBy(*GRAPH, F.expr(f"shiftright({number}, 6) AS word")).agg(
+        F.count("*").alias("n_rows"),
+        F.max(number).alias("highest"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({number} & 63)))) AS n_distinct"),
+    )
+    return _tally(
+        words,
+        f"sum(n_rows) AS {size}",
+        "sum(n_rows - coalesce(n_distinct, 0)) AS n_repeated",
+        "max(highest) + 1 - sum(n_distinct) AS n_skipped",
+    )

@@ -6,9 +6,9 @@ Values given as text or with fractions stay in limbs until their last sum; see :
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.datasets import PROVINCE, Dataset
@@ -17,6 +17,7 @@ from tabflow.functions.counts import is_close, total
 from tabflow.functions.display import PALETTE, palette_colour
 from tabflow.functions.labels import NOT_STATED, is_not_stated, normalise
 from tabflow.operators.amounts import limb_key, split_amounts, stack_amounts, sum_amounts
+from tabflow.operators.dealing import deal_by
 from tabflow.operators.groups import number_rows
 from tabflow.operators.stacking import stack
 from tabflow.operators.summary import details
@@ -26,6 +27,7 @@ from tabflow.settings import MAX_GROUP_ROWS
 GRAPH = ["release_id", "root"]
 EDGE = ["level", PROVINCE, "year", "source", "target"]
 
+_LINK_ORDER = ("year", PROVINCE, "source_id", "target_id", "level")
 _YEAR_COLUMN = re.compile(r"y?([0-9]{4})")
 
 
@@ -160,15 +162,32 @@ class FlowGraphs:
         )
         # No graph has more nodes, edges or colours than there are labels on its paths. The sum over
         # all graphs comes for free, and is refined only if it is too large to be of use.
-        self._paths, (self._n_labels,) = materialise_measured(paths, "sum(size(path))")
-        if (self._n_labels or 0) > MAX_GROUP_ROWS.get(paths.sparkSession):
-            per_graph = self._paths.groupBy(*GRAPH).agg(F.expr("sum(size(path)) AS n_labels"))
-            (self._n_labels,) = per_graph.agg(F.max("n_labels")).first()
+        self._paths, (n_labels,) = materialise_measured(paths, "coalesce(sum(size(path)), 0)")
+        self._n_labels = self._n_labels_in_all = n_labels
+        self._large, limit = None, MAX_GROUP_ROWS.get(paths.sparkSession)
+        if n_labels > limit:
+            sizes = self._paths.groupBy(*GRAPH).agg(F.expr("sum(size(path)) AS n_labels"))
+            sizes, (self._n_labels,) = materialise_measured(sizes, "max(n_labels)")
+            if self._n_labels > limit:
+                self._large = materialise_lookup(sizes.where(f"n_labels > {limit}").select(*GRAPH))
         self._flowing = self._paths.where("flows")
 
+    def _by_size(self, whole: Callable, spread: Callable, *tables: DataFrame) -> DataFrame:
+        """Stack ``whole`` of the graphs that fit in a task on ``spread`` of the larger ones."""
+        if self._large is None:
+            return whole(*tables)
+        small = (rows.join(self._large, GRAPH, "left_anti") for rows in tables)
+        large = (rows.join(self._large, GRAPH, "left_semi") for rows in tables)
+        return whole(*small).unionByName(spread(*large))
+
     def edges(self) -> DataFrame:
         """One row per graph, level, province, year, source and target."""
-        return sum_edges(self._flowing)
+
+        def whole(paths: DataFrame) -> DataFrame:
+            # A path then travels once, rather than once for each of its steps.
+            return sum_edges(deal_by(paths, GRAPH, self._n_labels_in_all))
+
+        return self._by_size(whole, sum_edges, self._flowing)
 
     def reconcile(self, edges: DataFrame, *, strict: bool = False) -> DataFrame:
         """Check ``edges`` against the facts; see :func:`reconcile`."""
@@ -216,14 +235,7 @@ class FlowGraphs:
         The order decides which of several parents a chart calls first or last. A label that stands
         on several levels takes its highest node id.
         """
-        ids = materialise_lookup(nodes.groupBy(*GRAPH, "label").agg(F.max("node_id").alias("id")))
-        for end in ("source", "target"):
-            end_ids = ids.withColumnsRenamed({"label": end, "id": f"{end}_id"})
-            edges = edges.join(end_ids, [*GRAPH, end])
-        order = ["year", PROVINCE, "source_id", "target_id", "level"]
-        links = number_rows(
-            edges, GRAPH, order, "link_idx", data_type="bigint", at_most=self._n_labels
-        )
+        links = self._by_size(self._link_whole_graphs, self._link_large_graphs, edges, nodes)
         return links.selectExpr(
             *GRAPH,
             "link_idx",
@@ -236,3 +248,27 @@ class FlowGraphs:
             "CAST(year AS STRING) AS year",
             "level",
         )
+
+    def _link_whole_graphs(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Nodes travel with their graph's edges, so one shuffle serves both ends and the order."""
+        ids = nodes.selectExpr(*GRAPH, "label AS source", "label AS target", "node_id")
+        # Equal labels side by side take a fraction of the room in the shuffle.
+        edges = edges.sortWithinPartitions(*GRAPH, "source", "target", PROVINCE, "year")
+        rows = edges.unionByName(ids, allowMissingColumns=True).dropna(subset=GRAPH)
+        rows = deal_by(rows, GRAPH, self._n_labels_in_all)
+        for end in ("source", "target"):
+            label = Window.partitionBy(*GRAPH, end)
+            rows = rows.withColumn(f"{end}_id", F.max("node_id").over(label))
+        links = rows.where("node_id IS NULL").drop("node_id")
+        place = F.row_number().over(Window.partitionBy(*GRAPH).orderBy(*_LINK_ORDER)) - 1
+        links = links.dropna(subset=["source_id", "target_id"])
+        return links.withColumn("link_idx", place.cast("bigint"))
+
+    def _link_large_graphs(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+        ids = materialise_lookup(nodes.groupBy(*GRAPH, "label").agg(F.max("node_id").alias("id")))
+        for end in ("source", "target"):
+            end_ids = ids.withColumnsRenamed({"label": end, "id": f"{end}_id"})
+            edges = edges.join(end_ids, [*GRAPH, end])
+        return number_rows(
+            edges, GRAPH, _LINK_ORDER, "link_idx", data_type="bigint", at_most=self._n_labels
+        )
