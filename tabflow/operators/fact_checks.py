@@ -15,8 +15,9 @@ from tabflow.functions.counts import (
     explained_by_rounding,
     total,
 )
-from tabflow.functions.labels import GRAND_TOTAL, drop_dash_total, normalise
+from tabflow.functions.labels import GRAND_TOTAL, drop_dash_total, normalise, strip
 from tabflow.functions.periods import month_index, month_index_text
+from tabflow.operators.dealing import deal_by
 from tabflow.operators.summary import SUMMARY_KEYS, details
 
 
@@ -24,20 +25,41 @@ def compare_subtotals(facts: DataFrame, labels: Sequence[str] = HIERARCHY) -> Da
     """Set each subtotal of a monthly table beside the number and sum of the details beneath it.
 
     A detail is counted towards each of its ancestors and towards the grand total. Subtotals and
-    details then meet in one aggregation, so a grand total is never joined to all it covers. The
-    months of a year travel side by side, so labels are cleaned and repeated a twelfth as often.
+    details then meet in an aggregation, so a grand total is never joined to all it covers. Every
+    other subtotal lies within one province and year, and is settled in the task that is dealt
+    those. Grand totals are summed apart, where the facts are read.
     """
-    months = range(1, 13)
-    lines = (
+    province, *deeper = labels
+    rows = (
         facts.where("total_flag IS NOT NULL")
+        .select("release_id", *labels, "year", "month", "total_flag", "value")
         .fillna(0, ["value"])
-        .groupBy("release_id", *labels, "year", "total_flag")
+    )
+    cleaned = rows.withColumn(province, normalise(province))
+    within = _beside_details(deal_by(cleaned, ["release_id", province, "year"]), labels)
+
+    is_total = F.col("total_flag")
+    overall = rows.where(~is_total | (strip(province) == GRAND_TOTAL)).withColumns(
+        {province: F.lit(GRAND_TOTAL), **{name: F.when(is_total, F.col(name)) for name in deeper}}
+    )
+    is_grand = F.col(province).eqNullSafe(GRAND_TOTAL) & F.coalesce(*deeper).isNull()
+    return within.where(~is_grand).unionByName(_beside_details(overall, labels).where(is_grand))
+
+
+def _beside_details(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """:func:`compare_subtotals` among ``rows`` whose first label is already clean.
+
+    The months of a year travel side by side, so labels are cleaned and repeated a twelfth as often.
+    """
+    months, (province, *deeper) = range(1, 13), labels
+    lines = (
+        rows.groupBy("release_id", *labels, "year", "total_flag")
         .agg(
             *(F.expr(f"count_if(month = {m}) AS n_{m}") for m in months),
             *(F.expr(f"sum(IF(month = {m}, value, 0)) AS sum_{m}") for m in months),
             *(F.expr(f"max(IF(month = {m}, value, NULL)) AS max_{m}") for m in months),
         )
-        .withColumns({name: normalise(name) for name in labels})
+        .withColumns({name: normalise(name) for name in deeper})
         .withColumn(labels[1], drop_dash_total(F.col(labels[1])))
     )
     figures = ", ".join(
@@ -46,10 +68,11 @@ def compare_subtotals(facts: DataFrame, labels: Sequence[str] = HIERARCHY) -> Da
                    sum(IF(total_flag, 0, sum_{m})) AS detail_sum)"""
         for m in months
     )
+    node = (F.col(f"node.{name}").alias(name) for name in deeper)
     return (
         lines.withColumn("node", F.explode(_nodes_concerned(labels)))
         .where("node IS NOT NULL")
-        .groupBy("release_id", *(F.col(f"node.{name}").alias(name) for name in labels), "year")
+        .groupBy("release_id", province, *node, "year")
         .agg(F.expr(f"array({figures}) AS figures"))
         .selectExpr("* EXCEPT (figures)", "inline_outer(figures)")
         .where("published IS NOT NULL")
@@ -59,16 +82,15 @@ def compare_subtotals(facts: DataFrame, labels: Sequence[str] = HIERARCHY) -> Da
 
 
 def _nodes_concerned(labels: Sequence[str]) -> Column:
-    """A subtotal's own labels, or those of each subtotal that could cover a detail, with nulls."""
+    """A subtotal's own deeper labels, or those of each one that could cover a detail."""
 
     def node(*path: str) -> str:
-        parts = zip_longest(path, labels, fillvalue="CAST(NULL AS STRING)")
+        parts = zip_longest(path[1:], labels[1:], fillvalue="CAST(NULL AS STRING)")
         return f"struct({', '.join(f'{part} AS {name}' for part, name in parts)})"
 
-    # A detail in a province called "Total" already counts towards the grand total.
-    tests = [f"{labels[0]} != '{GRAND_TOTAL}'", *(f"{name} IS NOT NULL" for name in labels[1:])]
-    covering = [node(f"'{GRAND_TOTAL}'")] + [
-        f"IF({test}, {node(*labels[:depth])}, NULL)" for depth, test in enumerate(tests, start=1)
+    covering = [
+        f"IF({name} IS NOT NULL, {node(*labels[:depth])}, NULL)"
+        for depth, name in enumerate(labels, start=1)
     ]
     return F.expr(f"IF(total_flag, array({node(*labels)}), array({', '.join(covering)}))")
 
