@@ -97,9 +97,10 @@ def _nodes_concerned(labels: Sequence[str]) -> Column:
 
 def repeated_cells(facts: DataFrame, cell: Sequence[str]) -> DataFrame:
     """The detail cells that a release has more than once; ``conflicting`` unless plain copies."""
+    keys = ["release_id", *cell]
     return (
-        details(facts)
-        .groupBy("release_id", *cell)
+        deal_by(details(facts).select(*keys, "value"), keys)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.min("value").alias("min_value"),
