@@ -14,6 +14,7 @@ from tabflow.datasets import CATEGORIES
 from tabflow.functions.counts import total
 from tabflow.functions.labels import normalise
 from tabflow.functions.periods import utc_date
+from tabflow.operators.dealing import deal_by
 from tabflow.operators.groups import number_rows
 from tabflow.operators.joins import join_lookup
 from tabflow.operators.layout import accepted_sheets
@@ -62,8 +63,11 @@ def latest_figures(figures: DataFrame, cell: Sequence[str], *aggregates: Column)
     If that release has the cell several times, the largest value wins, null being lowest. The
     result has the columns of its input, so it can be merged with more figures in any order.
     """
+    keys = ["publisher_id", *cell]
+    # Spark sorts all of a task's rows to take the maximum of a struct.
+    figures = figures if figures.isStreaming else deal_by(figures, keys)
     return (
-        figures.groupBy("publisher_id", *cell)
+        figures.groupBy(*keys)
         .agg(F.max(F.struct(*RELEASE_ORDER, "value")).alias("newest"), *aggregates)
         .selectExpr("* EXCEPT (newest)", "newest.*")
     )
