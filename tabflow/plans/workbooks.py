@@ -3,7 +3,7 @@
 Each sets the files it cannot use aside in ``quarantine/workbooks.json`` and goes on with the rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tabflow.sources.filesystem import Location
 from tabflow.sources.folders import find_files, list_files
 from tabflow.sources.formats import as_stored, read_csv, write_parquet
 from tabflow.sources.quarantine import quarantine
+from tabflow.sources.release_files import read_release_files
 from tabflow.sources.replacement import replacing
 from tabflow.sources.tables import ONLY_RELEASE, fact_csv_path, read_csv_table, schema_of
 from tabflow.sources.workbooks import DATA_TABS, EVERY_TAB, DecodedWorkbooks
@@ -113,7 +114,7 @@ def publish_downloads(
     """
     tables = extract_folder(spark, source, output, manifest=manifest, published=True)
     nothing = {dataset: facts.limit(0) for dataset, facts in tables.items()}
-    return nothing | _as_written(tables, output)
+    return nothing | _as_written(tables, output, read_release_files)
 
 
 def extract_workbook(
@@ -154,9 +155,11 @@ def chart_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
         return export_flows(extract_folder(spark, source, draft, CHARTED), draft)
 
 
-def _as_written(tables: dict[Dataset, DataFrame], output: str) -> dict[Dataset, DataFrame]:
+def _as_written(
+    tables: dict[Dataset, DataFrame], output: str, read: Callable[..., DataFrame] = read_csv
+) -> dict[Dataset, DataFrame]:
     return {
-        dataset: read_csv(facts.sparkSession, fact_csv_path(output, dataset), facts.schema)
+        dataset: read(facts.sparkSession, fact_csv_path(output, dataset), facts.schema)
         for dataset, facts in tables.items()
         if Location(facts.sparkSession, fact_csv_path(output, dataset)).exists()
     }
